@@ -1,0 +1,46 @@
+"""The two large inputs of the jobs, with their costly derivations worked out once."""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from shelfmark.operators.bodies import body_facts
+from shelfmark.operators.listing import in_allowed_orgs, listed_files, newest_poll_time, poll_at
+from shelfmark.operators.versions import study_fingerprints
+from shelfmark.schemas import BODY_FACTS
+from shelfmark.settings import Settings
+from shelfmark.sources.store import Snapshot
+from shelfmark.workspace import materialize
+
+
+class Poll:
+    """One full listing of the allowed folders: the one at ``micros``, or else the newest."""
+
+    def __init__(self, listing: DataFrame, settings: Settings, micros: int | None = None):
+        self.micros = newest_poll_time(listing) if micros is None else micros
+        self.entries = in_allowed_orgs(poll_at(listing, self.micros), settings.allowed_orgs)
+
+    @cached_property
+    def files(self) -> DataFrame:
+        return materialize(listed_files(self.entries))
+
+    @cached_property
+    def fingerprints(self) -> DataFrame:
+        return materialize(study_fingerprints(self.files))
+
+
+class Content:
+    """The stored ``bodies``, and the ``facts`` about them that most jobs need instead."""
+
+    def __init__(self, bodies: DataFrame, facts: DataFrame | None = None):
+        self.bodies = bodies
+        self.facts = body_facts(bodies) if facts is None else facts
+
+    @classmethod
+    def of(cls, state: Snapshot) -> "Content":
+        """The content of a site, with the facts that were recorded when it was downloaded."""
+        return cls(state.bodies, state.read(BODY_FACTS) if state.has(BODY_FACTS) else None)
+
+    def indexed(self) -> "Content":
+        """Work the facts out now, so that a series of jobs hashes each body only once."""
+        return Content(self.bodies, materialize(self.facts))

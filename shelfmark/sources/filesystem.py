@@ -1,0 +1,41 @@
+"""Small files on whatever file system Spark is configured for."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through Hadoop's file system API, with the session's credentials.
+
+    Names are taken relative to the folder; absolute paths and URLs stand for themselves.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.root = self._files.makeQualified(self._path(str(root))).toString()
+
+    def resolve(self, name: str) -> str:
+        return name if name.startswith("/") or ":/" in name else f"{self.root}/{name}"
+
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._path(self.resolve(name)))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._path(self.resolve(name)))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a file appear with all of its text at once. False if the name is taken."""
+        target = self._path(self.resolve(name))
+        draft = self._path(target.getParent(), f".draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return not self._files.exists(target) and self._files.rename(draft, target)
