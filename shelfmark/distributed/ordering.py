@@ -46,10 +46,12 @@ def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
     """Number all rows without gaps, starting at ``after + 1``."""
     placed = sorted_slices(rows, order)
-    sizes = dict(placed.groupBy("_slice").count().collect())  # One row per shuffle partition.
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=after + 1)
-    number = F.lit(list(starts))[F.col("_slice")] + F.col("_offset")
-    return placed.withColumn(name, number).drop("_slice", "_offset")
+    start = F.lit(after + 1)
+    if len(placed.inputFiles()) > 1:  # A single file is a single slice, which needs no counting.
+        sizes = dict(placed.groupBy("_slice").count().collect())  # One row per partition.
+        starts = accumulate((sizes.get(n, 0) for n in range(max(sizes))), initial=after + 1)
+        start = F.lit(list(starts))[F.col("_slice")]
+    return placed.withColumn(name, start + F.col("_offset")).drop("_slice", "_offset")
 
 
 def number_in_groups(

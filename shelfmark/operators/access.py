@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.lookups import with_study_by_name
 from shelfmark.distributed.joins import skew_join
 from shelfmark.distributed.ordering import previous_value
 from shelfmark.functions.paths import is_access_path
 from shelfmark.functions.text import bad_line_count, is_email, lines, strip, text_array
 from shelfmark.operators.bodies import file_texts, with_texts
 from shelfmark.operators.listing import STUDY
+from shelfmark.operators.lookups import with_study_by_name
 from shelfmark.operators.versions import active_versions
 from shelfmark.workspace import materialize
 
@@ -58,6 +58,7 @@ def judge_listed_access(
     """Whether each listed access file is ``added``, ``known``, ``invalid`` or has ``no_body``.
 
     ``plan`` is the poll's fetch plan. A body is read once, however many studies list it.
+    ``study_id`` and ``file_id`` are null for what the catalogue doesn't have yet.
     """
     offered = (
         listed.where(is_access_path("file_path"))
@@ -75,6 +76,8 @@ def judge_listed_access(
     registered = access_log.selectExpr("study_id", "file_id", "true AS registered").distinct()
     return skew_join(described, registered, ["study_id", "file_id"], "left").selectExpr(
         *offered.columns,
+        "study_id",
+        "file_id",
         """CASE WHEN action = 'fetch' THEN 'no_body'
                 WHEN valid IS NOT TRUE THEN 'invalid'
                 WHEN registered THEN 'known'

@@ -30,7 +30,8 @@ def body_facts(bodies: DataFrame, *kept: str) -> DataFrame:
         "stored_path",
         *kept,
         F.expr("bigint(octet_length(body)) AS size_bytes"),
-        content_hash(body).alias("actual_hash"),
+        # If the hash could be null, a join on it would add a filter that hashes each body again.
+        F.coalesce(content_hash(body), F.lit("")).alias("actual_hash"),
         describes_study.alias("is_study_meta"),
         F.when(describes_study, study_identifier(utf8_text(body))).alias("identifier"),
     )

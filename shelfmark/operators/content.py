@@ -6,11 +6,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.lookups import files_by_hash
 from shelfmark.distributed.joins import skew_join
 from shelfmark.distributed.ordering import number_rows
 from shelfmark.errors import DamagedContent
 from shelfmark.functions.paths import home_path, last_segment
+from shelfmark.operators.lookups import files_by_hash
 from shelfmark.workspace import materialize
 
 
@@ -65,7 +65,7 @@ def fetch_plan(hashes: DataFrame, files: DataFrame, facts: DataFrame, download_d
     )
     return (
         hashes.join(known, "content_hash", "left")
-        .join(sound.withColumnRenamed("content_hash", "sound_hash"), F.expr("content_hash <=> sound_hash"), "left")
+        .join(sound, "content_hash", "left")
         .select(
             *hashes.columns,
             F.expr("CASE WHEN in_place THEN 'keep' WHEN at_home THEN 'adopt' ELSE 'fetch' END AS action"),

@@ -18,6 +18,7 @@ from shelfmark.schemas import (
     STUDIES,
     VERSION_FILES,
     VERSIONS,
+    VIOLATIONS,
     Table,
 )
 
@@ -52,17 +53,20 @@ FOREIGN_KEYS = (
     (ACCESS_LOG, "file_id", FILES),
 )
 
-KEY_VALUE = ["table_name", "key_columns", "value_1", "value_2"]
+# One value of one key of one table, in a form that all keys share.
+LOOKUP = ["key_name", "value_1", "value_2"]
 
 
 def unique_violations(tables: Rows, keys: Keys = ENFORCED_KEYS + ADVISORY_KEYS) -> DataFrame:
     """The key values that more than one row holds."""
-    repeats = [
-        _as_key_values(_count_by(tables[table], key).where("row_count > 1"), table, key, "row_count")
+    return _union(
+        _count_by(tables[table], key)
+        .where("row_count > 1")
+        .selectExpr(f"'{table.name}'", f"'{key}'", *_as_text(key), "row_count")
+        .toDF("table_name", "key_columns", "value_1", "value_2", "row_count")
         for table, key in keys
         if table in tables
-    ]
-    return _union(repeats)
+    )
 
 
 def fk_violations(children: Rows, parents: Rows) -> DataFrame:
@@ -107,26 +111,42 @@ def new_row_violations(added: Rows, state: Rows) -> DataFrame:
 
     Faults among old rows alone are left out, or one bad row would block all later work.
     """
-    keys = [(table, key) for table, key in ENFORCED_KEYS if table in added]
-    claimed = _union(_as_key_values(added[table], table, key) for table, key in keys).distinct()
-    all_values = _union(_as_key_values(state[table], table, key) for table, key in keys)
-    repeated = _count_by(skew_join(all_values, claimed, KEY_VALUE), ",".join(KEY_VALUE))
-    found = [
-        repeated.where("row_count > 1").selectExpr("'unique' AS rule", "*"),
-        null_violations(added).selectExpr(
-            "'required' AS rule", "table_name", "column_name AS key_columns", "row_count"
-        ),
+    claims = _union(_claims(table, rows) for table, rows in added.items())
+    claims = _count_by(claims, ",".join(claims.columns))
+    needed = {(table, key) for table, key in ENFORCED_KEYS if table in added}
+    needed |= {(parent, "id") for child, _, parent in FOREIGN_KEYS if child in added}
+    values = _union(
+        _stack(rows, [_key_value(table, key) for key in keys], LOOKUP)
+        for table, rows in state.items()
+        if (keys := sorted(key for owner, key in needed if owner is table))
+    )
+    holders = skew_join(values, claims, LOOKUP, "left_semi").groupBy(*LOOKUP).count()
+    return (
+        claims.join(holders, LOOKUP, "left")
+        .where("if(rule = 'unique', count > 1, count IS NULL)")
+        .withColumn("row_count", F.coalesce("count", "row_count"))
+        .select(*VIOLATIONS.columns)
+    )
+
+
+def _claims(table: Table, rows: DataFrame) -> DataFrame:
+    """What each row asserts: that it alone has its keys, and that its parents exist.
+
+    A null in a required column becomes a claim that nothing can satisfy.
+    """
+    rules = [("unique", key, _key_value(table, key)) for owner, key in ENFORCED_KEYS if owner is table]
+    rules += [
+        ("foreign_key", column, _key_value(parent, "id", column))
+        for child, column, parent in FOREIGN_KEYS
+        if child is table
     ]
-    if any(child in added for child, _, _ in FOREIGN_KEYS):
-        dangling = fk_violations(added, state).selectExpr(
-            "'foreign_key' AS rule",
-            "child_table AS table_name",
-            "child_column AS key_columns",
-            "string(missing_id) AS value_1",
-            "row_count",
-        )
-        found.append(dangling)
-    return _union(found)
+    claims = [f"'{rule}', '{columns}', {value}" for rule, columns, value in rules]
+    claims += [f"if({name} IS NULL, 'required', NULL), '{name}', '', '', ''" for name in table.required]
+    return (
+        _stack(rows, claims, ["rule", "key_columns", *LOOKUP])
+        .where("rule IS NOT NULL AND value_1 IS NOT NULL")
+        .selectExpr(f"'{table.name}' AS table_name", "*")
+    )
 
 
 def column_profile(tables: Rows) -> DataFrame:
@@ -161,9 +181,9 @@ def highest_ids(tables: Rows) -> dict[str, int]:
     uses += [(child, column, parent.name) for child, column, parent in FOREIGN_KEYS]
     uses.append((STUDIES, "org_id", "orgs"))
     ids = _union(
-        tables[table].selectExpr(f"'{kind}' AS kind", f"{column} AS id")
-        for table, column, kind in uses
-        if table in tables
+        _stack(rows, held, ["kind", "id"])
+        for table, rows in tables.items()
+        if (held := [f"'{kind}', {column}" for owner, column, kind in uses if owner is table])
     )
     highest = dict(ids.groupBy("kind").max("id").collect())  # One row per kind of id.
     return {kind: highest.get(kind, 0) for _, _, kind in uses}
@@ -173,15 +193,18 @@ def _count_by(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(*key.split(",")).agg(F.expr("count(*) AS row_count"))
 
 
-def _as_key_values(rows: DataFrame, table: Table, key: str, *kept: str) -> DataFrame:
-    first, _, second = key.partition(",")
-    return rows.selectExpr(
-        f"'{table.name}' AS table_name",
-        f"'{key}' AS key_columns",
-        f"string({first}) AS value_1",
-        f"string({second}) AS value_2" if second else "'' AS value_2",
-        *kept,
-    )
+def _as_text(key: str) -> list[str]:
+    """SQL for the two text values of a key. A key of one column has an empty second."""
+    return [*(f"string({column})" for column in key.split(",")), "''"][:2]
+
+
+def _key_value(table: Table, key: str, read_from: str | None = None) -> str:
+    return ", ".join([f"'{table.name}.{key}'", *_as_text(read_from or key)])
+
+
+def _stack(rows: DataFrame, tuples: list[str], names: list[str]) -> DataFrame:
+    """One output row per input row and SQL tuple, from a single scan."""
+    return rows.selectExpr(f"stack({len(tuples)}, {', '.join(tuples)}) AS ({', '.join(names)})")
 
 
 def _union(parts: Iterable[DataFrame]) -> DataFrame:

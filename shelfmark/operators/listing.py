@@ -90,10 +90,16 @@ def listed_hashes(listed: DataFrame) -> DataFrame:
     )
 
 
-def rejected_entries(listing: DataFrame) -> DataFrame:
+def contested_paths(listed: DataFrame) -> DataFrame:
+    """The paths that have two hashes among the listed files of a poll."""
+    return listed.groupBy(*PLACE).count().where("count > 1").drop("count")
+
+
+def rejected_entries(listing: DataFrame, contested: DataFrame | None = None) -> DataFrame:
     """File entries that can't be catalogued: ``bad_path``, ``no_hash`` or ``path_conflict``.
 
     A conflict is a path that one poll lists with two hashes, because it changed during the poll.
+    For a single poll whose ``contested_paths`` are known, passing them saves a shuffle.
     """
     shown = ["entry_seq", "polled_at", "path_display"]
     fault = F.when(~is_share_path("path_display"), "bad_path").when(
@@ -102,13 +108,14 @@ def rejected_entries(listing: DataFrame) -> DataFrame:
     malformed = listing.where("entry_type = 'file'").select(*shown, fault.alias("reason"))
 
     entries = file_entries(listing)
-    place = ["polled_at", *PLACE]
-    contested = (
-        entries.groupBy(*place)
-        .agg(F.expr("min(content_hash) != max(content_hash) AS contested"))
-        .where("contested")
+    if contested is None:
+        hashes = entries.groupBy("polled_at", *PLACE).agg(
+            F.expr("min(content_hash) != max(content_hash) AS differ")
+        )
+        contested = hashes.where("differ").drop("differ")
+    conflicting = skew_join(entries, contested, contested.columns).selectExpr(
+        *shown, "'path_conflict' AS reason"
     )
-    conflicting = skew_join(entries, contested, place).selectExpr(*shown, "'path_conflict' AS reason")
     return malformed.where("reason IS NOT NULL").unionByName(conflicting).distinct()
 
 

@@ -8,11 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.lookups import with_file, with_study
 from shelfmark.distributed.joins import skew_join
 from shelfmark.distributed.ordering import has_large_group, number_in_groups
 from shelfmark.functions.labels import IMPORT, VALIDATION, is_success
 from shelfmark.functions.paths import link_path
+from shelfmark.operators.lookups import with_file, with_study
 from shelfmark.operators.versions import newest_versions
 from shelfmark.schemas import VERSION_FLAGS
 from shelfmark.workspace import materialize
@@ -110,6 +110,30 @@ def import_ladder(candidates: DataFrame, outcomes: DataFrame) -> DataFrame:
     return numbered.withColumn("attempt_no", F.expr("int(attempt_no)"))
 
 
+def import_worklist(versions: DataFrame, candidates: DataFrame) -> DataFrame:
+    """All versions of the studies that need an import, with ``is_candidate`` on those to try."""
+    queued = skew_join(versions, needing_import(candidates).select("study_id"), "study_id")
+    return queued.join(candidates.selectExpr("id", "true AS is_candidate"), "id", "left")
+
+
+def next_attempts(worklist: DataFrame) -> DataFrame:
+    """The newest candidate of each study on a worklist, with the columns that it carries."""
+    newest = F.expr(f"max_by(struct({', '.join(worklist.columns)}), id) AS newest")
+    chosen = worklist.where("is_candidate").groupBy("study_id").agg(newest).select("newest.*")
+    return chosen.withColumnRenamed("id", "study_version_id")
+
+
+def left_to_try(worklist: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The worklist after one attempt per study: the untried versions of the studies that failed."""
+    failed = attempts.where("NOT success").selectExpr("study_id", "study_version_id AS tried")
+    return (
+        skew_join(worklist, failed, "study_id")
+        .where("id != tried")
+        .withColumn("currently_loaded", F.expr("if(currently_loaded IS NULL, NULL, false)"))
+        .drop("tried")
+    )
+
+
 def validation_changes(versions: DataFrame, results: DataFrame) -> DataFrame:
     """The version rows that have a result, with ``passes_validation`` set to its ``success``."""
     verdicts = results.selectExpr("study_version_id AS id", "success AS passes_validation")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfmark.distributed.joins import skew_join
 from shelfmark.distributed.ordering import number_rows
 from shelfmark.operators.listing import STUDY
+from shelfmark.workspace import in_parallel
 
 
 def orgs(studies: DataFrame) -> DataFrame:
@@ -57,8 +58,12 @@ def study_changes(
 ) -> DataFrame:
     """The rows that a reconciliation adds to the studies table or changes in it."""
     arrivals = reconciled.where("action = 'insert'").select(*STUDY, "available")
-    org_ids = orgs(studies).unionByName(new_orgs(arrivals, studies, last_org_id).drop("study_count"))
-    added = skew_join(number_rows(arrivals, STUDY, "id", after=last_study_id), org_ids, "org_name")
+    numbered, founded = in_parallel(
+        studies.sparkSession,
+        lambda: number_rows(arrivals, STUDY, "id", after=last_study_id),
+        lambda: new_orgs(arrivals, studies, last_org_id).drop("study_count"),
+    )
+    added = skew_join(numbered, orgs(studies).unionByName(founded), "org_name")
     marked = reconciled.where("action IN ('mark_available', 'mark_unavailable')")
     return marked.selectExpr("known_id AS id", "org_id", *STUDY, "available").unionByName(added)
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.lookups import with_file, with_file_by_hash, with_study, with_version_by_hash
 from shelfmark.distributed.digests import sorted_text_digest
 from shelfmark.distributed.joins import skew_join
 from shelfmark.functions.paths import is_access_path
 from shelfmark.operators.listing import PLACE, STUDY
+from shelfmark.operators.lookups import with_file, with_study, with_version_by_hash
 from shelfmark.workspace import materialize
 
 
@@ -24,11 +24,6 @@ def study_fingerprints(listed: DataFrame) -> DataFrame:
     return _fingerprints(listed, STUDY, "aggregate_hash")
 
 
-def conflicting_studies(listed: DataFrame) -> DataFrame:
-    """The studies that have a path listed with two hashes, so that their content is in doubt."""
-    return listed.groupBy(*PLACE).count().where("count > 1").select(*STUDY).distinct()
-
-
 def newest_versions(versions: DataFrame, *columns: str) -> DataFrame:
     """Per study, the highest id as ``study_version_id``, its ``columns``, and ``version_count``."""
     return versions.groupBy("study_id").agg(
@@ -50,11 +45,12 @@ def loaded_studies(studies: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def resolve_versions(
-    fingerprints: DataFrame, conflicts: DataFrame, studies: DataFrame, versions: DataFrame
+    fingerprints: DataFrame, contested: DataFrame, studies: DataFrame, versions: DataFrame
 ) -> DataFrame:
     """Whether each listed study's content is ``current``, ``reverted``, in ``conflict`` or ``new``.
 
-    Only new content calls for a version; content that returns finds the version it had.
+    Only new content calls for a version; content that returns finds the version it had. A study
+    with one of the ``contested`` paths is in conflict, since its content is in doubt.
     """
     newest = newest_versions(versions).selectExpr("study_id AS id", "study_version_id AS newest_id")
     known = (
@@ -63,7 +59,7 @@ def resolve_versions(
         .agg(F.expr("min(id) AS study_id"), F.expr("min_by(newest_id, id) AS newest_id"))
     )
     named = fingerprints.join(known, STUDY, "left").join(
-        conflicts.selectExpr(*STUDY, "true AS conflicting"), STUDY, "left"
+        contested.selectExpr(*STUDY, "true AS conflicting").distinct(), STUDY, "left"
     )
     return with_version_by_hash(named, versions).selectExpr(
         *STUDY,
@@ -77,10 +73,10 @@ def resolve_versions(
     )
 
 
-def files_of_new_versions(listed: DataFrame, new_versions: DataFrame, files: DataFrame) -> DataFrame:
-    """Every listed file of the studies in ``new_versions``, access files too, with its file id."""
+def files_of_new_versions(listed: DataFrame, new_versions: DataFrame) -> DataFrame:
+    """Every listed file of the studies in ``new_versions``, access files included."""
     paths = listed.selectExpr(*PLACE, "content_hash", "server_modified AS file_modified_date")
-    return with_file_by_hash(skew_join(paths, new_versions, STUDY), files)
+    return skew_join(paths, new_versions, STUDY)
 
 
 def study_summary(

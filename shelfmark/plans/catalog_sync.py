@@ -5,21 +5,21 @@ valid new access file a place in the access log, and a study whose content is ne
 Everything is written beside the current state, checked, and then committed at once.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfmark.distributed.joins import skew_join
 from shelfmark.distributed.ordering import number_rows
 from shelfmark.errors import IntegrityError
 from shelfmark.operators.access import judge_listed_access
 from shelfmark.operators.content import fetch_plan, file_changes
 from shelfmark.operators.integrity import highest_ids, new_row_violations
 from shelfmark.operators.listing import STUDY, listed_hashes, listed_studies, rejected_entries
-from shelfmark.operators.lookups import with_file_by_hash, with_study, with_study_by_name, with_version
+from shelfmark.operators.lookups import with_study, with_version
 from shelfmark.operators.studies import reconcile_studies, study_changes
-from shelfmark.operators.versions import (
-    conflicting_studies,
-    files_of_new_versions,
-    resolve_versions,
-)
+from shelfmark.operators.versions import files_of_new_versions, resolve_versions
 from shelfmark.plans.inputs import Content, Poll
 from shelfmark.plans.publish import publish_dashboards
 from shelfmark.plans.site import Site
@@ -32,6 +32,7 @@ from shelfmark.schemas import (
     REJECTED_ENTRIES,
     STUDIES,
     VERSION_FILES,
+    VERSION_FLAGS,
     VERSION_ORIGINS,
     VERSIONS,
     VIOLATIONS,
@@ -78,7 +79,7 @@ class CatalogDraft:
         self.poll = poll
         self.candidate = site.state.begin()
         self.before = self.candidate.base
-        self._written: dict[Table, DataFrame] = {}
+        self._added: dict[Table, DataFrame] = {}
         self._listed, self._last_id = in_parallel(
             site.spark,
             lambda: poll.files,
@@ -87,33 +88,21 @@ class CatalogDraft:
 
     def merge_all(self, content: Content) -> None:
         """Run every step, those that don't depend on each other side by side."""
-        judged, versions, *_ = in_parallel(
-            self.site.spark,
-            lambda: self.merge_content(content),
-            self.find_new_versions,
-            self.merge_studies,
-            self.quarantine,
-        )
-        in_parallel(
-            self.site.spark,
-            lambda: self.register_access(judged),
-            lambda: self.add_versions(versions),
-            lambda: self.add_version_files(versions),
+        judged, versions, _ = self._together(
+            lambda: self.merge_content(content), self.find_new_versions, self.merge_studies
         )
+        self._together(lambda: self.register_access(judged), lambda: self.add_versions(versions))
         self.candidate.marks[APPLIED_POLL] = self.poll.micros
 
-    def quarantine(self) -> None:
-        """Write the poll's malformed and conflicting entries."""
-        self.candidate.replace(REJECTED_ENTRIES, rejected_entries(self.poll.entries))
-
     def merge_content(self, content: Content) -> DataFrame:
         """Plan downloads and merge the files; return the status of every listed access file."""
         plan = self.plan_downloads(content)
         known = self.before.studies, self.before.access_log
-        judged = judge_listed_access(self._listed, plan, content.bodies, *known)
-        return in_parallel(
-            self.site.spark, lambda: materialize(judged), lambda: self.merge_files(plan)
-        )[0]
+        judged, _ = self._together(
+            lambda: materialize(judge_listed_access(self._listed, plan, content.bodies, *known)),
+            lambda: self.merge_files(plan),
+        )
+        return judged
 
     def plan_downloads(self, content: Content) -> DataFrame:
         """Write and return the fetch plan."""
@@ -123,8 +112,7 @@ class CatalogDraft:
 
     def merge_files(self, plan: DataFrame) -> None:
         """Catalogue new content, and point repaired content to its new place."""
-        changes = file_changes(plan, self._last_id[FILES.name])
-        self._upsert(FILES, changes)
+        self._upsert(FILES, file_changes(plan, self._last_id[FILES.name]))
 
     def merge_studies(self) -> DataFrame:
         """Add new organisations and studies, set availability, and return the reconciliation."""
@@ -139,41 +127,44 @@ class CatalogDraft:
         """Log the added access files in listing order. Files and studies must be merged first."""
         added = judged.where("status = 'added'")
         numbered = number_rows(added, ["first_seq"], "id", self._last_id[ACCESS_LOG.name])
-        named = with_study_by_name(numbered, self.candidate.studies)
-        self._append(ACCESS_LOG, with_file_by_hash(named, self.candidate.files))
+        self._append(ACCESS_LOG, self._with_new_file_ids(self._with_new_study_ids(numbered)))
 
     def find_new_versions(self) -> DataFrame:
-        """Give an id to each study whose content is new, and quarantine those in conflict.
+        """Give a version id to each study whose content is new, and quarantine what is in doubt.
 
         A strict sync versions the conflicting studies too, so that the key check trips over them.
         """
-        conflicts = conflicting_studies(self._listed)
-        known = self.before.studies, self.before.versions
-        resolved = materialize(resolve_versions(self.poll.fingerprints, conflicts, *known))
-        due = "status IN ('new', 'conflict')" if self.settings.strict else "status = 'new'"
-        new = resolved.where(due).select(*STUDY, "aggregate_hash")
-        return in_parallel(
-            self.site.spark,
+        poll = self.poll
+        digested = self._together(lambda: poll.fingerprints, lambda: poll.contested)
+        resolved = materialize(resolve_versions(*digested, self.before.studies, self.before.versions))
+        conflicting = resolved.where("status = 'conflict'")
+        new = resolved.where("status = 'new'")
+        if self.settings.strict:
+            new = new.union(conflicting)
+        rejected = rejected_entries(poll.entries, poll.contested)
+        numbered, *_ = self._together(
             lambda: number_rows(new, STUDY, "study_version_id", self._last_id[VERSIONS.name]),
-            lambda: self.candidate.replace(CONFLICTING_STUDIES, resolved.where("status = 'conflict'")),
-        )[0]
-
-    def add_versions(self, versions: DataFrame) -> None:
-        """Append the new versions with all flags null. Studies must be merged first."""
-        named = with_study_by_name(versions, self.candidate.studies)
-        untried = [f"boolean(NULL) AS {flag}" for flag in VERSIONS.optional]
-        self._append(VERSIONS, named.selectExpr("study_version_id AS id", "*", *untried))
-        polled_at = f"timestamp_micros({self.poll.micros}) AS polled_at"
-        self.candidate.append(VERSION_ORIGINS, versions.selectExpr("study_version_id", polled_at))
-
-    def add_version_files(self, versions: DataFrame) -> None:
-        """Append the file lists of the new versions. Files must be merged first."""
-        rows = files_of_new_versions(self._listed, versions, self.candidate.files)
-        self._append(VERSION_FILES, rows)
+            lambda: self.candidate.replace(CONFLICTING_STUDIES, conflicting),
+            lambda: self.candidate.replace(REJECTED_ENTRIES, rejected),
+        )
+        return numbered
+
+    def add_versions(self, new: DataFrame) -> None:
+        """Append the new versions, untried, with their files. Files and studies must be merged."""
+        untried = [f"boolean(NULL) AS {flag}" for flag in VERSION_FLAGS]
+        versions = new.selectExpr("*", "study_version_id AS id", *untried)
+        origins = new.selectExpr("*", f"timestamp_micros({self.poll.micros}) AS polled_at")
+        plan = self.candidate.read(FETCH_PLAN)
+        files = skew_join(files_of_new_versions(self._listed, new), plan, "content_hash")
+        self._together(
+            lambda: self._append(VERSIONS, self._with_new_study_ids(versions)),
+            lambda: self._append(VERSION_FILES, self._with_new_file_ids(files)),
+            lambda: self.candidate.append(VERSION_ORIGINS, origins),
+        )
 
     def commit(self) -> None:
         """Check the added rows and commit them, or commit only a report of what they break."""
-        added = {t: rows for t, rows in self._written.items() if self.candidate.changed(t)}
+        added = {t: rows for t, rows in self._added.items() if self.candidate.changed(t)}
         if added:
             state = self.candidate.read_all(*CATALOG_TABLES)
             violations = self.candidate.replace(VIOLATIONS, new_row_violations(added, state))
@@ -183,9 +174,24 @@ class CatalogDraft:
                 raise IntegrityError(f"Sync abandoned over {violations.count()} violations.")
         self.candidate.commit()
 
+    def _together(self, *steps: Callable[[], object]) -> list:
+        return in_parallel(self.site.spark, *steps)
+
+    def _with_new_file_ids(self, rows: DataFrame) -> DataFrame:
+        return _fill_ids(rows, "file_id", self._added[FILES], ["content_hash"])
+
+    def _with_new_study_ids(self, rows: DataFrame) -> DataFrame:
+        return _fill_ids(rows, "study_id", self._added[STUDIES], STUDY)
+
     def _append(self, table: Table, rows: DataFrame) -> None:
-        self._written[table] = self.candidate.append(table, rows)
+        self._added[table] = self.candidate.append(table, rows)
 
     def _upsert(self, table: Table, rows: DataFrame) -> None:
         written = self.candidate.upsert(table, rows)
-        self._written[table] = written.where(f"id > {self._last_id[table.name]}")
+        self._added[table] = written.where(f"id > {self._last_id[table.name]}")
+
+
+def _fill_ids(rows: DataFrame, column: str, added: DataFrame, key: list[str]) -> DataFrame:
+    """Where ``column`` is null, take the id of the just added row with the same ``key``."""
+    found = skew_join(rows, added.selectExpr(*key, "id AS added_id"), key, "left")
+    return found.withColumn(column, F.coalesce(column, "added_id")).drop("added_id")

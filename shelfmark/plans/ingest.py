@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from shelfmark.operators.listing import listed_files, rejected_entries
+from shelfmark.operators.listing import contested_paths, listed_files, rejected_entries
 from shelfmark.plans.inputs import Poll
 from shelfmark.plans.site import Site
 from shelfmark.schemas import LISTED_FILES, REJECTED_ENTRIES, UNREADABLE_RECORDS
@@ -18,10 +18,10 @@ def ingest_pages(site: Site, folder: str) -> DataFrame:
     parsed = materialize(listing_pages.parse_records(listing_pages.read_pages(site.spark, folder)))
     poll = Poll(listing_pages.entries(parsed), site.settings)
     with site.state.begin() as change:
-        in_parallel(
+        listed, _ = in_parallel(
             site.spark,
             lambda: change.replace(LISTED_FILES, listed_files(poll.entries)),
-            lambda: change.replace(REJECTED_ENTRIES, rejected_entries(poll.entries)),
             lambda: change.replace(UNREADABLE_RECORDS, listing_pages.unreadable(parsed)),
         )
-    return site.state.read(LISTED_FILES)
+        change.replace(REJECTED_ENTRIES, rejected_entries(poll.entries, contested_paths(listed)))
+    return listed

@@ -5,7 +5,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from shelfmark.operators.bodies import body_facts
-from shelfmark.operators.listing import in_allowed_orgs, listed_files, newest_poll_time, poll_at
+from shelfmark.operators.listing import (
+    contested_paths,
+    in_allowed_orgs,
+    listed_files,
+    newest_poll_time,
+    poll_at,
+)
 from shelfmark.operators.versions import study_fingerprints
 from shelfmark.schemas import BODY_FACTS
 from shelfmark.settings import Settings
@@ -28,6 +34,10 @@ class Poll:
     def fingerprints(self) -> DataFrame:
         return materialize(study_fingerprints(self.files))
 
+    @cached_property
+    def contested(self) -> DataFrame:
+        return materialize(contested_paths(self.files))
+
 
 class Content:
     """The stored ``bodies``, and the ``facts`` about them that most jobs need instead."""

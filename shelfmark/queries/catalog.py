@@ -1,14 +1,19 @@
 """The steps of a catalogue sync one by one, and reports on what the catalogue holds."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfmark.operators import studies, versions
 from shelfmark.operators.bodies import body_facts
 from shelfmark.operators.content import file_sizes
 from shelfmark.operators.integrity import highest_ids
-from shelfmark.operators.listing import STUDY, file_entries, listed_studies, newest_poll
-from shelfmark.operators.lookups import with_file, with_version
+from shelfmark.operators.listing import (
+    STUDY,
+    contested_paths,
+    file_entries,
+    listed_studies,
+    newest_poll,
+)
+from shelfmark.operators.lookups import with_file, with_file_by_hash, with_version
 from shelfmark.plans.catalog_sync import CatalogDraft
 from shelfmark.plans.inputs import Poll
 from shelfmark.queries.content import SIZED_VERSION_FILES_SQL
@@ -86,8 +91,8 @@ def resolve_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _resolved(tables: TableFolder, listed: DataFrame) -> DataFrame:
-    fingerprints, conflicts = versions.study_fingerprints(listed), versions.conflicting_studies(listed)
-    return versions.resolve_versions(fingerprints, conflicts, tables.studies, tables.versions)
+    fingerprints, contested = versions.study_fingerprints(listed), contested_paths(listed)
+    return versions.resolve_versions(fingerprints, contested, tables.studies, tables.versions)
 
 
 RESOLVE_VERSIONS_SQL = f"""
@@ -112,7 +117,7 @@ def new_version_files(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableFolder(spark, folder)
     listed = Poll(tables.listing, SETTINGS).files
     new = _resolved(tables, listed).where("status = 'new'")
-    return versions.files_of_new_versions(listed, new, tables.files).selectExpr(
+    return with_file_by_hash(versions.files_of_new_versions(listed, new), tables.files).selectExpr(
         *STUDY,
         "file_path",
         "aggregate_hash",

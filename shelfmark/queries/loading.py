@@ -12,15 +12,7 @@ from shelfmark.plans.site import Site
 from shelfmark.plans.validation import validate_versions
 from shelfmark.queries.context import SETTINGS, trial_site
 from shelfmark.queries.metadata import VERSION_META_FILE_SQL, all_meta_files
-from shelfmark.schemas import (
-    FILES,
-    MANIFEST,
-    OUTCOMES,
-    REMOVALS,
-    STUDIES,
-    VERSION_FILES,
-    VERSIONS,
-)
+from shelfmark.schemas import FILES, MANIFEST, OUTCOMES, REMOVALS, STUDIES, VERSION_FILES, VERSIONS
 from shelfmark.sources.tables import TableFolder
 
 LATEST_RESULTS_SQL = """
@@ -221,10 +213,11 @@ FROM study_versions v LEFT JOIN attempts a ON a.study_version_id = v.id
 def study_import_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Import one attempt per study at a time, pause after the first, and resume from storage."""
     paused = trial_site(TableFolder(spark, folder), STUDIES, VERSIONS, OUTCOMES)
-    importing.import_in_rounds(paused, max_rounds=1)
+    importing.import_stepwise(paused, max_steps=1)
     reopened = Site(spark, paused.root, paused.settings)
-    attempts = importing.import_in_rounds(reopened)
-    return importing.round_summary(attempts, reopened.state.read(VERSIONS))
+    attempts = importing.import_stepwise(reopened)
+    progress = importing.run_progress(attempts, reopened.state.read(VERSIONS))
+    return progress.withColumnRenamed("attempt_no", "round_no")
 
 
 STUDY_IMPORT_RESUME_SQL = f"""

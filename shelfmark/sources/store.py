@@ -9,9 +9,11 @@ Upserted rows become a *patch*, which hides older rows with the same key.
 """
 
 import json
+import logging
 import uuid
+from collections.abc import Sequence
 from copy import deepcopy
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +23,13 @@ from shelfmark.errors import CommitConflict
 from shelfmark.schemas import Table
 from shelfmark.sources.filesystem import Folder
 from shelfmark.sources.tables import Tables, empty_table
+from shelfmark.workspace import NO_SUCCESS_MARKER
+
+log = logging.getLogger(__name__)
 
 # Beyond these counts, the next write to a table merges its folders so that reads stay cheap.
 MAX_PARTS = 64
-MAX_PATCHES = 4
+MAX_PATCHES = 8
 REWRITE_SHARE = 0.1
 
 
@@ -36,6 +41,8 @@ class TableStore:
         self.folder = Folder(spark, root)
         self.file_format = file_format
         self._last_seen = 0
+        # Written folders never change, so each is listed only once.
+        self._open = lru_cache(maxsize=256)(self._open_folders)
 
     def snapshot(self, number: int | None = None) -> "Snapshot":
         """The state after a given commit, by default the newest. Commit 0 has no tables."""
@@ -52,6 +59,16 @@ class TableStore:
     def begin(self) -> "Transaction":
         return Transaction(self.snapshot())
 
+    def load(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows that lie in the given folders, whether or not they are committed."""
+        return self._open(table, tuple(folders))
+
+    def _open_folders(self, table: Table, folders: tuple[str, ...]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, table)
+        paths = [self.folder.resolve(folder) for folder in folders]
+        return self.spark.read.load(paths, self.file_format, table.schema)
+
     def _newest_commit(self) -> int:
         """Commits are numbered without gaps, so growing strides find the last without a listing."""
         number, stride = self._last_seen, 1
@@ -82,27 +99,20 @@ class Snapshot(Tables):
 
     def read(self, table: Table) -> DataFrame:
         folders = self.tables.get(table.name, _no_folders())
-        rows = self.load(table, folders["parts"])
+        rows = self.store.load(table, folders["parts"])
         if not folders["patches"]:
             return rows
-        patched = self.load(table, folders["patches"])
+        patched = self.store.load(table, folders["patches"])
         same_key = [rows[name].eqNullSafe(patched[name]) for name in table.key]
         untouched = rows.join(patched, same_key, "left_anti")
         return untouched.unionByName(self._newest_patch_rows(table, folders["patches"]))
 
-    def load(self, table: Table, folders: list[str]) -> DataFrame:
-        """The rows that lie in the given folders, whether or not they are committed."""
-        if not folders:
-            return empty_table(self.spark, table)
-        paths = [self.store.folder.resolve(folder) for folder in folders]
-        return self.spark.read.load(paths, self.store.file_format, table.schema)
-
     def _newest_patch_rows(self, table: Table, patches: list[str]) -> DataFrame:
         if len(patches) == 1:
-            return self.load(table, patches)
+            return self.store.load(table, patches)
         key = f"struct({', '.join(table.key)}) AS _key"
         numbered = [
-            self.load(table, [patch]).selectExpr("*", key, f"{number} AS _patch")
+            self.store.load(table, [patch]).selectExpr("*", key, f"{number} AS _patch")
             for number, patch in enumerate(patches)
         ]
         rows = reduce(DataFrame.unionByName, numbered)
@@ -132,14 +142,14 @@ class Transaction(Snapshot):
         """Make ``rows`` the whole table."""
         folder = self._write(table, rows)
         self.tables[table.name] = {"parts": [folder], "patches": []}
-        return self.load(table, [folder])
+        return self.store.load(table, [folder])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows``. If the table has a key, they must bring new values of it."""
         written = self._add(table, rows, "parts")
         parts = self.tables[table.name]["parts"]
         if len(parts) > MAX_PARTS:
-            parts[1:] = [self._write(table, self.load(table, parts[1:]))]
+            parts[1:] = [self._write(table, self.store.load(table, parts[1:]))]
         return written
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -170,27 +180,30 @@ class Transaction(Snapshot):
         record = json.dumps({"tables": self.tables, "marks": self.marks}, indent=1, sort_keys=True)
         if not self.store.folder.create_text(_commit_file(self.number), record):
             raise CommitConflict(f"Commit {self.number} of {self.store.folder.root} exists already.")
+        touched = [name for name in self.tables if self.tables[name] != self.base.tables.get(name)]
+        log.info("Commit %d of %s: %s", self.number, self.store.folder.root, ", ".join(touched))
 
     def _add(self, table: Table, rows: DataFrame, role: str) -> DataFrame:
         self.tables.setdefault(table.name, _no_folders())
         folder = self._write(table, rows)
-        written = self.load(table, [folder])
+        written = self.store.load(table, [folder])
         if written.isEmpty():
-            return empty_table(self.spark, table)
+            return self.store.load(table, [])
         self.attach(table, folder, role)
         return written
 
     def _merge_patches(self, table: Table) -> None:
         """Make one patch of all. The table is only rewritten once a good part of it is patched."""
         parts, patches = (self.tables[table.name][role] for role in ("parts", "patches"))
-        if self.load(table, patches).count() > REWRITE_SHARE * self.load(table, parts).count():
+        if self.store.load(table, patches).count() > REWRITE_SHARE * self.store.load(table, parts).count():
             self.replace(table, self.read(table))
         else:
             patches[:] = [self._write(table, self._newest_patch_rows(table, patches))]
 
     def _write(self, table: Table, rows: DataFrame) -> str:
+        """Write the table's columns of ``rows`` to a new folder, and return its name."""
         folder = self.new_folder(table)
-        writer = rows.to(table.schema).write.option("ignoreNullFields", False)
+        writer = rows.to(table.schema).write.options(ignoreNullFields=False, **NO_SUCCESS_MARKER)
         writer.save(self.store.folder.resolve(folder), self.store.file_format)
         return folder
 

@@ -45,14 +45,20 @@ class Tables(ABC):
 
 
 class TableFolder(Tables):
-    """A read-only folder that holds each table as a file or folder ``<name>.parquet``."""
+    """A read-only folder that holds each table as a file or folder ``<name>.parquet``.
+
+    A table's files are listed when it is first read, and later reads see the same ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._opened: dict[Table, DataFrame] = {}
 
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+        if table not in self._opened:
+            self._opened[table] = self.spark.read.schema(table.schema).parquet(self.path(table))
+        return self._opened[table]

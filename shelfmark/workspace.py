@@ -9,6 +9,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# A folder is only ever read after its write has returned, so a marker file would tell nothing.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -39,7 +42,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     read in the session ``reader``, by default the one that wrote it.
     """
     folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(folder)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
