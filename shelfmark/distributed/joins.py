@@ -24,35 +24,40 @@ def skew_join(
     return _routed(many, keys).join(_routed(lookup, keys), [*keys, "_route"], how).drop("_route")
 
 
-def _routed(rows: DataFrame, keys: list[str]) -> DataFrame:
-    # An int and a bigint of equal value join, so they must hash alike too.
-    parts = [
-        f"bigint(`{key}`)" if isinstance(rows.schema[key].dataType, IntegralType) else f"`{key}`"
-        for key in keys
-    ]
-    return rows.selectExpr("*", f"hash({', '.join(parts)}) AS _route")
-
-
-def join_wide(wide: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
-    """Inner join that drops most unwanted rows of ``wide`` where they are read.
+def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows whose key is in ``wanted`` and few others, picked without shuffling ``rows``.
 
-    Once ``wanted`` is too large to broadcast, a plain join would shuffle every file body to pick
-    out a few. A Bloom filter of fixed size can always be broadcast. Its false positives cost only
-    time, because the exact join follows.
+    ``wanted`` may be too large to broadcast, but a Bloom filter of its keys has a fixed size.
     """
-    word = f"pmod(xxhash64(`{on}`), {FILTER_WORDS}) AS _word"
-    bits = " | ".join(
-        f"shiftleft(1L, int(shiftright(xxhash64(`{on}`), {shift}) & 63))" for shift in (40, 46, 52)
-    )
+    key_hash = f"xxhash64({_comparable(rows, on)}) AS _hash"
+    word = f"pmod(_hash, {FILTER_WORDS}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (40, 46, 52))
     words = (
-        wanted.selectExpr(word, f"{bits} AS _bits")
-        .groupBy("_word")
-        .agg(F.expr("bit_or(_bits) AS _set_bits"))
+        wanted.selectExpr(key_hash)
+        .groupBy(F.expr(word))
+        .agg(F.expr(f"bit_or({bits}) AS _set_bits"))
     )
-    likely = (
-        wide.selectExpr("*", word, f"{bits} AS _bits")
+    return (
+        rows.selectExpr("*", key_hash)
+        .selectExpr("*", word)
         .join(F.broadcast(words), "_word")
-        .where("_set_bits & _bits = _bits")
-        .drop("_word", "_bits", "_set_bits")
+        .where(f"({bits}) & ~_set_bits = 0")
+        .select(*rows.columns)
+    )
+
+
+def join_wide(wide: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """Inner join that picks a few rows out of ``wide`` without shuffling all the others."""
+    return skew_join(prefilter(wide, wanted, [on]), wanted, on)
+
+
+def _routed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.selectExpr("*", f"hash({_comparable(rows, keys)}) AS _route")
+
+
+def _comparable(rows: DataFrame, keys: Sequence[str]) -> str:
+    """The keys as SQL. An int and a bigint of equal value join, so they must hash alike too."""
+    return ", ".join(
+        f"bigint(`{key}`)" if isinstance(rows.schema[key].dataType, IntegralType) else f"`{key}`"
+        for key in keys
     )
-    return likely.join(wanted, on)

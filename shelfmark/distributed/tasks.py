@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,12 +17,13 @@ BATCH_BYTES = 16 * 1024 * 1024
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal short rows that stand for long work over the whole cluster.
 
-    The partition count is explicit, or adaptive execution would merge them for being small.
+    Adaptive execution would merge them into few tasks for being small. It leaves alone a shuffle
+    that has an explicit partition count and differs from the one before.
     """
     spark = rows.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(min(max(shuffle_partitions, cores), 4 * cores), *keys)
+    return rows.repartition(min(max(shuffle_partitions, cores), 4 * cores), F.xxhash64(*keys))
 
 
 def map_rows(rows: DataFrame, task: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:

@@ -10,7 +10,7 @@ class IntegrityError(RunAbandoned):
 
 
 class CommitConflict(RunAbandoned):
-    """Another job committed first. Running the job again starts from that newer state."""
+    """Another job changed the same tables first. A new run starts from that newer state."""
 
 
 class DamagedContent(Exception):

@@ -36,7 +36,8 @@ def utf8_text(body: Column) -> Column:
 
 def lines(text: Column | str) -> Column:
     """The non-empty pieces between CRs and LFs. A line of white space is still a line."""
-    return F.array_remove(F.split(text, r"[\r\n]+"), "")
+    # Splitting at one plain character spares Spark from compiling a pattern for every row.
+    return F.array_remove(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"), "")
 
 
 def strip(text: Column | str) -> Column:

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.distributed.joins import skew_join
+from shelfmark.distributed.joins import prefilter
 from shelfmark.schemas import (
     ACCESS_LOG,
     FILES,
@@ -120,7 +120,7 @@ def new_row_violations(added: Rows, state: Rows) -> DataFrame:
         for table, rows in state.items()
         if (keys := sorted(key for owner, key in needed if owner is table))
     )
-    holders = skew_join(values, claims, LOOKUP, "left_semi").groupBy(*LOOKUP).count()
+    holders = prefilter(values, claims, LOOKUP).groupBy(*LOOKUP).count()
     return (
         claims.join(holders, LOOKUP, "left")
         .where("if(rule = 'unique', count > 1, count IS NULL)")

@@ -23,15 +23,18 @@ MIN_WORDS = 4
 
 def parsed_lines(outcomes: DataFrame) -> DataFrame:
     """One row per output ``line``; ``log_level``, ``path`` and ``message`` are null for free text."""
-    split = outcomes.select("*", F.posexplode(lines("tool_output")).alias("line_no", "line")).selectExpr(
-        "* EXCEPT (tool_output)", "split(line, ': ', 3) AS parts"
+    numbered = outcomes.select("*", F.posexplode(lines("tool_output")).alias("line_no", "line"))
+    cut = numbered.selectExpr(
+        "* EXCEPT (tool_output)",
+        "substring_index(line, ': ', 1) AS word",
+        "substring_index(line, ': ', 2) AS head",
     )
-    is_finding = f"size(parts) = 3 AND parts[0] IN {LOG_LEVELS}"
-    return split.selectExpr(
-        "* EXCEPT (parts)",
-        f"if({is_finding}, parts[0], NULL) AS log_level",
-        f"if({is_finding}, parts[1], NULL) AS path",
-        f"if({is_finding}, parts[2], NULL) AS message",
+    is_finding = f"word IN {LOG_LEVELS} AND head != line"
+    return cut.selectExpr(
+        "* EXCEPT (word, head)",
+        f"if({is_finding}, word, NULL) AS log_level",
+        f"if({is_finding}, substr(head, length(word) + 3), NULL) AS path",
+        f"if({is_finding}, substr(line, length(head) + 3), NULL) AS message",
     )
 
 

@@ -5,12 +5,13 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from shelfmark.filesystem import Folder
 from shelfmark.plans.tools import StudyTools
 from shelfmark.schemas import CATALOG_TABLES, IMPORT_LOG, VALIDATION_LOG, Table
 from shelfmark.settings import Settings
-from shelfmark.sources.filesystem import Folder
+from shelfmark.sources.portal_database import PortalDatabase
 from shelfmark.sources.store import TableStore
-from shelfmark.sources.tables import TableFolder, Tables, empty_table
+from shelfmark.sources.tables import TableFolder, empty_table
 from shelfmark.workspace import in_parallel
 
 STATE_TABLES = (*CATALOG_TABLES, VALIDATION_LOG, IMPORT_LOG)
@@ -20,7 +21,8 @@ class Site:
     """Everything that jobs keep, under one folder on shared storage.
 
     With ``tools``, jobs start the validator and importer themselves. Without, they act on the
-    results that are delivered to the ``version_outcomes`` table.
+    results that are delivered to the ``version_outcomes`` table. With ``portal``, each refresh
+    starts from the users and grants in that database and writes its changes back.
     """
 
     def __init__(
@@ -29,11 +31,13 @@ class Site:
         root: str,
         settings: Settings = Settings(),
         tools: StudyTools | None = None,
+        portal: PortalDatabase | None = None,
     ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.settings = settings
         self.tools = tools
+        self.portal = portal
         self.state = TableStore(spark, f"{self.root}/state")
         self.dashboards = TableStore(spark, f"{self.root}/dashboards", "json")
 
@@ -53,9 +57,3 @@ class Site:
             for table in tables:
                 if not change.has(table):
                     change.attach(table, Folder(self.spark, source.path(table)).root)
-
-    def load(self, source: Tables, tables: Iterable[Table]) -> None:
-        """Replace tables by copies from a source that goes on changing, such as a database."""
-        with self.state.begin() as change:
-            steps = [partial(change.replace, table, source.read(table)) for table in tables]
-            in_parallel(self.spark, *steps)

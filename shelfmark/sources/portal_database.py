@@ -1,6 +1,7 @@
 """The portal's tables in its own SQL database, over JDBC."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,27 @@ from shelfmark.sources.tables import Tables
 DATABASE_TABLES = {USERS: "users", GRANTS: "authorities", PORTAL_STUDIES: "cancer_study"}
 DATABASE_COLUMNS = {"user_name": "name", "user_groups": "groups"}
 
+# A retried task may stage its rows twice, so none of these statements minds repeats.
+APPLY_STAGED = (
+    """UPDATE users
+       SET name = (SELECT MAX(s.user_name) FROM {staged} s WHERE s.email = users.email),
+           enabled = (SELECT MAX(s.enabled) FROM {staged} s WHERE s.email = users.email)
+       WHERE email IN (SELECT email FROM {staged} WHERE kind = 'user')""",
+    """INSERT INTO users (email, name, enabled)
+       SELECT DISTINCT email, user_name, enabled FROM {staged} s
+       WHERE kind = 'user' AND NOT EXISTS (SELECT 1 FROM users u WHERE u.email = s.email)""",
+    """DELETE FROM authorities
+       WHERE (email, authority) IN (
+           SELECT email, authority FROM {staged} WHERE kind = 'revoked')""",
+    """INSERT INTO authorities (email, authority)
+       SELECT DISTINCT email, authority FROM {staged} s
+       WHERE kind = 'granted' AND NOT EXISTS (
+           SELECT 1 FROM authorities a WHERE a.email = s.email AND a.authority = s.authority)""",
+)
+
 
 class PortalDatabase(Tables):
-    """Reads the three portal tables in their declared schemas, over several connections.
+    """Reads the three portal tables in their declared schemas, and writes changes back.
 
     Args:
         url: JDBC URL. The database's JDBC jar must be on Spark's class path.
@@ -38,25 +57,56 @@ class PortalDatabase(Tables):
         self.hash_function = hash_function
 
     def read(self, table: Table) -> DataFrame:
-        rows = self.spark.read.jdbc(
-            self.url,
-            DATABASE_TABLES[table],
-            predicates=self.predicates(table),
-            properties=self.properties,
-        )
-        return rows.select(
+        # Grants are dealt out by both columns, since an administrator holds a large share of them.
+        dealt_by = ", ".join(map(_stored, table.required or list(table.columns)[:1]))
+        bucket = f"MOD({self.hash_function}(CONCAT_WS(':', {dealt_by})), {self.connections})"
+        shares = [f"{bucket} = {number}" for number in range(self.connections)]
+        return self._select(DATABASE_TABLES[table], shares).select(
             [F.col(_stored(name)).cast(kind).alias(name) for name, kind in table.columns.items()]
         )
 
-    def predicates(self, table: Table) -> list[str]:
-        """Conditions that give each row to exactly one connection.
+    def apply(self, users: DataFrame, granted: DataFrame, revoked: DataFrame) -> None:
+        """Upsert users and add and delete grants, all in one transaction of the database.
 
-        Grants are dealt by both columns, since an administrator holds a large share of them.
+        The executors write the changes to a staging table side by side; the database merges them.
         """
-        spread_by = table.required or list(table.columns)[:1]
-        row = f"CONCAT_WS(':', {', '.join(map(_stored, spread_by))})"
-        bucket = f"MOD({self.hash_function}({row}), {self.connections})"
-        return [f"{bucket} = {number}" for number in range(self.connections)]
+        changes = users.selectExpr("'user' AS kind", "email", "user_name", "int(enabled) AS enabled")
+        for kind, grants in (("granted", granted), ("revoked", revoked)):
+            labelled = grants.selectExpr(f"'{kind}' AS kind", "email", "authority")
+            changes = changes.unionByName(labelled, allowMissingColumns=True)
+        staged = f"shelfmark_staged_{uuid.uuid4().hex}"
+        try:
+            self._create(staged, changes)
+            self._execute([f"CREATE INDEX {staged}_email ON {staged} (email)"])
+            self._execute(statement.format(staged=staged) for statement in APPLY_STAGED)
+        finally:
+            self._execute([f"DROP TABLE IF EXISTS {staged}"])
+
+    def _select(self, name: str, shares: list[str]) -> DataFrame:
+        return self.spark.read.jdbc(self.url, name, predicates=shares, properties=self.properties)
+
+    def _create(self, name: str, rows: DataFrame) -> None:
+        writer = rows.write.options(
+            numPartitions=self.connections,
+            createTableColumnTypes="email VARCHAR(320), authority VARCHAR(320)",
+        )
+        writer.jdbc(self.url, name, properties=self.properties)
+
+    def _execute(self, statements: Iterable[str]) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self.properties)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
 
 
 def _stored(column: str) -> str:

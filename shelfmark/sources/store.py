@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.distributed.joins import skew_join
 from shelfmark.errors import CommitConflict
+from shelfmark.filesystem import Folder
 from shelfmark.schemas import Table
-from shelfmark.sources.filesystem import Folder
 from shelfmark.sources.tables import Tables, empty_table
 from shelfmark.workspace import NO_SUCCESS_MARKER
 
@@ -34,7 +34,7 @@ REWRITE_SHARE = 0.1
 
 
 class TableStore:
-    """A folder of tables with a history of commits, for one writer at a time."""
+    """A folder of tables with a history of commits."""
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
@@ -93,11 +93,13 @@ class Snapshot(Tables):
         self.number = number
         self.tables = tables
         self.marks = marks
+        self.tables_read: set[str] = set()
 
     def has(self, table: Table) -> bool:
         return table.name in self.tables
 
     def read(self, table: Table) -> DataFrame:
+        self.tables_read.add(table.name)
         folders = self.tables.get(table.name, _no_folders())
         rows = self.store.load(table, folders["parts"])
         if not folders["patches"]:
@@ -173,15 +175,29 @@ class Transaction(Snapshot):
         before = self.base.tables.get(table.name, _no_folders())
         return self.tables.get(table.name, _no_folders()) != before
 
-    def commit(self) -> None:
-        """Show all changes at once. Without changes, the history doesn't grow."""
-        if (self.tables, self.marks) == (self.base.tables, self.base.marks):
-            return
-        record = json.dumps({"tables": self.tables, "marks": self.marks}, indent=1, sort_keys=True)
-        if not self.store.folder.create_text(_commit_file(self.number), record):
-            raise CommitConflict(f"Commit {self.number} of {self.store.folder.root} exists already.")
-        touched = [name for name in self.tables if self.tables[name] != self.base.tables.get(name)]
-        log.info("Commit %d of %s: %s", self.number, self.store.folder.root, ", ".join(touched))
+    def commit(self) -> Snapshot:
+        """Show all changes at once, and return the state they make. No changes, no new commit.
+
+        Raises:
+            CommitConflict: Meanwhile another job has changed something that this one used.
+        """
+        tables = _differences(self.tables, self.base.tables)
+        marks = _differences(self.marks, self.base.marks)
+        if not tables and not marks:
+            return self.base
+        used = self.tables_read | self.base.tables_read | set(tables)
+        head = self.base
+        while True:
+            state = {"tables": head.tables | tables, "marks": head.marks | marks}
+            record = json.dumps(state, indent=1, sort_keys=True)
+            if self.store.folder.create_text(_commit_file(head.number + 1), record):
+                log.info("Commit %d of %s: %s", head.number + 1, self.store.folder.root, [*tables])
+                return Snapshot(self.store, head.number + 1, **state)
+            head = self.store.snapshot()
+            clashes = used & set(_differences(head.tables, self.base.tables))
+            clashes |= set(marks) & set(_differences(head.marks, self.base.marks))
+            if clashes or head.number == self.base.number:
+                raise CommitConflict(f"Could not commit; changed by others: {sorted(clashes)}")
 
     def _add(self, table: Table, rows: DataFrame, role: str) -> DataFrame:
         self.tables.setdefault(table.name, _no_folders())
@@ -208,6 +224,10 @@ class Transaction(Snapshot):
         return folder
 
 
+def _differences(new: dict, old: dict) -> dict:
+    return {name: value for name, value in new.items() if value != old.get(name)}
+
+
 def _no_folders() -> dict:
     return {"parts": [], "patches": []}
 

@@ -3,15 +3,21 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.filesystem import hadoop_files, hadoop_path
+
 # A folder is only ever read after its write has returned, so a marker file would tell nothing.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -30,9 +36,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path on shared storage, under one folder per Spark application."""
+    """A new, uniquely named path on shared storage."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/shelfmark-{application}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/shelfmark-{application}/{label}-{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so that recurring jobs leave none behind.
+
+    Only committed tables outlive the block. If it fails, its folders stay for inspection.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+    for folder in made:
+        path = hadoop_path(spark, folder)
+        hadoop_files(spark, path).delete(path, True)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -49,5 +75,8 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit the Spark jobs of independent steps together, and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
         return [step.result() for step in running]
