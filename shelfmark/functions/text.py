@@ -24,6 +24,11 @@ IDENTIFIER_KEY = "cancer_study_identifier"
 STUDY_TYPE_KEY = "type_of_cancer"
 
 
+def named(heading: str) -> Column:
+    """The column under a free-text heading, in which dots and backticks are not syntax."""
+    return F.col("`" + heading.replace("`", "``") + "`")
+
+
 def text_array(values: Iterable[str]) -> Column:
     """A literal array of the distinct ``values``, typed even if there are none."""
     return F.lit(sorted(set(values))).cast("array<string>")

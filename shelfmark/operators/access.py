@@ -123,7 +123,9 @@ def access_changes(access_log: DataFrame, files: DataFrame, bodies: DataFrame) -
     readable = skew_join(access_log, texts.select("file_id"), "file_id")
     steps = previous_value(readable, ["study_id"], ["id"], F.col("file_id"), "previous_file_id")
     sides = steps.where("file_id IS DISTINCT FROM previous_file_id").selectExpr(
-        "id AS access_id", "study_id", "stack(2, file_id, 1, previous_file_id, -1) AS (file_id, sign)"
+        "id AS access_id",
+        "study_id",
+        "stack(2, file_id, 1, previous_file_id, -1) AS (file_id, sign)",
     )
     return (
         skew_join(sides, access_emails(texts), "file_id")
@@ -159,7 +161,9 @@ def access_report(
     return (
         studies.selectExpr("id AS study_id")
         .join(active, "study_id", "left")
-        .join(access_log.selectExpr("study_id", "true AS registered").distinct(), "study_id", "left")
+        .join(
+            access_log.selectExpr("study_id", "true AS registered").distinct(), "study_id", "left"
+        )
         .selectExpr(
             "study_id",
             "study_version_id AS active_version_id",

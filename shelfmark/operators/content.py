@@ -35,13 +35,18 @@ def verify_files(files: DataFrame, facts: DataFrame, strict: bool = False) -> Da
     )
     if strict:
         checked = materialize(checked)
-        count, first = checked.where("status = 'mismatch'").selectExpr("count(*)", "min(file_id)").first()
+        damaged = checked.where("status = 'mismatch'")
+        count, first = damaged.selectExpr("count(*)", "min(file_id)").first()
         if count:
-            raise DamagedContent(f"{count} bodies differ from their hash, first that of file {first}.")
+            raise DamagedContent(
+                f"{count} bodies differ from their hash, first that of file {first}."
+            )
     return checked
 
 
-def fetch_plan(hashes: DataFrame, files: DataFrame, facts: DataFrame, download_dir: str) -> DataFrame:
+def fetch_plan(
+    hashes: DataFrame, files: DataFrame, facts: DataFrame, download_dir: str
+) -> DataFrame:
     """Decide for each listed hash whether to ``keep``, ``adopt`` or ``fetch`` its body.
 
     A body is kept if it is sound where the catalogue says, and adopted if a sound one already lies
@@ -68,7 +73,7 @@ def fetch_plan(hashes: DataFrame, files: DataFrame, facts: DataFrame, download_d
         .join(sound, "content_hash", "left")
         .select(
             *hashes.columns,
-            F.expr("CASE WHEN in_place THEN 'keep' WHEN at_home THEN 'adopt' ELSE 'fetch' END AS action"),
+            F.expr("if(in_place, 'keep', if(at_home, 'adopt', 'fetch')) AS action"),
             F.when(F.col("in_place"), F.col("stored_path")).otherwise(home).alias("target_path"),
             "file_id",
             "stored_path",
@@ -111,7 +116,9 @@ def uncatalogued_bodies(facts: DataFrame, files: DataFrame, poll: DataFrame) ->
         .agg(F.expr("bool_or(catalogued) AS catalogued"))
     )
     status = F.when(last_segment("stored_path") != F.col("actual_hash"), "damaged").otherwise(
-        F.expr("CASE catalogued WHEN true THEN 'duplicate' WHEN false THEN 'wanted' ELSE 'orphan' END")
+        F.expr(
+            "CASE catalogued WHEN true THEN 'duplicate' WHEN false THEN 'wanted' ELSE 'orphan' END"
+        )
     )
     return skew_join(strays, known, "actual_hash", "left").select(
         "stored_path", "size_bytes", "actual_hash", status.alias("status")

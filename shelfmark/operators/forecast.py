@@ -30,7 +30,9 @@ FEATURES = (
 )
 
 
-def version_examples(versions: DataFrame, outcomes: DataFrame, version_files: DataFrame) -> DataFrame:
+def version_examples(
+    versions: DataFrame, outcomes: DataFrame, version_files: DataFrame
+) -> DataFrame:
     """Features, label and split of each validated version.
 
     Features only use what is known before an import: validation results and the file list.
@@ -56,7 +58,9 @@ def version_examples(versions: DataFrame, outcomes: DataFrame, version_files: Da
         F.avg(is_meta_path("file_path").cast("int")).alias("meta_share"),
         F.avg(is_access_path("file_path").cast("int")).alias("access_share"),
     )
-    labels = latest_results(outcomes, IMPORT).selectExpr("study_version_id", "NOT success AS failed")
+    labels = latest_results(outcomes, IMPORT).selectExpr(
+        "study_version_id", "NOT success AS failed"
+    )
     return (
         versions.selectExpr("id AS study_version_id", "study_id")
         .join(validations, "study_version_id")
@@ -88,8 +92,12 @@ def predict_failures(examples: DataFrame) -> DataFrame:
         .fillna({"code_rate": overall})
         .selectExpr("*", "log(code_rate / (1 - code_rate)) AS code_odds", "double(failed) AS label")
     )
-    vectors = VectorAssembler(inputCols=["code_odds", *FEATURES], outputCol="features").transform(encoded)
-    model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(vectors.where("split = 'train'"))
+    vectors = VectorAssembler(inputCols=["code_odds", *FEATURES], outputCol="features").transform(
+        encoded
+    )
+    model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(
+        vectors.where("split = 'train'")
+    )
     return model.transform(vectors).select(
         *examples.columns, vector_to_array("probability")[1].alias("failure_probability")
     )

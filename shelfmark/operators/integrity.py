@@ -83,7 +83,9 @@ def fk_violations(children: Rows, parents: Rows) -> DataFrame:
     )
     present = _union(
         parents[parent].selectExpr(f"'{parent.name}' AS parent", "id")
-        for parent in dict.fromkeys(parent for child, _, parent in FOREIGN_KEYS if child in children)
+        for parent in dict.fromkeys(
+            parent for child, _, parent in FOREIGN_KEYS if child in children
+        )
     )
     return (
         _count_by(held, ",".join(held.columns))
@@ -100,7 +102,8 @@ def null_violations(tables: Rows) -> DataFrame:
         faulty = rows.where(" OR ".join(f"{name} IS NULL" for name in table.required))
         nulls.append(
             faulty.selectExpr(
-                f"'{table.name}' AS table_name", f"explode(array_compact(array({names}))) AS column_name"
+                f"'{table.name}' AS table_name",
+                f"explode(array_compact(array({names}))) AS column_name",
             )
         )
     return _count_by(_union(nulls), "table_name,column_name")
@@ -134,14 +137,18 @@ def _claims(table: Table, rows: DataFrame) -> DataFrame:
 
     A null in a required column becomes a claim that nothing can satisfy.
     """
-    rules = [("unique", key, _key_value(table, key)) for owner, key in ENFORCED_KEYS if owner is table]
+    rules = [
+        ("unique", key, _key_value(table, key)) for owner, key in ENFORCED_KEYS if owner is table
+    ]
     rules += [
         ("foreign_key", column, _key_value(parent, "id", column))
         for child, column, parent in FOREIGN_KEYS
         if child is table
     ]
     claims = [f"'{rule}', '{columns}', {value}" for rule, columns, value in rules]
-    claims += [f"if({name} IS NULL, 'required', NULL), '{name}', '', '', ''" for name in table.required]
+    claims += [
+        f"if({name} IS NULL, 'required', NULL), '{name}', '', '', ''" for name in table.required
+    ]
     return (
         _stack(rows, claims, ["rule", "key_columns", *LOOKUP])
         .where("rule IS NOT NULL AND value_1 IS NOT NULL")

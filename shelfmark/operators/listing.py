@@ -71,7 +71,7 @@ def listed_files(poll: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "* EXCEPT (path_length)",
-            "left(concat_ws('/', '', org_name, study_name, file_path), path_length) AS path_display",
+            f"left(concat_ws('/', '', {', '.join(PLACE)}), path_length) AS path_display",
         )
     )
 

@@ -39,7 +39,9 @@ def latest_results(outcomes: DataFrame, kind: str) -> DataFrame:
 
 def with_tool_output(results: DataFrame, outcomes: DataFrame, kind: str) -> DataFrame:
     """Add ``tool_output`` to results. It is long, so it is fetched last and only for those used."""
-    outputs = of_kind(outcomes, kind).selectExpr("study_version_id", "id AS outcome_id", "tool_output")
+    outputs = of_kind(outcomes, kind).selectExpr(
+        "study_version_id", "id AS outcome_id", "tool_output"
+    )
     return results.join(outputs, ["study_version_id", "outcome_id"], "left")
 
 
@@ -106,7 +108,9 @@ def import_ladder(candidates: DataFrame, outcomes: DataFrame) -> DataFrame:
         .drop("currently_loaded", "up_to_date", "first_to_load")
     )
     split = has_large_group(rungs, ["study_id"])
-    numbered = number_in_groups(tried, ["study_id"], [F.desc("study_version_id")], "attempt_no", split)
+    numbered = number_in_groups(
+        tried, ["study_id"], [F.desc("study_version_id")], "attempt_no", split
+    )
     return numbered.withColumn("attempt_no", F.expr("int(attempt_no)"))
 
 
@@ -154,7 +158,8 @@ def import_changes(versions: DataFrame, attempts: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             "coalesce(success, loads_successfully) AS loads",
-            "coalesce(success, if(study_loaded OR currently_loaded IS NOT NULL, false, NULL)) AS loaded",
+            """CASE WHEN success IS NOT NULL THEN success
+                    WHEN study_loaded OR currently_loaded IS NOT NULL THEN false END AS loaded""",
         )
         .where("NOT (loads <=> loads_successfully AND loaded <=> currently_loaded)")
         .withColumns({"loads_successfully": F.col("loads"), "currently_loaded": F.col("loaded")})

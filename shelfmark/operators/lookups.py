@@ -40,7 +40,7 @@ def with_study(requests: DataFrame, studies: DataFrame, how: str = "inner") -> D
 
 
 def with_version_by_hash(requests: DataFrame, versions: DataFrame, how: str = "left") -> DataFrame:
-    """Add the first and last id of the versions with a row's ``study_id`` and ``aggregate_hash``."""
+    """Add the first and last version id for a row's ``study_id`` and ``aggregate_hash``."""
     key = ["study_id", "aggregate_hash"]
     ids = versions.groupBy(*key).agg(
         F.expr("min(id) AS version_id"), F.expr("max(id) AS last_version_id")

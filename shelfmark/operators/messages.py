@@ -22,7 +22,7 @@ MIN_WORDS = 4
 
 
 def parsed_lines(outcomes: DataFrame) -> DataFrame:
-    """One row per output ``line``; ``log_level``, ``path`` and ``message`` are null for free text."""
+    """One row per output ``line``; free text has null ``log_level``, ``path`` and ``message``."""
     numbered = outcomes.select("*", F.posexplode(lines("tool_output")).alias("line_no", "line"))
     cut = numbered.selectExpr(
         "* EXCEPT (tool_output)",
@@ -59,7 +59,9 @@ def failure_causes(outcomes: DataFrame) -> DataFrame:
     Complaints are reduced to templates, first by blanking values and then by merging templates
     that differ in one word. A run that says nothing useful is filed under its exit code.
     """
-    failed = outcomes.where(F.col("kind").isin(VALIDATION, IMPORT) & ~is_success(F.col("status_code")))
+    failed = outcomes.where(
+        F.col("kind").isin(VALIDATION, IMPORT) & ~is_success(F.col("status_code"))
+    )
     complaints = materialize(_main_complaints(failed))
     causes = _merge_templates(complaints.select("template").distinct())
     explained = skew_join(complaints, causes, "template").select("kind", "id", "example", "cause")
@@ -93,7 +95,9 @@ def _main_complaints(failed: DataFrame) -> DataFrame:
     )
     weight = F.expr("CASE log_level WHEN 'ERROR' THEN 3 WHEN 'WARNING' THEN 1 ELSE 2 END AS weight")
     return (
-        said.groupBy("kind", "id", weight, F.regexp_replace("said", VARIABLE_PATTERN, SLOT).alias("template"))
+        said.groupBy(
+            "kind", "id", weight, F.regexp_replace("said", VARIABLE_PATTERN, SLOT).alias("template")
+        )
         .agg(F.expr("count(*) AS repeats"), F.expr("min(struct(line_no, line)) AS first"))
         .groupBy("kind", "id")
         .agg(
@@ -115,7 +119,9 @@ def _merge_templates(templates: DataFrame) -> DataFrame:
     slots = (
         templates.selectExpr("template", "split(template, ' ') AS words")
         .where(f"size(words) >= {MIN_WORDS}")
-        .selectExpr("xxhash64(template) AS name", "transform(words, (w, i) -> xxhash64(w, i)) AS hashes")
+        .selectExpr(
+            "xxhash64(template) AS name", "transform(words, (w, i) -> xxhash64(w, i)) AS hashes"
+        )
         .selectExpr("*", "aggregate(hashes, 0L, (a, b) -> a ^ b) AS whole")
         .selectExpr("name", "whole", "posexplode(hashes) AS (position, word)")
         .selectExpr("name", "position", "whole ^ word AS rest")
@@ -128,6 +134,7 @@ def _merge_templates(templates: DataFrame) -> DataFrame:
     )
     return templates.join(blanked, F.expr("name = xxhash64(template)"), "left").selectExpr(
         "template",
-        f"""array_join(transform(split(template, ' '), (w, i) -> if(i = position, '{SLOT}', w)), ' ')
-            AS cause""",
+        f"""array_join(
+                transform(split(template, ' '), (word, i) -> if(i = position, '{SLOT}', word)),
+                ' ') AS cause""",
     )

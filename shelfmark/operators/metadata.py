@@ -29,7 +29,7 @@ def meta_entries(version_files: DataFrame, files: DataFrame, bodies: DataFrame)
 
 
 def version_meta_files(version_files: DataFrame, files: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per version, the study metadata file at the lowest path and the ``identifier`` it declares."""
+    """Per version, the study metadata file at the lowest path and its ``identifier``."""
     described = skew_join(files, facts.where("is_study_meta"), "stored_path").selectExpr(
         "id AS file_id", "identifier"
     )
@@ -53,8 +53,12 @@ def identifier_conflicts(
     studies: DataFrame, versions: DataFrame, meta_files: DataFrame, prefix: str
 ) -> DataFrame:
     """Studies whose newest versions claim the same authority, and so would overwrite each other."""
-    newest = studies.selectExpr("id AS study_id", *STUDY).join(newest_versions(versions), "study_id")
+    newest = studies.selectExpr("id AS study_id", *STUDY).join(
+        newest_versions(versions), "study_id"
+    )
     shown = ["study_id", *STUDY, "identifier", "authority"]
     claims = materialize(with_authority(newest, meta_files, prefix).select(*shown))
-    contested = claims.groupBy("authority").agg(F.expr("count(*) AS claimants")).where("claimants > 1")
+    contested = claims.groupBy("authority").agg(F.expr("count(*) AS claimants")).where(
+        "claimants > 1"
+    )
     return skew_join(claims, contested, "authority").select(*shown, "claimants")

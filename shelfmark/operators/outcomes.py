@@ -66,7 +66,8 @@ def validation_vs_import(outcomes: DataFrame) -> DataFrame:
     This as-of join puts both kinds on one time line per version and looks back from each import.
     """
     is_import = f"kind = '{IMPORT}'"
-    time_line = outcomes.where(f"{is_import} OR kind = '{VALIDATION}' AND time_added IS NOT NULL").select(
+    is_dated_validation = f"kind = '{VALIDATION}' AND time_added IS NOT NULL"
+    time_line = outcomes.where(f"{is_import} OR {is_dated_validation}").select(
         "study_version_id",
         "time_added",
         F.expr(f"{is_import} AS is_import"),
@@ -82,7 +83,9 @@ def validation_vs_import(outcomes: DataFrame) -> DataFrame:
     )
     counts = (
         paired.where("is_import")
-        .groupBy(F.expr("coalesce(known, 'NONE') AS validation_label"), F.expr("label AS import_label"))
+        .groupBy(
+            F.expr("coalesce(known, 'NONE') AS validation_label"), F.expr("label AS import_label")
+        )
         .agg(F.expr("count(*) AS imports"))
     )
     with_label = F.sum("imports").over(Window.partitionBy("validation_label"))
@@ -157,5 +160,7 @@ def version_logs(entries: DataFrame, dashboard_url: str) -> DataFrame:
     return entries.groupBy("study_version_id").agg(
         log_link("study_version_id", dashboard_url).alias("log_path"),
         F.expr("count(*) AS attempts"),
-        F.expr("array_join(sort_array(collect_list(struct(import_id, entry))).entry, '') AS log_text"),
+        F.expr(
+            "array_join(sort_array(collect_list(struct(import_id, entry))).entry, '') AS log_text"
+        ),
     )

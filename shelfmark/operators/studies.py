@@ -35,9 +35,7 @@ def reconcile_studies(
     vanished = "false" if retire_vanished_orgs else "was_available"
     return (
         skew_join(both, listed_orgs, "org_name", "left")
-        .selectExpr(
-            "*", f"CASE WHEN listed THEN true WHEN org_listed THEN false ELSE {vanished} END AS available"
-        )
+        .selectExpr("*", f"if(org_listed, listed IS NOT NULL, {vanished}) AS available")
         .selectExpr(
             *STUDY,
             "known_id",

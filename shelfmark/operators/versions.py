@@ -84,7 +84,9 @@ def study_summary(
 ) -> DataFrame:
     """Each study with its number of versions and access files, and its newest version's content."""
     file_counts = version_files.groupBy("study_version_id").agg(F.expr("count(*) AS newest_files"))
-    newest = newest_versions(versions, "aggregate_hash").join(file_counts, "study_version_id", "left")
+    newest = newest_versions(versions, "aggregate_hash").join(
+        file_counts, "study_version_id", "left"
+    )
     access_counts = access_log.groupBy("study_id").agg(F.expr("count(*) AS access_count"))
     return (
         studies.withColumnRenamed("id", "study_id")
@@ -122,8 +124,10 @@ def version_contents(
     )
 
 
-def audit_fingerprints(versions: DataFrame, version_files: DataFrame, files: DataFrame) -> DataFrame:
-    """Recompute each version's fingerprint from its files: ``ok``, ``mismatch``, ``unverifiable``."""
+def audit_fingerprints(
+    versions: DataFrame, version_files: DataFrame, files: DataFrame
+) -> DataFrame:
+    """Recompute each version's fingerprint: ``ok``, ``mismatch`` or ``unverifiable``."""
     versioned = version_files.where(~is_access_path("file_path"))
     hashed = materialize(
         with_file(versioned, files).select("study_version_id", "file_path", "content_hash")

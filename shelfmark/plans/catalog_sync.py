@@ -136,7 +136,9 @@ class CatalogDraft:
         """
         poll = self.poll
         digested = self._together(lambda: poll.fingerprints, lambda: poll.contested)
-        resolved = materialize(resolve_versions(*digested, self.before.studies, self.before.versions))
+        resolved = materialize(
+            resolve_versions(*digested, self.before.studies, self.before.versions)
+        )
         conflicting = resolved.where("status = 'conflict'")
         new = resolved.where("status = 'new'")
         if self.settings.strict:

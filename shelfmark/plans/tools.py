@@ -5,6 +5,7 @@ once, each version's folder is made of links to those bodies, and one program is
 version. All three steps are spread over the executors.
 """
 
+import errno
 import json
 import os
 import re
@@ -29,6 +30,7 @@ from shelfmark.workspace import materialize, scratch_folder
 
 # Stored paths are arbitrary text, so staged bodies are named by a hash of theirs.
 _BODY_FILE = "'bodies/' || overlay(sha2(ifnull(stored_path, ''), 256) PLACING '/' FROM 3 FOR 0)"
+_FAULTS_OF_THE_PATH = (errno.EEXIST, errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG)
 _PLACEHOLDER = re.compile(r"\{(folder|report|meta_file)\}")
 
 
@@ -77,12 +79,16 @@ class StudyTools:
                 os.makedirs(os.path.dirname(path), exist_ok=True)
                 if not os.path.islink(path):
                     os.symlink(f"{root}/{row['body_file']}", path)
-            except (ValueError, FileExistsError, NotADirectoryError) as error:
+            except (ValueError, OSError) as error:
+                if isinstance(error, OSError) and error.errno not in _FAULTS_OF_THE_PATH:
+                    raise
                 yield {**row, "problem": f"ERROR: {row['file_path']}: cannot be staged: {error}"}
 
         links = manifest.selectExpr("study_version_id", "file_path", f"{_BODY_FILE} AS body_file")
         failed = map_rows(
-            spread(links, "study_version_id", "file_path"), link, "study_version_id long, problem string"
+            spread(links, "study_version_id", "file_path"),
+            link,
+            "study_version_id long, problem string",
         )
         problems = failed.groupBy("study_version_id").agg(F.expr("min(problem) AS problem"))
         return Staged(root, materialize(problems))
@@ -93,7 +99,9 @@ class StudyTools:
         For removals, ``versions`` also has the ``file_path`` of the metadata file. A finished run
         leaves a receipt, so a task that is retried doesn't start the tool a second time.
         """
-        command = list({VALIDATION: self.validator, IMPORT: self.importer, REMOVAL: self.remover}[kind])
+        command = list(
+            {VALIDATION: self.validator, IMPORT: self.importer, REMOVAL: self.remover}[kind]
+        )
         root, timeout = staged.root, self.timeout_seconds
 
         def run_once(row):

@@ -68,7 +68,7 @@ FROM ({ACCESS_FILE_IDS_SQL}) LEFT JOIN counts USING (file_id)
 
 
 def register_access(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the access files in the newest poll, and append the valid, new ones to the access log."""
+    """Check the access files in the newest poll, and append the valid, new ones to the log."""
     tables = TableFolder(spark, folder)
     content = Content(tables.bodies)
     site = trial_site(tables, FILES, STUDIES, ACCESS_LOG)

@@ -190,11 +190,17 @@ GROUP BY v.id, aggregate_hash
 
 
 def loaded_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Trace what the portal shows back to the store: each loaded version's files and their bodies."""
+    """Trace what the portal shows back to the store: the files of each loaded version."""
     tables = TableFolder(spark, folder)
     loaded = versions.loaded_studies(tables.studies, tables.versions)
     return with_file(with_version(tables.version_files, loaded), tables.files).select(
-        "study_id", *STUDY, "study_version_id", "file_path", "file_id", "content_hash", "stored_path"
+        "study_id",
+        *STUDY,
+        "study_version_id",
+        "file_path",
+        "file_id",
+        "content_hash",
+        "stored_path",
     )
 
 

@@ -63,7 +63,9 @@ def fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """For each hash in the newest poll, whether to keep, adopt or fetch its body, and where to."""
     tables = TableFolder(spark, folder)
     hashes = listed_hashes(file_entries(newest_poll(tables.listing)))
-    plan = content.fetch_plan(hashes, tables.files, body_facts(tables.bodies), SETTINGS.download_dir)
+    plan = content.fetch_plan(
+        hashes, tables.files, body_facts(tables.bodies), SETTINGS.download_dir
+    )
     return plan.select("content_hash", "remote_path", "action", "target_path")
 
 
@@ -85,7 +87,7 @@ LEFT JOIN hashed found ON found.stored_path = home
 
 
 def download_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill an empty content store from a mirror of the share, checking each body against its hash."""
+    """Fill an empty content store from a mirror of the share, checking each body's hash."""
     tables = TableFolder(spark, folder)
     hashes = listed_hashes(file_entries(newest_poll(tables.listing)))
     return download(trial_site(tables), hashes, mirror_share(tables.bodies, SETTINGS.download_dir))
@@ -139,7 +141,9 @@ FROM arrivals
 def delete_unused_files(spark: SparkSession, folder: str) -> DataFrame:
     """Drop catalogued content that nothing uses any more, and report the space it would free."""
     tables = TableFolder(spark, folder)
-    dropped = drop_unused_files(trial_site(tables, FILES, VERSION_FILES, ACCESS_LOG), tables.listing)
+    dropped = drop_unused_files(
+        trial_site(tables, FILES, VERSION_FILES, ACCESS_LOG), tables.listing
+    )
     return skew_join(dropped, body_facts(tables.bodies), "stored_path", "left").selectExpr(
         "content_hash", "id AS file_id", "stored_path", "coalesce(size_bytes, 0) AS freed_bytes"
     )
@@ -159,7 +163,8 @@ def files_by_hashes(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableFolder(spark, folder)
     asked = newest_poll(tables.listing).where("entry_type = 'file'")
     requests = asked.select("entry_seq", "content_hash").distinct()
-    return with_file_by_hash(number_rows(requests, ["entry_seq"], "request_no"), tables.files).select(
+    numbered = number_rows(requests, ["entry_seq"], "request_no")
+    return with_file_by_hash(numbered, tables.files).select(
         "request_no", "entry_seq", "content_hash", "file_id", "stored_path"
     )
 

@@ -73,7 +73,9 @@ FROM ({TOP_LEVEL_DASHBOARD_SQL})
 
 def second_level_page(spark: SparkSession, folder: str) -> DataFrame:
     """The detail view as the status page shows it: result words, readable times and links."""
-    return dashboards.second_level_page(second_level_dashboard(spark, folder), SETTINGS.dashboard_url)
+    return dashboards.second_level_page(
+        second_level_dashboard(spark, folder), SETTINGS.dashboard_url
+    )
 
 
 SECOND_LEVEL_PAGE_SQL = f"""

@@ -82,7 +82,7 @@ FROM ({IMPORT_CANDIDATES_SQL}) WHERE place = 1 AND NOT coalesce(currently_loaded
 
 
 def import_ladder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every import attempt of a night, from a study's newest version down to the first that loads."""
+    """Every import attempt of a night, from the newest version down to the first that loads."""
     return _ladder(TableFolder(spark, folder)).select(
         "study_id", "attempt_no", "study_version_id", "status_code", "success"
     )
@@ -157,10 +157,12 @@ def study_validation(spark: SparkSession, folder: str) -> DataFrame:
     run = validate_versions(site)
     actions = run.due.selectExpr(
         "study_version_id",
-        "CASE success WHEN true THEN 'passed' WHEN false THEN 'failed' ELSE 'waiting' END AS action",
+        "if(success IS NULL, 'waiting', if(success, 'passed', 'failed')) AS action",
         "status_code",
     )
-    staged = run.manifest.groupBy("study_version_id").agg(F.expr("count(stored_path) AS staged_files"))
+    staged = run.manifest.groupBy("study_version_id").agg(
+        F.expr("count(stored_path) AS staged_files")
+    )
     return (
         site.state.read(VERSIONS)
         .selectExpr("id AS study_version_id", "passes_validation")

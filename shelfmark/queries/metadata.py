@@ -31,7 +31,8 @@ def meta_entries(spark: SparkSession, folder: str) -> DataFrame:
 META_ENTRIES_SQL = f"""
 WITH meta_files AS (
     SELECT file_id, {LINES_SQL} AS lines FROM ({FILE_TEXTS_SQL})
-    WHERE file_id IN (SELECT file_id FROM study_version_files WHERE lower(file_path) LIKE '%meta%')),
+    WHERE file_id IN (
+        SELECT file_id FROM study_version_files WHERE lower(file_path) LIKE '%meta%')),
 split AS (
     SELECT file_id, generate_subscripts(lines, 1) AS line_no,
            string_split(unnest(lines), ':') AS parts
@@ -55,7 +56,9 @@ def version_meta_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_meta_files(tables: TableFolder) -> DataFrame:
     """The study metadata file of every version id that has files."""
-    return metadata.version_meta_files(tables.version_files, tables.files, body_facts(tables.bodies))
+    return metadata.version_meta_files(
+        tables.version_files, tables.files, body_facts(tables.bodies)
+    )
 
 
 VERSION_META_FILE_SQL = f"""

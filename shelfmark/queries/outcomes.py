@@ -140,7 +140,7 @@ def failure_causes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_import_failure(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn from validation results and file lists how likely each version is to fail its import."""
+    """Learn from validation results and file lists how likely each import is to fail."""
     tables = TableFolder(spark, folder)
     examples = forecast.version_examples(tables.versions, tables.outcomes, tables.version_files)
     return forecast.predict_failures(examples).select(

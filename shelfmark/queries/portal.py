@@ -61,7 +61,7 @@ SELECT *, 'granted' FROM (FROM ({WANTED_GRANTS_SQL}) EXCEPT FROM portal_authorit
 
 
 def auth_sync_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the grants of loaded studies, so that people dropped from an access file lose theirs."""
+    """Rebuild loaded studies' grants, so that people dropped from an access file lose theirs."""
     return _sync_grants(TableFolder(spark, folder), full_refresh=True)
 
 

@@ -73,8 +73,8 @@ new_access AS (
 SELECT org_name, study_name, s.id AS study_id, available,
        coalesce(versions, 0) + (new_hash IS NOT NULL)::INT AS version_count,
        coalesce(new_hash, old_hash) AS newest_hash,
-       coalesce(new_files, (
-           SELECT count(*) FROM study_version_files WHERE study_version_id = newest)) AS newest_files,
+       coalesce(new_files, (SELECT count(*) FROM study_version_files
+                            WHERE study_version_id = newest)) AS newest_files,
        coalesce(added, 0) + (SELECT count(*) FROM study_access a WHERE a.study_id = s.id)
            AS access_count
 FROM ({SYNCED_STUDIES_SQL}) s
@@ -163,7 +163,7 @@ FROM (SELECT *, sum(violations) OVER () = 0 AS clean FROM ({SYNC_SIZES_SQL}))
 
 
 def catalog_sync_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: drop a sync half-written, run it again twice, and count what readers see."""
+    """A recovery drill: drop a sync half-written, rerun it twice, and count what readers see."""
     tables = TableFolder(spark, folder)
     root = trial_site(tables, *SYNCED_TABLES).root
     poll, content = Poll(tables.listing, SETTINGS), Content(tables.bodies).indexed()

@@ -187,7 +187,9 @@ LISTED_FILES = Table(
 )
 SCANNED_FILES = Table(
     "scanned_files",
-    dict(relative_path=TEXT, size_bytes=LONG, modified_micros=LONG, content_hash=TEXT, is_text=FLAG),
+    dict(
+        relative_path=TEXT, size_bytes=LONG, modified_micros=LONG, content_hash=TEXT, is_text=FLAG
+    ),
     optional=("modified_micros",),
 )
 FETCH_PLAN = Table(

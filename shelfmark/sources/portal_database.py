@@ -70,7 +70,9 @@ class PortalDatabase(Tables):
 
         The executors write the changes to a staging table side by side; the database merges them.
         """
-        changes = users.selectExpr("'user' AS kind", "email", "user_name", "int(enabled) AS enabled")
+        changes = users.selectExpr(
+            "'user' AS kind", "email", "user_name", "int(enabled) AS enabled"
+        )
         for kind, grants in (("granted", granted), ("revoked", revoked)):
             labelled = grants.selectExpr(f"'{kind}' AS kind", "email", "authority")
             changes = changes.unionByName(labelled, allowMissingColumns=True)

@@ -211,7 +211,8 @@ class Transaction(Snapshot):
     def _merge_patches(self, table: Table) -> None:
         """Make one patch of all. The table is only rewritten once a good part of it is patched."""
         parts, patches = (self.tables[table.name][role] for role in ("parts", "patches"))
-        if self.store.load(table, patches).count() > REWRITE_SHARE * self.store.load(table, parts).count():
+        stored, patched = (self.store.load(table, folders).count() for folders in (parts, patches))
+        if patched > REWRITE_SHARE * stored:
             self.replace(table, self.read(table))
         else:
             patches[:] = [self._write(table, self._newest_patch_rows(table, patches))]

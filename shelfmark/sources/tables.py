@@ -10,7 +10,9 @@ from shelfmark.schemas import Table
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """A table without rows, which the optimiser knows to be empty."""
-    nulls = [f"CAST(NULL AS {kind.simpleString()}) AS {name}" for name, kind in table.columns.items()]
+    nulls = [
+        f"CAST(NULL AS {kind.simpleString()}) AS {name}" for name, kind in table.columns.items()
+    ]
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 

@@ -65,7 +65,9 @@ def flags_with_sources(state: Tables) -> DataFrame:
     )
 
 
-def follow_daily_counts(site: Site, outcomes: DataFrame, interval: str | None = None) -> StreamingQuery:
+def follow_daily_counts(
+    site: Site, outcomes: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Keep the ``daily_outcomes`` table current.
 
     Spark holds the running counts, one row per kind and day. That is small enough to keep for
@@ -77,4 +79,6 @@ def follow_daily_counts(site: Site, outcomes: DataFrame, interval: str | None =
         with site.state.begin() as change:
             change.upsert(DAILY_OUTCOMES, totals)
 
-    return follow(site, "daily_counts", daily_counts(outcomes), lambda days: days, merge, interval, "update")
+    return follow(
+        site, "daily_counts", daily_counts(outcomes), lambda days: days, merge, interval, "update"
+    )

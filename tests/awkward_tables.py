@@ -78,7 +78,9 @@ def awkward_tables(seed: int) -> dict[schemas.Table, list[tuple]]:
         files = _edit(random, earlier[-1] if earlier else {})
         earlier.append(files)
         recorded = fingerprint(files) if random.random() < 0.9 else "stale"
-        flags = random.choice(TRI_STATE), random.choice((*TRI_STATE, None)), random.choice(TRI_STATE)
+        flags = random.choice(TRI_STATE), random.choice((*TRI_STATE, None)), random.choice(
+            TRI_STATE
+        )
         if random.random() < 0.95:
             versions.append((version_id, study_id, recorded, *flags))
         for path, body in files.items():
@@ -130,7 +132,9 @@ def _listing(random: Random, names: list[tuple], history: dict) -> list[tuple]:
     listing = []
     for poll in range(3):
         gone = random.choice(ORGS[:-1])
-        shown = [("file", path, LICENCE) for path in ("", "/", "/x", "/x/", "//x/y", "/x//y", "x/y/z")]
+        shown = [
+            ("file", path, LICENCE) for path in ("", "/", "/x", "/x/", "//x/y", "/x//y", "x/y/z")
+        ]
         shown += [("folder", "/only/folders", None), ("deleted", "/lab/a/d.txt", DATA_BODIES[-1])]
         for org, study in names:
             if org == gone or random.random() < 0.2:
@@ -170,7 +174,9 @@ def _outcomes(random: Random, version_ids: list[int]) -> list[tuple]:
         for number in random.sample(range(1000), count):
             text = random.choice(("\n", "\r", "\r\n")).join(random.choices(OUTPUT_LINES, k=4))
             result = random.choice(STATUS_CODES), random.choice((text, text, None))
-            outcomes.append((number, kind, random.choice(version_ids), *result, random.choice(TIMES)))
+            outcomes.append(
+                (number, kind, random.choice(version_ids), *result, random.choice(TIMES))
+            )
     return outcomes
 
 

@@ -74,7 +74,9 @@ def write_tables(folder: Path, tables: Mapping[Table, Iterable[tuple]]) -> str:
     """Write a whole table folder; tables that aren't given are empty."""
     folder.mkdir(exist_ok=True)
     for table in INPUT_TABLES:
-        pq.write_table(_arrow(table.schema, tables.get(table, [])), folder / f"{table.name}.parquet")
+        pq.write_table(
+            _arrow(table.schema, tables.get(table, [])), folder / f"{table.name}.parquet"
+        )
     return str(folder)
 
 
