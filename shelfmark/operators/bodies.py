@@ -7,7 +7,7 @@ reads a body, and only the short result is shuffled.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.distributed.joins import join_wide
+from shelfmark.distributed.joins import join_wide, skew_join
 from shelfmark.functions.hashing import (
     BLOCK_BYTES,
     block_digest_list,
@@ -15,6 +15,7 @@ from shelfmark.functions.hashing import (
     hash_of_digests,
 )
 from shelfmark.functions.text import is_study_meta, study_identifier, utf8_text
+from shelfmark.workspace import materialize
 
 
 def body_facts(bodies: DataFrame, *kept: str) -> DataFrame:
@@ -69,18 +70,21 @@ def block_digests(bodies: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     )
 
 
-def hash_numbered_blocks(blocks: DataFrame) -> DataFrame:
-    """Size and content hash of bodies given as (``stored_path``, ``block_no``, ``block``) rows.
+def numbered_block_digests(blocks: DataFrame) -> DataFrame:
+    """``block_digests`` for bodies given as (``stored_path``, ``block_no``, ``block``) rows.
 
     This is the form for files too large for one row. Blocks may lie in any order and partition.
     """
-    digests = blocks.selectExpr(
-        "stored_path",
-        "block_no",
-        "octet_length(block) AS block_bytes",
-        "if(octet_length(block) > 0, sha2(block, 256), NULL) AS block_digest",
+    digests = materialize(
+        blocks.selectExpr(
+            "stored_path",
+            "block_no",
+            "bigint(octet_length(block)) AS block_bytes",
+            "if(octet_length(block) > 0, sha2(block, 256), NULL) AS block_digest",
+        )
     )
-    return fold_block_digests(digests, ["stored_path"])
+    hashes = fold_block_digests(digests, ["stored_path"]).drop("size_bytes")
+    return skew_join(digests, hashes, "stored_path")
 
 
 def fold_block_digests(digests: DataFrame, keys: list[str], *more) -> DataFrame:

@@ -169,6 +169,9 @@ class CatalogDraft:
         added = {t: rows for t, rows in self._added.items() if self.candidate.changed(t)}
         if added:
             state = self.candidate.read_all(*CATALOG_TABLES)
+            # New rows only go to new versions, so the file lists of old ones needn't be read.
+            is_new = f"study_version_id > {self._last_id[VERSIONS.name]}"
+            state[VERSION_FILES] = state[VERSION_FILES].where(is_new)
             violations = self.candidate.replace(VIOLATIONS, new_row_violations(added, state))
             if not violations.isEmpty():
                 with self.site.state.begin() as report:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.distributed.joins import skew_join
 from shelfmark.operators import studies, versions
 from shelfmark.operators.bodies import body_facts
 from shelfmark.operators.content import file_sizes
@@ -13,7 +14,7 @@ from shelfmark.operators.listing import (
     listed_studies,
     newest_poll,
 )
-from shelfmark.operators.lookups import with_file, with_file_by_hash, with_version
+from shelfmark.operators.lookups import with_file, with_file_by_hash
 from shelfmark.plans.catalog_sync import CatalogDraft
 from shelfmark.plans.inputs import Poll
 from shelfmark.queries.content import SIZED_VERSION_FILES_SQL
@@ -193,7 +194,8 @@ def loaded_files(spark: SparkSession, folder: str) -> DataFrame:
     """Trace what the portal shows back to the store: the files of each loaded version."""
     tables = TableFolder(spark, folder)
     loaded = versions.loaded_studies(tables.studies, tables.versions)
-    return with_file(with_version(tables.version_files, loaded), tables.files).select(
+    held = skew_join(tables.version_files, loaded, "study_version_id")
+    return with_file(held, tables.files).select(
         "study_id",
         *STUDY,
         "study_version_id",

@@ -19,7 +19,10 @@ from shelfmark.sources.tables import TableFolder
 
 
 def block_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Hash every stored body in 4 MiB blocks, giving each block's digest and the content hash."""
+    """Hash every stored body in 4 MiB blocks, giving each block's digest and the content hash.
+
+    For files too large for one row, see :func:`shelfmark.operators.bodies.numbered_block_digests`.
+    """
     return bodies.block_digests(TableFolder(spark, folder).bodies)
 
 

@@ -50,7 +50,7 @@ SELECT list(authority) FROM ({PORTAL_AUTHORITIES_SQL}) WHERE user_groups = 'PUBL
 
 def auth_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Grant each loaded study to the administrators and everyone in its newest access file."""
-    return _sync_grants(TableFolder(spark, folder), full_refresh=False)
+    return _sync_grants(TableFolder(spark, folder))
 
 
 AUTH_SYNC_SQL = f"""
@@ -77,11 +77,10 @@ SELECT *, 'revoked' FROM (FROM portal_authorities EXCEPT FROM afterwards)
 """
 
 
-def _sync_grants(tables: TableFolder, full_refresh: bool) -> DataFrame:
+def _sync_grants(tables: TableFolder, **switches: bool) -> DataFrame:
     needed = FILES, STUDIES, VERSIONS, VERSION_FILES, ACCESS_LOG, GRANTS
-    site = trial_site(tables, *needed, full_refresh=full_refresh)
-    with site.state.begin() as change:
-        portal_sync.sync_study_grants(change, Content(tables.bodies), site.settings)
+    site = trial_site(tables, *needed, **switches)
+    portal_sync.sync_portal(site, Content(tables.bodies), sheet=None)
     return grants.compare_grants(tables.grants, site.state.read(GRANTS))
 
 
@@ -102,6 +101,18 @@ FROM (FROM ({WANTED_GRANTS_SQL}) EXCEPT FROM portal_authorities) m
 """
 
 
+def auth_sync_loose(spark: SparkSession, folder: str) -> DataFrame:
+    """Sync grants as a portal does that takes any authority containing the identifier as held."""
+    return _sync_grants(TableFolder(spark, folder), loose_grant_check=True)
+
+
+AUTH_SYNC_LOOSE_SQL = f"""
+SELECT DISTINCT email, authority, 'kept' AS action FROM portal_authorities
+UNION ALL
+SELECT email, authority, 'granted' FROM ({MISSING_GRANTS_SQL}) WHERE NOT loosely_held
+"""
+
+
 def revoke_studies(spark: SparkSession, folder: str) -> DataFrame:
     """Revoke the grants of withdrawn studies, and report those a wildcard delete would also hit."""
     tables = TableFolder(spark, folder)

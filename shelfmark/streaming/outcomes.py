@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.functions.labels import IMPORT, VALIDATION, is_success
 from shelfmark.operators.outcomes import daily_counts
 from shelfmark.plans.site import Site
-from shelfmark.schemas import APPLIED_OUTCOMES, DAILY_OUTCOMES, VERSIONS
+from shelfmark.schemas import APPLIED_OUTCOMES, DAILY_OUTCOMES, OUTCOMES, VERSIONS
+from shelfmark.sources.store import Transaction
 from shelfmark.sources.tables import Tables
 from shelfmark.streaming.runner import follow
 from shelfmark.workspace import in_parallel, materialize
@@ -15,13 +16,26 @@ from shelfmark.workspace import in_parallel, materialize
 # The version flag that each kind of outcome sets.
 FLAG_OF_KIND = {VALIDATION: "passes_validation", IMPORT: "loads_successfully"}
 
+OUTCOME = ["kind", "id"]
+
 
 def follow_flags(site: Site, outcomes: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Set each version's flags from its highest outcome ids, in whatever order they arrive."""
-    return follow(site, "flags", outcomes, latest_per_version, merge_flags, interval)
+    """Record arriving outcomes, and set each version's flags from its highest outcome ids."""
+    return follow(site, "flags", outcomes, merge_outcomes, interval)
+
+
+def merge_outcomes(site: Site, outcomes: DataFrame) -> None:
+    """Commit the outcomes that the site lacks, together with the flags that they change."""
+    with site.state.begin() as change:
+        unseen = outcomes.dropDuplicates(OUTCOME).join(change.outcomes, OUTCOME, "left_anti")
+        in_parallel(
+            site.spark,
+            lambda: change.append(OUTCOMES, unseen),
+            lambda: _merge_flags(change, _latest_per_version(outcomes)),
+        )
 
 
-def latest_per_version(outcomes: DataFrame) -> DataFrame:
+def _latest_per_version(outcomes: DataFrame) -> DataFrame:
     """Per version and kind, the highest id as ``new_<kind>_id`` and its ``<kind>_success``."""
     judged = outcomes.withColumn("success", is_success(F.col("status_code")))
     aggregates = []
@@ -32,8 +46,8 @@ def latest_per_version(outcomes: DataFrame) -> DataFrame:
     return judged.groupBy("study_version_id").agg(*aggregates)
 
 
-def merge_flags(site: Site, latest: DataFrame) -> None:
-    """Commit the flags and ids of those ``latest_per_version`` rows that are newer than stored."""
+def _merge_flags(change: Transaction, latest: DataFrame) -> None:
+    """Write the flags and ids of those results that are newer than the ones applied before."""
     is_newer = {
         kind: f"new_{kind}_id IS NOT NULL AND (new_{kind}_id <= {kind}_id) IS NOT TRUE"
         for kind in FLAG_OF_KIND
@@ -43,18 +57,17 @@ def merge_flags(site: Site, latest: DataFrame) -> None:
         updates[flag] = F.expr(f"if({is_newer[kind]}, {kind}_success, {flag})")
         updates[f"{kind}_id"] = F.greatest(f"new_{kind}_id", f"{kind}_id")
 
-    with site.state.begin() as change:
-        updated = materialize(
-            latest.join(change.read(APPLIED_OUTCOMES), "study_version_id", "left")
-            .where(" OR ".join(is_newer.values()))
-            .join(change.versions, F.expr("id = study_version_id"))
-            .withColumns(updates)
-        )
-        in_parallel(
-            site.spark,
-            lambda: change.upsert(VERSIONS, updated),
-            lambda: change.upsert(APPLIED_OUTCOMES, updated),
-        )
+    updated = materialize(
+        latest.join(change.read(APPLIED_OUTCOMES), "study_version_id", "left")
+        .where(" OR ".join(is_newer.values()))
+        .join(change.versions, F.expr("id = study_version_id"))
+        .withColumns(updates)
+    )
+    in_parallel(
+        change.spark,
+        lambda: change.upsert(VERSIONS, updated),
+        lambda: change.upsert(APPLIED_OUTCOMES, updated),
+    )
 
 
 def flags_with_sources(state: Tables) -> DataFrame:
@@ -79,6 +92,4 @@ def follow_daily_counts(
         with site.state.begin() as change:
             change.upsert(DAILY_OUTCOMES, totals)
 
-    return follow(
-        site, "daily_counts", daily_counts(outcomes), lambda days: days, merge, interval, "update"
-    )
+    return follow(site, "daily", daily_counts(outcomes), merge, interval, output_mode="update")

@@ -17,7 +17,7 @@ def follow_sign_ups(site: Site, sheet: DataFrame, interval: str | None = None) -
     def last_per_email(batch: DataFrame) -> DataFrame:
         return user_records(sign_ups(batch, site.settings.sheet))
 
-    return follow(site, "sign_ups", sheet, last_per_email, merge_users, interval)
+    return follow(site, "sign_ups", sheet, merge_users, interval, last_per_email)
 
 
 def merge_users(site: Site, records: DataFrame) -> None:

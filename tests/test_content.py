@@ -4,7 +4,7 @@ import pytest
 
 from shelfmark.errors import DamagedContent
 from shelfmark.operators import content, lookups
-from shelfmark.operators.bodies import body_facts, hash_numbered_blocks
+from shelfmark.operators.bodies import block_digests, body_facts, numbered_block_digests
 from shelfmark.operators.integrity import column_values
 from shelfmark.operators.studies import studies_of_orgs
 from shelfmark.plans import download as download_module
@@ -73,10 +73,9 @@ def test_a_body_given_as_shuffled_blocks(spark):
     body = bytes(range(50))
     blocks = [("big", n, body[4 * n : 4 * n + 4]) for n in reversed(range(13))] + [("none", 0, b"")]
     given = frame(spark, "stored_path string, block_no int, block binary", blocks).repartition(5)
-    assert rows(hash_numbered_blocks(given)) == [
-        ("big", 50, block_hash(body, 4)),
-        ("none", 0, block_hash(b"")),
-    ]
+    digests = rows(numbered_block_digests(given))
+    assert digests == rows(block_digests(frame(spark, BODIES, [("big", body), ("none", b"")]), 4))
+    assert {row[-1] for row in digests} == {block_hash(body, 4), block_hash(b"")}
 
 
 def test_a_strict_scrub_fails_on_a_mismatch_only(spark):
