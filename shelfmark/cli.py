@@ -1,36 +1,34 @@
 """The command line: run a cycle or a maintenance job on a site, or a query on a table folder."""
 
 import argparse
-import inspect
 import logging
-import pkgutil
-import tomllib
 from collections.abc import Callable, Sequence
-from importlib import import_module
-from pathlib import Path
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark import queries
+from shelfmark.config import Config, read_config
+from shelfmark.errors import BadConfig
 from shelfmark.operators.content import verify_files
-from shelfmark.plans import cycles
-from shelfmark.plans.download import rescan
-from shelfmark.plans.feeds import Feed, FolderFeed, TableFeed
+from shelfmark.plans import cycles, maintenance
+from shelfmark.plans.portal_sync import editing_portal, revoke_withdrawn
 from shelfmark.plans.publish import export_files
-from shelfmark.plans.site import Site
-from shelfmark.plans.tools import StudyTools
+from shelfmark.queries.index import named_queries
 from shelfmark.schemas import CATALOG_TABLES, FILES, PORTAL_TABLES
 from shelfmark.session import build_session
-from shelfmark.settings import Settings, SheetLayout
-from shelfmark.sources.portal_database import PortalDatabase
 from shelfmark.sources.tables import TableFolder
 from shelfmark.workspace import scratch_scope
 
 CYCLES = {"refresh": cycles.refresh, "hourly": cycles.hourly, "nightly": cycles.nightly}
 
+# The settings that a cycle's options may override for one run.
+CYCLE_OPTIONS = ("admins", "full_refresh", "sync_users")
+
+Command = Callable[[SparkSession, argparse.Namespace], int]
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a stage was abandoned or a body is damaged."""
+    """Run one command. The exit code is 1 if a stage was abandoned or a check found a fault."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfmark").setLevel(logging.INFO)
@@ -39,34 +37,27 @@ def main(argv: Sequence[str] | None = None) -> int:
         return arguments.run(spark, arguments)
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function of ``(spark, folder)`` in :mod:`shelfmark.queries`, by name."""
-    found = {}
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-            if list(inspect.signature(function).parameters) == ["spark", "folder"]:
-                found[name] = function
-    return found
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfmark", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def site_command(name: str, run: Callable, about: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=about)
-        command.add_argument("config", type=_read_config, help="the site's TOML file")
+    def site_command(name: str, run: Command, about: str | None = None) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=about or run.__doc__)
+        command.add_argument("config", type=_config, help="the site's TOML file")
         command.set_defaults(run=run)
         return command
 
+    site_command("init", _init).add_argument("--from-tables", metavar="FOLDER")
     for name, cycle in CYCLES.items():
         command = site_command(name, _run_cycle, cycle.__doc__)
         command.add_argument("--admin", action="append", dest="admins", metavar="EMAIL")
         command.add_argument("--full-refresh", action=argparse.BooleanOptionalAction)
         command.add_argument("--sync-users", action=argparse.BooleanOptionalAction)
-    site_command("init", _init, _init.__doc__).add_argument("--from-tables", metavar="FOLDER")
-    site_command("scrub", _scrub, _scrub.__doc__)
-    site_command("export", _export, _export.__doc__).add_argument("folder")
+    site_command("scrub", _scrub)
+    site_command("check", _check)
+    site_command("repair", _repair)
+    site_command("revoke", _revoke)
+    site_command("export", _export).add_argument("folder")
 
     query = commands.add_parser("query", help=_query.__doc__)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
@@ -76,53 +67,65 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _read_config(path: str) -> dict:
-    return tomllib.loads(Path(path).read_text(encoding="utf-8"))
-
-
-def _site(spark: SparkSession, config: dict, **overrides) -> Site:
-    values = {**config.get("settings", {}), "sheet": SheetLayout(**config.get("sheet_layout", {}))}
-    values.update({name: value for name, value in overrides.items() if value is not None})
-    tools = StudyTools(**config["tools"]) if "tools" in config else None
-    portal = PortalDatabase(spark, **config["portal"]) if "portal" in config else None
-    return Site(spark, config["root"], Settings(**values), tools, portal)
-
-
-def _feed(site: Site, config: dict) -> Feed:
-    if "share" in config:
-        return FolderFeed(site, config["share"], config.get("sheet"))
-    return TableFeed(TableFolder(site.spark, config["tables"]), site.settings)
-
-
-def _run_cycle(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    config = arguments.config
-    switches = {name: getattr(arguments, name) for name in ("admins", "full_refresh", "sync_users")}
-    site = _site(spark, config, **switches)
-    report = CYCLES[arguments.command](site, _feed(site, config))
-    return 1 if report.abandoned else 0
+def _config(path: str) -> Config:
+    try:
+        return read_config(path)
+    except BadConfig as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _init(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Create a site's missing tables, empty or from an export of an earlier installation."""
-    site = _site(spark, arguments.config)
+    site = arguments.config.site(spark)
     if arguments.from_tables:
         site.adopt(TableFolder(spark, arguments.from_tables), CATALOG_TABLES + PORTAL_TABLES)
     site.create_missing_tables()
     return 0
 
 
+def _run_cycle(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    site = arguments.config.site(spark)
+    for name in CYCLE_OPTIONS:
+        if (value := getattr(arguments, name)) is not None:
+            site.settings = replace(site.settings, **{name: value})
+    report = CYCLES[arguments.command](site, arguments.config.feed(site))
+    return 1 if report.abandoned else 0
+
+
 def _scrub(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Hash all downloaded bodies again, so that the next refresh repairs the damaged ones."""
-    site = _site(spark, arguments.config)
-    counts = verify_files(site.state.read(FILES), rescan(site)).groupBy("status").count()
-    by_status = dict(counts.collect())
-    print(", ".join(f"{count} {status}" for status, count in sorted(by_status.items())))
+    site = arguments.config.site(spark)
+    facts = maintenance.rescan(site, arguments.config.feed(site).content())
+    by_status = _print_counts(verify_files(site.state.read(FILES), facts), "status")
     return 1 if "mismatch" in by_status else 0
 
 
+def _check(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Check all keys and required columns of the catalogue, and write the violations table."""
+    by_rule = _print_counts(maintenance.check_catalog(arguments.config.site(spark)), "rule")
+    return 1 if by_rule else 0
+
+
+def _repair(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Leave each study that has several loaded versions with only the newest of them."""
+    changed = maintenance.keep_one_loaded(arguments.config.site(spark))
+    print(f"{changed.count()} versions changed")
+    return 0
+
+
+def _revoke(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Revoke all grants of the loaded studies that were withdrawn from the share."""
+    site = arguments.config.site(spark)
+    content = arguments.config.feed(site).content()
+    with editing_portal(site) as change:
+        authorities = revoke_withdrawn(change, content, site.settings)
+    print(f"{authorities.count()} authorities revoked")
+    return 0
+
+
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Write import logs, validation reports and the sheet's marks as files in a new folder."""
-    export_files(_site(spark, arguments.config), arguments.folder)
+    """Write import logs, validation reports, the overview and the sheet's marks to a new folder."""
+    export_files(arguments.config.site(spark), arguments.folder)
     return 0
 
 
@@ -134,3 +137,10 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     else:
         result.show(truncate=60)
     return 0
+
+
+def _print_counts(rows: DataFrame, label: str) -> dict[str, int]:
+    """Print and return the number of rows for each of the few values that ``label`` can have."""
+    counts = dict(rows.groupBy(label).count().collect())
+    print(", ".join(f"{count} {value}" for value, count in sorted(counts.items())) or "none")
+    return counts

@@ -1,71 +1,47 @@
-"""SHA-256 over the sorted texts of each group, for groups of any size."""
+"""SHA-256 over the sorted texts of groups that are too large to hold in memory."""
 
 import hashlib
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfmark.distributed.joins import skew_join
 from shelfmark.distributed.ordering import sorted_slices
+from shelfmark.distributed.tasks import BATCH_ROWS
 
-MAX_GROUP_BYTES = 8 * 1024 * 1024
+# This many consecutive texts are packed into one run of bytes.
 RUN_TEXTS = 256
 
-_JOINED = "array_join(sort_array(collect_list(_text)), '')"
-
 
 def sorted_text_digest(rows: DataFrame, keys: Sequence[str], text: Column) -> DataFrame:
-    """One row per group: the ``digest`` of its non-null texts joined in byte order, and ``texts``.
+    """For each group with a non-null ``text``, the ``digest`` of its texts joined in byte order.
 
-    Groups are measured first. Those under ``MAX_GROUP_BYTES`` are hashed in one aggregate; larger
-    ones are never held in memory.
-    """
-    texts = rows.select(*keys, text.alias("_text"))
-    large = (
-        texts.groupBy(*keys)
-        .agg(F.expr("sum(octet_length(_text) + 1) AS _bytes"))
-        .where(f"_bytes > {MAX_GROUP_BYTES}")
-    )
-    if large.isEmpty():
-        return _digest_in_memory(texts, keys)
-    return _digest_in_memory(skew_join(texts, large, keys, "left_anti"), keys).unionByName(
-        _digest_in_runs(skew_join(texts, large, keys, "left_semi"), keys)
-    )
-
-
-def _digest_in_memory(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return texts.groupBy(*keys).agg(
-        F.expr(f"sha2({_JOINED}, 256) AS digest"), F.expr("count(_text) AS texts")
-    )
-
-
-def _digest_in_runs(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort and pack the texts across the cluster, then feed the packed runs to the hash in order.
-
-    SHA-256 is sequential by definition, so the feeding can't be shared between tasks. It takes
-    constant memory and runs at the speed of the hash.
+    Sorting and packing are spread over the cluster. SHA-256 is sequential by definition, so one
+    task then feeds a group's packed runs to it, in constant memory and at the speed of the hash.
     """
+    texts = rows.select(*keys, text.alias("_text")).where("_text IS NOT NULL")
     runs = (
-        sorted_slices(texts.where("_text IS NOT NULL"), [*keys, "_text"])
-        .groupBy(*keys, "_slice", F.expr(f"_offset DIV {RUN_TEXTS} AS _run"))
-        .agg(F.expr(f"binary({_JOINED}) AS _bytes"), F.expr("count(*) AS texts"))
+        sorted_slices(texts, [*keys, "_text"])
+        .groupBy(*keys, "_slice", F.floor(F.col("_offset") / RUN_TEXTS).alias("_run"))
+        .agg(F.expr("binary(array_join(sort_array(collect_list(_text)), '')) AS _bytes"))
     )
-    schema = runs.selectExpr(*keys, "'' AS digest", "texts").schema
+    schema = runs.selectExpr(*keys, "'' AS digest").schema
     arrow_schema = to_arrow_schema(schema)
 
-    def feed(batches):
-        arriving = (run for batch in batches for run in batch.to_pylist())
-        for group, its_runs in groupby(arriving, lambda run: {key: run[key] for key in keys}):
-            digest, count = hashlib.sha256(), 0
+    def digest_groups(arriving_runs):
+        for group, its_runs in groupby(arriving_runs, lambda run: {key: run[key] for key in keys}):
+            digest = hashlib.sha256()
             for run in its_runs:
                 digest.update(run["_bytes"])
-                count += run["texts"]
-            result = {**group, "digest": digest.hexdigest(), "texts": count}
-            yield pa.RecordBatch.from_pylist([result], arrow_schema)
+            yield {**group, "digest": digest.hexdigest()}
+
+    def digest_partition(batches):
+        results = digest_groups(run for batch in batches for run in batch.to_pylist())
+        for some in batched(results, BATCH_ROWS):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
     in_order = runs.repartition(*keys).sortWithinPartitions(*keys, "_slice", "_run")
-    return in_order.mapInArrow(feed, schema)
+    return in_order.mapInArrow(digest_partition, schema)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from shelfmark.workspace import materialize
+
 # A key filter has at most this many 64-bit words, which bounds its broadcast at 2M pairs of longs.
 FILTER_WORDS = 1 << 21
 
@@ -27,7 +29,8 @@ def skew_join(
 def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """All rows whose key is in ``wanted`` and few others, picked without shuffling ``rows``.
 
-    ``wanted`` may be too large to broadcast, but a Bloom filter of its keys has a fixed size.
+    ``wanted`` may be too large to broadcast, but a Bloom filter of its keys has a fixed size. A
+    key's hash chooses one word of the filter with its low bits, and three bits in it with the high.
     """
     key_hash = f"xxhash64({_comparable(rows, on)}) AS _hash"
     word = f"pmod(_hash, {FILTER_WORDS}) AS _word"
@@ -51,6 +54,17 @@ def join_wide(wide: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     return skew_join(prefilter(wide, wanted, [on]), wanted, on)
 
 
+def pick_wide(wide: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """The rows of ``wide`` whose key is in ``wanted``, for when even those are too much to shuffle.
+
+    A pass over the keys alone lists the few rows that the filter lets through by mistake. Once that
+    list is written Spark knows its size, and broadcasts it if it is as short as expected.
+    """
+    passed = prefilter(wide, wanted, [on])
+    mistakes = materialize(skew_join(passed.select(on), wanted, on, "left_anti"))
+    return skew_join(passed, mistakes, on, "left_anti")
+
+
 def _routed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"hash({_comparable(rows, keys)}) AS _route")
 

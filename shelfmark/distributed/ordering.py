@@ -13,39 +13,38 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfmark.distributed.groups import any_large_group
 from shelfmark.workspace import materialize
 
+# The most rows of one group that a single task is given to sort.
 MAX_GROUP_ROWS = 200_000
 
+# A monotonically increasing id holds the position within its partition in the lowest 33 bits.
+_POSITION_MASK = (1 << 33) - 1
+
 Order = Sequence[Column | str]
 
 
 def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group has more rows than one task should sort. Runs a counting job."""
-    return not rows.groupBy(*keys).count().where(f"count > {MAX_GROUP_ROWS}").isEmpty()
+    return any_large_group(rows, keys, F.count("*") > MAX_GROUP_ROWS)
 
 
 def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort across the cluster, giving each row its ``_slice`` and its ``_offset`` in that slice.
 
-    The result is written out because slice bounds are sampled and would differ in a second run.
+    Every query samples its own slice bounds, so materialize the result to read it more than once.
     """
-    # A monotonic id is the partition number followed by 33 bits of position in the partition.
-    placed = (
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr(
-            "*",
-            "spark_partition_id() AS _slice",
-            f"monotonically_increasing_id() & {(1 << 33) - 1} AS _offset",
-        )
-    )
-    return materialize(placed)
+    place = {
+        "_slice": F.spark_partition_id(),
+        "_offset": F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK),
+    }
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(place)
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
     """Number all rows without gaps, starting at ``after + 1``."""
-    placed = sorted_slices(rows, order)
+    placed = materialize(sorted_slices(rows, order))
     start = F.lit(after + 1)
     if len(placed.inputFiles()) > 1:  # A single file is a single slice, which needs no counting.
         sizes = dict(placed.groupBy("_slice").count().collect())  # One row per partition.
@@ -108,7 +107,7 @@ def _fold_earlier(
         earlier = fold("_value").over(_earlier_rows(keys, order))
         return valued.withColumns({"_earlier": earlier, "_carried": F.lit(None)})
 
-    placed = sorted_slices(valued, [*keys, *order])
+    placed = materialize(sorted_slices(valued, [*keys, *order]))
     piece = [*keys, "_slice"]
     # Only the first group of a slice can have begun before it: at most one row per partition.
     carried = (

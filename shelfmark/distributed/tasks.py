@@ -1,6 +1,5 @@
 """Python on the executors, for what SQL can't do: touching files and starting programs."""
 
-import inspect
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
@@ -10,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import shelfmark
+
+# A batch of results goes back to Spark as soon as it reaches either size.
 BATCH_ROWS = 10_000
 BATCH_BYTES = 16 * 1024 * 1024
 
@@ -32,7 +34,7 @@ def map_rows(rows: DataFrame, task: Callable[[dict], Iterable[dict]], schema: st
     A task runs again if its executor is lost, so its side effects must be safe to repeat.
     """
     # Sending the task's code along spares the executors an installed copy of this package.
-    cloudpickle.register_pickle_by_value(inspect.getmodule(task))
+    cloudpickle.register_pickle_by_value(shelfmark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):

@@ -19,3 +19,7 @@ class DamagedContent(Exception):
 
 class MissingHeading(ValueError):
     """The sign-up sheet lacks a column that its layout names."""
+
+
+class BadConfig(Exception):
+    """A site's configuration file can't be used as it is."""

@@ -13,15 +13,17 @@ def is_share_path(path: Column | str) -> Column:
 
 
 def share_path_parts(path: Column | str) -> dict[str, Column]:
-    """``org_name``, ``study_name`` and ``file_path`` of a share path.
+    """``org_name``, ``study_name`` and ``file_path`` of a well-formed share path.
 
     A file straight under an organisation counts as a study whose only path is empty.
     """
-    parts = F.split(path, "/", 4)
+    # If the parts could be null, each join on them would add a filter that cuts the path again.
+    path = F.coalesce(path, F.lit(""))
+    org_folder, study_folder = F.substring_index(path, "/", 2), F.substring_index(path, "/", 3)
     return {
-        "org_name": F.get(parts, 1),
-        "study_name": F.get(parts, 2),
-        "file_path": F.coalesce(F.get(parts, 3), F.lit("")),
+        "org_name": last_segment(org_folder),
+        "study_name": last_segment(study_folder),
+        "file_path": F.substr(path, F.length(study_folder) + 2),
     }
 
 
@@ -32,7 +34,7 @@ def last_segment(path: Column | str) -> Column:
 
 def is_access_path(path: Column | str) -> Column:
     """Whether a path names an access file, at any depth."""
-    return last_segment(path) == ACCESS_FILE_NAME
+    return F.concat(F.lit("/"), path).endswith(f"/{ACCESS_FILE_NAME}")
 
 
 def is_meta_path(path: Column | str) -> Column:

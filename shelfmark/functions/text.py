@@ -23,6 +23,10 @@ WHITE_SPACE = "".join(
 IDENTIFIER_KEY = "cancer_study_identifier"
 STUDY_TYPE_KEY = "type_of_cancer"
 
+# Unlike ``^`` and ``$``, these know only CR and LF as line breaks.
+_LINE_START = r"(?<![^\r\n])"
+_LINE_END = r"(?![^\r\n])"
+
 
 def named(heading: str) -> Column:
     """The column under a free-text heading, in which dots and backticks are not syntax."""
@@ -56,8 +60,20 @@ def is_email(text: Column | str) -> Column:
 
 
 def bad_line_count(text: Column | str) -> Column:
-    """How many lines of an access file are not an email address; null without text."""
-    return F.array_size(F.filter(lines(text), lambda line: ~is_email(strip(line))))
+    """How many lines of an access file are not, once stripped, an email; null without text."""
+    padding = r"[\p{IsWhite_Space}&&[^\r\n]]*+"
+    good_line = rf"{padding}{EMAIL_PATTERN}{padding}{_LINE_END}"
+    return F.regexp_count(text, F.lit(rf"{_LINE_START}(?!{good_line})[^\r\n]"))
+
+
+def is_valid_access(body: Column) -> Column:
+    """Whether a body is text in which every line is an email address, if it has lines at all.
+
+    The byte search comes first so that large data files are never decoded.
+    """
+    raw = body.cast("string")
+    worth_reading = raw.contains("@") | F.left(raw, F.lit(1)).isin("", "\r", "\n")
+    return worth_reading & bad_line_count(utf8_text(body)).eqNullSafe(0)
 
 
 def meta_fields(line: Column | str) -> dict[str, Column]:
@@ -94,4 +110,4 @@ def study_identifier(text: Column | str) -> Column:
 
 def _key_pattern(key: str) -> str:
     """Matches ``key`` where it starts a line and runs up to a colon or the end of the line."""
-    return rf"(?<![^\r\n]){key}(?![^:\r\n])"
+    return rf"{_LINE_START}{key}(?![^:\r\n])"

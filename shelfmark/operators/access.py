@@ -9,7 +9,7 @@ from shelfmark.distributed.joins import skew_join
 from shelfmark.distributed.ordering import previous_value
 from shelfmark.functions.paths import is_access_path
 from shelfmark.functions.text import bad_line_count, is_email, lines, strip, text_array
-from shelfmark.operators.bodies import file_texts, with_texts
+from shelfmark.operators.bodies import file_texts
 from shelfmark.operators.listing import STUDY
 from shelfmark.operators.lookups import with_study_by_name
 from shelfmark.operators.versions import active_versions
@@ -19,7 +19,8 @@ from shelfmark.workspace import materialize
 def access_file_ids(access_log: DataFrame, version_files: DataFrame) -> DataFrame:
     """The distinct files that were registered as access files or lie in a version as one."""
     in_versions = version_files.where(is_access_path("file_path"))
-    return access_log.select("file_id").union(in_versions.select("file_id")).distinct()
+    file_ids = access_log.select("file_id").union(in_versions.select("file_id"))
+    return file_ids.where("file_id IS NOT NULL").distinct()
 
 
 def access_lines(texts: DataFrame) -> DataFrame:
@@ -31,10 +32,10 @@ def access_lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def access_emails(texts: DataFrame) -> DataFrame:
-    """The distinct ``email`` entries of each (``file_id``, ``text``), taken as they are written."""
+def access_lists(texts: DataFrame) -> DataFrame:
+    """The distinct ``emails`` of each (``file_id``, ``text``), stripped but not checked."""
     emails = F.array_remove(F.array_distinct(F.transform(lines("text"), strip)), "")
-    return texts.select("file_id", F.explode(emails).alias("email"))
+    return texts.select("file_id", emails.alias("emails"))
 
 
 def access_validity(file_ids: DataFrame, files: DataFrame, bodies: DataFrame) -> DataFrame:
@@ -53,33 +54,27 @@ def access_validity(file_ids: DataFrame, files: DataFrame, bodies: DataFrame) ->
 
 
 def judge_listed_access(
-    listed: DataFrame, plan: DataFrame, bodies: DataFrame, studies: DataFrame, access_log: DataFrame
+    entries: DataFrame, plan: DataFrame, studies: DataFrame, access_log: DataFrame
 ) -> DataFrame:
     """Whether each listed access file is ``added``, ``known``, ``invalid`` or has ``no_body``.
 
-    ``plan`` is the poll's fetch plan. A body is read once, however many studies list it.
-    ``study_id`` and ``file_id`` are null for what the catalogue doesn't have yet.
+    ``plan`` is the fetch plan for the file ``entries``; it has judged the bodies while hashing
+    them. ``study_id`` and ``file_id`` are null for what the catalogue doesn't have yet.
     """
     offered = (
-        listed.where(is_access_path("file_path"))
+        entries.where(is_access_path("file_path"))
         .groupBy(*STUDY, "content_hash")
-        .agg(F.expr("min(first_seq) AS first_seq"))
+        .agg(F.expr("min(entry_seq) AS first_seq"))
     )
-    planned = plan.join(offered.select("content_hash").distinct(), "content_hash").selectExpr(
-        "content_hash", "action", "file_id", "target_path AS stored_path"
-    )
-    judged = with_texts(planned.where("action != 'fetch'"), bodies).select(
-        "content_hash", (bad_line_count("text") == 0).alias("valid")
-    )
-    named = with_study_by_name(offered, studies)
-    described = skew_join(named, planned.join(judged, "content_hash", "left"), "content_hash")
+    not_invalid = plan.where("is_valid_access OR action = 'fetch'").drop("first_seq")
+    described = skew_join(with_study_by_name(offered, studies), not_invalid, "content_hash", "left")
     registered = access_log.selectExpr("study_id", "file_id", "true AS registered").distinct()
     return skew_join(described, registered, ["study_id", "file_id"], "left").selectExpr(
         *offered.columns,
         "study_id",
         "file_id",
         """CASE WHEN action = 'fetch' THEN 'no_body'
-                WHEN valid IS NOT TRUE THEN 'invalid'
+                WHEN action IS NULL THEN 'invalid'
                 WHEN registered THEN 'known'
                 ELSE 'added' END AS status""",
     )
@@ -95,25 +90,25 @@ def latest_access_files(access_log: DataFrame) -> DataFrame:
 
 
 def allowed_emails(
-    studies: DataFrame,
-    access_log: DataFrame,
-    files: DataFrame,
-    bodies: DataFrame,
-    admins: Sequence[str],
+    studies: DataFrame, in_force: DataFrame, texts: DataFrame, admins: Sequence[str]
 ) -> DataFrame:
-    """Who may see each row of ``studies``, which has a ``study_id`` and keeps its other columns."""
-    in_force = latest_access_files(access_log).select("study_id", "file_id")
-    emails = access_emails(file_texts(in_force, files, bodies))
-    named = skew_join(studies.join(in_force, "study_id"), emails, "file_id").selectExpr(
-        *studies.columns, "email", "false AS is_admin", "true AS in_file"
-    )
-    standing = studies.withColumn("email", F.explode(text_array(admins))).selectExpr(
-        "*", "true AS is_admin", "false AS in_file"
-    )
+    """Who may see each row of ``studies``, which has a ``study_id`` and keeps its other columns.
+
+    ``in_force`` is the result of ``latest_access_files``, and ``texts`` are those files' texts. A
+    list is unfolded only after the last join, so no shuffle has a row per person.
+    """
+    with_file = studies.join(in_force.select("study_id", "file_id"), "study_id", "left")
+    named, administrators = F.coalesce("emails", F.array()), text_array(admins)
     return (
-        named.unionByName(standing)
-        .groupBy(*studies.columns, "email")
-        .agg(F.expr("bool_or(is_admin) AS is_admin"), F.expr("bool_or(in_file) AS in_file"))
+        skew_join(with_file, access_lists(texts), "file_id", "left")
+        .withColumn("unnamed_admins", F.array_except(administrators, named))
+        .withColumn("email", F.explode(F.concat(named, "unnamed_admins")))
+        .select(
+            *studies.columns,
+            "email",
+            F.array_contains(administrators, F.col("email")).alias("is_admin"),
+            F.expr("NOT array_contains(unnamed_admins, email) AS in_file"),
+        )
     )
 
 
@@ -128,7 +123,8 @@ def access_changes(access_log: DataFrame, files: DataFrame, bodies: DataFrame) -
         "stack(2, file_id, 1, previous_file_id, -1) AS (file_id, sign)",
     )
     return (
-        skew_join(sides, access_emails(texts), "file_id")
+        skew_join(sides, access_lists(texts), "file_id")
+        .withColumn("email", F.explode("emails"))
         .groupBy("access_id", "email", "study_id")
         .agg(F.expr("CASE sum(sign) WHEN 1 THEN 'added' WHEN -1 THEN 'removed' END AS change"))
         .where("change IS NOT NULL")
@@ -158,12 +154,11 @@ def access_report(
         .join(meta_files, "study_version_id", "left")
         .join(invalid_access.selectExpr("*", "true AS invalid"), "study_version_id", "left")
     )
+    registered = access_log.selectExpr("study_id", "true AS registered").distinct()
     return (
         studies.selectExpr("id AS study_id")
         .join(active, "study_id", "left")
-        .join(
-            access_log.selectExpr("study_id", "true AS registered").distinct(), "study_id", "left"
-        )
+        .join(registered, "study_id", "left")
         .selectExpr(
             "study_id",
             "study_version_id AS active_version_id",

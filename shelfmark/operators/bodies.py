@@ -4,7 +4,7 @@ Bodies are nearly all of an installation's bytes. Everything here is worked out
 reads a body, and only the short result is shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.distributed.joins import join_wide, skew_join
@@ -14,41 +14,46 @@ from shelfmark.functions.hashing import (
     content_hash,
     hash_of_digests,
 )
-from shelfmark.functions.text import is_study_meta, study_identifier, utf8_text
+from shelfmark.functions.text import is_study_meta, is_valid_access, study_identifier, utf8_text
+from shelfmark.operators.lookups import stored_paths
 from shelfmark.workspace import materialize
 
 
 def body_facts(bodies: DataFrame, *kept: str) -> DataFrame:
-    """What the catalogue needs to know of each body, by ``stored_path``.
+    """What the catalogue needs to know of each body: its size, its hash and its ``text_facts``.
 
-    The facts are ``size_bytes``, ``actual_hash``, ``is_study_meta`` and, for study metadata, the
-    ``identifier``. Spark only computes those that a query goes on to use. Columns named in
-    ``kept`` are passed through.
+    Spark only computes those that a query goes on to use. Columns in ``kept`` are passed through.
     """
     body = F.col("body")
-    describes_study = is_study_meta(body)
     return bodies.select(
         "stored_path",
         *kept,
         F.expr("bigint(octet_length(body)) AS size_bytes"),
         # If the hash could be null, a join on it would add a filter that hashes each body again.
         F.coalesce(content_hash(body), F.lit("")).alias("actual_hash"),
+        *text_facts(body),
+    )
+
+
+def text_facts(body: Column) -> list[Column]:
+    """``is_valid_access``, ``is_study_meta`` and, for study metadata, the ``identifier``."""
+    describes_study = is_study_meta(body)
+    return [
+        is_valid_access(body).alias("is_valid_access"),
         describes_study.alias("is_study_meta"),
         F.when(describes_study, study_identifier(utf8_text(body))).alias("identifier"),
-    )
+    ]
 
 
-def with_texts(wanted: DataFrame, bodies: DataFrame) -> DataFrame:
-    """The rows of ``wanted`` whose ``stored_path`` holds valid UTF-8, with that ``text``."""
-    found = join_wide(bodies.select("stored_path", "body"), wanted, "stored_path")
-    return found.withColumn("text", utf8_text(F.col("body"))).where("text IS NOT NULL").drop("body")
+def as_texts(file_bodies: DataFrame) -> DataFrame:
+    """``file_id`` and ``text`` of the (``file_id``, ``body``) rows that hold valid UTF-8."""
+    texts = file_bodies.select("file_id", utf8_text(F.col("body")).alias("text"))
+    return texts.where("text IS NOT NULL")
 
 
 def file_texts(file_ids: DataFrame, files: DataFrame, bodies: DataFrame) -> DataFrame:
     """``file_id`` and ``text`` of each distinct given file that is catalogued and readable."""
-    paths = files.selectExpr("id AS file_id", "stored_path")
-    wanted = paths.join(file_ids.select("file_id").distinct(), "file_id")
-    return with_texts(wanted, bodies).select("file_id", "text")
+    return as_texts(join_wide(bodies, stored_paths(file_ids, files), "stored_path"))
 
 
 def block_digests(bodies: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -87,7 +92,7 @@ def numbered_block_digests(blocks: DataFrame) -> DataFrame:
     return skew_join(digests, hashes, "stored_path")
 
 
-def fold_block_digests(digests: DataFrame, keys: list[str], *more) -> DataFrame:
+def fold_block_digests(digests: DataFrame, keys: list[str], *more: Column) -> DataFrame:
     """Fold (``block_no``, ``block_bytes``, ``block_digest``) rows into one row per file.
 
     A file's digests are gathered in one row, at 64 bytes per 4 MiB: 16 MB for a terabyte.

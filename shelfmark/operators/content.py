@@ -3,14 +3,14 @@
 ``facts`` always means the result of :func:`shelfmark.operators.bodies.body_facts`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.distributed.joins import skew_join
+from shelfmark.distributed.joins import prefilter, skew_join
 from shelfmark.distributed.ordering import number_rows
 from shelfmark.errors import DamagedContent
 from shelfmark.functions.paths import home_path, last_segment
-from shelfmark.operators.lookups import files_by_hash
+from shelfmark.operators.bodies import body_facts
 from shelfmark.workspace import materialize
 
 
@@ -45,38 +45,62 @@ def verify_files(files: DataFrame, facts: DataFrame, strict: bool = False) -> Da
 
 
 def fetch_plan(
-    hashes: DataFrame, files: DataFrame, facts: DataFrame, download_dir: str
+    entries: DataFrame, files: DataFrame, facts: DataFrame, download_dir: str
 ) -> DataFrame:
-    """Decide for each listed hash whether to ``keep``, ``adopt`` or ``fetch`` its body.
+    """Decide for each hash among a poll's file entries whether to keep, adopt or fetch its body.
 
     A body is kept if it is sound where the catalogue says, and adopted if a sound one already lies
-    in the download folder. ``file_id`` and ``stored_path`` show what the catalogue has now.
+    at home, which is the download folder. ``file_id`` and ``stored_path`` show what the catalogue
+    has now, and ``is_valid_access`` whether the content would do as an access file.
+
+    The three inputs meet in aggregates instead of joins, so the copies of a popular hash are merged
+    before any shuffle.
     """
     home = home_path("content_hash", download_dir)
-    known = files_by_hash(files)
-    # Bodies are matched by the hash they really have, so one pass over them answers both questions.
-    sound = (
-        skew_join(
-            facts.selectExpr("actual_hash AS content_hash", "stored_path AS found_at"),
-            known,
-            "content_hash",
-            "left",
-        )
+    listed = entries.select("content_hash", "entry_seq", "path_display")
+    hashes = (
+        listed.unionByName(_places(files, facts, home), allowMissingColumns=True)
         .groupBy("content_hash")
         .agg(
-            F.expr("bool_or(found_at = stored_path) AS in_place"),
-            F.bool_or(F.col("found_at") == home).alias("at_home"),
+            F.expr("max_by(path_display, entry_seq) AS remote_path"),
+            F.expr("min(entry_seq) AS first_seq"),
+            F.expr("min(file_id) AS file_id"),
+            F.expr("min_by(away_path, file_id) AS away_path"),
+            F.expr("min_by(sound, file_id) AS sound_in_place"),
+            F.expr("bool_or(sound AND away_path IS NULL) AS sound_at_home"),
+            F.expr("bool_or(is_valid_access) AS is_valid_access"),
         )
+        .where("first_seq IS NOT NULL")
+    )
+    stored_path = F.when(F.isnotnull("file_id"), F.coalesce("away_path", home))
+    return hashes.select(
+        "content_hash",
+        "remote_path",
+        F.expr("if(sound_in_place, 'keep', if(sound_at_home, 'adopt', 'fetch')) AS action"),
+        F.when(F.col("sound_in_place"), stored_path).otherwise(home).alias("target_path"),
+        "first_seq",
+        "file_id",
+        stored_path.alias("stored_path"),
+        "is_valid_access",
+    )
+
+
+def _places(files: DataFrame, facts: DataFrame, home: Column) -> DataFrame:
+    """Where each hash is catalogued or really lies, and whether the body there is ``sound``.
+
+    Nearly all places are the hash's ``home``, so only the others carry their ``away_path``.
+    """
+    catalogued = files.selectExpr("content_hash", "stored_path", "id AS file_id", "false AS sound")
+    found = facts.selectExpr(
+        "actual_hash AS content_hash", "stored_path", "is_valid_access", "true AS sound"
     )
     return (
-        hashes.join(known, "content_hash", "left")
-        .join(sound, "content_hash", "left")
-        .select(
-            *hashes.columns,
-            F.expr("if(in_place, 'keep', if(at_home, 'adopt', 'fetch')) AS action"),
-            F.when(F.col("in_place"), F.col("stored_path")).otherwise(home).alias("target_path"),
-            "file_id",
-            "stored_path",
+        catalogued.unionByName(found, allowMissingColumns=True)
+        .groupBy("content_hash", F.nullif("stored_path", home).alias("away_path"))
+        .agg(
+            F.expr("min(file_id) AS file_id"),
+            F.expr("bool_or(sound) AS sound"),
+            F.expr("bool_or(is_valid_access) AS is_valid_access"),
         )
     )
 
@@ -106,19 +130,25 @@ def without_hashes(files: DataFrame, hashes: DataFrame) -> DataFrame:
     return files.join(hashes.select("content_hash").distinct(), "content_hash", "left_anti")
 
 
-def uncatalogued_bodies(facts: DataFrame, files: DataFrame, poll: DataFrame) -> DataFrame:
-    """Bodies the catalogue doesn't point to: ``damaged``, ``duplicate``, ``wanted``, ``orphan``."""
-    strays = facts.join(files.select("stored_path").distinct(), "stored_path", "left_anti")
+def uncatalogued_bodies(bodies: DataFrame, files: DataFrame, poll: DataFrame) -> DataFrame:
+    """Bodies the catalogue doesn't point to: ``damaged``, ``duplicate``, ``wanted``, ``orphan``.
+
+    They are found by their paths first, so that the rest of the store is never hashed.
+    """
+    pointed_to = files.select("stored_path").distinct()
+    paths = materialize(bodies.select("stored_path").join(pointed_to, "stored_path", "left_anti"))
+    strays = body_facts(prefilter(bodies, paths, ["stored_path"])).join(paths, "stored_path")
     known = (
         files.selectExpr("content_hash AS actual_hash", "true AS catalogued")
         .union(poll.selectExpr("content_hash", "false"))
         .groupBy("actual_hash")
         .agg(F.expr("bool_or(catalogued) AS catalogued"))
     )
-    status = F.when(last_segment("stored_path") != F.col("actual_hash"), "damaged").otherwise(
-        F.expr(
-            "CASE catalogued WHEN true THEN 'duplicate' WHEN false THEN 'wanted' ELSE 'orphan' END"
-        )
+    status = (
+        F.when(last_segment("stored_path") != F.col("actual_hash"), "damaged")
+        .when(F.isnull("catalogued"), "orphan")
+        .when(F.col("catalogued"), "duplicate")
+        .otherwise("wanted")
     )
     return skew_join(strays, known, "actual_hash", "left").select(
         "stored_path", "size_bytes", "actual_hash", status.alias("status")

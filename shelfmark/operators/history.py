@@ -28,6 +28,27 @@ def version_status(studies: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def fallback_versions(studies: DataFrame, versions: DataFrame) -> DataFrame:
+    """The loaded versions that aren't their study's newest, and what holds the newest back."""
+    newest = with_study(newest_versions(versions, *VERSION_FLAGS), studies)
+    loaded = versions.where("currently_loaded").selectExpr("study_id", "id AS loaded_version_id")
+    return (
+        skew_join(loaded, newest, "study_id")
+        .where("loaded_version_id < study_version_id")
+        .selectExpr(
+            "loaded_version_id",
+            "study_id",
+            *STUDY,
+            "study_version_id AS newest_version_id",
+            """CASE WHEN currently_loaded THEN 'loaded_too'
+                    WHEN NOT loads_successfully THEN 'import_failed'
+                    WHEN available IS NOT TRUE THEN 'study_unavailable'
+                    WHEN passes_validation IS NULL THEN 'awaiting_validation'
+                    ELSE 'awaiting_import' END AS newest_state""",
+        )
+    )
+
+
 def version_diff(versions: DataFrame, version_files: DataFrame) -> DataFrame:
     """The paths that each version added, removed or changed against the one before it."""
     ids = versions.selectExpr("study_id", "id AS study_version_id")
@@ -38,17 +59,21 @@ def version_diff(versions: DataFrame, version_files: DataFrame) -> DataFrame:
 
 
 def diff_pairs(pairs: DataFrame, version_files: DataFrame) -> DataFrame:
-    """The paths that differ for any given (``previous_version_id``, ``study_version_id``) rows."""
+    """The paths that differ for any given (``previous_version_id``, ``study_version_id``) rows.
 
-    def side(version_id: str, file_id: str) -> DataFrame:
-        held = version_files.selectExpr(
-            f"study_version_id AS {version_id}", "file_path", f"file_id AS {file_id}"
-        )
-        return skew_join(held, pairs, version_id)
-
-    old, new = side("previous_version_id", "old_file_id"), side("study_version_id", "new_file_id")
+    The file lists are read once: each row goes to the pairs that have its version on either side.
+    """
+    sides = pairs.selectExpr(
+        "*", "stack(2, previous_version_id, false, study_version_id, true) AS (side_id, is_new)"
+    )
+    held = version_files.selectExpr("study_version_id AS side_id", "file_path", "file_id")
     return (
-        old.join(new, [*pairs.columns, "file_path"], "full")
+        skew_join(held, sides, "side_id")
+        .groupBy(*pairs.columns, "file_path")
+        .agg(
+            F.expr("max(file_id) FILTER (WHERE NOT is_new) AS old_file_id"),
+            F.expr("max(file_id) FILTER (WHERE is_new) AS new_file_id"),
+        )
         .where("old_file_id IS DISTINCT FROM new_file_id")
         .select("*", change_kind("old_file_id", "new_file_id"))
     )
@@ -102,9 +127,8 @@ def loaded_drift(
     on_share = skew_join(entries, loaded, STUDY).selectExpr(
         "study_id", "file_path", "content_hash AS listed_hash", "entry_seq"
     )
-    in_portal = with_file(
-        skew_join(version_files, loaded, "study_version_id"), files
-    ).select("study_id", "file_path", "file_id", "content_hash")
+    held = skew_join(version_files, loaded, "study_version_id")
+    in_portal = with_file(held, files).select("study_id", "file_path", "file_id", "content_hash")
     paths = (
         on_share.unionByName(in_portal, allowMissingColumns=True)
         .where(~is_access_path("file_path"))

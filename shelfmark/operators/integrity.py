@@ -3,8 +3,9 @@
 Each check takes a mapping from table to rows and skips the rules of tables that aren't in it.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,77 +19,95 @@ from shelfmark.schemas import (
     STUDIES,
     VERSION_FILES,
     VERSIONS,
-    VIOLATIONS,
     Table,
 )
 
 Rows = Mapping[Table, DataFrame]
-Keys = Iterable[tuple[Table, str]]
+
+
+class Rule(NamedTuple):
+    """Columns of a table that are unique together or, given a ``parent``, hold one of its ids."""
+
+    table: Table
+    columns: tuple[str, ...]
+    parent: Table | None = None
+
+    @property
+    def kind(self) -> str:
+        return "foreign_key" if self.parent else "unique"
+
+    @property
+    def key_columns(self) -> str:
+        return ",".join(self.columns)
+
 
 # Keys that no committed change may break.
 ENFORCED_KEYS = (
-    (FILES, "id"),
-    (FILES, "content_hash"),
-    (STUDIES, "id"),
-    (STUDIES, "org_id,study_name"),
-    (VERSIONS, "id"),
-    (VERSIONS, "study_id,aggregate_hash"),
-    (VERSION_FILES, "study_version_id,file_path"),
-    (ACCESS_LOG, "id"),
-    (ACCESS_LOG, "study_id,file_id"),
-    (OUTCOMES, "kind,id"),
+    Rule(FILES, ("id",)),
+    Rule(FILES, ("content_hash",)),
+    Rule(STUDIES, ("id",)),
+    Rule(STUDIES, ("org_id", "study_name")),
+    Rule(VERSIONS, ("id",)),
+    Rule(VERSIONS, ("study_id", "aggregate_hash")),
+    Rule(VERSION_FILES, ("study_version_id", "file_path")),
+    Rule(ACCESS_LOG, ("id",)),
+    Rule(ACCESS_LOG, ("study_id", "file_id")),
+    Rule(OUTCOMES, ("kind", "id")),
 )
 
 # Keys worth reporting that may legitimately repeat: one body can lie at two paths of a version,
 # and other programs write to the portal's grants.
-ADVISORY_KEYS = ((VERSION_FILES, "study_version_id,file_id"), (GRANTS, "email,authority"))
+ADVISORY_KEYS = (
+    Rule(VERSION_FILES, ("study_version_id", "file_id")),
+    Rule(GRANTS, ("email", "authority")),
+)
 
-# Child table, its column, and the table whose ``id`` the column holds.
 FOREIGN_KEYS = (
-    (VERSIONS, "study_id", STUDIES),
-    (ACCESS_LOG, "study_id", STUDIES),
-    (VERSION_FILES, "study_version_id", VERSIONS),
-    (OUTCOMES, "study_version_id", VERSIONS),
-    (VERSION_FILES, "file_id", FILES),
-    (ACCESS_LOG, "file_id", FILES),
+    Rule(VERSIONS, ("study_id",), parent=STUDIES),
+    Rule(ACCESS_LOG, ("study_id",), parent=STUDIES),
+    Rule(VERSION_FILES, ("study_version_id",), parent=VERSIONS),
+    Rule(OUTCOMES, ("study_version_id",), parent=VERSIONS),
+    Rule(VERSION_FILES, ("file_id",), parent=FILES),
+    Rule(ACCESS_LOG, ("file_id",), parent=FILES),
 )
 
-# One value of one key of one table, in a form that all keys share.
-LOOKUP = ["key_name", "value_1", "value_2"]
 
-
-def unique_violations(tables: Rows, keys: Keys = ENFORCED_KEYS + ADVISORY_KEYS) -> DataFrame:
+def unique_violations(tables: Rows) -> DataFrame:
     """The key values that more than one row holds."""
-    return _union(
-        _count_by(tables[table], key)
-        .where("row_count > 1")
-        .selectExpr(f"'{table.name}'", f"'{key}'", *_as_text(key), "row_count")
-        .toDF("table_name", "key_columns", "value_1", "value_2", "row_count")
-        for table, key in keys
-        if table in tables
+    keys = [key for key in ENFORCED_KEYS + ADVISORY_KEYS if key.table in tables]
+    return _union(_repeated_values(key, tables[key.table]) for key in keys)
+
+
+def _repeated_values(key: Rule, rows: DataFrame) -> DataFrame:
+    repeated = _count_by(rows, key.columns).where("row_count > 1")
+    first, second = _value(key.columns)
+    return repeated.selectExpr(
+        f"'{key.table.name}' AS table_name",
+        f"'{key.key_columns}' AS key_columns",
+        f"{first} AS value_1",
+        f"{second} AS value_2",
+        "row_count",
     )
 
 
-def fk_violations(children: Rows, parents: Rows) -> DataFrame:
-    """The ids that rows of ``children`` hold and ``parents`` lack."""
-    held = _union(
-        children[child].selectExpr(
-            f"'{child.name}' AS child_table",
-            f"'{column}' AS child_column",
-            f"'{parent.name}' AS parent",
-            f"{column} AS id",
+def fk_violations(tables: Rows) -> DataFrame:
+    """The ids that rows point to but their parent table lacks."""
+    keys = [key for key in FOREIGN_KEYS if key.table in tables and key.parent in tables]
+    pointers = _union(
+        tables[key.table].select(
+            F.lit(key.table.name).alias("child_table"),
+            F.lit(key.key_columns).alias("child_column"),
+            F.lit(key.parent.name).alias("parent"),
+            F.col(key.key_columns).alias("id"),
         )
-        for child, column, parent in FOREIGN_KEYS
-        if child in children
+        for key in keys
     )
     present = _union(
-        parents[parent].selectExpr(f"'{parent.name}' AS parent", "id")
-        for parent in dict.fromkeys(
-            parent for child, _, parent in FOREIGN_KEYS if child in children
-        )
+        tables[parent].select(F.lit(parent.name).alias("parent"), "id")
+        for parent in dict.fromkeys(key.parent for key in keys)
     )
     return (
-        _count_by(held, ",".join(held.columns))
+        _count_by(pointers, pointers.columns)
         .join(present, ["parent", "id"], "left_anti")
         .selectExpr("child_table", "child_column", "id AS missing_id", "row_count")
     )
@@ -96,82 +115,103 @@ def fk_violations(children: Rows, parents: Rows) -> DataFrame:
 
 def null_violations(tables: Rows) -> DataFrame:
     """The required columns that hold nulls, and in how many rows."""
-    nulls = []
-    for table, rows in tables.items():
-        names = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in table.required)
-        faulty = rows.where(" OR ".join(f"{name} IS NULL" for name in table.required))
-        nulls.append(
-            faulty.selectExpr(
-                f"'{table.name}' AS table_name",
-                f"explode(array_compact(array({names}))) AS column_name",
-            )
-        )
-    return _count_by(_union(nulls), "table_name,column_name")
+    nulls = _union(_null_cells(table, rows) for table, rows in tables.items())
+    return _count_by(nulls, nulls.columns)
+
+
+def _null_cells(table: Table, rows: DataFrame) -> DataFrame:
+    """The filter reaches the scan, where Parquet's null counts let it skip a clean table."""
+    names = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in table.required)
+    return rows.where(" OR ".join(f"{name} IS NULL" for name in table.required)).selectExpr(
+        f"'{table.name}' AS table_name", f"explode(array_compact(array({names}))) AS column_name"
+    )
 
 
-def new_row_violations(added: Rows, state: Rows) -> DataFrame:
-    """Every enforced rule that ``added`` rows break in ``state``, which already contains them.
+def new_row_violations(added: Rows, earlier: Rows) -> DataFrame:
+    """Every enforced rule that the ``added`` rows would break on top of the ``earlier`` ones.
 
-    Faults among old rows alone are left out, or one bad row would block all later work.
+    Faults among earlier rows alone are left out, or one bad row would block all later work.
     """
-    claims = _union(_claims(table, rows) for table, rows in added.items())
-    claims = _count_by(claims, ",".join(claims.columns))
-    needed = {(table, key) for table, key in ENFORCED_KEYS if table in added}
-    needed |= {(parent, "id") for child, _, parent in FOREIGN_KEYS if child in added}
-    values = _union(
-        _stack(rows, [_key_value(table, key) for key in keys], LOOKUP)
-        for table, rows in state.items()
-        if (keys := sorted(key for owner, key in needed if owner is table))
-    )
-    holders = prefilter(values, claims, LOOKUP).groupBy(*LOOKUP).count()
-    return (
-        claims.join(holders, LOOKUP, "left")
-        .where("if(rule = 'unique', count > 1, count IS NULL)")
-        .withColumn("row_count", F.coalesce("count", "row_count"))
-        .select(*VIOLATIONS.columns)
+    nulls = null_violations(added).selectExpr(
+        "'required' AS rule",
+        "table_name",
+        "column_name AS key_columns",
+        "'' AS value_1",
+        "'' AS value_2",
+        "row_count",
     )
+    return nulls.unionByName(_broken_keys(added, earlier))
 
 
-def _claims(table: Table, rows: DataFrame) -> DataFrame:
-    """What each row asserts: that it alone has its keys, and that its parents exist.
+def _broken_keys(added: Rows, earlier: Rows) -> DataFrame:
+    """Check all unique and foreign keys in one aggregate.
 
-    A null in a required column becomes a claim that nothing can satisfy.
+    A new row *claims* values: that it alone holds its keys, and that a parent holds each id it
+    points to. Earlier rows only enter the shuffle if they may hold a claimed value.
     """
-    rules = [
-        ("unique", key, _key_value(table, key)) for owner, key in ENFORCED_KEYS if owner is table
-    ]
-    rules += [
-        ("foreign_key", column, _key_value(parent, "id", column))
-        for child, column, parent in FOREIGN_KEYS
-        if child is table
-    ]
-    claims = [f"'{rule}', '{columns}', {value}" for rule, columns, value in rules]
-    claims += [
-        f"if({name} IS NULL, 'required', NULL), '{name}', '', '', ''" for name in table.required
-    ]
+    rules = [rule for rule in ENFORCED_KEYS + FOREIGN_KEYS if rule.table in added]
+    rule_no, value = F.col("rule_no"), ["rule_no", "value_1", "value_2"]
+    mentions = _mentions(rules, added, are_new=True)
+    about_earlier = [n for n, rule in enumerate(rules) if (rule.parent or rule.table) in earlier]
+    if about_earlier:
+        claimed = mentions.where("claims").where(rule_no.isin(about_earlier))
+        old = _mentions(rules, earlier, are_new=False)
+        mentions = mentions.unionByName(prefilter(old, claimed, value))
+
+    description = {
+        "rule": F.lit([rule.kind for rule in rules])[rule_no],
+        "table_name": F.lit([rule.table.name for rule in rules])[rule_no],
+        "key_columns": F.lit([rule.key_columns for rule in rules])[rule_no],
+    }
     return (
-        _stack(rows, claims, ["rule", "key_columns", *LOOKUP])
-        .where("rule IS NOT NULL AND value_1 IS NOT NULL")
-        .selectExpr(f"'{table.name}' AS table_name", "*")
+        mentions.groupBy(*value)
+        .agg(F.expr("count_if(holds) AS holders"), F.expr("count_if(claims) AS claimants"))
+        .where("claimants > 0 AND holders != 1 AND value_1 IS NOT NULL")
+        .withColumns(description)
+        .where("rule = 'unique' OR holders = 0")
+        .withColumn("row_count", F.greatest("holders", "claimants"))
+        .drop("rule_no", "holders", "claimants")
     )
 
 
+def _mentions(rules: Sequence[Rule], tables: Rows, are_new: bool) -> DataFrame:
+    """One row for each value that a row ``holds`` or ``claims`` under a rule, in a single scan."""
+    parts = []
+    for table, rows in tables.items():
+        mentions = []
+        for rule_no, rule in enumerate(rules):
+            if rule.parent is table:
+                mentions.append((rule_no, *_value(["id"]), True, False))
+            elif rule.table is table and not rule.parent:
+                mentions.append((rule_no, *_value(rule.columns), True, are_new))
+            elif rule.table is table and are_new:
+                mentions.append((rule_no, *_value(rule.columns), False, True))
+        if mentions:
+            cells = ", ".join(str(cell) for mention in mentions for cell in mention)
+            stacked = rows.selectExpr(f"stack({len(mentions)}, {cells})")
+            parts.append(stacked.toDF("rule_no", "value_1", "value_2", "holds", "claims"))
+    return _union(parts)
+
+
 def column_profile(tables: Rows) -> DataFrame:
     """Rows, nulls and exact distinct values of every column, from one pass over each table."""
-    profiles = []
-    for table, rows in tables.items():
-        columns = ", ".join(
-            f"""named_struct(
-                    'column_name', '{name}',
-                    'row_count', count(*),
-                    'null_count', count_if({name} IS NULL),
-                    'distinct_count', count(DISTINCT {name}),
-                    'required', {name in table.required})"""
-            for name in table.columns
+    profiles = _union(_profile(table, rows) for table, rows in tables.items())
+    return profiles.selectExpr("*", "required AND null_count > 0 AS violated")
+
+
+def _profile(table: Table, rows: DataFrame) -> DataFrame:
+    per_column = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(name)).alias("null_count"),
+            F.count_distinct(name).alias("distinct_count"),
+            F.lit(name in table.required).alias("required"),
         )
-        counted = rows.selectExpr(f"array({columns}) AS profile")
-        profiles.append(counted.selectExpr(f"'{table.name}' AS table_name", "inline(profile)"))
-    return _union(profiles).selectExpr("*", "required AND null_count > 0 AS violated")
+        for name in table.columns
+    ]
+    counted = rows.agg(F.array(per_column).alias("profile"))
+    return counted.select(F.lit(table.name).alias("table_name"), F.inline("profile"))
 
 
 def column_values(rows: DataFrame, column: str) -> DataFrame:
@@ -185,33 +225,24 @@ def highest_ids(tables: Rows) -> dict[str, int]:
     Dangling foreign keys count as use, or a new row could inherit the children of a lost one.
     """
     uses = [(table, "id", table.name) for table in (FILES, STUDIES, VERSIONS, ACCESS_LOG)]
-    uses += [(child, column, parent.name) for child, column, parent in FOREIGN_KEYS]
+    uses += [(key.table, key.key_columns, key.parent.name) for key in FOREIGN_KEYS]
     uses.append((STUDIES, "org_id", "orgs"))
     ids = _union(
-        _stack(rows, held, ["kind", "id"])
+        rows.selectExpr([f"{column} AS {kind}" for user, column, kind in uses if user is table])
         for table, rows in tables.items()
-        if (held := [f"'{kind}', {column}" for owner, column, kind in uses if owner is table])
     )
-    highest = dict(ids.groupBy("kind").max("id").collect())  # One row per kind of id.
-    return {kind: highest.get(kind, 0) for _, _, kind in uses}
-
-
-def _count_by(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(*key.split(",")).agg(F.expr("count(*) AS row_count"))
-
-
-def _as_text(key: str) -> list[str]:
-    """SQL for the two text values of a key. A key of one column has an empty second."""
-    return [*(f"string({column})" for column in key.split(",")), "''"][:2]
+    highest = dict(zip(ids.columns, ids.groupBy().max().first()))
+    return {kind: highest.get(kind) or 0 for _, _, kind in uses}
 
 
-def _key_value(table: Table, key: str, read_from: str | None = None) -> str:
-    return ", ".join([f"'{table.name}.{key}'", *_as_text(read_from or key)])
+def _count_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.expr("count(*) AS row_count"))
 
 
-def _stack(rows: DataFrame, tuples: list[str], names: list[str]) -> DataFrame:
-    """One output row per input row and SQL tuple, from a single scan."""
-    return rows.selectExpr(f"stack({len(tuples)}, {', '.join(tuples)}) AS ({', '.join(names)})")
+def _value(columns: Sequence[str]) -> tuple[str, str]:
+    """SQL for a key's value as two texts. A key of one column has an empty second."""
+    first, *rest = (f"string({column})" for column in columns)
+    return first, rest[0] if rest else "''"
 
 
 def _union(parts: Iterable[DataFrame]) -> DataFrame:

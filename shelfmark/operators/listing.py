@@ -9,10 +9,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.distributed.joins import skew_join
+from shelfmark.distributed.joins import prefilter, skew_join
 from shelfmark.distributed.ordering import number_rows
 from shelfmark.functions.labels import change_kind
 from shelfmark.functions.paths import is_share_path, share_path_parts
+from shelfmark.workspace import materialize
 
 STUDY = ["org_name", "study_name"]
 PLACE = [*STUDY, "file_path"]
@@ -22,22 +23,14 @@ SKETCH_BITS = 15
 QUANTILE_ACCURACY = 2000
 
 
-def newest_poll(listing: DataFrame) -> DataFrame:
-    """The entries of the latest poll.
-
-    Its time is looked up first, so that the filter reaches the scan and older polls are skipped.
-    """
-    return poll_at(listing, newest_poll_time(listing))
-
-
 def newest_poll_time(listing: DataFrame) -> int:
     """The time of the latest poll in microseconds since the epoch; 0 if there is none."""
     return listing.selectExpr("unix_micros(max(polled_at))").first()[0] or 0
 
 
 def poll_at(listing: DataFrame, micros: int) -> DataFrame:
-    """The entries of the poll taken at the given microsecond since the epoch."""
-    return listing.where(f"polled_at = timestamp_micros({micros})")
+    """The entries of the poll taken at the given microsecond. The scan skips all other polls."""
+    return listing.where(F.col("polled_at") == F.timestamp_micros(F.lit(micros)))
 
 
 def in_allowed_orgs(listing: DataFrame, allowed_orgs: Collection[str] | None) -> DataFrame:
@@ -53,70 +46,67 @@ def file_entries(listing: DataFrame) -> DataFrame:
     return usable.where(is_share_path("path_display")).withColumns(share_path_parts("path_display"))
 
 
-def listed_files(poll: DataFrame) -> DataFrame:
-    """One row per org, study, path and hash of a poll, as its last entry describes it.
-
-    ``first_seq`` is the position of its first entry, which decides the order of new ids.
-    """
-    # The displayed path is rebuilt from its parts and its length instead of being shuffled too.
-    return (
-        file_entries(poll)
-        .groupBy(*PLACE, "content_hash")
-        .agg(
-            F.expr("max(entry_seq) AS entry_seq"),
-            F.expr("max_by(server_modified, entry_seq) AS server_modified"),
-            F.expr("max_by(size_bytes, entry_seq) AS size_bytes"),
-            F.expr("min(entry_seq) AS first_seq"),
-            F.expr("max_by(length(path_display), entry_seq) AS path_length"),
-        )
-        .selectExpr(
-            "* EXCEPT (path_length)",
-            f"left(concat_ws('/', '', {', '.join(PLACE)}), path_length) AS path_display",
-        )
+def listed_files(entries: DataFrame) -> DataFrame:
+    """One row per org, study, path and hash among a poll's file entries, as the last one has it."""
+    return entries.groupBy(*PLACE, "content_hash").agg(
+        F.expr("max(entry_seq) AS entry_seq"),
+        F.expr("max_by(server_modified, entry_seq) AS server_modified"),
+        F.expr("max_by(size_bytes, entry_seq) AS size_bytes"),
     )
 
 
-def listed_studies(listed: DataFrame) -> DataFrame:
-    """The distinct studies among listed files."""
-    return listed.select(*STUDY).distinct()
-
-
-def listed_hashes(listed: DataFrame) -> DataFrame:
-    """One row per hash among file entries or listed files, with the path it was listed at last."""
-    first = "first_seq" if "first_seq" in listed.columns else "entry_seq"
-    return listed.groupBy("content_hash").agg(
-        F.expr("max_by(path_display, entry_seq) AS remote_path"),
-        F.expr(f"min({first}) AS first_seq"),
-    )
+def listed_studies(entries: DataFrame) -> DataFrame:
+    """The distinct studies among file entries."""
+    return entries.select(*STUDY).distinct()
 
 
-def contested_paths(listed: DataFrame) -> DataFrame:
-    """The paths that have two hashes among the listed files of a poll."""
-    return listed.groupBy(*PLACE).count().where("count > 1").drop("count")
+def listed_hashes(entries: DataFrame) -> DataFrame:
+    """One row per hash among file entries, with the ``remote_path`` it was listed at last."""
+    last_path = F.expr("max_by(path_display, entry_seq) AS remote_path")
+    return entries.groupBy("content_hash").agg(last_path)
 
 
-def rejected_entries(listing: DataFrame, contested: DataFrame | None = None) -> DataFrame:
+def rejected_entries(listing: DataFrame) -> DataFrame:
     """File entries that can't be catalogued: ``bad_path``, ``no_hash`` or ``path_conflict``.
 
     A conflict is a path that one poll lists with two hashes, because it changed during the poll.
-    For a single poll whose ``contested_paths`` are known, passing them saves a shuffle.
     """
-    shown = ["entry_seq", "polled_at", "path_display"]
-    fault = F.when(~is_share_path("path_display"), "bad_path").when(
-        F.isnull("content_hash"), "no_hash"
+    suspects = materialize(_suspect_entries(listing))
+    entries = file_entries(suspects)
+    place = ["polled_at", *PLACE]
+    contested = (
+        entries.groupBy(*place)
+        .agg(F.expr("min(content_hash) != max(content_hash) AS contested"))
+        .where("contested")
     )
-    malformed = listing.where("entry_type = 'file'").select(*shown, fault.alias("reason"))
+    shown = ["entry_seq", "polled_at", "path_display"]
+    conflicts = skew_join(entries, contested, place).selectExpr(*shown, "'path_conflict' AS reason")
+    malformed = suspects.where("reason IS NOT NULL").select(*shown, "reason")
+    return malformed.unionByName(conflicts).distinct()
 
-    entries = file_entries(listing)
-    if contested is None:
-        hashes = entries.groupBy("polled_at", *PLACE).agg(
-            F.expr("min(content_hash) != max(content_hash) AS differ")
-        )
-        contested = hashes.where("differ").drop("differ")
-    conflicting = skew_join(entries, contested, contested.columns).selectExpr(
-        *shown, "'path_conflict' AS reason"
+
+def _suspect_entries(listing: DataFrame) -> DataFrame:
+    """Every file entry that is malformed, with its ``reason``, or shares its path with another.
+
+    Nearly all entries are neither, and are ruled out by shuffling only a hash of their path.
+    """
+    reason = F.when(~is_share_path("path_display"), "bad_path")
+    files = listing.where("entry_type = 'file'").select(
+        "entry_seq",
+        "polled_at",
+        "entry_type",
+        "path_display",
+        "content_hash",
+        reason.when(F.isnull("content_hash"), "no_hash").alias("reason"),
+        # "/org/study" and "/org/study/" are the same place.
+        F.expr("xxhash64(polled_at, trim(TRAILING '/' FROM path_display)) AS path_hash"),
+    )
+    suspect_paths = (
+        files.groupBy("path_hash")
+        .agg(F.expr("count(reason) > 0 OR min(entry_seq) != max(entry_seq) AS suspect"))
+        .where("suspect")
     )
-    return malformed.where("reason IS NOT NULL").unionByName(conflicting).distinct()
+    return prefilter(files, suspect_paths, ["path_hash"]).drop("path_hash")
 
 
 def poll_changes(listing: DataFrame) -> DataFrame:
@@ -150,16 +140,12 @@ def poll_changes(listing: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_content(poll: DataFrame) -> DataFrame:
-    """Hashes that lie at several paths, and the bytes saved by storing each once."""
-    per_study = (
-        file_entries(poll)
-        .groupBy("content_hash", *STUDY)
-        .agg(
-            F.expr("count(DISTINCT file_path) AS paths"),
-            F.expr("min(path_display) AS first_path"),
-            F.expr("max(size_bytes) AS size_bytes"),
-        )
+def duplicate_content(entries: DataFrame) -> DataFrame:
+    """Hashes at several paths among a poll's file entries, and the bytes that one copy saves."""
+    per_study = entries.groupBy("content_hash", *STUDY).agg(
+        F.expr("count(DISTINCT file_path) AS paths"),
+        F.expr("min(path_display) AS first_path"),
+        F.expr("max(size_bytes) AS size_bytes"),
     )
     return (
         per_study.groupBy("content_hash")

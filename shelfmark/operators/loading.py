@@ -20,7 +20,7 @@ from shelfmark.workspace import materialize
 
 def of_kind(outcomes: DataFrame, kind: str) -> DataFrame:
     """The outcomes of one tool."""
-    return outcomes.where(f"kind = '{kind}'")
+    return outcomes.where(F.col("kind") == kind)
 
 
 def latest_results(outcomes: DataFrame, kind: str) -> DataFrame:
@@ -69,9 +69,7 @@ def import_candidates(
     if require_pass:
         eligible = eligible.where("passes_validation")
     validated = of_kind(outcomes, VALIDATION).selectExpr("study_version_id AS id").distinct()
-    return with_study(
-        eligible.join(validated, "id"), studies.where("available"), "left_semi"
-    )
+    return with_study(eligible.join(validated, "id"), studies.where("available"), "left_semi")
 
 
 def needing_import(candidates: DataFrame) -> DataFrame:
@@ -167,6 +165,19 @@ def import_changes(versions: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def load_changes(versions: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The version rows that change if each chosen version becomes its study's only loaded one.
+
+    ``chosen`` has one ``study_version_id`` per ``study_id``. Siblings lose a null flag too.
+    """
+    return (
+        skew_join(versions, chosen.select("study_id", "study_version_id"), "study_id")
+        .where("currently_loaded IS DISTINCT FROM (id = study_version_id)")
+        .withColumn("currently_loaded", F.expr("id = study_version_id"))
+        .select(*versions.columns)
+    )
+
+
 def unload_changes(versions: DataFrame, study_ids: DataFrame) -> DataFrame:
     """The loaded versions of the given studies, marked as not loaded."""
     studies = study_ids.select("study_id").distinct()
@@ -183,7 +194,7 @@ def staging_manifest(
 ) -> DataFrame:
     """The links that rebuild the folders of the versions in one or both queues from the store."""
     queues = [
-        queue.selectExpr("study_version_id", f"'{kind}' AS kind")
+        queue.select("study_version_id", F.lit(kind).alias("kind"))
         for kind, queue in ((VALIDATION, for_validation), (IMPORT, for_import))
         if queue is not None
     ]
@@ -191,8 +202,8 @@ def staging_manifest(
         reduce(DataFrame.union, queues)
         .groupBy("study_version_id")
         .agg(
-            F.expr(f"bool_or(kind = '{VALIDATION}') AS for_validation"),
-            F.expr(f"bool_or(kind = '{IMPORT}') AS for_import"),
+            F.bool_or(F.col("kind") == VALIDATION).alias("for_validation"),
+            F.bool_or(F.col("kind") == IMPORT).alias("for_import"),
         )
     )
     return with_file(skew_join(version_files, staged, "study_version_id"), files).select(

@@ -11,16 +11,12 @@ from shelfmark.distributed.joins import skew_join
 from shelfmark.operators.listing import STUDY
 
 
-def files_by_hash(files: DataFrame) -> DataFrame:
-    """One ``file_id`` and ``stored_path`` per hash. Should a hash repeat, its oldest row counts."""
-    return files.groupBy("content_hash").agg(
+def with_file_by_hash(requests: DataFrame, files: DataFrame, how: str = "left") -> DataFrame:
+    """Add ``file_id`` and ``stored_path`` to rows with a ``content_hash``, from its oldest file."""
+    by_hash = files.groupBy("content_hash").agg(
         F.expr("min(id) AS file_id"), F.expr("min_by(stored_path, id) AS stored_path")
     )
-
-
-def with_file_by_hash(requests: DataFrame, files: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``file_id`` and ``stored_path`` to rows with a ``content_hash``."""
-    return skew_join(requests, files_by_hash(files), "content_hash", how)
+    return skew_join(requests, by_hash, "content_hash", how)
 
 
 def with_file(requests: DataFrame, files: DataFrame, how: str = "left") -> DataFrame:
@@ -28,6 +24,12 @@ def with_file(requests: DataFrame, files: DataFrame, how: str = "left") -> DataF
     return skew_join(requests, files.withColumnRenamed("id", "file_id"), "file_id", how)
 
 
+def stored_paths(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Each distinct, catalogued ``file_id`` of the requests with its ``stored_path``."""
+    paths = files.selectExpr("id AS file_id", "stored_path")
+    return paths.join(requests.select("file_id").distinct(), "file_id")
+
+
 def with_study_by_name(requests: DataFrame, studies: DataFrame, how: str = "left") -> DataFrame:
     """Add ``study_id`` to rows with an ``org_name`` and a ``study_name``."""
     ids = studies.groupBy(*STUDY).agg(F.expr("min(id) AS study_id"))

@@ -58,7 +58,5 @@ def identifier_conflicts(
     )
     shown = ["study_id", *STUDY, "identifier", "authority"]
     claims = materialize(with_authority(newest, meta_files, prefix).select(*shown))
-    contested = claims.groupBy("authority").agg(F.expr("count(*) AS claimants")).where(
-        "claimants > 1"
-    )
-    return skew_join(claims, contested, "authority").select(*shown, "claimants")
+    counts = claims.groupBy("authority").agg(F.expr("count(*) AS claimants"))
+    return skew_join(claims, counts.where("claimants > 1"), "authority").select(*shown, "claimants")

@@ -31,7 +31,7 @@ def reconcile_studies(
     """
     known = studies.selectExpr("id AS known_id", "org_id", *STUDY, "available AS was_available")
     both = known.join(listed.selectExpr(*STUDY, "true AS listed"), STUDY, "full")
-    listed_orgs = listed.selectExpr("org_name", "true AS org_listed").distinct()
+    listed_orgs = listed.groupBy("org_name").agg(F.expr("count(*) > 0 AS org_listed"))
     vanished = "false" if retire_vanished_orgs else "was_available"
     return (
         skew_join(both, listed_orgs, "org_name", "left")

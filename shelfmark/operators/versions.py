@@ -3,25 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.distributed.digests import sorted_text_digest
 from shelfmark.distributed.joins import skew_join
-from shelfmark.functions.paths import is_access_path
-from shelfmark.operators.listing import PLACE, STUDY
-from shelfmark.operators.lookups import with_file, with_study, with_version_by_hash
-from shelfmark.workspace import materialize
-
-
-def _fingerprints(files: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """SHA-256 over each group's sorted ``path + hash`` strings, access files left out."""
-    entry = F.when(~is_access_path("file_path"), F.concat("file_path", "content_hash"))
-    return sorted_text_digest(files, keys, entry).selectExpr(
-        *keys, f"digest AS {name}", "texts AS versioned_files"
-    )
-
-
-def study_fingerprints(listed: DataFrame) -> DataFrame:
-    """The ``aggregate_hash`` of each study among listed files, which are read twice."""
-    return _fingerprints(listed, STUDY, "aggregate_hash")
+from shelfmark.operators.listing import STUDY
+from shelfmark.operators.lookups import with_study, with_study_by_name, with_version_by_hash
 
 
 def newest_versions(versions: DataFrame, *columns: str) -> DataFrame:
@@ -44,24 +28,15 @@ def loaded_studies(studies: DataFrame, versions: DataFrame) -> DataFrame:
     return studies.withColumnRenamed("id", "study_id").join(active, "study_id")
 
 
-def resolve_versions(
-    fingerprints: DataFrame, contested: DataFrame, studies: DataFrame, versions: DataFrame
-) -> DataFrame:
+def resolve_versions(fingerprints: DataFrame, studies: DataFrame, versions: DataFrame) -> DataFrame:
     """Whether each listed study's content is ``current``, ``reverted``, in ``conflict`` or ``new``.
 
     Only new content calls for a version; content that returns finds the version it had. A study
-    with one of the ``contested`` paths is in conflict, since its content is in doubt.
+    that lists one path with two hashes is in conflict, since its content is in doubt.
     """
-    newest = newest_versions(versions).selectExpr("study_id AS id", "study_version_id AS newest_id")
-    known = (
-        studies.join(newest, "id", "left")
-        .groupBy(*STUDY)
-        .agg(F.expr("min(id) AS study_id"), F.expr("min_by(newest_id, id) AS newest_id"))
-    )
-    named = fingerprints.join(known, STUDY, "left").join(
-        contested.selectExpr(*STUDY, "true AS conflicting").distinct(), STUDY, "left"
-    )
-    return with_version_by_hash(named, versions).selectExpr(
+    found = with_version_by_hash(with_study_by_name(fingerprints, studies), versions)
+    newest = newest_versions(versions).selectExpr("study_id", "study_version_id AS newest_id")
+    return skew_join(found, newest, "study_id", "left").selectExpr(
         *STUDY,
         "aggregate_hash",
         "study_id",
@@ -73,10 +48,13 @@ def resolve_versions(
     )
 
 
-def files_of_new_versions(listed: DataFrame, new_versions: DataFrame) -> DataFrame:
-    """Every listed file of the studies in ``new_versions``, access files included."""
-    paths = listed.selectExpr(*PLACE, "content_hash", "server_modified AS file_modified_date")
-    return skew_join(paths, new_versions, STUDY)
+def files_of_new_versions(entries: DataFrame, new_versions: DataFrame) -> DataFrame:
+    """One row per listed path and hash of the studies in ``new_versions``, access files too."""
+    return (
+        skew_join(entries, new_versions, STUDY)
+        .groupBy(*new_versions.columns, "file_path", "content_hash")
+        .agg(F.expr("max_by(server_modified, entry_seq) AS file_modified_date"))
+    )
 
 
 def study_summary(
@@ -122,31 +100,3 @@ def version_contents(
     return named.join(totals, "study_version_id", "left").fillna(
         0, ["file_count", "missing_files", "total_bytes"]
     )
-
-
-def audit_fingerprints(
-    versions: DataFrame, version_files: DataFrame, files: DataFrame
-) -> DataFrame:
-    """Recompute each version's fingerprint: ``ok``, ``mismatch`` or ``unverifiable``."""
-    versioned = version_files.where(~is_access_path("file_path"))
-    hashed = materialize(
-        with_file(versioned, files).select("study_version_id", "file_path", "content_hash")
-    )
-    counts = hashed.groupBy("study_version_id").agg(
-        F.expr("count(*) AS file_count"), F.expr("bool_or(content_hash IS NULL) AS dangling")
-    )
-    digests = _fingerprints(hashed, ["study_version_id"], "digest")
-    return (
-        versions.selectExpr("id AS study_version_id", "aggregate_hash")
-        .join(counts, "study_version_id", "left")
-        .join(digests, "study_version_id", "left")
-        .selectExpr("*", "if(dangling, NULL, coalesce(digest, sha2('', 256))) AS recomputed_hash")
-        .selectExpr(
-            "study_version_id",
-            "coalesce(file_count, 0) AS versioned_files",
-            "recomputed_hash",
-            """CASE WHEN dangling THEN 'unverifiable'
-                    WHEN recomputed_hash = aggregate_hash THEN 'ok'
-                    ELSE 'mismatch' END AS status""",
-        )
-    )

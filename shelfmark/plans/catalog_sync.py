@@ -15,12 +15,13 @@ from shelfmark.distributed.ordering import number_rows
 from shelfmark.errors import IntegrityError
 from shelfmark.operators.access import judge_listed_access
 from shelfmark.operators.content import fetch_plan, file_changes
+from shelfmark.operators.fingerprints import study_fingerprints
 from shelfmark.operators.integrity import highest_ids, new_row_violations
-from shelfmark.operators.listing import STUDY, listed_hashes, listed_studies, rejected_entries
+from shelfmark.operators.listing import STUDY, listed_studies, rejected_entries
 from shelfmark.operators.lookups import with_study, with_version
 from shelfmark.operators.studies import reconcile_studies, study_changes
 from shelfmark.operators.versions import files_of_new_versions, resolve_versions
-from shelfmark.plans.inputs import Content, Poll
+from shelfmark.plans.poll import Poll
 from shelfmark.plans.publish import publish_dashboards
 from shelfmark.plans.site import Site
 from shelfmark.schemas import (
@@ -38,6 +39,7 @@ from shelfmark.schemas import (
     VIOLATIONS,
     Table,
 )
+from shelfmark.sources.content import Content
 from shelfmark.sources.tables import Tables
 from shelfmark.workspace import in_parallel, materialize
 
@@ -71,7 +73,12 @@ def minted_versions(state: Tables) -> DataFrame:
 
 
 class CatalogDraft:
-    """The next state of the catalogue, written step by step and unseen until ``commit``."""
+    """The next state of the catalogue, written step by step and unseen until ``commit``.
+
+    Attributes:
+        before: The state that the sync started from.
+        candidate: That state with the steps so far applied.
+    """
 
     def __init__(self, site: Site, poll: Poll):
         self.site = site
@@ -80,34 +87,33 @@ class CatalogDraft:
         self.candidate = site.state.begin()
         self.before = self.candidate.base
         self._added: dict[Table, DataFrame] = {}
-        self._listed, self._last_id = in_parallel(
-            site.spark,
-            lambda: poll.files,
-            lambda: highest_ids(self.before.read_all(*CATALOG_TABLES)),
-        )
+        self._last_id = highest_ids(self.before.read_all(*CATALOG_TABLES))
 
     def merge_all(self, content: Content) -> None:
-        """Run every step, those that don't depend on each other side by side."""
-        judged, versions, _ = self._together(
-            lambda: self.merge_content(content), self.find_new_versions, self.merge_studies
+        """Run every step: first those that hand out ids, then those that link them up."""
+        new_access, new_versions, *_ = self._together(
+            lambda: self.number_new_access(self.merge_content(content)),
+            self.number_new_versions,
+            self.merge_studies,
+            self.quarantine_entries,
         )
-        self._together(lambda: self.register_access(judged), lambda: self.add_versions(versions))
+        self._together(lambda: self.add_access(new_access), lambda: self.add_versions(new_versions))
         self.candidate.marks[APPLIED_POLL] = self.poll.micros
 
+    def quarantine_entries(self) -> None:
+        """List the entries that can't be catalogued, for their owners to put right."""
+        self.candidate.replace(REJECTED_ENTRIES, rejected_entries(self.poll.entries))
+
     def merge_content(self, content: Content) -> DataFrame:
         """Plan downloads and merge the files; return the status of every listed access file."""
-        plan = self.plan_downloads(content)
-        known = self.before.studies, self.before.access_log
-        judged, _ = self._together(
-            lambda: materialize(judge_listed_access(self._listed, plan, content.bodies, *known)),
-            lambda: self.merge_files(plan),
-        )
-        return judged
+        plan, known = self.plan_downloads(content), self.before
+        judged = judge_listed_access(self.poll.files, plan, known.studies, known.access_log)
+        return self._together(lambda: materialize(judged), lambda: self.merge_files(plan))[0]
 
     def plan_downloads(self, content: Content) -> DataFrame:
         """Write and return the fetch plan."""
-        hashes = listed_hashes(self._listed)
-        plan = fetch_plan(hashes, self.before.files, content.facts, self.settings.download_dir)
+        download_dir = self.settings.download_dir
+        plan = fetch_plan(self.poll.files, self.before.files, content.facts, download_dir)
         return self.candidate.replace(FETCH_PLAN, plan)
 
     def merge_files(self, plan: DataFrame) -> None:
@@ -116,51 +122,46 @@ class CatalogDraft:
 
     def merge_studies(self) -> DataFrame:
         """Add new organisations and studies, set availability, and return the reconciliation."""
-        studies = self.before.studies
+        listed, known = listed_studies(self.poll.files), self.before.studies
         retire = self.settings.retire_vanished_orgs
-        reconciled = materialize(reconcile_studies(listed_studies(self._listed), studies, retire))
+        reconciled = materialize(reconcile_studies(listed, known, retire))
         last_ids = self._last_id[STUDIES.name], self._last_id["orgs"]
-        self._upsert(STUDIES, study_changes(reconciled, studies, *last_ids))
+        self._upsert(STUDIES, study_changes(reconciled, known, *last_ids))
         return reconciled
 
-    def register_access(self, judged: DataFrame) -> None:
-        """Log the added access files in listing order. Files and studies must be merged first."""
+    def number_new_access(self, judged: DataFrame) -> DataFrame:
+        """Give a log id to each added access file, in the order that they were listed."""
         added = judged.where("status = 'added'")
-        numbered = number_rows(added, ["first_seq"], "id", self._last_id[ACCESS_LOG.name])
-        self._append(ACCESS_LOG, self._with_new_file_ids(self._with_new_study_ids(numbered)))
+        return number_rows(added, ["first_seq"], "id", after=self._last_id[ACCESS_LOG.name])
 
-    def find_new_versions(self) -> DataFrame:
-        """Give a version id to each study whose content is new, and quarantine what is in doubt.
+    def number_new_versions(self) -> DataFrame:
+        """Give a version id to each study whose content is new, and quarantine those in conflict.
 
         A strict sync versions the conflicting studies too, so that the key check trips over them.
         """
-        poll = self.poll
-        digested = self._together(lambda: poll.fingerprints, lambda: poll.contested)
-        resolved = materialize(
-            resolve_versions(*digested, self.before.studies, self.before.versions)
-        )
-        conflicting = resolved.where("status = 'conflict'")
-        new = resolved.where("status = 'new'")
+        fingerprints, known = study_fingerprints(self.poll.files), self.before
+        resolved = materialize(resolve_versions(fingerprints, known.studies, known.versions))
+        conflicting, new = resolved.where("status = 'conflict'"), resolved.where("status = 'new'")
         if self.settings.strict:
             new = new.union(conflicting)
-        rejected = rejected_entries(poll.entries, poll.contested)
-        numbered, *_ = self._together(
-            lambda: number_rows(new, STUDY, "study_version_id", self._last_id[VERSIONS.name]),
+        return self._together(
+            lambda: number_rows(new, STUDY, "study_version_id", after=self._last_id[VERSIONS.name]),
             lambda: self.candidate.replace(CONFLICTING_STUDIES, conflicting),
-            lambda: self.candidate.replace(REJECTED_ENTRIES, rejected),
-        )
-        return numbered
+        )[0]
+
+    def add_access(self, new: DataFrame) -> None:
+        """Log the numbered access files. Files and studies must be merged first."""
+        self._append(ACCESS_LOG, self._with_new_file_ids(self._with_new_study_ids(new)))
 
     def add_versions(self, new: DataFrame) -> None:
-        """Append the new versions, untried, with their files. Files and studies must be merged."""
+        """Append the numbered versions with their files. Files and studies must be merged first."""
         untried = [f"boolean(NULL) AS {flag}" for flag in VERSION_FLAGS]
         versions = new.selectExpr("*", "study_version_id AS id", *untried)
-        origins = new.selectExpr("*", f"timestamp_micros({self.poll.micros}) AS polled_at")
-        plan = self.candidate.read(FETCH_PLAN)
-        files = skew_join(files_of_new_versions(self._listed, new), plan, "content_hash")
+        origins = new.withColumn("polled_at", F.timestamp_micros(F.lit(self.poll.micros)))
+        paths = files_of_new_versions(self.poll.files, new.select("study_version_id", *STUDY))
         self._together(
             lambda: self._append(VERSIONS, self._with_new_study_ids(versions)),
-            lambda: self._append(VERSION_FILES, self._with_new_file_ids(files)),
+            lambda: self._append(VERSION_FILES, skew_join(paths, self._file_ids(), "content_hash")),
             lambda: self.candidate.append(VERSION_ORIGINS, origins),
         )
 
@@ -168,11 +169,9 @@ class CatalogDraft:
         """Check the added rows and commit them, or commit only a report of what they break."""
         added = {t: rows for t, rows in self._added.items() if self.candidate.changed(t)}
         if added:
-            state = self.candidate.read_all(*CATALOG_TABLES)
-            # New rows only go to new versions, so the file lists of old ones needn't be read.
-            is_new = f"study_version_id > {self._last_id[VERSIONS.name]}"
-            state[VERSION_FILES] = state[VERSION_FILES].where(is_new)
-            violations = self.candidate.replace(VIOLATIONS, new_row_violations(added, state))
+            # File rows are only added to new versions, so those of old ones can't clash with them.
+            earlier = self.before.read_all(FILES, STUDIES, VERSIONS, ACCESS_LOG)
+            violations = self.candidate.replace(VIOLATIONS, new_row_violations(added, earlier))
             if not violations.isEmpty():
                 with self.site.state.begin() as report:
                     report.replace(VIOLATIONS, violations)
@@ -182,6 +181,11 @@ class CatalogDraft:
     def _together(self, *steps: Callable[[], object]) -> list:
         return in_parallel(self.site.spark, *steps)
 
+    def _file_ids(self) -> DataFrame:
+        """The ``file_id`` of every listed hash, whether it had one before or has just got it."""
+        planned = self.candidate.read(FETCH_PLAN).select("content_hash", "file_id").dropna()
+        return planned.unionByName(self._added[FILES].selectExpr("content_hash", "id AS file_id"))
+
     def _with_new_file_ids(self, rows: DataFrame) -> DataFrame:
         return _fill_ids(rows, "file_id", self._added[FILES], ["content_hash"])
 
@@ -193,7 +197,7 @@ class CatalogDraft:
 
     def _upsert(self, table: Table, rows: DataFrame) -> None:
         written = self.candidate.upsert(table, rows)
-        self._added[table] = written.where(f"id > {self._last_id[table.name]}")
+        self._added[table] = written.where(F.col("id") > self._last_id[table.name])
 
 
 def _fill_ids(rows: DataFrame, column: str, added: DataFrame, key: list[str]) -> DataFrame:

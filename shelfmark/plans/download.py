@@ -1,100 +1,99 @@
-"""Fill and look after the content store, where each body lies once, under its hash."""
+"""Fill the content store, where each body lies once, under its hash.
+
+A site keeps its bodies either as plain files or packed in a table. Both ways, a body is hashed
+before it is stored, one that doesn't match goes to quarantine, and the facts about it are recorded
+so that no later job has to read it just to know what it is.
+"""
 
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfmark.functions.paths import home_path
 from shelfmark.operators.bodies import body_facts
-from shelfmark.operators.content import unused_files
+from shelfmark.plans.maintenance import rescan
 from shelfmark.plans.site import Site
-from shelfmark.schemas import BODIES, BODY_FACTS, FILES, REJECTED_BODIES
+from shelfmark.schemas import BODIES, BODY_FACTS, REJECTED_BODIES
+from shelfmark.sources.file_store import FileStore
 from shelfmark.sources.shares import Share
 from shelfmark.workspace import materialize
 
-# A long download commits after about this many files, which is the most a crash can cost.
+# A long download into a table commits after about this many files, the most that a crash can cost.
 FILES_PER_COMMIT = 5_000_000
 
+_STATUS = "if(actual_hash = content_hash, 'stored', 'rejected') AS status"
+
 
-def download(site: Site, hashes: DataFrame, share: Share) -> DataFrame:
-    """Fetch each (``content_hash``, ``remote_path``) for which the store has no sound body.
+def download_to_files(site: Site, hashes: DataFrame, share_root: str) -> DataFrame:
+    """Copy each (``content_hash``, ``remote_path``) that has no sound body from a folder tree.
 
-    A body is hashed before it is stored; one that doesn't match goes to quarantine. Returns each
-    hash with its ``size_bytes`` and a ``status`` of ``stored``, ``rejected`` or ``unreachable``.
+    Returns each hash with its ``size_bytes`` and a ``status`` of ``stored``, ``rejected`` or
+    ``unreachable``.
     """
+    wanted = _compare_with_store(site, hashes)
+    with site.state.begin() as change:
+        store = FileStore(site.settings.download_dir, change.read(BODY_FACTS))
+        fetched = store.fetch(wanted.where("stored_body != 'sound'"), share_root)
+        answers = materialize(fetched.selectExpr("*", _STATUS))
+        change.upsert(BODY_FACTS, answers.where("status = 'stored'"))
+    return _report(wanted, [answers])
+
+
+def download_to_table(site: Site, hashes: DataFrame, share: Share) -> DataFrame:
+    """Like ``download_to_files``, for a site that packs its bodies in a table."""
     state = site.state.snapshot()
     if state.has(BODIES) and not state.has(BODY_FACTS):
-        rescan(site)
-    home = home_path("content_hash", site.settings.download_dir)
-    wanted = materialize(
-        hashes.select("content_hash", "remote_path", home.alias("stored_path"))
-        .join(site.state.read(BODY_FACTS), "stored_path", "left")
-        .selectExpr(
-            "content_hash",
-            "remote_path",
-            "stored_path",
-            "size_bytes",
-            "actual_hash = content_hash AS was_sound",
-        )
-    )
-    pending = wanted.where("was_sound IS NOT TRUE").drop("size_bytes")
-    waves = ceil(pending.count() / FILES_PER_COMMIT)
-    answers = wanted.where("was_sound").selectExpr("content_hash", "'new' AS fate", "size_bytes")
-    for wave in range(waves):
-        requests = pending.where(f"pmod(hash(content_hash), {waves}) = {wave}")
-        answers = answers.unionByName(_store(site, share(requests)))
-
-    return wanted.select("content_hash").join(answers, "content_hash", "left").selectExpr(
+        rescan(site, site.content())
+    wanted = _compare_with_store(site, hashes)
+    counts = wanted.groupBy().pivot("stored_body", ["absent", "damaged"]).count().first()
+    answers = []
+    for stored_body, count in counts.asDict().items():
+        pending = wanted.where(F.col("stored_body") == stored_body)
+        waves = ceil((count or 0) / FILES_PER_COMMIT)
+        for wave in range(waves):
+            requests = pending.where(F.pmod(F.hash("content_hash"), waves) == wave)
+            answers.append(_pack(site, share(requests), replacing=stored_body == "damaged"))
+    return _report(wanted, answers)
+
+
+def _compare_with_store(site: Site, hashes: DataFrame) -> DataFrame:
+    """Add to each hash whether its ``stored_body`` is ``sound``, ``damaged`` or ``absent``."""
+    homes = hashes.withColumn("stored_path", home_path("content_hash", site.settings.download_dir))
+    compared = homes.join(site.state.read(BODY_FACTS), "stored_path", "left").selectExpr(
         "content_hash",
-        """CASE WHEN fate IS NULL THEN 'unreachable'
-                WHEN fate = 'rejected' THEN 'rejected'
-                ELSE 'stored' END AS status""",
+        "remote_path",
         "size_bytes",
+        """CASE WHEN actual_hash IS NULL THEN 'absent'
+                WHEN actual_hash = content_hash THEN 'sound'
+                ELSE 'damaged' END AS stored_body""",
     )
+    return materialize(compared)
 
 
-def _store(site: Site, answers: DataFrame) -> DataFrame:
-    """Write bodies once, sorted into folders by their fate, and commit those folders as tables.
+def _pack(site: Site, answers: DataFrame, replacing: bool) -> DataFrame:
+    """Write bodies once, sorted into folders by their status, and commit those folders as tables.
 
     The facts lie beside the bodies as further columns, so they need no pass of their own.
     """
-    checked = body_facts(answers, "content_hash", "was_sound", "body").selectExpr(
-        "*",
-        """CASE WHEN actual_hash != content_hash THEN 'rejected'
-                WHEN NOT was_sound THEN 'repair'
-                ELSE 'new' END AS fate""",
-    )
-    destinations = {
-        "new": ("parts", (BODIES, BODY_FACTS)),
-        "repair": ("patches", (BODIES, BODY_FACTS)),
-        "rejected": ("parts", (REJECTED_BODIES,)),
-    }
+    homes = answers.withColumn("stored_path", home_path("content_hash", site.settings.download_dir))
+    checked = body_facts(homes, "content_hash", "body").selectExpr("*", _STATUS)
     root = site.state.folder
     with site.state.begin() as change:
         folder = change.new_folder(BODIES)
-        checked.write.partitionBy("fate").parquet(root.resolve(folder))
-        for fate, (role, tables) in destinations.items():
-            if root.exists(f"{folder}/fate={fate}"):
-                for table in tables:
-                    change.attach(table, f"{folder}/fate={fate}", role)
-    written = site.spark.read.schema(checked.schema).parquet(root.resolve(folder))
-    return written.select("content_hash", "fate", "size_bytes")
-
-
-def rescan(site: Site) -> DataFrame:
-    """Hash every stored body afresh and record the facts, so that the next download repairs rot."""
-    with site.state.begin() as change:
-        return change.replace(BODY_FACTS, body_facts(change.bodies))
-
-
-def drop_unused_files(site: Site, listing: DataFrame) -> DataFrame:
-    """Remove and return the rows of the files table that no version, access log or poll uses.
-
-    Their bodies stay where they are.
-    """
-    with site.state.begin() as change:
-        used_ids = change.version_files.select("file_id").union(change.access_log.select("file_id"))
-        unused = materialize(unused_files(change.files, used_ids, listing))
-        if not unused.isEmpty():
-            change.replace(FILES, change.files.join(unused, ["content_hash", "id"], "left_anti"))
-    return unused
+        checked.write.partitionBy("status").parquet(root.resolve(folder))
+        if root.exists(stored := f"{folder}/status=stored"):
+            change.attach(BODIES, stored, replacing)
+            change.attach(BODY_FACTS, stored, replacing)
+        if root.exists(rejected := f"{folder}/status=rejected"):
+            change.attach(REJECTED_BODIES, rejected)
+    return site.spark.read.schema(checked.schema).parquet(root.resolve(folder))
+
+
+def _report(wanted: DataFrame, answers: list[DataFrame]) -> DataFrame:
+    sound = wanted.where("stored_body = 'sound'")
+    known = sound.selectExpr("content_hash", "'stored' AS status", "size_bytes")
+    for some in answers:
+        known = known.unionByName(some.select(*known.columns))
+    report = wanted.select("content_hash").join(known, "content_hash", "left")
+    return report.fillna({"status": "unreachable"})

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from shelfmark.operators.listing import contested_paths, listed_files, rejected_entries
-from shelfmark.plans.inputs import Poll
+from shelfmark.operators.listing import listed_files, rejected_entries
+from shelfmark.plans.poll import Poll
 from shelfmark.plans.site import Site
 from shelfmark.schemas import LISTED_FILES, REJECTED_ENTRIES, UNREADABLE_RECORDS
 from shelfmark.sources import listing_pages
@@ -15,13 +15,13 @@ def ingest_pages(site: Site, folder: str) -> DataFrame:
 
     The JSON is parsed once, into columns that the later steps can prune.
     """
-    parsed = materialize(listing_pages.parse_records(listing_pages.read_pages(site.spark, folder)))
-    poll = Poll(listing_pages.entries(parsed), site.settings)
+    records = materialize(listing_pages.read_pages(site.spark, folder))
+    poll = Poll(listing_pages.entries(records), site.settings)
     with site.state.begin() as change:
-        listed, _ = in_parallel(
+        in_parallel(
             site.spark,
-            lambda: change.replace(LISTED_FILES, listed_files(poll.entries)),
-            lambda: change.replace(UNREADABLE_RECORDS, listing_pages.unreadable(parsed)),
+            lambda: change.replace(LISTED_FILES, listed_files(poll.files)),
+            lambda: change.replace(REJECTED_ENTRIES, rejected_entries(poll.entries)),
+            lambda: change.replace(UNREADABLE_RECORDS, listing_pages.unreadable(records)),
         )
-        change.replace(REJECTED_ENTRIES, rejected_entries(poll.entries, contested_paths(listed)))
-    return listed
+    return change.read(LISTED_FILES)

@@ -7,8 +7,10 @@ from pyspark.sql import SparkSession
 
 from shelfmark.filesystem import Folder
 from shelfmark.plans.tools import StudyTools
-from shelfmark.schemas import CATALOG_TABLES, IMPORT_LOG, VALIDATION_LOG, Table
+from shelfmark.schemas import BODIES, BODY_FACTS, CATALOG_TABLES, IMPORT_LOG, VALIDATION_LOG, Table
 from shelfmark.settings import Settings
+from shelfmark.sources.content import Content, TableContent
+from shelfmark.sources.file_store import FileStore
 from shelfmark.sources.portal_database import PortalDatabase
 from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import TableFolder, empty_table
@@ -41,6 +43,13 @@ class Site:
         self.state = TableStore(spark, f"{self.root}/state")
         self.dashboards = TableStore(spark, f"{self.root}/dashboards", "json")
 
+    def content(self) -> Content:
+        """The bodies that the site has downloaded, with the facts that were recorded then."""
+        state = self.state.snapshot()
+        if not state.has(BODIES):
+            return FileStore(self.settings.download_dir, state.read(BODY_FACTS))
+        return TableContent(state.bodies, state.read(BODY_FACTS) if state.has(BODY_FACTS) else None)
+
     def create_missing_tables(self, tables: Iterable[Table] = STATE_TABLES) -> None:
         """Create each table that the site lacks, empty and in its declared schema."""
         with self.state.begin() as change:

@@ -1,8 +1,8 @@
 """Run the portal's own validator, importer and remover across the cluster.
 
-The tools are ordinary programs that expect a study as a folder. Each distinct body is written
-once, each version's folder is made of links to those bodies, and one program is started per
-version. All three steps are spread over the executors.
+The tools are ordinary programs that expect a study as a folder. Each version's folder is made of
+links to the stored bodies, and one program is started per version. Both steps are spread over the
+executors.
 """
 
 import errno
@@ -21,15 +21,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.distributed.joins import join_wide
 from shelfmark.distributed.tasks import map_rows, spread
 from shelfmark.functions.labels import IMPORT, REMOVAL, VALIDATION
 from shelfmark.schemas import TOOL_RUNS
-from shelfmark.sources.folders import inside, mounted_path, write_files
+from shelfmark.sources.content import Content
+from shelfmark.sources.folders import inside, mounted_path
 from shelfmark.workspace import materialize, scratch_folder
 
-# Stored paths are arbitrary text, so staged bodies are named by a hash of theirs.
-_BODY_FILE = "'bodies/' || overlay(sha2(ifnull(stored_path, ''), 256) PLACING '/' FROM 3 FOR 0)"
 _FAULTS_OF_THE_PATH = (errno.EEXIST, errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG)
 _PLACEHOLDER = re.compile(r"\{(folder|report|meta_file)\}")
 
@@ -61,7 +59,7 @@ class StudyTools:
     timeout_seconds: float = 6 * 3600
     max_imports: int | None = None
 
-    def stage(self, manifest: DataFrame, bodies: DataFrame) -> Staged:
+    def stage(self, manifest: DataFrame, content: Content) -> Staged:
         """Build the folders of a staging manifest in a new place.
 
         A missing body leaves a dangling link, for the tool to complain about.
@@ -70,21 +68,20 @@ class StudyTools:
             root = f"{mounted_path(self.work_dir)}/staged-{uuid.uuid4().hex}"
         else:
             root = mounted_path(scratch_folder(manifest.sparkSession, "staged"))
-        needed = join_wide(bodies, manifest.select("stored_path").distinct(), "stored_path")
-        write_files(needed.selectExpr(f"{_BODY_FILE} AS relative_path", "body"), root)
+        body_file = content.as_files(manifest, f"{root}/bodies")
 
         def link(row):
             try:
                 path = inside(_version_folder(root, row), row["file_path"])
                 os.makedirs(os.path.dirname(path), exist_ok=True)
                 if not os.path.islink(path):
-                    os.symlink(f"{root}/{row['body_file']}", path)
+                    os.symlink(row["body_file"], path)
             except (ValueError, OSError) as error:
                 if isinstance(error, OSError) and error.errno not in _FAULTS_OF_THE_PATH:
                     raise
                 yield {**row, "problem": f"ERROR: {row['file_path']}: cannot be staged: {error}"}
 
-        links = manifest.selectExpr("study_version_id", "file_path", f"{_BODY_FILE} AS body_file")
+        links = manifest.select("study_version_id", "file_path", body_file.alias("body_file"))
         failed = map_rows(
             spread(links, "study_version_id", "file_path"),
             link,

@@ -10,10 +10,10 @@ from shelfmark.operators.listing import STUDY
 from shelfmark.operators.lookups import with_file
 from shelfmark.operators.versions import loaded_studies
 from shelfmark.plans.catalog_sync import CatalogDraft
-from shelfmark.plans.inputs import Content, Poll
+from shelfmark.plans.portal_sync import people_of
 from shelfmark.queries.catalog import IS_ACCESS_SQL, LOADED_STUDIES_SQL
 from shelfmark.queries.content import FETCH_PLAN_SQL
-from shelfmark.queries.context import SETTINGS, trial_site
+from shelfmark.queries.context import SETTINGS, newest_poll, trial_site
 from shelfmark.queries.listing import NEWEST_ENTRIES_SQL
 from shelfmark.queries.metadata import (
     EDGE_SPACE_SQL,
@@ -23,6 +23,7 @@ from shelfmark.queries.metadata import (
     all_meta_files,
 )
 from shelfmark.schemas import ACCESS_LOG, FILES, STUDIES
+from shelfmark.sources.content import TableContent
 from shelfmark.sources.tables import TableFolder
 from shelfmark.workspace import in_parallel
 
@@ -70,11 +71,11 @@ FROM ({ACCESS_FILE_IDS_SQL}) LEFT JOIN counts USING (file_id)
 def register_access(spark: SparkSession, folder: str) -> DataFrame:
     """Check the access files in the newest poll, and append the valid, new ones to the log."""
     tables = TableFolder(spark, folder)
-    content = Content(tables.bodies)
+    content = TableContent(tables.bodies)
     site = trial_site(tables, FILES, STUDIES, ACCESS_LOG)
-    draft = CatalogDraft(site, Poll(tables.listing, SETTINGS))
+    draft = CatalogDraft(site, newest_poll(tables))
     judged, _ = in_parallel(spark, lambda: draft.merge_content(content), draft.merge_studies)
-    draft.register_access(judged)
+    draft.add_access(draft.number_new_access(judged))
     draft.commit()
     return number_in_groups(judged, [*STUDY, "status"], ["first_seq"], "place").selectExpr(
         *STUDY, "content_hash", "status", "if(status = 'added', int(place), NULL) AS append_no"
@@ -129,9 +130,7 @@ def allowed_emails(spark: SparkSession, folder: str) -> DataFrame:
     """Who should see each loaded study: the administrators and those in its newest access file."""
     tables = TableFolder(spark, folder)
     loaded = loaded_studies(tables.studies, tables.versions).select("study_id")
-    return access.allowed_emails(
-        loaded, tables.access_log, tables.files, tables.bodies, SETTINGS.admins
-    )
+    return people_of(loaded, tables, TableContent(tables.bodies), SETTINGS)
 
 
 ACCESS_EMAILS_SQL = f"""

@@ -6,28 +6,23 @@ from shelfmark.distributed.joins import skew_join
 from shelfmark.operators import studies, versions
 from shelfmark.operators.bodies import body_facts
 from shelfmark.operators.content import file_sizes
+from shelfmark.operators.fingerprints import audit_fingerprints, study_fingerprints
 from shelfmark.operators.integrity import highest_ids
-from shelfmark.operators.listing import (
-    STUDY,
-    contested_paths,
-    file_entries,
-    listed_studies,
-    newest_poll,
-)
+from shelfmark.operators.listing import STUDY, listed_studies
 from shelfmark.operators.lookups import with_file, with_file_by_hash
 from shelfmark.plans.catalog_sync import CatalogDraft
-from shelfmark.plans.inputs import Poll
 from shelfmark.queries.content import SIZED_VERSION_FILES_SQL
-from shelfmark.queries.context import SETTINGS, trial_site
+from shelfmark.queries.context import newest_poll, trial_site
 from shelfmark.queries.listing import LISTED_FILES_SQL
 from shelfmark.schemas import STUDIES
 from shelfmark.sources.tables import TableFolder
+from shelfmark.workspace import materialize
 
 
 def new_orgs(spark: SparkSession, folder: str) -> DataFrame:
     """The organisations that the newest poll shows for the first time, with the ids they get."""
     tables = TableFolder(spark, folder)
-    listed = listed_studies(file_entries(newest_poll(tables.listing)))
+    listed = listed_studies(newest_poll(tables).files)
     last_id = highest_ids({STUDIES: tables.studies})["orgs"]
     return studies.new_orgs(listed, tables.studies, last_id)
 
@@ -44,7 +39,7 @@ GROUP BY org_name
 def reconcile_studies(spark: SparkSession, folder: str) -> DataFrame:
     """Insert newly listed studies and set each known study's availability from the newest poll."""
     tables = TableFolder(spark, folder)
-    draft = CatalogDraft(trial_site(tables, STUDIES), Poll(tables.listing, SETTINGS))
+    draft = CatalogDraft(trial_site(tables, STUDIES), newest_poll(tables))
     reconciled = draft.merge_studies()
     draft.commit()
     return reconciled.drop("org_id")
@@ -68,7 +63,7 @@ FROM compared
 
 def study_aggregate_hash(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint each study of the newest poll by its paths and content hashes."""
-    return versions.study_fingerprints(Poll(TableFolder(spark, folder).listing, SETTINGS).files)
+    return study_fingerprints(newest_poll(TableFolder(spark, folder)).files).drop("conflicting")
 
 
 IS_ACCESS_SQL = "string_split(file_path, '/')[-1] = 'access.txt'"
@@ -88,12 +83,11 @@ FROM ({LISTED_FILES_SQL}) GROUP BY org_name, study_name
 def resolve_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Look each listed study's fingerprint up in the catalogue, to see which need a new version."""
     tables = TableFolder(spark, folder)
-    return _resolved(tables, Poll(tables.listing, SETTINGS).files)
+    return _resolved(tables, newest_poll(tables).files)
 
 
-def _resolved(tables: TableFolder, listed: DataFrame) -> DataFrame:
-    fingerprints, contested = versions.study_fingerprints(listed), contested_paths(listed)
-    return versions.resolve_versions(fingerprints, contested, tables.studies, tables.versions)
+def _resolved(tables: TableFolder, entries: DataFrame) -> DataFrame:
+    return versions.resolve_versions(study_fingerprints(entries), tables.studies, tables.versions)
 
 
 RESOLVE_VERSIONS_SQL = f"""
@@ -116,9 +110,10 @@ GROUP BY org_name, study_name, fingerprint, conflicting, s.id
 def new_version_files(spark: SparkSession, folder: str) -> DataFrame:
     """The full file list of every version that the newest poll creates."""
     tables = TableFolder(spark, folder)
-    listed = Poll(tables.listing, SETTINGS).files
-    new = _resolved(tables, listed).where("status = 'new'")
-    return with_file_by_hash(versions.files_of_new_versions(listed, new), tables.files).selectExpr(
+    entries = newest_poll(tables).files
+    new = _resolved(tables, entries).where("status = 'new'").select("aggregate_hash", *STUDY)
+    paths = versions.files_of_new_versions(entries, materialize(new))
+    return with_file_by_hash(paths, tables.files).selectExpr(
         *STUDY,
         "file_path",
         "aggregate_hash",
@@ -175,7 +170,7 @@ GROUP BY v.id, org_name, study_name
 def version_hash_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute each version's fingerprint from its recorded files and compare the two."""
     tables = TableFolder(spark, folder)
-    return versions.audit_fingerprints(tables.versions, tables.version_files, tables.files)
+    return audit_fingerprints(tables.versions, tables.version_files, tables.files)
 
 
 VERSION_HASH_AUDIT_SQL = f"""

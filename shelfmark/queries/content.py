@@ -6,14 +6,15 @@ from shelfmark.distributed.joins import skew_join
 from shelfmark.distributed.ordering import number_rows
 from shelfmark.operators import bodies, content
 from shelfmark.operators.bodies import body_facts
-from shelfmark.operators.listing import file_entries, listed_hashes, newest_poll
+from shelfmark.operators.listing import listed_hashes
 from shelfmark.operators.lookups import with_file_by_hash, with_study, with_version
 from shelfmark.plans.catalog_sync import CatalogDraft
-from shelfmark.plans.download import download, drop_unused_files
-from shelfmark.plans.inputs import Content, Poll
-from shelfmark.queries.context import SETTINGS, trial_site
+from shelfmark.plans.download import download_to_table
+from shelfmark.plans.maintenance import drop_unused_files
+from shelfmark.queries.context import SETTINGS, newest_poll, trial_site
 from shelfmark.queries.listing import NEWEST_ENTRIES_SQL
 from shelfmark.schemas import ACCESS_LOG, FILES, VERSION_FILES
+from shelfmark.sources.content import TableContent
 from shelfmark.sources.shares import mirror_share
 from shelfmark.sources.tables import TableFolder
 
@@ -65,10 +66,8 @@ FROM catalog_files LEFT JOIN ({BODY_HASHES_SQL}) USING (stored_path)
 def fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """For each hash in the newest poll, whether to keep, adopt or fetch its body, and where to."""
     tables = TableFolder(spark, folder)
-    hashes = listed_hashes(file_entries(newest_poll(tables.listing)))
-    plan = content.fetch_plan(
-        hashes, tables.files, body_facts(tables.bodies), SETTINGS.download_dir
-    )
+    entries, facts = newest_poll(tables).files, body_facts(tables.bodies)
+    plan = content.fetch_plan(entries, tables.files, facts, SETTINGS.download_dir)
     return plan.select("content_hash", "remote_path", "action", "target_path")
 
 
@@ -92,8 +91,8 @@ LEFT JOIN hashed found ON found.stored_path = home
 def download_files(spark: SparkSession, folder: str) -> DataFrame:
     """Fill an empty content store from a mirror of the share, checking each body's hash."""
     tables = TableFolder(spark, folder)
-    hashes = listed_hashes(file_entries(newest_poll(tables.listing)))
-    return download(trial_site(tables), hashes, mirror_share(tables.bodies, SETTINGS.download_dir))
+    share = mirror_share(tables.bodies, SETTINGS.download_dir)
+    return download_to_table(trial_site(tables), listed_hashes(newest_poll(tables).files), share)
 
 
 DOWNLOAD_FILES_SQL = f"""
@@ -110,14 +109,15 @@ def upsert_files(spark: SparkSession, folder: str) -> DataFrame:
     """Merge new and repaired content into the files table, and say what happened to each row."""
     tables = TableFolder(spark, folder)
     site = trial_site(tables, FILES, VERSION_FILES, ACCESS_LOG)
-    draft = CatalogDraft(site, Poll(tables.listing, site.settings))
-    plan = draft.plan_downloads(Content(tables.bodies))
+    draft = CatalogDraft(site, newest_poll(tables))
+    plan = draft.plan_downloads(TableContent(tables.bodies))
     draft.merge_files(plan)
     draft.commit()
     actions = plan.where("action != 'keep'").selectExpr(
         "content_hash", "if(file_id IS NULL, 'inserted', 'replaced') AS action"
     )
-    return site.state.read(FILES).join(actions, "content_hash", "left").selectExpr(
+    written = site.state.read(FILES)
+    return written.join(actions, "content_hash", "left").selectExpr(
         "content_hash", "id AS file_id", "stored_path", "coalesce(action, 'unchanged') AS action"
     )
 
@@ -144,9 +144,8 @@ FROM arrivals
 def delete_unused_files(spark: SparkSession, folder: str) -> DataFrame:
     """Drop catalogued content that nothing uses any more, and report the space it would free."""
     tables = TableFolder(spark, folder)
-    dropped = drop_unused_files(
-        trial_site(tables, FILES, VERSION_FILES, ACCESS_LOG), tables.listing
-    )
+    site = trial_site(tables, FILES, VERSION_FILES, ACCESS_LOG)
+    dropped = drop_unused_files(site, tables.listing)
     return skew_join(dropped, body_facts(tables.bodies), "stored_path", "left").selectExpr(
         "content_hash", "id AS file_id", "stored_path", "coalesce(size_bytes, 0) AS freed_bytes"
     )
@@ -164,7 +163,7 @@ WHERE NOT EXISTS (FROM study_version_files v WHERE v.file_id = f.id)
 def files_by_hashes(spark: SparkSession, folder: str) -> DataFrame:
     """Look up the newest poll's hashes in order, keeping repeats and a gap for each miss."""
     tables = TableFolder(spark, folder)
-    asked = newest_poll(tables.listing).where("entry_type = 'file'")
+    asked = newest_poll(tables).entries.where("entry_type = 'file'")
     requests = asked.select("entry_seq", "content_hash").distinct()
     numbered = number_rows(requests, ["entry_seq"], "request_no")
     return with_file_by_hash(numbered, tables.files).select(
@@ -185,8 +184,7 @@ FROM requests LEFT JOIN catalog_files USING (content_hash)
 def uncatalogued_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """Sort out the downloaded bodies that the catalogue doesn't point to."""
     tables = TableFolder(spark, folder)
-    poll = newest_poll(tables.listing)
-    return content.uncatalogued_bodies(body_facts(tables.bodies), tables.files, poll)
+    return content.uncatalogued_bodies(tables.bodies, tables.files, newest_poll(tables).entries)
 
 
 UNCATALOGUED_BODIES_SQL = f"""

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from shelfmark.plans.poll import Poll
 from shelfmark.plans.site import Site
 from shelfmark.schemas import Table
 from shelfmark.settings import Settings
@@ -16,3 +17,8 @@ def trial_site(source: TableFolder, *tables: Table, **switches) -> Site:
     site = Site(source.spark, scratch_folder(source.spark, "site"), replace(SETTINGS, **switches))
     site.adopt(source, tables)
     return site
+
+
+def newest_poll(source: TableFolder) -> Poll:
+    """The latest poll in the listing of ``source``."""
+    return Poll(source.listing, SETTINGS)

@@ -125,10 +125,11 @@ def dashboard_publish(spark: SparkSession, folder: str) -> DataFrame:
     site = trial_site(TableFolder(spark, folder), STUDIES, VERSIONS, OUTCOMES)
     publish_dashboards(site)
     published = site.dashboards.snapshot()
-    details = published.read(SECOND_LEVEL).groupBy("study_id").agg(
+    overview, details = published.read(TOP_LEVEL), published.read(SECOND_LEVEL)
+    counts = details.groupBy("study_id").agg(
         F.expr("count(*) AS detail_rows"), F.expr("count_if(import_success = 1) AS detail_imported")
     )
-    return skew_join(published.read(TOP_LEVEL), details, "study_id", "left").selectExpr(
+    return skew_join(overview, counts, "study_id", "left").selectExpr(
         "study_id",
         "org_name",
         "study_name",

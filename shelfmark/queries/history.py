@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import history
-from shelfmark.operators.listing import file_entries, newest_poll
 from shelfmark.queries.catalog import IS_ACCESS_SQL, LOADED_FILES_SQL, LOADED_STUDIES_SQL
+from shelfmark.queries.context import newest_poll
 from shelfmark.queries.listing import NEWEST_ENTRIES_SQL
 from shelfmark.sources.tables import TableFolder
 
@@ -23,6 +23,26 @@ FROM studies s JOIN study_versions v ON v.study_id = s.id
 """
 
 
+def fallback_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Studies that show an older version in the portal, and why the newest isn't there instead."""
+    tables = TableFolder(spark, folder)
+    return history.fallback_versions(tables.studies, tables.versions)
+
+
+FALLBACK_VERSIONS_SQL = f"""
+WITH ranked AS ({VERSION_STATUS_SQL})
+SELECT older.study_version_id AS loaded_version_id, study_id, newest.org_name, newest.study_name,
+       newest.study_version_id AS newest_version_id,
+       CASE WHEN newest.currently_loaded THEN 'loaded_too'
+            WHEN NOT newest.loads_successfully THEN 'import_failed'
+            WHEN newest.available IS NOT TRUE THEN 'study_unavailable'
+            WHEN newest.passes_validation IS NULL THEN 'awaiting_validation'
+            ELSE 'awaiting_import' END AS newest_state
+FROM ranked older JOIN ranked newest USING (study_id)
+WHERE newest.version_rank = 1 AND older.version_rank > 1 AND older.currently_loaded
+"""
+
+
 def version_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The files that each version added, removed or changed against the version before it."""
     tables = TableFolder(spark, folder)
@@ -85,7 +105,7 @@ FROM spells GROUP BY ALL
 def loaded_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each study's loaded version is from what lies on the share now."""
     tables = TableFolder(spark, folder)
-    entries = file_entries(newest_poll(tables.listing))
+    entries = newest_poll(tables).files
     return history.loaded_drift(
         entries, tables.studies, tables.versions, tables.version_files, tables.files
     )

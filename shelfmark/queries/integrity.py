@@ -14,19 +14,18 @@ def unique_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 UNIQUE_VIOLATIONS_SQL = " UNION ALL ".join(
     f"""
-    SELECT '{table.name}' AS table_name, '{key}' AS key_columns,
-           {key.partition(",")[0]}::VARCHAR AS value_1,
-           {key.partition(",")[2] or "''"}::VARCHAR AS value_2, count(*) AS row_count
-    FROM {table.name} GROUP BY {key} HAVING count(*) > 1
+    SELECT '{key.table.name}' AS table_name, '{key.key_columns}' AS key_columns,
+           {key.columns[0]}::VARCHAR AS value_1,
+           {key.columns[1] if key.columns[1:] else "''"}::VARCHAR AS value_2, count(*) AS row_count
+    FROM {key.table.name} GROUP BY {key.key_columns} HAVING count(*) > 1
     """
-    for table, key in integrity.ENFORCED_KEYS + integrity.ADVISORY_KEYS
+    for key in integrity.ENFORCED_KEYS + integrity.ADVISORY_KEYS
 )
 
 
 def fk_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The study, version and file ids that rows point to but that don't exist."""
-    catalog = TableFolder(spark, folder).read_all(*CATALOG_TABLES)
-    return integrity.fk_violations(catalog, catalog)
+    return integrity.fk_violations(TableFolder(spark, folder).read_all(*CATALOG_TABLES))
 
 
 FK_VIOLATIONS_SQL = " UNION ALL ".join(
@@ -35,7 +34,7 @@ FK_VIOLATIONS_SQL = " UNION ALL ".join(
            {column} AS missing_id, count(*) AS row_count
     FROM {child.name} WHERE {column} NOT IN (SELECT id FROM {parent.name}) GROUP BY {column}
     """
-    for child, column, parent in integrity.FOREIGN_KEYS
+    for child, (column,), parent in integrity.FOREIGN_KEYS
 )
 
 

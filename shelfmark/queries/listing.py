@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import listing
-from shelfmark.queries.context import trial_site
+from shelfmark.queries.context import newest_poll, trial_site
 from shelfmark.schemas import REJECTED_ENTRIES
 from shelfmark.sources.tables import TableFolder
 
@@ -81,7 +81,7 @@ WHERE old_hash IS DISTINCT FROM new_hash
 
 def duplicate_content(spark: SparkSession, folder: str) -> DataFrame:
     """Content that lies at several paths in the newest poll, and the bytes that sharing saves."""
-    return listing.duplicate_content(listing.newest_poll(TableFolder(spark, folder).listing))
+    return listing.duplicate_content(newest_poll(TableFolder(spark, folder)).files)
 
 
 DUPLICATE_CONTENT_SQL = f"""
@@ -103,5 +103,5 @@ def approx_org_content(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate each organisation's median, 90th and 99th percentile file size on the share."""
-    poll = listing.newest_poll(TableFolder(spark, folder).listing)
-    return listing.size_quantiles(listing.listed_files(poll))
+    poll = newest_poll(TableFolder(spark, folder))
+    return listing.size_quantiles(listing.listed_files(poll.files))

@@ -7,12 +7,13 @@ from shelfmark.distributed.joins import skew_join
 from shelfmark.operators import loading
 from shelfmark.operators.versions import active_versions, newest_versions
 from shelfmark.plans import importing
-from shelfmark.plans.inputs import Content
+from shelfmark.plans.maintenance import keep_one_loaded
 from shelfmark.plans.site import Site
 from shelfmark.plans.validation import validate_versions
 from shelfmark.queries.context import SETTINGS, trial_site
 from shelfmark.queries.metadata import VERSION_META_FILE_SQL, all_meta_files
 from shelfmark.schemas import FILES, MANIFEST, OUTCOMES, REMOVALS, STUDIES, VERSION_FILES, VERSIONS
+from shelfmark.sources.content import TableContent
 from shelfmark.sources.tables import TableFolder
 
 LATEST_RESULTS_SQL = """
@@ -69,6 +70,29 @@ QUALIFY id = max(id) OVER (PARTITION BY study_id)
 """
 
 
+def repair_loaded_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Leave each study that has several loaded versions with its newest, and show the new flags."""
+    site = trial_site(TableFolder(spark, folder), VERSIONS)
+    changed = keep_one_loaded(site).selectExpr("id", "true AS changed")
+    return (
+        site.state.read(VERSIONS)
+        .join(changed, "id", "left")
+        .fillna({"changed": False})
+        .selectExpr("id AS study_version_id", "study_id", "currently_loaded", "changed")
+    )
+
+
+REPAIR_LOADED_FLAGS_SQL = f"""
+WITH repaired AS (
+    SELECT id, study_id, currently_loaded AS was_loaded,
+           CASE WHEN loaded_versions > 1 THEN id = study_version_id ELSE was_loaded END AS loaded
+    FROM study_versions LEFT JOIN ({ACTIVE_VERSION_SQL}) USING (study_id))
+SELECT id AS study_version_id, study_id, loaded AS currently_loaded,
+       loaded IS DISTINCT FROM was_loaded AS changed
+FROM repaired
+"""
+
+
 def versions_needing_import(spark: SparkSession, folder: str) -> DataFrame:
     """The importer's work queue: each available study's newest eligible version, if not loaded."""
     return loading.needing_import(importing.candidates(TableFolder(spark, folder), SETTINGS))
@@ -191,7 +215,7 @@ def study_import(spark: SparkSession, folder: str) -> DataFrame:
     """Load each available study's newest eligible version with fallback, and show the new flags."""
     tables = TableFolder(spark, folder)
     site = trial_site(tables, FILES, STUDIES, VERSIONS, VERSION_FILES, OUTCOMES)
-    attempts = importing.import_versions(site, Content(tables.bodies))
+    attempts = importing.import_versions(site, TableContent(tables.bodies))
     return (
         site.state.read(VERSIONS)
         .selectExpr("id AS study_version_id", "study_id", "loads_successfully", "currently_loaded")

@@ -7,7 +7,6 @@ from shelfmark.distributed.joins import skew_join
 from shelfmark.operators import grants, users
 from shelfmark.operators.grants import GRANT
 from shelfmark.plans import portal_sync
-from shelfmark.plans.inputs import Content
 from shelfmark.queries.access import ALLOWED_EMAILS_SQL
 from shelfmark.queries.catalog import LOADED_STUDIES_SQL
 from shelfmark.queries.context import SETTINGS, trial_site
@@ -23,6 +22,7 @@ from shelfmark.schemas import (
     VERSION_FILES,
     VERSIONS,
 )
+from shelfmark.sources.content import TableContent
 from shelfmark.sources.tables import TableFolder
 from shelfmark.workspace import materialize
 
@@ -80,14 +80,14 @@ SELECT *, 'revoked' FROM (FROM portal_authorities EXCEPT FROM afterwards)
 def _sync_grants(tables: TableFolder, **switches: bool) -> DataFrame:
     needed = FILES, STUDIES, VERSIONS, VERSION_FILES, ACCESS_LOG, GRANTS
     site = trial_site(tables, *needed, **switches)
-    portal_sync.sync_portal(site, Content(tables.bodies), sheet=None)
+    portal_sync.sync_portal(site, TableContent(tables.bodies), sheet=None)
     return grants.compare_grants(tables.grants, site.state.read(GRANTS))
 
 
 def missing_grants(spark: SparkSession, folder: str) -> DataFrame:
     """Preview the grants a sync would add, and which of them a substring check would overlook."""
     tables = TableFolder(spark, folder)
-    wanted = portal_sync.wanted_grants(tables, Content(tables.bodies), SETTINGS)
+    wanted = portal_sync.wanted_grants(tables, TableContent(tables.bodies), SETTINGS)
     missing = materialize(grants.missing_grants(wanted, tables.grants))
     return grants.mark_loosely_held(missing, tables.grants, SETTINGS.authority_prefix)
 
@@ -118,7 +118,7 @@ def revoke_studies(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableFolder(spark, folder)
     site = trial_site(tables, FILES, STUDIES, VERSIONS, VERSION_FILES, GRANTS)
     with site.state.begin() as change:
-        targets = portal_sync.revoke_withdrawn(change, Content(tables.bodies), site.settings)
+        targets = portal_sync.revoke_withdrawn(change, TableContent(tables.bodies), site.settings)
     return (
         skew_join(tables.grants, grants.lookalike_authorities(targets, tables.grants), "authority")
         .groupBy(*GRANT, F.expr("if(exact, 'revoked', 'lookalike') AS action"))
@@ -174,11 +174,12 @@ def user_sync(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableFolder(spark, folder)
     site = trial_site(tables, *PORTAL_TABLES)
     with site.state.begin() as change:
-        done = portal_sync.sync_users(change, tables.sheet, site.settings)
-    added = done.granted.groupBy("email").agg(F.expr("count(*) AS public_added"))
+        records = portal_sync.review_sheet(change, tables.sheet, site.settings)
+        granted = portal_sync.apply_user_records(change, records, site.settings)
+    added = granted.groupBy("email").agg(F.expr("count(*) AS public_added"))
     return (
         site.state.read(USERS)
-        .join(done.records.select("email", "action"), "email", "left")
+        .join(records.select("email", "action"), "email", "left")
         .join(added, "email", "left")
         .fillna({"action": "keep", "public_added": 0})
     )

@@ -12,7 +12,6 @@ from shelfmark.operators.listing import STUDY
 from shelfmark.operators.studies import orgs
 from shelfmark.operators.versions import study_summary
 from shelfmark.plans.catalog_sync import CatalogDraft, sync_catalog
-from shelfmark.plans.inputs import Content, Poll
 from shelfmark.plans.site import Site
 from shelfmark.queries.access import REGISTER_ACCESS_SQL
 from shelfmark.queries.catalog import (
@@ -21,7 +20,7 @@ from shelfmark.queries.catalog import (
     RESOLVE_VERSIONS_SQL,
 )
 from shelfmark.queries.content import UPSERT_FILES_SQL
-from shelfmark.queries.context import SETTINGS, trial_site
+from shelfmark.queries.context import SETTINGS, newest_poll, trial_site
 from shelfmark.queries.listing import LISTED_FILES_SQL
 from shelfmark.schemas import (
     ACCESS_LOG,
@@ -32,6 +31,7 @@ from shelfmark.schemas import (
     VERSIONS,
     VIOLATIONS,
 )
+from shelfmark.sources.content import TableContent
 from shelfmark.sources.tables import TableFolder, Tables
 
 SYNCED_TABLES = (FILES, STUDIES, ACCESS_LOG, VERSIONS, VERSION_FILES)
@@ -44,7 +44,7 @@ def catalog_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sync_and_summarise(site: Site, tables: TableFolder) -> DataFrame:
-    sync_catalog(site, Poll(tables.listing, site.settings), Content(tables.bodies))
+    sync_catalog(site, newest_poll(tables), TableContent(tables.bodies))
     state = site.state.snapshot()
     return study_summary(state.studies, state.versions, state.version_files, state.access_log)
 
@@ -110,8 +110,8 @@ def catalog_sync_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Sync all or nothing: one path listed with two hashes leaves the old catalogue in force."""
     tables = TableFolder(spark, folder)
     site = trial_site(tables, *SYNCED_TABLES, strict=True)
-    draft = CatalogDraft(site, Poll(tables.listing, site.settings))
-    draft.merge_all(Content(tables.bodies))
+    draft = CatalogDraft(site, newest_poll(tables))
+    draft.merge_all(TableContent(tables.bodies))
     committed = False
     with suppress(IntegrityError):
         draft.commit()
@@ -166,7 +166,7 @@ def catalog_sync_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: drop a sync half-written, rerun it twice, and count what readers see."""
     tables = TableFolder(spark, folder)
     root = trial_site(tables, *SYNCED_TABLES).root
-    poll, content = Poll(tables.listing, SETTINGS), Content(tables.bodies).indexed()
+    poll, content = newest_poll(tables), TableContent(tables.bodies).indexed()
 
     def reopened() -> Site:
         return Site(spark, root, SETTINGS)

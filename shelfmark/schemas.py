@@ -63,7 +63,14 @@ POLL_ENDS = Table(
 BODIES = Table("stored_bodies", dict(stored_path=TEXT, body=BYTES), key=("stored_path",))
 BODY_FACTS = Table(
     "body_facts",
-    dict(stored_path=TEXT, size_bytes=LONG, actual_hash=TEXT, is_study_meta=FLAG, identifier=TEXT),
+    dict(
+        stored_path=TEXT,
+        size_bytes=LONG,
+        actual_hash=TEXT,
+        is_valid_access=FLAG,
+        is_study_meta=FLAG,
+        identifier=TEXT,
+    ),
     key=("stored_path",),
     optional=("identifier",),
 )
@@ -202,8 +209,9 @@ FETCH_PLAN = Table(
         first_seq=LONG,
         file_id=LONG,
         stored_path=TEXT,
+        is_valid_access=FLAG,
     ),
-    optional=("file_id", "stored_path"),
+    optional=("file_id", "stored_path", "is_valid_access"),
 )
 DOWNLOAD_QUEUE = Table(
     "download_queue", dict(content_hash=TEXT, target_path=TEXT, remote_path=TEXT)

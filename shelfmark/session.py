@@ -2,12 +2,18 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.app.name": "shelfmark",
+# These can only be set before a session starts.
+AT_START = {
     "spark.ui.enabled": "false",
+    # A cycle runs several hundred distinct stages, far more than the default cache keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to whatever ``spark-submit`` or the cluster has set.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Hot keys in joins are left to adaptive execution to split.
     "spark.sql.adaptive.enabled": "true",
@@ -16,16 +22,14 @@ DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Bodies can be megabytes each, and a reader holds a whole batch of rows in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # A cycle runs several hundred distinct stages, far more than the default cache keeps compiled.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. What ``spark-submit`` or ``overrides`` set wins over ``DEFAULTS``."""
-    SparkContext._ensure_initialized()  # Starts the JVM, which holds the submitted settings.
-    conf = SparkConf().setAll(list((overrides or {}).items()))
+    """Start a session. ``overrides`` win over all other settings."""
+    spark = SparkSession.builder.config(map={**AT_START, **(overrides or {})}).getOrCreate()
+    submitted = spark.sparkContext.getConf()
     for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        if not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark

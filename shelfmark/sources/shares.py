@@ -1,36 +1,27 @@
-"""Where bodies are downloaded from.
+"""Where a packed content store gets its bodies from.
 
 A share is a function from requests to answers. A request has a ``content_hash`` and a
-``remote_path``. Its answer is the same row with a ``body``; an unreachable file gets no answer.
+``remote_path``, its answer that ``content_hash`` and a ``body``. An unreachable file gets none.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfmark.distributed.joins import join_wide
+from shelfmark.distributed.joins import pick_wide
 from shelfmark.functions.paths import home_path
-from shelfmark.sources.folders import read_files
 
 Share = Callable[[DataFrame], DataFrame]
 
 
-def folder_share(root: str) -> Share:
-    """A share that is a folder tree, asked by path."""
-
-    def answer(requests: DataFrame) -> DataFrame:
-        asked = requests.selectExpr("*", "substr(remote_path, 2) AS relative_path")
-        return read_files(asked, root).drop("relative_path")
-
-    return answer
-
-
 def mirror_share(bodies: DataFrame, download_dir: str) -> Share:
-    """A share that is another installation's download folder, asked by hash."""
+    """A share that is another installation's table of bodies, asked by hash."""
 
     def answer(requests: DataFrame) -> DataFrame:
-        asked = requests.withColumn("mirror_path", home_path("content_hash", download_dir))
-        mirror = bodies.selectExpr("stored_path AS mirror_path", "body")
-        return join_wide(mirror, asked, "mirror_path").drop("mirror_path")
+        asked = requests.select(home_path("content_hash", download_dir).alias("stored_path"))
+        asked_hash = F.substr("stored_path", F.lit(len(f"{download_dir}/") + 1))
+        found = pick_wide(bodies, asked, "stored_path")
+        return found.select(asked_hash.alias("content_hash"), "body")
 
     return answer

@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 # Beyond these counts, the next write to a table merges its folders so that reads stay cheap.
 MAX_PARTS = 64
 MAX_PATCHES = 8
+
+# Patches are folded into their table once they hold this share of its rows.
 REWRITE_SHARE = 0.1
 
 
@@ -148,7 +150,7 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows``. If the table has a key, they must bring new values of it."""
-        written = self._add(table, rows, "parts")
+        written = self._add(table, rows, replacing=False)
         parts = self.tables[table.name]["parts"]
         if len(parts) > MAX_PARTS:
             parts[1:] = [self._write(table, self.store.load(table, parts[1:]))]
@@ -156,15 +158,15 @@ class Transaction(Snapshot):
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` in place of all earlier rows that have the same key."""
-        written = self._add(table, rows, "patches")
+        written = self._add(table, rows, replacing=True)
         if len(self.tables[table.name]["patches"]) > MAX_PATCHES:
             self._merge_patches(table)
         return written
 
-    def attach(self, table: Table, folder: str, role: str = "parts") -> None:
-        """Add files that exist already, without copying them. They must not change afterwards."""
+    def attach(self, table: Table, folder: str, replacing: bool = False) -> None:
+        """Append or, if ``replacing``, upsert files where they lie. They must not change again."""
         folders = self.tables.setdefault(table.name, _no_folders())
-        folders[role if folders["parts"] else "parts"].append(folder)
+        folders["patches" if replacing and folders["parts"] else "parts"].append(folder)
 
     def new_folder(self, table: Table) -> str:
         """An unused folder name, relative to the store."""
@@ -199,13 +201,13 @@ class Transaction(Snapshot):
             if clashes or head.number == self.base.number:
                 raise CommitConflict(f"Could not commit; changed by others: {sorted(clashes)}")
 
-    def _add(self, table: Table, rows: DataFrame, role: str) -> DataFrame:
+    def _add(self, table: Table, rows: DataFrame, replacing: bool) -> DataFrame:
         self.tables.setdefault(table.name, _no_folders())
         folder = self._write(table, rows)
         written = self.store.load(table, [folder])
         if written.isEmpty():
             return self.store.load(table, [])
-        self.attach(table, folder, role)
+        self.attach(table, folder, replacing)
         return written
 
     def _merge_patches(self, table: Table) -> None:

@@ -78,9 +78,7 @@ def awkward_tables(seed: int) -> dict[schemas.Table, list[tuple]]:
         files = _edit(random, earlier[-1] if earlier else {})
         earlier.append(files)
         recorded = fingerprint(files) if random.random() < 0.9 else "stale"
-        flags = random.choice(TRI_STATE), random.choice((*TRI_STATE, None)), random.choice(
-            TRI_STATE
-        )
+        flags = [random.choice(choices) for choices in (TRI_STATE, (*TRI_STATE, None), TRI_STATE)]
         if random.random() < 0.95:
             versions.append((version_id, study_id, recorded, *flags))
         for path, body in files.items():

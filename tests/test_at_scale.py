@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from shelfmark.distributed import digests, joins, ordering, wildcards
-from shelfmark.operators import grants
+from shelfmark.distributed import joins, ordering, wildcards
+from shelfmark.operators import fingerprints, grants
 from tests.awkward_tables import awkward_tables
 from tests.helpers import assert_same_table, final_plan, run_sql, write_tables
 from tests.test_queries import QUERIES, SQL
@@ -16,7 +16,7 @@ def as_if_large(configure, many_partitions, monkeypatch):
     """Nothing is small enough to broadcast, and every group is a large one."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", 1)
-    monkeypatch.setattr(digests, "MAX_GROUP_BYTES", 200)
+    monkeypatch.setattr(fingerprints, "MAX_LIST_BYTES", 200)
     monkeypatch.setattr(joins, "FILTER_WORDS", 2)
     monkeypatch.setattr(wildcards, "FEW_PATTERNS", 1)
     monkeypatch.setattr(grants, "PUBLIC_BATCH", 1)

@@ -10,9 +10,11 @@ from shelfmark import schemas
 from shelfmark.errors import IntegrityError
 from shelfmark.operators.integrity import new_row_violations, null_violations
 from shelfmark.plans.catalog_sync import CatalogDraft, sync_catalog
-from shelfmark.plans.inputs import Content, Poll
+from shelfmark.plans.maintenance import check_catalog
+from shelfmark.plans.poll import Poll
 from shelfmark.plans.site import STATE_TABLES, Site
 from shelfmark.schemas import ACCESS_LOG, CATALOG_TABLES, FILES, STUDIES, VERSION_FILES, VERSIONS
+from shelfmark.sources.content import TableContent
 from shelfmark.sources.folders import mounted_path
 from tests.helpers import block_hash, body_rows, fill, fingerprint, frame, home, poll_rows, rows
 
@@ -23,7 +25,7 @@ def sync(site: Site, number: int, files, publish: bool = False) -> None:
     pairs = list(files.items()) if isinstance(files, dict) else files
     listing = frame(site.spark, schemas.LISTING, poll_rows(number, pairs))
     bodies = frame(site.spark, schemas.BODIES, body_rows(body for _, body in pairs))
-    sync_catalog(site, Poll(listing, site.settings), Content(bodies), publish)
+    sync_catalog(site, Poll(listing, site.settings), TableContent(bodies), publish)
 
 
 def catalogue(site: Site) -> dict[str, list]:
@@ -142,10 +144,20 @@ def test_only_faults_of_new_rows_count(spark):
     old = {FILES: [(1, "h", "p"), (2, "twice", "q"), (3, "twice", "r")], ACCESS_LOG: [(1, 8, 8)]}
     new = {FILES: [(4, "h", None)], ACCESS_LOG: [(2, 9, 1)]}
     added = {table: frame(spark, table, values) for table, values in new.items()}
-    state = {t: frame(spark, t, old.get(t, []) + new.get(t, [])) for t in CATALOG_TABLES}
-    assert rows(new_row_violations(added, state)) == [
+    earlier = {table: frame(spark, table, old.get(table, [])) for table in CATALOG_TABLES}
+    assert rows(new_row_violations(added, earlier)) == [
         ("foreign_key", "study_access", "study_id", "9", "", 1),
         ("required", "catalog_files", "stored_path", "", "", 1),
         ("unique", "catalog_files", "content_hash", "h", "", 2),
     ]
-    assert rows(null_violations(state)) == [("catalog_files", "stored_path", 1)]
+    assert rows(null_violations(earlier | added)) == [("catalog_files", "stored_path", 1)]
+
+
+def test_a_full_check_also_finds_old_faults(site):
+    files = [(1, "twice", "p"), (2, "twice", "q"), (2, "h", "r")]
+    fill(site, {FILES: files, ACCESS_LOG: [(1, 8, 2), (2, 8, 1)]})
+    assert rows(check_catalog(site)) == [
+        ("foreign_key", "study_access", "study_id", "8", "", 2),
+        ("unique", "catalog_files", "content_hash", "twice", "", 2),
+        ("unique", "catalog_files", "id", "2", "", 2),
+    ]

@@ -8,8 +8,8 @@ from shelfmark.operators.bodies import block_digests, body_facts, numbered_block
 from shelfmark.operators.integrity import column_values
 from shelfmark.operators.studies import studies_of_orgs
 from shelfmark.plans import download as download_module
-from shelfmark.plans.download import download, drop_unused_files
-from shelfmark.plans.inputs import Content
+from shelfmark.plans.download import download_to_table
+from shelfmark.plans.maintenance import drop_unused_files
 from shelfmark.schemas import ACCESS_LOG, BODIES, FILES, LISTING, REJECTED_BODIES, STUDIES, VERSIONS
 from shelfmark.sources.shares import mirror_share
 from tests.helpers import block_hash, body_rows, fill, frame, home, meta, poll_rows, rows
@@ -40,10 +40,10 @@ def test_only_sound_bodies_are_stored_and_never_fetched_twice(spark, site):
     share = Mirror(spark, [*body_rows(good), (home(b"cut short"), b"cut")])
     expected = [("rejected", 3), *(("stored", len(body)) for body in good), ("unreachable", None)]
     for _ in range(2):
-        report = download(site, wanted(spark, *good, b"cut short", b"absent"), share)
+        report = download_to_table(site, wanted(spark, *good, b"cut short", b"absent"), share)
         assert rows(report, "status", "size_bytes") == expected
 
-    stored = Content.of(site.state.snapshot())
+    stored = site.content()
     assert rows(stored.bodies) == sorted(body_rows(good))
     assert rows(stored.facts) == rows(body_facts(stored.bodies))
     assert set(rows(site.state.read(REJECTED_BODIES), "body")) == {(b"cut",)}
@@ -53,7 +53,7 @@ def test_only_sound_bodies_are_stored_and_never_fetched_twice(spark, site):
 def test_a_damaged_body_is_replaced(spark, site):
     fill(site, {BODIES: [(home(b"whole"), b"who"), *body_rows([b"fine"])]})
     share = Mirror(spark, body_rows([b"whole", b"fine"]))
-    download(site, wanted(spark, b"whole", b"fine"), share)
+    download_to_table(site, wanted(spark, b"whole", b"fine"), share)
     assert share.calls == [{block_hash(b"whole")}]
     assert rows(site.state.read(BODIES), "body") == [(b"fine",), (b"whole",)]
 
@@ -63,8 +63,8 @@ def test_a_long_download_resumes_after_its_last_commit(spark, site, monkeypatch)
     bodies = [bytes([number]) for number in range(25)]
     broken, mended = Mirror(spark, body_rows(bodies), 2), Mirror(spark, body_rows(bodies))
     with pytest.raises(ConnectionError):
-        download(site, wanted(spark, *bodies), broken)
-    download(site, wanted(spark, *bodies), mended)
+        download_to_table(site, wanted(spark, *bodies), broken)
+    download_to_table(site, wanted(spark, *bodies), mended)
     assert sum(map(len, broken.calls + mended.calls)) == len(bodies)
     assert rows(site.state.read(BODIES)) == sorted(body_rows(bodies))
 

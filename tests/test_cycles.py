@@ -13,7 +13,9 @@ from shelfmark.plans import cycles
 from shelfmark.plans.feeds import TableFeed
 from shelfmark.plans.tools import StudyTools
 from shelfmark.queries.dashboards import top_level_page
-from shelfmark.queries.portal import AUTH_SYNC_SQL
+from shelfmark.queries.loading import ACTIVE_VERSION_SQL
+from shelfmark.queries.portal import AUTH_SYNC_SQL, REVOKE_STUDIES_SQL
+from shelfmark.sources.sheets import read_sheet
 from shelfmark.sources.tables import TableFolder
 from tests.helpers import meta, rows, run_sql
 
@@ -71,6 +73,41 @@ def test_a_broken_upload_falls_back_to_the_version_that_worked(site, tmp_path, c
     assert "\ngood\n" in (tmp_path / "www/import/1.txt").read_text()
     assert main(["scrub", str(config)]) == 0
     assert "5 ok" in capsys.readouterr().out
+    assert main(["check", str(config)]) == 0
+    overview = read_sheet(site.spark, tmp_path / "www/overview")
+    assert rows(overview, "Study", "Previous Version Loaded") == [("s", "yes")]
+
+
+def test_maintenance_of_a_site_that_was_taken_over(site, table_folders, tmp_path, capsys):
+    folder, config = table_folders["awkward"], tmp_path / "site.toml"
+    config.write_text(f'root = "{site.root}"\ntables = "{folder}"')
+    assert main(["init", str(config), "--from-tables", folder]) == 0
+    assert main(["check", str(config)]) == 1
+    assert "foreign_key" in capsys.readouterr().out
+
+    assert main(["repair", str(config)]) == main(["revoke", str(config)]) == 0
+    state = site.state.snapshot()
+    newest_loaded = rows(run_sql(folder, ACTIVE_VERSION_SQL), "study_version_id")
+    assert rows(state.versions.where("currently_loaded"), "id") == newest_loaded
+    revoked = f"SELECT authority FROM ({REVOKE_STUDIES_SQL}) WHERE action = 'revoked'"
+    left = run_sql(folder, f"FROM portal_authorities WHERE authority NOT IN ({revoked})")
+    assert rows(state.grants) == rows(left)
+
+
+@pytest.mark.parametrize(
+    "text, complaint",
+    [
+        ('share = "/s"', "root"),
+        ('root = "/r"', "either 'share' or 'tables'"),
+        ('root = "/r"\nshare = "/s"\n[settings]\nadmin = []', "admin"),
+        ("root =", "Invalid value"),
+    ],
+)
+def test_a_bad_configuration_is_explained(tmp_path, capsys, text, complaint):
+    (tmp_path / "site.toml").write_text(text)
+    with pytest.raises(SystemExit):
+        main(["refresh", str(tmp_path / "site.toml")])
+    assert complaint in capsys.readouterr().err.partition("site.toml: ")[2]
 
 
 def test_grants_go_on_when_validation_and_sync_are_abandoned(spark, site, table_folders):

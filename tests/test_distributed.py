@@ -2,14 +2,15 @@
 
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.distributed import digests, joins, ordering, wildcards
+from shelfmark.distributed import digests, groups, joins, ordering, wildcards
 from shelfmark.distributed.components import connected_components
+from shelfmark.operators import fingerprints
 from tests.helpers import final_plan, frame, rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -61,22 +62,54 @@ def test_a_hot_group_is_spread_over_slices(spark, skewed):
     assert max(rows(sizes, "count"))[0] < len(skewed) / 5
 
 
-@pytest.mark.parametrize("limit", [100, 10**6], ids=["in runs", "in memory"])
-def test_digest_of_sorted_texts(spark, skewed, monkeypatch, limit):
-    monkeypatch.setattr(digests, "MAX_GROUP_BYTES", limit)
+@pytest.mark.parametrize("buckets", [2, 1 << 14], ids=["crowded", "roomy"])
+def test_large_groups_are_picked_whole(spark, skewed, monkeypatch, buckets):
+    monkeypatch.setattr(groups, "BUCKETS", buckets)
+    given = frame(spark, "key string, position long, value long", skewed)
+    sizes = Counter(key for key, _, _ in skewed)
+    picked = given.where(groups.in_large_group(given, ["key"], F.count("*") > 100))
+    counts = dict(rows(picked.groupBy("key").count()))
+    assert "hot" in counts and counts.items() <= sizes.items()
+    assert (len(counts) == 1) == (buckets > 2)
+    assert groups.in_large_group(given, ["key"], F.count("*") > len(skewed)) is None
+
+
+def test_digest_of_sorted_texts(spark, skewed, monkeypatch):
     monkeypatch.setattr(digests, "RUN_TEXTS", 7)
     random = Random(6)
     texts = [(key, "".join(random.choices("ab～😀", k=position % 4))) for key, position, _ in skewed]
-    texts += [("hot", None), ("only nulls", None)]
 
     expected = []
     for group in sorted({key for key, _ in texts}):
-        pieces = sorted(text.encode() for key, text in texts if key == group and text is not None)
-        expected.append((group, hashlib.sha256(b"".join(pieces)).hexdigest(), len(pieces)))
-    given = frame(spark, "key string, text string", texts)
+        pieces = sorted(text.encode() for key, text in texts if key == group)
+        expected.append((group, hashlib.sha256(b"".join(pieces)).hexdigest()))
+    given = frame(spark, "key string, text string", [*texts, ("hot", None), ("only nulls", None)])
     assert rows(digests.sorted_text_digest(given, ["key"], F.col("text"))) == expected
 
 
+@pytest.mark.parametrize("limit", [0, 1000, 10**6], ids=["all long", "mixed", "all short"])
+def test_fingerprints_match_a_loop(spark, skewed, monkeypatch, limit):
+    monkeypatch.setattr(fingerprints, "MAX_LIST_BYTES", limit)
+    monkeypatch.setattr(digests, "RUN_TEXTS", 7)
+    random = Random(6)
+    files = [
+        (key, "".join(random.choices("ab～😀", k=position % 4)), "a" if value is None else "ba")
+        for key, position, value in skewed
+    ]
+    files += [("hot", "d/access.txt", "a"), *(("no data", "access.txt", digest) for digest in "ab")]
+
+    expected = []
+    for study in sorted({key for key, _, _ in files}):
+        held = {(path, digest) for key, path, digest in files if key == study}
+        pieces = sorted((path + digest).encode() for path, digest in held if "access" not in path)
+        conflicting = len(dict(held)) < len(held)
+        digest = hashlib.sha256(b"".join(pieces)).hexdigest()
+        expected.append(("lab", study, digest, len(pieces), conflicting))
+    given = frame(spark, "study_name string, file_path string, content_hash string", files)
+    entries = given.withColumn("org_name", F.lit("lab"))
+    assert rows(fingerprints.study_fingerprints(entries)) == expected
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates(spark, configure):
     configure(
         {
@@ -110,9 +143,16 @@ def test_join_wide_is_exact_however_full_its_filter(spark, monkeypatch, words):
     wide = spark.range(5000).selectExpr("string(id) AS key", "id AS payload")
     wanted = spark.range(0, 6000, 20).selectExpr("string(id) AS key")
     assert rows(joins.join_wide(wide, wanted, "key")) == rows(wide.join(wanted, "key"))
+    assert rows(joins.pick_wide(wide, wanted, "key")) == rows(wide.join(wanted, "key"))
     assert (joins.prefilter(wide, wanted, ["key"]).count() < 260) == (words > 1)
 
 
+def test_picked_rows_are_not_shuffled(spark):
+    wide = spark.range(5000).selectExpr("string(id) AS key", "repeat('x', int(id)) AS payload")
+    plan = final_plan(joins.pick_wide(wide, wide.where("key LIKE '%7'").select("key"), "key"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(key" not in plan
+
+
 @pytest.mark.parametrize("keys", [(), ("key",)])
 def test_wildcard_matches_equal_trying_every_pair(spark, monkeypatch, keys):
     monkeypatch.setattr(wildcards, "ANCHOR_CHARS", 2)
@@ -148,7 +188,7 @@ def test_components_of_long_chains_and_a_hub(spark):
     shuffled, rising, spokes = nodes[:200], sorted(nodes[200:300]), nodes[300:]
     edges = [*zip(shuffled, shuffled[1:]), *zip(rising, rising[1:]), (5000, 5000)]
     edges += [(max(spokes), node) for node in spokes] * 2
-    groups = shuffled, rising, spokes
-    expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
+    parts = shuffled, rising, spokes
+    expected = [(node, min(part)) for part in parts for node in part if node != min(part)]
     found = connected_components(frame(spark, "a long, b long", edges), "a", "b")
     assert rows(found) == sorted(expected)

@@ -50,6 +50,15 @@ def test_email_must_match_as_a_whole(check):
     check(text.is_email, "string", {**good, **bad})
 
 
+def test_an_access_file_is_valid_if_every_stripped_line_is_an_email(check):
+    padded = [f"{space}a@x.org{space}".encode() for space in text.WHITE_SPACE]
+    good = dict.fromkeys([b"", b"\r\n", b"\na@x.org\r\nb@x.org", *padded], True)
+    odd = ["a@x.org\x1c", "a@x.org\x85b@x.org", "\N{ZERO WIDTH SPACE}a@x.org", "😀\na@x.org"]
+    bad = [b" ", b"\n \n", b"a@x.org\nb", b"a@x.org\n\xff", *(line.encode() for line in odd)]
+    check(text.is_valid_access, "binary", {**good, **dict.fromkeys(bad, False)})
+    check(text.bad_line_count, "string", {"😀😀\r \na@x.org\n\nb b": 3, "": 0, None: None})
+
+
 def test_undecodable_bodies_have_no_text(check):
     broken = dict.fromkeys([b"\xff", b"\xc3", b"\xc0\x80", b"\xed\xa0\x80", b"\xf4\x90\x80\x80"])
     check(text.utf8_text, "binary", {b"": "", b"\xef\xbb\xbfa": "\N{BYTE ORDER MARK}a", **broken})

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from shelfmark.cli import named_queries
+from shelfmark.queries.index import named_queries
 from tests.helpers import assert_same_table, run_sql
 
 QUERIES = named_queries()

@@ -5,9 +5,9 @@ from dataclasses import replace
 import pytest
 
 from shelfmark import schemas
-from shelfmark.plans.inputs import Content
 from shelfmark.plans.rehearsal import rehearse
 from shelfmark.plans.tools import StudyTools
+from shelfmark.sources.content import TableContent
 from tests.helpers import fill, frame, meta, rows
 
 LINKS = "study_version_id long, file_path string, stored_path string"
@@ -30,7 +30,7 @@ def tools(tmp_path):
 def validate(spark, tools, links, times: int = 1):
     bodies = frame(spark, schemas.BODIES, [("/p/1", b"one "), ("../2", b"\xff")])
     manifest = frame(spark, LINKS, links)
-    staged = tools.stage(manifest, bodies)
+    staged = tools.stage(manifest, TableContent(bodies))
     versions = manifest.select("study_version_id").distinct()
     return [tools.run("validation", versions, staged) for _ in range(times)][-1]
 
@@ -83,7 +83,7 @@ def test_a_rehearsal_runs_all_three_tools_and_changes_nothing(spark, site, tools
         schemas.FILES: [(7, "h", "p")],
     }
     fill(site, tables)
-    content = Content(frame(spark, schemas.BODIES, [("p", meta("x"))]))
+    content = TableContent(frame(spark, schemas.BODIES, [("p", meta("x"))]))
     runs = rehearse(tools, site.state.snapshot(), content, site.settings)
     assert rows(runs, "study_version_id", "kind", "success", "tool_output") == [
         (1, "import", True, "loading\n"),
