@@ -1,9 +1,10 @@
-"""The command line: run a cycle or a maintenance job on a site, or a query on a table folder."""
+"""The command line: run a cycle, a stream or a maintenance job on a site, or a query."""
 
 import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +12,20 @@ from shelfmark.config import Config, read_config
 from shelfmark.errors import BadConfig
 from shelfmark.operators.content import verify_files
 from shelfmark.plans import cycles, maintenance
+from shelfmark.plans.poll import Poll
 from shelfmark.plans.portal_sync import editing_portal, revoke_withdrawn
 from shelfmark.plans.publish import export_files
+from shelfmark.plans.site import Site
 from shelfmark.queries.index import named_queries
-from shelfmark.schemas import CATALOG_TABLES, FILES, PORTAL_TABLES
+from shelfmark.schemas import CATALOG_TABLES, FILES, OUTCOMES, PORTAL_TABLES, SHEET
 from shelfmark.session import build_session
+from shelfmark.sources.content import Content
+from shelfmark.sources.listing_pages import stream_pages
 from shelfmark.sources.tables import TableFolder
+from shelfmark.streaming.listing import follow_catalog, follow_new_hashes
+from shelfmark.streaming.outcomes import follow_daily_counts, follow_flags
+from shelfmark.streaming.runner import stream_table
+from shelfmark.streaming.users import follow_sign_ups
 from shelfmark.workspace import scratch_scope
 
 CYCLES = {"refresh": cycles.refresh, "hourly": cycles.hourly, "nightly": cycles.nightly}
@@ -24,6 +33,13 @@ CYCLES = {"refresh": cycles.refresh, "hourly": cycles.hourly, "nightly": cycles.
 # The settings that a cycle's options may override for one run.
 CYCLE_OPTIONS = ("admins", "full_refresh", "sync_users")
 
+# The streams that read Parquet files of one table. The other two read listing pages.
+ROW_STREAMS = {
+    "flags": (follow_flags, OUTCOMES),
+    "daily-counts": (follow_daily_counts, OUTCOMES),
+    "sign-ups": (follow_sign_ups, SHEET),
+}
+
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
 
@@ -59,6 +75,13 @@ def _parser() -> argparse.ArgumentParser:
     site_command("revoke", _revoke)
     site_command("export", _export).add_argument("folder")
 
+    follow = site_command("follow", _follow)
+    follow.add_argument("stream", choices=["catalog", "new-hashes", *ROW_STREAMS])
+    follow.add_argument("inbox", help="the folder in which new files appear")
+    follow.add_argument("--interval", help='such as "1 minute"; without it, stop once caught up')
+    follow.add_argument("--files-per-batch", type=int, default=1000)
+    follow.add_argument("--page-format", choices=["json", "parquet"], default="json")
+
     query = commands.add_parser("query", help=_query.__doc__)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("folder", help="a folder with the tables as <name>.parquet")
@@ -92,6 +115,28 @@ def _run_cycle(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 1 if report.abandoned else 0
 
 
+def _follow(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Merge the files that arrive in a folder into the site, resuming where the last run ended."""
+    site, interval = arguments.config.site(spark), arguments.interval
+    inbox = arguments.inbox, arguments.files_per_batch
+    if arguments.stream in ROW_STREAMS:
+        follow, table = ROW_STREAMS[arguments.stream]
+        query = follow(site, stream_table(spark, table, *inbox), interval)
+    elif arguments.stream == "new-hashes":
+        pages = stream_pages(spark, *inbox, arguments.page_format)
+        query = follow_new_hashes(site, pages, interval)
+    else:
+        pages = stream_pages(spark, *inbox, arguments.page_format)
+        query = follow_catalog(site, pages, partial(_content_for, arguments.config, site), interval)
+    query.awaitTermination()
+    return 0
+
+
+def _content_for(config: Config, site: Site, poll: Poll) -> Content:
+    """A feed is opened for each poll, so that a long-running stream sees newly landed bodies."""
+    return config.feed(site).content_for(poll)
+
+
 def _scrub(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Hash all downloaded bodies again, so that the next refresh repairs the damaged ones."""
     site = arguments.config.site(spark)

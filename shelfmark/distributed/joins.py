@@ -22,17 +22,17 @@ def skew_join(
     aggregated by the key, or the result is. Joining on a hash of the key as well changes no match,
     but gives the join a partitioning of its own. A small ``lookup`` is still broadcast.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _as_list(on)
     return _routed(many, keys).join(_routed(lookup, keys), [*keys, "_route"], how).drop("_route")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """All rows whose key is in ``wanted`` and few others, picked without shuffling ``rows``.
 
     ``wanted`` may be too large to broadcast, but a Bloom filter of its keys has a fixed size. A
     key's hash chooses one word of the filter with its low bits, and three bits in it with the high.
     """
-    key_hash = f"xxhash64({_comparable(rows, on)}) AS _hash"
+    key_hash = f"xxhash64({_comparable(rows, _as_list(on))}) AS _hash"
     word = f"pmod(_hash, {FILTER_WORDS}) AS _word"
     bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (40, 46, 52))
     words = (
@@ -49,9 +49,14 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     )
 
 
-def join_wide(wide: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
-    """Inner join that picks a few rows out of ``wide`` without shuffling all the others."""
-    return skew_join(prefilter(wide, wanted, [on]), wanted, on)
+def look_up(
+    asked: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``asked`` to a much larger or wider table, shuffling little more of it than matches.
+
+    ``asked`` is read twice.
+    """
+    return skew_join(asked, prefilter(table, asked, on), on, how)
 
 
 def pick_wide(wide: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
@@ -60,11 +65,15 @@ def pick_wide(wide: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     A pass over the keys alone lists the few rows that the filter lets through by mistake. Once that
     list is written Spark knows its size, and broadcasts it if it is as short as expected.
     """
-    passed = prefilter(wide, wanted, [on])
+    passed = prefilter(wide, wanted, on)
     mistakes = materialize(skew_join(passed.select(on), wanted, on, "left_anti"))
     return skew_join(passed, mistakes, on, "left_anti")
 
 
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
 def _routed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"hash({_comparable(rows, keys)}) AS _route")
 

@@ -7,7 +7,7 @@ reads a body, and only the short result is shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.distributed.joins import join_wide, skew_join
+from shelfmark.distributed.joins import look_up, skew_join
 from shelfmark.functions.hashing import (
     BLOCK_BYTES,
     block_digest_list,
@@ -53,7 +53,7 @@ def as_texts(file_bodies: DataFrame) -> DataFrame:
 
 def file_texts(file_ids: DataFrame, files: DataFrame, bodies: DataFrame) -> DataFrame:
     """``file_id`` and ``text`` of each distinct given file that is catalogued and readable."""
-    return as_texts(join_wide(bodies, stored_paths(file_ids, files), "stored_path"))
+    return as_texts(look_up(stored_paths(file_ids, files), bodies, "stored_path"))
 
 
 def block_digests(bodies: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -66,10 +66,11 @@ def block_digests(bodies: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     blocks = hashed.selectExpr(
         "* EXCEPT (digests)", "posexplode_outer(digests) AS (block_no, block_digest)"
     ).fillna({"block_no": 0})
-    return blocks.selectExpr(
+    bytes_left = F.col("size_bytes") - F.col("block_no").cast("long") * block_bytes
+    return blocks.select(
         "stored_path",
         "block_no",
-        f"least(size_bytes - block_no * {block_bytes}L, {block_bytes}) AS block_bytes",
+        F.least(bytes_left, F.lit(block_bytes)).alias("block_bytes"),
         "block_digest",
         "content_hash",
     )

@@ -137,7 +137,7 @@ def uncatalogued_bodies(bodies: DataFrame, files: DataFrame, poll: DataFrame) ->
     """
     pointed_to = files.select("stored_path").distinct()
     paths = materialize(bodies.select("stored_path").join(pointed_to, "stored_path", "left_anti"))
-    strays = body_facts(prefilter(bodies, paths, ["stored_path"])).join(paths, "stored_path")
+    strays = body_facts(prefilter(bodies, paths, "stored_path")).join(paths, "stored_path")
     known = (
         files.selectExpr("content_hash AS actual_hash", "true AS catalogued")
         .union(poll.selectExpr("content_hash", "false"))

@@ -22,7 +22,7 @@ PAGE_HEADINGS = {
 }
 
 
-def top_level(studies: DataFrame, versions: DataFrame) -> DataFrame:
+def top_level(studies: DataFrame, versions: DataFrame, in_page_order: bool = False) -> DataFrame:
     """Each study's newest version, and whether an older one is loaded instead.
 
     A study gets one row for each older version that is loaded, or a single row if none is, so a
@@ -36,7 +36,7 @@ def top_level(studies: DataFrame, versions: DataFrame) -> DataFrame:
         F.expr("min(id) FILTER (WHERE currently_loaded) < max(id) AS older_loaded"),
     )
     overview = studies.withColumnRenamed("id", "study_id").join(summary, "study_id")
-    return (
+    rows = (
         skew_join(versions.select("study_id", "id", "currently_loaded"), overview, "study_id")
         .where("if(id = study_version_id, older_loaded IS NOT TRUE, currently_loaded)")
         .selectExpr(
@@ -44,11 +44,15 @@ def top_level(studies: DataFrame, versions: DataFrame) -> DataFrame:
             "1 AS version_rank",
             "if(older_loaded, current_version_loaded IS NOT TRUE, NULL) AS previous_version_loaded",
         )
-        .select(*TOP_LEVEL.columns)
     )
+    if in_page_order:  # The last column lets several tasks share the repeated rows of one study.
+        rows = rows.orderBy("org_id", "study_id", "id", ascending=False)
+    return rows.select(*TOP_LEVEL.columns)
 
 
-def second_level(versions: DataFrame, outcomes: DataFrame) -> DataFrame:
+def second_level(
+    versions: DataFrame, outcomes: DataFrame, in_page_order: bool = False
+) -> DataFrame:
     """Every validation of every known version, beside that version's latest import."""
     validations = of_kind(outcomes, VALIDATION).selectExpr(
         "study_version_id",
@@ -63,11 +67,11 @@ def second_level(versions: DataFrame, outcomes: DataFrame) -> DataFrame:
         "status_code AS import_status_code",
         "time_added AS import_time_added",
     )
-    return (
-        with_version(validations, versions.join(imports, "id", "left"))
-        .withColumn("validation_success", labels.is_success(F.col("validation_status_code")))
-        .select(*SECOND_LEVEL.columns)
-    )
+    rows = with_version(validations, versions.join(imports, "id", "left"))
+    if in_page_order:
+        rows = rows.orderBy("study_id", "study_version_id", "validation_id", ascending=False)
+    validation_success = labels.is_success(F.col("validation_status_code"))
+    return rows.withColumn("validation_success", validation_success).select(*SECOND_LEVEL.columns)
 
 
 def top_level_page(overview: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.distributed.joins import skew_join
@@ -37,11 +37,6 @@ def version_examples(
 
     Features only use what is known before an import: validation results and the file list.
     """
-
-    def last_count(level: str, name: str):
-        found = f"regexp_count(tool_output, '(?m)^{level}: ')"
-        return F.expr(f"log1p(max_by({found}, id)) AS {name}")
-
     validations = (
         of_kind(outcomes, VALIDATION)
         .groupBy("study_version_id")
@@ -49,8 +44,8 @@ def version_examples(
             F.expr("coalesce(string(max_by(status_code, id)), 'none') AS last_code"),
             F.avg((~is_success(F.col("status_code"))).cast("int")).alias("failed_share"),
             F.expr("log(count(*)) AS log_validations"),
-            last_count("ERROR", "log_errors"),
-            last_count("WARNING", "log_warnings"),
+            F.log1p(_findings_of_last_run("ERROR")).alias("log_errors"),
+            F.log1p(_findings_of_last_run("WARNING")).alias("log_warnings"),
         )
     )
     contents = version_files.groupBy("study_version_id").agg(
@@ -58,8 +53,12 @@ def version_examples(
         F.avg(is_meta_path("file_path").cast("int")).alias("meta_share"),
         F.avg(is_access_path("file_path").cast("int")).alias("access_share"),
     )
-    labels = latest_results(outcomes, IMPORT).selectExpr(
-        "study_version_id", "NOT success AS failed"
+    imports = latest_results(outcomes, IMPORT)
+    labels = imports.selectExpr("study_version_id", "NOT success AS failed")
+    split = (
+        F.when(F.isnull("failed"), "unlabelled")
+        .when(F.col("study_id") % HOLD_OUT_EVERY == 0, "test")
+        .otherwise("train")
     )
     return (
         versions.selectExpr("id AS study_version_id", "study_id")
@@ -67,15 +66,14 @@ def version_examples(
         .join(contents, "study_version_id", "left")
         .join(labels, "study_version_id", "left")
         .fillna(0.0, list(FEATURES))
-        .selectExpr(
-            "*",
-            f"""CASE WHEN failed IS NULL THEN 'unlabelled'
-                     WHEN study_id % {HOLD_OUT_EVERY} = 0 THEN 'test'
-                     ELSE 'train' END AS split""",
-        )
+        .withColumn("split", split)
     )
 
 
+def _findings_of_last_run(level: str) -> Column:
+    return F.max_by(F.regexp_count("tool_output", F.lit(f"(?m)^{level}: ")), "id")
+
+
 def predict_failures(examples: DataFrame) -> DataFrame:
     """Fit a logistic regression on the training split, and add ``failure_probability`` to all."""
     examples = materialize(examples)
@@ -85,19 +83,17 @@ def predict_failures(examples: DataFrame) -> DataFrame:
     if failures in (0, count):
         return examples.withColumn("failure_probability", F.lit(overall))
 
-    smoothed = f"(count_if(failed) + {PRIOR_EXAMPLES * overall}D) / (count(*) + {PRIOR_EXAMPLES})"
-    code_rates = training.groupBy("last_code").agg(F.expr(f"{smoothed} AS code_rate"))
+    smoothed = (F.count_if("failed") + PRIOR_EXAMPLES * overall) / (F.count("*") + PRIOR_EXAMPLES)
+    code_rates = training.groupBy("last_code").agg(smoothed.alias("code_rate"))
     encoded = (
         skew_join(examples, code_rates, "last_code", "left")
         .fillna({"code_rate": overall})
         .selectExpr("*", "log(code_rate / (1 - code_rate)) AS code_odds", "double(failed) AS label")
     )
-    vectors = VectorAssembler(inputCols=["code_odds", *FEATURES], outputCol="features").transform(
-        encoded
-    )
-    model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(
-        vectors.where("split = 'train'")
-    )
+    assembler = VectorAssembler(inputCols=["code_odds", *FEATURES], outputCol="features")
+    vectors = assembler.transform(encoded)
+    regression = LogisticRegression(regParam=REGULARISATION, tol=1e-4)
+    model = regression.fit(vectors.where("split = 'train'"))
     return model.transform(vectors).select(
         *examples.columns, vector_to_array("probability")[1].alias("failure_probability")
     )

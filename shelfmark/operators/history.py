@@ -170,7 +170,7 @@ def shared_data_groups(
     shared = (
         held.groupBy("file_id")
         .agg(F.expr("min(study_id) AS first_holder"), F.expr("count(*) AS holders"))
-        .where(f"holders BETWEEN 2 AND {boilerplate_above}")
+        .where(F.col("holders").between(2, boilerplate_above))
     )
     linked = connected_components(skew_join(held, shared, "file_id"), "study_id", "first_holder")
     grouped = studies.join(linked, F.expr("id = node"), "left").selectExpr(

@@ -41,12 +41,10 @@ class Rule(NamedTuple):
         return ",".join(self.columns)
 
 
-# Keys that no committed change may break.
-ENFORCED_KEYS = (
+_CORE_KEYS = (
     Rule(FILES, ("id",)),
     Rule(FILES, ("content_hash",)),
     Rule(STUDIES, ("id",)),
-    Rule(STUDIES, ("org_id", "study_name")),
     Rule(VERSIONS, ("id",)),
     Rule(VERSIONS, ("study_id", "aggregate_hash")),
     Rule(VERSION_FILES, ("study_version_id", "file_path")),
@@ -55,9 +53,14 @@ ENFORCED_KEYS = (
     Rule(OUTCOMES, ("kind", "id")),
 )
 
-# Keys worth reporting that may legitimately repeat: one body can lie at two paths of a version,
-# and other programs write to the portal's grants.
-ADVISORY_KEYS = (
+# Keys that no committed change may break. The share knows a study by its two names.
+ENFORCED_KEYS = (*_CORE_KEYS, Rule(STUDIES, ("org_name", "study_name")))
+
+# Keys worth reporting, though the last three can repeat without harm: an imported catalogue may
+# give two names one organisation, a body can lie at two paths, and others write to the grants.
+REPORTED_KEYS = (
+    *_CORE_KEYS,
+    Rule(STUDIES, ("org_id", "study_name")),
     Rule(VERSION_FILES, ("study_version_id", "file_id")),
     Rule(GRANTS, ("email", "authority")),
 )
@@ -74,7 +77,7 @@ FOREIGN_KEYS = (
 
 def unique_violations(tables: Rows) -> DataFrame:
     """The key values that more than one row holds."""
-    keys = [key for key in ENFORCED_KEYS + ADVISORY_KEYS if key.table in tables]
+    keys = [key for key in REPORTED_KEYS if key.table in tables]
     return _union(_repeated_values(key, tables[key.table]) for key in keys)
 
 

@@ -106,7 +106,7 @@ def _suspect_entries(listing: DataFrame) -> DataFrame:
         .agg(F.expr("count(reason) > 0 OR min(entry_seq) != max(entry_seq) AS suspect"))
         .where("suspect")
     )
-    return prefilter(files, suspect_paths, ["path_hash"]).drop("path_hash")
+    return prefilter(files, suspect_paths, "path_hash").drop("path_hash")
 
 
 def poll_changes(listing: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def poll_changes(listing: DataFrame) -> DataFrame:
             "entry_seq",
             "stack(2, poll_no, true, poll_no + 1, false) AS (poll_no, is_new)",
         )
-        .where(f"poll_no BETWEEN 2 AND {polls.count()}")
+        .where(F.col("poll_no").between(2, polls.count()))
     )
     differing = (
         sides.groupBy("path_display", "poll_no")

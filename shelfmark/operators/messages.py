@@ -1,6 +1,6 @@
 """What the validator and importer complain about, mined from their output."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.distributed.joins import skew_join
@@ -10,6 +10,7 @@ from shelfmark.workspace import materialize
 
 # The tools write their findings as "LEVEL: path: message", with one of these levels.
 LOG_LEVELS = ("INFO", "WARNING", "ERROR")
+SEPARATOR = ": "
 
 # What varies between two reports of one fault: a quoted value, or a word with a digit in it.
 VARIABLE_PATTERN = r"""(?<!\w)'[^']*'|"[^"]*"|(?<!\S)[^\s\d]*+\d\S*"""
@@ -24,18 +25,21 @@ MIN_WORDS = 4
 def parsed_lines(outcomes: DataFrame) -> DataFrame:
     """One row per output ``line``; free text has null ``log_level``, ``path`` and ``message``."""
     numbered = outcomes.select("*", F.posexplode(lines("tool_output")).alias("line_no", "line"))
-    cut = numbered.selectExpr(
-        "* EXCEPT (tool_output)",
-        "substring_index(line, ': ', 1) AS word",
-        "substring_index(line, ': ', 2) AS head",
-    )
-    is_finding = f"word IN {LOG_LEVELS} AND head != line"
-    return cut.selectExpr(
-        "* EXCEPT (word, head)",
-        f"if({is_finding}, word, NULL) AS log_level",
-        f"if({is_finding}, substr(head, length(word) + 3), NULL) AS path",
-        f"if({is_finding}, substr(line, length(head) + 3), NULL) AS message",
-    )
+    level = F.substring_index("line", SEPARATOR, 1)
+    level_and_path = F.substring_index("line", SEPARATOR, 2)
+    is_finding = level.isin(*LOG_LEVELS) & (level_and_path != F.col("line"))
+    fields = {
+        "log_level": level,
+        "path": _after(level, level_and_path),
+        "message": _after(level_and_path, F.col("line")),
+    }
+    findings = {name: F.when(is_finding, field) for name, field in fields.items()}
+    return numbered.withColumns(findings).drop("tool_output")
+
+
+def _after(start: Column, text: Column) -> Column:
+    """What follows the given start of a text and the separator after it."""
+    return F.substr(text, F.length(start) + len(SEPARATOR) + 1)
 
 
 def message_counts(outcomes: DataFrame) -> DataFrame:
@@ -59,13 +63,11 @@ def failure_causes(outcomes: DataFrame) -> DataFrame:
     Complaints are reduced to templates, first by blanking values and then by merging templates
     that differ in one word. A run that says nothing useful is filed under its exit code.
     """
-    failed = outcomes.where(
-        F.col("kind").isin(VALIDATION, IMPORT) & ~is_success(F.col("status_code"))
-    )
+    is_failure = F.col("kind").isin(VALIDATION, IMPORT) & ~is_success(F.col("status_code"))
+    failed = outcomes.where(is_failure)
     complaints = materialize(_main_complaints(failed))
     causes = _merge_templates(complaints.select("template").distinct())
     explained = skew_join(complaints, causes, "template").select("kind", "id", "example", "cause")
-    silent = "'no message, exit code ' || coalesce(string(status_code), 'missing')"
     filed = materialize(
         failed.join(explained, ["kind", "id"], "left").selectExpr(
             "kind",
@@ -73,7 +75,8 @@ def failure_causes(outcomes: DataFrame) -> DataFrame:
             "study_version_id",
             "status_code",
             "example",
-            f"coalesce(cause, {silent}) AS cause",
+            """coalesce(cause, 'no message, exit code ' || ifnull(string(status_code), 'missing'))
+               AS cause""",
         )
     )
     sizes = filed.groupBy("cause").agg(
@@ -94,18 +97,14 @@ def _main_complaints(failed: DataFrame) -> DataFrame:
         .where("said != ''")
     )
     weight = F.expr("CASE log_level WHEN 'ERROR' THEN 3 WHEN 'WARNING' THEN 1 ELSE 2 END AS weight")
+    template = F.regexp_replace("said", VARIABLE_PATTERN, SLOT).alias("template")
+    complaint = F.expr("struct(template, first.line AS example)")
+    rank = F.expr("struct(weight, repeats, -first.line_no)")
     return (
-        said.groupBy(
-            "kind", "id", weight, F.regexp_replace("said", VARIABLE_PATTERN, SLOT).alias("template")
-        )
+        said.groupBy("kind", "id", weight, template)
         .agg(F.expr("count(*) AS repeats"), F.expr("min(struct(line_no, line)) AS first"))
         .groupBy("kind", "id")
-        .agg(
-            F.expr(
-                """max_by(struct(template, first.line AS example),
-                          struct(weight, repeats, -first.line_no)) AS main"""
-            )
-        )
+        .agg(F.max_by(complaint, rank).alias("main"))
         .select("kind", "id", "main.*")
     )
 
@@ -118,7 +117,7 @@ def _merge_templates(templates: DataFrame) -> DataFrame:
     """
     slots = (
         templates.selectExpr("template", "split(template, ' ') AS words")
-        .where(f"size(words) >= {MIN_WORDS}")
+        .where(F.size("words") >= MIN_WORDS)
         .selectExpr(
             "xxhash64(template) AS name", "transform(words, (w, i) -> xxhash64(w, i)) AS hashes"
         )
@@ -126,15 +125,15 @@ def _merge_templates(templates: DataFrame) -> DataFrame:
         .selectExpr("name", "whole", "posexplode(hashes) AS (position, word)")
         .selectExpr("name", "position", "whole ^ word AS rest")
     )
-    variable = slots.groupBy("position", "rest").count().where(f"count >= {MIN_VARIANTS}")
+    variable = slots.groupBy("position", "rest").count().where(F.col("count") >= MIN_VARIANTS)
     blanked = (
         skew_join(slots, variable, ["position", "rest"])
         .groupBy("name")
         .agg(F.expr("max_by(position, struct(count, position)) AS position"))
     )
-    return templates.join(blanked, F.expr("name = xxhash64(template)"), "left").selectExpr(
-        "template",
-        f"""array_join(
-                transform(split(template, ' '), (word, i) -> if(i = position, '{SLOT}', word)),
-                ' ') AS cause""",
+    words = F.transform(
+        F.split("template", " "),
+        lambda word, position: F.when(position == F.col("position"), SLOT).otherwise(word),
     )
+    merged = templates.join(blanked, F.expr("name = xxhash64(template)"), "left")
+    return merged.select("template", F.array_join(words, " ").alias("cause"))

@@ -52,11 +52,12 @@ def outcome_stats(outcomes: DataFrame, versions: DataFrame, studies: DataFrame)
 
 def daily_counts(outcomes: DataFrame) -> DataFrame:
     """Clean, warning and failed runs per kind and UTC day, from a table or a stream."""
+    code = F.col("status_code")
     return outcomes.groupBy("kind", day_start(F.col("time_added")).alias("day_start")).agg(
-        F.expr("count(*) AS runs"),
-        F.expr(f"count_if(status_code = {CLEAN_EXIT}) AS clean"),
-        F.expr(f"count_if(status_code = {WARNING_EXIT}) AS warnings"),
-        F.count_if(~is_success(F.col("status_code"))).alias("errors"),
+        F.count("*").alias("runs"),
+        F.count_if(code == CLEAN_EXIT).alias("clean"),
+        F.count_if(code == WARNING_EXIT).alias("warnings"),
+        F.count_if(~is_success(code)).alias("errors"),
     )
 
 
@@ -65,12 +66,12 @@ def validation_vs_import(outcomes: DataFrame) -> DataFrame:
 
     This as-of join puts both kinds on one time line per version and looks back from each import.
     """
-    is_import = f"kind = '{IMPORT}'"
-    is_dated_validation = f"kind = '{VALIDATION}' AND time_added IS NOT NULL"
-    time_line = outcomes.where(f"{is_import} OR {is_dated_validation}").select(
+    is_import = F.col("kind") == IMPORT
+    is_dated_validation = (F.col("kind") == VALIDATION) & F.isnotnull("time_added")
+    time_line = outcomes.where(is_import | is_dated_validation).select(
         "study_version_id",
         "time_added",
-        F.expr(f"{is_import} AS is_import"),
+        is_import.alias("is_import"),
         "id",
         status_label(F.col("status_code")).alias("label"),
     )
@@ -83,11 +84,11 @@ def validation_vs_import(outcomes: DataFrame) -> DataFrame:
     )
     counts = (
         paired.where("is_import")
-        .groupBy(
-            F.expr("coalesce(known, 'NONE') AS validation_label"), F.expr("label AS import_label")
-        )
+        .selectExpr("coalesce(known, 'NONE') AS validation_label", "label AS import_label")
+        .groupBy("validation_label", "import_label")
         .agg(F.expr("count(*) AS imports"))
     )
+    # By now there are at most twelve rows.
     with_label = F.sum("imports").over(Window.partitionBy("validation_label"))
     return counts.withColumn("share", F.col("imports") / with_label)
 
@@ -98,9 +99,9 @@ def time_to_load(outcomes: DataFrame, versions: DataFrame, studies: DataFrame) -
     The quantiles are exact. They are read off a running count over each organisation's distinct
     waits, so the waits of a large organisation are never gathered in one place.
     """
-    time = F.col("time_added")
-    loaded = F.expr(f"kind = '{IMPORT}'") & is_success(F.col("status_code"))
-    wait = F.min(F.when(loaded, time)) - F.min(F.when(F.expr(f"kind = '{VALIDATION}'"), time))
+    kind, time = F.col("kind"), F.col("time_added")
+    loaded = (kind == IMPORT) & is_success(F.col("status_code"))
+    wait = F.min(F.when(loaded, time)) - F.min(F.when(kind == VALIDATION, time))
     waits = outcomes.groupBy("study_version_id").agg(wait.alias("wait")).where("wait IS NOT NULL")
     placed = with_version(waits, with_study(versions, studies))
     histogram = materialize(placed.groupBy("org_name", "wait").count())
@@ -156,11 +157,13 @@ def log_entries(outcomes: DataFrame, link_dir: str) -> DataFrame:
 
 
 def version_logs(entries: DataFrame, dashboard_url: str) -> DataFrame:
-    """Each version's entries joined into the one text that the status page shows for it."""
+    """Each version's entries joined into the one text that the status page shows for it.
+
+    That text has to fit in one row. For a longer log, filter the stored entries by version.
+    """
+    in_order = F.expr("sort_array(collect_list(struct(import_id, entry))).entry")
     return entries.groupBy("study_version_id").agg(
         log_link("study_version_id", dashboard_url).alias("log_path"),
-        F.expr("count(*) AS attempts"),
-        F.expr(
-            "array_join(sort_array(collect_list(struct(import_id, entry))).entry, '') AS log_text"
-        ),
+        F.count("*").alias("attempts"),
+        F.array_join(in_order, "").alias("log_text"),
     )

@@ -32,10 +32,11 @@ def reconcile_studies(
     known = studies.selectExpr("id AS known_id", "org_id", *STUDY, "available AS was_available")
     both = known.join(listed.selectExpr(*STUDY, "true AS listed"), STUDY, "full")
     listed_orgs = listed.groupBy("org_name").agg(F.expr("count(*) > 0 AS org_listed"))
-    vanished = "false" if retire_vanished_orgs else "was_available"
+    if_org_vanished = F.lit(False) if retire_vanished_orgs else F.col("was_available")
+    available = F.when(F.col("org_listed"), F.isnotnull("listed")).otherwise(if_org_vanished)
     return (
         skew_join(both, listed_orgs, "org_name", "left")
-        .selectExpr("*", f"if(org_listed, listed IS NOT NULL, {vanished}) AS available")
+        .withColumn("available", available)
         .selectExpr(
             *STUDY,
             "known_id",

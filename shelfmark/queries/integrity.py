@@ -19,7 +19,7 @@ UNIQUE_VIOLATIONS_SQL = " UNION ALL ".join(
            {key.columns[1] if key.columns[1:] else "''"}::VARCHAR AS value_2, count(*) AS row_count
     FROM {key.table.name} GROUP BY {key.key_columns} HAVING count(*) > 1
     """
-    for key in integrity.ENFORCED_KEYS + integrity.ADVISORY_KEYS
+    for key in integrity.REPORTED_KEYS
 )
 
 

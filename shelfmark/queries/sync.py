@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.errors import IntegrityError
+from shelfmark.functions.text import text_array
 from shelfmark.operators.listing import STUDY
 from shelfmark.operators.studies import orgs
 from shelfmark.operators.versions import study_summary
@@ -122,8 +123,10 @@ def catalog_sync_strict(spark: SparkSession, folder: str) -> DataFrame:
         {"rows_before": draft.before, "rows_candidate": draft.candidate, "rows_after": after}
     )
     violations = after.read(VIOLATIONS).groupBy("table_name").count()
-    return sizes.join(violations, "table_name", "left").selectExpr(
-        *sizes.columns, "coalesce(count, 0) AS violations", f"{committed} AS committed"
+    return (
+        sizes.join(violations, "table_name", "left")
+        .selectExpr(*sizes.columns, "coalesce(count, 0) AS violations")
+        .withColumn("committed", F.lit(committed))
     )
 
 
@@ -191,13 +194,12 @@ FROM ({SYNC_SIZES_SQL})
 def _table_sizes(states: Mapping[str, Tables]) -> DataFrame:
     """One row per synced table and for ``orgs``, with a column of row counts for each state."""
     rows = []
-    for column, state in states.items():
+    for moment, state in states.items():
         parts = {table.name: state.read(table) for table in SYNCED_TABLES}
         parts["orgs"] = orgs(state.studies)
-        rows += [part.selectExpr(f"'{name}'", f"'{column}'") for name, part in parts.items()]
-    # A row that belongs to no state keeps empty tables in the result.
-    names = state.spark.range(1).selectExpr(
-        f"explode(array{tuple(parts)}) AS table_name", "string(NULL) AS state"
-    )
-    counts = [F.expr(f"count_if(state = '{column}') AS {column}") for column in states]
-    return reduce(DataFrame.union, rows, names).groupBy("table_name").agg(*counts)
+        rows += [part.select(F.lit(name), F.lit(moment)) for name, part in parts.items()]
+    # A row that belongs to no moment keeps empty tables in the result.
+    names = state.spark.range(1).select(F.explode(text_array(parts)), F.lit(""))
+    counts = [F.count_if(F.col("moment") == moment).alias(moment) for moment in states]
+    everything = reduce(DataFrame.union, rows, names.toDF("table_name", "moment"))
+    return everything.groupBy("table_name").agg(*counts)

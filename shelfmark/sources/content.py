@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.distributed.joins import join_wide, pick_wide
+from shelfmark.distributed.joins import look_up, pick_wide
 from shelfmark.operators.bodies import body_facts
 from shelfmark.sources.folders import write_files
 from shelfmark.workspace import materialize
@@ -44,7 +44,7 @@ class TableContent(Content):
         return TableContent(self.bodies, materialize(self.facts))
 
     def with_bodies(self, wanted: DataFrame) -> DataFrame:
-        return join_wide(self.bodies, wanted, "stored_path")
+        return look_up(wanted, self.bodies, "stored_path")
 
     def as_files(self, wanted: DataFrame, spare_folder: str) -> Column:
         # A stored path is arbitrary text here, so the unpacked file is named by a hash of it.

@@ -1,5 +1,6 @@
 """Structured Streaming forms of the jobs, for inputs that keep arriving.
 
 Each ``follow_*`` function starts a query that merges a stream into a site. Every merge is
-idempotent and doesn't depend on the order of arrival, so replays and late rows do no harm.
+idempotent and doesn't depend on the order of arrival, so replays and late rows do no harm. A batch
+scans the tables that it is merged into, but shuffles and writes only the rows that it touches.
 """

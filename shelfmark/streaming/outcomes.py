@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmark.distributed.joins import look_up, prefilter
 from shelfmark.functions.labels import IMPORT, VALIDATION, is_success
 from shelfmark.operators.outcomes import daily_counts
 from shelfmark.plans.site import Site
@@ -27,7 +28,7 @@ def follow_flags(site: Site, outcomes: DataFrame, interval: str | None = None) -
 def merge_outcomes(site: Site, outcomes: DataFrame) -> None:
     """Commit the outcomes that the site lacks, together with the flags that they change."""
     with site.state.begin() as change:
-        unseen = outcomes.dropDuplicates(OUTCOME).join(change.outcomes, OUTCOME, "left_anti")
+        unseen = look_up(outcomes, change.outcomes, OUTCOME, "left_anti").dropDuplicates(OUTCOME)
         in_parallel(
             site.spark,
             lambda: change.append(OUTCOMES, unseen),
@@ -37,30 +38,30 @@ def merge_outcomes(site: Site, outcomes: DataFrame) -> None:
 
 def _latest_per_version(outcomes: DataFrame) -> DataFrame:
     """Per version and kind, the highest id as ``new_<kind>_id`` and its ``<kind>_success``."""
-    judged = outcomes.withColumn("success", is_success(F.col("status_code")))
+    success = is_success(F.col("status_code"))
     aggregates = []
     for kind in FLAG_OF_KIND:
-        of_this_kind = f"FILTER (WHERE kind = '{kind}')"
-        aggregates.append(F.expr(f"max(id) {of_this_kind} AS new_{kind}_id"))
-        aggregates.append(F.expr(f"max_by(success, id) {of_this_kind} AS {kind}_success"))
-    return judged.groupBy("study_version_id").agg(*aggregates)
+        id_of_kind = F.when(F.col("kind") == kind, F.col("id"))
+        aggregates.append(F.max(id_of_kind).alias(f"new_{kind}_id"))
+        aggregates.append(F.max_by(success, id_of_kind).alias(f"{kind}_success"))
+    return outcomes.groupBy("study_version_id").agg(*aggregates)
 
 
 def _merge_flags(change: Transaction, latest: DataFrame) -> None:
     """Write the flags and ids of those results that are newer than the ones applied before."""
-    is_newer = {
-        kind: f"new_{kind}_id IS NOT NULL AND (new_{kind}_id <= {kind}_id) IS NOT TRUE"
-        for kind in FLAG_OF_KIND
-    }
-    updates = {}
+    any_newer, updates = F.lit(False), {}
     for kind, flag in FLAG_OF_KIND.items():
-        updates[flag] = F.expr(f"if({is_newer[kind]}, {kind}_success, {flag})")
-        updates[f"{kind}_id"] = F.greatest(f"new_{kind}_id", f"{kind}_id")
+        new_id, applied_id = F.col(f"new_{kind}_id"), F.col(f"{kind}_id")
+        is_newer = new_id.isNotNull() & (applied_id.isNull() | (new_id > applied_id))
+        any_newer |= is_newer
+        updates[flag] = F.when(is_newer, F.col(f"{kind}_success")).otherwise(F.col(flag))
+        updates[f"{kind}_id"] = F.greatest(new_id, applied_id)
 
+    applied = prefilter(change.read(APPLIED_OUTCOMES), latest, "study_version_id")
     updated = materialize(
-        latest.join(change.read(APPLIED_OUTCOMES), "study_version_id", "left")
-        .where(" OR ".join(is_newer.values()))
-        .join(change.versions, F.expr("id = study_version_id"))
+        latest.join(change.versions, F.expr("id = study_version_id"))
+        .join(applied, "study_version_id", "left")
+        .where(any_newer)
         .withColumns(updates)
     )
     in_parallel(

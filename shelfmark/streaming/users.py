@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmark.distributed.joins import look_up
 from shelfmark.operators.users import sign_ups, user_records
 from shelfmark.plans.site import Site
 from shelfmark.schemas import APPLIED_SIGN_UPS, USERS
 from shelfmark.sources.tables import Tables
 from shelfmark.streaming.runner import follow
-from shelfmark.workspace import in_parallel
+from shelfmark.workspace import in_parallel, materialize
 
 
 def follow_sign_ups(site: Site, sheet: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -24,7 +25,8 @@ def merge_users(site: Site, records: DataFrame) -> None:
     """Upsert the records that come from a later row than the one last applied to their email."""
     with site.state.begin() as change:
         applied = change.read(APPLIED_SIGN_UPS).withColumnRenamed("row_no", "applied_row")
-        newer = records.join(applied, "email", "left").where("(row_no <= applied_row) IS NOT TRUE")
+        compared = look_up(records, applied, "email", "left")
+        newer = materialize(compared.where("applied_row IS NULL OR row_no > applied_row"))
         in_parallel(
             site.spark,
             lambda: change.upsert(USERS, newer),

@@ -76,6 +76,12 @@ def test_new_ids_pass_dangling_ones_and_repaired_files_keep_theirs(site):
     assert rows(site.state.read(schemas.FETCH_PLAN), "action") == [("adopt",)] * 2
 
 
+def test_two_names_for_one_organisation_stop_nothing(site):
+    fill(site, {STUDIES: [(1, 7, "lab", "s", True), (2, 7, "Lab", "t", True)]})
+    sync(site, 1, {"/Lab/s/a": b"1"})
+    assert rows(site.state.read(STUDIES))[-1] == (3, 7, "Lab", "s", True)
+
+
 def test_a_conflicting_study_is_held_back_alone(site):
     sync(site, 1, CONFLICTED)
     state = site.state.snapshot()

@@ -15,9 +15,10 @@ from shelfmark.plans.tools import StudyTools
 from shelfmark.queries.dashboards import top_level_page
 from shelfmark.queries.loading import ACTIVE_VERSION_SQL
 from shelfmark.queries.portal import AUTH_SYNC_SQL, REVOKE_STUDIES_SQL
+from shelfmark.sources.listing_pages import end_records, write_pages
 from shelfmark.sources.sheets import read_sheet
 from shelfmark.sources.tables import TableFolder
-from tests.helpers import meta, rows, run_sql
+from tests.helpers import frame, meta, poll_rows, rows, run_sql
 
 CONFIG = """
 root = "{base}/site"
@@ -78,6 +79,24 @@ def test_a_broken_upload_falls_back_to_the_version_that_worked(site, tmp_path, c
     assert rows(overview, "Study", "Previous Version Loaded") == [("s", "yes")]
 
 
+def test_streams_from_the_command_line(spark, site, tmp_path):
+    config, pages, results = tmp_path / "site.toml", tmp_path / "pages", tmp_path / "results"
+    config.write_text(CONFIG.format(base=tmp_path))
+    put(tmp_path, {"share/lab/s/access.txt": b"p@x.org"})
+    listing = frame(spark, schemas.LISTING, poll_rows(1, {"/lab/s/access.txt": b"p@x.org"}))
+    write_pages(listing, pages)
+    write_pages(end_records(listing), pages)
+    frame(spark, schemas.OUTCOMES, [(1, "validation", 1, 3, "", 0)]).write.parquet(str(results))
+
+    for stream, inbox in (("new-hashes", pages), ("catalog", pages), ("flags", results)):
+        assert main(["follow", str(config), stream, str(inbox)]) == 0
+
+    state = site.state.snapshot()
+    assert rows(state.read(schemas.DOWNLOAD_QUEUE), "remote_path") == [("/lab/s/access.txt",)]
+    assert rows(state.access_log) == [(1, 1, 1)]
+    assert rows(state.versions, "id", "passes_validation") == [(1, True)]
+
+
 def test_maintenance_of_a_site_that_was_taken_over(site, table_folders, tmp_path, capsys):
     folder, config = table_folders["awkward"], tmp_path / "site.toml"
     config.write_text(f'root = "{site.root}"\ntables = "{folder}"')

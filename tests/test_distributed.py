@@ -138,13 +138,14 @@ def test_skew_join_matches_ints_with_bigints(spark):
 
 
 @pytest.mark.parametrize("words", [1, 1 << 21], ids=["saturated", "roomy"])
-def test_join_wide_is_exact_however_full_its_filter(spark, monkeypatch, words):
+def test_filtered_joins_are_exact_however_full_the_filter(spark, monkeypatch, words):
     monkeypatch.setattr(joins, "FILTER_WORDS", words)
     wide = spark.range(5000).selectExpr("string(id) AS key", "id AS payload")
     wanted = spark.range(0, 6000, 20).selectExpr("string(id) AS key")
-    assert rows(joins.join_wide(wide, wanted, "key")) == rows(wide.join(wanted, "key"))
+    for how in ("inner", "left", "left_anti"):
+        assert rows(joins.look_up(wanted, wide, "key", how)) == rows(wanted.join(wide, "key", how))
     assert rows(joins.pick_wide(wide, wanted, "key")) == rows(wide.join(wanted, "key"))
-    assert (joins.prefilter(wide, wanted, ["key"]).count() < 260) == (words > 1)
+    assert (joins.prefilter(wide, wanted, "key").count() < 260) == (words > 1)
 
 
 def test_picked_rows_are_not_shuffled(spark):
