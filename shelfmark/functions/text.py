@@ -72,8 +72,8 @@ def is_valid_access(body: Column) -> Column:
     The byte search comes first so that large data files are never decoded.
     """
     raw = body.cast("string")
-    worth_reading = raw.contains("@") | F.left(raw, F.lit(1)).isin("", "\r", "\n")
-    return worth_reading & bad_line_count(utf8_text(body)).eqNullSafe(0)
+    may_be_blank = (raw == "") | raw.startswith("\r") | raw.startswith("\n")
+    return (may_be_blank | raw.contains("@")) & bad_line_count(utf8_text(body)).eqNullSafe(0)
 
 
 def meta_fields(line: Column | str) -> dict[str, Column]:

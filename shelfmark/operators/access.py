@@ -114,20 +114,20 @@ def allowed_emails(
 
 def access_changes(access_log: DataFrame, files: DataFrame, bodies: DataFrame) -> DataFrame:
     """Who each registered access file ``added`` or ``removed`` against the readable one before."""
-    texts = materialize(file_texts(access_log, files, bodies))
-    readable = skew_join(access_log, texts.select("file_id"), "file_id")
+    lists = materialize(access_lists(file_texts(access_log, files, bodies)))
+    readable = skew_join(access_log, lists.select("file_id"), "file_id")
     steps = previous_value(readable, ["study_id"], ["id"], F.col("file_id"), "previous_file_id")
-    sides = steps.where("file_id IS DISTINCT FROM previous_file_id").selectExpr(
-        "id AS access_id",
-        "study_id",
-        "stack(2, file_id, 1, previous_file_id, -1) AS (file_id, sign)",
-    )
+    changing = skew_join(steps.where("file_id IS DISTINCT FROM previous_file_id"), lists, "file_id")
+    earlier_lists = lists.selectExpr("file_id AS previous_file_id", "emails AS earlier")
     return (
-        skew_join(sides, access_lists(texts), "file_id")
-        .withColumn("email", F.explode("emails"))
-        .groupBy("access_id", "email", "study_id")
-        .agg(F.expr("CASE sum(sign) WHEN 1 THEN 'added' WHEN -1 THEN 'removed' END AS change"))
-        .where("change IS NOT NULL")
+        skew_join(changing, earlier_lists, "previous_file_id", "left")
+        .selectExpr(
+            "id",
+            "study_id",
+            """stack(2, 'added', array_except(emails, ifnull(earlier, array())),
+                        'removed', array_except(earlier, emails)) AS (change, people)""",
+        )
+        .selectExpr("id AS access_id", "explode(people) AS email", "study_id", "change")
     )
 
 

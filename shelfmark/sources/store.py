@@ -100,9 +100,13 @@ class Snapshot(Tables):
     def has(self, table: Table) -> bool:
         return table.name in self.tables
 
+    def folders(self, table: Table) -> dict[str, list[str]]:
+        """The table's ``parts`` and ``patches``. The same folders always hold the same rows."""
+        return self.tables.get(table.name, _no_folders())
+
     def read(self, table: Table) -> DataFrame:
         self.tables_read.add(table.name)
-        folders = self.tables.get(table.name, _no_folders())
+        folders = self.folders(table)
         rows = self.store.load(table, folders["parts"])
         if not folders["patches"]:
             return rows
@@ -174,8 +178,7 @@ class Transaction(Snapshot):
 
     def changed(self, table: Table) -> bool:
         """Whether this transaction has replaced the table or written rows to it."""
-        before = self.base.tables.get(table.name, _no_folders())
-        return self.tables.get(table.name, _no_folders()) != before
+        return self.folders(table) != self.base.folders(table)
 
     def commit(self) -> Snapshot:
         """Show all changes at once, and return the state they make. No changes, no new commit.

@@ -19,6 +19,8 @@ def spark():
             # Tiny tables never repay the optimising compiler for its time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
+            # One test loses executors far more often than any cluster does.
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the zone, so use one with an odd offset and summer time.
             "spark.sql.session.timeZone": "America/St_Johns",

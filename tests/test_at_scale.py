@@ -1,6 +1,7 @@
 """The paths and plans that only large tables take, forced on small ones."""
 
 import re
+import threading
 
 import pytest
 
@@ -32,14 +33,18 @@ def folder(tmp_path_factory) -> str:
     [
         "access_changes",
         "catalog_sync",
+        "download_files",
         "failure_streaks",
         "file_history",
         "files_by_hashes",
         "import_ladder",
         "listing_changes",
+        "listing_rejects",
         "missing_grants",
         "register_access",
+        "revoke_studies",
         "time_to_load",
+        "uncatalogued_bodies",
         "user_sync",
         "validation_vs_import",
         "version_diff",
@@ -51,6 +56,30 @@ def test_results_stay_the_same(spark, folder, name):
     assert_same_table(QUERIES[name](spark, folder).toArrow(), run_sql(folder, SQL[name]))
 
 
+@pytest.fixture
+def losing_executors(spark):
+    """Every second for a while, forget all shuffle output, as Spark does for a lost executor."""
+    services, finished = spark._jsc.sc().env(), threading.Event()
+    host = services.blockManager().blockManagerId().host()
+
+    def lose() -> None:
+        for _ in range(12):
+            if not finished.wait(1):
+                services.mapOutputTracker().removeOutputsOnHost(host)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
+@pytest.mark.usefixtures("losing_executors")
+@pytest.mark.parametrize("name", ["catalog_sync", "files_by_hashes", "version_hash_audit"])
+def test_results_survive_lost_executors(spark, folder, name):
+    assert_same_table(QUERIES[name](spark, folder).toArrow(), run_sql(folder, SQL[name]))
+
+
 @pytest.mark.parametrize(
     "name, hashings",
     [

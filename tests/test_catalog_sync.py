@@ -12,6 +12,7 @@ from shelfmark.operators.integrity import new_row_violations, null_violations
 from shelfmark.plans.catalog_sync import CatalogDraft, sync_catalog
 from shelfmark.plans.maintenance import check_catalog
 from shelfmark.plans.poll import Poll
+from shelfmark.plans.publish import publish_dashboards
 from shelfmark.plans.site import STATE_TABLES, Site
 from shelfmark.schemas import ACCESS_LOG, CATALOG_TABLES, FILES, STUDIES, VERSION_FILES, VERSIONS
 from shelfmark.sources.content import TableContent
@@ -145,6 +146,9 @@ def test_dashboards_are_replaced_in_order_with_nulls_and_numeric_flags(site):
     assert all(list(row) == list(schemas.TOP_LEVEL.columns) for row in objects)
     assert site.dashboards.snapshot().has(schemas.SECOND_LEVEL)
 
+    publish_dashboards(site)
+    assert site.dashboards.snapshot().number == 2
+
 
 def test_only_faults_of_new_rows_count(spark):
     old = {FILES: [(1, "h", "p"), (2, "twice", "q"), (3, "twice", "r")], ACCESS_LOG: [(1, 8, 8)]}

@@ -1,7 +1,9 @@
 """Every ready-made query against the SQL beside it, on sample, awkward and empty tables."""
 
+import re
 import sys
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -39,6 +41,11 @@ def test_query_matches_its_sql(results, table_folders, name, tables):
     assert_same_table(results[name, tables].result(), run_sql(table_folders[tables], SQL[name]))
 
 
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", documented, re.MULTILINE)) == set(QUERIES)
+
+
 def test_only_estimates_and_models_lack_sql():
     assert set(QUERIES) - set(SQL) == {
         "approx_org_content",
