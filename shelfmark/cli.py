@@ -16,6 +16,7 @@ from shelfmark.plans.poll import Poll
 from shelfmark.plans.portal_sync import editing_portal, revoke_withdrawn
 from shelfmark.plans.publish import export_files
 from shelfmark.plans.site import Site
+from shelfmark.plans.views import create_views
 from shelfmark.queries.index import named_queries
 from shelfmark.schemas import CATALOG_TABLES, FILES, OUTCOMES, PORTAL_TABLES, SHEET
 from shelfmark.session import build_session
@@ -40,6 +41,9 @@ ROW_STREAMS = {
     "sign-ups": (follow_sign_ups, SHEET),
 }
 
+SHOWN_ROWS = 50
+OUTPUT_HELP = "a new folder for the whole result, as Parquet; without it the first rows are shown"
+
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
 
@@ -82,10 +86,15 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--files-per-batch", type=int, default=1000)
     follow.add_argument("--page-format", choices=["json", "parquet"], default="json")
 
+    sql = site_command("sql", _sql)
+    sql.add_argument("statement", help='Spark SQL; "SHOW VIEWS" lists the tables')
+    sql.add_argument("--commit", type=int, help="read the state after this commit, not the newest")
+    sql.add_argument("--output", help=OUTPUT_HELP)
+
     query = commands.add_parser("query", help=_query.__doc__)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("folder", help="a folder with the tables as <name>.parquet")
-    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    query.add_argument("--output", help=OUTPUT_HELP)
     query.set_defaults(run=_query)
     return parser
 
@@ -174,16 +183,26 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Run a SQL statement over a site's tables, logs, quarantine and dashboards."""
+    create_views(arguments.config.site(spark).state.snapshot(arguments.commit))
+    _show_or_write(spark.sql(arguments.statement), arguments.output)
+    return 0
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run a ready-made report or trial job over a folder of tables."""
-    result = named_queries()[arguments.name](spark, arguments.folder)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=60)
+    _show_or_write(named_queries()[arguments.name](spark, arguments.folder), arguments.output)
     return 0
 
 
+def _show_or_write(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(SHOWN_ROWS, truncate=60)
+
+
 def _print_counts(rows: DataFrame, label: str) -> dict[str, int]:
     """Print and return the number of rows for each of the few values that ``label`` can have."""
     counts = dict(rows.groupBy(label).count().collect())

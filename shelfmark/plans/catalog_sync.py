@@ -92,7 +92,7 @@ class CatalogDraft:
     def merge_all(self, content: Content) -> None:
         """Run every step: first those that hand out ids, then those that link them up."""
         new_access, new_versions, *_ = self._together(
-            lambda: self.number_new_access(self.merge_content(content)),
+            lambda: self.merge_content(content),
             self.number_new_versions,
             self.merge_studies,
             self.quarantine_entries,
@@ -105,10 +105,12 @@ class CatalogDraft:
         self.candidate.replace(REJECTED_ENTRIES, rejected_entries(self.poll.entries))
 
     def merge_content(self, content: Content) -> DataFrame:
-        """Plan downloads and merge the files; return the status of every listed access file."""
-        plan, known = self.plan_downloads(content), self.before
-        judged = judge_listed_access(self.poll.files, plan, known.studies, known.access_log)
-        return self._together(lambda: materialize(judged), lambda: self.merge_files(plan))[0]
+        """Plan downloads and merge the files; return the new access files with their ids."""
+        plan = self.plan_downloads(content)
+        new_access, _ = self._together(
+            lambda: self.number_new_access(self.judge_access(plan)), lambda: self.merge_files(plan)
+        )
+        return new_access
 
     def plan_downloads(self, content: Content) -> DataFrame:
         """Write and return the fetch plan."""
@@ -129,6 +131,11 @@ class CatalogDraft:
         self._upsert(STUDIES, study_changes(reconciled, known, *last_ids))
         return reconciled
 
+    def judge_access(self, plan: DataFrame) -> DataFrame:
+        """The status of every listed access file."""
+        known = self.before
+        return judge_listed_access(self.poll.files, plan, known.studies, known.access_log)
+
     def number_new_access(self, judged: DataFrame) -> DataFrame:
         """Give a log id to each added access file, in the order that they were listed."""
         added = judged.where("status = 'added'")
@@ -144,10 +151,11 @@ class CatalogDraft:
         conflicting, new = resolved.where("status = 'conflict'"), resolved.where("status = 'new'")
         if self.settings.strict:
             new = new.union(conflicting)
-        return self._together(
+        numbered, _ = self._together(
             lambda: number_rows(new, STUDY, "study_version_id", after=self._last_id[VERSIONS.name]),
             lambda: self.candidate.replace(CONFLICTING_STUDIES, conflicting),
-        )[0]
+        )
+        return numbered
 
     def add_access(self, new: DataFrame) -> None:
         """Log the numbered access files. Files and studies must be merged first."""

@@ -22,6 +22,15 @@ from shelfmark.workspace import materialize
 # A long download into a table commits after about this many files, the most that a crash can cost.
 FILES_PER_COMMIT = 5_000_000
 
+# Left alone, Parquet buffers a hundred rows or more before it looks at their size, and tries to
+# keep a dictionary and bounds of every column. Neither suits values of many megabytes.
+BODY_WRITE_OPTIONS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary#body": "false",
+    "parquet.column.statistics.enabled#body": "false",
+}
+
 _STATUS = "if(actual_hash = content_hash, 'stored', 'rejected') AS status"
 
 
@@ -81,7 +90,8 @@ def _pack(site: Site, answers: DataFrame, replacing: bool) -> DataFrame:
     root = site.state.folder
     with site.state.begin() as change:
         folder = change.new_folder(BODIES)
-        checked.write.partitionBy("status").parquet(root.resolve(folder))
+        writer = checked.write.options(**BODY_WRITE_OPTIONS)
+        writer.partitionBy("status").parquet(root.resolve(folder))
         if root.exists(stored := f"{folder}/status=stored"):
             change.attach(BODIES, stored, replacing)
             change.attach(BODY_FACTS, stored, replacing)

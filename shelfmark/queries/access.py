@@ -25,7 +25,7 @@ from shelfmark.queries.metadata import (
 from shelfmark.schemas import ACCESS_LOG, FILES, STUDIES
 from shelfmark.sources.content import TableContent
 from shelfmark.sources.tables import TableFolder
-from shelfmark.workspace import in_parallel
+from shelfmark.workspace import in_parallel, materialize
 
 
 def access_file_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,10 +71,12 @@ FROM ({ACCESS_FILE_IDS_SQL}) LEFT JOIN counts USING (file_id)
 def register_access(spark: SparkSession, folder: str) -> DataFrame:
     """Check the access files in the newest poll, and append the valid, new ones to the log."""
     tables = TableFolder(spark, folder)
+    draft = CatalogDraft(trial_site(tables, FILES, STUDIES, ACCESS_LOG), newest_poll(tables))
     content = TableContent(tables.bodies)
-    site = trial_site(tables, FILES, STUDIES, ACCESS_LOG)
-    draft = CatalogDraft(site, newest_poll(tables))
-    judged, _ = in_parallel(spark, lambda: draft.merge_content(content), draft.merge_studies)
+    plan, _ = in_parallel(spark, lambda: draft.plan_downloads(content), draft.merge_studies)
+    judged, _ = in_parallel(
+        spark, lambda: materialize(draft.judge_access(plan)), lambda: draft.merge_files(plan)
+    )
     draft.add_access(draft.number_new_access(judged))
     draft.commit()
     return number_in_groups(judged, [*STUDY, "status"], ["first_seq"], "place").selectExpr(

@@ -331,3 +331,8 @@ SECOND_LEVEL = Table(
         "import_time_added",
     ),
 )
+
+
+def declared_tables() -> list[Table]:
+    """All of the tables above."""
+    return [value for value in globals().values() if isinstance(value, Table)]

@@ -22,6 +22,8 @@ DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Bodies can be megabytes each, and a reader holds a whole batch of rows in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Lets a download write sound and rejected bodies side by side instead of sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

@@ -1,5 +1,8 @@
 """The content store and the bulk lookups. The damaged bodies are made up."""
 
+from random import Random
+
+import pyarrow.parquet as pq
 import pytest
 
 from shelfmark.errors import DamagedContent
@@ -11,6 +14,7 @@ from shelfmark.plans import download as download_module
 from shelfmark.plans.download import download_to_table
 from shelfmark.plans.maintenance import drop_unused_files
 from shelfmark.schemas import ACCESS_LOG, BODIES, FILES, LISTING, REJECTED_BODIES, STUDIES, VERSIONS
+from shelfmark.sources.folders import mounted_path
 from shelfmark.sources.shares import mirror_share
 from tests.helpers import block_hash, body_rows, fill, frame, home, meta, poll_rows, rows
 
@@ -50,6 +54,14 @@ def test_only_sound_bodies_are_stored_and_never_fetched_twice(spark, site):
     assert share.calls[1] == {block_hash(b"cut short"), block_hash(b"absent")}
 
 
+def test_large_bodies_are_flushed_one_by_one(spark, site, configure):
+    configure({"parquet.block.size": "100000"})
+    bodies = [Random(seed).randbytes(100_000) for seed in range(40)]
+    download_to_table(site, wanted(spark, *bodies), Mirror(spark, body_rows(bodies)))
+    parts = [pq.read_metadata(mounted_path(path)) for path in site.state.read(BODIES).inputFiles()]
+    assert sum(part.num_row_groups for part in parts) == len(bodies)
+
+
 def test_a_damaged_body_is_replaced(spark, site):
     fill(site, {BODIES: [(home(b"whole"), b"who"), *body_rows([b"fine"])]})
     share = Mirror(spark, body_rows([b"whole", b"fine"]))

@@ -12,7 +12,7 @@ from shelfmark.operators.dashboards import with_headings
 from shelfmark.plans import cycles
 from shelfmark.plans.feeds import TableFeed
 from shelfmark.plans.tools import StudyTools
-from shelfmark.queries.dashboards import top_level_page
+from shelfmark.queries.dashboards import TOP_LEVEL_DASHBOARD_SQL, top_level_page
 from shelfmark.queries.loading import ACTIVE_VERSION_SQL
 from shelfmark.queries.portal import AUTH_SYNC_SQL, REVOKE_STUDIES_SQL
 from shelfmark.sources.listing_pages import end_records, write_pages
@@ -112,6 +112,11 @@ def test_maintenance_of_a_site_that_was_taken_over(site, table_folders, tmp_path
     left = run_sql(folder, f"FROM portal_authorities WHERE authority NOT IN ({revoked})")
     assert rows(state.grants) == rows(left)
 
+    before = str(tmp_path / "before the repair")
+    statement = "SELECT * FROM top_level_dashboard"
+    assert main(["sql", str(config), statement, "--commit", "1", "--output", before]) == 0
+    assert rows(site.spark.read.parquet(before)) == rows(run_sql(folder, TOP_LEVEL_DASHBOARD_SQL))
+
 
 @pytest.mark.parametrize(
     "text, complaint",
