@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.config import Config, read_config
 from shelfmark.errors import BadConfig
 from shelfmark.operators.content import verify_files
+from shelfmark.operators.grants import audit_grants
 from shelfmark.plans import cycles, maintenance
 from shelfmark.plans.poll import Poll
 from shelfmark.plans.portal_sync import editing_portal, revoke_withdrawn
@@ -77,7 +78,9 @@ def _parser() -> argparse.ArgumentParser:
     site_command("check", _check)
     site_command("repair", _repair)
     site_command("revoke", _revoke)
+    site_command("audit", _audit).add_argument("--output", help=OUTPUT_HELP)
     site_command("export", _export).add_argument("folder")
+    site_command("dump", _dump).add_argument("folder")
 
     follow = site_command("follow", _follow)
     follow.add_argument("stream", choices=["catalog", "new-hashes", *ROW_STREAMS])
@@ -177,12 +180,29 @@ def _revoke(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Show which grants really give access, from the portal's database if the site has one."""
+    site = arguments.config.site(spark)
+    portal = site.portal or site.state.snapshot()
+    prefix = site.settings.authority_prefix
+    audited = audit_grants(portal.grants, portal.users, portal.portal_studies, prefix)
+    _show_or_write(audited, arguments.output)
+    return 0
+
+
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Write import logs, validation reports, the overview and the sheet's marks to a new folder."""
     export_files(arguments.config.site(spark), arguments.folder)
     return 0
 
 
+def _dump(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Copy catalogue, users and grants to a new table folder, for reports or for another site."""
+    target = TableFolder(spark, arguments.folder)
+    arguments.config.site(spark).dump(target, CATALOG_TABLES + PORTAL_TABLES)
+    return 0
+
+
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run a SQL statement over a site's tables, logs, quarantine and dashboards."""
     create_views(arguments.config.site(spark).state.snapshot(arguments.commit))

@@ -66,3 +66,9 @@ class Site:
             for table in tables:
                 if not change.has(table):
                     change.attach(table, Folder(self.spark, source.path(table)).root)
+
+    def dump(self, target: TableFolder, tables: Iterable[Table]) -> None:
+        """Copy tables, all as of the same commit, to a folder that doesn't have them yet."""
+        state = self.state.snapshot()
+        steps = [partial(state.read(table).write.parquet, target.path(table)) for table in tables]
+        in_parallel(self.spark, *steps)

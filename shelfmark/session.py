@@ -15,9 +15,12 @@ AT_START = {
 # These give way to whatever ``spark-submit`` or the cluster has set.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Hot keys in joins are left to adaptive execution to split.
+    # Hot keys in joins are left to adaptive execution to split. It goes by compressed size, and the
+    # rows of one key compress far better than others, so it has to step in earlier than usual.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Most joins are on long hashes and paths, which are cheaper to look up than to sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Bodies can be megabytes each, and a reader holds a whole batch of rows in memory.

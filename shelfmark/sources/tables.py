@@ -47,7 +47,7 @@ class Tables(ABC):
 
 
 class TableFolder(Tables):
-    """A read-only folder that holds each table as a file or folder ``<name>.parquet``.
+    """A folder that holds each table as a file or folder ``<name>.parquet``.
 
     A table's files are listed when it is first read, and later reads see the same ones.
     """

@@ -14,7 +14,7 @@ from shelfmark.plans.feeds import TableFeed
 from shelfmark.plans.tools import StudyTools
 from shelfmark.queries.dashboards import TOP_LEVEL_DASHBOARD_SQL, top_level_page
 from shelfmark.queries.loading import ACTIVE_VERSION_SQL
-from shelfmark.queries.portal import AUTH_SYNC_SQL, REVOKE_STUDIES_SQL
+from shelfmark.queries.portal import AUTH_SYNC_SQL, PORTAL_ACCESS_AUDIT_SQL, REVOKE_STUDIES_SQL
 from shelfmark.sources.listing_pages import end_records, write_pages
 from shelfmark.sources.sheets import read_sheet
 from shelfmark.sources.tables import TableFolder
@@ -97,14 +97,31 @@ def test_streams_from_the_command_line(spark, site, tmp_path):
     assert rows(state.versions, "id", "passes_validation") == [(1, True)]
 
 
-def test_maintenance_of_a_site_that_was_taken_over(site, table_folders, tmp_path, capsys):
+@pytest.fixture
+def taken_over(site, table_folders, tmp_path) -> tuple[str, str]:
+    """The configuration of a site that starts from the awkward tables, and their folder."""
     folder, config = table_folders["awkward"], tmp_path / "site.toml"
     config.write_text(f'root = "{site.root}"\ntables = "{folder}"')
     assert main(["init", str(config), "--from-tables", folder]) == 0
-    assert main(["check", str(config)]) == 1
+    return str(config), folder
+
+
+def test_a_site_can_be_audited_and_dumped(spark, taken_over, tmp_path):
+    config, folder = taken_over
+    audit, dump = str(tmp_path / "audit"), str(tmp_path / "dump")
+    assert main(["audit", config, "--output", audit]) == main(["dump", config, dump]) == 0
+    assert rows(spark.read.parquet(audit)) == rows(run_sql(folder, PORTAL_ACCESS_AUDIT_SQL))
+    copy, original = TableFolder(spark, dump), TableFolder(spark, folder)
+    for table in schemas.CATALOG_TABLES + schemas.PORTAL_TABLES:
+        assert rows(copy.read(table)) == rows(original.read(table))
+
+
+def test_maintenance_of_a_site_that_was_taken_over(site, taken_over, tmp_path, capsys):
+    config, folder = taken_over
+    assert main(["check", config]) == 1
     assert "foreign_key" in capsys.readouterr().out
 
-    assert main(["repair", str(config)]) == main(["revoke", str(config)]) == 0
+    assert main(["repair", config]) == main(["revoke", config]) == 0
     state = site.state.snapshot()
     newest_loaded = rows(run_sql(folder, ACTIVE_VERSION_SQL), "study_version_id")
     assert rows(state.versions.where("currently_loaded"), "id") == newest_loaded
@@ -114,7 +131,7 @@ def test_maintenance_of_a_site_that_was_taken_over(site, table_folders, tmp_path
 
     before = str(tmp_path / "before the repair")
     statement = "SELECT * FROM top_level_dashboard"
-    assert main(["sql", str(config), statement, "--commit", "1", "--output", before]) == 0
+    assert main(["sql", config, statement, "--commit", "1", "--output", before]) == 0
     assert rows(site.spark.read.parquet(before)) == rows(run_sql(folder, TOP_LEVEL_DASHBOARD_SQL))
 
 
