@@ -8,11 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.distributed.joins import skew_join
+from shelfmark.distributed.joins import look_up, skew_join
 from shelfmark.distributed.ordering import has_large_group, number_in_groups
 from shelfmark.functions.labels import IMPORT, VALIDATION, is_success
 from shelfmark.functions.paths import link_path
-from shelfmark.operators.lookups import with_file, with_study
+from shelfmark.operators.lookups import with_study
 from shelfmark.operators.versions import newest_versions
 from shelfmark.schemas import VERSION_FLAGS
 from shelfmark.workspace import materialize
@@ -39,10 +39,9 @@ def latest_results(outcomes: DataFrame, kind: str) -> DataFrame:
 
 def with_tool_output(results: DataFrame, outcomes: DataFrame, kind: str) -> DataFrame:
     """Add ``tool_output`` to results. It is long, so it is fetched last and only for those used."""
-    outputs = of_kind(outcomes, kind).selectExpr(
-        "study_version_id", "id AS outcome_id", "tool_output"
-    )
-    return results.join(outputs, ["study_version_id", "outcome_id"], "left")
+    key = ["study_version_id", "outcome_id"]
+    outputs = of_kind(outcomes, kind).withColumnRenamed("id", "outcome_id")
+    return look_up(results, outputs.select(*key, "tool_output"), key, "left")
 
 
 def needing_validation(
@@ -198,7 +197,8 @@ def staging_manifest(
         for kind, queue in ((VALIDATION, for_validation), (IMPORT, for_import))
         if queue is not None
     ]
-    staged = (
+    # Queues are usually short. Once they are written, Spark knows if it may broadcast them.
+    staged = materialize(
         reduce(DataFrame.union, queues)
         .groupBy("study_version_id")
         .agg(
@@ -206,7 +206,8 @@ def staging_manifest(
             F.bool_or(F.col("kind") == IMPORT).alias("for_import"),
         )
     )
-    return with_file(skew_join(version_files, staged, "study_version_id"), files).select(
+    held = skew_join(version_files, staged, "study_version_id")
+    return look_up(held, files.withColumnRenamed("id", "file_id"), "file_id", "left").select(
         "study_version_id",
         "file_path",
         link_path("study_version_id", "file_path", link_dir).alias("link_path"),

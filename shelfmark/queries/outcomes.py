@@ -42,13 +42,14 @@ VALIDATION_VS_IMPORT_SQL = """
 WITH labelled AS (
     SELECT *, CASE status_code WHEN 0 THEN 'SUCCESS' WHEN 3 THEN 'WARNING' ELSE 'ERROR' END AS word
     FROM version_outcomes),
+validations AS (
+    SELECT study_version_id, time_added, arg_max(word, id) AS word FROM labelled
+    WHERE kind = 'validation' AND time_added IS NOT NULL GROUP BY ALL),
 paired AS (
-    SELECT coalesce((SELECT v.word FROM labelled v
-                     WHERE v.kind = 'validation' AND v.study_version_id = i.study_version_id
-                       AND v.time_added <= i.time_added
-                     ORDER BY v.time_added DESC, v.id DESC LIMIT 1), 'NONE') AS validation_label,
-           word AS import_label
-    FROM labelled i WHERE kind = 'import')
+    SELECT coalesce(v.word, 'NONE') AS validation_label, i.word AS import_label
+    FROM labelled i ASOF LEFT JOIN validations v
+      ON v.study_version_id = i.study_version_id AND v.time_added <= i.time_added
+    WHERE kind = 'import')
 SELECT validation_label, import_label, count(*) AS imports,
        count(*) / sum(count(*)) OVER (PARTITION BY validation_label) AS share
 FROM paired GROUP BY validation_label, import_label

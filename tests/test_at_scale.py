@@ -43,6 +43,8 @@ def folder(tmp_path_factory) -> str:
         "missing_grants",
         "register_access",
         "revoke_studies",
+        "study_import",
+        "study_validation",
         "time_to_load",
         "uncatalogued_bodies",
         "user_sync",
