@@ -9,8 +9,22 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import decontamination, lm_scoring, packing, quality_rules, simhash
+from shelfmark.llm import (
+    decontamination,
+    html_extraction,
+    lm_scoring,
+    packing,
+    perplexity_filter,
+    pii,
+    quality_rules,
+    sharding,
+    simhash,
+    toxicity,
+)
 from shelfmark.llm.bpe import ByteLevelBpe
+from shelfmark.llm.page_examples import starter_pages
+from shelfmark.llm.pii_examples import starter_examples
+from shelfmark.llm.pii_patterns import PATTERNS
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -60,6 +74,55 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the pattern matches."""
+
+    def listed(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    spans = pii.personal_spans("text", pii.train_tagger(starter_examples(spark)))
+    matches = F.filter("spans", lambda span: span.by_pattern)
+    counts = (
+        F.expr(f"bigint(size(filter(spans, s -> s.by_pattern AND s.kind = '{kind}'))) AS n_{kind}")
+        for kind in PATTERNS
+    )
+    return (
+        read_table(spark, folder, "documents")
+        .select("doc_id", spans.alias("spans"))
+        .select(
+            "doc_id",
+            *counts,
+            F.sha2(listed(matches), 256).alias("base_sha256"),
+            listed("spans").alias("spans"),
+            F.size("spans").cast("long").alias("n_spans"),
+        )
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of four fifths of the ids."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    model = toxicity.train_model(docs, labels.where(~is_held_out(5)))
+    return docs.select("doc_id", toxicity.toxicity("text", model).alias("found")).select(
+        "doc_id",
+        is_held_out(5).alias("held_out"),
+        "found.score",
+        F.expr("int(found.score >= 0.5) AS predicted"),
+        "found.n_clauses",
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    trees = html_extraction.train_extractor(starter_pages(spark))
+    return (
+        read_table(spark, folder, "pages")
+        .select("page_id", "url", html_extraction.main_text("html", trees).alias("text"))
+        .withColumn("n_chars", F.length("text").cast("long"))
+    )
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts and verdict. ``base_failed`` is for being short or repetitive."""
     verdict = quality_rules.assess("text", F.col("lang"))
@@ -80,6 +143,25 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity under a model of trusted ones, and whether it is low enough."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    model = perplexity_filter.train_on_trusted(docs, labels)
+    return perplexity_filter.classify_documents(docs, model)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 16 shards of near equal bytes, split by language, source and size.
+
+    ``law`` names that balance. ``grown_shard`` is null: a tree with one more leaf is grown anew.
+    """
+    dimensions = ["lang", "source", F.log1p(F.octet_length("text"))]
+    assignment = sharding.assign_shards(read_table(spark, folder, "documents"), dimensions, 16)
+    return assignment.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash of 4-word shingles, and its group at up to 4 differing bits."""
     groups = simhash.duplicate_groups(read_table(spark, folder, "documents"))
