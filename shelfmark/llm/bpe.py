@@ -1,14 +1,18 @@
 """Token ids for a batch of texts, with each distinct word put through the tokenizer only once."""
 
 import json
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-from shelfmark.llm.arrays import bytes_of, cut_bytes, offsets_of, ranges
+from shelfmark.llm.arrays import bytes_of, cut_bytes, offsets_of
 
+# How byte-level tokenizers split a text before they merge its bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The bytes that stand for themselves in a vocabulary. The others are numbered from 256 on.
+PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 # The first UTF-8 bytes of all characters that are, or may be taken for, white space.
 SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # What a sentence ends with, and what may still follow that.
@@ -17,73 +21,98 @@ CLOSERS = "\"')]”’"
 
 # Distinct words are joined into strings of this many, since each call has a cost of its own.
 WORDS_PER_CALL = 256
+# The pattern matcher of tiktoken can run out of stack on longer strings.
+MAX_FAST_CHARS = 100_000
 
 
 class ByteLevelBpe:
-    """A byte-level BPE tokenizer in the JSON form of the ``tokenizers`` library.
+    """A byte-level BPE tokenizer, given in the JSON form of the ``tokenizers`` library.
 
-    Such a tokenizer always begins a new token at a space before a visible character, whatever stands
-    around them. So texts can be cut there, and the parts encoded in any order, with no id changed.
+    The ids are those of that library. They come from ``tiktoken``, which merges five times as fast.
+    Both always begin a new token at a space or line break before a visible character, whatever
+    stands around them. So texts are cut there, and equal parts are encoded once.
     """
 
     def __init__(self, definition: str):
         parsed = json.loads(definition)
-        splitter = parsed.get("pre_tokenizer") or {}
-        if (
-            parsed.get("normalizer")
-            or splitter.get("type") != "ByteLevel"
-            or splitter.get("add_prefix_space")
-            or not splitter.get("use_regex", True)
-            or any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in parsed["added_tokens"])
-        ):
+        if not _is_plain_byte_level(parsed):
             raise ValueError("Only byte-level BPE tokenizers that keep the text as it is will do.")
-        self._definition, self._tokenizer = definition, None
-
-        tokenizer = Tokenizer.from_str(definition)
-        vocabulary = tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._definition = definition
+        self._added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        moved = dict(enumerate(sorted(set(range(256)) - PRINTABLE_BYTES), start=256))
+        self._ranks = {
+            token.translate(moved).encode("latin-1"): number
+            for token, number in parsed["model"]["vocab"].items()
+            if token not in self._added
+        }
+        numbers = self._ranks | {token.encode(): number for token, number in self._added.items()}
+        self._token_bytes = np.zeros(max(numbers.values()) + 1, np.int32)
+        self.ends_sentence = np.zeros(len(self._token_bytes), bool)
+        for token, number in numbers.items():
+            self._token_bytes[number] = len(token)
+            spelling = token.decode(errors="replace")
+            self.ends_sentence[number] = spelling.rstrip(CLOSERS).endswith(SENTENCE_ENDS)
         self._is_visible = np.ones(256, bool)
-        self._is_visible[list(SPACE_LEADS)] = False
-        for token in parsed["added_tokens"]:
-            content = token["content"].encode()
-            self._token_bytes[token["id"]], self._is_visible[content[0]] = len(content), False
-        spellings = (tokenizer.decode([n]) for n in range(len(self._token_bytes)))
-        self.ends_sentence = np.array([s.rstrip(CLOSERS).endswith(SENTENCE_ENDS) for s in spellings])
+        self._is_visible[[*SPACE_LEADS, *(token.encode()[0] for token in self._added)]] = False
+        self._fast = self._general = None  # Each task loads them when it first needs them.
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets of the texts among them."""
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by ``end_id``, and the texts' offsets among them."""
         data, text_starts = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = self._opens_word(data[:-1], data[1:])
-        is_cut[text_starts[1:] - 1] = False
+        is_cut[text_starts[1:] - 1] = False  # What follows a text's last byte is another text.
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        ids, word_offsets = self._encode_words(words.dictionary)
-        codes = words.indices.to_numpy()
-        lengths = np.diff(word_offsets)[codes]
-        text_offsets = offsets_of(lengths)[np.searchsorted(cuts, text_starts)]
-        return ids[ranges(word_offsets[codes], lengths)], text_offsets
+        ids, offsets = self._encode_words(words.dictionary)
+        # The end is one more word, which follows each text.
+        ids_of_words = pa.LargeListArray.from_arrays(
+            np.append(offsets, len(ids) + 1), np.append(ids, np.uint32(end_id))
+        )
+        first_words = np.searchsorted(cuts, text_starts)
+        codes = np.insert(words.indices.to_numpy(), first_words[1:], len(words.dictionary))
+        taken = ids_of_words.take(codes)
+        text_offsets = taken.offsets.to_numpy()[first_words + np.arange(len(first_words))]
+        return taken.values.to_numpy(), text_offsets
 
     def _opens_word(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        opens = first == ord(" ")
+        opens = (first == ord(" ")) | (first == ord("\n"))
         opens[opens] = self._is_visible[second[opens]]
         return opens
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._tokenizer is None:  # Loaded by the first task that has work.
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
         data, offsets = bytes_of(words)
         starts = offsets[:-1]
         may_follow = self._opens_word(data[starts], data[np.minimum(starts + 1, offsets[1:] - 1)])
         may_follow[::WORDS_PER_CALL] = False
         joined = cut_bytes(data, np.append(starts[~may_follow], len(data))).view(pa.large_string())
-        encoded = (
-            self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-            for text in joined.to_pylist()
-        )
-        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        ids = np.concatenate([np.zeros(0, np.uint32), *map(self._ids, joined.to_pylist())])
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
+    def _ids(self, text: str) -> np.ndarray:
+        if len(text) > MAX_FAST_CHARS:
+            self._general = self._general or Tokenizer.from_str(self._definition)
+            (encoded,) = self._general.encode_batch_fast([text], add_special_tokens=False)
+            return np.array(encoded.ids, np.uint32)
+        self._fast = self._fast or tiktoken.Encoding(
+            "packing", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._added
+        )
+        return self._fast.encode_to_numpy(text, allowed_special="all")
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether nothing but the usual split, and merges in the order of their ids, decide the ids."""
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    if splitter.get("type") != "ByteLevel" or "merges" not in model:
+        return False
+    merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    return merged == sorted(set(merged)) and not (
+        any(definition.get(step) for step in ("normalizer", "truncation", "padding"))
+        or splitter.get("add_prefix_space")
+        or not splitter.get("use_regex", True)
+        or any(
+            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            for token in definition["added_tokens"]
+        )
+    )

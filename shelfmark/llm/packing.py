@@ -22,10 +22,11 @@ from shelfmark.llm.frames import ids_and_texts
 from shelfmark.workspace import materialize
 
 # Text that is packed in one go. Its last sequence is one in thousands, and the only one left short.
-STRETCH_BYTES = 12 << 20
+STRETCH_BYTES = 8 << 20
 # The runs' first ids are collected, so a vast corpus gets longer runs instead of more than these.
 MAX_RUNS = 1 << 18
 
+_BETWEEN_SENTENCES, _BETWEEN_DOCUMENTS, _WITHIN_SENTENCE = 1, 2, 3
 _PIECES = """doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long,
              offset long"""
 
@@ -155,11 +156,8 @@ def _run_of(first_ids: np.ndarray) -> Column:
 def _pack_stretch(
     docs: pa.RecordBatch, tokenizer: ByteLevelBpe, layout: Layout, first_sequence: int
 ) -> _Stretch:
-    ids, offsets = tokenizer.encode(docs["text"])
-    ends_sentence = np.insert(tokenizer.ends_sentence[ids], offsets[1:], True)
-    ids = np.insert(ids, offsets[1:], layout.end_id)
-    offsets = offsets + np.arange(len(offsets))
-    positions, penalties = _possible_cuts(ends_sentence, offsets, layout)
+    ids, offsets = tokenizer.encode(docs["text"], layout.end_id)
+    positions, penalties = _possible_cuts(tokenizer.ends_sentence[ids], offsets, layout)
     cuts = cheapest_cuts(positions.tolist(), penalties.tolist(), layout.window)
     return _Stretch(docs["doc_id"], ids, offsets, np.array(cuts), first_sequence)
 
@@ -168,15 +166,19 @@ def _possible_cuts(
     ends_sentence: np.ndarray, document_offsets: np.ndarray, layout: Layout
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where a sequence may end, and at what penalty. Closing marks stay with their sentence."""
-    penalty = np.full(len(ends_sentence) + 1, -1, np.int32)
-    penalty[1:-1][ends_sentence[:-1] & ~ends_sentence[1:]] = layout.document_penalty
-    penalty[document_offsets] = 0
-    bounds, stride = np.flatnonzero(penalty >= 0), min(layout.stride, layout.window)
+    ends_sentence[document_offsets[1:] - 1] = True
+    kinds = np.zeros(len(ends_sentence) + 1, np.int8)
+    kinds[1:-1] = ends_sentence[:-1] > ends_sentence[1:]
+    kinds[document_offsets] = _BETWEEN_DOCUMENTS
+    bounds, stride = np.flatnonzero(kinds), min(layout.stride, layout.window)
     inner = (np.diff(bounds) - 1) // stride
     within = np.repeat(bounds[:-1], inner) + stride * ranges(np.ones_like(inner), inner)
-    penalty[within] = layout.document_penalty + layout.sentence_penalty
-    positions = np.flatnonzero(penalty >= 0)
-    return positions, penalty[positions]
+    kinds[within] = _WITHIN_SENTENCE
+    penalties = np.zeros(_WITHIN_SENTENCE + 1, np.int64)
+    penalties[_BETWEEN_SENTENCES] = layout.document_penalty
+    penalties[_WITHIN_SENTENCE] = layout.document_penalty + layout.sentence_penalty
+    positions = np.flatnonzero(kinds)
+    return positions, penalties[kinds[positions]]
 
 
 def _pieces(stretch: _Stretch) -> dict:
