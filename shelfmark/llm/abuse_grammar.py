@@ -1,6 +1,6 @@
 """A grammar of abusive clauses, composed of five weighted transducers.
 
-It reads word classes. Only an arc that closes an abusive clause has a weight other than 0:
+It reads word classes. The weights along its path add up to that of the abusive clauses:
 
     you are an idiot            2       he said you are an idiot     0.3
     what an idiot               1       you are not an idiot         0.1
@@ -59,8 +59,10 @@ LEXICON = {
 
 # How many words an intent or a negation reaches over, within its clause.
 SCOPE = 4
-# The weight of a clause by the worst that it holds. Each further insult adds half, up to a threat's.
+# The weight of a clause by the worst that it holds, and what each further insult in it adds.
 CLAUSE_WEIGHTS = {Word.DENIED: 0.05, Word.INSULT: 1.0, Word.THREAT: 2.0}
+FURTHER_INSULT = 0.5
+# The factors for a clause that addresses someone, and for one that someone else said.
 TARGETED, REPORTED = 2.0, 0.15
 
 
@@ -87,7 +89,9 @@ def _insult(worst: float, symbol: Word):
     if symbol in BOUNDARIES:
         return 0.0, Clause(symbol) if worst else symbol, worst
     if symbol == Word.INSULT and worst >= CLAUSE_WEIGHTS[Word.INSULT]:
-        return min(worst + 0.5, CLAUSE_WEIGHTS[Word.THREAT]), symbol, 0.0
+        # States are finite, so beyond a threat's weight the insults are paid for as they come.
+        held = min(worst + FURTHER_INSULT, CLAUSE_WEIGHTS[Word.THREAT])
+        return held, symbol, worst + FURTHER_INSULT - held
     return max(worst, CLAUSE_WEIGHTS.get(symbol, 0.0)), symbol, 0.0
 
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.abuse_grammar import LEXICON, Word, compile_grammar
+from shelfmark.llm.abuse_grammar import BOUNDARIES, LEXICON, Word, compile_grammar
 from shelfmark.llm.arrays import owners
 from shelfmark.llm.batches import map_texts, text_function
 from shelfmark.llm.frames import labelled_sample
@@ -29,9 +29,11 @@ _CLASS_OF["\n"] = Word.LINE_END
 # A term is a word, or a stem of one of these lengths and a star, which matches all longer words.
 STEM_LENGTHS = range(4, 9)
 # A learned insult must be this many times as frequent in toxic documents as in clean ones,
-MIN_RATE_RATIO = 25
-# and so many of them must have it that chance would do that to about one term in e ** 8.
-MIN_SURPRISE = 8.0
+MIN_RATE_RATIO = 15
+# and that so clearly that chance would do it to about one term in e ** 10.
+MIN_SURPRISE = 10.0
+# A stem gives way to a longer term that has this share of its uses, as "path*" does to "pathetic".
+EXPLAINED_SHARE = 0.9
 
 # The curve without any labels, and how firmly it is held: an intercept, then the weights of
 # log(1 + clause weight) and of log(1 + clause weight per hundred words).
@@ -55,11 +57,12 @@ class ToxicityModel:
         lines = np.unique(np.searchsorted(line_starts, abusive, side="right") - 1)
         weights = self.grammar.run(symbols, line_starts[lines], np.diff(line_starts)[lines])
 
-        closings = np.flatnonzero(weights)
+        weighty = np.flatnonzero(weights)
         text_starts = tokens.offsets + np.arange(len(tokens.offsets))
-        text = np.searchsorted(text_starts, closings, side="right") - 1
-        total = np.bincount(text, weights[closings], len(texts)).astype(float)
-        return total, np.bincount(text, minlength=len(texts)), np.diff(tokens.offsets)
+        text = np.searchsorted(text_starts, weighty, side="right") - 1
+        total = np.bincount(text, weights[weighty], len(texts)).astype(float)
+        closes_clause = np.isin(symbols[weighty], list(BOUNDARIES))
+        return total, np.bincount(text[closes_clause], minlength=len(texts)), np.diff(tokens.offsets)
 
     def _classes(self, words: pa.Array) -> np.ndarray:
         classes = pa.array([int(kind) for kind in _CLASS_OF.values()], pa.int8())
@@ -128,50 +131,58 @@ def _terms(words: pa.Array) -> list[tuple[np.ndarray, pa.Array]]:
 
 
 def _count_terms(examples: pa.RecordBatch) -> dict:
-    """How often toxic and clean documents use each term, and how many toxic ones do."""
+    """Each term's uses in toxic and in clean documents, and the toxic documents that use it.
+
+    A document uses a word once however often it has it, so one rant can't make an insult.
+    """
     tokens = _tokens(examples["text"])
-    words, text = _normalised(tokens.vocabulary), owners(tokens.offsets)
-    is_toxic = (examples["label"].to_numpy() == 1)[text]
-    clean_uses = np.bincount(tokens.codes[~is_toxic], minlength=len(words))
-    parts = []
-    for places, terms in _terms(words):
+    words, n_texts = _normalised(tokens.vocabulary).dictionary_encode(), len(examples)
+    codes = words.indices.to_numpy().astype(np.int64)[tokens.codes]
+    word, text = np.divmod(_distinct(codes * n_texts + owners(tokens.offsets)), n_texts)
+    is_toxic, parts = (examples["label"].to_numpy() == 1)[text], []
+    for places, terms in _terms(words.dictionary):
         coded = terms.dictionary_encode()
-        size, term_of = len(coded.dictionary), np.full(len(words), -1)
+        size, term_of = len(coded.dictionary), np.full(len(words.dictionary), -1)
         term_of[places] = coded.indices.to_numpy()
-        used = term_of[tokens.codes[is_toxic]]
-        user, used = text[is_toxic][used >= 0], used[used >= 0]
-        columns = {
-            "term": coded.dictionary,
-            "toxic": np.bincount(used, minlength=size),
-            "clean": np.bincount(term_of[places], clean_uses[places], size).astype(np.int64),
-            "users": np.bincount(np.unique(used * len(examples) + user) // len(examples), None, size),
-        }
-        parts.append(pa.record_batch(columns))
-    counts = pa.concat_batches(parts)
-    return dict(zip(counts.schema.names, counts.columns))
+        term = term_of[word]
+        toxic, clean = (term >= 0) & is_toxic, (term >= 0) & ~is_toxic
+        by_document = _distinct(term[toxic] * n_texts + text[toxic]) // n_texts
+        counts = (np.bincount(uses, minlength=size) for uses in (term[toxic], term[clean], by_document))
+        parts.append(pa.record_batch([coded.dictionary, *counts], ["term", "toxic", "clean", "users"]))
+    counted = pa.concat_batches(parts)
+    return dict(zip(counted.schema.names, counted.columns))
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[np.diff(ordered, prepend=-1) > 0]
 
 
 def _learn_insults(examples: DataFrame, toxic_share: float, limit: int) -> tuple[str, ...]:
     """The terms that are most typical of toxic documents, which are ``toxic_share`` of the text."""
-    counts = (
-        map_texts(examples, _count_terms, "term string, toxic long, clean long, users long")
-        .groupBy("term")
-        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "users")))
-    )
+    toxic, clean, clean_share = F.col("toxic"), F.col("clean"), 1 - toxic_share
 
-    def excess(count: str, share: float) -> Column:
-        expected = F.expr("users + clean") * share
-        return F.coalesce(F.col(count) * F.ln(F.col(count) / expected), F.lit(0))
+    def excess(count: Column, share: float) -> Column:
+        return F.coalesce(count * F.ln(count / (toxic + clean) / share), F.lit(0))
 
-    # A log-likelihood ratio. Toxic documents count once each, so one rant can't make an insult.
-    surprise = excess("users", toxic_share) + excess("clean", 1 - toxic_share)
+    surprise = excess(toxic, toxic_share) + excess(clean, clean_share)  # A log-likelihood ratio.
     chosen = (
-        counts.where(F.col("toxic") / toxic_share >= MIN_RATE_RATIO * F.col("clean") / (1 - toxic_share))
-        .where(surprise >= MIN_SURPRISE)
+        map_texts(examples, _count_terms, "term string, toxic long, clean long, users long")
+        .groupBy("term")
+        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "users")))
+        .where((F.col("users") > 1) & (surprise >= MIN_SURPRISE))
+        .where(toxic / toxic_share >= MIN_RATE_RATIO * clean / clean_share)
         .orderBy(surprise.desc(), "term")
         .limit(limit)
     )
-    return tuple(row.term for row in chosen.collect())
+    uses = dict(chosen.select("term", "toxic").collect())
+    too_short = {
+        stem
+        for term, count in uses.items()
+        for stem in (f"{term[:length]}*" for length in range(len(term.rstrip("*"))))
+        if count >= EXPLAINED_SHARE * uses.get(stem, 0)
+    }
+    return tuple(term for term in uses if term not in too_short)
 
 
 def _curve_inputs(weight: np.ndarray, tokens: np.ndarray) -> np.ndarray:
