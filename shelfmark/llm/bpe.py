@@ -56,6 +56,9 @@ class ByteLevelBpe:
         self._is_visible[[*SPACE_LEADS, *(token.encode()[0] for token in self._added)]] = False
         self._fast = self._general = None  # Each task loads them when it first needs them.
 
+    def __getstate__(self) -> dict:
+        return vars(self) | {"_fast": None, "_general": None}
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the texts' offsets among them."""
         data, text_starts = bytes_of(texts)

@@ -143,6 +143,29 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+QUALITY_COUNTS_SQL = r"""
+WITH split AS (
+    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents),
+windows AS (
+    SELECT row_no, place, list(word) OVER next_five AS five
+    FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    WINDOW next_five AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)),
+repeated AS (
+    SELECT row_no, place FROM windows
+    WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY row_no, five) > 1),
+covered AS (
+    SELECT row_no, count(DISTINCT place + step) AS n FROM repeated, range(5) steps(step) GROUP BY 1)
+SELECT doc_id, len(words) AS n_words, length(concat(array_to_string(words, ''))) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (row_no)
+"""
+
+
 def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's perplexity under a model of trusted ones, and whether it is low enough."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
