@@ -75,9 +75,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--full-refresh", action=argparse.BooleanOptionalAction)
         command.add_argument("--sync-users", action=argparse.BooleanOptionalAction)
     site_command("scrub", _scrub)
+    site_command("compact", _compact)
     site_command("check", _check)
     site_command("repair", _repair)
-    site_command("revoke", _revoke)
+    site_command("revoke", _revoke).add_argument("--org", action="append", help="by default all")
     site_command("audit", _audit).add_argument("--output", help=OUTPUT_HELP)
     site_command("export", _export).add_argument("folder")
     site_command("dump", _dump).add_argument("folder")
@@ -91,7 +92,6 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = site_command("sql", _sql)
     sql.add_argument("statement", help='Spark SQL; "SHOW VIEWS" lists the tables')
-    sql.add_argument("--commit", type=int, help="read the state after this commit, not the newest")
     sql.add_argument("--output", help=OUTPUT_HELP)
 
     query = commands.add_parser("query", help=_query.__doc__)
@@ -157,6 +157,12 @@ def _scrub(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 1 if "mismatch" in by_status else 0
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Rewrite the tables that many small appends have scattered, so that they open quickly."""
+    print(", ".join(maintenance.compact(arguments.config.site(spark))) or "none")
+    return 0
+
+
 def _check(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Check all keys and required columns of the catalogue, and write the violations table."""
     by_rule = _print_counts(maintenance.check_catalog(arguments.config.site(spark)), "rule")
@@ -174,8 +180,9 @@ def _revoke(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Revoke all grants of the loaded studies that were withdrawn from the share."""
     site = arguments.config.site(spark)
     content = arguments.config.feed(site).content()
+    orgs = arguments.org and spark.createDataFrame(zip(arguments.org), "org_name string")
     with editing_portal(site) as change:
-        authorities = revoke_withdrawn(change, content, site.settings)
+        authorities = revoke_withdrawn(change, content, site.settings, org_names=orgs)
     print(f"{authorities.count()} authorities revoked")
     return 0
 
@@ -205,7 +212,7 @@ def _dump(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run a SQL statement over a site's tables, logs, quarantine and dashboards."""
-    create_views(arguments.config.site(spark).state.snapshot(arguments.commit))
+    create_views(arguments.config.site(spark).state.snapshot())
     _show_or_write(spark.sql(arguments.statement), arguments.output)
     return 0
 

@@ -12,7 +12,6 @@ from shelfmark.plans.site import Site
 from shelfmark.plans.tools import StudyTools
 from shelfmark.settings import Settings, SheetLayout
 from shelfmark.sources.portal_database import PortalDatabase
-from shelfmark.sources.tables import TableFolder
 
 
 @dataclass(frozen=True)
@@ -43,7 +42,7 @@ class Config:
     def feed(self, site: Site) -> Feed:
         if self.share:
             return FolderFeed(site, self.share, self.sheet)
-        return TableFeed(TableFolder(site.spark, self.tables), site.settings)
+        return TableFeed(site, self.tables)
 
 
 def read_config(path: str) -> Config:

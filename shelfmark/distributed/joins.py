@@ -1,86 +1,150 @@
 """Joins for keys that may be hot, and for tables too wide to shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from shelfmark.workspace import materialize
+from shelfmark.workspace import materialize, materialize_counted
 
-# A key filter has at most this many 64-bit words, which bounds its broadcast at 2M pairs of longs.
-FILTER_WORDS = 1 << 21
+# A key with more rows than this is hot, and is dealt out over tasks in shares of about this size.
+HOT_KEY_ROWS = 100_000
+# The most keys that are salted in one join. Any further one has under a thousandth of the rows.
+MAX_HOT_KEYS = 1000
+# Keys aren't counted if no table that the rows come from is larger than this.
+SMALL_TABLE_BYTES = 4 << 20
+# The most keys that are broadcast at once.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def skew_join(
     many: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join whose hot keys adaptive execution is always free to split.
+    """An inner or left equi-join that spreads the hot keys of ``many`` over tasks, in any session.
 
-    Spark only splits a skewed partition if both sides come straight from their own shuffle and
-    nothing afterwards relies on the join's partitioning. Neither holds when ``lookup`` is
-    aggregated by the key, or the result is. Joining on a hash of the key as well changes no match,
-    but gives the join a partitioning of its own. A small ``lookup`` is still broadcast.
+    A counting job finds those keys. Their rows get a salt from their other columns, which is the
+    same whenever a task is retried, and their ``lookup`` rows are repeated for every salt. Without
+    hot keys this is a plain join, whose partitioning a later aggregate can use.
     """
     keys = _as_list(on)
-    return _routed(many, keys).join(_routed(lookup, keys), [*keys, "_route"], how).drop("_route")
+    hot = _hot_keys(many, keys)
+    if not hot:
+        return many.join(lookup, keys, how)
+
+    def is_hot(rows: DataFrame) -> Column:
+        return F.expr(f"{_key_hash(rows, keys)} IN ({', '.join(map(str, hot))})")
+
+    partitions = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(-(-max(hot.values()) // HOT_KEY_ROWS), 4 * partitions)
+    own_salt = F.when(is_hot(many), F.pmod(F.hash(*many.columns), salts)).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(is_hot(lookup), salts - 1).otherwise(0))
+    return (
+        many.withColumn("_salt", own_salt)
+        .join(lookup.withColumn("_salt", F.explode(all_salts)), [*keys, "_salt"], how)
+        .drop("_salt")
+    )
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """All rows whose key is in ``wanted`` and few others, picked without shuffling ``rows``.
+    """``rows`` cut down to the keys in ``wanted`` if those are few enough to broadcast, else all.
 
-    ``wanted`` may be too large to broadcast, but a Bloom filter of its keys has a fixed size. A
-    key's hash chooses one word of the filter with its low bits, and three bits in it with the high.
+    It spares a following join or aggregate the shuffle of a large table for the sake of a few rows.
     """
-    key_hash = f"xxhash64({_comparable(rows, _as_list(on))}) AS _hash"
-    word = f"pmod(_hash, {FILTER_WORDS}) AS _word"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (40, 46, 52))
-    words = (
-        wanted.selectExpr(key_hash)
-        .groupBy(F.expr(word))
-        .agg(F.expr(f"bit_or({bits}) AS _set_bits"))
-    )
-    return (
-        rows.selectExpr("*", key_hash)
-        .selectExpr("*", word)
-        .join(F.broadcast(words), "_word")
-        .where(f"({bits}) & ~_set_bits = 0")
-        .select(*rows.columns)
-    )
+    keys = _as_list(on)
+    if _is_small(rows):
+        return rows
+    distinct, count = materialize_counted(wanted.select(*keys).distinct())
+    if count > MAX_BROADCAST_KEYS:
+        return rows
+    same_key = [rows[key].eqNullSafe(distinct[key]) for key in keys]
+    return rows.join(F.broadcast(distinct), same_key, "left_semi")
 
 
 def look_up(
     asked: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``asked`` to a much larger or wider table, shuffling little more of it than matches.
+    """Join ``asked`` to a much larger table, shuffling little more of it than matches."""
+    return skew_join(asked, prefilter(table, asked, on), on, how)
+
+
+def pick_wide(
+    wide: DataFrame, wanted: DataFrame, on: str, condense: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``condense`` of the inner join of ``wide`` and ``wanted``, done in the tasks that read ``wide``.
 
-    ``asked`` is read twice.
+    ``condense`` must treat rows one by one. It sees only those that match.
     """
-    return skew_join(asked, prefilter(table, asked, on), on, how)
+    first, *others = map(condense, in_waves(wide, wanted, on))
+    return reduce(DataFrame.union, map(materialize, [first, *others])) if others else first
 
 
-def pick_wide(wide: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
-    """The rows of ``wide`` whose key is in ``wanted``, for when even those are too much to shuffle.
+def in_waves(wide: DataFrame, wanted: DataFrame, on: str) -> Iterator[DataFrame]:
+    """The inner join of ``wide`` with narrow ``wanted`` rows, in parts that never shuffle ``wide``.
 
-    A pass over the keys alone lists the few rows that the filter lets through by mistake. Once that
-    list is written Spark knows its size, and broadcasts it if it is as short as expected.
+    Each part broadcasts a bounded share of ``wanted``. If it takes several, a pass over the key
+    column finds the Parquet file of every match, and each part reads only its own files. Run the
+    parts one after another. There is always at least one.
     """
-    passed = prefilter(wide, wanted, on)
-    mistakes = materialize(skew_join(passed.select(on), wanted, on, "left_anti"))
-    return skew_join(passed, mistakes, on, "left_anti")
+    wanted, count = materialize_counted(wanted.withColumn("_wanted", F.lit(True)))
+    if count <= MAX_BROADCAST_KEYS:
+        yield _matches(wide, wanted, on)
+        return
+
+    source = _source_file(wide, on, fallback_sources=2 * count // MAX_BROADCAST_KEYS + 1)
+    located = materialize(wide.select(on, source.alias("_source")).distinct().join(wanted, on))
+    waves, room = [[]], MAX_BROADCAST_KEYS
+    for name, matches in sorted(located.groupBy("_source").count().collect()):  # A row per file.
+        if matches > room and waves[-1]:
+            waves, room = [*waves, []], MAX_BROADCAST_KEYS
+        waves[-1].append(name)
+        room -= matches
+    for names in waves:
+        share = located.where(F.col("_source").isin(names)).drop("_source")
+        yield _matches(wide.where(source.isin(names)), share, on)
+
+
+def _matches(wide: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    # The wide columns are made to depend on a stored flag of the other side. Otherwise Spark would
+    # move a later filter on them, which may decode or search a whole body, ahead of the join.
+    payload = {name: F.when(F.col("_wanted"), F.col(name)) for name in wide.columns if name != on}
+    return wide.join(F.broadcast(wanted), on).withColumns(payload).drop("_wanted")
+
+
+def _source_file(rows: DataFrame, on: str, fallback_sources: int) -> Column:
+    """The file that a row is read from. Rows that have none are dealt out by their key."""
+    try:
+        return rows.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return F.pmod(F.xxhash64(on), fallback_sources)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each hot key with its number of rows."""
+    if _is_small(rows):
+        return {}
+    counts = rows.groupBy(F.expr(_key_hash(rows, keys))).count()
+    hottest = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
+    return dict(hottest.take(MAX_HOT_KEYS))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether all the tables behind ``rows`` are small, going by their files. Runs no job."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (tables.apply(n).computeStats().sizeInBytes() for n in range(tables.size()))
+    return all(int(str(size)) <= SMALL_TABLE_BYTES for size in sizes)
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _routed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.selectExpr("*", f"hash({_comparable(rows, keys)}) AS _route")
-
-
-def _comparable(rows: DataFrame, keys: Sequence[str]) -> str:
-    """The keys as SQL. An int and a bigint of equal value join, so they must hash alike too."""
-    return ", ".join(
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of the keys. An int and a bigint of equal value join, so they hash alike."""
+    comparable = (
         f"bigint(`{key}`)" if isinstance(rows.schema[key].dataType, IntegralType) else f"`{key}`"
         for key in keys
     )
+    return f"xxhash64({', '.join(comparable)})"

@@ -29,7 +29,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def map_rows(rows: DataFrame, task: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
-    """The rows that ``task`` yields for each input row, exchanged in Arrow batches of bounded size.
+    """The rows that ``task`` yields for each input row. See ``map_partitions``."""
+    return map_partitions(rows, lambda some: (out for row in some for out in task(row)), schema)
+
+
+def map_partitions(
+    rows: DataFrame, task: Callable[[Iterable[dict]], Iterable[dict]], schema: str
+) -> DataFrame:
+    """The rows that ``task`` yields for each partition, exchanged in Arrow batches of bounded size.
 
     A task runs again if its executor is lost, so its side effects must be safe to repeat.
     """
@@ -39,7 +46,7 @@ def map_rows(rows: DataFrame, task: Callable[[dict], Iterable[dict]], schema: st
 
     def run(batches):
         ready, size = [], 0
-        for result in (out for batch in batches for row in batch.to_pylist() for out in task(row)):
+        for result in task(row for batch in batches for row in batch.to_pylist()):
             ready.append(result)
             size += sum(len(value) for value in result.values() if isinstance(value, (bytes, str)))
             if len(ready) >= BATCH_ROWS or size >= BATCH_BYTES:

@@ -10,7 +10,11 @@ class IntegrityError(RunAbandoned):
 
 
 class CommitConflict(RunAbandoned):
-    """Another job changed the same tables first. A new run starts from that newer state."""
+    """Another job committed first. A new run starts from that newer state."""
+
+
+class UnsupportedStorage(RunAbandoned):
+    """A folder lies on a file system that the job at hand can't work on."""
 
 
 class DamagedContent(Exception):

@@ -1,8 +1,10 @@
 """Small files on whatever file system Spark is configured for."""
 
+import os
 import threading
 import uuid
 from contextlib import closing
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -12,7 +14,7 @@ _renaming = threading.Lock()
 
 def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     """A path or URL as a Hadoop ``Path``."""
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return _hadoop(spark, "Path")(str(path))
 
 
 def hadoop_files(spark: SparkSession, path: JavaObject) -> JavaObject:
@@ -20,14 +22,26 @@ def hadoop_files(spark: SparkSession, path: JavaObject) -> JavaObject:
     return path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The URL that Spark takes a path for. One without a scheme lies on the default file system."""
+    parsed = hadoop_path(spark, path)
+    if parsed.toUri().getScheme() is None:
+        parsed = hadoop_files(spark, parsed).makeQualified(parsed)
+    return parsed.toString()
+
+
+def local_path(url: str) -> str | None:
+    """The path of a qualified ``file:`` URL; ``None`` for any other."""
+    return "/" + url.removeprefix("file:").lstrip("/") if url.startswith("file:") else None
+
+
 class Folder:
     """Names are taken relative to the folder; absolute paths and URLs stand for themselves."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        path = hadoop_path(spark, root)
-        self._files = hadoop_files(spark, path)
-        self.root = self._files.makeQualified(path).toString()
+        self._files = hadoop_files(spark, hadoop_path(spark, root))
+        self.root = qualified(spark, root)
 
     def resolve(self, name: str) -> str:
         return name if name.startswith("/") or ":/" in name else f"{self.root}/{name}"
@@ -40,13 +54,56 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> bool:
-        """Make a file appear with all of its text at once. False if the name is taken."""
-        target, draft = self._path(name), self._path(f"{name}.draft-{uuid.uuid4().hex}")
-        with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
-        # HDFS refuses to rename onto a file. Other file systems don't, so threads take turns.
+        """Make a file appear with all of its text at once. False if the name is taken.
+
+        On a mounted folder and on HDFS only one process can win a name. Object stores have no such
+        step, and there it holds only among the threads of one process.
+        """
+        if mounted := local_path(self.resolve(name)):
+            draft = _local_draft(mounted, text)
+            try:
+                os.link(draft, mounted)
+            except FileExistsError:
+                return False
+            finally:
+                draft.unlink()
+            return True
+        target, draft = self._path(name), self._draft(name, text)
         with _renaming:
             return not self._files.exists(target) and self._files.rename(draft, target)
 
+    def replace_text(self, name: str, text: str) -> None:
+        """Give a file new text, such that a reader gets all of the old or all of the new."""
+        if mounted := local_path(self.resolve(name)):
+            _local_draft(mounted, text).replace(mounted)
+            return
+        target, option = self._path(name), _hadoop(self._spark, "Options$Rename")
+        overwrite = self._spark.sparkContext._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
+        context = _hadoop(self._spark, "FileContext")
+        files = context.getFileContext(target.toUri(), self._spark._jsc.hadoopConfiguration())
+        files.rename(self._draft(name, text), target, overwrite)
+
+    def _draft(self, name: str, text: str) -> JavaObject:
+        draft = self._path(_draft_name(name))
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(text.encode())
+        return draft
+
     def _path(self, name: str) -> JavaObject:
         return hadoop_path(self._spark, self.resolve(name))
+
+
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def _draft_name(name: str) -> str:
+    return f"{name}.draft-{uuid.uuid4().hex}"
+
+
+def _local_draft(path: str, text: str) -> Path:
+    draft = Path(_draft_name(path))
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    draft.write_text(text, encoding="utf-8")
+    return draft

@@ -91,14 +91,18 @@ def meta_fields(line: Column | str) -> dict[str, Column]:
     }
 
 
-def is_study_meta(body: Column) -> Column:
-    """Whether a body is text with both study keys.
+def has_key(body: Column, key: str) -> Column:
+    """Whether a body is text with a line for ``key``.
 
     The byte search comes first so that large data files are never decoded.
     """
-    text = utf8_text(body)
-    has_keys = text.rlike(_key_pattern(IDENTIFIER_KEY)) & text.rlike(_key_pattern(STUDY_TYPE_KEY))
-    return body.cast("string").contains(STUDY_TYPE_KEY) & has_keys.eqNullSafe(True)
+    has_line = utf8_text(body).rlike(_key_pattern(key))
+    return body.cast("string").contains(key) & has_line.eqNullSafe(True)
+
+
+def is_study_meta(body: Column) -> Column:
+    """Whether a body is text with both study keys."""
+    return has_key(body, STUDY_TYPE_KEY) & has_key(body, IDENTIFIER_KEY)
 
 
 def study_identifier(text: Column | str) -> Column:

@@ -9,9 +9,9 @@ from shelfmark.distributed.joins import skew_join
 from shelfmark.distributed.ordering import previous_value
 from shelfmark.functions.paths import is_access_path
 from shelfmark.functions.text import bad_line_count, is_email, lines, strip, text_array
-from shelfmark.operators.bodies import file_texts
+from shelfmark.operators.bodies import parse_texts
 from shelfmark.operators.listing import STUDY
-from shelfmark.operators.lookups import with_study_by_name
+from shelfmark.operators.lookups import stored_paths, with_study_by_name
 from shelfmark.operators.versions import active_versions
 from shelfmark.workspace import materialize
 
@@ -40,11 +40,15 @@ def access_lists(texts: DataFrame) -> DataFrame:
 
 def access_validity(file_ids: DataFrame, files: DataFrame, bodies: DataFrame) -> DataFrame:
     """Judge each of the distinct ``file_ids``: ``valid``, ``invalid`` or ``unreadable``."""
-    counts = file_texts(file_ids, files, bodies).select(
-        "file_id",
-        F.array_size(lines("text")).cast("long").alias("line_count"),
-        bad_line_count("text").cast("long").alias("bad_lines"),
-    )
+
+    def count_lines(texts: DataFrame) -> DataFrame:
+        return texts.select(
+            "file_id",
+            F.array_size(lines("text")).cast("long").alias("line_count"),
+            bad_line_count("text").cast("long").alias("bad_lines"),
+        )
+
+    counts = parse_texts(stored_paths(file_ids, files), bodies, count_lines)
     return file_ids.join(counts, "file_id", "left").selectExpr(
         "*",
         """CASE WHEN bad_lines = 0 THEN 'valid'
@@ -89,22 +93,28 @@ def latest_access_files(access_log: DataFrame) -> DataFrame:
     )
 
 
-def allowed_emails(
-    studies: DataFrame, in_force: DataFrame, texts: DataFrame, admins: Sequence[str]
-) -> DataFrame:
-    """Who may see each row of ``studies``, which has a ``study_id`` and keeps its other columns.
+def with_access_lists(studies: DataFrame, in_force: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add the ``emails`` of its access file to each row with a ``study_id``, once for each part.
 
-    ``in_force`` is the result of ``latest_access_files``, and ``texts`` are those files' texts. A
-    list is unfolded only after the last join, so no shuffle has a row per person.
+    ``in_force`` is the result of ``latest_access_files``, and ``lists`` are those files' emails. A
+    study whose list has null for its emails is ``in_doubt``.
     """
     with_file = studies.join(in_force.select("study_id", "file_id"), "study_id", "left")
+    marked = lists.withColumn("in_doubt", F.isnull("emails"))
+    return skew_join(with_file, marked, "file_id", "left").drop("file_id")
+
+
+def allowed_emails(listed: DataFrame, admins: Sequence[str]) -> DataFrame:
+    """Who may see each study of ``with_access_lists``, once for each part of its access file.
+
+    A list is unfolded only after the last join, so no shuffle has a row per person.
+    """
     named, administrators = F.coalesce("emails", F.array()), text_array(admins)
     return (
-        skew_join(with_file, access_lists(texts), "file_id", "left")
-        .withColumn("unnamed_admins", F.array_except(administrators, named))
+        listed.withColumn("unnamed_admins", F.array_except(administrators, named))
         .withColumn("email", F.explode(F.concat(named, "unnamed_admins")))
         .select(
-            *studies.columns,
+            *listed.drop("emails", "in_doubt").columns,
             "email",
             F.array_contains(administrators, F.col("email")).alias("is_admin"),
             F.expr("NOT array_contains(unnamed_admins, email) AS in_file"),
@@ -114,7 +124,7 @@ def allowed_emails(
 
 def access_changes(access_log: DataFrame, files: DataFrame, bodies: DataFrame) -> DataFrame:
     """Who each registered access file ``added`` or ``removed`` against the readable one before."""
-    lists = materialize(access_lists(file_texts(access_log, files, bodies)))
+    lists = materialize(parse_texts(stored_paths(access_log, files), bodies, access_lists))
     readable = skew_join(access_log, lists.select("file_id"), "file_id")
     steps = previous_value(readable, ["study_id"], ["id"], F.col("file_id"), "previous_file_id")
     changing = skew_join(steps.where("file_id IS DISTINCT FROM previous_file_id"), lists, "file_id")

@@ -4,18 +4,27 @@ Bodies are nearly all of an installation's bytes. Everything here is worked out
 reads a body, and only the short result is shuffled.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.distributed.joins import look_up, skew_join
+from shelfmark.distributed.joins import pick_wide, skew_join
 from shelfmark.functions.hashing import (
     BLOCK_BYTES,
     block_digest_list,
     content_hash,
     hash_of_digests,
 )
-from shelfmark.functions.text import is_study_meta, is_valid_access, study_identifier, utf8_text
-from shelfmark.operators.lookups import stored_paths
+from shelfmark.functions.text import (
+    IDENTIFIER_KEY,
+    STUDY_TYPE_KEY,
+    has_key,
+    is_study_meta,
+    is_valid_access,
+    study_identifier,
+    utf8_text,
+)
 from shelfmark.workspace import materialize
 
 
@@ -45,15 +54,41 @@ def text_facts(body: Column) -> list[Column]:
     ]
 
 
-def as_texts(file_bodies: DataFrame) -> DataFrame:
-    """``file_id`` and ``text`` of the (``file_id``, ``body``) rows that hold valid UTF-8."""
-    texts = file_bodies.select("file_id", utf8_text(F.col("body")).alias("text"))
-    return texts.where("text IS NOT NULL")
+def fold_text_pieces(pieces: DataFrame) -> DataFrame:
+    """``text_facts`` for files given as (``piece_no``, ``piece``) rows that hold whole lines.
+
+    All other columns name the file.
+    """
+    piece, file = F.col("piece"), pieces.drop("piece_no", "piece").columns
+    names_study = has_key(piece, IDENTIFIER_KEY)
+    judged = pieces.select(
+        *file,
+        is_valid_access(piece).alias("only_emails"),
+        has_key(piece, STUDY_TYPE_KEY).alias("has_type"),
+        F.when(names_study, F.col("piece_no")).alias("naming_piece"),
+        F.when(names_study, study_identifier(utf8_text(piece))).alias("identifier"),
+    )
+    describes_study = "bool_or(has_type) AND count(naming_piece) > 0"
+    return judged.groupBy(*file).agg(
+        F.expr("bool_and(only_emails) AS is_valid_access"),
+        F.expr(f"{describes_study} AS is_study_meta"),
+        F.expr(f"if({describes_study}, max_by(identifier, naming_piece), NULL) AS identifier"),
+    )
+
+
+def parse_texts(
+    wanted: DataFrame, bodies: DataFrame, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``parse`` makes of the ``file_id`` and ``text`` of each wanted file that is valid UTF-8.
+
+    ``wanted`` has ``file_id`` and ``stored_path``. No other body is decoded, and none is shuffled.
+    """
 
+    def decode_and_parse(found: DataFrame) -> DataFrame:
+        text_if_any = F.array_compact(F.array(utf8_text(F.col("body"))))
+        return parse(found.select("file_id", F.explode(text_if_any).alias("text")))
 
-def file_texts(file_ids: DataFrame, files: DataFrame, bodies: DataFrame) -> DataFrame:
-    """``file_id`` and ``text`` of each distinct given file that is catalogued and readable."""
-    return as_texts(look_up(stored_paths(file_ids, files), bodies, "stored_path"))
+    return pick_wide(bodies, wanted, "stored_path", decode_and_parse)
 
 
 def block_digests(bodies: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

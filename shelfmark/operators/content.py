@@ -6,11 +6,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.distributed.joins import prefilter, skew_join
+from shelfmark.distributed.joins import pick_wide, skew_join
 from shelfmark.distributed.ordering import number_rows
 from shelfmark.errors import DamagedContent
 from shelfmark.functions.paths import home_path, last_segment
 from shelfmark.operators.bodies import body_facts
+from shelfmark.operators.integrity import column_values
 from shelfmark.workspace import materialize
 
 
@@ -85,6 +86,14 @@ def fetch_plan(
     )
 
 
+def possible_places(entries: DataFrame, files: DataFrame, download_dir: str) -> DataFrame:
+    """Every ``stored_path`` at which ``fetch_plan`` looks for the hash of some file entry."""
+    listed = entries.select("content_hash").distinct()
+    places = F.array_distinct(F.array("stored_path", home_path("content_hash", download_dir)))
+    found = listed.join(files, "content_hash", "left")
+    return found.select(F.explode(F.array_compact(places)).alias("stored_path"))
+
+
 def _places(files: DataFrame, facts: DataFrame, home: Column) -> DataFrame:
     """Where each hash is catalogued or really lies, and whether the body there is ``sound``.
 
@@ -125,19 +134,14 @@ def unused_files(files: DataFrame, used_ids: DataFrame, used_hashes: DataFrame)
     )
 
 
-def without_hashes(files: DataFrame, hashes: DataFrame) -> DataFrame:
-    """The files table less the rows of the given hashes."""
-    return files.join(hashes.select("content_hash").distinct(), "content_hash", "left_anti")
-
-
 def uncatalogued_bodies(bodies: DataFrame, files: DataFrame, poll: DataFrame) -> DataFrame:
     """Bodies the catalogue doesn't point to: ``damaged``, ``duplicate``, ``wanted``, ``orphan``.
 
     They are found by their paths first, so that the rest of the store is never hashed.
     """
-    pointed_to = files.select("stored_path").distinct()
-    paths = materialize(bodies.select("stored_path").join(pointed_to, "stored_path", "left_anti"))
-    strays = body_facts(prefilter(bodies, paths, "stored_path")).join(paths, "stored_path")
+    pointed_to = column_values(files, "stored_path")
+    paths = column_values(bodies, "stored_path").join(pointed_to, "stored_path", "left_anti")
+    strays = pick_wide(bodies, paths, "stored_path", body_facts)
     known = (
         files.selectExpr("content_hash AS actual_hash", "true AS catalogued")
         .union(poll.selectExpr("content_hash", "false"))

@@ -1,5 +1,7 @@
 """Metadata files, and the identifier under which the portal knows a study."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,18 +9,23 @@ from shelfmark.distributed.joins import skew_join
 from shelfmark.functions.labels import authority
 from shelfmark.functions.paths import is_meta_path
 from shelfmark.functions.text import lines, meta_fields
-from shelfmark.operators.bodies import file_texts
+from shelfmark.operators.bodies import parse_texts
 from shelfmark.operators.listing import STUDY
+from shelfmark.operators.lookups import stored_paths
 from shelfmark.operators.versions import newest_versions
 from shelfmark.workspace import materialize
 
 
 def meta_entries(version_files: DataFrame, files: DataFrame, bodies: DataFrame) -> DataFrame:
     """Every key of every metadata file, with the value on its last line."""
-    texts = file_texts(version_files.where(is_meta_path("file_path")), files, bodies)
-    numbered = texts.select("file_id", F.posexplode(lines("text")).alias("line_no", "line"))
+
+    def fields(texts: DataFrame) -> DataFrame:
+        numbered = texts.select("file_id", F.posexplode(lines("text")).alias("line_no", "line"))
+        return numbered.withColumns(meta_fields("line")).drop("line")
+
+    wanted = stored_paths(version_files.where(is_meta_path("file_path")), files)
     return (
-        numbered.withColumns(meta_fields("line"))
+        parse_texts(wanted, bodies, fields)
         .groupBy("file_id", "meta_key")
         .agg(
             F.expr("max_by(value_full, line_no) AS value_full"),
@@ -28,13 +35,21 @@ def meta_entries(version_files: DataFrame, files: DataFrame, bodies: DataFrame)
     )
 
 
-def version_meta_files(version_files: DataFrame, files: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per version, the study metadata file at the lowest path and its ``identifier``."""
+def version_meta_files(
+    version_files: DataFrame, files: DataFrame, facts_of: Callable[..., DataFrame]
+) -> DataFrame:
+    """Per version, the study metadata file at the lowest path and its ``identifier``.
+
+    ``facts_of`` is :meth:`shelfmark.sources.content.Content.facts_of`. It is asked only about the
+    bodies at metadata paths.
+    """
+    held = version_files.where(is_meta_path("file_path"))
+    facts = facts_of(stored_paths(held, files), "is_study_meta", "identifier")
     described = skew_join(files, facts.where("is_study_meta"), "stored_path").selectExpr(
         "id AS file_id", "identifier"
     )
     return (
-        skew_join(version_files.where(is_meta_path("file_path")), described, "file_id")
+        skew_join(held, described, "file_id")
         .groupBy("study_version_id")
         .agg(F.expr("min(struct(file_path, file_id, identifier)) AS chosen"))
         .select("study_version_id", "chosen.*")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.distributed.joins import skew_join
 from shelfmark.distributed.ordering import number_rows
+from shelfmark.operators.integrity import column_values
 from shelfmark.operators.listing import STUDY
 from shelfmark.workspace import in_parallel
 
@@ -68,12 +69,14 @@ def study_changes(
 
 
 def studies_of_orgs(
-    studies: DataFrame, org_names: DataFrame, available: bool | None = None
+    studies: DataFrame, org_names: DataFrame | None = None, available: bool | None = None
 ) -> DataFrame:
-    """The studies of the given organisations; if ``available`` is given, only those so marked."""
+    """The studies of the given organisations, or of all; with ``available``, only those so marked."""
     if available is not None:
         studies = studies.where(F.col("available") == available)
-    return skew_join(studies, org_names.select("org_name").distinct(), "org_name", "left_semi")
+    if org_names is None:
+        return studies
+    return skew_join(studies, column_values(org_names, "org_name"), "org_name", "left_semi")
 
 
 def count_by_org(studies: DataFrame, versions: DataFrame) -> DataFrame:

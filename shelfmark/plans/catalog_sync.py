@@ -14,7 +14,7 @@ from shelfmark.distributed.joins import skew_join
 from shelfmark.distributed.ordering import number_rows
 from shelfmark.errors import IntegrityError
 from shelfmark.operators.access import judge_listed_access
-from shelfmark.operators.content import fetch_plan, file_changes
+from shelfmark.operators.content import fetch_plan, file_changes, possible_places
 from shelfmark.operators.fingerprints import study_fingerprints
 from shelfmark.operators.integrity import highest_ids, new_row_violations
 from shelfmark.operators.listing import STUDY, listed_studies, rejected_entries
@@ -32,6 +32,7 @@ from shelfmark.schemas import (
     FILES,
     REJECTED_ENTRIES,
     STUDIES,
+    UNSETTLED_STUDIES,
     VERSION_FILES,
     VERSION_FLAGS,
     VERSION_ORIGINS,
@@ -40,7 +41,7 @@ from shelfmark.schemas import (
     Table,
 )
 from shelfmark.sources.content import Content
-from shelfmark.sources.tables import Tables
+from shelfmark.sources.tables import Tables, empty_table
 from shelfmark.workspace import in_parallel, materialize
 
 # The mark that holds the time, in microseconds, of the last poll that was applied.
@@ -63,6 +64,15 @@ def sync_catalog(site: Site, poll: Poll, content: Content, publish: bool = True)
         publish_dashboards(site)
 
 
+def plan_fetches(
+    entries: DataFrame, files: DataFrame, content: Content, download_dir: str
+) -> DataFrame:
+    """The fetch plan for a poll's file entries. Only bodies where a listed hash may lie are read."""
+    places = possible_places(entries, files, download_dir)
+    facts = content.facts_of(places, "actual_hash", "is_valid_access")
+    return fetch_plan(entries, files, facts, download_dir)
+
+
 def minted_versions(state: Tables) -> DataFrame:
     """The versions that syncs have added, each with its study, its poll and its number of files."""
     origins = with_study(with_version(state.read(VERSION_ORIGINS), state.versions), state.studies)
@@ -88,6 +98,9 @@ class CatalogDraft:
         self.before = self.candidate.base
         self._added: dict[Table, DataFrame] = {}
         self._last_id = highest_ids(self.before.read_all(*CATALOG_TABLES))
+        self._unsettled = empty_table(site.spark, UNSETTLED_STUDIES)
+        if poll.unsettled is not None:
+            self._unsettled = self.candidate.replace(UNSETTLED_STUDIES, poll.unsettled.distinct())
 
     def merge_all(self, content: Content) -> None:
         """Run every step: first those that hand out ids, then those that link them up."""
@@ -114,9 +127,8 @@ class CatalogDraft:
 
     def plan_downloads(self, content: Content) -> DataFrame:
         """Write and return the fetch plan."""
-        download_dir = self.settings.download_dir
-        plan = fetch_plan(self.poll.files, self.before.files, content.facts, download_dir)
-        return self.candidate.replace(FETCH_PLAN, plan)
+        entries, files, download_dir = self.poll.files, self.before.files, self.settings.download_dir
+        return self.candidate.replace(FETCH_PLAN, plan_fetches(entries, files, content, download_dir))
 
     def merge_files(self, plan: DataFrame) -> None:
         """Catalogue new content, and point repaired content to its new place."""
@@ -124,8 +136,8 @@ class CatalogDraft:
 
     def merge_studies(self) -> DataFrame:
         """Add new organisations and studies, set availability, and return the reconciliation."""
-        listed, known = listed_studies(self.poll.files), self.before.studies
-        retire = self.settings.retire_vanished_orgs
+        listed = listed_studies(self.poll.files.select(*STUDY).union(self._unsettled))
+        known, retire = self.before.studies, self.settings.retire_vanished_orgs
         reconciled = materialize(reconcile_studies(listed, known, retire))
         last_ids = self._last_id[STUDIES.name], self._last_id["orgs"]
         self._upsert(STUDIES, study_changes(reconciled, known, *last_ids))
@@ -145,12 +157,14 @@ class CatalogDraft:
         """Give a version id to each study whose content is new, and quarantine those in conflict.
 
         A strict sync versions the conflicting studies too, so that the key check trips over them.
+        No sync versions a study that is unsettled.
         """
         fingerprints, known = study_fingerprints(self.poll.files), self.before
         resolved = materialize(resolve_versions(fingerprints, known.studies, known.versions))
         conflicting, new = resolved.where("status = 'conflict'"), resolved.where("status = 'new'")
         if self.settings.strict:
             new = new.union(conflicting)
+        new = new.join(self._unsettled, STUDY, "left_anti")
         numbered, _ = self._together(
             lambda: number_rows(new, STUDY, "study_version_id", after=self._last_id[VERSIONS.name]),
             lambda: self.candidate.replace(CONFLICTING_STUDIES, conflicting),
@@ -204,8 +218,10 @@ class CatalogDraft:
         self._added[table] = self.candidate.append(table, rows)
 
     def _upsert(self, table: Table, rows: DataFrame) -> None:
-        written = self.candidate.upsert(table, rows)
-        self._added[table] = written.where(F.col("id") > self._last_id[table.name])
+        """Append the rows if all have new ids, as most have, and only else rewrite the table."""
+        is_new = F.col("id") > self._last_id[table.name]
+        written = self.candidate.upsert(table, rows, replacing=~is_new)
+        self._added[table] = written.where(is_new)
 
 
 def _fill_ids(rows: DataFrame, column: str, added: DataFrame, key: list[str]) -> DataFrame:

@@ -5,8 +5,6 @@ before it is stored, one that doesn't match goes to quarantine, and the facts ab
 so that no later job has to read it just to know what it is.
 """
 
-from math import ceil
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +12,11 @@ from shelfmark.functions.paths import home_path
 from shelfmark.operators.bodies import body_facts
 from shelfmark.plans.maintenance import rescan
 from shelfmark.plans.site import Site
-from shelfmark.schemas import BODIES, BODY_FACTS, REJECTED_BODIES
+from shelfmark.schemas import BODIES, BODY_FACTS, REJECTED_BODIES, Table
 from shelfmark.sources.file_store import FileStore
 from shelfmark.sources.shares import Share
-from shelfmark.workspace import materialize
-
-# A long download into a table commits after about this many files, the most that a crash can cost.
-FILES_PER_COMMIT = 5_000_000
+from shelfmark.sources.store import Transaction
+from shelfmark.workspace import materialize, materialize_counted
 
 # Left alone, Parquet buffers a hundred rows or more before it looks at their size, and tries to
 # keep a dictionary and bounds of every column. Neither suits values of many megabytes.
@@ -31,48 +27,62 @@ BODY_WRITE_OPTIONS = {
     "parquet.column.statistics.enabled#body": "false",
 }
 
-_STATUS = "if(actual_hash = content_hash, 'stored', 'rejected') AS status"
+_STATUS = """CASE WHEN actual_hash = content_hash THEN 'stored'
+                  WHEN actual_hash IS NOT NULL THEN 'rejected' END AS status"""
 
 
-def download_to_files(site: Site, hashes: DataFrame, share_root: str) -> DataFrame:
-    """Copy each (``content_hash``, ``remote_path``) that has no sound body from a folder tree.
+def download_to_files(
+    site: Site, hashes: DataFrame, share_root: str, distrusted: DataFrame | None = None
+) -> DataFrame:
+    """See that each (``content_hash``, ``remote_path``) has a sound body, copying from a folder tree.
 
-    Returns each hash with its ``size_bytes`` and a ``status`` of ``stored``, ``rejected`` or
-    ``unreachable``.
+    Every stored file is looked at. It is hashed again if its size or time has changed, or if its
+    ``content_hash`` is ``distrusted``, and replaced if it is damaged or gone. Returns each hash with
+    its ``size_bytes`` and a ``status`` of ``stored``, ``rejected`` or ``unreachable``.
     """
     wanted = _compare_with_store(site, hashes)
+    doubts = hashes.limit(0) if distrusted is None else distrusted
+    doubts = doubts.selectExpr("content_hash", "true AS in_doubt").distinct()
+    believed = F.expr("stored_body = 'sound' AND in_doubt IS NULL")
+    requests = wanted.join(doubts, "content_hash", "left").withColumn(
+        "size_bytes", F.when(believed, F.col("size_bytes"))
+    )
     with site.state.begin() as change:
-        store = FileStore(site.settings.download_dir, change.read(BODY_FACTS))
-        fetched = store.fetch(wanted.where("stored_body != 'sound'"), share_root)
-        answers = materialize(fetched.selectExpr("*", _STATUS))
-        change.upsert(BODY_FACTS, answers.where("status = 'stored'"))
+        recorded = change.read(BODY_FACTS)
+        fetched = FileStore(site.settings.download_dir, recorded).fetch(requests, share_root)
+        answers, count = materialize_counted(fetched.selectExpr("*", _STATUS))
+        if count:
+            if not recorded.join(answers, "stored_path", "left_semi").isEmpty():
+                change.replace(BODY_FACTS, recorded.join(answers, "stored_path", "left_anti"))
+            change.append(BODY_FACTS, answers.where("status = 'stored'"))
     return _report(wanted, [answers])
 
 
 def download_to_table(site: Site, hashes: DataFrame, share: Share) -> DataFrame:
-    """Like ``download_to_files``, for a site that packs its bodies in a table."""
+    """Like ``download_to_files``, for a site that packs its bodies in a table.
+
+    Each wave of the share's answers is committed on its own, which is the most that a crash costs.
+    """
     state = site.state.snapshot()
     if state.has(BODIES) and not state.has(BODY_FACTS):
         rescan(site, site.content())
     wanted = _compare_with_store(site, hashes)
-    counts = wanted.groupBy().pivot("stored_body", ["absent", "damaged"]).count().first()
-    answers = []
-    for stored_body, count in counts.asDict().items():
-        pending = wanted.where(F.col("stored_body") == stored_body)
-        waves = ceil((count or 0) / FILES_PER_COMMIT)
-        for wave in range(waves):
-            requests = pending.where(F.pmod(F.hash("content_hash"), waves) == wave)
-            answers.append(_pack(site, share(requests), replacing=stored_body == "damaged"))
-    return _report(wanted, answers)
+    if state.has(BODIES) and not (damaged := wanted.where("stored_body = 'damaged'")).isEmpty():
+        paths = materialize(damaged.select("stored_path"))
+        with site.state.begin() as change:
+            for table in (BODIES, BODY_FACTS):
+                _rewrite_without(change, table, paths)
+    waves = share(wanted.where("stored_body != 'sound'"))
+    return _report(wanted, [_pack(site, answers) for answers in waves])
 
 
 def _compare_with_store(site: Site, hashes: DataFrame) -> DataFrame:
     """Add to each hash whether its ``stored_body`` is ``sound``, ``damaged`` or ``absent``."""
     homes = hashes.withColumn("stored_path", home_path("content_hash", site.settings.download_dir))
     compared = homes.join(site.state.read(BODY_FACTS), "stored_path", "left").selectExpr(
-        "content_hash",
-        "remote_path",
+        *homes.columns,
         "size_bytes",
+        "modified_micros",
         """CASE WHEN actual_hash IS NULL THEN 'absent'
                 WHEN actual_hash = content_hash THEN 'sound'
                 ELSE 'damaged' END AS stored_body""",
@@ -80,7 +90,16 @@ def _compare_with_store(site: Site, hashes: DataFrame) -> DataFrame:
     return materialize(compared)
 
 
-def _pack(site: Site, answers: DataFrame, replacing: bool) -> DataFrame:
+def _rewrite_without(change: Transaction, table: Table, paths: DataFrame) -> None:
+    """Take the rows at some paths out of a table, copying only the folders that hold any."""
+    for folder in change.folders(table):
+        rows = change.store.load(table, [folder])
+        if not rows.join(paths, "stored_path", "left_semi").isEmpty():
+            change.set_folders(table, [other for other in change.folders(table) if other != folder])
+            change.append(table, rows.join(paths, "stored_path", "left_anti"))
+
+
+def _pack(site: Site, answers: DataFrame) -> DataFrame:
     """Write bodies once, sorted into folders by their status, and commit those folders as tables.
 
     The facts lie beside the bodies as further columns, so they need no pass of their own.
@@ -92,18 +111,23 @@ def _pack(site: Site, answers: DataFrame, replacing: bool) -> DataFrame:
         folder = change.new_folder(BODIES)
         writer = checked.write.options(**BODY_WRITE_OPTIONS)
         writer.partitionBy("status").parquet(root.resolve(folder))
-        if root.exists(stored := f"{folder}/status=stored"):
-            change.attach(BODIES, stored, replacing)
-            change.attach(BODY_FACTS, stored, replacing)
-        if root.exists(rejected := f"{folder}/status=rejected"):
-            change.attach(REJECTED_BODIES, rejected)
+        for table, status in {BODIES: "stored", BODY_FACTS: "stored", REJECTED_BODIES: "rejected"}.items():
+            if root.exists(part := f"{folder}/status={status}"):
+                change.set_folders(table, [*change.folders(table), part])
     return site.spark.read.schema(checked.schema).parquet(root.resolve(folder))
 
 
 def _report(wanted: DataFrame, answers: list[DataFrame]) -> DataFrame:
-    sound = wanted.where("stored_body = 'sound'")
-    known = sound.selectExpr("content_hash", "'stored' AS status", "size_bytes")
+    """What the answers say of each hash, or else what was on record."""
+    outcomes = wanted.selectExpr(
+        "content_hash",
+        "if(stored_body = 'sound', struct('stored' AS status, size_bytes), NULL) AS outcome",
+        "false AS answered",
+    )
     for some in answers:
-        known = known.unionByName(some.select(*known.columns))
-    report = wanted.select("content_hash").join(known, "content_hash", "left")
-    return report.fillna({"status": "unreachable"})
+        outcomes = outcomes.union(some.selectExpr("content_hash", "struct(status, size_bytes)", "true"))
+    latest = outcomes.groupBy("content_hash").agg(
+        F.expr("max_by(outcome.status, answered) AS status"),
+        F.expr("max_by(outcome.size_bytes, answered) AS size_bytes"),
+    )
+    return latest.fillna({"status": "unreachable"})

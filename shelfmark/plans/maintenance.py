@@ -7,17 +7,43 @@ from shelfmark.operators.integrity import new_row_violations
 from shelfmark.operators.loading import load_changes
 from shelfmark.operators.versions import active_versions
 from shelfmark.plans.site import Site
-from shelfmark.schemas import BODY_FACTS, CATALOG_TABLES, FILES, VERSIONS, VIOLATIONS
+from shelfmark.schemas import (
+    BODY_FACTS,
+    CATALOG_TABLES,
+    FILES,
+    VERSIONS,
+    VIOLATIONS,
+    declared_tables,
+)
 from shelfmark.sources.content import Content
 from shelfmark.workspace import materialize
 
 
 def rescan(site: Site, content: Content) -> DataFrame:
-    """Hash every stored body afresh and record the facts, so that the next download repairs rot."""
+    """Hash every stored body afresh and record the facts, so that the next download repairs rot.
+
+    A refresh finds by itself any damage that changes a file's size or time.
+    """
     with site.state.begin() as change:
         return change.replace(BODY_FACTS, content.fresh_facts())
 
 
+def compact(site: Site) -> list[str]:
+    """Rewrite each table that appends have spread over several folders; return their names.
+
+    Tables of bodies stay as they are: their folders are large, and never read as a whole.
+    """
+    with site.state.begin() as change:
+        tables = [
+            table
+            for table in declared_tables()
+            if len(change.folders(table)) > 1 and "body" not in table.columns
+        ]
+        for table in tables:
+            change.replace(table, change.read(table))
+    return [table.name for table in tables]
+
+
 def check_catalog(site: Site) -> DataFrame:
     """Write and return every broken rule. A sync only checks the rows that it adds."""
     with site.state.begin() as change:

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from shelfmark.operators.listing import file_entries, in_allowed_orgs, newest_poll_time, poll_at
+from shelfmark.functions.paths import is_share_path, share_path_parts
+from shelfmark.operators.listing import (
+    STUDY,
+    file_entries,
+    in_allowed_orgs,
+    newest_poll_time,
+    poll_at,
+)
 from shelfmark.settings import Settings
 
 
@@ -13,9 +20,17 @@ class Poll:
         micros: Its time, in microseconds since the epoch.
         entries: All of its raw entries.
         files: The entries that can be catalogued, with their paths split up. They may repeat.
+        unsettled: The studies that were changing while it was taken, if the feed can tell.
     """
 
     def __init__(self, listing: DataFrame, settings: Settings, micros: int | None = None):
         self.micros = newest_poll_time(listing) if micros is None else micros
         self.entries = in_allowed_orgs(poll_at(listing, self.micros), settings.allowed_orgs)
         self.files = file_entries(self.entries)
+        self.unsettled: DataFrame | None = None
+
+    def hold_back(self, entries: DataFrame) -> None:
+        """Let the studies of these entries count as listed, but get no version from this poll."""
+        placed = entries.where(is_share_path("path_display"))
+        studies = placed.withColumns(share_path_parts("path_display")).select(*STUDY)
+        self.unsettled = studies if self.unsettled is None else self.unsettled.union(studies)

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from shelfmark.filesystem import Folder
+from shelfmark.filesystem import qualified
 from shelfmark.plans.tools import StudyTools
 from shelfmark.schemas import BODIES, BODY_FACTS, CATALOG_TABLES, IMPORT_LOG, VALIDATION_LOG, Table
 from shelfmark.settings import Settings
@@ -65,7 +65,7 @@ class Site:
         with self.state.begin() as change:
             for table in tables:
                 if not change.has(table):
-                    change.attach(table, Folder(self.spark, source.path(table)).root)
+                    change.set_folders(table, [qualified(self.spark, source.path(table))])
 
     def dump(self, target: TableFolder, tables: Iterable[Table]) -> None:
         """Copy tables, all as of the same commit, to a folder that doesn't have them yet."""

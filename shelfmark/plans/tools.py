@@ -48,7 +48,7 @@ class StudyTools:
 
     Attributes:
         work_dir: A folder that all executors have mounted; by default under the checkpoint folder.
-        timeout_seconds: When to kill a tool. The run then counts as failed.
+        timeout_seconds: When to kill a tool, whose run then counts as failed; by default never.
         max_imports: How many importers and removers the portal's database can take at once.
     """
 
@@ -56,7 +56,7 @@ class StudyTools:
     importer: Sequence[str]
     remover: Sequence[str]
     work_dir: str | None = None
-    timeout_seconds: float = 6 * 3600
+    timeout_seconds: float | None = None
     max_imports: int | None = None
 
     def stage(self, manifest: DataFrame, content: Content) -> Staged:
@@ -65,10 +65,11 @@ class StudyTools:
         A missing body leaves a dangling link, for the tool to complain about.
         """
         if self.work_dir:
-            root = f"{mounted_path(self.work_dir)}/staged-{uuid.uuid4().hex}"
+            place = f"{self.work_dir}/staged-{uuid.uuid4().hex}"
         else:
-            root = mounted_path(scratch_folder(manifest.sparkSession, "staged"))
-        body_file = content.as_files(manifest, f"{root}/bodies")
+            place = scratch_folder(manifest.sparkSession, "staged")
+        root = mounted_path(place)
+        body_file = content.as_files(manifest, f"{place}/bodies")
 
         def link(row):
             try:
@@ -123,7 +124,9 @@ def _version_folder(root: str, row: dict) -> str:
     return f"{root}/versions/{row['study_version_id']}"
 
 
-def _run_tool(command: list[str], folder: str, row: dict, receipt: Path, timeout: float) -> dict:
+def _run_tool(
+    command: list[str], folder: str, row: dict, receipt: Path, timeout: float | None
+) -> dict:
     """Start one tool and wait for it. A tool that can't be started fails the job, not the study."""
     if row["problem"]:
         return {"status_code": None, "tool_output": row["problem"], "report": None}

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.distributed.ordering import number_in_groups
 from shelfmark.functions.text import EMAIL_PATTERN
 from shelfmark.operators import access
-from shelfmark.operators.bodies import file_texts
+from shelfmark.operators.bodies import parse_texts
 from shelfmark.operators.listing import STUDY
-from shelfmark.operators.lookups import with_file
+from shelfmark.operators.lookups import stored_paths, with_file
 from shelfmark.operators.versions import loaded_studies
 from shelfmark.plans.catalog_sync import CatalogDraft
-from shelfmark.plans.portal_sync import people_of
+from shelfmark.plans.portal_sync import lists_in_force
 from shelfmark.queries.catalog import IS_ACCESS_SQL, LOADED_STUDIES_SQL
 from shelfmark.queries.content import FETCH_PLAN_SQL
 from shelfmark.queries.context import SETTINGS, newest_poll, trial_site
@@ -32,7 +32,7 @@ def access_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every access file, marked if it isn't an email, so that owners can fix it."""
     tables = TableFolder(spark, folder)
     file_ids = access.access_file_ids(tables.access_log, tables.version_files)
-    return access.access_lines(file_texts(file_ids, tables.files, tables.bodies))
+    return parse_texts(stored_paths(file_ids, tables.files), tables.bodies, access.access_lines)
 
 
 ACCESS_FILE_IDS_SQL = f"""
@@ -132,7 +132,8 @@ def allowed_emails(spark: SparkSession, folder: str) -> DataFrame:
     """Who should see each loaded study: the administrators and those in its newest access file."""
     tables = TableFolder(spark, folder)
     loaded = loaded_studies(tables.studies, tables.versions).select("study_id")
-    return people_of(loaded, tables, TableContent(tables.bodies), SETTINGS)
+    listed = access.with_access_lists(loaded, *lists_in_force(tables, TableContent(tables.bodies)))
+    return access.allowed_emails(listed, SETTINGS.admins)
 
 
 ACCESS_EMAILS_SQL = f"""

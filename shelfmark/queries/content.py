@@ -8,7 +8,7 @@ from shelfmark.operators import bodies, content
 from shelfmark.operators.bodies import body_facts
 from shelfmark.operators.listing import listed_hashes
 from shelfmark.operators.lookups import with_file_by_hash, with_study, with_version
-from shelfmark.plans.catalog_sync import CatalogDraft
+from shelfmark.plans.catalog_sync import CatalogDraft, plan_fetches
 from shelfmark.plans.download import download_to_table
 from shelfmark.plans.maintenance import drop_unused_files
 from shelfmark.queries.context import SETTINGS, newest_poll, trial_site
@@ -66,8 +66,8 @@ FROM catalog_files LEFT JOIN ({BODY_HASHES_SQL}) USING (stored_path)
 def fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """For each hash in the newest poll, whether to keep, adopt or fetch its body, and where to."""
     tables = TableFolder(spark, folder)
-    entries, facts = newest_poll(tables).files, body_facts(tables.bodies)
-    plan = content.fetch_plan(entries, tables.files, facts, SETTINGS.download_dir)
+    entries, stored = newest_poll(tables).files, TableContent(tables.bodies)
+    plan = plan_fetches(entries, tables.files, stored, SETTINGS.download_dir)
     return plan.select("content_hash", "remote_path", "action", "target_path")
 
 

@@ -11,10 +11,11 @@ from shelfmark.plans.maintenance import keep_one_loaded
 from shelfmark.plans.site import Site
 from shelfmark.plans.validation import validate_versions
 from shelfmark.queries.context import SETTINGS, trial_site
-from shelfmark.queries.metadata import VERSION_META_FILE_SQL, all_meta_files
+from shelfmark.queries.metadata import VERSION_META_FILE_SQL
 from shelfmark.schemas import FILES, MANIFEST, OUTCOMES, REMOVALS, STUDIES, VERSION_FILES, VERSIONS
 from shelfmark.sources.content import TableContent
 from shelfmark.sources.tables import TableFolder
+from shelfmark.workspace import materialize
 
 LATEST_RESULTS_SQL = """
 SELECT *, coalesce(status_code IN (0, 3), false) AS success FROM version_outcomes
@@ -136,7 +137,9 @@ FROM tried
 def import_removals(spark: SparkSession, folder: str) -> DataFrame:
     """Write the list of half-loaded studies to clear from the portal after failed imports."""
     tables = TableFolder(spark, folder)
-    removals = loading.removals(_ladder(tables), all_meta_files(tables), SETTINGS.link_dir)
+    failed = materialize(_ladder(tables).where("NOT success"))
+    meta_files = importing.meta_files_of(failed, tables, TableContent(tables.bodies))
+    removals = loading.removals(failed, meta_files, SETTINGS.link_dir)
     with trial_site(tables).state.begin() as change:
         return change.replace(REMOVALS, removals.withColumn("run_no", F.lit(1))).drop("run_no")
 

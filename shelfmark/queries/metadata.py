@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import metadata
-from shelfmark.operators.bodies import body_facts
 from shelfmark.queries.context import SETTINGS
+from shelfmark.sources.content import TableContent
 from shelfmark.sources.tables import TableFolder
 
 FILE_TEXTS_SQL = """
@@ -57,7 +57,7 @@ def version_meta_file(spark: SparkSession, folder: str) -> DataFrame:
 def all_meta_files(tables: TableFolder) -> DataFrame:
     """The study metadata file of every version id that has files."""
     return metadata.version_meta_files(
-        tables.version_files, tables.files, body_facts(tables.bodies)
+        tables.version_files, tables.files, TableContent(tables.bodies).facts_of
     )
 
 

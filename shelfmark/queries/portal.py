@@ -87,7 +87,8 @@ def _sync_grants(tables: TableFolder, **switches: bool) -> DataFrame:
 def missing_grants(spark: SparkSession, folder: str) -> DataFrame:
     """Preview the grants a sync would add, and which of them a substring check would overlook."""
     tables = TableFolder(spark, folder)
-    wanted = portal_sync.wanted_grants(tables, TableContent(tables.bodies), SETTINGS)
+    listed = portal_sync.authority_lists(tables, TableContent(tables.bodies), SETTINGS)
+    wanted = portal_sync.wanted_grants(listed, SETTINGS)
     missing = materialize(grants.missing_grants(wanted, tables.grants))
     return grants.mark_loosely_held(missing, tables.grants, SETTINGS.authority_prefix)
 

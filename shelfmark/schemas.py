@@ -70,9 +70,15 @@ BODY_FACTS = Table(
         is_valid_access=FLAG,
         is_study_meta=FLAG,
         identifier=TEXT,
+        modified_micros=LONG,
     ),
     key=("stored_path",),
-    optional=("identifier",),
+    optional=("identifier", "modified_micros"),
+)
+# The Parquet files of bodies that another process has landed, and the facts found in each.
+LANDED_FILES = Table("landed_files", dict(landed_file=LONG))
+LANDED_FACTS = Table(
+    "landed_facts", dict(landed_file=LONG, **BODY_FACTS.columns), optional=BODY_FACTS.optional
 )
 SHEET = Table(
     "user_sheet",
@@ -197,7 +203,7 @@ SCANNED_FILES = Table(
     dict(
         relative_path=TEXT, size_bytes=LONG, modified_micros=LONG, content_hash=TEXT, is_text=FLAG
     ),
-    optional=("modified_micros",),
+    optional=("modified_micros", "content_hash", "is_text"),
 )
 FETCH_PLAN = Table(
     "fetch_plan",
@@ -266,6 +272,8 @@ REJECTED_ENTRIES = Table(
 CONFLICTING_STUDIES = Table(
     "quarantine/conflicting_studies", dict(org_name=TEXT, study_name=TEXT, aggregate_hash=TEXT)
 )
+UNSETTLED_STUDIES = Table("quarantine/unsettled_studies", dict(org_name=TEXT, study_name=TEXT))
+ABANDONED_POLLS = Table("quarantine/abandoned_polls", dict(polled_at=TIME, reason=TEXT))
 REJECTED_BODIES = Table("quarantine/bodies", dict(content_hash=TEXT, actual_hash=TEXT, body=BYTES))
 REJECTED_SIGN_UPS = Table("quarantine/sign_ups", dict(row_no=LONG, user_name=TEXT, enabled=FLAG))
 

@@ -5,23 +5,30 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.distributed.joins import look_up, pick_wide
-from shelfmark.operators.bodies import body_facts
-from shelfmark.sources.folders import write_files
+from shelfmark.distributed.joins import in_waves, pick_wide
+from shelfmark.operators.access import access_lists
+from shelfmark.operators.bodies import body_facts, parse_texts
+from shelfmark.sources.folders import mounted_path, write_files
 from shelfmark.workspace import materialize
 
 
 class Content(ABC):
-    """Bodies by ``stored_path``, and the ``facts`` about them that most jobs need instead.
+    """Bodies by ``stored_path``, and the facts about them that most jobs need instead.
 
     The facts are those of :func:`shelfmark.operators.bodies.body_facts`.
     """
 
-    facts: DataFrame
+    @abstractmethod
+    def facts_of(self, wanted: DataFrame, *names: str) -> DataFrame:
+        """``stored_path`` and the named facts of the bodies at the wanted paths, and maybe others."""
 
     @abstractmethod
-    def with_bodies(self, wanted: DataFrame) -> DataFrame:
-        """The rows of ``wanted`` whose ``stored_path`` holds a body, with that ``body``."""
+    def access_lists(self, wanted: DataFrame) -> DataFrame:
+        """The ``emails`` in each wanted (``file_id``, ``stored_path``) that is readable text.
+
+        A long file may take several rows. A store that can tell that it has lost a file, or holds it
+        damaged, gives a row with null emails instead.
+        """
 
     @abstractmethod
     def as_files(self, wanted: DataFrame, spare_folder: str) -> Column:
@@ -29,30 +36,43 @@ class Content(ABC):
 
     @abstractmethod
     def fresh_facts(self) -> DataFrame:
-        """The facts as they are now, from reading every body again."""
+        """All facts as they are now, from reading every body again."""
 
 
 class TableContent(Content):
-    """Bodies packed in a table, which suits great numbers of small ones. Each must fit in a row."""
+    """Bodies packed in a table, which suits great numbers of small ones. Each must fit in a row.
 
-    def __init__(self, bodies: DataFrame, facts: DataFrame | None = None):
+    Without ``recorded`` facts, a job works out those that it needs, for the paths that it needs.
+    """
+
+    def __init__(self, bodies: DataFrame, recorded: DataFrame | None = None):
         self.bodies = bodies
-        self.facts = self.fresh_facts() if facts is None else facts
+        self.recorded = recorded
 
     def indexed(self) -> "TableContent":
-        """Work the facts out now, so that a series of jobs hashes each body only once."""
-        return TableContent(self.bodies, materialize(self.facts))
-
-    def with_bodies(self, wanted: DataFrame) -> DataFrame:
-        return look_up(wanted, self.bodies, "stored_path")
+        """Work all facts out now, so that a long series of jobs hashes each body only once."""
+        return TableContent(self.bodies, materialize(self.fresh_facts()))
+
+    def facts_of(self, wanted: DataFrame, *names: str) -> DataFrame:
+        if self.recorded is not None:
+            return self.recorded.select("stored_path", *names)
+        return pick_wide(
+            self.bodies,
+            wanted.select("stored_path").distinct(),
+            "stored_path",
+            lambda found: body_facts(found).select("stored_path", *names),
+        )
+
+    def access_lists(self, wanted: DataFrame) -> DataFrame:
+        return parse_texts(wanted, self.bodies, access_lists)
 
     def as_files(self, wanted: DataFrame, spare_folder: str) -> Column:
         # A stored path is arbitrary text here, so the unpacked file is named by a hash of it.
         name = F.sha2(F.coalesce("stored_path", F.lit("")), 256)
         relative_path = F.concat_ws("/", F.substring(name, 1, 2), name)
-        needed = pick_wide(self.bodies, wanted.select("stored_path").distinct(), "stored_path")
-        write_files(needed.withColumn("relative_path", relative_path), spare_folder)
-        return F.concat_ws("/", F.lit(spare_folder), relative_path)
+        for needed in in_waves(self.bodies, wanted.select("stored_path").distinct(), "stored_path"):
+            write_files(needed.withColumn("relative_path", relative_path), spare_folder)
+        return F.concat_ws("/", F.lit(mounted_path(spare_folder)), relative_path)
 
     def fresh_facts(self) -> DataFrame:
         return body_facts(self.bodies)

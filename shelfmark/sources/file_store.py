@@ -1,67 +1,72 @@
 """Bodies kept as plain files, each named by its content hash.
 
 This is the store for a live share. A file can have any size, a job opens only the files it needs,
-and a staged version links straight to them.
+and a staged version links straight to them. Recorded facts are believed only while a file keeps its
+size and time, and a file that decides who gets access is hashed whenever it is read.
 """
 
-import hashlib
 import uuid
+from collections.abc import Iterator
 
-from pyarrow import NativeFile
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.distributed.tasks import map_rows, spread
-from shelfmark.functions.hashing import BLOCK_BYTES
 from shelfmark.functions.paths import home_path
-from shelfmark.operators.bodies import text_facts
+from shelfmark.operators.access import access_lists
+from shelfmark.operators.bodies import fold_text_pieces
 from shelfmark.sources.content import Content
-from shelfmark.sources.folders import inside, mounted_path, open_root, read_files
-
-# A larger file is hashed and stored like any other, but never taken for metadata or an access list.
-MAX_TEXT_BYTES = 64 * 1024 * 1024
+from shelfmark.sources.folders import inside, modified_micros, mounted_path, open_root
+from shelfmark.sources.text_pieces import PLAIN_LINE, Digest, digest, line_pieces
+from shelfmark.workspace import materialize
 
 # The subfolder for copies that haven't proved sound: unfinished, rejected or replaced ones.
 QUARANTINE = "quarantine"
 
-_EXAMINED = "content_hash string, size_bytes bigint, actual_hash string, body binary"
+_FILE = "content_hash string, size_bytes bigint, modified_micros bigint, actual_hash string"
 
 
 class FileStore(Content):
-    """The files directly under ``root``, with the ``facts`` that were recorded about them."""
+    """The files directly under ``root``, with the facts that were ``recorded`` about them."""
 
-    def __init__(self, root: str, facts: DataFrame):
+    def __init__(self, root: str, recorded: DataFrame):
         self.root = root
-        self.facts = facts
+        self.recorded = recorded
 
     def fetch(self, requests: DataFrame, share_root: str) -> DataFrame:
-        """Copy each (``content_hash``, ``remote_path``) in, and return the facts of what came.
+        """See that each ``content_hash`` is stored, and return the facts of those that were read.
 
-        A copy only gets its name once its hash is right, and a sound file that has the name already
-        is adopted. A file that is gone from the share gives no row. Materialize the result.
+        A file that still has the request's ``size_bytes`` and ``modified_micros`` is left unread and
+        gives no row. Any other is hashed, and unless it is sound a copy is taken from the request's
+        ``remote_path``. A copy only gets its name once its hash is right. If there is nothing to
+        copy, the row has no ``actual_hash``. Materialize the result.
         """
         (files, base), (share, share_base) = open_root(self.root), open_root(share_root)
         files.create_dir(f"{base}/{QUARANTINE}")
 
         def fetch_one(row):
-            target = inside(base, row["content_hash"])
-            aside = f"{base}/{QUARANTINE}/{row['content_hash']}-{uuid.uuid4().hex}"
-            if files.get_file_info(target).is_file:
+            name = row["content_hash"]
+            target, aside = inside(base, name), f"{base}/{QUARANTINE}/{name}-{uuid.uuid4().hex}"
+            if (info := files.get_file_info(target)).is_file:
+                if (info.size, modified_micros(info)) == (row["size_bytes"], row["modified_micros"]):
+                    return []
                 with files.open_input_file(target) as stored:
-                    found = _examine(stored)
-                if found["actual_hash"] == row["content_hash"]:
-                    return [row | found]
+                    found = digest(stored)
+                if found.actual_hash == name:
+                    return _describe(files, target, name, found)
                 files.move(target, f"{aside}-damaged")
-            origin = inside(share_base, row["remote_path"].removeprefix("/"))
-            if not share.get_file_info(origin).is_file:
-                return []
+            origin = row["remote_path"] and inside(share_base, row["remote_path"].removeprefix("/"))
+            if not origin or not share.get_file_info(origin).is_file:
+                return [{"content_hash": name}]
             with share.open_input_file(origin) as source, files.open_output_stream(aside) as copy:
-                found = _examine(source, copy)
-            if found["actual_hash"] == row["content_hash"]:
-                files.move(aside, target)
-            return [row | found]
+                found = digest(source, copy)
+            if found.actual_hash != name:
+                return _describe(files, aside, name, found)
+            files.move(aside, target)
+            return _describe(files, target, name, found)
 
-        return self._as_facts(map_rows(spread(requests, "content_hash"), fetch_one, _EXAMINED))
+        return self._facts_from(spread(requests, "content_hash"), fetch_one)
 
     def fresh_facts(self) -> DataFrame:
         files, base = open_root(self.root)
@@ -70,14 +75,29 @@ class FileStore(Content):
             path = inside(base, row["content_hash"])
             if files.get_file_info(path).is_file:
                 with files.open_input_file(path) as stored:
-                    yield row | _examine(stored)
+                    yield from _describe(files, path, row["content_hash"], digest(stored))
+
+        names = self.recorded.select(self._file_name().alias("content_hash")).dropna()
+        return self._facts_from(spread(names, "content_hash"), examine_one)
+
+    def facts_of(self, wanted: DataFrame, *names: str) -> DataFrame:
+        return self.recorded.select("stored_path", *names)
 
-        names = self.facts.select(self._file_name().alias("content_hash")).dropna()
-        return self._as_facts(map_rows(spread(names, "content_hash"), examine_one, _EXAMINED))
+    def access_lists(self, wanted: DataFrame) -> DataFrame:
+        files, base = open_root(self.root)
+
+        def read_one(row):
+            path = row["name"] and inside(base, row["name"])
+            if path and files.get_file_info(path).is_file:
+                with files.open_input_file(path) as stored:
+                    if (found := digest(stored)).actual_hash == row["name"]:
+                        for piece in line_pieces(stored) if found.is_text else ():
+                            yield {"file_id": row["file_id"], "text": piece.decode()}
+                        return
+            yield {"file_id": row["file_id"], "text": None}
 
-    def with_bodies(self, wanted: DataFrame) -> DataFrame:
-        named = wanted.withColumn("relative_path", self._file_name()).dropna(subset="relative_path")
-        return read_files(named, self.root).drop("relative_path")
+        named = spread(wanted.select("file_id", self._file_name().alias("name")), "file_id")
+        return materialize(access_lists(map_rows(named, read_one, "file_id bigint, text string")))
 
     def as_files(self, wanted: DataFrame, spare_folder: str) -> Column:
         return home_path(F.coalesce(self._file_name(), F.lit("missing")), mounted_path(self.root))
@@ -87,25 +107,21 @@ class FileStore(Content):
         name = F.nullif(F.regexp_extract("stored_path", r"[0-9a-f]{64}\z", 0), F.lit(""))
         return F.when(F.col("stored_path") == home_path(name, self.root), name)
 
-    def _as_facts(self, examined: DataFrame) -> DataFrame:
-        return examined.select(
-            "content_hash",
-            home_path("content_hash", self.root).alias("stored_path"),
-            "size_bytes",
-            "actual_hash",
-            *text_facts(F.col("body")),
-        )
-
-
-def _examine(source: NativeFile, copy: NativeFile | None = None) -> dict:
-    """Read a file once, a block at a time: its size, its hash and, unless it is large, its body."""
-    digests, size, blocks = hashlib.sha256(), 0, []
-    while block := source.read(BLOCK_BYTES):
-        digests.update(hashlib.sha256(block).digest())
-        size += len(block)
-        if size <= MAX_TEXT_BYTES:
-            blocks.append(block)
-        if copy is not None:
-            copy.write(block)
-    body = b"".join(blocks) if size <= MAX_TEXT_BYTES else None
-    return {"size_bytes": size, "actual_hash": digests.hexdigest(), "body": body}
+    def _facts_from(self, requests: DataFrame, task) -> DataFrame:
+        pieces = map_rows(requests, task, f"{_FILE}, piece_no bigint, piece binary")
+        facts = fold_text_pieces(pieces)
+        return facts.withColumn("stored_path", home_path("content_hash", self.root))
+
+
+def _describe(files: fs.FileSystem, path: str, name: str, found: Digest) -> Iterator[dict]:
+    """A row for each piece of text from which Spark can tell what kind of file this is."""
+    about = {
+        "content_hash": name,
+        "size_bytes": found.size_bytes,
+        "modified_micros": modified_micros(files.get_file_info(path)),
+        "actual_hash": found.actual_hash,
+    }
+    with files.open_input_file(path) as source:
+        pieces = line_pieces(source, abridged=True) if found.notable else [PLAIN_LINE]
+        for number, piece in enumerate(pieces):
+            yield about | {"piece_no": number, "piece": piece}

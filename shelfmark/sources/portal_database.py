@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.schemas import GRANTS, PORTAL_STUDIES, USERS, Table
 from shelfmark.sources.tables import Tables
+from shelfmark.workspace import materialize
 
 # What the portal's database calls its tables, and those columns that are named otherwise here.
 DATABASE_TABLES = {USERS: "users", GRANTS: "authorities", PORTAL_STUDIES: "cancer_study"}
@@ -78,7 +79,7 @@ class PortalDatabase(Tables):
             changes = changes.unionByName(labelled, allowMissingColumns=True)
         staged = f"shelfmark_staged_{uuid.uuid4().hex}"
         try:
-            self._create(staged, changes)
+            self._create(staged, materialize(changes))
             self._execute([f"CREATE INDEX {staged}_email ON {staged} (email)"])
             self._execute(statement.format(staged=staged) for statement in APPLY_STAGED)
         finally:
@@ -89,8 +90,7 @@ class PortalDatabase(Tables):
 
     def _create(self, name: str, rows: DataFrame) -> None:
         writer = rows.write.options(
-            numPartitions=self.connections,
-            createTableColumnTypes="email VARCHAR(320), authority VARCHAR(320)",
+            numPartitions=self.connections, createTableColumnTypes=key_column_types(rows)
         )
         writer.jdbc(self.url, name, properties=self.properties)
 
@@ -111,5 +111,12 @@ class PortalDatabase(Tables):
             connection.close()
 
 
+def key_column_types(changes: DataFrame) -> str:
+    """SQL types that hold the longest email and authority. Unbounded text can't be indexed."""
+    names = "email", "authority"
+    widths = changes.select([F.max(F.length(name)) for name in names]).first()
+    return ", ".join(f"{name} VARCHAR({width or 1})" for name, width in zip(names, widths))
+
+
 def _stored(column: str) -> str:
     return DATABASE_COLUMNS.get(column, column)

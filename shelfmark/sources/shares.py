@@ -1,27 +1,26 @@
 """Where a packed content store gets its bodies from.
 
-A share is a function from requests to answers. A request has a ``content_hash`` and a
-``remote_path``, its answer that ``content_hash`` and a ``body``. An unreachable file gets none.
+A share is a function from requests to answers, which it gives in waves of a size that suits it. A
+request has a ``content_hash`` and a ``remote_path``, its answer that ``content_hash`` and a ``body``.
+An unreachable file gets none.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfmark.distributed.joins import pick_wide
+from shelfmark.distributed.joins import in_waves
 from shelfmark.functions.paths import home_path
 
-Share = Callable[[DataFrame], DataFrame]
+Share = Callable[[DataFrame], Iterator[DataFrame]]
 
 
 def mirror_share(bodies: DataFrame, download_dir: str) -> Share:
-    """A share that is another installation's table of bodies, asked by hash."""
+    """A share that is another installation's table of bodies. Each of its files is read once."""
 
-    def answer(requests: DataFrame) -> DataFrame:
-        asked = requests.select(home_path("content_hash", download_dir).alias("stored_path"))
-        asked_hash = F.substr("stored_path", F.lit(len(f"{download_dir}/") + 1))
-        found = pick_wide(bodies, asked, "stored_path")
-        return found.select(asked_hash.alias("content_hash"), "body")
+    def answer(requests: DataFrame) -> Iterator[DataFrame]:
+        home = home_path("content_hash", download_dir).alias("stored_path")
+        for found in in_waves(bodies, requests.select("content_hash", home), "stored_path"):
+            yield found.select("content_hash", "body")
 
     return answer

@@ -1,11 +1,8 @@
 """Tables that change together or not at all.
 
-Spark writes every change to a new folder. A commit is one small numbered file that lists the
-folders making up each table, and readers follow the highest number. So a run that stops half-way
-is never seen, nothing is overwritten, and each earlier state stays readable.
-
-A job writes only the rows it adds or changes. Appended rows become another *part* of the table.
-Upserted rows become a *patch*, which hides older rows with the same key.
+A table is a list of folders that Spark has written, and is read as their union. A commit is one
+small numbered file with those lists, and readers follow the highest number. So a run that stops
+half-way is never seen. A store has one writer at a time; a second one fails at its commit.
 """
 
 import json
@@ -13,30 +10,22 @@ import logging
 import uuid
 from collections.abc import Sequence
 from copy import deepcopy
-from functools import lru_cache, reduce
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfmark.distributed.joins import skew_join
 from shelfmark.errors import CommitConflict
 from shelfmark.filesystem import Folder
 from shelfmark.schemas import Table
 from shelfmark.sources.tables import Tables, empty_table
-from shelfmark.workspace import NO_SUCCESS_MARKER
+from shelfmark.workspace import write_counted
 
 log = logging.getLogger(__name__)
 
-# Beyond these counts, the next write to a table merges its folders so that reads stay cheap.
-MAX_PARTS = 64
-MAX_PATCHES = 8
-
-# Patches are folded into their table once they hold this share of its rows.
-REWRITE_SHARE = 0.1
-
 
 class TableStore:
-    """A folder of tables with a history of commits."""
+    """A folder of tables, and the commits that say which of its subfolders count."""
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
@@ -46,10 +35,9 @@ class TableStore:
         # Written folders never change, so each is listed only once.
         self._open = lru_cache(maxsize=256)(self._open_folders)
 
-    def snapshot(self, number: int | None = None) -> "Snapshot":
-        """The state after a given commit, by default the newest. Commit 0 has no tables."""
-        if number is None:
-            number = self._newest_commit()
+    def snapshot(self) -> "Snapshot":
+        """The state after the newest commit. Before the first there are no tables."""
+        number = self._newest_commit()
         if number == 0:
             return Snapshot(self, 0, tables={}, marks={})
         return Snapshot(self, number, **json.loads(self.folder.read_text(_commit_file(number))))
@@ -95,37 +83,16 @@ class Snapshot(Tables):
         self.number = number
         self.tables = tables
         self.marks = marks
-        self.tables_read: set[str] = set()
 
     def has(self, table: Table) -> bool:
         return table.name in self.tables
 
-    def folders(self, table: Table) -> dict[str, list[str]]:
-        """The table's ``parts`` and ``patches``. The same folders always hold the same rows."""
-        return self.tables.get(table.name, _no_folders())
+    def folders(self, table: Table) -> list[str]:
+        """The table's folders. The same folders always hold the same rows."""
+        return self.tables.get(table.name, [])
 
     def read(self, table: Table) -> DataFrame:
-        self.tables_read.add(table.name)
-        folders = self.folders(table)
-        rows = self.store.load(table, folders["parts"])
-        if not folders["patches"]:
-            return rows
-        patched = self.store.load(table, folders["patches"])
-        same_key = [rows[name].eqNullSafe(patched[name]) for name in table.key]
-        untouched = rows.join(patched, same_key, "left_anti")
-        return untouched.unionByName(self._newest_patch_rows(table, folders["patches"]))
-
-    def _newest_patch_rows(self, table: Table, patches: list[str]) -> DataFrame:
-        if len(patches) == 1:
-            return self.store.load(table, patches)
-        key = f"struct({', '.join(table.key)}) AS _key"
-        numbered = [
-            self.store.load(table, [patch]).selectExpr("*", key, f"{number} AS _patch")
-            for number, patch in enumerate(patches)
-        ]
-        rows = reduce(DataFrame.unionByName, numbered)
-        newest = rows.groupBy("_key").agg(F.expr("max(_patch) AS _patch"))
-        return skew_join(rows, newest, ["_key", "_patch"], "left_semi").drop("_key", "_patch")
+        return self.store.load(table, self.folders(table))
 
 
 class Transaction(Snapshot):
@@ -148,29 +115,35 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        folder = self._write(table, rows)
-        self.tables[table.name] = {"parts": [folder], "patches": []}
-        return self.store.load(table, [folder])
+        folder, count = self._write(table, rows)
+        self.set_folders(table, [folder])
+        return self.store.load(table, [folder] if count else [])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows``. If the table has a key, they must bring new values of it."""
-        written = self._add(table, rows, replacing=False)
-        parts = self.tables[table.name]["parts"]
-        if len(parts) > MAX_PARTS:
-            parts[1:] = [self._write(table, self.store.load(table, parts[1:]))]
-        return written
+        folder, count = self._write(table, rows)
+        added = [folder] if count else []
+        self.set_folders(table, self.folders(table) + added)
+        return self.store.load(table, added)
+
+    def upsert(self, table: Table, rows: DataFrame, replacing: Column | None = None) -> DataFrame:
+        """Add ``rows``, and rewrite the earlier ones without those that have the same key.
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` in place of all earlier rows that have the same key."""
-        written = self._add(table, rows, replacing=True)
-        if len(self.tables[table.name]["patches"]) > MAX_PATCHES:
-            self._merge_patches(table)
+        ``replacing`` may tell which rows can have a known key. If none does, nothing is rewritten.
+        """
+        earlier = self.folders(table)
+        written = self.append(table, rows)
+        added = self.folders(table)[len(earlier) :]
+        if earlier and added and (replacing is None or not written.where(replacing).isEmpty()):
+            key = f"struct({', '.join(table.key)}) AS _key"
+            old, keys = self.store.load(table, earlier), written.selectExpr(key).distinct()
+            self.replace(table, skew_join(old.selectExpr("*", key), keys, "_key", "left_anti"))
+            self.set_folders(table, self.folders(table) + added)
         return written
 
-    def attach(self, table: Table, folder: str, replacing: bool = False) -> None:
-        """Append or, if ``replacing``, upsert files where they lie. They must not change again."""
-        folders = self.tables.setdefault(table.name, _no_folders())
-        folders["patches" if replacing and folders["parts"] else "parts"].append(folder)
+    def set_folders(self, table: Table, folders: Sequence[str]) -> None:
+        """Make the table consist of folders that are written already. They must not change again."""
+        self.tables[table.name] = list(folders)
 
     def new_folder(self, table: Table) -> str:
         """An unused folder name, relative to the store."""
@@ -184,58 +157,22 @@ class Transaction(Snapshot):
         """Show all changes at once, and return the state they make. No changes, no new commit.
 
         Raises:
-            CommitConflict: Meanwhile another job has changed something that this one used.
+            CommitConflict: Another job has committed since this one began.
         """
-        tables = _differences(self.tables, self.base.tables)
-        marks = _differences(self.marks, self.base.marks)
-        if not tables and not marks:
+        if (self.tables, self.marks) == (self.base.tables, self.base.marks):
             return self.base
-        used = self.tables_read | self.base.tables_read | set(tables)
-        head = self.base
-        while True:
-            state = {"tables": head.tables | tables, "marks": head.marks | marks}
-            record = json.dumps(state, indent=1, sort_keys=True)
-            if self.store.folder.create_text(_commit_file(head.number + 1), record):
-                log.info("Commit %d of %s: %s", head.number + 1, self.store.folder.root, [*tables])
-                return Snapshot(self.store, head.number + 1, **state)
-            head = self.store.snapshot()
-            clashes = used & set(_differences(head.tables, self.base.tables))
-            clashes |= set(marks) & set(_differences(head.marks, self.base.marks))
-            if clashes or head.number == self.base.number:
-                raise CommitConflict(f"Could not commit; changed by others: {sorted(clashes)}")
-
-    def _add(self, table: Table, rows: DataFrame, replacing: bool) -> DataFrame:
-        self.tables.setdefault(table.name, _no_folders())
-        folder = self._write(table, rows)
-        written = self.store.load(table, [folder])
-        if written.isEmpty():
-            return self.store.load(table, [])
-        self.attach(table, folder, replacing)
-        return written
-
-    def _merge_patches(self, table: Table) -> None:
-        """Make one patch of all. The table is only rewritten once a good part of it is patched."""
-        parts, patches = (self.tables[table.name][role] for role in ("parts", "patches"))
-        stored, patched = (self.store.load(table, folders).count() for folders in (parts, patches))
-        if patched > REWRITE_SHARE * stored:
-            self.replace(table, self.read(table))
-        else:
-            patches[:] = [self._write(table, self._newest_patch_rows(table, patches))]
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        """Write the table's columns of ``rows`` to a new folder, and return its name."""
+        state = {"tables": self.tables, "marks": self.marks}
+        record = json.dumps(state, indent=1, sort_keys=True)
+        if not self.store.folder.create_text(_commit_file(self.number), record):
+            raise CommitConflict(f"Another job has made commit {self.number} first.")
+        log.info("Commit %d of %s", self.number, self.store.folder.root)
+        return Snapshot(self.store, self.number, **deepcopy(state))
+
+    def _write(self, table: Table, rows: DataFrame) -> tuple[str, int]:
+        """Write the table's columns of ``rows`` to a new folder; return its name and row count."""
         folder = self.new_folder(table)
-        writer = rows.to(table.schema).write.options(ignoreNullFields=False, **NO_SUCCESS_MARKER)
-        writer.save(self.store.folder.resolve(folder), self.store.file_format)
-        return folder
-
-
-def _differences(new: dict, old: dict) -> dict:
-    return {name: value for name, value in new.items() if value != old.get(name)}
-
-
-def _no_folders() -> dict:
-    return {"parts": [], "patches": []}
+        path = self.store.folder.resolve(folder)
+        return folder, write_counted(rows.to(table.schema), path, self.store.file_format)
 
 
 def _commit_file(number: int) -> str:

@@ -7,9 +7,11 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark.filesystem import hadoop_files, hadoop_path
 
@@ -31,8 +33,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmark-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='shelfmark-')}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -72,6 +78,21 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows, without a job to count them."""
+    folder = scratch_folder(rows.sparkSession, "step")
+    count = write_counted(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), count
+
+
+def write_counted(rows: DataFrame, folder: str, file_format: str = "parquet") -> int:
+    """Write ``rows`` to a new folder and return how many there were."""
+    written = Observation()
+    writer = rows.observe(written, F.count("*").alias("rows")).write
+    writer.options(ignoreNullFields=False, **NO_SUCCESS_MARKER).save(folder, file_format)
+    return written.get["rows"]
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit the Spark jobs of independent steps together, and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:

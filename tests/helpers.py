@@ -112,3 +112,14 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan that adaptive execution ended up running."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def files_read(result: DataFrame, column: str) -> int:
+    """How many files the scans that read ``column`` are left with, once Spark has pruned them."""
+    leaves = result._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(n) for n in range(leaves.size()))
+    return sum(
+        scan.selectedPartitions().totalNumberOfFiles()
+        for scan in scans
+        if column in scan.schema().fieldNames()
+    )

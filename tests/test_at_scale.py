@@ -14,11 +14,12 @@ from tests.test_queries import QUERIES, SQL
 
 @pytest.fixture(autouse=True)
 def as_if_large(configure, many_partitions, monkeypatch):
-    """Nothing is small enough to broadcast, and every group is a large one."""
+    """Nothing is small enough to broadcast, and every group and key is a large one."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", 1)
     monkeypatch.setattr(fingerprints, "MAX_LIST_BYTES", 200)
-    monkeypatch.setattr(joins, "FILTER_WORDS", 2)
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", -1)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
     monkeypatch.setattr(wildcards, "FEW_PATTERNS", 1)
     monkeypatch.setattr(grants, "PUBLIC_BATCH", 1)
 
@@ -54,7 +55,8 @@ def folder(tmp_path_factory) -> str:
         "version_status",
     ],
 )
-def test_results_stay_the_same(spark, folder, name):
+def test_results_stay_the_same(spark, folder, name, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 20)
     assert_same_table(QUERIES[name](spark, folder).toArrow(), run_sql(folder, SQL[name]))
 
 
@@ -99,6 +101,36 @@ def test_bodies_are_read_once_and_hashed_only_if_needed(spark, folder, name, has
     assert plan.count("sha2(substring(body") == hashings
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["access_file_validity", "allowed_emails", "fetch_plan", "meta_entries", "version_meta_file"],
+)
+def test_bodies_are_picked_by_path_before_any_work_and_never_shuffled(spark, folder, name):
+    result = QUERIES[name](spark, folder)
+    plan = final_plan(result).splitlines()
+    (scan,) = [n for n, line in enumerate(plan) if re.search(r"FileScan parquet \[[^]]*body#", line)]
+    join = max(n for n in range(scan) if "Join" in plan[n])
+    assert "BroadcastHashJoin [stored_path" in plan[join]
+    assert not any("body#" in line or "Exchange" in line for line in plan[join + 1 : scan])
+    details = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    assert not re.search(r"Exchange\nInput .*body#", details)
+
+
+@pytest.mark.parametrize(
+    "name, key",
+    [
+        ("files_by_hashes", "content_hash"),
+        ("loaded_files", "file_id"),
+        ("portal_access_audit", "email"),
+        ("loaded_files", "study_version_id"),
+        ("version_contents", "study_id"),
+    ],
+)
+def test_hot_keys_are_salted_without_adaptive_execution(spark, folder, configure, name, key):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    assert re.search(rf"hashpartitioning\({key}#\w+, _salt#", final_plan(QUERIES[name](spark, folder)))
+
+
 def test_the_newest_poll_is_picked_in_the_scan(spark, folder, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(QUERIES["duplicate_content"](spark, folder))

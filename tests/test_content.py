@@ -5,12 +5,12 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from shelfmark.distributed import joins
 from shelfmark.errors import DamagedContent
 from shelfmark.operators import content, lookups
 from shelfmark.operators.bodies import block_digests, body_facts, numbered_block_digests
 from shelfmark.operators.integrity import column_values
 from shelfmark.operators.studies import studies_of_orgs
-from shelfmark.plans import download as download_module
 from shelfmark.plans.download import download_to_table
 from shelfmark.plans.maintenance import drop_unused_files
 from shelfmark.schemas import ACCESS_LOG, BODIES, FILES, LISTING, REJECTED_BODIES, STUDIES, VERSIONS
@@ -22,16 +22,17 @@ from tests.helpers import block_hash, body_rows, fill, frame, home, meta, poll_r
 class Mirror:
     """A share that remembers what it was asked for, and can be told to break down."""
 
-    def __init__(self, spark, bodies, fails_on_call: int | None = None):
+    def __init__(self, spark, bodies, fails_at_wave: int | None = None):
         self.answer = mirror_share(frame(spark, BODIES, bodies), "/importer/files")
-        self.fails_on_call = fails_on_call
+        self.fails_at_wave = fails_at_wave
         self.calls = []
 
     def __call__(self, requests):
-        if len(self.calls) == self.fails_on_call:
-            raise ConnectionError
         self.calls.append({digest for (digest,) in rows(requests, "content_hash")})
-        return self.answer(requests)
+        for number, wave in enumerate(self.answer(requests)):
+            if number == self.fails_at_wave:
+                raise ConnectionError
+            yield wave
 
 
 def wanted(spark, *bodies: bytes):
@@ -49,7 +50,7 @@ def test_only_sound_bodies_are_stored_and_never_fetched_twice(spark, site):
 
     stored = site.content()
     assert rows(stored.bodies) == sorted(body_rows(good))
-    assert rows(stored.facts) == rows(body_facts(stored.bodies))
+    assert rows(stored.recorded.drop("modified_micros")) == rows(body_facts(stored.bodies))
     assert set(rows(site.state.read(REJECTED_BODIES), "body")) == {(b"cut",)}
     assert share.calls[1] == {block_hash(b"cut short"), block_hash(b"absent")}
 
@@ -71,13 +72,14 @@ def test_a_damaged_body_is_replaced(spark, site):
 
 
 def test_a_long_download_resumes_after_its_last_commit(spark, site, monkeypatch):
-    monkeypatch.setattr(download_module, "FILES_PER_COMMIT", 10)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
     bodies = [bytes([number]) for number in range(25)]
     broken, mended = Mirror(spark, body_rows(bodies), 2), Mirror(spark, body_rows(bodies))
     with pytest.raises(ConnectionError):
         download_to_table(site, wanted(spark, *bodies), broken)
+    committed = site.state.read(BODIES).count()
     download_to_table(site, wanted(spark, *bodies), mended)
-    assert sum(map(len, broken.calls + mended.calls)) == len(bodies)
+    assert 0 < committed == len(bodies) - len(mended.calls[0])
     assert rows(site.state.read(BODIES)) == sorted(body_rows(bodies))
 
 
@@ -114,7 +116,6 @@ def test_file_lookups_answer_repeats_and_misses(spark):
     found = [("a", 1, "first")] * 2
     assert rows(lookups.with_file_by_hash(asked, files, "inner")) == found
     assert rows(lookups.with_file_by_hash(asked, files)) == [(None,) * 3, *found, ("z", None, None)]
-    assert rows(content.without_hashes(files, asked), "id") == [(3,)]
     assert rows(column_values(files, "content_hash")) == [("a",), ("b",)]
 
 

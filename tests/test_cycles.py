@@ -1,5 +1,6 @@
 """The cycles and the command line, from a folder tree to grants. People and tools are made up."""
 
+import json
 from dataclasses import replace
 from pathlib import Path
 
@@ -69,6 +70,12 @@ def test_a_broken_upload_falls_back_to_the_version_that_worked(site, tmp_path, c
     overview = site.dashboards.read(schemas.TOP_LEVEL)
     assert rows(overview, "current_version_loaded", "previous_version_loaded") == [(0, 1)]
 
+    published = tmp_path / "site/dashboards"
+    (part,) = json.loads((published / "current.json").read_text())["top_level"]
+    assert json.loads((published / part).read_text())["previous_version_loaded"] == 1
+    pages = sorted(str(page.relative_to(published)) for page in published.glob("[iv]*/*"))
+    assert pages == ["import/1.txt", "import/2.txt", "validation/1.html", "validation/2.html"]
+
     assert main(["export", str(config), str(tmp_path / "www")]) == 0
     assert (tmp_path / "www/validation/2.html").read_text() == "broken"
     assert "\ngood\n" in (tmp_path / "www/import/1.txt").read_text()
@@ -121,6 +128,12 @@ def test_maintenance_of_a_site_that_was_taken_over(site, taken_over, tmp_path, c
     assert main(["check", config]) == 1
     assert "foreign_key" in capsys.readouterr().out
 
+    overview = str(tmp_path / "overview")
+    assert main(["sql", config, "SELECT * FROM top_level_dashboard", "--output", overview]) == 0
+    assert rows(site.spark.read.parquet(overview)) == rows(run_sql(folder, TOP_LEVEL_DASHBOARD_SQL))
+
+    assert main(["revoke", config, "--org", "no such organisation"]) == 0
+    assert rows(site.state.read(schemas.GRANTS)) == rows(run_sql(folder, "FROM portal_authorities"))
     assert main(["repair", config]) == main(["revoke", config]) == 0
     state = site.state.snapshot()
     newest_loaded = rows(run_sql(folder, ACTIVE_VERSION_SQL), "study_version_id")
@@ -129,10 +142,10 @@ def test_maintenance_of_a_site_that_was_taken_over(site, taken_over, tmp_path, c
     left = run_sql(folder, f"FROM portal_authorities WHERE authority NOT IN ({revoked})")
     assert rows(state.grants) == rows(left)
 
-    before = str(tmp_path / "before the repair")
-    statement = "SELECT * FROM top_level_dashboard"
-    assert main(["sql", config, statement, "--commit", "1", "--output", before]) == 0
-    assert rows(site.spark.read.parquet(before)) == rows(run_sql(folder, TOP_LEVEL_DASHBOARD_SQL))
+    assert main(["compact", config]) == 0
+    compacted = site.state.snapshot()
+    assert len(compacted.folders(schemas.VERSIONS)) == 1 < len(state.folders(schemas.VERSIONS))
+    assert rows(compacted.versions) == rows(state.versions)
 
 
 @pytest.mark.parametrize(
@@ -157,7 +170,7 @@ def test_grants_go_on_when_validation_and_sync_are_abandoned(spark, site, table_
     site.settings = replace(site.settings, strict=True, sync_users=False)
     site.tools = StudyTools(["/no/such/validator"], [], [])
 
-    report = cycles.hourly(site, TableFeed(tables, site.settings))
+    report = cycles.hourly(site, TableFeed(site, tables.folder))
 
     assert [name for name, _ in report.abandoned] == ["validation", "catalogue sync"]
     with pytest.raises(RunAbandoned):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfmark.distributed import digests, groups, joins, ordering, wildcards
 from shelfmark.distributed.components import connected_components
 from shelfmark.operators import fingerprints
-from tests.helpers import final_plan, frame, rows
+from tests.helpers import files_read, final_plan, frame, rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -110,24 +110,21 @@ def test_fingerprints_match_a_loop(spark, skewed, monkeypatch, limit):
     assert rows(fingerprints.study_fingerprints(entries)) == expected
 
 
-def test_a_hot_key_is_split_even_between_two_aggregates(spark, configure):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_spread_over_tasks_in_any_session(spark, configure, monkeypatch, how):
     configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.enabled": "false"}
     )
-    facts = spark.range(0, 40_000, 1, 8).selectExpr("id", "if(id % 4 = 0, id % 997, 0) AS key")
-    newest = facts.groupBy("key").agg(F.max("id").alias("newest"))
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 200)
+    facts = spark.range(0, 9000, 1, 8).selectExpr("id", "int(if(id % 3 = 0, id % 997, id % 3)) AS key")
+    known = spark.range(2, 500).selectExpr("id AS key", "-id AS value")
 
-    def behind(joined):
-        return joined.groupBy("key").agg(F.expr("count_if(id < newest)"))
-
-    plain, split = behind(facts.join(newest, "key")), behind(joins.skew_join(facts, newest, "key"))
-    assert "skew=true" in final_plan(split)
-    assert "skew=true" not in final_plan(plain)
-    assert rows(split) == rows(plain)
+    split = joins.skew_join(facts, known, "key", how)
+    assert rows(split) == rows(facts.join(known, "key", how))
+    placed = rows(split.select("key", F.spark_partition_id()))
+    hot_rows = Counter(task for key, task in placed if key in (1, 2))
+    assert max(hot_rows.values()) < hot_rows.total() / 2
 
 
 def test_skew_join_matches_ints_with_bigints(spark):
@@ -137,21 +134,29 @@ def test_skew_join_matches_ints_with_bigints(spark):
     assert rows(joins.skew_join(asked, known, "id", "left")) == expected
 
 
-@pytest.mark.parametrize("words", [1, 1 << 21], ids=["saturated", "roomy"])
-def test_filtered_joins_are_exact_however_full_the_filter(spark, monkeypatch, words):
-    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+@pytest.mark.parametrize("limit", [100, 1000], ids=["too many keys", "few keys"])
+def test_filtered_joins_are_exact_however_many_keys(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     wide = spark.range(5000).selectExpr("string(id) AS key", "id AS payload")
     wanted = spark.range(0, 6000, 20).selectExpr("string(id) AS key")
     for how in ("inner", "left", "left_anti"):
         assert rows(joins.look_up(wanted, wide, "key", how)) == rows(wanted.join(wide, "key", how))
-    assert rows(joins.pick_wide(wide, wanted, "key")) == rows(wide.join(wanted, "key"))
-    assert (joins.prefilter(wide, wanted, "key").count() < 260) == (words > 1)
+    picked = joins.pick_wide(wide, wanted, "key", lambda found: found)
+    assert rows(picked) == rows(wide.join(wanted, "key"))
+    assert joins.prefilter(wide, wanted, "key").count() == (250 if limit > 300 else 5000)
+
 
+def test_waves_read_each_file_once_and_shuffle_none(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 100)
+    table = spark.range(0, 3000, 1, 6).selectExpr("string(id) AS key", "repeat('x', 50) AS payload")
+    table.write.parquet(str(tmp_path / "wide table"))
+    wide, wanted = spark.read.parquet(str(tmp_path / "wide table")), table.where("key LIKE '%7'")
 
-def test_picked_rows_are_not_shuffled(spark):
-    wide = spark.range(5000).selectExpr("string(id) AS key", "repeat('x', int(id)) AS payload")
-    plan = final_plan(joins.pick_wide(wide, wide.where("key LIKE '%7'").select("key"), "key"))
-    assert "BroadcastHashJoin" in plan and "hashpartitioning(key" not in plan
+    waves = list(joins.in_waves(wide, wanted.select("key"), "key"))
+    assert sorted(row for wave in waves for row in rows(wave)) == rows(wanted)
+    assert [files_read(wave, "payload") for wave in waves] == [2, 2, 2]
+    assert not any("hashpartitioning" in final_plan(wave) for wave in waves)
 
 
 @pytest.mark.parametrize("keys", [(), ("key",)])

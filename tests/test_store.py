@@ -1,14 +1,16 @@
 """The table store, and scratch space."""
 
+import os
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark.errors import CommitConflict
+from shelfmark.filesystem import Folder
 from shelfmark.schemas import LONG, TEXT, Table
-from shelfmark.sources import store as store_module
 from shelfmark.sources.folders import mounted_path
 from shelfmark.sources.store import TableStore
 from shelfmark.workspace import in_parallel, materialize, scratch_scope, shared_folder
@@ -61,24 +63,17 @@ def test_an_upsert_replaces_all_rows_of_its_keys(store):
         with store.begin() as change:
             write(change, "upsert", LEFT, *batch)
     assert rows(store.read(LEFT)) == [(None, "j"), (1, "h"), (2, "c"), (3, "i")]
-    assert rows(store.snapshot(2).read(LEFT)) == [(None, "g"), (1, "e"), (1, "f"), (2, "c")]
 
 
-@pytest.mark.parametrize("size", [5, 500], ids=["rewritten", "patches merged"])
-def test_folders_are_merged_without_changing_rows(store, monkeypatch, size):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
-    expected = dict.fromkeys(range(size), "first")
+def test_an_upsert_of_new_keys_leaves_the_earlier_files_alone(store):
     with store.begin() as change:
-        write(change, "replace", LEFT, *expected.items())
-    for step in range(5):
-        added, changed = {1000 + step: "added"}, {step % 2: f"step {step}", 1000: f"step {step}"}
+        write(change, "append", LEFT, (1, "a"))
+    (first,) = change.folders(LEFT)
+    for key, stays in ((2, True), (1, False)):
         with store.begin() as change:
-            write(change, "append", LEFT, *added.items())
-            write(change, "upsert", LEFT, *changed.items())
-        expected |= added | changed
-        assert all(len(folders) <= 2 for folders in change.tables[LEFT.name].values())
-    assert rows(store.read(LEFT)) == sorted(expected.items())
+            change.upsert(LEFT, frame(change.spark, LEFT, [(key, "b")]), replacing=F.col("id") <= 1)
+        assert (first in change.folders(LEFT)) == stays
+    assert rows(store.read(LEFT)) == [(1, "b"), (2, "b")]
 
 
 def test_writing_no_rows_makes_no_commit(store):
@@ -88,28 +83,39 @@ def test_writing_no_rows_makes_no_commit(store):
     assert store.snapshot().number == 1
 
 
-def test_jobs_on_different_tables_both_commit(store):
+def test_a_job_fails_if_another_has_committed_meanwhile(store):
     slow = store.begin()
     write(slow, "append", LEFT, (1, "slow"))
-    with store.begin() as quick:
-        write(quick, "append", RIGHT, (2, "quick"))
-        quick.marks["seen"] = 5
-    slow.commit()
-    assert rows(store.read(LEFT)) + rows(store.read(RIGHT)) == [(1, "slow"), (2, "quick")]
-    assert store.snapshot().marks == {"seen": 5}
-
-
-@pytest.mark.parametrize("target", [LEFT, RIGHT], ids=["written", "only read"])
-def test_a_job_fails_if_a_table_it_used_has_changed(store, target):
-    slow = store.begin()
-    slow.replace(target, slow.read(LEFT))
     with store.begin() as quick:
         write(quick, "append", LEFT, (2, "quick"))
-    with pytest.raises(CommitConflict, match="left"):
+    with pytest.raises(CommitConflict):
         slow.commit()
     assert rows(store.read(LEFT)) == [(2, "quick")]
 
 
+def test_a_commit_of_another_process_at_the_last_moment_is_never_replaced(store, monkeypatch):
+    link = os.link
+
+    def link_just_too_late(draft, target) -> None:
+        Path(target).write_text('{"tables": {}, "marks": {"winner": "other"}}')
+        link(draft, target)
+
+    monkeypatch.setattr(os, "link", link_just_too_late)
+    with pytest.raises(CommitConflict), store.begin() as change:
+        change.marks["winner"] = "this"
+    assert store.snapshot().marks == {"winner": "other"}
+
+
+def test_small_files_on_a_file_system_that_only_hadoop_reaches(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.small-files.link./data"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    folder = Folder(spark, "viewfs://small-files/data/site")
+    assert [folder.create_text("name", text) for text in ("first", "second")] == [True, False]
+    assert folder.read_text("name") == "first"
+    folder.replace_text("name", "third")
+    assert folder.read_text("name") == (tmp_path / "site/name").read_text() == "third"
+
+
 def test_a_copied_store_opens_at_its_last_commit(spark, store, tmp_path):
     with store.begin() as change:
         write(change, "append", LEFT, (1, "a"))
