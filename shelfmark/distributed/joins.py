@@ -73,7 +73,7 @@ def look_up(
 def pick_wide(
     wide: DataFrame, wanted: DataFrame, on: str, condense: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """``condense`` of the inner join of ``wide`` and ``wanted``, done in the tasks that read ``wide``.
+    """``condense`` of the inner join with ``wanted``, done in the tasks that read ``wide``.
 
     ``condense`` must treat rows one by one. It sees only those that match.
     """

@@ -71,7 +71,7 @@ def study_changes(
 def studies_of_orgs(
     studies: DataFrame, org_names: DataFrame | None = None, available: bool | None = None
 ) -> DataFrame:
-    """The studies of the given organisations, or of all; with ``available``, only those so marked."""
+    """The studies of the given organisations or of all; with ``available``, those so marked."""
     if available is not None:
         studies = studies.where(F.col("available") == available)
     if org_names is None:

@@ -67,7 +67,7 @@ def sync_catalog(site: Site, poll: Poll, content: Content, publish: bool = True)
 def plan_fetches(
     entries: DataFrame, files: DataFrame, content: Content, download_dir: str
 ) -> DataFrame:
-    """The fetch plan for a poll's file entries. Only bodies where a listed hash may lie are read."""
+    """The fetch plan for a poll's file entries. It reads only where a listed hash may lie."""
     places = possible_places(entries, files, download_dir)
     facts = content.facts_of(places, "actual_hash", "is_valid_access")
     return fetch_plan(entries, files, facts, download_dir)
@@ -127,8 +127,9 @@ class CatalogDraft:
 
     def plan_downloads(self, content: Content) -> DataFrame:
         """Write and return the fetch plan."""
-        entries, files, download_dir = self.poll.files, self.before.files, self.settings.download_dir
-        return self.candidate.replace(FETCH_PLAN, plan_fetches(entries, files, content, download_dir))
+        download_dir = self.settings.download_dir
+        plan = plan_fetches(self.poll.files, self.before.files, content, download_dir)
+        return self.candidate.replace(FETCH_PLAN, plan)
 
     def merge_files(self, plan: DataFrame) -> None:
         """Catalogue new content, and point repaired content to its new place."""

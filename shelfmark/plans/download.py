@@ -34,11 +34,11 @@ _STATUS = """CASE WHEN actual_hash = content_hash THEN 'stored'
 def download_to_files(
     site: Site, hashes: DataFrame, share_root: str, distrusted: DataFrame | None = None
 ) -> DataFrame:
-    """See that each (``content_hash``, ``remote_path``) has a sound body, copying from a folder tree.
+    """See that each (``content_hash``, ``remote_path``) has a sound body, copied from a folder.
 
     Every stored file is looked at. It is hashed again if its size or time has changed, or if its
-    ``content_hash`` is ``distrusted``, and replaced if it is damaged or gone. Returns each hash with
-    its ``size_bytes`` and a ``status`` of ``stored``, ``rejected`` or ``unreachable``.
+    ``content_hash`` is ``distrusted``, and replaced if it is damaged or gone. Returns each hash
+    with its ``size_bytes`` and a ``status`` of ``stored``, ``rejected`` or ``unreachable``.
     """
     wanted = _compare_with_store(site, hashes)
     doubts = hashes.limit(0) if distrusted is None else distrusted
@@ -111,7 +111,8 @@ def _pack(site: Site, answers: DataFrame) -> DataFrame:
         folder = change.new_folder(BODIES)
         writer = checked.write.options(**BODY_WRITE_OPTIONS)
         writer.partitionBy("status").parquet(root.resolve(folder))
-        for table, status in {BODIES: "stored", BODY_FACTS: "stored", REJECTED_BODIES: "rejected"}.items():
+        statuses = {BODIES: "stored", BODY_FACTS: "stored", REJECTED_BODIES: "rejected"}
+        for table, status in statuses.items():
             if root.exists(part := f"{folder}/status={status}"):
                 change.set_folders(table, [*change.folders(table), part])
     return site.spark.read.schema(checked.schema).parquet(root.resolve(folder))
@@ -125,7 +126,8 @@ def _report(wanted: DataFrame, answers: list[DataFrame]) -> DataFrame:
         "false AS answered",
     )
     for some in answers:
-        outcomes = outcomes.union(some.selectExpr("content_hash", "struct(status, size_bytes)", "true"))
+        answered = some.selectExpr("content_hash", "struct(status, size_bytes)", "true")
+        outcomes = outcomes.union(answered)
     latest = outcomes.groupBy("content_hash").agg(
         F.expr("max_by(outcome.status, answered) AS status"),
         F.expr("max_by(outcome.size_bytes, answered) AS size_bytes"),

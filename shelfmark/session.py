@@ -15,8 +15,9 @@ AT_START = {
 # These give way to whatever ``spark-submit`` or the cluster has set.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # The jobs salt hot keys themselves. Adaptive execution evens out the rest; it goes by compressed
-    # size, and the rows of one key compress well, so it has to step in earlier than usual.
+    # The jobs salt hot keys themselves. Adaptive execution evens out the rest; it goes by
+    # compressed size, and the rows of one key compress well, so it has to step in earlier than
+    # usual.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

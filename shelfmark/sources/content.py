@@ -20,14 +20,14 @@ class Content(ABC):
 
     @abstractmethod
     def facts_of(self, wanted: DataFrame, *names: str) -> DataFrame:
-        """``stored_path`` and the named facts of the bodies at the wanted paths, and maybe others."""
+        """``stored_path`` and the named facts of the bodies at the wanted paths, and maybe more."""
 
     @abstractmethod
     def access_lists(self, wanted: DataFrame) -> DataFrame:
         """The ``emails`` in each wanted (``file_id``, ``stored_path``) that is readable text.
 
-        A long file may take several rows. A store that can tell that it has lost a file, or holds it
-        damaged, gives a row with null emails instead.
+        A long file may take several rows. A store that can tell that it has lost a file, or holds
+        it damaged, gives a row with null emails instead.
         """
 
     @abstractmethod

@@ -37,10 +37,10 @@ class FileStore(Content):
     def fetch(self, requests: DataFrame, share_root: str) -> DataFrame:
         """See that each ``content_hash`` is stored, and return the facts of those that were read.
 
-        A file that still has the request's ``size_bytes`` and ``modified_micros`` is left unread and
-        gives no row. Any other is hashed, and unless it is sound a copy is taken from the request's
-        ``remote_path``. A copy only gets its name once its hash is right. If there is nothing to
-        copy, the row has no ``actual_hash``. Materialize the result.
+        A file that still has the request's ``size_bytes`` and ``modified_micros`` is left unread
+        and gives no row. Any other is hashed, and unless it is sound a copy is taken from the
+        request's ``remote_path``. A copy only gets its name once its hash is right. If there is
+        nothing to copy, the row has no ``actual_hash``. Materialize the result.
         """
         (files, base), (share, share_base) = open_root(self.root), open_root(share_root)
         files.create_dir(f"{base}/{QUARANTINE}")
@@ -49,7 +49,8 @@ class FileStore(Content):
             name = row["content_hash"]
             target, aside = inside(base, name), f"{base}/{QUARANTINE}/{name}-{uuid.uuid4().hex}"
             if (info := files.get_file_info(target)).is_file:
-                if (info.size, modified_micros(info)) == (row["size_bytes"], row["modified_micros"]):
+                recorded = row["size_bytes"], row["modified_micros"]
+                if (info.size, modified_micros(info)) == recorded:
                     return []
                 with files.open_input_file(target) as stored:
                     found = digest(stored)

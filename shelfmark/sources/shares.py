@@ -1,8 +1,8 @@
 """Where a packed content store gets its bodies from.
 
 A share is a function from requests to answers, which it gives in waves of a size that suits it. A
-request has a ``content_hash`` and a ``remote_path``, its answer that ``content_hash`` and a ``body``.
-An unreachable file gets none.
+request has a ``content_hash`` and a ``remote_path``, its answer that ``content_hash`` and a
+``body``. An unreachable file gets none.
 """
 
 from collections.abc import Callable, Iterator

@@ -142,7 +142,7 @@ class Transaction(Snapshot):
         return written
 
     def set_folders(self, table: Table, folders: Sequence[str]) -> None:
-        """Make the table consist of folders that are written already. They must not change again."""
+        """Make the table consist of folders that are written already and will never change."""
         self.tables[table.name] = list(folders)
 
     def new_folder(self, table: Table) -> str:

@@ -21,7 +21,7 @@ _NOT_IN_EMAIL = re.compile(rb"[^\w.+@\s\x80-\xff-]")
 
 @dataclass(frozen=True)
 class Digest:
-    """What one pass over a file tells. Only a ``notable`` text can be an access list or metadata."""
+    """What a pass over a file tells. Only a ``notable`` text can be an access list or metadata."""
 
     size_bytes: int
     actual_hash: str

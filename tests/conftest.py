@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -72,3 +73,21 @@ def configure(spark):
 def many_partitions(configure):
     """Keep tiny inputs spread over all shuffle partitions, as large ones would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def losing_executors(spark):
+    """Every second for a while, forget all shuffle output, as Spark does for a lost executor."""
+    services, finished = spark._jsc.sc().env(), threading.Event()
+    host = services.blockManager().blockManagerId().host()
+
+    def lose() -> None:
+        for _ in range(12):
+            if not finished.wait(1):
+                services.mapOutputTracker().removeOutputsOnHost(host)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

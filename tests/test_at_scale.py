@@ -1,7 +1,6 @@
 """The paths and plans that only large tables take, forced on small ones."""
 
 import re
-import threading
 
 import pytest
 
@@ -60,24 +59,6 @@ def test_results_stay_the_same(spark, folder, name, monkeypatch):
     assert_same_table(QUERIES[name](spark, folder).toArrow(), run_sql(folder, SQL[name]))
 
 
-@pytest.fixture
-def losing_executors(spark):
-    """Every second for a while, forget all shuffle output, as Spark does for a lost executor."""
-    services, finished = spark._jsc.sc().env(), threading.Event()
-    host = services.blockManager().blockManagerId().host()
-
-    def lose() -> None:
-        for _ in range(12):
-            if not finished.wait(1):
-                services.mapOutputTracker().removeOutputsOnHost(host)
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.usefixtures("losing_executors")
 @pytest.mark.parametrize("name", ["catalog_sync", "files_by_hashes", "version_hash_audit"])
 def test_results_survive_lost_executors(spark, folder, name):
@@ -108,7 +89,8 @@ def test_bodies_are_read_once_and_hashed_only_if_needed(spark, folder, name, has
 def test_bodies_are_picked_by_path_before_any_work_and_never_shuffled(spark, folder, name):
     result = QUERIES[name](spark, folder)
     plan = final_plan(result).splitlines()
-    (scan,) = [n for n, line in enumerate(plan) if re.search(r"FileScan parquet \[[^]]*body#", line)]
+    reads_bodies = re.compile(r"FileScan parquet \[[^]]*body#")
+    (scan,) = [n for n, line in enumerate(plan) if reads_bodies.search(line)]
     join = max(n for n in range(scan) if "Join" in plan[n])
     assert "BroadcastHashJoin [stored_path" in plan[join]
     assert not any("body#" in line or "Exchange" in line for line in plan[join + 1 : scan])
@@ -128,7 +110,8 @@ def test_bodies_are_picked_by_path_before_any_work_and_never_shuffled(spark, fol
 )
 def test_hot_keys_are_salted_without_adaptive_execution(spark, folder, configure, name, key):
     configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
-    assert re.search(rf"hashpartitioning\({key}#\w+, _salt#", final_plan(QUERIES[name](spark, folder)))
+    plan = final_plan(QUERIES[name](spark, folder))
+    assert re.search(rf"hashpartitioning\({key}#\w+, _salt#", plan)
 
 
 def test_the_newest_poll_is_picked_in_the_scan(spark, folder, configure):

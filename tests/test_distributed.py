@@ -113,11 +113,15 @@ def test_fingerprints_match_a_loop(spark, skewed, monkeypatch, limit):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_spread_over_tasks_in_any_session(spark, configure, monkeypatch, how):
     configure(
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.enabled": "false"}
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.enabled": "false",
+        }
     )
     monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 200)
-    facts = spark.range(0, 9000, 1, 8).selectExpr("id", "int(if(id % 3 = 0, id % 997, id % 3)) AS key")
+    key = "int(if(id % 3 = 0, id % 997, id % 3)) AS key"
+    facts = spark.range(0, 9000, 1, 8).selectExpr("id", key)
     known = spark.range(2, 500).selectExpr("id AS key", "-id AS value")
 
     split = joins.skew_join(facts, known, "key", how)

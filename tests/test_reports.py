@@ -136,7 +136,7 @@ def test_duplicates_count_places_and_not_entries(report):
         ("/lab/s/x", "no size", None),
         ("/lab/s/y", "no size", None),
     ]
-    listing = [entry(n, 2, *place) for n, place in enumerate(places)] + [entry(99, 1, "/a/a/a", "h1")]
+    listing = [entry(99, 1, "/a/a/a", "h1"), *(entry(n, 2, *at) for n, at in enumerate(places))]
     assert report("duplicate_content", {LISTING: listing}) == [
         ("h1", 3, 2, "/lab/s/Z", 5, 10),
         ("no size", 2, 1, "/lab/s/x", None, None),
@@ -147,7 +147,9 @@ def test_storage_counts_shared_files_for_both_holders_but_exclusive_for_neither(
     tables = stored(b"x" * 100, b"x" * 10, None) | {
         STUDIES: [study(1), study(2, "Lab")],
         VERSIONS: [version(1, 1), version(2, 2), version(3, 99)],
-        VERSION_FILES: holding(v1={"a": 1, "b": 2, "c": 2, "d": 3, "e": 9}, v2={"a": 1}, v3={"b": 2}),
+        VERSION_FILES: holding(
+            v1={"a": 1, "b": 2, "c": 2, "d": 3, "e": 9}, v2={"a": 1}, v3={"b": 2}
+        ),
     }
     assert report("storage_by_org", tables) == [
         ("Lab", 1, 100, 1, 100, 0),
@@ -174,7 +176,8 @@ def test_a_stray_body_gets_the_first_status_that_applies(report):
 
 
 def test_access_changes_skip_unreadable_files_and_mind_case(report):
-    tables = stored(b"p@x.org\r\n p@x.org\n \nq@x.org", b"\xff", "P@x.org\nq@x.org\xa0".encode()) | {
+    texts = b"p@x.org\r\n p@x.org\n \nq@x.org", b"\xff", "P@x.org\nq@x.org\xa0".encode()
+    tables = stored(*texts) | {
         ACCESS_LOG: [(1, 7, 1), (2, 7, 2), (3, 7, 9), (4, 7, 3), (5, 7, 3)]
     }
     assert report("access_changes", tables) == [
@@ -225,7 +228,10 @@ def test_the_last_status_goes_by_id_even_if_it_is_null(report):
     tables = {
         STUDIES: [study(1)],
         VERSIONS: [version(1, 1), version(2, 1), version(3, 99)],
-        OUTCOMES: [imported(1, 1, 3, 50), imported(2, 2, 0), imported(3, 1, None, 20), imported(4, 3, 0)],
+        OUTCOMES: [
+            *(imported(1, 1, 3, 50), imported(2, 2, 0)),
+            *(imported(3, 1, None, 20), imported(4, 3, 0)),
+        ],
     }
     assert report("outcome_stats", tables) == [
         ("import", "org", "lab", None, None, 3, 2, 50, None),
@@ -254,7 +260,8 @@ def test_waits_may_be_negative_and_quantiles_are_real_waits(report):
     outcomes = [validated(n, n, 1, 100) for n in range(1, 6)] + [validated(6, 1, 0, 500)]
     outcomes += [imported(n, n, 3, time) for n, time in enumerate([90, 110, 130, 170], start=1)]
     outcomes += [imported(5, 4, 1, 101), imported(6, 5, 0), imported(7, 1, 0, 999)]
-    tables = {STUDIES: [study(1)], VERSIONS: [version(n, 1) for n in range(1, 6)], OUTCOMES: outcomes}
+    versions = [version(n, 1) for n in range(1, 6)]
+    tables = {STUDIES: [study(1)], VERSIONS: versions, OUTCOMES: outcomes}
     assert report("time_to_load", tables) == [("lab", 4, 25.0, 10, 70, 70)]
 
 
@@ -268,8 +275,9 @@ def test_a_streak_ends_with_a_success_or_not_at_all(report):
 
 
 def test_messages_keep_later_colons_and_lose_their_numbers(report):
-    first = "ERROR: a: line 12: bad \rERROR: b: line 3: bad \nERROR: no path\n error: a: b\nINFO: : "
-    outcomes = [validated(1, 1, 1, output=first), validated(2, 2, 1, output="ERROR: a: line 7: bad ")]
+    first = "ERROR: a: line 12: bad \rERROR: b: line 3: bad \nERROR: none\n error: a: b\nINFO: : "
+    second = "ERROR: a: line 7: bad "
+    outcomes = [validated(1, 1, 1, output=first), validated(2, 2, 1, output=second)]
     assert report("tool_messages", {OUTCOMES: [*outcomes, imported(1, 1, 0)]}) == [
         ("validation", "ERROR", "line #: bad ", 3, 2, 2),
         ("validation", "INFO", "", 1, 1, 1),
@@ -284,7 +292,10 @@ def test_only_studies_with_a_failed_newest_and_nothing_loaded_are_drilled_into(r
             *(version(3, 2, True), version(4, 2, False)),
             *(version(5, 3, False), version(6, 3)),
         ],
-        OUTCOMES: [validated(n, n, n) for n in range(1, 7)] + [imported(1, 2, 1), imported(2, 2, None)],
+        OUTCOMES: [
+            *(validated(n, n, n) for n in range(1, 7)),
+            *(imported(1, 2, 1), imported(2, 2, None)),
+        ],
     }
     assert report("study_drilldown", tables) == [
         (1, 1, "s1", 1, 1, None, None),
