@@ -38,7 +38,8 @@ def fit_trees(
 ) -> BoostedTrees:
     """Minimise the logistic loss, with one Newton step for each tree."""
     quantiles = np.linspace(0, 1, BINS)[:-1]
-    edges = np.array([np.quantile(np.unique(column), quantiles, method="lower") for column in rows.T])
+    distinct = map(np.unique, rows.T)
+    edges = np.array([np.quantile(values, quantiles, method="lower") for values in distinct])
     binned = [np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)]
     features, cuts = np.zeros((2, trees, depth), np.int64)
     leaves, log_odds = np.zeros((trees, 1 << depth)), np.zeros(len(rows))
@@ -48,8 +49,10 @@ def fit_trees(
         pull, weight = labels - predicted, predicted * (1 - predicted)
         leaf = np.zeros(len(rows), np.int64)
         for level in range(depth):
-            gains = [_gains(leaf * BINS + column, 1 << level, pull, weight, l2) for column in binned]
-            feature, cut = features[tree, level], cuts[tree, level] = divmod(np.argmax(gains), BINS - 1)
+            cells = (leaf * BINS + column for column in binned)
+            gains = [_gains(each, 1 << level, pull, weight, l2) for each in cells]
+            feature, cut = divmod(np.argmax(gains), BINS - 1)
+            features[tree, level], cuts[tree, level] = feature, cut
             leaf = 2 * leaf + (binned[feature] > cut)
         pulls, weights = (np.bincount(leaf, values, 1 << depth) for values in (pull, weight))
         leaves[tree] = learning_rate * pulls / (weights + l2)

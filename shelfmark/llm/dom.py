@@ -40,7 +40,7 @@ _MARKUP = re.compile(
 
 @dataclass(slots=True)
 class Node:
-    """A block element, or a run of text with its references decoded and its white space collapsed."""
+    """A block element, or a run of text with references decoded and white space collapsed."""
 
     tag: str
     parent: int
@@ -96,7 +96,8 @@ class _Page:
     def end_text(self) -> None:
         if self._text:
             if text := " ".join("".join(self._text).split()):
-                self.nodes.append(Node(TEXT, self._open[-1], "", text, min(self._link_chars, len(text))))
+                link_chars = min(self._link_chars, len(text))
+                self.nodes.append(Node(TEXT, self._open[-1], "", text, link_chars))
             self._text, self._link_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:

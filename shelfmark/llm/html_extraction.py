@@ -1,8 +1,8 @@
 """The main text of web pages, chosen by boosted trees over DOM nodes and decoded along the tree.
 
 The trees judge every node: a run of text by whether it is main text, an element by whether it holds
-any. Taken one by one, those verdicts can contradict each other, so the decoder picks the best set of
-nodes in which a node is kept only with its parent, and an element only with some text below it.
+any. Taken one by one, those verdicts can contradict each other, so the decoder picks the best set
+of nodes in which a node is kept only with its parent, and an element only with some text below it.
 """
 
 import numpy as np
@@ -31,7 +31,8 @@ def train_extractor(examples: DataFrame, max_examples: int = 2000) -> BoostedTre
 def fit_extractor(pages: list[str], blocks: list[list[str] | None]) -> BoostedTrees:
     """The numeric part of :func:`train_extractor`."""
     forest, wanted = Forest.of(pages), [set(each or ()) - {""} for each in blocks]
-    is_main = [node.text in wanted[page] for node, page in zip(forest.nodes, owners(forest.offsets))]
+    page_of = owners(forest.offsets)
+    is_main = [node.text in wanted[page] for node, page in zip(forest.nodes, page_of)]
     return fit_trees(node_features(forest), forest.subtree_sums(np.array(is_main)) > 0)
 
 

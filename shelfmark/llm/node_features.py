@@ -14,18 +14,19 @@ from shelfmark.llm.dom import TEXT, Node, parse
 TAG_ROLES = {
     "text": TEXT,
     "prose": "p blockquote pre figcaption dd dt",
-    "heading": "h1 h2 h3 h4 h5 h6",
+    "title": "h1",
+    "heading": "h2 h3 h4 h5 h6",
     "item": "ul ol li dl table tr td th",
     "main": "article main",
     "furniture": "nav aside header footer form menu dialog button select label",
 }
 # Words in class names, ids and roles that speak for and against main content.
 CONTENT_TOKENS = "article articlebody body content entry main post story text prose"
-CLUTTER_TOKENS = """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright discussion disqus foot footer gdpr
-    header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    recommended related replies reply responses search share side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget"""
+CLUTTER_TOKENS = """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright discussion disqus foot
+    footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pagination
+    popup promo recommended related replies reply responses search share side sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget"""
 
 _ROLE_OF = {tag: n for n, tags in enumerate(TAG_ROLES.values()) for tag in tags.split()}
 _CONTENT, _CLUTTER = frozenset(CONTENT_TOKENS.split()), frozenset(CLUTTER_TOKENS.split())
@@ -53,6 +54,20 @@ class Forest:
         by_depth = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
         return cls(nodes, offsets, parents, by_depth[1:])
 
+    def roots(self) -> np.ndarray:
+        """Each node's root."""
+        return self.offsets[owners(self.offsets)]
+
+    def child_sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum of each node's children's values."""
+        is_child = self.parents != np.arange(len(values))
+        return np.bincount(self.parents, values * is_child, len(values))
+
+    def page_maxima(self, values: np.ndarray) -> np.ndarray:
+        """Whether each value is positive and the highest of its page."""
+        highest = np.maximum.reduceat(values, self.offsets[:-1])[owners(self.offsets)]
+        return (values == highest) & (values > 0)
+
     def subtree_sums(self, values: np.ndarray) -> np.ndarray:
         """Each node's value plus those of its descendants."""
         sums = values.astype(float)
@@ -70,41 +85,54 @@ class Forest:
 
 def node_features(forest: Forest) -> np.ndarray:
     """A row per node: its subtree's density, its tag and attribute tokens, depth and siblings."""
-    nodes, parent = forest.nodes, forest.parents
-    root = forest.offsets[owners(forest.offsets)]
+    nodes, parent, root = forest.nodes, forest.parents, forest.roots()
+    place = np.arange(len(nodes))
     roles = np.array([_ROLE_OF.get(node.tag, -1) for node in nodes])
     role = {name: roles == n for n, name in enumerate(TAG_ROLES)}
     cues_of = {text: _attribute_cues(text) for text in {node.attributes for node in nodes}}
     content, clutter, hidden = np.array([cues_of[node.attributes] for node in nodes]).T
 
-    own = np.array([(len(node.text), node.link_chars, 1, node.tag == "h1") for node in nodes])
+    own = np.array([(len(node.text), node.link_chars, 1) for node in nodes])
     landmark = role["main"] | content & ~clutter
-    chars, link_chars, size, titles, landmarks = forest.subtree_sums(np.c_[own, landmark]).T
+    sums = forest.subtree_sums(np.c_[own, role["title"], landmark])
+    chars, link_chars, size, titles, landmarks = sums.T
     page_share, link_share = chars / (chars[root] + 1), link_chars / (chars + 1)
 
     # A class like "has-sidebar", or a form, around the whole page says nothing about what is in it.
-    is_wrapper = (titles > 0) & (landmarks > landmark) | (page_share > 0.97) & (landmarks > landmark)
+    is_wrapper = ((titles > 0) | (page_share > 0.97)) & (landmarks > landmark)
     is_clutter = (role["furniture"] | clutter) & ~is_wrapper
     marks = np.c_[np.ones(len(nodes)), role["main"], landmark, is_clutter, hidden]
     depth, in_main, in_landmark, in_clutter, in_hidden = forest.along_paths(marks, np.add).T
-    free_chars = forest.subtree_sums(own[:, 0] * (in_clutter + in_hidden == 0))
+    is_free = in_clutter + in_hidden == 0
+    free_text = (own[:, 0] - own[:, 1]) * is_free
+    free_chars, free_landmarks = forest.subtree_sums(np.c_[free_text, landmark & is_free]).T
     free_share = free_chars / (free_chars[root] + 1)
-    free_landmarks = forest.subtree_sums(landmark & (in_clutter == 0))
 
-    # A run of text is described by the element that holds it, and compared with that one's siblings.
-    block = np.where(role["text"], parent, np.arange(len(nodes)))
+    # A run of text is described by the element that holds it, and by that one's siblings.
+    children = forest.child_sums(np.ones(len(nodes)))
+    block = np.where(role["text"] & (children[parent] == 1), parent, place)
     above = parent[block]
-    siblings = np.bincount(parent, minlength=len(nodes))[above]
-    prose_siblings = np.bincount(parent, role["prose"], len(nodes))[above]
+    # Two guesses at the article: the element whose own blocks have the most text, and the one with
+    # the most text among those that have a title of their own.
+    guesses = forest.page_maxima(
+        np.c_[
+            np.bincount(above, free_text, len(nodes)),
+            free_chars * (forest.child_sums(role["title"]) > 0),
+        ]
+    )
+    below_guesses = forest.along_paths(guesses * depth[:, None], np.maximum)
     return np.column_stack(
         [
             *(role["text"], chars, chars / size, link_share, page_share, free_share),
             *(role[name][block] for name in TAG_ROLES if name != "text"),
             *(content[block], clutter[block], titles, free_landmarks, free_landmarks[root]),
             *(depth, in_main, in_landmark, in_clutter, in_hidden),
-            *(siblings, prose_siblings / siblings, chars[block] / (chars[above] + 1)),
-            *(link_share[above], free_share[above], titles[above], titles[parent[above]]),
-            (np.arange(len(nodes)) - root) / size[root],
+            *(children[above], (forest.child_sums(role["prose"]) / children.clip(1))[above]),
+            *(chars[block] / (chars[above] + 1), link_share[above], free_share[above]),
+            *(titles[above], titles[parent[above]], (place - root) / size[root]),
+            np.where(below_guesses > 0, depth[block, None] - below_guesses, -1),
+            forest.subtree_sums(guesses),
+            forest.subtree_sums(guesses * free_share[:, None])[root],
         ]
     ).astype(np.float32)
 

@@ -27,7 +27,7 @@ PARTS = {
 WRAPPERS = ["", "", "wrap", "page", "row", "layout has-sidebar"]
 
 
-def starter_pages(spark: SparkSession, rows: int = 500, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, rows: int = 1000, seed: int = 0) -> DataFrame:
     """Pages as ``html``, with the ``blocks`` of their main text."""
     chance = random.Random(seed)
     return spark.createDataFrame(pa.Table.from_pylist([example(chance) for _ in range(rows)]))
@@ -41,26 +41,37 @@ def example(chance: random.Random) -> dict:
 class _Writer:
     def __init__(self, chance: random.Random):
         self.chance, self.blocks = chance, []
-        self.style = chance.choice(["semantic", "semantic", "named", "named", "bare"])
+        self.style = chance.choice(["semantic", "named", "bare"])
+        # How many of the parts have a class name of the site's own, so that only structure tells.
+        self.own_names = chance.choice([0, 0, 0.2, 0.7])
 
     def write(self) -> str:
         before = self.some(self.header, self.menu, self.notice, self.advert)
-        middle = self.some(self.sidebar, self.advert, odds=0.2)
-        middle += self.some(self.article, odds=0.95) + self.some(self.comments, self.sidebar, odds=0.4)
-        if self.chance.random() < 0.4:
-            middle = self.part("main", middle)
-        body = before + middle + self.some(self.form, self.notice, odds=0.2) + self.some(self.footer)
-        for name in self.chance.choices(WRAPPERS, k=self.chance.choice([0, 0, 1, 3])):
-            body = f'<div class="{name}">{body}</div>'
-        return f"<html><body>{body}</body></html>"
+        middle = self.some(self.article, odds=0.95) + self.some(self.comments, odds=0.4)
+        middle = self.some(self.sidebar, self.advert, odds=0.2) + self.wrapped(middle, "main")
+        middle = self.wrapped(middle + self.some(self.sidebar, odds=0.4))
+        after = self.some(self.form, self.notice, odds=0.2) + self.some(self.footer, odds=0.8)
+        return f"<html><body>{self.wrapped(self.wrapped(before + middle + after))}</body></html>"
 
     def article(self) -> str:
-        html = self.some(self.header, odds=0.1) + self.some(lambda: self.kept("h1", 12), odds=0.85)
-        for _ in range(self.chance.choice([0, 1, 1, 2, 3, 5, 8, 14])):
-            html += self.kept("p" if self.chance.random() < 0.9 else "div", 300)
-            html += self.some(self.inset, odds=0.2)
-        html += self.some(self.comments, self.footer, self.menu, odds=0.1)
-        return self.part("article", html)
+        title = self.some(lambda: self.kept(self.chance.choice(["h1"] * 6 + ["h2"]), 12), odds=0.9)
+        if self.chance.random() < 0.2 and title.startswith("<h1"):
+            title = self.part("header", title + self.some(self.links, odds=0.3))
+        tag, body = self.chance.choice(["p"] * 8 + ["div", "span"]), ""
+        for _ in range(1 if tag == "span" else self.chance.choice([1, 1, 2, 3, 5, 8, 14])):
+            body += self.wrapped(self.kept(tag, 300), odds=0.05) + self.some(self.inset, odds=0.15)
+        end = self.some(self.comments, self.footer, self.menu, odds=0.15 * self.is_well_named())
+        return self.part("article", title + self.wrapped(body) + end)
+
+    def is_well_named(self) -> bool:
+        """Whether clutter within the article could be told from its text."""
+        return self.style != "bare" and not self.own_names
+
+    def wrapped(self, inner: str, part: str | None = None, odds: float = 0.3) -> str:
+        if self.chance.random() >= odds:
+            return inner
+        name = self.chance.choice(WRAPPERS) if "<article" in inner else ""
+        return self.part(part, inner) if part else f'<div class="{name}">{inner}</div>'
 
     def inset(self) -> str:
         def several(tag: str) -> str:
@@ -75,7 +86,7 @@ class _Writer:
             lambda: f"<table><tr>{several('td')}</tr></table>",
             lambda: f"<div hidden><p>{self.words(40)}</p></div>",
         ]
-        if self.style != "bare":
+        if self.is_well_named():
             kinds += self.advert, self.sidebar, self.form
         return self.chance.choice(kinds)()
 
@@ -103,11 +114,16 @@ class _Writer:
         return self.part("advert", self.loose(30))
 
     def comments(self) -> str:
-        if self.style == "bare":
-            return ""
-        start = self.chance.choice(["div", 'div class="comment"', "article", 'li class="text"'])
-        each = (f"<{start}>{self.loose(200)}</{start.split()[0]}>" for _ in range(self.count(5)))
-        return self.part("comments", "".join(each))
+        starts = ["div", "li", 'div class="comment"', "article", 'li class="text"']
+        start = self.chance.choice(starts[:2] if self.style == "bare" else starts)
+        author = self.chance.choice(["", "<b>{}</b>", "<p>{}</p>", '<a href="/">{}</a>'])
+        reply = self.chance.choice(["", '<a href="#">reply</a>'])
+        each = (
+            f"<{start}>{author.format(self.words(5))}<p>{self.words(100)}</p>{reply}"
+            f"</{start.split()[0]}>"
+            for _ in range(self.count(6))
+        )
+        return self.part("comments", self.some(lambda: f"<h3>{self.words(3)}</h3>") + "".join(each))
 
     def links(self) -> str:
         links = [f'<a href="/">{self.words(6)}</a>' for _ in range(1 + self.count(5))]
@@ -121,8 +137,7 @@ class _Writer:
             return f"<div>{inner}</div>"
         if self.style == "semantic" and tag not in ("div", "section"):
             return f"<{tag}>{inner}</{tag}>"
-        # Now and then a site has a name of its own, and only the structure tells.
-        named = self.chance.choice(classes) if self.chance.random() < 0.9 else "box"
+        named = "box" if self.chance.random() < self.own_names else self.chance.choice(classes)
         return f'<div {self.chance.choice(["class", "id"])}="{named}">{inner}</div>'
 
     def kept(self, tag: str, most: int) -> str:
@@ -145,6 +160,6 @@ class _Writer:
         return round(most ** self.chance.random())
 
     def words(self, most: int) -> str:
-        """Filler. It ends in a random letter of a large alphabet, so that hardly two blocks are equal."""
+        """Filler. It ends in a random sign of a large alphabet, so that blocks are rarely equal."""
         last = chr(self.chance.randrange(0x4E00, 0x9FA0))
         return " ".join([*self.chance.choices(ALL_STOP_WORDS, k=self.count(most) - 1), last])

@@ -26,7 +26,8 @@ LAYOUTS = {
         <main><article>{STORY.format(inset='<aside>Read more</aside><div class="ad">Buy</div>')}
         <footer>Filed under food</footer></article>
         <section id="comments"><article><p>{OTHER * 5}</p></article></section></main>
-        <aside><p>{OTHER}</p></aside><form><label>Email</label></form><footer>&copy; Site</footer>""",
+        <aside><p>{OTHER}</p></aside><form><label>Email</label></form>
+        <footer>&copy; Site</footer>""",
     "named": f"""<div id="page" class="has-sidebar"><div class="topNav">{LINKS}</div>
         <div class="post-body">{STORY.format(inset='<div style="display: none">secret</div>')}</div>
         <div class="comment"><p>{OTHER}</p></div><div id="sidebar"><p>{OTHER}</p></div></div>""",
@@ -106,7 +107,7 @@ def test_odd_pages(spark, trees):
     deep = "<div>" * 5000 + f"<article><p>{FIRST}"
     pages = [(1, None), (2, ""), (3, f"<nav>{LINKS}</nav>"), (4, long), (None, deep), (None, deep)]
     texts = documents(spark, pages).select("doc_id", main_text("text", trees).alias("main"))
-    expected = [(None, FIRST), (None, FIRST), (1, ""), (2, ""), (3, ""), (4, " ".join([FIRST] * 3000))]
+    expected = [(None, FIRST)] * 2 + [(1, ""), (2, ""), (3, ""), (4, " ".join([FIRST] * 3000))]
     assert rows(texts) == expected
     assert rows(documents(spark, []).select(main_text("text", trees))) == []
 
