@@ -7,5 +7,6 @@ Nothing else in the library imports this package. Its operators come in two shap
 - Those that need the whole corpus take a DataFrame with an integer ``doc_id`` and a ``text``. They
   ignore its other columns, whatever these are called.
 
-Everywhere a null text counts as an empty one, ids may be null or repeated, and texts are read whole.
+Everywhere a null text counts as an empty one, ids may be null or repeated, and texts are read
+whole.
 """

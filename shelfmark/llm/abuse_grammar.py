@@ -42,8 +42,9 @@ BOUNDARIES = {Word.REPORT, Word.QUOTE, Word.COMMA, Word.STOP, Word.LINE_END}
 
 # The words and marks of each class, in English, German, French and Spanish.
 LEXICON = {
-    Word.INSULT: """idiot idiots moron morons imbecile cretin scum scumbag loser losers stupid bastard
-        asshole dummkopf trottel arschloch imbécile crétin connard abruti idiota imbécil estúpido""",
+    Word.INSULT: """idiot idiots moron morons imbecile cretin scum scumbag loser losers stupid
+        bastard asshole dummkopf trottel arschloch imbécile crétin connard abruti idiota imbécil
+        estúpido""",
     Word.VIOLENCE: """kill murder hurt stab shoot strangle punch töten umbringen erschießen tuer
         frapper étrangler matar golpear apuñalar""",
     Word.INTENT: "i'll we'll i we gonna ich wir je nous voy vamos",

@@ -51,7 +51,7 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress non-negative integers. Bytes of equal rank lie together, so small ones cost little."""
+    """Compress non-negative integers. Bytes of equal rank lie together, so small ones are cheap."""
     return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 

@@ -34,7 +34,9 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(DataType.fromDDL(ddl))
 
 
-def map_partitions(rows: DataFrame, task: Callable[[Batches], Iterable[dict]], ddl: str) -> DataFrame:
+def map_partitions(
+    rows: DataFrame, task: Callable[[Batches], Iterable[dict]], ddl: str
+) -> DataFrame:
     """Run ``task`` on each partition's batches. It yields columns by name."""
     schema = arrow_schema(ddl)
     return rows.mapInArrow(

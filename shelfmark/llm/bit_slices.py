@@ -29,7 +29,7 @@ def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
 def near_pairs(
     fingerprints: np.ndarray, firsts: np.ndarray, stops: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places (i, j) of near fingerprints with ``firsts[i] <= j < stops[i]``, a batch at a time."""
+    """The places (i, j) of near fingerprints with ``firsts[i] <= j < stops[i]``, in batches."""
     planes = bit_planes(fingerprints)
     askers = np.flatnonzero(firsts < stops)
     first_blocks = firsts[askers] // BITS
@@ -38,7 +38,8 @@ def near_pairs(
     for start, stop in pairwise([*batch_starts, len(askers)]):
         asker = np.repeat(askers[start:stop], n_blocks[start:stop])
         block = ranges(first_blocks[start:stop], n_blocks[start:stop])
-        lanes = _lanes_from(firsts[asker] - BITS * block) & ~_lanes_from(stops[asker] - BITS * block)
+        first_lane, stop_lane = firsts[asker] - BITS * block, stops[asker] - BITS * block
+        lanes = _lanes_from(first_lane) & ~_lanes_from(stop_lane)
         found, lanes = _within_radius(planes, fingerprints[asker], block, lanes, radius)
         row, lane = np.nonzero(_bits(lanes))
         yield asker[found[row]], BITS * block[found[row]] + lane

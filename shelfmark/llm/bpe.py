@@ -1,6 +1,8 @@
 """Token ids for a batch of texts, with each distinct word put through the tokenizer only once."""
 
 import json
+import os
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,8 @@ from tokenizers import Tokenizer
 
 from shelfmark.llm.arrays import bytes_of, cut_bytes, offsets_of
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
 # How byte-level tokenizers split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that stand for themselves in a vocabulary. The others are numbered from 256 on.
@@ -99,11 +103,20 @@ class ByteLevelBpe:
             (encoded,) = self._general.encode_batch_fast([text], add_special_tokens=False)
             return np.array(encoded.ids, np.uint32)
         self._fast = self._fast or tiktoken.Encoding(
-            "packing", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._added
+            "bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._added
         )
         return self._fast.encode_to_numpy(text, allowed_special="all")
 
 
+def load_tokenizer(path: str | None = None) -> ByteLevelBpe:
+    """Read a tokenizer, by default ``TOKENIZER_FILE`` in the folder that ``TOKENIZER_DIR`` names.
+
+    It travels with the tasks, so executors don't need the file.
+    """
+    path = path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return ByteLevelBpe(Path(path).read_text(encoding="utf-8"))
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether nothing but the usual split, and merges in the order of their ids, decide the ids."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}

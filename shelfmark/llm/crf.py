@@ -37,12 +37,13 @@ def viterbi(
 def expectations(
     emissions: np.ndarray, transitions: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's label probabilities and the expected count of each transition (forward-backward)."""
+    """Forward-backward: each token's label probabilities, and each transition's expected count."""
     gains, moves = np.exp(emissions - emissions.max(axis=1, keepdims=True)), np.exp(transitions)
     steps = list(lockstep(starts, lengths))
     forward, backward = np.empty_like(gains), np.ones_like(gains)
     for n, tokens in enumerate(steps):
-        forward[tokens] = _normalised((forward[tokens - 1] @ moves if n else moves[0]) * gains[tokens])
+        arriving = forward[tokens - 1] @ moves if n else moves[0]
+        forward[tokens] = _normalised(arriving * gains[tokens])
 
     counts = np.zeros_like(moves)
     for tokens in reversed(steps[1:]):

@@ -45,9 +45,9 @@ class Matching:
     """When a document contains an item.
 
     It does if consistent alignments together cover ``min_coverage`` of the item's tokens, or one of
-    them covers ``min_passage`` tokens. They are found through windows of ``window`` tokens, or of the
-    whole item if it is shorter. A window needs ``min_words`` tokens that aren't slots, as any table
-    of figures would match it otherwise.
+    them covers ``min_passage`` tokens. They are found through windows of ``window`` tokens, or of
+    the whole item if it is shorter. A window needs ``min_words`` tokens that aren't slots, as any
+    table of figures would match it otherwise.
     """
 
     window: int = 8
@@ -59,10 +59,10 @@ class Matching:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """A row for each document and each item (``item_id``, ``text``) of the benchmark that it has.
 
-    The columns are the document's ``key`` and ``doc_id``, ``item_id``, ``coverage`` (the share of the
-    item's tokens found) and ``reparameterised`` (some slot has another value). Case and punctuation
-    don't matter. Slots are consistent if a value that the item repeats is replaced by the same value
-    each time, and different names stay different.
+    The columns are the document's ``key`` and ``doc_id``, ``item_id``, ``coverage`` (the share of
+    the item's tokens found) and ``reparameterised`` (some slot has another value). Case and
+    punctuation don't matter. Slots are consistent if a value that the item repeats is replaced by
+    the same value each time, and different names stay different.
 
     Null and empty texts match nothing, nor do items with fewer than ``matching.min_words`` plain
     words. Repeated rows count once, and an empty table on either side gives an empty result.
@@ -187,7 +187,7 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching)
     ]
     windows = (
         _templates(docs, document_key())
-        .select("key", "values", F.transform("template", lambda kind: F.xxhash64(kind)).alias("codes"))
+        .withColumn("codes", F.transform("template", lambda kind: F.xxhash64(kind)))
         .withColumn("start", F.explode(indexes(F.size("codes"))))
         .withColumn("hash", F.explode(F.array(*hashes)))
     )
@@ -212,7 +212,7 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching)
 
 
 def _consistent(slots: Column) -> Column:
-    """Whether distinct (kind, was, now) give each old value one new one, and no two names the same."""
+    """Whether distinct slots give each old value one new one, and no two names the same."""
 
     def all_differ(kind: str, side: str) -> Column:
         values = F.filter(slots, lambda slot: slot["kind"] == kind)[side]

@@ -26,7 +26,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def indexes(count: Column) -> Column:
     """0 to ``count - 1``; none if ``count`` isn't positive, where ``sequence`` would count down."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    none = F.array().cast("array<int>")
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(none)
 
 
 def total(values: Column, of: Callable[[Column], Column] = lambda value: value) -> Column:

@@ -20,7 +20,7 @@ def ids_and_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
 def document_key() -> Column:
     """Tells rows apart even if their ids are null or repeated. Equal rows have equal keys.
 
-    Spark compares structs field by field and takes nulls in them for equal, so joins on it are safe.
+    Spark takes nulls within structs for equal, so a join on it loses no row.
     """
     text_hash = F.xxhash64(text_or_empty("text")).alias("text_hash")
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash)

@@ -6,7 +6,7 @@ documents and sentences is least.
 """
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +18,12 @@ from shelfmark.distributed.ordering import running_total
 from shelfmark.llm.arrays import cut_bytes, ranges
 from shelfmark.llm.batches import ROW_BYTES, Batches, map_partitions, rebatch, sorted_groups
 from shelfmark.llm.bpe import ByteLevelBpe
-from shelfmark.llm.frames import ids_and_texts
+from shelfmark.llm.frames import document_key, ids_and_texts
 from shelfmark.workspace import materialize
 
 # Text that is packed in one go. Its last sequence is one in thousands, and the only one left short.
 STRETCH_BYTES = 8 << 20
-# The runs' first ids are collected, so a vast corpus gets longer runs instead of more than these.
+# Each run's first key is collected, so a vast corpus gets longer runs instead of more than these.
 MAX_RUNS = 1 << 18
 
 _BETWEEN_SENTENCES, _BETWEEN_DOCUMENTS, _WITHIN_SENTENCE = 1, 2, 3
@@ -35,8 +35,8 @@ _PIECES = """doc_id long, start long, length long, ids binary, doc_tokens long,
 class Layout:
     """The shape of the sequences, and what a cut costs in tokens of padding.
 
-    A cut between documents is free. A sentence may have to be cut, if only because it is longer than
-    the window, so a long one offers a cut after every ``stride`` tokens.
+    A cut between documents is free. A sentence may have to be cut, if only because it is longer
+    than the window, so a long one offers a cut after every ``stride`` tokens.
     """
 
     window: int = 1024
@@ -57,7 +57,9 @@ class _Stretch:
     first_sequence: int
 
 
-def pack_documents(docs: DataFrame, tokenizer: ByteLevelBpe, layout: Layout = Layout()) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: ByteLevelBpe, layout: Layout = Layout()
+) -> DataFrame:
     """One row for each piece of a document that lies in one sequence.
 
     A document is its token ids followed by ``layout.end_id``. A piece has ``doc_id``, its ``start``
@@ -113,7 +115,13 @@ def cheapest_cuts(positions: list[int], penalties: list[int], window: int) -> li
     return [positions[j] for j in reversed(path)]
 
 
-def _pack(docs: DataFrame, tokenizer: ByteLevelBpe, layout: Layout, render, ddl: str) -> DataFrame:
+def _pack(
+    docs: DataFrame,
+    tokenizer: ByteLevelBpe,
+    layout: Layout,
+    render: Callable[[_Stretch], dict],
+    ddl: str,
+) -> DataFrame:
     def pack_runs(batches: Batches) -> Iterator[dict]:
         for run, rows in sorted_groups(batches, "run"):
             next_sequence = run << 32
@@ -123,34 +131,41 @@ def _pack(docs: DataFrame, tokenizer: ByteLevelBpe, layout: Layout, render, ddl:
                 yield render(stretch)
 
     texts, stretch_bytes = ids_and_texts(docs), STRETCH_BYTES
-    first_ids = _first_ids_of_runs(texts)
+    first_keys = _first_keys_of_runs(texts)
     ordered = (
-        texts.withColumn("run", _run_of(first_ids))
-        .repartition(len(first_ids) + 1, "run")
+        texts.withColumn("run", _run_of(first_keys))
+        .repartition(len(first_keys) + 1, "run")
         .sortWithinPartitions("run", "doc_id", F.xxhash64("text"))
     )
     return map_partitions(ordered, pack_runs, ddl)
 
 
-def _first_ids_of_runs(texts: DataFrame) -> np.ndarray:
-    """The ids at which a run begins, but for the first run. Runs hold equally many bytes."""
+def _first_keys_of_runs(texts: DataFrame) -> np.ndarray:
+    """The documents at which a run begins, but for the first run. Runs hold equally many bytes."""
     size = F.sum(F.octet_length("text") + ROW_BYTES).alias("size")
-    sizes = materialize(texts.groupBy("doc_id").agg(size))
+    sizes = materialize(texts.groupBy(document_key().alias("key")).agg(size))
     run_bytes = max(STRETCH_BYTES, (sizes.groupBy().sum("size").first()[0] or 0) // MAX_RUNS + 1)
     firsts = (
-        running_total(sizes, [], ["doc_id"], F.col("size"), "through", split=True)
+        running_total(sizes, [], ["key.doc_id", "key.text_hash"], F.col("size"), "through", True)
         .groupBy(F.expr(f"(through - size) div {run_bytes} AS run"))
-        .agg(F.min("doc_id").alias("doc_id"))
+        .agg(F.min("key").alias("key"))
         .where("run > 0")
     )
-    return np.sort(firsts.toArrow()["doc_id"].to_numpy())
+    return np.sort(_sortable(firsts.toArrow()["key"].combine_chunks()))
+
+
+def _run_of(first_keys: np.ndarray) -> Column:
+    def search(keys: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(first_keys, _sortable(keys), side="right"))
 
+    return F.arrow_udf(search, "long")(document_key())
 
-def _run_of(first_ids: np.ndarray) -> Column:
-    def search(ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(first_ids, ids.to_numpy(), side="right"))
 
-    return F.arrow_udf(search, "long")(F.coalesce("doc_id", F.lit(-(1 << 63))))
+def _sortable(keys: pa.StructArray) -> np.ndarray:
+    """Document keys as numpy records that sort as Spark sorts the keys, null ids first."""
+    ids, hashes = keys.flatten()
+    fields = ids.is_valid(), ids.fill_null(0), hashes
+    return np.rec.fromarrays([field.to_numpy(zero_copy_only=False) for field in fields])
 
 
 def _pack_stretch(

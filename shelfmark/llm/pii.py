@@ -1,8 +1,9 @@
 """Finding and redacting personal data with a conditional random field over word shapes.
 
-The tagger sees what tokens look like ("+9", "(999)", "999-9999") and a few cue words around them, so
-it finds what fixed patterns miss: mistyped card numbers, local phone numbers, disguised addresses,
-credentials and introduced names. Validated pattern matches are always kept beside its spans.
+The tagger sees what tokens look like ("+9", "(999)", "999-9999") and a few cue words around them,
+so it finds what fixed patterns miss: mistyped card numbers, local phone numbers, disguised
+addresses, credentials and introduced names. Validated pattern matches are always kept beside its
+spans.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,7 +22,7 @@ from shelfmark.llm.batches import text_function, text_or_empty
 from shelfmark.llm.pii_patterns import TELLTALES, Span, pattern_spans
 from shelfmark.llm.tokens import Tokens, split
 
-OUTSIDE = "O"
+# Tokens end at these characters. The marks are tokens themselves.
 GAPS, MARKS = b" \t\x0b\x0c\r\"'`<>{}|*#$%&!?", b"\n,;:="
 # What is left off a span's ends, unless it closes or opens a bracket within it.
 EDGES = b".()[]"
@@ -62,7 +63,8 @@ class _Lines:
         bounds = np.union1d(tokens.offsets, np.flatnonzero(is_break[tokens.codes]) + 1)
         shapes = _shapes(tokens.vocabulary).dictionary_encode()
         codes = np.where(is_break, len(shapes.dictionary), shapes.indices.to_numpy())[tokens.codes]
-        return cls(tokens, bounds[:-1], np.diff(bounds), [*shapes.dictionary.to_pylist(), "||"], codes)
+        names = [*shapes.dictionary.to_pylist(), "||"]
+        return cls(tokens, bounds[:-1], np.diff(bounds), names, codes)
 
     def neighbours(self, offset: int) -> np.ndarray:
         """The shape of the token ``offset`` places from each one."""
@@ -78,7 +80,7 @@ class _Lines:
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained field. Label 0 is outside; kind k begins with label 2k + 1 and goes on with 2k + 2."""
+    """A trained field. Label 0 is outside; kind k begins with 2k + 1 and goes on with 2k + 2."""
 
     kinds: list[str]
     weights: dict[str, np.ndarray]
@@ -106,7 +108,8 @@ class Tagger:
         return [list(_in_code_points(data, *each)) for each in zip(text_starts, found)]
 
     def _score(self, features: Iterable[str]) -> np.ndarray:
-        return sum((self.weights.get(name, 0) for name in features), np.zeros(len(self.transitions)))
+        nothing = np.zeros(len(self.transitions))
+        return sum((self.weights.get(name, 0) for name in features), nothing)
 
 
 def train_tagger(examples: DataFrame, max_examples: int = 5000) -> Tagger:
@@ -126,8 +129,9 @@ def fit_tagger(texts: pa.Array, spans: list[list[dict]]) -> Tagger:
     labels, ends = np.zeros(len(lines.shape_codes), np.int64), lines.token_ends()
     for text, text_start, of_text in zip(texts.to_pylist(), bytes_of(texts)[1], spans):
         for span in of_text:
-            start, end = (text_start + len(text[: span[side]].encode()) for side in ("start", "end"))
-            inside = labels[ends.searchsorted(start, "right") : lines.tokens.starts.searchsorted(end)]
+            start, end = (text_start + len(text[: span[at]].encode()) for at in ("start", "end"))
+            first, stop = ends.searchsorted(start, "right"), lines.tokens.starts.searchsorted(end)
+            inside = labels[first:stop]
             inside[:] = 2 * kinds.index(span["kind"]) + 2
             inside[:1] -= 1
 
@@ -202,7 +206,7 @@ def _redact(text: str, spans: list[tuple[Span, bool]]) -> str:
 
 
 def _shapes(words: pa.Array) -> pa.Array:
-    """Each word as "outline|size|cue". In the outline, runs of letters are A or a and digits are 9."""
+    """Each word as "outline|size|cue". In the outline, runs of letters are A or a, digits 9."""
     outline = words
     for characters, sign in ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), ("[0-9]", "9")):
         outline = pc.replace_substring_regex(outline, characters, sign)
@@ -226,7 +230,8 @@ def _features(shape: str, offset: int) -> list[str]:
     if offset == 0:
         signs = "".join(sorted(set(bare.lower())))
         digits = min(bare.count("9"), 21)
-        facts += "bias", f"at={'@' in bare[1:]}", f"signs={signs},{size}", f"digits={signs},{digits}"
+        facts += "bias", f"at={'@' in bare[1:]}"
+        facts += f"signs={signs},{size}", f"digits={signs},{digits}"
     return [f"{offset}:{fact}" for fact in facts]
 
 

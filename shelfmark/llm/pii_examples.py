@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.llm.expressions import ALL_STOP_WORDS
 
-# In a form, 9 is a digit, n a number below 256, w a word, W a capitalised word, U a capital, h eight
-# hexadecimal digits and k eight letters or digits. What stands between backticks is kept as it is.
+# In a form, 9 is a digit, n a number below 256, w a word, W a capitalised word, U a capital, h
+# eight hexadecimal digits and k eight letters or digits. What stands between backticks is kept as
+# it is.
 PERSONAL_FORMS = {
     "email": ["w@w.w", "w.w@w.w", "W.99@w9.w.w", "w_w@w-w.w", "w99@w.w", "w.9@w9.w.w",
               "w [at] w [dot] w", "w.w (at) w.w"],
@@ -28,7 +29,8 @@ PERSONAL_FORMS = {
 }
 HARMLESS_FORMS = [
     "9", "99", "999", "9999", "99999", "9999999", "9.9", "99.99", "9.9.9", "9.99.9", "9,999,999",
-    "9999-99-99", "99/99/9999", "99.99.9999", "99:99", "9999-9999", "99-99", "(9999)", "+9", "+99.9",
+    "9999-99-99", "99/99/9999", "99.99.9999", "99:99", "9999-9999", "99-99",
+    "(9999)", "+9", "+99.9",
     "9999 9999", "99 99 99", "9 999 999", "w9", "U99", "w.w", "w-w", "w_w", "@w", "w.w.w", "w/w",
     "`https`://w.w/w", "`commit` hhhhh", "`version` 9.9", "`ISBN` 999-9-99-999999-9", "UUU", "W W",
     "W W W", "U. W", "w = 99", 'w = "w"', "`the key` w", "`a token of` w", "`the password` w",
@@ -42,7 +44,8 @@ INTRODUCTIONS = {
     "phone": ["", "", "", "call ", "Tel. ", "phone: "],
     "id": ["", "", "SSN ", "IBAN: "],
     "secret": ['token = "', "token: ", "TOKEN=", "api_key = '", "password: ", "secret=", "Bearer "],
-    "name": ["Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "Mr ", "Herr ", "Frau ", "Monsieur ", "Mme ",
+    "name": ["Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "Mr ",
+             "Herr ", "Frau ", "Monsieur ", "Mme ",
              "Señor ", "Señora ", "my name is ", "My name is ", "Name: "],
 }
 

@@ -63,15 +63,16 @@ def assess(text: Column | str, lang: Column | None = None, rules: Sequence[Rule]
     """A struct of a text's counts, the names of the rules that it has ``broken``, and ``kept``.
 
     A measure that equals a threshold passes. A null or empty text has counts of zero. A ratio to
-    zero is undefined and breaks no rule, and so is the count of stop words if ``lang`` is a language
-    without a list. A null ``lang`` is taken to have one. The work is n log n in the text's length.
+    zero is undefined and breaks no rule, and so is the count of stop words if ``lang`` is a
+    language without a list. A null ``lang`` is taken to have one. The work is n log n in the text's
+    length.
     """
 
     def verdict(counts: Column) -> Column:
         names = F.array(*(F.when(_breaks(rule, counts), rule.name) for rule in rules))
         return let(
             F.array_compact(names.cast("array<string>")),
-            lambda broken: counts.withField("broken", broken).withField("kept", F.size(broken) == 0),
+            lambda found: counts.withField("broken", found).withField("kept", F.size(found) == 0),
         )
 
     has_stop_list = F.lit(True) if lang is None else lang.isNull() | lang.isin(*STOP_WORDS)
@@ -140,4 +141,5 @@ def _repeated_words(words: Column) -> Column:
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), repeated).otherwise(0)
 
     starts = indexes(F.size(words) - REPEAT_WINDOW + 1)
-    return let(F.transform(starts, lambda n: F.xxhash64(F.slice(words, n + 1, REPEAT_WINDOW))), count)
+    hashes = F.transform(starts, lambda n: F.xxhash64(F.slice(words, n + 1, REPEAT_WINDOW)))
+    return let(hashes, count)

@@ -3,9 +3,6 @@
 A folder holds the tables ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parquet.
 """
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +18,11 @@ from shelfmark.llm import (
     simhash,
     toxicity,
 )
-from shelfmark.llm.bpe import ByteLevelBpe
+from shelfmark.llm.bpe import load_tokenizer
 from shelfmark.llm.page_examples import starter_pages
 from shelfmark.llm.pii_examples import starter_examples
 from shelfmark.llm.pii_patterns import PATTERNS
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
@@ -60,17 +55,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    return packing_manifest(read_table(spark, folder, "documents"))
-
-
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of sequences of 1024 tokens, each with a checksum in place of its ids.
-
-    The tokenizer's folder is by default the one that ``TOKENIZER_DIR`` names.
-    """
-    definition = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.pack_documents(docs, ByteLevelBpe(definition.read_text(encoding="utf-8")))
+    """Where every piece of every document lies in sequences of 1024 ids, with their checksum."""
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), load_tokenizer())
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
@@ -147,12 +133,14 @@ QUALITY_COUNTS_SQL = r"""
 WITH split AS (
     SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+           [line FOR line IN string_split(body, chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
 windows AS (
     SELECT row_no, place, list(word) OVER next_five AS five
     FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
-    WINDOW next_five AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)),
+    WINDOW next_five AS (
+        PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)),
 repeated AS (
     SELECT row_no, place FROM windows
     WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY row_no, five) > 1),
@@ -181,7 +169,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     dimensions = ["lang", "source", F.log1p(F.octet_length("text"))]
     assignment = sharding.assign_shards(read_table(spark, folder, "documents"), dimensions, 16)
     return assignment.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

@@ -19,6 +19,7 @@ from shelfmark.llm.batches import text_or_empty
 from shelfmark.llm.frames import broadcast_if_small, document_key, unused_name
 from shelfmark.workspace import materialize
 
+TARGET_BYTES = 1 << 30
 # One row for each node of a level is collected and broadcast.
 MAX_SHARDS = 1 << 20
 # A histogram has this many steps along the dimension, each divided into bins by a hash of the text.
@@ -32,7 +33,7 @@ def assign_shards(
     docs: DataFrame,
     dimensions: Sequence[Column | str],
     n_shards: int | None = None,
-    target_bytes: int = 1 << 30,
+    target_bytes: int = TARGET_BYTES,
 ) -> DataFrame:
     """One row per input row: ``key``, ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
@@ -41,10 +42,10 @@ def assign_shards(
     Slots number a shard's rows from 0 in the order of their ids, nulls first.
 
     Numeric dimensions keep their order, with nulls and non-finite values at 0. Others, nulls
-    included, are placed by a hash. Widths are relative to the whole table's, and the first dimension
-    wins a tie. Equal texts share a shard, unless together they outweigh both the largest document
-    and ``GROUP_SHARE`` of a shard. Repeated rows get the same shard and different slots. Shards stay
-    empty if there are too few documents, and an empty table gives an empty result.
+    included, are placed by a hash. Widths are relative to the whole table's, and the first
+    dimension wins a tie. Equal texts share a shard, unless together they outweigh both the largest
+    document and ``GROUP_SHARE`` of a shard. Repeated rows get the same shard and different slots.
+    Shards stay empty if there are too few documents, and an empty table gives an empty result.
     """
     text = text_or_empty("text")
     rows = materialize(
@@ -90,7 +91,9 @@ def _coordinate(docs: DataFrame, dimension: Column | str) -> Column:
 
 def _group_copies(rows: DataFrame, heaviest: float) -> tuple[DataFrame, DataFrame]:
     """The rows with the ``part`` of their group, and one point for each part."""
-    totals = rows.groupBy("text_hash").agg(F.sum("size").alias("size"), F.min("place").alias("place"))
+    totals = rows.groupBy("text_hash").agg(
+        F.sum("size").alias("size"), F.min("place").alias("place")
+    )
     heavy = totals.where(F.col("size") > heaviest).select(
         "text_hash",
         F.col("place").alias("group_place"),
@@ -110,7 +113,7 @@ def _group_copies(rows: DataFrame, heaviest: float) -> tuple[DataFrame, DataFram
 
 
 def _grow_tree(points: DataFrame, n_shards: int, n_dimensions: int) -> DataFrame:
-    """The points with their leaf as ``node``. A node is named by the first of the shards below it."""
+    """The points with their leaf as ``node``. A node is named by the first shard below it."""
     points = points.withColumn("node", F.lit(0).cast("long"))
     leaves, root_widths = {0: n_shards}, None
     while max(leaves.values()) > 1:

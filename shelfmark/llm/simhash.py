@@ -74,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
 
 
 def link_fingerprints(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """Each distinct ``fingerprint`` of a written table that is linked to a lower one, its ``root``."""
+    """Each linked ``fingerprint`` of a written, distinct table, and its group's lowest ``root``."""
     if not 0 <= radius < BITS:
         raise ValueError(f"The radius must be from 0 to {BITS - 1}.")
     masks = bucket_masks(radius, fingerprints.count())
@@ -122,7 +122,8 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
 
     signature = fingerprint("text", shingle_words).alias("fingerprint")
     signed = materialize(docs.select(document_key().alias("key"), signature))
-    distinct = materialize(signed.groupBy("fingerprint").agg(first_of("key"), F.count("*").alias("n")))
+    copies = signed.groupBy("fingerprint")
+    distinct = materialize(copies.agg(first_of("key"), F.count("*").alias("n")))
     roots = broadcast_if_small(link_fingerprints(distinct.select("fingerprint"), radius))
     rooted = distinct.join(roots, "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")

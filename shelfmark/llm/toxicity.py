@@ -62,7 +62,8 @@ class ToxicityModel:
         text = np.searchsorted(text_starts, weighty, side="right") - 1
         total = np.bincount(text, weights[weighty], len(texts)).astype(float)
         closes_clause = np.isin(symbols[weighty], list(BOUNDARIES))
-        return total, np.bincount(text[closes_clause], minlength=len(texts)), np.diff(tokens.offsets)
+        clauses = np.bincount(text[closes_clause], minlength=len(texts))
+        return total, clauses, np.diff(tokens.offsets)
 
     def _classes(self, words: pa.Array) -> np.ndarray:
         classes = pa.array([int(kind) for kind in _CLASS_OF.values()], pa.int8())
@@ -71,7 +72,8 @@ class ToxicityModel:
         for places, terms in _terms(words):
             found = pc.is_in(terms, pa.array(self.insults, pa.string()))
             learned[places] |= found.to_numpy(zero_copy_only=False)
-        return pc.coalesce(listed, np.where(learned, Word.INSULT, Word.OTHER).astype("i1")).to_numpy()
+        unlisted = np.where(learned, Word.INSULT, Word.OTHER).astype(np.int8)
+        return pc.coalesce(listed, unlisted).to_numpy()
 
 
 def train_model(
@@ -104,7 +106,8 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         weight, clauses, tokens = model.weigh_clauses(texts)
         columns = _logistic(_curve_inputs(weight, tokens) @ model.curve), weight, clauses, tokens
-        return pa.StructArray.from_arrays(columns, ["score", "clause_weight", "n_clauses", "n_tokens"])
+        names = ["score", "clause_weight", "n_clauses", "n_tokens"]
+        return pa.StructArray.from_arrays(columns, names)
 
     ddl = "struct<score: double, clause_weight: double, n_clauses: long, n_tokens: long>"
     return text_function(score, ddl, text)
@@ -147,8 +150,9 @@ def _count_terms(examples: pa.RecordBatch) -> dict:
         term = term_of[word]
         toxic, clean = (term >= 0) & is_toxic, (term >= 0) & ~is_toxic
         by_document = _distinct(term[toxic] * n_texts + text[toxic]) // n_texts
-        counts = (np.bincount(uses, minlength=size) for uses in (term[toxic], term[clean], by_document))
-        parts.append(pa.record_batch([coded.dictionary, *counts], ["term", "toxic", "clean", "users"]))
+        uses = {"toxic": term[toxic], "clean": term[clean], "users": by_document}
+        counts = {name: np.bincount(used, minlength=size) for name, used in uses.items()}
+        parts.append(pa.record_batch({"term": coded.dictionary, **counts}))
     counted = pa.concat_batches(parts)
     return dict(zip(counted.schema.names, counted.columns))
 

@@ -1,4 +1,4 @@
-"""Deterministic weighted transducers: composing them, and running the result over many sequences."""
+"""Deterministic weighted transducers: composing them, and running the result on many sequences."""
 
 from collections.abc import Callable, Hashable
 from dataclasses import dataclass

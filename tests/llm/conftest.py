@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from shelfmark.llm.queries import TOKENIZER_FILE
+from shelfmark.llm.bpe import TOKENIZER_FILE
 
 
 @pytest.fixture(scope="session")

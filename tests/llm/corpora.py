@@ -12,8 +12,8 @@ from tests.helpers import frame
 DOCUMENTS = "doc_id long, text string, lang string"
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = """key _key id count n size hash first root row run block label score kept shard slot
-    fingerprint start tokens values words spans part node place weight step language""".split()
+CLASHING_NAMES = """key _key id count n size hash first root row run block label score kept shard
+    slot fingerprint start tokens values words spans part node place weight step language""".split()
 
 _SYLLABLES = "ba ke lo mi nu ra so ti vé zu".split()
 

@@ -52,7 +52,9 @@ def test_leaks_are_found_in_any_disguise_that_keeps_the_slots_consistent(
     spark, benchmark, monkeypatch, broadcast_rows
 ):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
-    texts = [f"{prose(n)} then {text} {prose(n + 50) * (n % 2)}" for n, (text, _) in enumerate(CASES)]
+    texts = [
+        f"{prose(n)} then {text} {prose(n + 50) * (n % 2)}" for n, (text, _) in enumerate(CASES)
+    ]
     leaks = find_leaks(documents(spark, enumerate(texts)), benchmark)
     expected = [(n, *leak) for n, (_, leak) in enumerate(CASES) if leak]
     assert rows(leaks, "doc_id", "item_id", "reparameterised") == expected

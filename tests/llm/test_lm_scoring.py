@@ -38,7 +38,8 @@ class PlainModel:
         grams = self.ngrams(text)
         known = sum(gram[-1:] in self.counts for gram in grams)
         unigram = sum(log10(self.probability(gram[-1:])) for gram in grams)
-        return len(grams), known, self.tokens, unigram, sum(map(log10, map(self.probability, grams)))
+        score = sum(log10(self.probability(gram)) for gram in grams)
+        return len(grams), known, self.tokens, unigram, score
 
 
 @pytest.mark.parametrize("order", [1, 3, 4])
@@ -55,7 +56,9 @@ def test_scores_match_the_formula_across_blocks_and_shards(spark, monkeypatch, o
         assert found[:5] == row[:5] and found[5:] == pytest.approx(row[5:], rel=1e-9)
 
 
-@pytest.mark.parametrize("history", [(), (END,), ("the",), ("of", "the"), (END, "the"), ("new", "of")])
+@pytest.mark.parametrize(
+    "history", [(), (END,), ("the",), ("of", "the"), (END, "the"), ("new", "of")]
+)
 def test_every_history_spreads_a_probability_of_one(history):
     model = PlainModel([prose(n) for n in range(20)], 3)
     outcomes = [*model.vocabulary, "an unknown word"]

@@ -36,7 +36,8 @@ def ids_of(tokenizer_json):
 @given(texts=st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text(), min_size=1))
 def test_ids_are_those_of_the_whole_text(tokenizer, ids_of, texts):
     ids, offsets = tokenizer.encode(pa.array(texts), end_id=0)
-    assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == list(map(ids_of, texts))
+    by_text = [ids[start:stop].tolist() for start, stop in pairwise(offsets)]
+    assert by_text == list(map(ids_of, texts))
 
 
 def test_a_tokenizer_that_rewrites_its_input_is_refused(tokenizer_json):
@@ -49,16 +50,19 @@ def test_a_tokenizer_that_rewrites_its_input_is_refused(tokenizer_json):
 @examples
 @given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 15)), min_size=1, max_size=25))
 def test_no_other_cuts_are_cheaper(steps):
-    positions, penalties = list(accumulate([0] + [gap for gap, _ in steps])), [0] + [p for _, p in steps]
+    gaps, penalties = zip((0, 0), *steps)
+    positions = list(accumulate(gaps))
     penalty = dict(zip(positions, penalties))
 
     @cache
     def least(end: int) -> int:
         starts = [start for start in positions if 0 < end - start <= 10]
-        return min((least(start) + 10 - (end - start) + penalty[end] for start in starts), default=0)
+        costs = (least(start) + 10 - (end - start) + penalty[end] for start in starts)
+        return min(costs, default=0)
 
     cuts = cheapest_cuts(positions, penalties, 10)
-    assert (cuts[0], cuts[-1]) == (0, positions[-1]) and all(0 < b - a <= 10 for a, b in pairwise(cuts))
+    assert (cuts[0], cuts[-1]) == (0, positions[-1])
+    assert all(0 < b - a <= 10 for a, b in pairwise(cuts))
     assert sum(10 - (b - a) + penalty[b] for a, b in pairwise(cuts)) == least(positions[-1])
 
 
@@ -84,12 +88,19 @@ def test_pieces_give_back_every_document_in_order(spark, tokenizer, ids_of, monk
     assert rows(shuffled, *columns) == laid_out
 
 
+def test_rows_that_share_an_id_are_spread_over_runs(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "STRETCH_BYTES", 4000)
+    pieces = pack_documents(documents(spark, [(None, prose(n)) for n in range(50)]), tokenizer)
+    assert len({sequence >> 32 for (sequence,) in rows(pieces, "sequence_id")}) > 3
+
+
 def test_sequences_end_with_sentences_and_are_padded(spark, tokenizer, ids_of):
     first, second, third = "One two three.", ' He said "four five."', " Six seven eight nine ten."
     docs = documents(spark, [(1, first + second + third), (2, "End.")])
     sequences = rows(training_sequences(docs, tokenizer, Layout(window=12), pad_id=-1))
     expected = [ids_of(first + second)[:-1], ids_of(third) + ids_of("End.")]
-    assert sequences == [(n, len(ids), ids + [-1] * (12 - len(ids))) for n, ids in enumerate(expected)]
+    padded = [(n, len(ids), ids + [-1] * (12 - len(ids))) for n, ids in enumerate(expected)]
+    assert sequences == padded
 
 
 def test_an_empty_table_has_no_pieces(spark, tokenizer):

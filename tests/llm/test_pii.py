@@ -24,6 +24,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([ -]?[0-9])+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+SCRAPS = [*"a1.@-_+ (é", "1.", "b.c", "@d.e", "+1"]
 EXAMPLES = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
 
@@ -33,7 +34,7 @@ def tagger(spark):
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"a1.@-_+ (é", "1.", "b.c", "@d.e", "+1"]), max_size=40).map("".join))
+@given(st.lists(st.sampled_from(SCRAPS), max_size=40).map("".join))
 def test_skipping_dead_ends_changes_no_match(text):
     for kind, (pattern, _) in PATTERNS.items():
         expected = [match.span() for match in re.finditer(PLAIN_PATTERNS[kind], text)]

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfmark.llm import queries
+from shelfmark.llm.cli import main
 from shelfmark.workspace import materialize
 from tests.helpers import frame, rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -50,7 +51,8 @@ def test_sequences_are_nearly_full_and_checksums_are_of_the_ids(spark, sample, t
     }
     pieces = rows(queries.packed_sequences(spark, sample))
     for number, start, length, checksum, total, _, _ in pieces:
-        assert (checksum, total) == (zlib.crc32(ids[number][start : start + length]), len(ids[number]))
+        assert checksum == zlib.crc32(ids[number][start : start + length])
+        assert total == len(ids[number])
     tokens = sum(map(len, ids.values()))
     assert sum(piece[2] for piece in pieces) == tokens > 0.97 * 1024 * len({p[5] for p in pieces})
 
@@ -59,7 +61,8 @@ def test_spans_of_personal_data_are_counted_and_digested(spark, sample):
     found = queries.personal_data(spark, sample).toArrow()
     faults = r"""SELECT doc_id FROM result JOIN documents USING (doc_id)
                  WHERE n_email != len(regexp_extract_all(text, '\w@\w'))
-                    OR (n_spans = n_email + n_ip + n_card + n_phone) != (sha256(spans) = base_sha256)
+                    OR (n_spans = n_email + n_ip + n_card + n_phone)
+                       != (sha256(spans) = base_sha256)
                     OR (n_spans > 0 AND NOT regexp_matches(text, '[0-9@]'))
                     OR (n_spans = 0 AND regexp_matches(text, '[0-9]{16}|token = '))"""
     assert ask(sample, faults, found) == [] and max(found["n_spans"].to_pylist()) > 0
@@ -90,7 +93,8 @@ def test_quality_counts_match_their_sql_and_verdicts_the_labels(spark, sample):
 
 
 def test_mostly_junk_has_too_high_a_perplexity(spark, sample):
-    rejected = "SELECT quality, avg((NOT kept)::int) FROM result JOIN labels USING (doc_id) GROUP BY 1"
+    rejected = """SELECT quality, avg((NOT kept)::int)
+                  FROM result JOIN labels USING (doc_id) GROUP BY quality"""
     shares = dict(ask(sample, rejected, queries.perplexity_verdicts(spark, sample)))
     assert shares[0] > 0.6 and shares[1] < 0.05
 
@@ -127,6 +131,29 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, planted, tokenizer_json
     assert rows(pieces, "doc_id", "doc_tokens") == rows(frame(spark, "a long, b long", expected))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [queries.language_model_scores, queries.near_duplicate_groups, queries.packed_sequences],
+)
+def test_results_survive_lost_executors(spark, planted, request, query):
+    undisturbed = rows(query(spark, planted))
+    request.getfixturevalue("losing_executors")
+    assert rows(query(spark, planted)) == undisturbed
+
+
+def test_the_command_line_writes_verdicts_sequences_and_shards(spark, planted, tmp_path):
+    def run(*command: str) -> DataFrame:
+        main([*command, planted, str(tmp_path / command[0])])
+        return spark.read.parquet(str(tmp_path / command[0]))
+
+    n_docs = queries.read_table(spark, planted, "documents").count()
+    assert run("quality_verdicts").count() == n_docs
+    lengths = run("sequences", "--window", "64").selectExpr("size(input_ids)")
+    assert set(rows(lengths)) == {(64,)}
+    shards = rows(run("shards", "--by", "lang", "--target-bytes", "200000"), "_shard")
+    assert len(shards) == n_docs and set(shards) == {(0,), (1,)}
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, planted, name, stage):
     docs = queries.read_table(spark, planted, "documents")

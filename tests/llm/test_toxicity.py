@@ -1,4 +1,4 @@
-"""The grammar, and what is learned from labels. The insults and threats are made up for the test."""
+"""The grammar, and what labels teach. The insults and threats are made up for the test."""
 
 from random import Random
 
