@@ -3,16 +3,18 @@
 Cheap filters come first, so that later stages see less. Personal data is redacted only after
 duplicates and benchmark leaks are gone, since placeholders would hide some of those.
 
-A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. Every stage takes a
-null text for an empty one and gives an empty result for an empty table. All but the last keep the
+A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. Every stage takes
+a null text for an empty one and gives an empty result for an empty table. All but the last keep the
 columns that they are given, whatever these are called.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfmark.llm import decontamination, pii, quality_rules, simhash
+from shelfmark.llm import decontamination, packing, pii, quality_rules, simhash
+from shelfmark.llm.bpe import load_tokenizer
 from shelfmark.llm.pii_examples import starter_examples
-from shelfmark.llm.queries import packing_manifest, read_table
+from shelfmark.llm.queries import read_table
 from shelfmark.workspace import materialize
 
 
@@ -32,13 +34,13 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and update ``n_chars``. All rows stay, and nulls too."""
+    """Replace personal data by placeholders and update ``n_chars``. All rows and nulls stay."""
     return pii.redact_documents(docs, pii.train_tagger(starter_examples(spark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row's tokens into pieces of sequences of 1024, in the order of the ids."""
-    return packing_manifest(docs)
+    """Lay every row's token ids out in sequences of 1024, as pieces that each have a checksum."""
+    return packing.pack_documents(docs, load_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
