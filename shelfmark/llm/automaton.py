@@ -7,6 +7,7 @@ arc for each word that followed it, and a failure arc to the history without its
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,7 +17,7 @@ from shelfmark.llm.tokens import END, WordStream
 ROOT = 0
 
 # A stream is walked in lanes of this many tokens, all side by side.
-LANE_TOKENS = 256
+LANE_TOKENS = 32
 
 
 @dataclass(frozen=True)
@@ -68,50 +69,45 @@ class BackoffAutomaton:
 
         ``tokens`` and ``distinct`` are the length and the vocabulary size of the training text.
         """
-        labels, reach = len(stream.hashes), stream.reach()
-        # Every n-gram gets a number after the root's. It names its arc, and its state if it has one.
-        count = np.concatenate([[tokens], *counts])
-        failure = smoothing.failure(count)
-        probability = np.ones(len(count))
-        arc_keys = np.zeros(len(count), np.int64)
-        targets, shorter = np.full((2, len(count)), ROOT, np.int32)
-
-        ending_at, first_number = np.full(len(reach), ROOT, np.int32), 1
-        for n, keys in enumerate(stream.ngram_keys(len(counts)), start=1):
-            positions = np.flatnonzero(reach >= n)
-            numbers = np.unique(keys[positions], return_inverse=True)[1]
-            example = np.empty(len(counts[n - 1]), np.int64)
-            example[numbers] = positions
-            grams = np.arange(len(example)) + first_number
-            history, suffix, word = ending_at[example - 1], ending_at[example], stream.words[example]
+        labels, order, reach = len(stream.hashes), len(counts), stream.reach()
+        arcs, failures = [], [([ROOT], [0.0])]
+        # The n-grams of the order before, and which of them ends at each position.
+        below = _Order(np.array([tokens]), np.ones(1), np.array([ROOT], np.int32))
+        ending_at, n_states = np.zeros(len(reach), np.int32), 1
+        for n, (keys, count) in enumerate(zip(stream.ngram_keys(order), counts), start=1):
+            example, numbers = _number_distinct(keys, (reach >= n) | (n == 1))
+            history, suffix = ending_at[example - 1], ending_at[example]
+            word = stream.words[example]
             if n == 1:
-                probability[grams] = smoothing.at_root(count[grams], tokens, distinct)
+                probability = smoothing.at_root(count, tokens, distinct)
             else:
-                own = (1 - failure[history]) * count[grams] / np.maximum(count[history], 1)
-                probability[grams] = own + failure[history] * probability[suffix]
-            # After an end, the only history that counts is that a document begins.
-            is_state = (count[grams] > 0) & (n < len(counts)) & ((word != END) | (n == 1))
-            arc_keys[grams] = history.astype(np.int64) * labels + word
-            targets[grams] = np.where(is_state, grams, targets[suffix])
-            shorter[grams] = suffix
-            ending_at[positions] = numbers + first_number
-            if n == 1:
-                ending_at[0] = ending_at[-1]
-            first_number += len(grams)
-
-        is_arc = count > 0
-        is_arc[ROOT], is_arc[1 : 1 + labels] = False, True
-        arcs = np.flatnonzero(is_arc)
-        arcs = arcs[np.argsort(arc_keys[arcs])]
-        weights = np.log10(probability[arcs])
-        return cls(labels, arc_keys[arcs], targets[arcs], weights, shorter, np.log10(failure))
+                failure = smoothing.failure(below.count)
+                per_count = (1 - failure) / np.maximum(below.count, 1)
+                probability = count * per_count[history]
+                probability += failure[history] * below.probability[suffix]
+
+            target = below.target[suffix]
+            if n < order:
+                # After an end, the only history that counts is that a document begins.
+                states = np.flatnonzero((count > 0) & ((word != END) | (n == 1)))
+                failures.append((target[states], np.log10(smoothing.failure(count[states]))))
+                target[states] = np.arange(n_states, n_states := n_states + len(states))
+            seen = (count > 0) | (n == 1)
+            key = below.target[history[seen]].astype(np.int64) * labels + word[seen]
+            by_key = np.argsort(key)
+            arcs.append((key[by_key], target[seen][by_key], np.log10(probability[seen])[by_key]))
+            below, ending_at = _Order(count, probability, target), numbers
+        # States are numbered order by order, so the arcs are sorted as they stand.
+        return cls(labels, *map(np.concatenate, zip(*arcs)), *map(np.concatenate, zip(*failures)))
 
     def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read one word in each state, failing until it has an arc. Gives new states and weights."""
+        """Read one word in each state, failing until it has an arc. Gives states and weights."""
         states, weights = states.astype(np.int64), np.zeros(len(words))
         waiting = np.arange(len(words))
         while len(waiting):
             wanted = states[waiting] * self.labels + words[waiting]
+            in_order = np.argsort(wanted)  # Searches for rising keys stay in the processor's cache.
+            wanted, waiting = wanted[in_order], waiting[in_order]
             arcs = np.minimum(np.searchsorted(self.arc_keys, wanted), len(self.arc_keys) - 1)
             found = self.arc_keys[arcs] == wanted
             moved, arcs, waiting = waiting[found], arcs[found], waiting[~found]
@@ -138,3 +134,22 @@ class BackoffAutomaton:
     def root_weights(self) -> np.ndarray:
         """Each word's weight without any history."""
         return self.arc_weights[: self.labels]
+
+
+class _Order(NamedTuple):
+    """The distinct n-grams of one order: how often and how likely each is, and where it leads."""
+
+    count: np.ndarray
+    probability: np.ndarray
+    target: np.ndarray
+
+
+def _number_distinct(keys: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct valid key, in their order, and each position's rank in it."""
+    positions = np.flatnonzero(valid).astype(np.int32)[np.argsort(keys[valid])]
+    ordered = keys[positions]
+    is_first = np.ones(len(positions), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    ranks = np.zeros(len(keys), np.int32)
+    ranks[positions] = np.cumsum(is_first, dtype=np.int32) - 1
+    return positions[is_first], ranks

@@ -21,8 +21,8 @@ from shelfmark.llm.frames import ids_and_texts
 from shelfmark.llm.tokens import WordStream
 from shelfmark.workspace import materialize
 
-# Text in a block. Larger blocks ask for fewer n-grams per token, and take more memory.
-BLOCK_BYTES = 8 << 20
+# Text in a block. Larger blocks ask for fewer n-grams per token, but outgrow the caches.
+BLOCK_BYTES = 4 << 20
 
 _BLOCK = """doc_ids array<long>, trains array<boolean>, lengths array<long>, words binary,
             hashes binary, tokens long, train_tokens long"""
