@@ -4,8 +4,8 @@ The smoothing is that of Chen and Goodman, "An Empirical Study of Smoothing Tech
 Modeling" (1998), with the unigrams interpolated with a uniform distribution over the vocabulary and
 one unknown word.
 
-The model is stored so that scoring is a sum. With p(g) the probability of an n-gram's last word, and
-b(h) the share that a history leaves to the shorter one, the n-gram hw gets the weight
+The model is stored so that scoring is a sum. With p(g) the probability of an n-gram's last word,
+and b(h) the share that a history leaves to the shorter one, the n-gram hw gets the weight
 
     log p(hw) - log b(h) - log p(hw without its first word) + log b(hw).
 
@@ -14,6 +14,7 @@ that of as many unknown words. So an inner join does it, and n-grams that the mo
 """
 
 from collections.abc import Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial, reduce
 from math import log10
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.batches import map_texts
 from shelfmark.llm.frames import settle
 from shelfmark.llm.tokens import WordStream
+from shelfmark.workspace import scratch_scope
 
 # The most frequent n-grams, at most so many, are looked up in the tasks. They would skew the join.
 HOT_NGRAMS = 1 << 19
@@ -49,6 +51,14 @@ def train(texts: DataFrame, order: int = 3) -> KneserNeyModel:
     Tokens are the words between ASCII white space and one end token. With no rows, all tokens are
     the unknown word, whose probability is 1.
     """
+    lasting = copy_context()
+    with scratch_scope(texts.sparkSession):  # The tables on the way are several times the model.
+        unknown, ngrams = _estimate(texts, order)
+        return KneserNeyModel(order, log10(unknown), lasting.run(settle, ngrams))
+
+
+def _estimate(texts: DataFrame, order: int) -> tuple[float, DataFrame]:
+    """The probability of an unknown word, and the weighted n-grams."""
     counted = settle(_adjusted_counts(texts, order))
     discounted = counted.withColumn("discount", _discount(counted, order))
     root = discounted.where("n = 1").agg(F.count("*"), F.sum("adjusted"), F.sum("discount")).first()
@@ -86,7 +96,7 @@ def train(texts: DataFrame, order: int = 3) -> KneserNeyModel:
         .join(histories.selectExpr("history AS key", "backoff"), "key", "left")
         .selectExpr("key", "count", "log10(p / backed_off * coalesce(backoff, 1)) AS weight")
     )
-    return KneserNeyModel(order, log10(unknown), settle(weighted))
+    return unknown, weighted
 
 
 def log_probabilities(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
@@ -156,7 +166,7 @@ def _count(order: int, docs: pa.RecordBatch) -> dict:
         reach, shorter = stream.reach(), np.zeros(len(stream.words), np.int64)
         for n, keys in enumerate(stream.ngram_keys(order), start=1):
             keys, positions = keys.view(np.int64), np.flatnonzero(reach >= n)
-            distinct, first, count = np.unique(keys[positions], return_index=True, return_counts=True)
+            distinct, first, _, count = np.unique_all(keys[positions])
             at = positions[first]
             yield np.full(len(at), n), distinct, shorter[at - 1], shorter[at], reach[at] == n, count
             shorter = keys
