@@ -1,60 +1,69 @@
 """Corpus-wide counts, delivered to the blocks of documents that need them.
 
 Each block sends its distinct keys with their local counts to the shards that own them. A shard adds
-them up and answers every block with the totals of its keys. So a key that is a third of the corpus
-still costs one entry per block, and nobody ever holds the whole table.
+them up and answers every block with the totals of its keys, so nobody ever holds the whole table.
 
 A message carries all the keys that one block has for one shard, sorted and compressed. That takes a
-third of the bytes and a fraction of the time that a row for each key would.
+third of the bytes and a fraction of the time that a row for each key would. To keep messages that
+long in a corpus of any size, no sender addresses more than ``FAN_OUT`` shards. If more are needed,
+relays merge the messages of many blocks and pass them on to narrower shards, as a combiner would.
+So even a key that is in every block reaches its shard only a few hundred times.
 """
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import offsets_of, pack, unpack
-from shelfmark.llm.batches import Batches, map_partitions, sorted_groups
+from shelfmark.llm.batches import Batches, arrow_schema, map_partitions, sorted_groups
 from shelfmark.llm.frames import settle
 
-# Shards are made so many that one gets about this number of entries at most.
+# Shards and relays are made so many that one gets about this number of entries at most.
 ENTRIES_PER_SHARD = 2_000_000
+FAN_OUT = 256
+# Beyond this many blocks or shards, a task takes several in turn.
+MAX_TASKS = 1 << 17
+
+_MESSAGES = "block long, shard long, keys binary, counts binary"
+_ANSWERS = "block long, shard long, totals binary, counted_keys long"
 
 LocalCounts = Callable[[dict], tuple[np.ndarray, np.ndarray]]
 
 
-def exchange_counts(blocks: DataFrame, local_counts: LocalCounts, entries: int) -> DataFrame:
-    """The shards' answers: ``block``, ``shard``, ``totals`` and the shard's ``counted_keys``.
+class Totals(NamedTuple):
+    """The ``answers`` to each ``block``, and those of the shards that did the final sums."""
+
+    answers: DataFrame
+    final_answers: DataFrame
+
+    def distinct_keys(self) -> int:
+        """How many keys have a total above zero."""
+        per_shard = self.final_answers.select("shard", "counted_keys").distinct()
+        return per_shard.groupBy().sum("counted_keys").first()[0] or 0
+
+
+def exchange_counts(blocks: DataFrame, local_counts: LocalCounts, entries: int) -> Totals:
+    """Sum the counts of all blocks. :func:`read_totals` reads a block's answers.
 
     ``local_counts`` gives the sorted, distinct 64-bit hashes of a row of ``blocks`` and their
     counts, which may be zero. ``entries`` is an upper bound on the number of all those hashes.
     """
     cores = blocks.sparkSession.sparkContext.defaultParallelism
-    shards = max(cores, -(-entries // ENTRIES_PER_SHARD))
+    shards = max(min(cores, FAN_OUT), -(-entries // ENTRIES_PER_SHARD))
+    addressed = min(shards, FAN_OUT)
 
     def ask(batches: Batches) -> Iterator[dict]:
         for batch in batches:
             for row in range(len(batch)):
                 (block,) = batch.slice(row, 1).to_pylist()
-                yield _messages(block["block"], *local_counts(block), shards)
-
-    def answer(batches: Batches) -> Iterator[dict]:
-        for _, messages in sorted_groups(batches, "shard"):
-            yield _answers(pa.concat_batches(list(messages)))
-
-    asked = map_partitions(blocks, ask, "block long, shard long, keys binary, counts binary")
-    by_shard = asked.repartition(shards, "shard").sortWithinPartitions("shard")
-    return settle(
-        map_partitions(by_shard, answer, "block long, shard long, totals binary, counted_keys long")
-    )
+                yield _messages(block["block"], *local_counts(block), addressed)
 
-
-def distinct_keys(answers: DataFrame) -> int:
-    """How many keys have a total above zero."""
-    per_shard = answers.select("shard", "counted_keys").distinct()
-    return per_shard.groupBy().sum("counted_keys").first()[0] or 0
+    return _resolve(map_partitions(blocks, ask, _MESSAGES), addressed, shards)
 
 
 def read_totals(answers: pa.Table) -> np.ndarray:
@@ -63,27 +72,76 @@ def read_totals(answers: pa.Table) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint64), *map(unpack, parts)]).astype(np.int64)
 
 
-def _messages(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> dict:
+def grouped(rows: DataFrame, key: str, groups: int) -> GroupedData:
+    """Rows by ``key``, with a task for each group: they are far more work than they weigh."""
+    return _dealt(rows, key, groups).groupBy(key)
+
+
+def _dealt(rows: DataFrame, key: str, groups: int) -> DataFrame:
+    return rows.repartition(min(max(groups, 1), MAX_TASKS), key)
+
+
+def _resolve(messages: DataFrame, addressed: int, shards: int) -> Totals:
+    """Answer messages to ``addressed`` ranges of keys; through relays, if shards are narrower."""
+    if addressed == shards:
+        answers = settle(_per_group(messages, "shard", shards, _answer, _ANSWERS))
+        return Totals(answers, answers)
+
+    relays, narrower = -(-shards // addressed), min(addressed * FAN_OUT, shards)
+    relay = F.expr(f"shard * {relays} + pmod(xxhash64(block), {relays})")
+    held, schema = settle(messages.withColumn("relay", relay)), arrow_schema(_ANSWERS)
+
+    def pass_on(number: int, received: pa.RecordBatch) -> dict:
+        keys, counts, _ = _merge(received)
+        return _messages(number, keys, counts, narrower)
+
+    def hand_back(received: pa.Table, answered: pa.Table) -> pa.Table:
+        return pa.table(_answers(received, read_totals(answered), _merge(received)[2]), schema)
+
+    above = _resolve(_per_group(held, "relay", shards, pass_on, _MESSAGES), narrower, shards)
+    both = grouped(held, "relay", shards).cogroup(grouped(above.answers, "block", shards))
+    return above._replace(answers=settle(both.applyInArrow(hand_back, _ANSWERS)))
+
+
+def _per_group(
+    rows: DataFrame, key: str, groups: int, task: Callable[[int, pa.RecordBatch], dict], ddl: str
+) -> DataFrame:
+    def run(batches: Batches) -> Iterator[dict]:
+        for number, group in sorted_groups(batches, key):
+            yield task(number, pa.concat_batches(list(group)))
+
+    return map_partitions(_dealt(rows, key, groups).sortWithinPartitions(key), run, ddl)
+
+
+def _messages(sender: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> dict:
     # Shards own ranges of keys, so each one's part of the sorted keys is a slice.
     owner, firsts = np.unique((keys >> 32) * shards >> 32, return_index=True)
     parts = [slice(*bounds) for bounds in pairwise([*firsts, len(keys)])]
     return {
-        "block": np.full(len(parts), block),
+        "block": np.full(len(parts), sender),
         "shard": owner.astype(np.int64),
         "keys": [pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
         "counts": [pack(counts[part]) for part in parts],
     }
 
 
-def _answers(messages: pa.RecordBatch) -> dict:
+def _merge(messages: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys, their summed counts, and where each message's keys are among them."""
     keys = [np.cumsum(unpack(steps.as_py())) for steps in messages["keys"]]
     counts = np.concatenate([unpack(packed.as_py()) for packed in messages["counts"]])
-    places = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    totals = np.bincount(places, counts)
-    bounds = pairwise(offsets_of([len(part) for part in keys]))
+    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    bounds = offsets_of([len(part) for part in keys])[1:-1]
+    return distinct, np.bincount(places, counts), np.split(places, bounds)
+
+
+def _answer(_shard: int, messages: pa.RecordBatch) -> dict:
+    return _answers(messages, *_merge(messages)[1:])
+
+
+def _answers(messages: pa.RecordBatch | pa.Table, totals: np.ndarray, places: list) -> dict:
     return {
         "block": messages["block"],
         "shard": messages["shard"],
-        "totals": [pack(totals[places[start:stop]]) for start, stop in bounds],
+        "totals": [pack(totals[own]) for own in places],
         "counted_keys": np.full(len(messages), np.count_nonzero(totals)),
     }

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.arrays import pack, unpack
 from shelfmark.llm.automaton import BackoffAutomaton, Smoothing
 from shelfmark.llm.batches import arrow_schema, map_texts
-from shelfmark.llm.block_counts import distinct_keys, exchange_counts, read_totals
+from shelfmark.llm.block_counts import exchange_counts, grouped, read_totals
 from shelfmark.llm.frames import ids_and_texts
 from shelfmark.llm.tokens import WordStream
 from shelfmark.workspace import materialize
@@ -50,22 +50,17 @@ def score_documents(
     sizes = blocks.agg(F.count("*"), F.sum("tokens"), F.sum("train_tokens")).first()
     n_blocks, tokens, train_tokens = (size or 0 for size in sizes)
 
-    answers = [
-        exchange_counts(blocks, partial(_count_ngrams, n), tokens).withColumn("n", F.lit(n))
-        for n in range(1, order + 1)
-    ]
-    distinct, schema = distinct_keys(answers[0]), arrow_schema(_SCORES)
+    totals = [exchange_counts(blocks, partial(_count_ngrams, n + 1), tokens) for n in range(order)]
+    distinct, schema = totals[0].distinct_keys(), arrow_schema(_SCORES)
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        counts = [read_totals(answered.filter(pc.field("n") == n + 1)) for n in range(order)]
+        counts = [read_totals(answered.filter(pc.field("n") == n)) for n in range(order)]
         scores = _score_block(block.to_pylist()[0], counts, train_tokens, distinct, smoothing)
         return pa.table(scores, schema)
 
-    def by_block(rows: DataFrame):
-        return rows.repartition(max(n_blocks, 1), "block").groupBy("block")
-
-    all_answers = reduce(DataFrame.union, answers)
-    return by_block(blocks).cogroup(by_block(all_answers)).applyInArrow(score, _SCORES)
+    by_order = (each.answers.withColumn("n", F.lit(n)) for n, each in enumerate(totals))
+    answers = grouped(reduce(DataFrame.union, by_order), "block", n_blocks)
+    return grouped(blocks, "block", n_blocks).cogroup(answers).applyInArrow(score, _SCORES)
 
 
 def _encode(docs: pa.RecordBatch) -> dict:

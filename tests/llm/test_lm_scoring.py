@@ -42,8 +42,9 @@ class PlainModel:
         return len(grams), known, self.tokens, unigram, score
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_match_the_formula_across_blocks_and_shards(spark, monkeypatch, order):
+@pytest.mark.parametrize("order, fan_out", [(1, 256), (3, 3), (4, 256)])
+def test_scores_match_the_formula_across_blocks_and_relays(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(block_counts, "FAN_OUT", fan_out)
     monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 3000)
     monkeypatch.setattr(block_counts, "ENTRIES_PER_SHARD", 3000)
     corpus = [row[:2] for row in ODD_ROWS] + [(100 + n, prose(n % 25)) for n in range(40)]
