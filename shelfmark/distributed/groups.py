@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.distributed.sizes import is_small
+
 # Large groups are named by their hash bucket, so at most this many numbers are ever collected.
 BUCKETS = 1 << 14
 
@@ -12,16 +14,18 @@ BUCKETS = 1 << 14
 def in_large_group(rows: DataFrame, keys: Sequence[str], is_large: Column) -> Column | None:
     """A filter that passes every large group whole, and few others; ``None`` if none is large.
 
-    ``is_large`` is an aggregate over one group. Runs a job.
+    ``is_large`` is an aggregate over one group. Runs a job, unless the tables are small.
     """
+    if is_small(rows):
+        return None
     bucket = F.pmod(F.xxhash64(*keys), BUCKETS)
     buckets = _large_groups(rows, keys, is_large).agg(F.collect_set(bucket)).first()[0]
     return bucket.isin(buckets) if buckets else None
 
 
 def any_large_group(rows: DataFrame, keys: Sequence[str], is_large: Column) -> bool:
-    """Whether the aggregate ``is_large`` holds for some group. Runs a job."""
-    return not _large_groups(rows, keys, is_large).isEmpty()
+    """Whether the aggregate ``is_large`` holds for some group of a table that isn't small."""
+    return not is_small(rows) and not _large_groups(rows, keys, is_large).isEmpty()
 
 
 def _large_groups(rows: DataFrame, keys: Sequence[str], is_large: Column) -> DataFrame:

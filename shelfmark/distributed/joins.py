@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from shelfmark.distributed.sizes import cheap_to_reread, is_small
 from shelfmark.workspace import materialize, materialize_counted
 
 # A key with more rows than this is hot, and is dealt out over tasks in shares of about this size.
 HOT_KEY_ROWS = 100_000
+# Keys are counted in a sample that has about so many rows of one that is just hot.
+SAMPLED_PER_HOT_KEY = 100
 # The most keys that are salted in one join. Any further one has under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
-# Keys aren't counted if no table that the rows come from is larger than this.
-SMALL_TABLE_BYTES = 4 << 20
 # The most keys that are broadcast at once.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -25,13 +26,15 @@ def skew_join(
 ) -> DataFrame:
     """An inner or left equi-join that spreads the hot keys of ``many`` over tasks, in any session.
 
-    A counting job finds those keys. Their rows get a salt from their other columns, which is the
+    A job on a sample finds those keys. Their rows get a salt from their other columns, which is the
     same whenever a task is retried, and their ``lookup`` rows are repeated for every salt. Without
     hot keys this is a plain join, whose partitioning a later aggregate can use.
     """
     keys = _as_list(on)
-    hot = _hot_keys(many, keys)
-    if not hot:
+    if is_small(many):
+        return many.join(lookup, keys, how)
+    many = cheap_to_reread(many)
+    if not (hot := _hot_keys(many, keys)):
         return many.join(lookup, keys, how)
 
     def is_hot(rows: DataFrame) -> Column:
@@ -54,7 +57,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> Da
     It spares a following join or aggregate the shuffle of a large table for the sake of a few rows.
     """
     keys = _as_list(on)
-    if _is_small(rows):
+    if is_small(rows):
         return rows
     distinct, count = materialize_counted(wanted.select(*keys).distinct())
     if count > MAX_BROADCAST_KEYS:
@@ -67,6 +70,8 @@ def look_up(
     asked: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``asked`` to a much larger table, shuffling little more of it than matches."""
+    if not is_small(table):
+        asked = cheap_to_reread(asked)
     return skew_join(asked, prefilter(table, asked, on), on, how)
 
 
@@ -122,21 +127,14 @@ def _source_file(rows: DataFrame, on: str, fallback_sources: int) -> Column:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash of each hot key with its number of rows."""
-    if _is_small(rows):
-        return {}
-    counts = rows.groupBy(F.expr(_key_hash(rows, keys))).count()
-    hottest = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
+    """The hash of each hot key with an estimate of its rows. A wrong one costs time, never rows."""
+    one_in = max(HOT_KEY_ROWS // SAMPLED_PER_HOT_KEY, 1)
+    sample = rows.selectExpr(f"{_key_hash(rows, keys)} AS key").sample(1 / one_in, seed=0)
+    estimates = sample.groupBy("key").agg((F.count("*") * one_in).alias("rows"))
+    hottest = estimates.where(F.col("rows") > HOT_KEY_ROWS).orderBy(F.desc("rows"))
     return dict(hottest.take(MAX_HOT_KEYS))
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether all the tables behind ``rows`` are small, going by their files. Runs no job."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (tables.apply(n).computeStats().sizeInBytes() for n in range(tables.size()))
-    return all(int(str(size)) <= SMALL_TABLE_BYTES for size in sizes)
-
-
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 

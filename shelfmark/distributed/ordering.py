@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfmark.distributed.groups import any_large_group
-from shelfmark.workspace import materialize
+from shelfmark.distributed.sizes import is_small
+from shelfmark.workspace import materialize, materialize_counted
 
 # The most rows of one group that a single task is given to sort.
 MAX_GROUP_ROWS = 200_000
@@ -30,23 +31,30 @@ def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     return any_large_group(rows, keys, F.count("*") > MAX_GROUP_ROWS)
 
 
+def in_order(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort across the cluster. Small tables are spared the jobs that sample and shuffle them."""
+    sliced = rows.coalesce(1) if is_small(rows) else rows.repartitionByRange(*order)
+    return sliced.sortWithinPartitions(*order)
+
+
 def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort across the cluster, giving each row its ``_slice`` and its ``_offset`` in that slice.
 
     Every query samples its own slice bounds, so materialize the result to read it more than once.
     """
-    place = {
-        "_slice": F.spark_partition_id(),
-        "_offset": F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK),
-    }
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(place)
+    return _with_places(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+
+
+def _with_places(ordered: DataFrame) -> DataFrame:
+    offset = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    return ordered.withColumns({"_slice": F.spark_partition_id(), "_offset": offset})
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
     """Number all rows without gaps, starting at ``after + 1``."""
-    placed = materialize(sorted_slices(rows, order))
+    placed, count = materialize_counted(_with_places(in_order(rows, order)))
     start = F.lit(after + 1)
-    if len(placed.inputFiles()) > 1:  # A single file is a single slice, which needs no counting.
+    if count and len(placed.inputFiles()) > 1:  # A single file is a single slice.
         sizes = dict(placed.groupBy("_slice").count().collect())  # One row per partition.
         starts = accumulate((sizes.get(n, 0) for n in range(max(sizes))), initial=after + 1)
         start = F.lit(list(starts))[F.col("_slice")]

@@ -35,6 +35,14 @@ def local_path(url: str) -> str | None:
     return "/" + url.removeprefix("file:").lstrip("/") if url.startswith("file:") else None
 
 
+def parquet_rows(spark: SparkSession, url: str) -> int:
+    """The row count in the footer of one of a DataFrame's ``inputFiles``."""
+    path = _hadoop(spark, "Path")(getattr(spark._jvm, "java.net.URI")(url))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(reader.open(spark._jsc.hadoopConfiguration(), path)) as file:
+        return file.getRecordCount()
+
+
 class Folder:
     """Names are taken relative to the folder; absolute paths and URLs stand for themselves."""
 

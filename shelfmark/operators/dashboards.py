@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.distributed.joins import skew_join
+from shelfmark.distributed.ordering import in_order
 from shelfmark.functions import labels
 from shelfmark.functions.labels import IMPORT, VALIDATION
 from shelfmark.functions.paths import log_link, report_link
@@ -46,7 +47,7 @@ def top_level(studies: DataFrame, versions: DataFrame, in_page_order: bool = Fal
         )
     )
     if in_page_order:  # The last column lets several tasks share the repeated rows of one study.
-        rows = rows.orderBy("org_id", "study_id", "id", ascending=False)
+        rows = in_order(rows, [*map(F.desc, ["org_id", "study_id", "id"])])
     return rows.select(*TOP_LEVEL.columns)
 
 
@@ -69,7 +70,7 @@ def second_level(
     )
     rows = with_version(validations, versions.join(imports, "id", "left"))
     if in_page_order:
-        rows = rows.orderBy("study_id", "study_version_id", "validation_id", ascending=False)
+        rows = in_order(rows, [*map(F.desc, ["study_id", "study_version_id", "validation_id"])])
     validation_success = labels.is_success(F.col("validation_status_code"))
     return rows.withColumn("validation_success", validation_success).select(*SECOND_LEVEL.columns)
 

@@ -339,6 +339,8 @@ SECOND_LEVEL = Table(
         "import_time_added",
     ),
 )
+# How many tool results each version had when its report and its log were last written.
+REPORTED = Table("reported", dict(study_version_id=LONG, count=LONG))
 
 
 def declared_tables() -> list[Table]:

@@ -19,7 +19,7 @@ from shelfmark.errors import CommitConflict
 from shelfmark.filesystem import Folder
 from shelfmark.schemas import Table
 from shelfmark.sources.tables import Tables, empty_table
-from shelfmark.workspace import write_counted
+from shelfmark.workspace import NO_SUCCESS_MARKER, count_written
 
 log = logging.getLogger(__name__)
 
@@ -115,14 +115,13 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        folder, count = self._write(table, rows)
-        self.set_folders(table, [folder])
-        return self.store.load(table, [folder] if count else [])
+        self.set_folders(table, [self._write(table, rows)])
+        return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows``. If the table has a key, they must bring new values of it."""
-        folder, count = self._write(table, rows)
-        added = [folder] if count else []
+        """Add ``rows`` to a Parquet table. If it has a key, they must bring new values of it."""
+        folder = self._write(table, rows)
+        added = [folder] if count_written(self.store.load(table, [folder])) else []
         self.set_folders(table, self.folders(table) + added)
         return self.store.load(table, added)
 
@@ -168,11 +167,12 @@ class Transaction(Snapshot):
         log.info("Commit %d of %s", self.number, self.store.folder.root)
         return Snapshot(self.store, self.number, **deepcopy(state))
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, int]:
-        """Write the table's columns of ``rows`` to a new folder; return its name and row count."""
+    def _write(self, table: Table, rows: DataFrame) -> str:
+        """Write the table's columns of ``rows`` to a new folder, and return its name."""
         folder = self.new_folder(table)
-        path = self.store.folder.resolve(folder)
-        return folder, write_counted(rows.to(table.schema), path, self.store.file_format)
+        writer = rows.to(table.schema).write.options(ignoreNullFields=False, **NO_SUCCESS_MARKER)
+        writer.save(self.store.folder.resolve(folder), self.store.file_format)
+        return folder
 
 
 def _commit_file(number: int) -> str:

@@ -10,14 +10,15 @@ from contextvars import ContextVar, copy_context
 from functools import cache
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.filesystem import hadoop_files, hadoop_path
+from shelfmark.filesystem import hadoop_files, hadoop_path, parquet_rows
 
 # A folder is only ever read after its write has returned, so a marker file would tell nothing.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+FEW_FILES = 16
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
 
 
@@ -79,18 +80,25 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of rows, without a job to count them."""
-    folder = scratch_folder(rows.sparkSession, "step")
-    count = write_counted(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder), count
+    """``materialize``, and the number of rows.
+
+    If there are none the optimiser is told, and drops every later join and scan that hangs on them.
+    """
+    copy = materialize(rows)
+    count = count_written(copy)
+    return copy if count else copy.limit(0), count
+
 
+def count_written(table: DataFrame) -> int:
+    """The rows of whole Parquet files. A few footers are read sooner than a job could start.
 
-def write_counted(rows: DataFrame, folder: str, file_format: str = "parquet") -> int:
-    """Write ``rows`` to a new folder and return how many there were."""
-    written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write
-    writer.options(ignoreNullFields=False, **NO_SUCCESS_MARKER).save(folder, file_format)
-    return written.get["rows"]
+    An ``Observation`` on the write would do as well, but in Spark 4.1 it leaves the session unfit
+    for MLlib's models.
+    """
+    files = table.inputFiles()
+    if len(files) > FEW_FILES:
+        return table.count()
+    return sum(parquet_rows(table.sparkSession, url) for url in files)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:

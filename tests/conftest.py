@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from shelfmark.distributed import sizes
 from shelfmark.plans.site import Site
 from shelfmark.queries.context import SETTINGS
 from shelfmark.session import build_session
@@ -70,9 +71,10 @@ def configure(spark):
 
 
 @pytest.fixture
-def many_partitions(configure):
+def many_partitions(configure, monkeypatch):
     """Keep tiny inputs spread over all shuffle partitions, as large ones would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(sizes, "SMALL_TABLE_BYTES", -1)
 
 
 @pytest.fixture

@@ -17,7 +17,6 @@ def as_if_large(configure, many_partitions, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", 1)
     monkeypatch.setattr(fingerprints, "MAX_LIST_BYTES", 200)
-    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", -1)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
     monkeypatch.setattr(wildcards, "FEW_PATTERNS", 1)
     monkeypatch.setattr(grants, "PUBLIC_BATCH", 1)

@@ -122,6 +122,17 @@ def test_a_crash_shows_nothing_and_a_rerun_changes_nothing(spark, site, tmp_path
         assert catalogue(site) == catalogue(undisturbed)
 
 
+def test_a_sync_starts_a_bounded_number_of_jobs_and_fewer_if_nothing_is_new(spark, site):
+    def jobs_of_sync(number: int, body: bytes) -> int:
+        started = spark._jsc.sc().dagScheduler().numTotalJobs
+        before = started()
+        sync(site, number, {"/lab/s/a": body, "/lab/s/access.txt": body + b"@x.org"})
+        return started() - before
+
+    _, changed, unchanged = (jobs_of_sync(*poll) for poll in enumerate([b"p", b"q", b"q"]))
+    assert unchanged < changed < 70
+
+
 def test_creating_tables_again_leaves_their_rows(site):
     fill(site, {ACCESS_LOG: [(1, 2, 3)]})
     site.create_missing_tables()

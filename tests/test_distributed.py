@@ -118,7 +118,6 @@ def test_a_hot_key_is_spread_over_tasks_in_any_session(spark, configure, monkeyp
             "spark.sql.adaptive.skewJoin.enabled": "false",
         }
     )
-    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 200)
     key = "int(if(id % 3 = 0, id % 997, id % 3)) AS key"
     facts = spark.range(0, 9000, 1, 8).selectExpr("id", key)
@@ -140,7 +139,6 @@ def test_skew_join_matches_ints_with_bigints(spark):
 
 @pytest.mark.parametrize("limit", [100, 1000], ids=["too many keys", "few keys"])
 def test_filtered_joins_are_exact_however_many_keys(spark, monkeypatch, limit):
-    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     wide = spark.range(5000).selectExpr("string(id) AS key", "id AS payload")
     wanted = spark.range(0, 6000, 20).selectExpr("string(id) AS key")
