@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.batches import text_or_empty
 from shelfmark.llm.expressions import ALL_STOP_WORDS, indexes
-from shelfmark.llm.frames import broadcast_if_small, document_key, is_small, match_documents
+from shelfmark.llm.frames import broadcast_if_small, document_key, fits_broadcast, match_documents
 from shelfmark.workspace import materialize
 
 NUMBER, UNIT, NAME = SLOTS = ("<number>", "<unit>", "<name>")
@@ -192,7 +192,7 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching)
         .withColumn("hash", F.explode(F.array(*hashes)))
     )
     own_values = {"values": F.slice("values", F.col("start") + 1, matching.window)}
-    if is_small(items):
+    if fits_broadcast(items):
         matches = windows.join(F.broadcast(items), "hash").withColumns(own_values)
     else:
         matches = windows.withColumns(own_values).join(items, "hash")

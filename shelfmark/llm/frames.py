@@ -41,13 +41,13 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def is_small(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a written table of narrow rows may be broadcast. Runs a counting job."""
     return rows.count() <= MAX_BROADCAST_ROWS
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if is_small(rows) else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -104,8 +104,7 @@ def log_probabilities(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
 
     Rows with the same id are summed. Neither column may be null.
     """
-    hottest = model.ngrams.orderBy(F.desc("count"), "key").limit(HOT_NGRAMS)
-    hot = hottest.select("key", "weight").toArrow().sort_by("key")
+    hot = _hottest(model.ngrams).select("key", "weight").toArrow().sort_by("key")
     lookups = _Lookups(hot["key"].to_numpy(), hot["weight"].to_numpy(), _presence(model.ngrams))
     ask = partial(_ask, lookups, model.order)
     asked = map_texts(texts, ask, "id long, key long, tokens int, hot_weight double")
@@ -195,6 +194,17 @@ class _Lookups:
         return np.where(self.hot_keys[places] == keys, self.hot_weights[places], np.nan)
 
 
+def _hottest(ngrams: DataFrame) -> DataFrame:
+    """The most frequent n-grams, found from the few thousand different counts instead of a sort."""
+    room = HOT_NGRAMS
+    for count, holders in sorted(ngrams.groupBy("count").count().collect(), reverse=True):
+        if holders > room:
+            is_lucky = (F.col("count") == count) & (F.pmod("key", holders) < room)
+            return ngrams.where((F.col("count") > count) | is_lucky).limit(HOT_NGRAMS)
+        room -= holders
+    return ngrams
+
+
 def _presence(ngrams: DataFrame) -> np.ndarray:
     bit = f"shiftrightunsigned(key, {64 - PRESENCE_BITS})"
     words = ngrams.groupBy(F.expr(f"{bit} div 64 AS word"))

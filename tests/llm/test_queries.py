@@ -14,6 +14,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from shelfmark.llm import queries
 from shelfmark.llm.cli import main
+from shelfmark.llm.quality_rules import keep_good_documents
+from shelfmark.llm.toxicity import ToxicityModel, toxicity
 from shelfmark.workspace import materialize
 from tests.helpers import frame, rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -141,6 +143,19 @@ def test_results_survive_lost_executors(spark, planted, request, query):
     assert rows(query(spark, planted)) == undisturbed
 
 
+def test_functions_of_one_text_work_on_a_stream(spark, tmp_path):
+    def judged(docs: DataFrame) -> DataFrame:
+        score = toxicity("text", ToxicityModel())["score"]
+        return keep_good_documents(docs).select("doc_id", score.alias("toxicity"))
+
+    docs, inbox, output = documents(spark, ODD_ROWS), str(tmp_path / "in"), str(tmp_path / "out")
+    docs.write.parquet(inbox)
+    writer = judged(spark.readStream.schema(docs.schema).parquet(inbox)).writeStream
+    stream = writer.trigger(availableNow=True).start(output, checkpointLocation=f"{output}-log")
+    stream.awaitTermination()
+    assert rows(spark.read.parquet(output)) == rows(judged(docs)) != []
+
+
 def test_the_command_line_writes_verdicts_sequences_and_shards(spark, planted, tmp_path):
     def run(*command: str) -> DataFrame:
         main([*command, planted, str(tmp_path / command[0])])
