@@ -15,8 +15,9 @@ from pyspark.sql.types import DataType
 
 import shelfmark
 
-# Text handled at once. A longer document is handled alone, and whole.
-BATCH_BYTES = 4 << 20
+# Text handled at once by a task that merges counts, and by one that takes each text on its own. A
+# longer document is handled alone, and whole.
+BATCH_BYTES, FUNCTION_BATCH_BYTES = 4 << 20, 1 << 20
 # What a row weighs besides its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 64
 
@@ -39,9 +40,12 @@ def map_partitions(
 ) -> DataFrame:
     """Run ``task`` on each partition's batches. It yields columns by name."""
     schema = arrow_schema(ddl)
-    return rows.mapInArrow(
-        lambda batches: (pa.RecordBatch.from_pydict(out, schema) for out in task(batches)), ddl
-    )
+
+    def run(batches: Batches) -> Batches:
+        yield from (pa.RecordBatch.from_pydict(columns, schema) for columns in task(batches))
+        _release_memory()
+
+    return rows.mapInArrow(run, ddl)
 
 
 def map_texts(
@@ -56,8 +60,9 @@ def text_function(task: Callable[[pa.Array], object], ddl: str, text: Column | s
     result_type = to_arrow_type(DataType.fromDDL(ddl))
 
     def run(texts: pa.Array) -> pa.Array:
-        batches = rebatch([pa.record_batch({"text": texts})], BATCH_BYTES)
+        batches = rebatch([pa.record_batch({"text": texts})], FUNCTION_BATCH_BYTES)
         results = [pa.array(task(batch["text"]), result_type) for batch in batches]
+        _release_memory()
         return pa.chunked_array(results, result_type).combine_chunks()
 
     return F.arrow_udf(run, ddl)(text_or_empty(text))
@@ -94,3 +99,8 @@ def sorted_groups(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
 
     for value, group in groupby(stretches(), itemgetter(0)):
         yield value, map(itemgetter(1), group)
+
+
+def _release_memory() -> None:
+    """Spark keeps an idle Python worker for later stages, and Arrow would keep its peak memory."""
+    pa.default_memory_pool().release_unused()

@@ -21,8 +21,9 @@ from shelfmark.llm.bpe import ByteLevelBpe
 from shelfmark.llm.frames import document_key, ids_and_texts
 from shelfmark.workspace import materialize
 
-# Text that is packed in one go. Its last sequence is one in thousands, and the only one left short.
-STRETCH_BYTES = 8 << 20
+# Text that is packed in one go. Its last sequence is one in a thousand, and the only one left
+# short.
+STRETCH_BYTES = 4 << 20
 # Each run's first key is collected, so a vast corpus gets longer runs instead of more than these.
 MAX_RUNS = 1 << 18
 

@@ -168,10 +168,11 @@ def redacted(text: Column | str, tagger: Tagger) -> Column:
     Spans that overlap become one placeholder, named after the first.
     """
 
-    def rewrite(texts: pa.Array) -> list[str]:
-        return list(map(_redact, texts.to_pylist(), _all_spans(texts, tagger)))
+    def changed_texts(texts: pa.Array) -> list[str | None]:
+        found = zip(texts, _all_spans(texts, tagger))
+        return [_redact(text.as_py(), spans) if spans else None for text, spans in found]
 
-    return F.when(F.isnotnull(text), text_function(rewrite, "string", text))
+    return F.coalesce(text_function(changed_texts, "string", text), text)
 
 
 def redact_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:
