@@ -17,6 +17,15 @@ from shelfmark.llm.pii_examples import starter_examples
 from shelfmark.llm.queries import read_table
 from shelfmark.workspace import materialize
 
+# Python takes a few megabytes of text at a time. Spark's larger batches would only fill buffers
+# outside the heap on both sides, and those stay with an executor through all later stages.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a quality rule. Null and empty texts are too short."""
@@ -25,6 +34,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group: the lowest id, with null ids last."""
+    _prefer_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
@@ -35,11 +45,13 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders and update ``n_chars``. All rows and nulls stay."""
+    _prefer_small_batches(spark)
     return pii.redact_documents(docs, pii.train_tagger(starter_examples(spark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay every row's token ids out in sequences of 1024, as pieces that each have a checksum."""
+    _prefer_small_batches(spark)
     return packing.pack_documents(docs, load_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
