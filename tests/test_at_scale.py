@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from shelfmark.distributed import joins, ordering, wildcards
+from shelfmark.distributed import joins, ordering, sizes, wildcards
 from shelfmark.operators import fingerprints, grants
+from shelfmark.workspace import materialize
 from tests.awkward_tables import awkward_tables
 from tests.helpers import assert_same_table, final_plan, run_sql, write_tables
 from tests.test_queries import QUERIES, SQL
@@ -64,6 +65,23 @@ def test_results_survive_lost_executors(spark, folder, name):
     assert_same_table(QUERIES[name](spark, folder).toArrow(), run_sql(folder, SQL[name]))
 
 
+@pytest.fixture
+def plans_of(spark, folder, monkeypatch):
+    """A query's final plan, after those of the steps that its joins have written out on the way."""
+    plans = []
+
+    def record_and_write(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    def run(name: str) -> str:
+        plans.append(final_plan(QUERIES[name](spark, folder)))
+        return "\n".join(plans)
+
+    monkeypatch.setattr(sizes, "materialize", record_and_write)
+    return run
+
+
 @pytest.mark.parametrize(
     "name, hashings",
     [
@@ -75,8 +93,8 @@ def test_results_survive_lost_executors(spark, folder, name):
         ("version_meta_file", 0),
     ],
 )
-def test_bodies_are_read_once_and_hashed_only_if_needed(spark, folder, name, hashings):
-    plan = final_plan(QUERIES[name](spark, folder))
+def test_bodies_are_read_once_and_hashed_only_if_needed(plans_of, name, hashings):
+    plan = plans_of(name)
     assert len(re.findall(r"FileScan parquet \[[^]]*body#", plan)) == 1
     assert plan.count("sha2(substring(body") == hashings
 
@@ -107,10 +125,9 @@ def test_bodies_are_picked_by_path_before_any_work_and_never_shuffled(spark, fol
         ("version_contents", "study_id"),
     ],
 )
-def test_hot_keys_are_salted_without_adaptive_execution(spark, folder, configure, name, key):
+def test_hot_keys_are_salted_without_adaptive_execution(plans_of, configure, name, key):
     configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
-    plan = final_plan(QUERIES[name](spark, folder))
-    assert re.search(rf"hashpartitioning\({key}#\w+, _salt#", plan)
+    assert re.search(rf"hashpartitioning\({key}#\w+, _salt#", plans_of(name))
 
 
 def test_the_newest_poll_is_picked_in_the_scan(spark, folder, configure):
