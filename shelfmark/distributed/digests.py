@@ -28,20 +28,28 @@ def sorted_text_digest(rows: DataFrame, keys: Sequence[str], text: Column) -> Da
         .groupBy(*keys, "_slice", F.floor(F.col("_offset") / RUN_TEXTS).alias("_run"))
         .agg(F.expr("binary(array_join(sort_array(collect_list(_text)), '')) AS _bytes"))
     )
-    schema = runs.selectExpr(*keys, "'' AS digest").schema
+    return joined_digest(runs, keys, ["_slice", "_run"], "_bytes")
+
+
+def joined_digest(
+    pieces: DataFrame, keys: Sequence[str], order: Sequence[str], piece: str, separator: bytes = b""
+) -> DataFrame:
+    """For each group, the ``digest`` of its pieces joined in ``order``, in constant memory."""
+    schema = pieces.selectExpr(*keys, "'' AS digest").schema
     arrow_schema = to_arrow_schema(schema)
 
-    def digest_groups(arriving_runs):
-        for group, its_runs in groupby(arriving_runs, lambda run: {key: run[key] for key in keys}):
-            digest = hashlib.sha256()
-            for run in its_runs:
-                digest.update(run["_bytes"])
+    def digest_groups(arriving):
+        for group, own in groupby(arriving, lambda row: {key: row[key] for key in keys}):
+            digest = hashlib.sha256(next(own)[piece])
+            for row in own:
+                digest.update(separator + row[piece])
             yield {**group, "digest": digest.hexdigest()}
 
     def digest_partition(batches):
-        results = digest_groups(run for batch in batches for run in batch.to_pylist())
+        results = digest_groups(row for batch in batches for row in batch.to_pylist())
         for some in batched(results, BATCH_ROWS):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-    in_order = runs.repartition(*keys).sortWithinPartitions(*keys, "_slice", "_run")
+    as_bytes = pieces.select(*keys, *order, F.col(piece).cast("binary"))
+    in_order = as_bytes.repartition(*keys).sortWithinPartitions(*keys, *order)
     return in_order.mapInArrow(digest_partition, schema)
