@@ -22,6 +22,9 @@ QUERIES = (
     queries.toxicity_scores,
     queries.packed_sequences,
     queries.document_shards,
+    queries.conversation_repairs,
+    queries.document_runs,
+    queries.document_token_counts,
 )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.distributed.joins import skew_join
 from shelfmark.llm.batches import text_or_empty
 from shelfmark.workspace import materialize
 
@@ -50,6 +51,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join a written, narrow table: by broadcast if it is small, and else with hot keys salted."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+    return skew_join(rows, lookup, on, how)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage, and have Spark drop the shuffle files that led to them.
 

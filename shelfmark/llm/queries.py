@@ -1,28 +1,36 @@
 """The corpus operators as ready-made functions of ``(spark, folder)``.
 
-A folder holds the tables ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parquet.
+A folder holds the tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``
+as Parquet.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm import (
+    conversation_repair,
     decontamination,
     html_extraction,
     lm_scoring,
     packing,
+    periodic_runs,
     perplexity_filter,
     pii,
     quality_rules,
     sharding,
     simhash,
+    token_counts,
     toxicity,
 )
 from shelfmark.llm.bpe import load_tokenizer
 from shelfmark.llm.page_examples import starter_pages
+from shelfmark.llm.pieces import load_pieces
 from shelfmark.llm.pii_examples import starter_examples
 from shelfmark.llm.pii_patterns import PATTERNS
 
+# The longest text that fits a model's context.
+TOKEN_LIMIT = 4096
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
@@ -183,3 +191,22 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash of 4-word shingles, and its group at up to 4 differing bits."""
     groups = simhash.duplicate_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def conversation_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation's faults, and the cheapest edits that make it well-formed."""
+    repairs = conversation_repair.repair_conversations(read_table(spark, folder, "conversations"))
+    return conversation_repair.repair_report(repairs)
+
+
+def document_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's periodic runs: how many, the longest, and digests of all and of the rest."""
+    return periodic_runs.run_report(read_table(spark, folder, "documents"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes and SentencePiece tokens, and whether those overflow a context."""
+    counts = token_counts.count_tokens(read_table(spark, folder, "documents"), load_pieces())
+    return counts.selectExpr(
+        "doc_id", "n_bytes", "n_tokens", f"n_tokens > {TOKEN_LIMIT} AS over_limit", "n_chunks"
+    )
