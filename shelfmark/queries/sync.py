@@ -110,7 +110,7 @@ FROM ({CATALOG_SYNC_SQL})
 def catalog_sync_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Sync all or nothing: one path listed with two hashes leaves the old catalogue in force."""
     tables = TableFolder(spark, folder)
-    site = trial_site(tables, *SYNCED_TABLES, strict=True)
+    site = trial_site(tables, *CATALOG_TABLES, strict=True)
     draft = CatalogDraft(site, newest_poll(tables))
     draft.merge_all(TableContent(tables.bodies))
     committed = False
@@ -168,7 +168,7 @@ FROM (SELECT *, sum(violations) OVER () = 0 AS clean FROM ({SYNC_SIZES_SQL}))
 def catalog_sync_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: drop a sync half-written, rerun it twice, and count what readers see."""
     tables = TableFolder(spark, folder)
-    root = trial_site(tables, *SYNCED_TABLES).root
+    root = trial_site(tables, *CATALOG_TABLES).root
     poll, content = newest_poll(tables), TableContent(tables.bodies).indexed()
 
     def reopened() -> Site:
