@@ -15,7 +15,7 @@ from shelfmark.operators.grants import audit_grants
 from shelfmark.plans import cycles, maintenance
 from shelfmark.plans.poll import Poll
 from shelfmark.plans.portal_sync import editing_portal, revoke_withdrawn
-from shelfmark.plans.publish import export_files
+from shelfmark.plans.publish import export_files, publish_site
 from shelfmark.plans.site import Site
 from shelfmark.plans.views import create_views
 from shelfmark.queries.index import named_queries
@@ -74,6 +74,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--admin", action="append", dest="admins", metavar="EMAIL")
         command.add_argument("--full-refresh", action=argparse.BooleanOptionalAction)
         command.add_argument("--sync-users", action=argparse.BooleanOptionalAction)
+    site_command("publish", _publish).add_argument(
+        "--rebuild", action="store_true", help="also write the files that haven't changed"
+    )
     site_command("scrub", _scrub)
     site_command("compact", _compact)
     site_command("check", _check)
@@ -149,6 +152,12 @@ def _content_for(config: Config, site: Site, poll: Poll) -> Content:
     return config.feed(site).content_for(poll)
 
 
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Bring the status site's dashboards, reports and logs up to date, outside a cycle."""
+    publish_site(arguments.config.site(spark), arguments.rebuild)
+    return 0
+
+
 def _scrub(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Hash all downloaded bodies again, so that the next refresh repairs the damaged ones."""
     site = arguments.config.site(spark)
@@ -198,7 +207,7 @@ def _audit(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Write import logs, validation reports, the overview and the sheet's marks to a new folder."""
+    """Write a copy of the status site, the overview and the sheet's marks to a new folder."""
     export_files(arguments.config.site(spark), arguments.folder)
     return 0
 

@@ -15,6 +15,10 @@ WARNING_EXIT = 3
 SECONDS_PER_DAY = 86_400
 LAST_SECOND_OF_YEAR_9999 = 253_402_300_799
 
+# The line that opens and closes each entry of a readable import log, and the command named in it.
+LOG_RULE = "=" * 35
+LOG_COMMAND = "import-study --study_directory"
+
 
 def is_success(status_code: Column) -> Column:
     """Whether a tool run succeeded. A run without an exit code did not."""
@@ -63,6 +67,18 @@ def epoch_label(epoch: Column) -> Column:
     return F.when(epoch.between(0, LAST_SECOND_OF_YEAR_9999), label)
 
 
+def log_entry(link_dir: str) -> Column:
+    """A framed log entry from ``study_version_id``, ``time_added`` and ``tool_output``."""
+    return F.concat_ws(
+        "\n",
+        F.lit(LOG_RULE),
+        F.expr("coalesce(string(time_added), '')"),
+        F.concat(F.lit(f"{LOG_COMMAND} {link_dir}/"), "study_version_id"),
+        F.expr("coalesce(tool_output, '')"),
+        F.lit(LOG_RULE + "\n"),
+    )
+
+
 def authority(identifier: Column | str, prefix: str) -> Column:
     """The name under which the portal grants a study."""
     return F.concat(F.lit(prefix), F.upper(identifier))

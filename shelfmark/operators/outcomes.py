@@ -12,6 +12,7 @@ from shelfmark.functions.labels import (
     WARNING_EXIT,
     day_start,
     is_success,
+    log_entry,
     status_label,
 )
 from shelfmark.functions.paths import log_link
@@ -19,9 +20,6 @@ from shelfmark.operators.loading import of_kind
 from shelfmark.operators.lookups import with_study, with_version
 from shelfmark.workspace import materialize
 
-# The line that opens and closes each entry of a readable import log.
-LOG_RULE = "=" * 35
-
 
 def outcome_stats(outcomes: DataFrame, versions: DataFrame, studies: DataFrame) -> DataFrame:
     """Runs and successes of each kind per version, study, organisation and in total."""
@@ -142,17 +140,8 @@ def failure_streaks(outcomes: DataFrame, versions: DataFrame) -> DataFrame:
 
 def log_entries(outcomes: DataFrame, link_dir: str) -> DataFrame:
     """Each import as a framed, readable log ``entry`` with its time, command and output."""
-    command = F.concat(F.lit(f"import-study --study_directory {link_dir}/"), "study_version_id")
-    entry = F.concat_ws(
-        "\n",
-        F.lit(LOG_RULE),
-        F.expr("coalesce(string(time_added), '')"),
-        command,
-        F.expr("coalesce(tool_output, '')"),
-        F.lit(LOG_RULE + "\n"),
-    )
     return of_kind(outcomes, IMPORT).select(
-        "study_version_id", F.expr("id AS import_id"), entry.alias("entry")
+        "study_version_id", F.expr("id AS import_id"), log_entry(link_dir).alias("entry")
     )
 
 

@@ -1,4 +1,4 @@
-"""An installation: its stored state, its published dashboards and its settings."""
+"""An installation: its stored state, its status site and its settings."""
 
 from collections.abc import Iterable
 from functools import partial
@@ -12,6 +12,7 @@ from shelfmark.settings import Settings
 from shelfmark.sources.content import Content, TableContent
 from shelfmark.sources.file_store import FileStore
 from shelfmark.sources.portal_database import PortalDatabase
+from shelfmark.sources.status_site import StatusSite
 from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import TableFolder, empty_table
 from shelfmark.workspace import in_parallel
@@ -41,7 +42,8 @@ class Site:
         self.tools = tools
         self.portal = portal
         self.state = TableStore(spark, f"{self.root}/state")
-        self.dashboards = TableStore(spark, f"{self.root}/dashboards", "json")
+        self.status = StatusSite(spark, f"{self.root}/dashboard")
+        self.publications = TableStore(spark, f"{self.root}/publications")
 
     def content(self) -> Content:
         """The bodies that the site has downloaded, with the facts that were recorded then."""

@@ -124,8 +124,7 @@ def dashboard_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish both views as JSON, and read back each overview row with its count of details."""
     site = trial_site(TableFolder(spark, folder), STUDIES, VERSIONS, OUTCOMES)
     publish_dashboards(site)
-    published = site.dashboards.snapshot()
-    overview, details = published.read(TOP_LEVEL), published.read(SECOND_LEVEL)
+    overview, details = site.status.read(TOP_LEVEL), site.status.read(SECOND_LEVEL)
     counts = details.groupBy("study_id").agg(
         F.expr("count(*) AS detail_rows"), F.expr("count_if(import_success = 1) AS detail_imported")
     )

@@ -123,14 +123,15 @@ def import_log_export(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.version_logs(export_import_logs(site), site.settings.dashboard_url)
 
 
-IMPORT_LOG_EXPORT_SQL = """
+LOG_ENTRY_SQL = """
+concat(repeat('=', 35), chr(10), time_added, chr(10),
+       'import-study --study_directory /study_link_dir/', study_version_id, chr(10),
+       tool_output, chr(10), repeat('=', 35), chr(10))
+"""
+
+IMPORT_LOG_EXPORT_SQL = f"""
 SELECT study_version_id, '/dashboard/import/' || study_version_id || '.txt' AS log_path,
-       count(*) AS attempts,
-       string_agg(
-           concat(repeat('=', 35), chr(10), time_added, chr(10),
-                  'import-study --study_directory /study_link_dir/', study_version_id, chr(10),
-                  tool_output, chr(10), repeat('=', 35), chr(10)),
-           '' ORDER BY id) AS log_text
+       count(*) AS attempts, string_agg({LOG_ENTRY_SQL}, '' ORDER BY id) AS log_text
 FROM version_outcomes WHERE kind = 'import' GROUP BY study_version_id
 """
 

@@ -166,7 +166,14 @@ VALIDATION_LOG = Table(
 )
 IMPORT_LOG = Table(
     "import_log",
-    dict(run_no=LONG, study_id=LONG, attempt_no=INT, study_version_id=LONG, **_RESULT),
+    dict(
+        run_no=LONG,
+        study_id=LONG,
+        attempt_no=INT,
+        study_version_id=LONG,
+        **_RESULT,
+        ran_importer=FLAG,
+    ),
     optional=("outcome_id", *OUTCOMES.optional),
 )
 LOG_ENTRIES = Table("import_log_entries", dict(study_version_id=LONG, import_id=LONG, entry=TEXT))
@@ -339,8 +346,22 @@ SECOND_LEVEL = Table(
         "import_time_added",
     ),
 )
-# How many tool results each version had when its report and its log were last written.
-REPORTED = Table("reported", dict(study_version_id=LONG, count=LONG))
+
+# What has gone out to the status site: the result behind each report, and each entry of each log.
+
+PUBLISHED_REPORTS = Table("published_reports", dict(study_version_id=LONG, outcome_id=LONG))
+PUBLISHED_ENTRIES = Table(
+    "published_entries",
+    dict(
+        study_version_id=LONG,
+        outcome_id=LONG,
+        run_no=LONG,
+        attempt_no=INT,
+        publication_no=LONG,
+        entry_bytes=LONG,
+    ),
+    optional=("outcome_id", "run_no", "attempt_no"),
+)
 
 
 def declared_tables() -> list[Table]:

@@ -54,7 +54,6 @@ class Settings:
         loose_grant_check: Count a grant as held if any authority of the email contains the study
             identifier, as portals that check with SQL ``LIKE`` do.
         sync_users: Merge the sign-up sheet into the portal's users on every refresh.
-        publish_reports: Write new validation reports and import logs as files on every refresh.
     """
 
     admins: tuple[str, ...] = ()
@@ -70,4 +69,3 @@ class Settings:
     full_refresh: bool = False
     loose_grant_check: bool = False
     sync_users: bool = True
-    publish_reports: bool = True

@@ -27,10 +27,9 @@ log = logging.getLogger(__name__)
 class TableStore:
     """A folder of tables, and the commits that say which of its subfolders count."""
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self.file_format = file_format
         self._last_seen = 0
         # Written folders never change, so each is listed only once.
         self._open = lru_cache(maxsize=256)(self._open_folders)
@@ -57,7 +56,7 @@ class TableStore:
         if not folders:
             return empty_table(self.spark, table)
         paths = [self.folder.resolve(folder) for folder in folders]
-        return self.spark.read.load(paths, self.file_format, table.schema)
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
     def _newest_commit(self) -> int:
         """Commits are numbered without gaps, so growing strides find the last without a listing."""
@@ -170,8 +169,8 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> str:
         """Write the table's columns of ``rows`` to a new folder, and return its name."""
         folder = self.new_folder(table)
-        writer = rows.to(table.schema).write.options(ignoreNullFields=False, **NO_SUCCESS_MARKER)
-        writer.save(self.store.folder.resolve(folder), self.store.file_format)
+        writer = rows.to(table.schema).write.options(**NO_SUCCESS_MARKER)
+        writer.parquet(self.store.folder.resolve(folder))
         return folder
 
 

@@ -14,10 +14,21 @@ from shelfmark.plans.maintenance import check_catalog
 from shelfmark.plans.poll import Poll
 from shelfmark.plans.publish import publish_dashboards
 from shelfmark.plans.site import STATE_TABLES, Site
+from shelfmark.queries import sync as queries
+from shelfmark.queries.context import trial_site
 from shelfmark.schemas import ACCESS_LOG, CATALOG_TABLES, FILES, STUDIES, VERSION_FILES, VERSIONS
 from shelfmark.sources.content import TableContent
-from shelfmark.sources.folders import mounted_path
-from tests.helpers import block_hash, body_rows, fill, fingerprint, frame, home, poll_rows, rows
+from tests.helpers import (
+    block_hash,
+    body_rows,
+    fill,
+    fingerprint,
+    frame,
+    home,
+    poll_rows,
+    rows,
+    write_tables,
+)
 
 CONFLICTED = [("/lab/calm/a", b"1"), ("/lab/torn/a", b"1"), ("/lab/torn/a", b"2")]
 
@@ -146,19 +157,18 @@ def test_creating_tables_again_leaves_their_rows(site):
 def test_dashboards_are_replaced_in_order_with_nulls_and_numeric_flags(site):
     sync(site, 1, {"/a/first/x": b"1"}, publish=True)
     sync(site, 2, {'/a/q"é/x': b"1", "/b/s/x": b"1"}, publish=True)
-    parts = sorted(site.dashboards.read(schemas.TOP_LEVEL).inputFiles())
-    text = "".join(Path(mounted_path(part)).read_text(encoding="utf-8") for part in parts)
-    objects = [json.loads(line) for line in text.splitlines()]
+    overview = Path(site.root, "dashboard/data/top_level.json")
+    objects, written = json.loads(overview.read_bytes()), overview.stat().st_mtime_ns
     assert [(row["study_name"], repr(row["available"])) for row in objects] == [
         ("s", "1"),
         ('q"é', "1"),
         ("first", "0"),
     ]
     assert all(list(row) == list(schemas.TOP_LEVEL.columns) for row in objects)
-    assert site.dashboards.snapshot().has(schemas.SECOND_LEVEL)
+    assert json.loads(overview.with_name("second_level.json").read_bytes()) == []
 
     publish_dashboards(site)
-    assert site.dashboards.snapshot().number == 2
+    assert site.publications.snapshot().number == 2 and overview.stat().st_mtime_ns == written
 
 
 def test_only_faults_of_new_rows_count(spark):
@@ -182,3 +192,17 @@ def test_a_full_check_also_finds_old_faults(site):
         ("unique", "catalog_files", "content_hash", "twice", "", 2),
         ("unique", "catalog_files", "id", "2", "", 2),
     ]
+
+
+@pytest.mark.parametrize("query", [queries.catalog_sync_strict, queries.catalog_sync_restart])
+def test_no_version_takes_the_id_of_a_dangling_outcome(spark, tmp_path, monkeypatch, query):
+    def remember(*arguments, **switches) -> Site:
+        sites.append(trial_site(*arguments, **switches))
+        return sites[-1]
+
+    sites, outcome = [], (1, "validation", 9_000_000_000, 0, "of a lost version", 5)
+    monkeypatch.setattr(queries, "trial_site", remember)
+    tables = {schemas.LISTING: poll_rows(1, {"/lab/s/a": b"1"}), schemas.OUTCOMES: [outcome]}
+    query(spark, write_tables(tmp_path, tables))
+    state = sites[0].state.snapshot()
+    assert (rows(state.versions, "id"), rows(state.outcomes)) == ([(9_000_000_001,)], [outcome])

@@ -67,14 +67,18 @@ def test_a_broken_upload_falls_back_to_the_version_that_worked(site, tmp_path, c
     assert (tmp_path / "removed.txt").read_bytes() == meta("s_1")
     assert rows(state.grants) == [("q@x.org", "portal:S_1"), ("root@x.org", "portal:S_1")]
     assert rows(state.users, "user_name") == [("Pat Doe",), ("root@x.org",)]
-    overview = site.dashboards.read(schemas.TOP_LEVEL)
+    overview = site.status.read(schemas.TOP_LEVEL)
     assert rows(overview, "current_version_loaded", "previous_version_loaded") == [(0, 1)]
 
-    published = tmp_path / "site/dashboards"
-    (part,) = json.loads((published / "current.json").read_text())["top_level"]
-    assert json.loads((published / part).read_text())["previous_version_loaded"] == 1
+    published = tmp_path / "site/dashboard"
+    (shown,) = json.loads((published / "data/top_level.json").read_text())
+    assert shown["previous_version_loaded"] == 1
     pages = sorted(str(page.relative_to(published)) for page in published.glob("[iv]*/*"))
     assert pages == ["import/1.txt", "import/2.txt", "validation/1.html", "validation/2.html"]
+    inventory = rows(site.status.inventory(""))
+    assert [entries for _, kind, entries, *_ in inventory if kind == "import"] == [1, 1]
+    assert main(["publish", str(config), "--rebuild"]) == 0
+    assert rows(site.status.inventory("")) == inventory
 
     assert main(["export", str(config), str(tmp_path / "www")]) == 0
     assert (tmp_path / "www/validation/2.html").read_text() == "broken"
