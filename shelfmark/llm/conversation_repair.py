@@ -168,9 +168,9 @@ def _initial(turn: Column) -> Column:
     return F.substring(turn["role"], 1, 1)
 
 
-def _gather(rows: DataFrame) -> DataFrame:
+def _gather(rows: DataFrame, *part: str) -> DataFrame:
     """One row per part, with its ``turns`` in order and their ``codes`` for the decoder."""
-    alike = Window.partitionBy(*_PART, "role", "text").orderBy("turn")
+    alike = Window.partitionBy(*part, "role", "text").orderBy("turn")
     fault = (
         F.when(~F.col("text").rlike(VISIBLE), BLANK)
         .when(F.col("in_earlier_part") | (F.col("copy") > 1), DUPLICATE)
@@ -184,18 +184,18 @@ def _gather(rows: DataFrame) -> DataFrame:
 
     described = F.struct("turn", "role", "text", "copy", fault.alias("fault"))
     return (
-        rows.repartition(*_PART)
+        rows.repartition(*part)
         .withColumn("copy", F.row_number().over(alike))
-        .groupBy(*_PART)
+        .groupBy(*part)
         .agg(F.sort_array(F.collect_list(described)).alias("turns"))
         .withColumn("codes", F.array_join(F.transform("turns", code), ""))
     )
 
 
 def _single_parts(rows: DataFrame) -> DataFrame:
-    parts = _gather(rows.selectExpr("*", "bigint(0) AS part", "false AS in_earlier_part"))
-    return parts.selectExpr(
+    return _gather(rows.withColumn("in_earlier_part", F.lit(False)), "key").selectExpr(
         "*",
+        "bigint(0) AS part",
         "CAST(NULL AS struct<turn: long, role: string>) AS previous",
         f"{START} AS entry",
         "int(NULL) AS exit",
@@ -224,7 +224,7 @@ def _linked_parts(rows: DataFrame, grammar: TurnGrammar) -> DataFrame:
     """The parts of long conversations, each with its two states and the ``previous`` turn."""
     crossings = _per_part(grammar.crossings, _CROSSINGS)
     parts = materialize(
-        _gather(rows)
+        _gather(rows, *_PART)
         .withColumn("crossings", crossings("codes"))
         .withColumn("last", F.element_at("turns", -1).dropFields("text", "copy", "fault"))
     )
