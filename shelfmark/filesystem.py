@@ -1,10 +1,12 @@
 """Small files on whatever file system Spark is configured for."""
 
 import os
+import re
 import threading
 import uuid
 from contextlib import closing
 from pathlib import Path
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -35,6 +37,11 @@ def local_path(url: str) -> str | None:
     return "/" + url.removeprefix("file:").lstrip("/") if url.startswith("file:") else None
 
 
+def url_path(url: str) -> str:
+    """A file as Spark reports it, in the form that its readers take: unquoted, and no pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(url).replace("file:///", "file:/", 1))
+
+
 def parquet_rows(spark: SparkSession, url: str) -> int:
     """The row count in the footer of one of a DataFrame's ``inputFiles``."""
     path = _hadoop(spark, "Path")(getattr(spark._jvm, "java.net.URI")(url))

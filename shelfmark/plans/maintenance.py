@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from shelfmark.distributed.ordering import in_order
 from shelfmark.operators.content import unused_files
 from shelfmark.operators.integrity import new_row_violations
 from shelfmark.operators.loading import load_changes
@@ -31,7 +32,8 @@ def rescan(site: Site, content: Content) -> DataFrame:
 def compact(site: Site) -> list[str]:
     """Rewrite each table that appends have spread over several folders; return their names.
 
-    Tables of bodies stay as they are: their folders are large, and never read as a whole.
+    A table with a key is cut into ranges of it, so that a later change meets few files. Tables of
+    bodies stay as they are: their folders are large, and never read as a whole.
     """
     with site.state.begin() as change:
         tables = [
@@ -40,7 +42,8 @@ def compact(site: Site) -> list[str]:
             if len(change.folders(table)) > 1 and "body" not in table.columns
         ]
         for table in tables:
-            change.replace(table, change.read(table))
+            rows = change.read(table)
+            change.replace(table, in_order(rows, table.key) if table.key else rows)
     return [table.name for table in tables]
 
 

@@ -1,8 +1,9 @@
 """Tables that change together or not at all.
 
-A table is a list of folders that Spark has written, and is read as their union. A commit is one
-small numbered file with those lists, and readers follow the highest number. So a run that stops
-half-way is never seen. A store has one writer at a time; a second one fails at its commit.
+A table is a list of folders that Spark has written, or of single files in them, and is read as
+their union. A commit is one small numbered file with those lists, and readers follow the highest
+number. So a run that stops half-way is never seen. A store has one writer at a time; a second one
+fails at its commit.
 """
 
 import json
@@ -11,15 +12,18 @@ import uuid
 from collections.abc import Sequence
 from copy import deepcopy
 from functools import lru_cache
+from itertools import groupby
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from shelfmark.distributed.joins import skew_join
+from shelfmark.distributed.joins import prefilter, skew_join
+from shelfmark.distributed.ordering import in_order
 from shelfmark.errors import CommitConflict
-from shelfmark.filesystem import Folder
+from shelfmark.filesystem import Folder, url_path
 from shelfmark.schemas import Table
 from shelfmark.sources.tables import Tables, empty_table
-from shelfmark.workspace import NO_SUCCESS_MARKER, count_written
+from shelfmark.workspace import NO_SUCCESS_MARKER, count_written, materialize
 
 log = logging.getLogger(__name__)
 
@@ -125,7 +129,7 @@ class Transaction(Snapshot):
         return self.store.load(table, added)
 
     def upsert(self, table: Table, rows: DataFrame, replacing: Column | None = None) -> DataFrame:
-        """Add ``rows``, and rewrite the earlier ones without those that have the same key.
+        """Add ``rows``, and ``delete`` the earlier ones that have the same key.
 
         ``replacing`` may tell which rows can have a known key. If none does, nothing is rewritten.
         """
@@ -133,12 +137,31 @@ class Transaction(Snapshot):
         written = self.append(table, rows)
         added = self.folders(table)[len(earlier) :]
         if earlier and added and (replacing is None or not written.where(replacing).isEmpty()):
-            key = f"struct({', '.join(table.key)}) AS _key"
-            old, keys = self.store.load(table, earlier), written.selectExpr(key).distinct()
-            self.replace(table, skew_join(old.selectExpr("*", key), keys, "_key", "left_anti"))
+            self.set_folders(table, earlier)
+            self.delete(table, written)
             self.set_folders(table, self.folders(table) + added)
         return written
 
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Take out the rows that have one of the ``keys``, rewriting only the files that hold any.
+
+        What stays of those is written in ranges of the key. Changes cluster at the newest ids, so
+        they go on meeting few files however large the table grows.
+        """
+        key = f"struct({', '.join(table.key)}) AS _key"
+        rows, doomed = self.read(table), keys.selectExpr(key).distinct()
+        touched = files = set(map(url_path, rows.inputFiles()))
+        if len(files) > 1:
+            doomed = materialize(doomed)
+            held = prefilter(rows.selectExpr(key, "_metadata.file_path"), doomed, "_key")
+            hits = skew_join(held, doomed, "_key", "left_semi").select("file_path").distinct()
+            touched = {url_path(url) for (url,) in hits.collect()}  # No more than ``files``.
+        if touched:
+            old = self.store.load(table, sorted(touched)).selectExpr("*", key)
+            rest = skew_join(old, doomed, "_key", "left_anti")
+            untouched = self._without(self.folders(table), files, touched)
+            self.set_folders(table, [*untouched, self._write(table, in_order(rest, table.key))])
+
     def set_folders(self, table: Table, folders: Sequence[str]) -> None:
         """Make the table consist of folders that are written already and will never change."""
         self.tables[table.name] = list(folders)
@@ -166,6 +189,18 @@ class Transaction(Snapshot):
         log.info("Commit %d of %s", self.number, self.store.folder.root)
         return Snapshot(self.store, self.number, **deepcopy(state))
 
+    def _without(self, folders: list[str], files: set[str], dropped: set[str]) -> list[str]:
+        """Names for the other ``files``: a folder's own if it is still whole, else one for each."""
+        root, names = self.store.folder, []
+        listed = {root.resolve(folder): folder for folder in folders}
+        split = set(map(dirname, dropped))
+        for parent, own in groupby(sorted(files - dropped), dirname):
+            if parent in listed and parent not in split:
+                names.append(listed[parent])
+            else:
+                names += [file.removeprefix(f"{root.root}/") for file in own]
+        return names
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         """Write the table's columns of ``rows`` to a new folder, and return its name."""
         folder = self.new_folder(table)

@@ -76,6 +76,38 @@ def test_an_upsert_of_new_keys_leaves_the_earlier_files_alone(store):
     assert rows(store.read(LEFT)) == [(1, "b"), (2, "b")]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_changing_one_row_rewrites_one_range_of_keys(spark, store):
+    def upsert(ids: range, value: str) -> set[str]:
+        with store.begin() as change:
+            write(change, "upsert", LEFT, *((n, value) for n in ids))
+        return set(store.read(LEFT).inputFiles())
+
+    with store.begin() as change:
+        change.append(LEFT, spark.range(1000).selectExpr("id", "'a' AS value").repartition(4))
+    ranges = upsert(range(0, 1000, 25), "b")
+    after_one = upsert(range(501, 502), "c")
+    after_neighbours = upsert(range(991, 999), "d")
+
+    assert len(ranges) > 8 and len(ranges - after_one) == len(after_one - after_neighbours) == 1
+    values = {n: "a" if n % 25 else "b" for n in range(1000)}
+    values |= {501: "c"} | dict.fromkeys(range(991, 999), "d")
+    assert rows(store.read(LEFT)) == list(values.items())
+
+
+def test_deleting_from_a_folder_outside_the_store_leaves_its_files_alone(spark, store, tmp_path):
+    outside = f"file:{tmp_path}/é 100%"
+    spark.range(0, 30, 1, 3).selectExpr("id", "'a' AS value").write.parquet(outside)
+    with store.begin() as change:
+        change.set_folders(LEFT, [outside])
+        write(change, "delete", LEFT, (99, None))
+        assert change.folders(LEFT) == [outside]
+        write(change, "delete", LEFT, (5, None))
+        write(change, "delete", LEFT, (25, None))
+    assert rows(store.read(LEFT), "id") == [(n,) for n in range(30) if n not in (5, 25)]
+    assert spark.read.parquet(outside).count() == 30
+
+
 def test_writing_no_rows_makes_no_commit(store):
     for values in ([(1, "a")], []):
         with store.begin() as change:
