@@ -47,6 +47,20 @@ def home_path(content_hash: Column | str, download_dir: str) -> Column:
     return F.concat(F.lit(f"{download_dir}/"), content_hash)
 
 
+def path_below(stored_path: Column | str, folder: str) -> Column:
+    """A stored path relative to ``folder``; null if it lies elsewhere or could lead out of it."""
+    prefix = f"{folder}/"
+    rest = F.substr(stored_path, F.lit(len(prefix) + 1))
+    is_plain = ~rest.rlike(r"(\A|/)\.{0,2}(/|\z)")
+    return F.when(F.startswith(stored_path, F.lit(prefix)) & is_plain, rest)
+
+
+def scattered_path(stored_path: Column | str) -> Column:
+    """A short, safe file name for any stored path, in one of 256 folders."""
+    name = F.sha2(F.coalesce(stored_path, F.lit("")), 256)
+    return F.concat_ws("/", F.substring(name, 1, 2), name)
+
+
 def link_path(version_id: Column | str, file_path: Column | str, link_dir: str) -> Column:
     """Where a file appears in the staged folder of its version."""
     return F.concat_ws("/", F.lit(link_dir), version_id, file_path)

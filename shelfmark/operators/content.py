@@ -3,10 +3,13 @@
 ``facts`` always means the result of :func:`shelfmark.operators.bodies.body_facts`.
 """
 
+from functools import reduce
+
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.distributed.joins import pick_wide, skew_join
+from shelfmark.distributed.joins import in_waves, pick_wide, skew_join
 from shelfmark.distributed.ordering import number_rows
 from shelfmark.errors import DamagedContent
 from shelfmark.functions.paths import home_path, last_segment
@@ -23,9 +26,11 @@ def file_sizes(files: DataFrame, facts: DataFrame) -> DataFrame:
 def verify_files(files: DataFrame, facts: DataFrame, strict: bool = False) -> DataFrame:
     """Check every catalogued file against its body: ``ok``, ``mismatch`` or ``missing``.
 
-    With ``strict``, any mismatch raises :class:`~shelfmark.errors.DamagedContent`.
+    With ``strict``, the first mismatch raises :class:`~shelfmark.errors.DamagedContent`.
     """
-    checked = skew_join(files, facts, "stored_path", "left").selectExpr(
+    if strict:
+        facts = _insist_on_hashes(files, facts)
+    return skew_join(files, facts, "stored_path", "left").selectExpr(
         "id AS file_id",
         "content_hash",
         "actual_hash",
@@ -34,15 +39,26 @@ def verify_files(files: DataFrame, facts: DataFrame, strict: bool = False) -> Da
                 WHEN actual_hash = content_hash THEN 'ok'
                 ELSE 'mismatch' END AS status""",
     )
-    if strict:
-        checked = materialize(checked)
-        damaged = checked.where("status = 'mismatch'")
-        count, first = damaged.selectExpr("count(*)", "min(file_id)").first()
-        if count:
-            raise DamagedContent(
-                f"{count} bodies differ from their hash, first that of file {first}."
-            )
-    return checked
+
+
+def _insist_on_hashes(files: DataFrame, facts: DataFrame) -> DataFrame:
+    """The facts of the catalogued bodies, compared in the very tasks that hash them.
+
+    So a mismatch ends the job while the rest of the store is still unread.
+    """
+    complaint = F.concat(F.lit("The body of file "), "id", F.lit(" doesn't have its hash."))
+    holds = F.assert_true(F.col("actual_hash") == F.col("content_hash"), complaint).isNull()
+    found = facts.select("stored_path", "actual_hash", "size_bytes")
+    try:
+        waves = [
+            materialize(wave.select(*found.columns, holds.alias("holds")))
+            for wave in in_waves(found, files, "stored_path")
+        ]
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise DamagedContent(error.getMessageParameters()["errorMessage"]) from error
+    return reduce(DataFrame.union, waves).drop("holds").distinct()
 
 
 def fetch_plan(
@@ -87,11 +103,11 @@ def fetch_plan(
 
 
 def possible_places(entries: DataFrame, files: DataFrame, download_dir: str) -> DataFrame:
-    """Every ``stored_path`` at which ``fetch_plan`` looks for the hash of some file entry."""
+    """Each listed ``content_hash`` with every ``stored_path`` where ``fetch_plan`` looks for it."""
     listed = entries.select("content_hash").distinct()
     places = F.array_distinct(F.array("stored_path", home_path("content_hash", download_dir)))
     found = listed.join(files, "content_hash", "left")
-    return found.select(F.explode(F.array_compact(places)).alias("stored_path"))
+    return found.select("content_hash", F.explode(F.array_compact(places)).alias("stored_path"))
 
 
 def _places(files: DataFrame, facts: DataFrame, home: Column) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Fill the content store, where each body lies once, under its hash.
+"""Fill a content store that packs its bodies in a table, each once, under its hash.
 
-A site keeps its bodies either as plain files or packed in a table. Both ways, a body is hashed
-before it is stored, one that doesn't match goes to quarantine, and the facts about it are recorded
-so that no later job has to read it just to know what it is.
+A body is hashed before it is stored, one that doesn't match goes to quarantine, and the facts about
+it are recorded so that no later job has to read it just to know what it is. For a store of plain
+files, see :mod:`shelfmark.plans.repair`.
 """
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,9 @@ from shelfmark.operators.bodies import body_facts
 from shelfmark.plans.maintenance import rescan
 from shelfmark.plans.site import Site
 from shelfmark.schemas import BODIES, BODY_FACTS, REJECTED_BODIES, Table
-from shelfmark.sources.file_store import FileStore
 from shelfmark.sources.shares import Share
 from shelfmark.sources.store import Transaction
-from shelfmark.workspace import materialize, materialize_counted
+from shelfmark.workspace import materialize
 
 # Left alone, Parquet buffers a hundred rows or more before it looks at their size, and tries to
 # keep a dictionary and bounds of every column. Neither suits values of many megabytes.
@@ -31,35 +30,11 @@ _STATUS = """CASE WHEN actual_hash = content_hash THEN 'stored'
                   WHEN actual_hash IS NOT NULL THEN 'rejected' END AS status"""
 
 
-def download_to_files(
-    site: Site, hashes: DataFrame, share_root: str, distrusted: DataFrame | None = None
-) -> DataFrame:
-    """See that each (``content_hash``, ``remote_path``) has a sound body, copied from a folder.
-
-    Every stored file is looked at. It is hashed again if its size or time has changed, or if its
-    ``content_hash`` is ``distrusted``, and replaced if it is damaged or gone. Returns each hash
-    with its ``size_bytes`` and a ``status`` of ``stored``, ``rejected`` or ``unreachable``.
-    """
-    wanted = _compare_with_store(site, hashes)
-    doubts = hashes.limit(0) if distrusted is None else distrusted
-    doubts = doubts.selectExpr("content_hash", "true AS in_doubt").distinct()
-    believed = F.expr("stored_body = 'sound' AND in_doubt IS NULL")
-    requests = wanted.join(doubts, "content_hash", "left").withColumn(
-        "size_bytes", F.when(believed, F.col("size_bytes"))
-    )
-    with site.state.begin() as change:
-        recorded = change.read(BODY_FACTS)
-        fetched = FileStore(site.settings.download_dir, recorded).fetch(requests, share_root)
-        answers, count = materialize_counted(fetched.selectExpr("*", _STATUS))
-        if count:
-            if not recorded.join(answers, "stored_path", "left_semi").isEmpty():
-                change.replace(BODY_FACTS, recorded.join(answers, "stored_path", "left_anti"))
-            change.append(BODY_FACTS, answers.where("status = 'stored'"))
-    return _report(wanted, [answers])
-
-
 def download_to_table(site: Site, hashes: DataFrame, share: Share) -> DataFrame:
-    """Like ``download_to_files``, for a site that packs its bodies in a table.
+    """See that each (``content_hash``, ``remote_path``) has a sound body in the site's table.
+
+    Returns each hash with its ``size_bytes`` and whether it is ``stored``, ``rejected`` or
+    ``unreachable`` as its ``status``.
 
     Each wave of the share's answers is committed on its own, which is the most that a crash costs.
     """
@@ -72,7 +47,7 @@ def download_to_table(site: Site, hashes: DataFrame, share: Share) -> DataFrame:
         with site.state.begin() as change:
             for table in (BODIES, BODY_FACTS):
                 _rewrite_without(change, table, paths)
-    waves = share(wanted.where("stored_body != 'sound'"))
+    waves = share(wanted.where("stored_body != 'sound'").select(*hashes.columns))
     return _report(wanted, [_pack(site, answers) for answers in waves])
 
 

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from shelfmark.filesystem import qualified
+from shelfmark.functions.paths import path_below, scattered_path
 from shelfmark.plans.tools import StudyTools
 from shelfmark.schemas import BODIES, BODY_FACTS, CATALOG_TABLES, IMPORT_LOG, VALIDATION_LOG, Table
 from shelfmark.settings import Settings
@@ -14,7 +15,7 @@ from shelfmark.sources.file_store import FileStore
 from shelfmark.sources.portal_database import PortalDatabase
 from shelfmark.sources.status_site import StatusSite
 from shelfmark.sources.store import TableStore
-from shelfmark.sources.tables import TableFolder, empty_table
+from shelfmark.sources.tables import TableFolder, Tables, empty_table
 from shelfmark.workspace import in_parallel
 
 STATE_TABLES = (*CATALOG_TABLES, VALIDATION_LOG, IMPORT_LOG)
@@ -49,9 +50,18 @@ class Site:
         """The bodies that the site has downloaded, with the facts that were recorded then."""
         state = self.state.snapshot()
         if not state.has(BODIES):
-            return FileStore(self.settings.download_dir, state.read(BODY_FACTS))
+            return self.file_store(state)
         return TableContent(state.bodies, state.read(BODY_FACTS) if state.has(BODY_FACTS) else None)
 
+    def file_store(self, state: Tables) -> FileStore:
+        """The site's store of plain files, with what ``state`` knows about them."""
+        root, layout = self.settings.store_root, partial(path_below, folder="")
+        if root is None:
+            root = self.settings.download_dir
+            layout = partial(path_below, folder=root)
+        layout = scattered_path if self.settings.scatter_store else layout
+        return FileStore(root, layout, state.read(BODY_FACTS), state.files)
+
     def create_missing_tables(self, tables: Iterable[Table] = STATE_TABLES) -> None:
         """Create each table that the site lacks, empty and in its declared schema."""
         with self.state.begin() as change:

@@ -139,6 +139,9 @@ OUTCOMES = Table(
 )
 CATALOG_TABLES = (FILES, STUDIES, VERSIONS, VERSION_FILES, ACCESS_LOG, OUTCOMES)
 
+# The organisations of a catalogue that was migrated, with those that have no study.
+MIGRATED_ORGS = Table("migrated_orgs", dict(id=LONG, org_name=TEXT))
+
 # Which poll each version came from, for the versions that a sync has added.
 VERSION_ORIGINS = Table("version_origins", dict(study_version_id=LONG, polled_at=TIME))
 
@@ -282,6 +285,9 @@ CONFLICTING_STUDIES = Table(
 UNSETTLED_STUDIES = Table("quarantine/unsettled_studies", dict(org_name=TEXT, study_name=TEXT))
 ABANDONED_POLLS = Table("quarantine/abandoned_polls", dict(polled_at=TIME, reason=TEXT))
 REJECTED_BODIES = Table("quarantine/bodies", dict(content_hash=TEXT, actual_hash=TEXT, body=BYTES))
+LOST_BODIES = Table(
+    "quarantine/lost_bodies", dict(content_hash=TEXT, remote_path=TEXT, status=TEXT)
+)
 REJECTED_SIGN_UPS = Table("quarantine/sign_ups", dict(row_no=LONG, user_name=TEXT, enabled=FLAG))
 
 # What the streams remember: entries of polls that aren't whole yet, and the last record applied

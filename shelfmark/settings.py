@@ -41,6 +41,12 @@ class Settings:
         admins: Emails that get every loaded study, and a user if the sheet gives them none.
         allowed_orgs: Top folders of the share to catalogue; ``None`` allows all.
         download_dir: Prefix of the ``stored_path`` given to downloaded bodies.
+        store_root: The folder that stands for ``/`` in stored paths, for a store of plain files
+            that has bodies outside ``download_dir``, such as one that was taken over.
+        scatter_store: Name files by a hash of their stored path, in 256 subfolders, for stores that
+            would outgrow one folder.
+        rehash_bodies: Hash every listed body in each refresh, even if its size and time are as on
+            record. That finds silent damage at once, but reads the whole store.
         link_dir: Prefix of the version folders named in manifests and logs.
         dashboard_url: Prefix of the report links on the status page.
         authority_prefix: What the portal puts before a study identifier in a grant.
@@ -59,6 +65,9 @@ class Settings:
     admins: tuple[str, ...] = ()
     allowed_orgs: tuple[str, ...] | None = None
     download_dir: str = "/importer/files"
+    store_root: str | None = None
+    scatter_store: bool = False
+    rehash_bodies: bool = False
     link_dir: str = "/study_link_dir"
     dashboard_url: str = "/dashboard"
     authority_prefix: str = "portal:"

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.distributed.joins import in_waves, pick_wide
+from shelfmark.functions.paths import scattered_path
 from shelfmark.operators.access import access_lists
 from shelfmark.operators.bodies import body_facts, parse_texts
 from shelfmark.sources.folders import mounted_path, write_files
@@ -67,9 +68,7 @@ class TableContent(Content):
         return parse_texts(wanted, self.bodies, access_lists)
 
     def as_files(self, wanted: DataFrame, spare_folder: str) -> Column:
-        # A stored path is arbitrary text here, so the unpacked file is named by a hash of it.
-        name = F.sha2(F.coalesce("stored_path", F.lit("")), 256)
-        relative_path = F.concat_ws("/", F.substring(name, 1, 2), name)
+        relative_path = scattered_path("stored_path")
         for needed in in_waves(self.bodies, wanted.select("stored_path").distinct(), "stored_path"):
             write_files(needed.withColumn("relative_path", relative_path), spare_folder)
         return F.concat_ws("/", F.lit(mounted_path(spare_folder)), relative_path)

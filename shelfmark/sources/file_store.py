@@ -1,123 +1,162 @@
-"""Bodies kept as plain files, each named by its content hash.
+"""Bodies kept as plain files, which is the store for a live share.
 
-This is the store for a live share. A file can have any size, a job opens only the files it needs,
-and a staged version links straight to them. Recorded facts are believed only while a file keeps its
-size and time, and a file that decides who gets access is hashed whenever it is read.
+A file can have any size, a job opens only the files it needs, and a staged version links straight
+to them. New bodies are named by their hash, but the catalogue may point anywhere in the store.
+
+Nothing is lost here. A fetched copy is written aside and hashed, and only a sound one takes a
+stored file's place, in one step. Rejected copies and replaced files are kept in quarantine.
 """
 
+import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.distributed.joins import look_up
 from shelfmark.distributed.tasks import map_rows, spread
-from shelfmark.functions.paths import home_path
 from shelfmark.operators.access import access_lists
 from shelfmark.operators.bodies import fold_text_pieces
 from shelfmark.sources.content import Content
 from shelfmark.sources.folders import inside, modified_micros, mounted_path, open_root
+from shelfmark.sources.shares import Share
 from shelfmark.sources.text_pieces import PLAIN_LINE, Digest, digest, line_pieces
 from shelfmark.workspace import materialize
 
 # The subfolder for copies that haven't proved sound: unfinished, rejected or replaced ones.
 QUARANTINE = "quarantine"
 
-_FILE = "content_hash string, size_bytes bigint, modified_micros bigint, actual_hash string"
+_PIECE = """stored_path string, size_bytes bigint, modified_micros bigint, actual_hash string,
+            piece_no bigint, piece binary"""
 
 
 class FileStore(Content):
-    """The files directly under ``root``, with the facts that were ``recorded`` about them."""
+    """The files under ``root``.
+
+    Attributes:
+        layout: Gives the file of a stored path, relative to ``root``; null if it lies elsewhere.
+        recorded: The facts about the files, as they were when each was last read.
+        catalogue: The files table, which says what they should hold.
+    """
 
-    def __init__(self, root: str, recorded: DataFrame):
+    def __init__(
+        self, root: str, layout: Callable[[str], Column], recorded: DataFrame, catalogue: DataFrame
+    ):
         self.root = root
+        self.layout = layout
         self.recorded = recorded
+        self.catalogue = catalogue
 
-    def fetch(self, requests: DataFrame, share_root: str) -> DataFrame:
-        """See that each ``content_hash`` is stored, and return the facts of those that were read.
+    def examine(self, paths: DataFrame, believed: DataFrame | None = None) -> DataFrame:
+        """The facts of the file at each ``stored_path``; no ``actual_hash`` if there is none.
 
-        A file that still has the request's ``size_bytes`` and ``modified_micros`` is left unread
-        and gives no row. Any other is hashed, and unless it is sound a copy is taken from the
-        request's ``remote_path``. A copy only gets its name once its hash is right. If there is
-        nothing to copy, the row has no ``actual_hash``. Materialize the result.
+        A file that still has the size and time of its ``believed`` facts is left unread, and gives
+        no row. Materialize the result.
         """
-        (files, base), (share, share_base) = open_root(self.root), open_root(share_root)
-        files.create_dir(f"{base}/{QUARANTINE}")
+        files, base = open_root(self.root)
 
-        def fetch_one(row):
-            name = row["content_hash"]
-            target, aside = inside(base, name), f"{base}/{QUARANTINE}/{name}-{uuid.uuid4().hex}"
-            if (info := files.get_file_info(target)).is_file:
-                recorded = row["size_bytes"], row["modified_micros"]
-                if (info.size, modified_micros(info)) == recorded:
-                    return []
-                with files.open_input_file(target) as stored:
+        def examine_one(row):
+            path = row["file"] and inside(base, row["file"])
+            if not path or not (info := files.get_file_info(path)).is_file:
+                yield {"stored_path": row["stored_path"]}
+            elif (info.size, modified_micros(info)) != (row["size_bytes"], row["modified_micros"]):
+                with files.open_input_file(path) as stored:
                     found = digest(stored)
-                if found.actual_hash == name:
-                    return _describe(files, target, name, found)
-                files.move(target, f"{aside}-damaged")
-            origin = row["remote_path"] and inside(share_base, row["remote_path"].removeprefix("/"))
-            if not origin or not share.get_file_info(origin).is_file:
-                return [{"content_hash": name}]
-            with share.open_input_file(origin) as source, files.open_output_stream(aside) as copy:
+                yield from _describe(files, path, row["stored_path"], found)
+
+        believed = self.recorded.limit(0) if believed is None else believed
+        stamps = believed.select("stored_path", "size_bytes", "modified_micros")
+        asked = self._located(paths.select("stored_path").distinct())
+        return _facts(spread(asked.join(stamps, "stored_path", "left"), "stored_path"), examine_one)
+
+    def fetch(self, requests: DataFrame, share: str | Share) -> DataFrame:
+        """Ask the share for each (``content_hash``, ``remote_path``), to put it at ``stored_path``.
+
+        A share is a folder, from which bodies of any size are streamed, or a function that answers
+        with rows. Returns the facts of each answer, which was stored if it has the requested hash.
+        A request without an answer gives no row and changes nothing.
+        """
+        files, base = open_root(self.root)
+        files.create_dir(f"{base}/{QUARANTINE}")
+        requests = self._located(requests.select("content_hash", "remote_path", "stored_path"))
+
+        def install(row, source: pa.NativeFile):
+            aside = f"{base}/{QUARANTINE}/{posixpath.basename(row['file'])}-{uuid.uuid4().hex}"
+            with files.open_output_stream(aside, compression=None) as copy:
                 found = digest(source, copy)
-            if found.actual_hash != name:
-                return _describe(files, aside, name, found)
+            if found.actual_hash != row["content_hash"]:
+                return _describe(files, aside, row["stored_path"], found)
+            target = inside(base, row["file"])
+            if files.get_file_info(target).is_file:
+                files.copy_file(target, f"{aside}-damaged")
+            files.create_dir(posixpath.dirname(target))
             files.move(aside, target)
-            return _describe(files, target, name, found)
+            return _describe(files, target, row["stored_path"], found)
 
-        return self._facts_from(spread(requests, "content_hash"), fetch_one)
+        if callable(share):
+            waves = (
+                materialize(_facts(answers, lambda row: install(row, pa.BufferReader(row["body"]))))
+                for answers in share(requests)
+            )
+            return reduce(DataFrame.union, waves)
 
-    def fresh_facts(self) -> DataFrame:
-        files, base = open_root(self.root)
+        remote, remote_base = open_root(share)
 
-        def examine_one(row):
-            path = inside(base, row["content_hash"])
-            if files.get_file_info(path).is_file:
-                with files.open_input_file(path) as stored:
-                    yield from _describe(files, path, row["content_hash"], digest(stored))
+        def copy_one(row):
+            origin = inside(remote_base, row["remote_path"].removeprefix("/"))
+            if remote.get_file_info(origin).is_file:
+                with remote.open_input_file(origin) as source:
+                    yield from install(row, source)
 
-        names = self.recorded.select(self._file_name().alias("content_hash")).dropna()
-        return self._facts_from(spread(names, "content_hash"), examine_one)
+        return materialize(_facts(spread(requests, "content_hash"), copy_one))
+
+    def fresh_facts(self) -> DataFrame:
+        paths = self.recorded.select("stored_path").union(self.catalogue.select("stored_path"))
+        return self.examine(paths).where("actual_hash IS NOT NULL")
 
     def facts_of(self, wanted: DataFrame, *names: str) -> DataFrame:
         return self.recorded.select("stored_path", *names)
 
     def access_lists(self, wanted: DataFrame) -> DataFrame:
+        """These files decide who gets access, so each is hashed whenever it is read."""
         files, base = open_root(self.root)
 
         def read_one(row):
-            path = row["name"] and inside(base, row["name"])
+            path = row["file"] and inside(base, row["file"])
             if path and files.get_file_info(path).is_file:
                 with files.open_input_file(path) as stored:
-                    if (found := digest(stored)).actual_hash == row["name"]:
+                    expected = row["content_hash"] or posixpath.basename(row["stored_path"])
+                    if (found := digest(stored)).actual_hash == expected:
                         for piece in line_pieces(stored) if found.is_text else ():
                             yield {"file_id": row["file_id"], "text": piece.decode()}
                         return
             yield {"file_id": row["file_id"], "text": None}
 
-        named = spread(wanted.select("file_id", self._file_name().alias("name")), "file_id")
+        hashes = self.catalogue.selectExpr("id AS file_id", "content_hash")
+        asked = look_up(wanted.select("file_id", "stored_path"), hashes, "file_id", "left")
+        named = spread(self._located(asked), "file_id")
         return materialize(access_lists(map_rows(named, read_one, "file_id bigint, text string")))
 
     def as_files(self, wanted: DataFrame, spare_folder: str) -> Column:
-        return home_path(F.coalesce(self._file_name(), F.lit("missing")), mounted_path(self.root))
+        file = F.coalesce(self.layout("stored_path"), F.lit("missing"))
+        return F.concat_ws("/", F.lit(mounted_path(self.root)), file)
+
+    def _located(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("file", self.layout("stored_path"))
 
-    def _file_name(self) -> Column:
-        """The hash that a ``stored_path`` names in this store; null if it points anywhere else."""
-        name = F.nullif(F.regexp_extract("stored_path", r"[0-9a-f]{64}\z", 0), F.lit(""))
-        return F.when(F.col("stored_path") == home_path(name, self.root), name)
 
-    def _facts_from(self, requests: DataFrame, task) -> DataFrame:
-        pieces = map_rows(requests, task, f"{_FILE}, piece_no bigint, piece binary")
-        facts = fold_text_pieces(pieces)
-        return facts.withColumn("stored_path", home_path("content_hash", self.root))
+def _facts(rows: DataFrame, task: Callable[[dict], Iterator[dict]]) -> DataFrame:
+    return fold_text_pieces(map_rows(rows, task, _PIECE))
 
 
-def _describe(files: fs.FileSystem, path: str, name: str, found: Digest) -> Iterator[dict]:
+def _describe(files: fs.FileSystem, path: str, stored_path: str, found: Digest) -> Iterator[dict]:
     """A row for each piece of text from which Spark can tell what kind of file this is."""
     about = {
-        "content_hash": name,
+        "stored_path": stored_path,
         "size_bytes": found.size_bytes,
         "modified_micros": modified_micros(files.get_file_info(path)),
         "actual_hash": found.actual_hash,

@@ -1,16 +1,19 @@
-"""Where a packed content store gets its bodies from.
+"""Shares that hand out bodies as rows.
 
 A share is a function from requests to answers, which it gives in waves of a size that suits it. A
-request has a ``content_hash`` and a ``remote_path``, its answer that ``content_hash`` and a
+request has a ``content_hash`` and a ``remote_path``. Its answer has the request's columns and a
 ``body``. An unreachable file gets none.
 """
 
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfmark.distributed.joins import in_waves
 from shelfmark.functions.paths import home_path
+from shelfmark.operators.bodies import body_facts
+from shelfmark.workspace import materialize
 
 Share = Callable[[DataFrame], Iterator[DataFrame]]
 
@@ -19,8 +22,22 @@ def mirror_share(bodies: DataFrame, download_dir: str) -> Share:
     """A share that is another installation's table of bodies. Each of its files is read once."""
 
     def answer(requests: DataFrame) -> Iterator[DataFrame]:
-        home = home_path("content_hash", download_dir).alias("stored_path")
-        for found in in_waves(bodies, requests.select("content_hash", home), "stored_path"):
-            yield found.select("content_hash", "body")
+        asked = requests.withColumn("_origin", home_path("content_hash", download_dir))
+        return _bodies_at_origin(asked, bodies)
 
     return answer
+
+
+def content_share(bodies: DataFrame) -> Share:
+    """A share that finds a hash in a table of bodies by content, whatever its path, as in a backup.
+
+    All bodies are hashed once, now. Each request is then answered with one sound copy.
+    """
+    hashed = body_facts(bodies).groupBy(F.col("actual_hash").alias("content_hash"))
+    origins = materialize(hashed.agg(F.min("stored_path").alias("_origin")))
+    return lambda requests: _bodies_at_origin(requests.join(origins, "content_hash"), bodies)
+
+
+def _bodies_at_origin(requests: DataFrame, bodies: DataFrame) -> Iterator[DataFrame]:
+    for found in in_waves(bodies.withColumnRenamed("stored_path", "_origin"), requests, "_origin"):
+        yield found.drop("_origin")
