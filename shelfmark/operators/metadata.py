@@ -12,7 +12,7 @@ from shelfmark.functions.text import lines, meta_fields
 from shelfmark.operators.bodies import parse_texts
 from shelfmark.operators.listing import STUDY
 from shelfmark.operators.lookups import stored_paths
-from shelfmark.operators.versions import newest_versions
+from shelfmark.operators.versions import loaded_studies, newest_versions
 from shelfmark.workspace import materialize
 
 
@@ -75,3 +75,54 @@ def identifier_conflicts(
     claims = materialize(with_authority(newest, meta_files, prefix).select(*shown))
     counts = claims.groupBy("authority").agg(F.expr("count(*) AS claimants"))
     return skew_join(claims, counts.where("claimants > 1"), "authority").select(*shown, "claimants")
+
+
+def reconcile_with_portal(
+    studies: DataFrame,
+    versions: DataFrame,
+    meta_files: DataFrame,
+    portal_studies: DataFrame,
+    grants: DataFrame,
+    prefix: str,
+) -> DataFrame:
+    """Every ``identifier``, in upper case, that the portal holds or that a loaded study claims.
+
+    Its ``status`` is the first that applies: ``missing`` from the portal, ``withdrawn`` from the
+    share by all its claimants, ``ok``, ``left_behind`` by a version that isn't loaded now, or
+    ``foreign`` to the catalogue. ``grant_holders`` is how many people that concerns.
+
+    The inputs meet in one aggregate, so a popular identifier is counted before any shuffle.
+    """
+    claims = loaded_studies(studies, versions).selectExpr(
+        "study_version_id", "available IS NOT FALSE AS still_shared"
+    )
+    declared = (
+        meta_files.join(versions.selectExpr("id AS study_version_id"), "study_version_id")
+        .join(claims, "study_version_id", "left")
+        .selectExpr("upper(identifier) AS identifier", "'version' AS source", "still_shared")
+    )
+    held = portal_studies.selectExpr("upper(cancer_study_identifier)", "'portal'", "NULL")
+    granted = (
+        grants.where(F.col("authority").startswith(prefix))
+        .select("email", F.substr("authority", F.lit(len(prefix) + 1)).alias("identifier"))
+        .distinct()
+        .selectExpr("identifier", "'grant'", "NULL")
+    )
+    return (
+        declared.union(held)
+        .union(granted)
+        .groupBy("identifier")
+        .agg(
+            F.expr("count_if(source = 'portal') AS portal_rows"),
+            F.expr("count(still_shared) AS loaded_studies"),
+            F.expr("count_if(source = 'grant') AS grant_holders"),
+            F.expr(
+                """CASE WHEN NOT bool_or(source = 'portal') THEN 'missing'
+                        WHEN NOT bool_or(still_shared) THEN 'withdrawn'
+                        WHEN bool_or(still_shared) THEN 'ok'
+                        WHEN bool_or(source = 'version') THEN 'left_behind'
+                        ELSE 'foreign' END AS status"""
+            ),
+        )
+        .where("identifier IS NOT NULL AND portal_rows + loaded_studies > 0")
+    )

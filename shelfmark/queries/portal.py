@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.distributed.joins import skew_join
-from shelfmark.operators import grants, users
+from shelfmark.operators import grants, metadata, users
 from shelfmark.operators.grants import GRANT
 from shelfmark.plans import portal_sync
 from shelfmark.queries.access import ALLOWED_EMAILS_SQL
 from shelfmark.queries.catalog import LOADED_STUDIES_SQL
 from shelfmark.queries.context import SETTINGS, trial_site
-from shelfmark.queries.metadata import AUTHORITY_SQL, VERSION_META_FILE_SQL
+from shelfmark.queries.metadata import AUTHORITY_SQL, VERSION_META_FILE_SQL, all_meta_files
 from shelfmark.schemas import (
     ACCESS_LOG,
     APPROVAL_MARKS,
@@ -234,3 +234,33 @@ SELECT email_address AS email, row_no, 'Yes' AS mark,
 FROM user_sheet WHERE email_address <> ''
 QUALIFY row_no = min(row_no) OVER (PARTITION BY email_address)
 """
+
+
+def portal_study_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the portal's studies with those that the catalogue calls loaded."""
+    tables = TableFolder(spark, folder)
+    catalogue = tables.studies, tables.versions, all_meta_files(tables)
+    portal = tables.portal_studies, tables.grants
+    return metadata.reconcile_with_portal(*catalogue, *portal, SETTINGS.authority_prefix)
+
+
+PORTAL_STUDY_RECONCILE_SQL = f"""
+WITH claims AS ({LOADED_AUTHORITIES_SQL}),
+held AS (
+    SELECT {AUTHORITY_SQL} AS authority
+    FROM (SELECT cancer_study_identifier AS identifier FROM portal_studies)),
+declared AS (SELECT {AUTHORITY_SQL} AS authority FROM ({VERSION_META_FILE_SQL}))
+SELECT n.authority[8:] AS identifier,
+       (SELECT count(*) FROM held h WHERE h.authority = n.authority) AS portal_rows,
+       (SELECT count(*) FROM claims c WHERE c.authority = n.authority) AS loaded_studies,
+       (SELECT count(DISTINCT email) FROM portal_authorities g WHERE g.authority = n.authority)
+           AS grant_holders,
+       CASE WHEN NOT EXISTS (FROM held h WHERE h.authority = n.authority) THEN 'missing'
+            WHEN n.authority IN (SELECT authority FROM claims WHERE available IS NOT FALSE)
+                THEN 'ok'
+            WHEN n.authority IN (SELECT authority FROM claims) THEN 'withdrawn'
+            WHEN n.authority IN (FROM declared) THEN 'left_behind'
+            ELSE 'foreign' END AS status
+FROM (SELECT authority FROM claims UNION FROM held) n
+WHERE n.authority IS NOT NULL
+"""
