@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
@@ -12,7 +13,9 @@ from shelfmark.config import Config, read_config
 from shelfmark.errors import BadConfig
 from shelfmark.operators.content import verify_files
 from shelfmark.operators.grants import audit_grants
+from shelfmark.operators.metadata import reconcile_with_portal, version_meta_files
 from shelfmark.plans import cycles, maintenance
+from shelfmark.plans.migrate import migrate
 from shelfmark.plans.poll import Poll
 from shelfmark.plans.portal_sync import editing_portal, revoke_withdrawn
 from shelfmark.plans.publish import export_files, publish_site
@@ -22,8 +25,10 @@ from shelfmark.queries.index import named_queries
 from shelfmark.schemas import CATALOG_TABLES, FILES, OUTCOMES, PORTAL_TABLES, SHEET
 from shelfmark.session import build_session
 from shelfmark.sources.content import Content
+from shelfmark.sources.dumps import Dump
 from shelfmark.sources.listing_pages import stream_pages
 from shelfmark.sources.tables import TableFolder
+from shelfmark.streaming.crawl import crawl, follow_share
 from shelfmark.streaming.listing import follow_catalog, follow_new_hashes
 from shelfmark.streaming.outcomes import follow_daily_counts, follow_flags
 from shelfmark.streaming.runner import stream_table
@@ -44,6 +49,7 @@ ROW_STREAMS = {
 
 SHOWN_ROWS = 50
 OUTPUT_HELP = "a new folder for the whole result, as Parquet; without it the first rows are shown"
+INTERVAL_HELP = 'such as "1 minute"; without it, stop once caught up'
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
@@ -84,12 +90,22 @@ def _parser() -> argparse.ArgumentParser:
     site_command("revoke", _revoke).add_argument("--org", action="append", help="by default all")
     site_command("audit", _audit).add_argument("--output", help=OUTPUT_HELP)
     site_command("export", _export).add_argument("folder")
-    site_command("dump", _dump).add_argument("folder")
+    site_command("reconcile", _reconcile).add_argument("--output", help=OUTPUT_HELP)
+    site_command("migrate", _migrate).add_argument("folder", help="the eight tables as CSV")
+
+    dump = site_command("dump", _dump)
+    dump.add_argument("folder")
+    dump.add_argument("--csv", action="store_true", help="only the catalogue, as migrate reads it")
+
+    crawler = site_command("crawl", _crawl)
+    crawler.add_argument("client", help="module:function that returns a PagedShare")
+    crawler.add_argument("inbox", help="the folder in which the pages are landed")
+    crawler.add_argument("--interval", help=INTERVAL_HELP)
 
     follow = site_command("follow", _follow)
     follow.add_argument("stream", choices=["catalog", "new-hashes", *ROW_STREAMS])
     follow.add_argument("inbox", help="the folder in which new files appear")
-    follow.add_argument("--interval", help='such as "1 minute"; without it, stop once caught up')
+    follow.add_argument("--interval", help=INTERVAL_HELP)
     follow.add_argument("--files-per-batch", type=int, default=1000)
     follow.add_argument("--page-format", choices=["json", "parquet"], default="json")
 
@@ -214,8 +230,40 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _dump(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Copy catalogue, users and grants to a new table folder, for reports or for another site."""
-    target = TableFolder(spark, arguments.folder)
-    arguments.config.site(spark).dump(target, CATALOG_TABLES + PORTAL_TABLES)
+    site = arguments.config.site(spark)
+    if arguments.csv:
+        Dump(spark, arguments.folder).write(site.state.snapshot())
+    else:
+        site.dump(TableFolder(spark, arguments.folder), CATALOG_TABLES + PORTAL_TABLES)
+    return 0
+
+
+def _migrate(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Start a site from the CSV dump of a database, and count the faults that come along."""
+    _print_counts(migrate(arguments.config.site(spark), Dump(spark, arguments.folder)), "rule")
+    return 0
+
+
+def _reconcile(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Find the studies that the portal lacks, or still shows although it shouldn't."""
+    site = arguments.config.site(spark)
+    content, state = arguments.config.feed(site).content(), site.state.snapshot()
+    meta_files = version_meta_files(state.version_files, state.files, content.facts_of)
+    portal, prefix = site.portal or state, site.settings.authority_prefix
+    compared = reconcile_with_portal(
+        state.studies, state.versions, meta_files, portal.portal_studies, portal.grants, prefix
+    )
+    _show_or_write(compared, arguments.output)
+    return 0
+
+
+def _crawl(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Follow the cursors of a paged share, and land its polls as pages for the catalog stream."""
+    site, share = arguments.config.site(spark), pkgutil.resolve_name(arguments.client)()
+    if arguments.interval:
+        follow_share(site, share, arguments.inbox, arguments.interval).awaitTermination()
+    else:
+        crawl(site, share, arguments.inbox)
     return 0
 
 

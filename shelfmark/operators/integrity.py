@@ -15,6 +15,7 @@ from shelfmark.schemas import (
     ACCESS_LOG,
     FILES,
     GRANTS,
+    MIGRATED_ORGS,
     OUTCOMES,
     STUDIES,
     VERSION_FILES,
@@ -74,6 +75,9 @@ FOREIGN_KEYS = (
     Rule(ACCESS_LOG, ("file_id",), parent=FILES),
 )
 
+# Only a catalogue that is being migrated has its organisations in a table of their own.
+_ORG_RULES = (Rule(MIGRATED_ORGS, ("id",)), Rule(STUDIES, ("org_id",), parent=MIGRATED_ORGS))
+
 
 def unique_violations(tables: Rows) -> DataFrame:
     """The key values that more than one row holds."""
@@ -153,6 +157,7 @@ def _broken_keys(added: Rows, earlier: Rows) -> DataFrame:
     points to. Earlier rows only enter the shuffle if they may hold a claimed value.
     """
     rules = [rule for rule in ENFORCED_KEYS + FOREIGN_KEYS if rule.table in added]
+    rules += _ORG_RULES if MIGRATED_ORGS in added else ()
     rule_no, value = F.col("rule_no"), ["rule_no", "value_1", "value_2"]
     mentions = _mentions(rules, added, are_new=True)
     about_earlier = [n for n, rule in enumerate(rules) if (rule.parent or rule.table) in earlier]
@@ -229,7 +234,7 @@ def highest_ids(tables: Rows) -> dict[str, int]:
     """
     uses = [(table, "id", table.name) for table in (FILES, STUDIES, VERSIONS, ACCESS_LOG)]
     uses += [(key.table, key.key_columns, key.parent.name) for key in FOREIGN_KEYS]
-    uses.append((STUDIES, "org_id", "orgs"))
+    uses += [(STUDIES, "org_id", "orgs"), (MIGRATED_ORGS, "id", "orgs")]
     ids = _union(
         rows.selectExpr([f"{column} AS {kind}" for user, column, kind in uses if user is table])
         for table, rows in tables.items()

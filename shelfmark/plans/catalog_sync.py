@@ -30,6 +30,7 @@ from shelfmark.schemas import (
     CONFLICTING_STUDIES,
     FETCH_PLAN,
     FILES,
+    MIGRATED_ORGS,
     REJECTED_ENTRIES,
     STUDIES,
     UNSETTLED_STUDIES,
@@ -97,7 +98,7 @@ class CatalogDraft:
         self.candidate = site.state.begin()
         self.before = self.candidate.base
         self._added: dict[Table, DataFrame] = {}
-        self._last_id = highest_ids(self.before.read_all(*CATALOG_TABLES))
+        self._last_id = highest_ids(self.before.read_all(*CATALOG_TABLES, MIGRATED_ORGS))
         self._unsettled = empty_table(site.spark, UNSETTLED_STUDIES)
         if poll.unsettled is not None:
             self._unsettled = self.candidate.replace(UNSETTLED_STUDIES, poll.unsettled.distinct())

@@ -15,7 +15,12 @@ from shelfmark.plans.feeds import TableFeed
 from shelfmark.plans.tools import StudyTools
 from shelfmark.queries.dashboards import TOP_LEVEL_DASHBOARD_SQL, top_level_page
 from shelfmark.queries.loading import ACTIVE_VERSION_SQL
-from shelfmark.queries.portal import AUTH_SYNC_SQL, PORTAL_ACCESS_AUDIT_SQL, REVOKE_STUDIES_SQL
+from shelfmark.queries.portal import (
+    AUTH_SYNC_SQL,
+    PORTAL_ACCESS_AUDIT_SQL,
+    PORTAL_STUDY_RECONCILE_SQL,
+    REVOKE_STUDIES_SQL,
+)
 from shelfmark.sources.listing_pages import end_records, write_pages
 from shelfmark.sources.sheets import read_sheet
 from shelfmark.sources.tables import TableFolder
@@ -122,6 +127,9 @@ def test_a_site_can_be_audited_and_dumped(spark, taken_over, tmp_path):
     audit, dump = str(tmp_path / "audit"), str(tmp_path / "dump")
     assert main(["audit", config, "--output", audit]) == main(["dump", config, dump]) == 0
     assert rows(spark.read.parquet(audit)) == rows(run_sql(folder, PORTAL_ACCESS_AUDIT_SQL))
+    assert main(["reconcile", config, "--output", f"{audit} of studies"]) == 0
+    reconciled = spark.read.parquet(f"{audit} of studies")
+    assert rows(reconciled) == rows(run_sql(folder, PORTAL_STUDY_RECONCILE_SQL))
     copy, original = TableFolder(spark, dump), TableFolder(spark, folder)
     for table in schemas.CATALOG_TABLES + schemas.PORTAL_TABLES:
         assert rows(copy.read(table)) == rows(original.read(table))
