@@ -4,6 +4,9 @@ Both sides are reduced to templates, in which each such value is a typed slot: "
 "Omar buys 12 litres" are both "<name> buys <number> <unit>". Hashes of template windows are joined.
 Windows that agree on where the item begins form an alignment, which counts only if it fills the
 item's slots consistently. All of it is SQL functions.
+
+A text has up to three templates: with all slots; without those for names, which a copy in capitals
+or in Title Case doesn't show; and without any, for items that are little else but figures.
 """
 
 from dataclasses import dataclass
@@ -13,12 +16,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.distributed.joins import skew_join
 from shelfmark.llm.batches import text_or_empty
 from shelfmark.llm.expressions import ALL_STOP_WORDS, indexes
-from shelfmark.llm.frames import broadcast_if_small, document_key, fits_broadcast, match_documents
+from shelfmark.llm.frames import broadcast_if_small, document_key, join_lookup, match_documents
 from shelfmark.workspace import materialize
 
-NUMBER, UNIT, NAME = SLOTS = ("<number>", "<unit>", "<name>")
+NUMBER, UNIT, NAME = SLOTS = (1, 2, 3)
 
 # A token is a number, a run of letters, or a sign that stands for a unit. The rest is ignored.
 TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,:/][0-9]++)*+|[%$€£¥°]"
@@ -44,36 +48,43 @@ OPENERS = """he she they we you his her their there then if when while after bef
 class Matching:
     """When a document contains an item.
 
-    It does if consistent alignments together cover ``min_coverage`` of the item's tokens, or one of
-    them covers ``min_passage`` tokens. They are found through windows of ``window`` tokens, or of
-    the whole item if it is shorter. A window needs ``min_words`` tokens that aren't slots, as any
-    table of figures would match it otherwise.
+    It does if consistent alignments with one template cover ``min_coverage`` of the item's own
+    tokens, or one of them covers ``min_passage``. They are found through windows of ``window``
+    tokens, or of the whole item if it is shorter. A window with slots needs ``min_words`` other
+    tokens, as any table of figures would match it otherwise. For the same reason, an item of fewer
+    than ``min_words`` tokens must be the whole document.
+
+    A window that over ``max_sharing`` different items have, such as an instruction, is no evidence,
+    and its tokens aren't the item's own. A template that has only such windows needs all of its
+    least shared ones, and then stands for the first of the items that have it.
     """
 
     window: int = 8
     min_words: int = 3
     min_coverage: float = 0.7
     min_passage: int = 13
+    max_sharing: int = 3
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """A row for each document and each item (``item_id``, ``text``) of the benchmark that it has.
 
     The columns are the document's ``key`` and ``doc_id``, ``item_id``, ``coverage`` (the share of
-    the item's tokens found) and ``reparameterised`` (some slot has another value). Case and
+    its own tokens found) and ``reparameterised`` (some slot has another value). Case and
     punctuation don't matter. Slots are consistent if a value that the item repeats is replaced by
     the same value each time, and different names stay different.
 
-    Null and empty texts match nothing, nor do items with fewer than ``matching.min_words`` plain
-    words. Repeated rows count once, and an empty table on either side gives an empty result.
+    Null and empty texts match nothing. A text of any length is searched whole, in memory that
+    doesn't grow with its matches. Repeated rows count once, other columns are ignored, and an empty
+    table on either side gives an empty result.
     """
     alignments = (
-        _matching_windows(docs, benchmark, matching)
-        .groupBy("key", "item", "shift")
-        .agg(F.collect_set("window").alias("windows"))  # At most one for each token of the item.
+        _matching_windows(docs, materialize(_evidence(benchmark, matching)), matching)
+        .groupBy("key", "pattern", "shift")
+        .agg(F.collect_list("window").alias("windows"))  # At most one for each token of the item.
         .select(
             "key",
-            "item",
+            "pattern",
             F.array_distinct(F.flatten("windows.places")).alias("places"),
             F.array_distinct(F.flatten("windows.slots")).alias("slots"),
         )
@@ -81,21 +92,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     )
     changed = F.exists("slots", lambda slot: slot["was"] != slot["now"])
     places = alignments.select(
-        "key",
-        "item",
-        F.size("places").alias("passage"),
-        changed.alias("changed"),
-        F.explode("places").alias("place"),
-    )
+        "key", "pattern", "places", F.size("places").alias("passage"), changed.alias("changed")
+    ).withColumn("place", F.explode("places"))
+    enough = f"coverage >= {matching.min_coverage} OR passage >= {matching.min_passage}"
     return (
-        places.groupBy("key", "item")
+        places.groupBy("key", "pattern")
         .agg(
-            (F.size(F.collect_set("place")) / F.col("item.tokens")).alias("coverage"),
+            (F.size(F.collect_set("place")) / F.col("pattern.own_tokens")).alias("coverage"),
             F.max("passage").alias("passage"),
-            F.bool_or("changed").alias("reparameterised"),
+            F.bool_or("changed").alias("changed"),
+        )
+        .where(f"if(pattern.is_shared, coverage = 1, {enough})")
+        .groupBy("key", "pattern.item")
+        .agg(F.expr("max(struct(coverage, NOT changed AS is_verbatim)) AS best"))
+        .selectExpr(
+            "key",
+            "key.doc_id",
+            "item.item_id",
+            "best.coverage",
+            "NOT best.is_verbatim AS reparameterised",
         )
-        .where(f"coverage >= {matching.min_coverage} OR passage >= {matching.min_passage}")
-        .select("key", "key.doc_id", "item.item_id", "coverage", "reparameterised")
     )
 
 
@@ -104,9 +120,10 @@ def flag_documents(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``contaminated``, ``n_items`` and the best covered leak.
 
-    Of equally covered items the highest id is named. A clean row has a ``coverage`` of 0.
+    Of equally covered items a verbatim one is named, then the highest id. A clean row has a
+    ``coverage`` of 0.
     """
-    best = F.max(F.struct("coverage", "item_id", "reparameterised")).alias("best")
+    best = F.expr("max(struct(coverage, NOT reparameterised, item_id, reparameterised)) AS best")
     leaks = find_leaks(docs, benchmark, matching).groupBy("key").agg(F.count("*").alias("n"), best)
     return (
         docs.select(document_key().alias("key"))
@@ -130,91 +147,138 @@ def drop_contaminated(
     return match_documents(docs, materialize(leaked), "left_anti")
 
 
-def template(tokens: Column, values: Column, with_names: bool = True) -> Column:
-    """Each token's slot, or else its value. ``values`` are the tokens in lower case."""
+def _canonical(rows: DataFrame, key: Column) -> DataFrame:
+    """A row for each distinct ``template`` of a text, beside the ``values`` of its tokens.
 
-    def canonical(token: Column, value: Column) -> Column:
-        slot = F.when(value.between("0", ":") | value.isin(NUMBER_WORDS), NUMBER)
-        slot = slot.when(value.isin(UNITS), UNIT)
-        if with_names:
-            is_plain = (token == value) | value.isin(*ALL_STOP_WORDS, *OPENERS)
-            slot = slot.when(~is_plain & token.rlike(CAPITALISED), NAME)
-        return slot.otherwise(value)
+    A value is the hash of a token in lower case. A template has a slot in place of some of them.
+    """
 
-    return F.zip_with(tokens, values, canonical)
+    def slot(token: Column, word: Column) -> Column:
+        is_plain = (token == word) | word.isin(*ALL_STOP_WORDS, *OPENERS)
+        return (
+            F.when(word.between("0", ":") | word.isin(NUMBER_WORDS), NUMBER)
+            .when(word.isin(UNITS), UNIT)
+            .when(~is_plain & token.rlike(CAPITALISED), NAME)
+            .otherwise(F.xxhash64(word))
+        )
 
+    def unless_name(code: Column, value: Column) -> Column:
+        return F.when(code == NAME, value).otherwise(code)
 
-def _templates(rows: DataFrame, key: Column, with_names: bool = True) -> DataFrame:
     tokens = F.regexp_extract_all(text_or_empty("text"), F.lit(TOKEN), 0)
+    templates = F.array("slotted", F.zip_with("slotted", "values", unless_name), "values")
     return (
         rows.select(key.alias("key"), tokens.alias("tokens"))
-        .withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("template", template(F.col("tokens"), F.col("values"), with_names))
+        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
+        .select(
+            "key",
+            F.transform("words", lambda word: F.xxhash64(word)).alias("values"),
+            F.zip_with("tokens", "words", slot).alias("slotted"),
+        )
+        .select("key", "values", F.explode(F.array_distinct(templates)).alias("template"))
     )
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The items' windows, once with names as slots and once as words.
-
-    The second kind finds copies in capitals or in lower case, where names can't be told.
-    """
-    key = F.struct("item_id", F.xxhash64("text").alias("text_hash"))
-    templates = _templates(benchmark, key).union(_templates(benchmark, key, with_names=False))
+    """Every usable window of the items' templates, with the ``places`` and slots that it covers."""
+    slots = """filter(transform(codes, (kind, n) -> struct(kind, n AS offset, values[n] AS was)),
+                      slot -> slot.kind != slot.was)"""
     return (
-        templates.withColumn("width", F.least(F.size("template"), F.lit(matching.window)))
-        .withColumn("start", F.explode(indexes(F.size("template") - F.col("width") + 1)))
-        .select(
-            F.col("key").withField("tokens", F.size("template")).alias("item"),
-            "width",
-            F.col("start").alias("item_start"),
-            F.expr("slice(template, start + 1, width) AS kinds"),
-            F.expr("slice(values, start + 1, width) AS item_values"),
+        _canonical(benchmark, F.col("item_id"))
+        .selectExpr(
+            "*",
+            "struct(key AS item_id, xxhash64(values) AS wording, size(values) AS tokens) AS item",
+            "xxhash64(template) AS shape",
+            f"least(size(template), {matching.window}) AS width",
+        )
+        .withColumn("item_start", F.explode(indexes(F.size("template") - F.col("width") + 1)))
+        .selectExpr(
+            "* EXCEPT (key, template, values)",
+            # The generator keeps the whole item from being copied for each of its windows.
+            """inline(array(struct(slice(template, item_start + 1, width) AS codes,
+                                   slice(values, item_start + 1, width) AS values)))""",
         )
-        .where(F.size(F.filter("kinds", lambda kind: ~kind.isin(*SLOTS))) >= matching.min_words)
-        .withColumn("hash", F.xxhash64(F.transform("kinds", lambda kind: F.xxhash64(kind))))
+        .selectExpr("* EXCEPT (codes, values)", "xxhash64(codes) AS hash", f"{slots} AS slots")
+        .where(f"width > 0 AND width - size(slots) >= least(width, {matching.min_words})")
         .distinct()
+        .withColumn("places", F.expr("sequence(item_start, item_start + width - 1)"))
     )
 
 
-def _matching_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """For each match of two windows, the item's ``places`` that it covers and its filled slots."""
-    items = materialize(_item_windows(benchmark, matching))
-    widths = [row.width for row in items.select("width").distinct().collect()] or [matching.window]
+def _evidence(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The windows that speak for a ``pattern``, which is one template of one item."""
+    windows = materialize(_item_windows(benchmark, matching))
+    sharing = windows.groupBy("hash").agg(F.count_distinct("item.wording").alias("sharing"))
+    tolerated = f"greatest(least_sharing, {matching.max_sharing})"
+    patterns = (
+        skew_join(windows, sharing, "hash")
+        .groupBy("item", "shape")
+        .agg(
+            F.expr("collect_list(struct(hash, width, item_start, places, slots, sharing)) AS all"),
+            F.min("sharing").alias("least_sharing"),
+        )
+        .selectExpr(
+            "item",
+            "shape",
+            f"least_sharing > {matching.max_sharing} AS is_shared",
+            f"filter(all, window -> window.sharing <= {tolerated}) AS windows",
+            f"""array_except(sequence(0, item.tokens - 1),
+                             flatten(filter(all, window -> window.sharing > {tolerated}).places))
+                AS own""",
+        )
+        .groupBy("shape", F.expr("if(is_shared, NULL, item)"))
+        .agg(F.expr("min_by(struct(item, is_shared, windows, own), item) AS first"))
+        .select("shape", "first.*")
+        .withColumn("covered", F.array_distinct(F.flatten("windows.places")))
+        .withColumn("own", F.expr("if(arrays_overlap(own, covered), own, covered)"))
+    )
+
+    def own_places(window: Column) -> Column:
+        places = F.filter(window["places"], lambda place: F.array_contains("own", place))
+        return window.withField("places", places)
+
+    pattern = F.struct("item", "shape", "is_shared", F.size("own").alias("own_tokens"))
+    own = patterns.select(pattern.alias("pattern"), F.transform("windows", own_places).alias("all"))
+    return own.select("pattern", F.inline("all"))
+
+
+def _matching_windows(docs: DataFrame, evidence: DataFrame, matching: Matching) -> DataFrame:
+    """For each match of two windows, the item's ``places`` that it covers and its filled slots.
 
-    # A window that runs off the end hashes like a shorter one, which is a true window as well.
-    hashes = [
-        F.xxhash64(*(F.get("codes", F.col("start") + n) for n in range(width))) for width in widths
-    ]
+    The corpus meets only the distinct hashes. What is known about them is joined to the few hits.
+    """
+    widths = [width for (width,) in evidence.select("width").distinct().collect()]
     windows = (
-        _templates(docs, document_key())
-        .withColumn("codes", F.transform("template", lambda kind: F.xxhash64(kind)))
-        .withColumn("start", F.explode(indexes(F.size("codes"))))
-        .withColumn("hash", F.explode(F.array(*hashes)))
+        _canonical(docs, document_key())
+        .withColumn("width", F.explode(F.lit(widths or [matching.window])))
+        .withColumn("start", F.explode(indexes(F.size("template") - F.col("width") + 1)))
+        .selectExpr(
+            "key",
+            "start",
+            "xxhash64(slice(template, start + 1, width)) AS hash",
+            "slice(values, start + 1, width) AS found",
+            "size(values) AS tokens",
+        )
     )
-    own_values = {"values": F.slice("values", F.col("start") + 1, matching.window)}
-    if fits_broadcast(items):
-        matches = windows.join(F.broadcast(items), "hash").withColumns(own_values)
-    else:
-        matches = windows.withColumns(own_values).join(items, "hash")
-
-    def slot(kind: Column, n: Column) -> Column:
-        was, now = F.get("item_values", n), F.get("values", n)
-        return F.struct(kind.alias("kind"), was.alias("was"), now.alias("now"))
-
-    slots = F.filter(F.transform("kinds", slot), lambda each: each["kind"].isin(*SLOTS))
-    places = F.expr("sequence(item_start, item_start + width - 1)")
-    return matches.select(
-        "key",
-        "item",
-        F.expr("start - item_start AS shift"),
-        F.struct(places.alias("places"), slots.alias("slots")).alias("window"),
+    hashes = materialize(evidence.select("hash").distinct())
+    hits = materialize(join_lookup(windows, hashes, "hash").distinct())
+    slots = "transform(slots, slot -> struct(slot.kind, slot.was, found[slot.offset] AS now))"
+    return (
+        skew_join(hits, evidence, "hash")
+        .where(f"width >= {matching.min_words} OR width = tokens")
+        .selectExpr(
+            "key",
+            "pattern",
+            "start - item_start AS shift",
+            f"struct(places, {slots} AS slots) AS window",
+        )
     )
 
 
 def _consistent(slots: Column) -> Column:
     """Whether distinct slots give each old value one new one, and no two names the same."""
 
-    def all_differ(kind: str, side: str) -> Column:
+    def all_differ(kind: int, side: str) -> Column:
         values = F.filter(slots, lambda slot: slot["kind"] == kind)[side]
         return F.size(F.array_distinct(values)) == F.size(values)
 

@@ -1,9 +1,15 @@
 """Which changes to a question still count as a leak. The questions and names are made up."""
 
+import re
+from collections import Counter, defaultdict
+from itertools import product
+from random import Random
+
 import pytest
 
-from shelfmark.llm import frames
+from shelfmark.llm import decontamination, frames
 from shelfmark.llm.decontamination import drop_contaminated, find_leaks, flag_documents
+from shelfmark.llm.expressions import ALL_STOP_WORDS
 from tests.helpers import final_plan, frame, rows
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
 
@@ -17,6 +23,11 @@ ITEMS = [
     (4, "12 + 7 = 19"),
     (5, ""),
     (6, None),
+    (7, "What is 17 * 23 + 4?"),
+    (8, "Convert 5 miles to km."),
+    (9, "Is Paris in France?"),
+    (10, "Solve 3x + 5 = 20."),
+    (11, "then"),
     (None, "name the largest moon that circles the ringed planet"),
 ]
 
@@ -38,6 +49,10 @@ CASES = [
     ("Which river flows through Cairo?", (3, True)),
     ("Which river flows", None),
     ("3 + 4 = 7", None),
+    ("What is 17 * 23 + 5?", None),
+    (ITEMS[0][1].title(), (1, False)),
+    (PASSAGE.title(), (2, False)),
+    *((text, (number, False)) for number, text in ITEMS if number in (4, 7, 8, 9, 10)),
     (ITEMS[-1][1], (None, False)),
 ]
 
@@ -76,3 +91,105 @@ def test_empty_tables(spark, benchmark):
     assert rows(flag_documents(documents(spark, []), benchmark)) == []
     flags = flag_documents(documents(spark, [(1, PASSAGE)]), benchmark.limit(0))
     assert rows(flags) == [(1, False, 0, None, 0.0, False)]
+
+
+def test_an_item_of_one_word_must_be_the_whole_document(spark, benchmark):
+    leaks = find_leaks(documents(spark, [(1, "Then!"), (2, "and then")]), benchmark)
+    assert rows(leaks, "doc_id", "item_id") == [(1, 11)]
+
+
+def test_a_dump_of_the_benchmark_is_caught_and_its_instruction_alone_is_not(spark):
+    instruction = "read this question with care and then answer it in as few words as you can"
+    items = [f"{instruction} {prose(n, 30)}" for n in range(5000)]
+    items += [f"{instruction} what is {n} times {n + 1} in base ten" for n in range(50)]
+    texts = ["\n".join(items), f"{instruction} what is 987 times 65 in base ten", items[5020]]
+    texts += [f"{prose(-n)} {instruction} what a day" for n in range(6000, 6050)]
+    benchmark = frame(spark, "item_id long, text string", enumerate(items))
+    flags = flag_documents(documents(spark, enumerate(texts)), benchmark).where("contaminated")
+    assert rows(flags, "doc_id", "n_items", "item_id", "reparameterised") == [
+        (0, 5050, 5049, False),
+        (1, 1, 5000, True),
+        (2, 2, 5020, False),
+    ]
+
+
+def templates(text: str) -> tuple[tuple, set[tuple]]:
+    def slot(token: str) -> str:
+        if token.isdigit() or token.lower() in decontamination.NUMBER_WORDS:
+            return "<number>"
+        if token.lower() in decontamination.UNITS:
+            return "<unit>"
+        is_word = token.lower() in (*ALL_STOP_WORDS, *decontamination.OPENERS)
+        return "<name>" if token.istitle() and len(token) > 1 and not is_word else token.lower()
+
+    tokens = re.findall(r"\w+", text)
+    values, slots = tuple(map(str.lower, tokens)), tuple(map(slot, tokens))
+    nameless = tuple(value if kind == "<name>" else kind for kind, value in zip(slots, values))
+    return values, {values, slots, nameless}
+
+
+def windows_of(template: tuple) -> dict[range, tuple]:
+    width = min(len(template), 8)
+    spans = (range(start, start + width) for start in range(len(template) - width + 1))
+    windows = {span: template[span.start : span.stop] for span in spans}
+    return {s: w for s, w in windows.items() if sum(token[0] != "<" for token in w) >= 3}
+
+
+def slide(text: str, item: str) -> tuple[float, bool] | None:
+    """The best coverage and whether it is verbatim, by laying the item at every place in turn."""
+    (found, readings), (values, patterns), results = templates(text), templates(item), []
+    for pattern in patterns:
+        windows, covered, passage, verbatim = windows_of(pattern), set(), 0, True
+        for shift in range(-len(pattern), len(found)):
+            places = {
+                place
+                for (span, window), reading in product(windows.items(), readings)
+                if span.start + shift >= 0
+                and reading[span.start + shift : span.stop + shift] == window
+                for place in span
+            }
+            slots = {(pattern[n], values[n], found[n + shift]) for n in places if "<" in pattern[n]}
+            uses = Counter((kind, was) for kind, was, _ in slots)
+            uses += Counter(now for kind, _, now in slots if kind == "<name>")
+            if max(uses.values(), default=1) == 1:
+                covered, passage = covered | places, max(passage, len(places))
+                verbatim &= all(was == now for _, was, now in slots)
+        if len(covered) >= 0.7 * len(pattern) or passage >= 13:
+            results.append((len(covered) / len(pattern), verbatim))
+    return max(results, default=None)
+
+
+def test_results_equal_sliding_every_item_over_every_text(spark):
+    def filled(form: str) -> str:
+        names = chance.sample(["Mia", "Omar", "Ivo", "Zoë", "Chen", "Noor"], 2)
+        units = chance.sample(["kg", "miles", "hours", "euros"], 2)
+        return form.format(*names, *chance.sample(range(2, 99), 3), *units)
+
+    def disguises(form: str, item: str) -> dict[str, str]:
+        words, cut = item.split(), chance.randrange(len(item.split()))
+        return {
+            "new values": filled(form),
+            "title case": item.title(),
+            "inconsistent": " ".join(map(filled, form.split())),
+            "interrupted": " ".join([*words[:cut], "um", *words[cut:]]),
+            "cut": " ".join(filled(form).split()[cut:]),
+        }
+
+    chance, forms = Random(0), []
+    for n in range(40):
+        words = prose(n + 1000, chance.randint(8, 30)).lower().replace(".", "").split()
+        slots = (f"{{{chance.randrange(7)}}}" if chance.random() < 0.25 else w for w in words)
+        forms.append(" ".join(slots))
+    items = list(map(filled, forms))
+    cases = [(n, *case) for n in range(40) for case in disguises(forms[n], items[n]).items()]
+    texts = [f"{prose(n, 5)} {text} {prose(-n, 5)}" for n, (*_, text) in enumerate(cases)]
+
+    benchmark = frame(spark, "item_id long, text string", enumerate(items))
+    found = rows(find_leaks(documents(spark, enumerate(texts)), benchmark).drop("key"))
+    slid = ((n, m, slide(texts[n], items[m])) for n, m in product(range(len(texts)), range(40)))
+    assert found == [(n, m, best[0], not best[1]) for n, m, best in slid if best]
+
+    caught = defaultdict(int)
+    for number, item, *_ in found:
+        caught[cases[number][1]] += cases[number][0] == item
+    assert caught["new values"] >= 38 and caught["title case"] == 40 > caught["inconsistent"]
