@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from shelfmark.distributed.joins import skew_join
 from shelfmark.distributed.ordering import number_in_groups
 from shelfmark.llm.batches import text_or_empty
 from shelfmark.llm.frames import broadcast_if_small, document_key, unused_name
@@ -25,8 +26,6 @@ MAX_SHARDS = 1 << 20
 # A histogram has this many steps along the dimension, each divided into bins by a hash of the text.
 # So a value that most documents share is split like any other, to within a thousandth of the node.
 STEPS, BINS_PER_STEP = 64, 1024
-# Copies that weigh more than this share of a shard may be parted, or shards couldn't be equal.
-GROUP_SHARE = 0.05
 
 
 def assign_shards(
@@ -43,9 +42,13 @@ def assign_shards(
 
     Numeric dimensions keep their order, with nulls and non-finite values at 0. Others, nulls
     included, are placed by a hash. Widths are relative to the whole table's, and the first
-    dimension wins a tie. Equal texts share a shard, unless together they outweigh both the largest
-    document and ``GROUP_SHARE`` of a shard. Repeated rows get the same shard and different slots.
-    Shards stay empty if there are too few documents, and an empty table gives an empty result.
+    dimension wins a tie. Repeated rows get the same shard and different slots. Shards stay empty if
+    there are too few texts, an empty table gives an empty result, and other columns are ignored.
+
+    Equal texts always share a shard, and a text of any length stays whole. So each split misses its
+    median by up to half of the group that lies there, and a shard differs from the mean by about
+    the heaviest group at most. A group that outweighs a shard counts as just one, which leaves the
+    other shards equal among themselves.
     """
     text = text_or_empty("text")
     rows = materialize(
@@ -56,15 +59,14 @@ def assign_shards(
             F.array(*(_coordinate(docs, dimension) for dimension in dimensions)).alias("place"),
         )
     ).select("*", "key.*")
-    total, largest = (value or 1 for value in rows.agg(F.sum("size"), F.max("size")).first())
+    total = rows.agg(F.sum("size")).first()[0] or 1
     n_shards = -(-total // target_bytes) if n_shards is None else n_shards
     if not 1 <= n_shards <= MAX_SHARDS:
         raise ValueError(f"The number of shards must be from 1 to {MAX_SHARDS}, not {n_shards}.")
 
-    rows, points = _group_copies(rows, max(largest, GROUP_SHARE * total / n_shards))
-    leaves = _grow_tree(points, n_shards, len(dimensions))
-    shards = leaves.select("text_hash", "part", F.col("node").cast("int").alias("shard"))
-    placed = rows.drop("place").join(shards, ["text_hash", "part"])
+    leaves = _grow_tree(_points(rows, total, n_shards), n_shards, len(dimensions))
+    shards = leaves.select("text_hash", F.col("node").cast("int").alias("shard"))
+    placed = skew_join(rows.drop("place"), shards, "text_hash")
     numbered = number_in_groups(placed, ["shard"], ["doc_id", "text_hash"], "number", split=True)
     return numbered.selectExpr("key", "doc_id", "size", "text_crc32", "shard", "number - 1 AS slot")
 
@@ -89,27 +91,14 @@ def _coordinate(docs: DataFrame, dimension: Column | str) -> Column:
     return F.when(F.abs(number) < float("inf"), number).otherwise(0.0)
 
 
-def _group_copies(rows: DataFrame, heaviest: float) -> tuple[DataFrame, DataFrame]:
-    """The rows with the ``part`` of their group, and one point for each part."""
-    totals = rows.groupBy("text_hash").agg(
-        F.sum("size").alias("size"), F.min("place").alias("place")
-    )
-    heavy = totals.where(F.col("size") > heaviest).select(
-        "text_hash",
-        F.col("place").alias("group_place"),
-        F.ceil(2 * F.col("size") / heaviest).alias("parts"),
-    )
-    # The parts of a heavy group lie in neighbouring bins, so only a median that hits it divides it.
-    parted = (
-        rows.join(broadcast_if_small(materialize(heavy)), "text_hash", "left")
-        .withColumn("part", F.expr("coalesce(pmod(xxhash64(doc_id), parts), 0)"))
-        .withColumn("place", F.coalesce("group_place", "place"))
-        .drop("group_place", "parts")
-    )
-    points = parted.groupBy("text_hash", "part").agg(
-        F.sum("size").alias("weight"), F.min("place").alias("place")
-    )
-    return parted, materialize(points)
+def _points(rows: DataFrame, total: int, n_shards: int) -> DataFrame:
+    """A point for each group of equal texts, whose ``weight`` is at most that of one shard."""
+    sums = F.sum("size").alias("weight"), F.min("place").alias("place")
+    groups = materialize(rows.groupBy("text_hash").agg(*sums))
+    for (weight,) in groups.select("weight").orderBy(F.desc("weight")).take(n_shards - 1):
+        if weight > total / n_shards:
+            total, n_shards = total - weight, n_shards - 1
+    return groups.withColumn("weight", F.least("weight", F.lit(total // n_shards + 1)))
 
 
 def _grow_tree(points: DataFrame, n_shards: int, n_dimensions: int) -> DataFrame:
@@ -135,7 +124,8 @@ def _grow_tree(points: DataFrame, n_shards: int, n_dimensions: int) -> DataFrame
         )
         splits = splits.join(_weighted_medians(_with_bins(points, splits)), "node")
         child = F.expr("if(bin >= cut, node + leaves div 2, node)")
-        points = _with_bins(points, splits).withColumn("node", child).select(*points.columns)
+        children = _with_bins(points, splits).withColumn("node", child)
+        points = materialize(children.select(*points.columns))
         # A finished leaf has no lower half, so its upper half takes the name back.
         lower = {node: leaves[node] // 2 for node in nodes}
         leaves = lower | {node + count: leaves[node] - count for node, count in lower.items()}
@@ -156,7 +146,7 @@ def _with_bins(points: DataFrame, splits: pa.Table) -> DataFrame:
     # Each node hashes afresh, so that the bins are as fine deep down as they are at the root.
     bin_ = f"{step} * {BINS_PER_STEP} + pmod(xxhash64(text_hash, node, leaves), {BINS_PER_STEP})"
     by_node = F.broadcast(points.sparkSession.createDataFrame(splits))
-    return points.join(by_node, "node").withColumn("bin", F.expr(f"{bin_} + part"))
+    return points.join(by_node, "node").withColumn("bin", F.expr(bin_))
 
 
 def _weighted_medians(binned: DataFrame) -> pa.Table:
