@@ -24,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.distributed.joins import skew_join
 from shelfmark.llm.batches import map_texts
 from shelfmark.llm.frames import settle
 from shelfmark.llm.tokens import WordStream
 from shelfmark.workspace import scratch_scope
 
-# The most frequent n-grams, at most so many, are looked up in the tasks. They would skew the join.
+# N-grams that recur in the training text would be the join's hot keys, so the tasks look them up
+# themselves, the most frequent first and up to this many. The rest of any model is joined.
 HOT_NGRAMS = 1 << 19
 # A table of 2 ** 27 bits tells the tasks which others may be in the model at all. A huge model sets
 # more of its bits, which costs shuffle but changes no score.
@@ -78,11 +80,11 @@ def _estimate(texts: DataFrame, order: int) -> tuple[float, DataFrame]:
         .agg(F.expr("sum(adjusted) AS total"), F.expr("sum(discount) / sum(adjusted) AS backoff"))
     )
     for n in range(2, order + 1):
+        ngrams, theirs = (rows.where(F.col("n") == n).drop("n") for rows in (discounted, histories))
+        with_history = settle(skew_join(ngrams, theirs, "history").drop("history"))
+        shorter = level.selectExpr("key AS suffix", "p AS shorter")
         level = settle(
-            discounted.where(F.col("n") == n)
-            .join(histories.where(F.col("n") == n), "history")
-            .join(level.selectExpr("key AS suffix", "p AS shorter"), "suffix")
-            .selectExpr(
+            skew_join(with_history, shorter, "suffix").selectExpr(
                 "key",
                 "count",
                 "(adjusted - discount) / total + backoff * shorter AS p",
@@ -195,14 +197,13 @@ class _Lookups:
 
 
 def _hottest(ngrams: DataFrame) -> DataFrame:
-    """The most frequent n-grams, found from the few thousand different counts instead of a sort."""
-    room = HOT_NGRAMS
-    for count, holders in sorted(ngrams.groupBy("count").count().collect(), reverse=True):
+    """The recurring n-grams that fit, found from the few thousand counts instead of a sort."""
+    room, recurring = HOT_NGRAMS, ngrams.where("count > 1")
+    for count, holders in sorted(recurring.groupBy("count").count().collect(), reverse=True):
         if holders > room:
-            is_lucky = (F.col("count") == count) & (F.pmod("key", holders) < room)
-            return ngrams.where((F.col("count") > count) | is_lucky).limit(HOT_NGRAMS)
+            return ngrams.where(F.col("count") > count)
         room -= holders
-    return ngrams
+    return recurring
 
 
 def _presence(ngrams: DataFrame) -> np.ndarray:
