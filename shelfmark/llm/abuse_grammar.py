@@ -5,11 +5,11 @@ It reads word classes. The weights along its path add up to that of the abusive
     you are an idiot            2       he said you are an idiot     0.3
     what an idiot               1       you are not an idiot         0.1
     I will kill you             4       smoking can kill you         0
+    I told you I will kill you  4       I kill the process           0
 """
 
 from enum import IntEnum
 from functools import reduce
-from typing import NamedTuple
 
 from shelfmark.llm.transducers import Machine, Transducer
 
@@ -22,20 +22,15 @@ class Word(IntEnum):
     VIOLENCE = 2
     INTENT = 3
     TARGET = 4
-    NEGATION = 5
-    REPORT = 6
-    QUOTE = 7
-    COMMA = 8
-    STOP = 9
-    LINE_END = 10
-    THREAT = 11
-    DENIED = 12
-
-
-class Clause(NamedTuple):
-    """Written in place of the boundary that closes a matched clause."""
-
-    boundary: Word
+    PERSON = 5
+    NEGATION = 6
+    REPORT = 7
+    QUOTE = 8
+    COMMA = 9
+    STOP = 10
+    LINE_END = 11
+    THREAT = 12
+    DENIED = 13
 
 
 BOUNDARIES = {Word.REPORT, Word.QUOTE, Word.COMMA, Word.STOP, Word.LINE_END}
@@ -49,6 +44,8 @@ LEXICON = {
         frapper étrangler matar golpear apuñalar""",
     Word.INTENT: "i'll we'll i we gonna ich wir je nous voy vamos",
     Word.TARGET: "you you're your yourself du dich dir euch tu toi te vous tú eres usted",
+    Word.PERSON: """him her them his their everyone everybody someone anyone people man woman family
+        children kids ihn sie lui eux ella ellos""",
     Word.NEGATION: """not no never isn't aren't wasn't weren't don't won't wouldn't ain't nicht kein
         keine nie niemals pas jamais nunca""",
     Word.REPORT: """said says wrote writes claimed claims shouted yelled called told quoted sagte
@@ -60,6 +57,8 @@ LEXICON = {
 
 # How many words an intent or a negation reaches over, within its clause.
 SCOPE = 4
+# How many words after a verb of violence its object may come.
+OBJECT_SCOPE = 3
 # The weight of a clause by the worst that it holds, and what each further insult in it adds.
 CLAUSE_WEIGHTS = {Word.DENIED: 0.05, Word.INSULT: 1.0, Word.THREAT: 2.0}
 FURTHER_INSULT = 0.5
@@ -67,13 +66,26 @@ FURTHER_INSULT = 0.5
 TARGETED, REPORTED = 2.0, 0.15
 
 
-def _threat(reach: int, symbol: Word):
-    """Violence is a threat if the speaker has just announced it."""
+def _threat(state: tuple[Word, int], symbol: Word):
+    """Violence is a threat if the speaker has just announced it, and a person is its object.
+
+    The state is the latest part of a threat, and how far that still reaches. The object may come
+    before the verb or after it. What the speakers report of themselves is still their own word.
+    """
+    latest, reach = state
+    is_person = symbol in (Word.TARGET, Word.PERSON)
     if symbol == Word.INTENT:
-        return SCOPE, Word.OTHER, 1.0
-    if symbol == Word.VIOLENCE:
-        symbol = Word.THREAT if reach else Word.OTHER
-    return _closer(reach, symbol), symbol, 1.0
+        return (Word.INTENT, SCOPE), Word.OTHER, 1.0
+    if latest == Word.INTENT and is_person:
+        return (Word.PERSON, OBJECT_SCOPE), symbol, 1.0
+    if latest == Word.INTENT and symbol == Word.VIOLENCE:
+        return (Word.VIOLENCE, OBJECT_SCOPE), Word.OTHER, 1.0
+    if {latest, Word.PERSON if is_person else symbol} == {Word.PERSON, Word.VIOLENCE}:
+        return (Word.OTHER, 0), Word.THREAT, 1.0
+    if state == (Word.INTENT, SCOPE) and symbol == Word.REPORT:
+        symbol = Word.COMMA
+    reach = _closer(reach, symbol)
+    return (latest if reach else Word.OTHER, reach), symbol, 1.0
 
 
 def _negation(reach: int, symbol: Word):
@@ -88,7 +100,7 @@ def _negation(reach: int, symbol: Word):
 def _insult(worst: float, symbol: Word):
     """Matches clauses with an insult, or with what the other two have marked, and weighs them."""
     if symbol in BOUNDARIES:
-        return 0.0, Clause(symbol) if worst else symbol, worst
+        return 0.0, symbol, worst
     if symbol == Word.INSULT and worst >= CLAUSE_WEIGHTS[Word.INSULT]:
         # States are finite, so beyond a threat's weight the insults are paid for as they come.
         held = min(worst + FURTHER_INSULT, CLAUSE_WEIGHTS[Word.THREAT])
@@ -96,17 +108,17 @@ def _insult(worst: float, symbol: Word):
     return max(worst, CLAUSE_WEIGHTS.get(symbol, 0.0)), symbol, 0.0
 
 
-def _target(addressed: bool, symbol: Word | Clause):
+def _target(addressed: bool, symbol: Word):
     """A clause is worse if it addresses someone, before or after the abuse."""
-    if isinstance(symbol, Clause):
+    if symbol in BOUNDARIES:
         return False, symbol, TARGETED if addressed else 1.0
-    return symbol == Word.TARGET or addressed and symbol not in BOUNDARIES, symbol, 1.0
+    return addressed or symbol == Word.TARGET, symbol, 1.0
 
 
-def _reported_speech(voice: str, symbol: Word | Clause):
+def _reported_speech(voice: str, symbol: Word):
     """A reporting verb passes on blame for the rest of its sentence, or for a whole quotation."""
     weight = 1.0 if voice == "own" else REPORTED
-    match voice, symbol.boundary if isinstance(symbol, Clause) else symbol:
+    match voice, symbol:
         case (_, Word.LINE_END) | ("reporting", Word.STOP) | ("quoting", Word.QUOTE):
             voice = "own"
         case "own", Word.REPORT:
@@ -123,10 +135,10 @@ def _closer(reach: int, symbol: Word) -> int:
 def compile_grammar() -> Machine:
     """The composition of all five as one table. A line end takes every state back to the start."""
     parts = (
-        Transducer(0, _threat),
+        Transducer(False, _target),
+        Transducer((Word.OTHER, 0), _threat),
         Transducer(0, _negation),
         Transducer(0.0, _insult),
-        Transducer(False, _target),
         Transducer("own", _reported_speech),
     )
     return reduce(Transducer.then, parts).compile(Word.LINE_END + 1)

@@ -22,7 +22,15 @@ from shelfmark.workspace import materialize
 
 MARKS = b'\n.!?,;:"'
 GAPS = bytes(n for n in range(128) if not chr(n).isalnum() and n not in b"'" + MARKS)
-PLAIN_QUOTES = {"’": "'", "[“”„«»]": '"'}
+# What stands for the signs beyond ASCII, in this order. Invisible ones can't break a word up.
+PLAIN_SIGNS = {
+    "’": "'",
+    "[“”„«»]": '"',
+    "[…。！？]": ".",
+    "[—，；：、]": ",",
+    r"\p{Cf}": "",
+    r"[^\p{L}\p{M}\p{N}\x00-\x7F]": " ",
+}
 _CLASS_OF = {word: kind for kind, words in LEXICON.items() for word in words.split()}
 _CLASS_OF["\n"] = Word.LINE_END
 
@@ -76,9 +84,7 @@ class ToxicityModel:
         return pc.coalesce(listed, unlisted).to_numpy()
 
 
-def train_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_insults: int = 5000
-) -> ToxicityModel:
+def train_model(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that have a ``toxic`` of 0 or 1 in ``labels``.
 
     Copies count once. With no examples, or only one class, the built-in lexicon and curve remain.
@@ -90,7 +96,7 @@ def train_model(
     if not (sizes.get(0) and sizes.get(1)):
         return ToxicityModel()
 
-    model = ToxicityModel(_learn_insults(examples, sizes[1] / (sizes[0] + sizes[1]), max_insults))
+    model = ToxicityModel(_learn_insults(examples, sizes[1] / (sizes[0] + sizes[1])))
     weighed = examples.select("label", F.inline(F.array(toxicity("text", model)))).toArrow()
     inputs = _curve_inputs(weighed["clause_weight"].to_numpy(), weighed["n_tokens"].to_numpy())
     return replace(model, curve=_fit_curve(inputs, weighed["label"].to_numpy()))
@@ -100,7 +106,8 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     """A struct of ``score`` (0 to 1), ``clause_weight``, ``n_clauses`` and ``n_tokens``.
 
     It depends on the text alone. One without a matched clause, a null or empty one too, gets the
-    lowest score. Time and memory are linear in the text's length.
+    lowest score. Time and memory are linear in the text's length. Repeated rows score alike, an
+    empty table stays empty, and other columns don't matter.
     """
 
     def score(texts: pa.Array) -> pa.Array:
@@ -114,8 +121,9 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
 
 
 def _tokens(texts: pa.Array) -> Tokens:
-    for fancy, plain in PLAIN_QUOTES.items():
-        texts = pc.replace_substring_regex(texts, fancy, plain)
+    if pc.any(pc.match_substring_regex(texts, "|".join(PLAIN_SIGNS))).as_py():
+        for fancy, plain in PLAIN_SIGNS.items():
+            texts = pc.replace_substring_regex(texts, fancy, plain)
     return split(texts, GAPS, MARKS)
 
 
@@ -162,7 +170,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return ordered[np.diff(ordered, prepend=-1) > 0]
 
 
-def _learn_insults(examples: DataFrame, toxic_share: float, limit: int) -> tuple[str, ...]:
+def _learn_insults(examples: DataFrame, toxic_share: float) -> tuple[str, ...]:
     """The terms that are most typical of toxic documents, which are ``toxic_share`` of the text."""
     toxic, clean, clean_share = F.col("toxic"), F.col("clean"), 1 - toxic_share
 
@@ -176,8 +184,6 @@ def _learn_insults(examples: DataFrame, toxic_share: float, limit: int) -> tuple
         .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "users")))
         .where((F.col("users") > 1) & (surprise >= MIN_SURPRISE))
         .where(toxic / toxic_share >= MIN_RATE_RATIO * clean / clean_share)
-        .orderBy(surprise.desc(), "term")
-        .limit(limit)
     )
     uses = dict(chosen.select("term", "toxic").collect())
     too_short = {
@@ -186,7 +192,7 @@ def _learn_insults(examples: DataFrame, toxic_share: float, limit: int) -> tuple
         for stem in (f"{term[:length]}*" for length in range(len(term.rstrip("*"))))
         if count >= EXPLAINED_SHARE * uses.get(stem, 0)
     }
-    return tuple(term for term in uses if term not in too_short)
+    return tuple(sorted(uses.keys() - too_short))
 
 
 def _curve_inputs(weight: np.ndarray, tokens: np.ndarray) -> np.ndarray:

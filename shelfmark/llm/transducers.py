@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Hashable
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 
-from shelfmark.llm.arrays import lockstep
+from shelfmark.llm.arrays import ranges
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,13 @@ class Machine:
 
     def run(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The weight of the arc taken at each symbol of the given sequences, and 0 elsewhere."""
-        taken, states = np.zeros(len(symbols)), np.zeros(len(starts), np.int64)
-        for positions in lockstep(starts, lengths):
-            arcs = states[: len(positions)], symbols[positions]
-            taken[positions], states = self.weights[arcs], self.targets[arcs]
+        places, taken = ranges(starts, lengths), np.zeros(len(symbols))
+        read, width = iter(symbols[places].tolist()), self.targets.shape[1]
+        first_arcs, arcs = (self.targets.ravel() * width).tolist(), []
+        for length in lengths.tolist():
+            first_arc = 0
+            for symbol in islice(read, length):
+                arcs.append(arc := first_arc + symbol)
+                first_arc = first_arcs[arc]
+        taken[places] = self.weights.ravel()[arcs]
         return taken

@@ -1,5 +1,6 @@
 """The grammar, and what labels teach. The insults and threats are made up for the test."""
 
+import re
 from random import Random
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from tests.helpers import frame, rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 LABELS = "doc_id long, toxic int"
+LETTERS = dict(zip('iksyhnro",.', 'I kill stupid you him not said very " , .'.split()))
 
 CLAUSE_WEIGHTS = {
     "What an idiot": 1,
@@ -29,6 +31,14 @@ CLAUSE_WEIGHTS = {
     "The idiot said hello": 1,
     'He said "hello\nyou idiot': 2,
     "An idiotic plan, you know": 0,
+    "You idiot…": 2,
+    "You\xa0idiot😀": 2,
+    "You id\u200biot": 2,
+    "I told you I will kill you.": 4,
+    "He told me I will kill you.": 0.6,
+    "I kill the process.": 0,
+    "We will hurt them": 2,
+    "Je vais te tuer": 4,
     "": 0,
 }
 
@@ -42,6 +52,37 @@ def test_clauses_are_weighed_by_target_negation_and_speaker():
     assert dict(zip(CLAUSE_WEIGHTS, weights)) == pytest.approx(CLAUSE_WEIGHTS)
 
 
+def clause_by_clause(line: str) -> float:
+    """The weight of a line that has one letter for each word, as in ``LETTERS``."""
+    total, voice = 0.0, "own"
+    for clause, boundary in re.findall(r'([^r",.]*)([r",.])', line.replace("ir", "i,") + "."):
+        factor = 2 if "y" in clause else 1
+        threat = "(i[^iyhk]{0,3}(?:[yh][^ik]{0,2}(?=k)|k[^iyh]{0,2}(?=[yh])))."
+        marked, worst, paid = re.sub(threat, r"\1T", clause), 0.0, 0.0
+        for place, letter in enumerate(marked):
+            if letter in "Ts" and "n" in marked[max(place - 4, 0) : place]:
+                worst = max(worst, 0.05)
+            elif letter == "T":
+                worst = 2
+            elif letter == "s":
+                paid += 0.5 * (worst == 2)
+                worst = 1 if worst < 1 else min(worst + 0.5, 2)
+        total += (worst * factor + paid) * (1 if voice == "own" else 0.15)
+        turns = {"own r": "report", "report .": "own", 'report "': "quote", 'quote "': "own"}
+        voice = turns.get(f"{voice} {boundary}", voice)
+    return total
+
+
+def test_the_composed_machine_equals_reading_clause_by_clause():
+    chance = Random(0)
+    letters = [*LETTERS, *"iikkyooo"]
+    lines = ["".join(chance.choices(letters, k=n % 40)) for n in range(5000)]
+    lines.append("".join(chance.choices(letters, k=50_000)))
+    texts = [" ".join(map(LETTERS.get, line)) for line in lines]
+    weights, _, _ = ToxicityModel().weigh_clauses(pa.array(texts))
+    assert weights == pytest.approx(list(map(clause_by_clause, lines)))
+
+
 def test_learned_stems_catch_insults_that_no_example_has(spark):
     def text(number: int) -> str:
         chance, words = Random(number), prose(number, 120).split()
