@@ -7,30 +7,47 @@ end, given by their ``starts`` and ``lengths``. ``emissions`` has a row of label
 
 import numpy as np
 
-from shelfmark.llm.arrays import lockstep
+from shelfmark.llm.arrays import lockstep, ranges
 
 # The score of a transition that must never be taken.
 FORBIDDEN = -1e4
+# A sequence is decoded by up to this many walkers, which are at least this many tokens apart.
+MAX_WALKERS, MIN_STRIDE = 128, 128
 
 
 def viterbi(
     emissions: np.ndarray, transitions: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:
-    """The labels of each sequence's best path. Of equal paths, the one with lower labels wins."""
-    steps, scores = list(lockstep(starts, lengths)), []
-    for tokens in steps:
-        if scores:
-            best = (scores[-1][:, None, : len(tokens)] + transitions[:, :, None]).max(axis=0)
-        else:
-            best = transitions[0][:, None]
-        score = best + emissions[tokens].T
-        scores.append(score - score[0])  # Only differences matter, and these keep their precision.
+    """The labels of each sequence's best path. Of equal paths, the one with lower labels wins.
 
-    labels, following = np.zeros(len(emissions), np.int64), np.zeros(0, np.int64)
-    for tokens in reversed(steps):
-        score = scores.pop()
-        score[:, : len(following)] += transitions[:, following]
-        labels[tokens] = following = score.argmax(axis=0)
+    A long sequence is entered at several places at once, each time as if it began there. A walker
+    goes on into the next one's stretch and corrects it, until it finds there the very scores that
+    it would write. All that follows is then right already, so the result is that of a single pass.
+    """
+    starts, lengths = starts[lengths > 0], lengths[lengths > 0]
+    strides = np.maximum(-(-lengths // MAX_WALKERS), MIN_STRIDE)
+    counts = -(-lengths // strides)
+    depths = ranges(np.zeros_like(counts), counts) * np.repeat(strides, counts)
+    is_cut = np.zeros(len(emissions) + 1, bool)
+    is_cut[starts] = is_cut[starts + lengths] = True
+
+    scores = np.full_like(emissions, np.nan)
+    tokens, best = np.repeat(starts, counts) + depths, transitions[0][:, None]
+    while len(tokens):
+        score = best + emissions[tokens].T
+        score -= score[0]  # Only differences matter, and these keep their precision.
+        goes_on = (score != scores[tokens].T).any(axis=0) & ~is_cut[tokens + 1]
+        scores[tokens] = score.T
+        tokens, score = tokens[goes_on] + 1, score.compress(goes_on, axis=1)
+        best = (score[:, None, :] + transitions[:, :, None]).max(axis=0)
+
+    labels = np.full(len(emissions), -1)
+    tokens, onward = np.repeat(starts + lengths - 1, counts) - depths, 0
+    while len(tokens):
+        label = (scores[tokens] + onward).argmax(axis=1)
+        goes_on = (label != labels[tokens]) & ~is_cut[tokens]
+        labels[tokens] = label
+        tokens, onward = tokens[goes_on] - 1, transitions.T[label[goes_on]]
     return labels
 
 

@@ -6,6 +6,7 @@ addresses, credentials and introduced names. Validated pattern matches are alway
 spans.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,9 @@ from shelfmark.llm.tokens import Tokens, split
 
 # Tokens end at these characters. The marks are tokens themselves.
 GAPS, MARKS = b" \t\x0b\x0c\r\"'`<>{}|*#$%&!?", b"\n,;:="
+# The gaps that passwords are made of, too.
+PASSWORD_SIGNS = b"!#$%&*?"
+_REST_OF_SECRET = re.compile(b"(?:[%s]|[^%s])*+" % (PASSWORD_SIGNS, re.escape(GAPS + MARKS)))
 # What is left off a span's ends, unless it closes or opens a bracket within it.
 EDGES = b".()[]"
 # The neighbours that a token's features come from.
@@ -104,7 +108,12 @@ class Tagger:
         for first, end in zip(firsts, lines.token_ends()[lasts]):
             text = np.searchsorted(lines.tokens.offsets, first, side="right") - 1
             kind = self.kinds[labels[first] // 2]
-            found[text].append((kind, *_trimmed(data, lines.tokens.starts[first], end)))
+            start = lines.tokens.starts[first]
+            free_from = found[text][-1][2] if found[text] else text_starts[text]
+            if kind == "secret":
+                start, end = _whole_secret(data, start, end, free_from, text_starts[text + 1])
+            if end > free_from:
+                found[text].append((kind, *_trimmed(data, max(start, free_from), end)))
         return [list(_in_code_points(data, *each)) for each in zip(text_starts, found)]
 
     def _score(self, features: Iterable[str]) -> np.ndarray:
@@ -153,7 +162,8 @@ def personal_spans(text: Column | str, tagger: Tagger) -> Column:
 
     All validated pattern matches are there. The tagger adds each span of its own that doesn't lie
     within one of them; where both start alike, the pattern's comes first. A null or empty text has
-    none. Time and memory are linear in the text's length.
+    none. Time and memory are linear in the text's length. Repeated rows get equal spans, an empty
+    table stays empty, and other columns don't matter.
     """
 
     def as_structs(texts: pa.Array) -> list[list[tuple]]:
@@ -236,6 +246,13 @@ def _features(shape: str, offset: int) -> list[str]:
     return [f"{offset}:{fact}" for fact in facts]
 
 
+def _whole_secret(data: np.ndarray, start: int, end: int, low: int, high: int) -> tuple[int, int]:
+    """Widen a secret, within bounds, over the signs that end other tokens and what they hold."""
+    while start > low and data[start - 1] in PASSWORD_SIGNS:
+        start -= 1
+    return start, _REST_OF_SECRET.match(data.data, end, high).end()
+
+
 def _trimmed(data: np.ndarray, start: int, end: int) -> tuple[int, int]:
     value = data[start:end].tobytes()
     core = value.strip(EDGES) or value

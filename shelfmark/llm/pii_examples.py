@@ -24,7 +24,8 @@ PERSONAL_FORMS = {
     "phone": ["+9 (999) 999-9999", "(999) 999-9999", "999-999-9999", "999.999.9999", "+99999999999",
               "+99 99 9999 9999", "+99 9 99 99 99 99", "+9-999-999-9999", "+99 999 9999999"],
     "id": ["999-99-9999", "UU99999999999999999999", "UU99 9999 9999 9999 9999 99"],
-    "secret": ["hhhhh", "hhhh", "kkk", "kkkkk", "w_kkkk", "w-kkk"],
+    "secret": ["hhhhh", "hhhh", "kkk", "kkkkk", "w_kkkk", "w-kkk", "k", "kk", "w9", "W99", "w9999",
+               "W9w9w", "U@w9w"],
     "name": ["W W", "W W", "W", "W U. W"],
 }
 HARMLESS_FORMS = [
@@ -43,7 +44,8 @@ INTRODUCTIONS = {
     "card": ["", "", "", "card ", "card number: "],
     "phone": ["", "", "", "call ", "Tel. ", "phone: "],
     "id": ["", "", "SSN ", "IBAN: "],
-    "secret": ['token = "', "token: ", "TOKEN=", "api_key = '", "password: ", "secret=", "Bearer "],
+    "secret": ['token = "', "token: ", "TOKEN=", "api_key = '", "password: ", "secret=", "Bearer ",
+               "Password: ", "passwd=", "the password is "],
     "name": ["Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "Mr ",
              "Herr ", "Frau ", "Monsieur ", "Mme ",
              "Señor ", "Señora ", "my name is ", "My name is ", "Name: "],

@@ -77,6 +77,19 @@ def test_decoding_and_expectations_agree_with_listing_all_paths():
     assert np.allclose(found[0], marginals) and np.allclose(found[1], counts)
 
 
+@pytest.mark.parametrize("stickiness", [0, 4, 1000])
+def test_many_walkers_decode_as_one_does_however_long_labels_last(monkeypatch, stickiness):
+    chance, lengths = np.random.default_rng(stickiness), np.array([700, 0, 1, 333])
+    emissions = chance.integers(-2, 3, (lengths.sum(), 4)).astype(np.float32)
+    transitions = (chance.integers(-1, 2, (4, 4)) + stickiness * np.eye(4)).astype(np.float32)
+    emissions[0, 2] += 2 * stickiness
+    decoded = []
+    for stride in (10**6, 7):
+        monkeypatch.setattr(crf, "MIN_STRIDE", stride)
+        decoded.append(crf.viterbi(emissions, transitions, np.cumsum(lengths) - lengths, lengths))
+    assert decoded[0].tolist() == decoded[1].tolist()
+
+
 def test_the_tagger_finds_the_spans_of_unseen_examples(tagger):
     chance = Random(99)
     unseen = [example(chance) for _ in range(1000)]
@@ -95,6 +108,9 @@ def test_redaction_covers_what_patterns_miss_and_spares_plain_figures(spark, tag
         "write to ada [at] mail [dot] org today": "write to <EMAIL> today",
         "from 10.0.0.1\n+1 (555) 010-9988": "from <IP>\n<PHONE>",
         "1.2.3.4@x.org": "<EMAIL>",
+        "password: hunter2!abcDEF99": "password: <SECRET>",
+        "my password is $Tr0ub4dor&3#, so there": "my password is <SECRET>, so there",
+        "passwd=P@ssw0rd!é and more": "passwd=<SECRET> and more",
     }
     harmless = [
         "Licensed under the Apache License, Version 2.0.",
