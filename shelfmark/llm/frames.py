@@ -1,5 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,13 +65,20 @@ def settle(rows: DataFrame) -> DataFrame:
 
     Left alone, those would fill the executors' disks until some later garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_CLEAR_SHUFFLES)
-    settings.set(_CLEAR_SHUFFLES, "true")
+    return materialize(with_setting(rows, _CLEAR_SHUFFLES, "true"), rows.sparkSession)
+
+
+def with_setting(rows: DataFrame, name: str, value: str) -> DataFrame:
+    """``rows`` in a session of their own that differs in one setting. No other job sees that."""
+    parent, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    child = parent.newSession()
+    for key, held in (parent.conf.getAll | {name: value}).items() - child.conf.getAll.items():
+        child.conf.set(key, held)
+    rows.createGlobalTempView(view)
     try:
-        return materialize(rows)
+        return child.table(f"{parent.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        settings.set(_CLEAR_SHUFFLES, before)
+        parent.catalog.dropGlobalTempView(view)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:

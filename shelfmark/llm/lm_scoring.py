@@ -42,7 +42,8 @@ def score_documents(
 
     Every row gives one row, and repeated rows count each time. A null or empty text is one end
     token, and a null ``train_on`` is false. Without training text all tokens are the one unknown
-    word, whose probability is 1. An empty table gives an empty result.
+    word, whose probability is 1. A text of any length is scored whole. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     marked = ids_and_texts(docs, F.coalesce(train_on, F.lit(False)).alias("trains"))
     encoded = map_texts(marked, _encode, _BLOCK, BLOCK_BYTES)

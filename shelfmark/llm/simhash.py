@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from shelfmark.distributed.components import connected_components
 from shelfmark.llm.batches import Batches, map_partitions, text_function
 from shelfmark.llm.bit_slices import BITS, near_pairs
-from shelfmark.llm.frames import broadcast_if_small, document_key, match_documents
+from shelfmark.llm.frames import broadcast_if_small, document_key, join_lookup, match_documents
 from shelfmark.workspace import materialize
 
 SEED = 42
@@ -52,7 +52,8 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -
 
     A group is all that can be reached through fingerprints that differ in at most ``radius`` bits.
     Texts without words are one group, and repeated rows give repeated rows. A null id links others
-    but names no group, unless the group has no other id. An empty table gives an empty result.
+    but names no group, unless the group has no other id. A text of any length is hashed whole.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     return _groups(docs, shingle_words, radius).select(
         "key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
@@ -124,19 +125,17 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     signed = materialize(docs.select(document_key().alias("key"), signature))
     copies = signed.groupBy("fingerprint")
     distinct = materialize(copies.agg(first_of("key"), F.count("*").alias("n")))
-    roots = broadcast_if_small(link_fingerprints(distinct.select("fingerprint"), radius))
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
+    roots = link_fingerprints(distinct.select("fingerprint"), radius)
+
+    def with_root(rows: DataFrame) -> DataFrame:
+        linked = join_lookup(rows, roots, "fingerprint", "left")
+        return linked.withColumn("root", F.coalesce("root", "fingerprint"))
+
     # Most rows are alone in their group. Leaving those out keeps the lookup tables small.
-    shared = rooted.groupBy("root").agg(first_of("first"), F.sum("n").alias("n")).where("n > 1")
-    firsts = broadcast_if_small(materialize(shared.drop("n")))
-    return (
-        signed.join(roots, "fingerprint", "left")
-        .withColumn("root", F.coalesce("root", "fingerprint"))
-        .join(firsts, "root", "left")
-        .withColumn("first", F.coalesce("first", "key"))
-    )
+    groups = with_root(distinct).groupBy("root").agg(first_of("first"), F.sum("n").alias("n"))
+    firsts = materialize(groups.where("n > 1").drop("n"))
+    named = join_lookup(with_root(signed), firsts, "root", "left")
+    return named.withColumn("first", F.coalesce("first", "key"))
 
 
 def _bucket(mask: int) -> Column:

@@ -173,7 +173,7 @@ def _splice(chunks: DataFrame) -> DataFrame:
 
 
 def _widen(spliced: DataFrame, reach: int, chunk_bytes: int) -> DataFrame:
-    """Give failed seams the new reach. If overlaps would meet, drop all seams near those instead."""
+    """Give failed seams the new reach. If overlaps would meet, drop the seams near them instead."""
     failed = F.isnull("share")
     if 2 * reach <= chunk_bytes:
         return spliced.withColumn("reach", F.when(failed, reach).otherwise(F.col("reach")))
