@@ -4,8 +4,9 @@ Cheap filters come first, so that later stages see less. Personal data is redact
 duplicates and benchmark leaks are gone, since placeholders would hide some of those.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. Every stage takes
-a null text for an empty one and gives an empty result for an empty table. All but the last keep the
-columns that they are given, whatever these are called.
+a null text for an empty one, reads texts of any length whole, and gives an empty result for an
+empty table. Only the second stage treats repeated rows differently from any others. All but the
+last keep the columns that they are given, whatever these are called.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm import decontamination, packing, pii, quality_rules, simhash
 from shelfmark.llm.bpe import load_tokenizer
+from shelfmark.llm.frames import with_setting
 from shelfmark.llm.pii_examples import starter_examples
 from shelfmark.llm.queries import read_table
 from shelfmark.workspace import materialize
@@ -22,9 +24,9 @@ from shelfmark.workspace import materialize
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
-def _prefer_small_batches(spark: SparkSession) -> None:
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    chosen = docs.sparkSession.conf.get(ARROW_BATCH_SETTING, None)
+    return docs if chosen else with_setting(docs, ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +36,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group: the lowest id, with null ids last."""
-    _prefer_small_batches(spark)
-    return simhash.drop_near_duplicates(docs, shingle_words=4, radius=4)
+    return simhash.drop_near_duplicates(_in_small_batches(docs), shingle_words=4, radius=4)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,14 +46,13 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders and update ``n_chars``. All rows and nulls stay."""
-    _prefer_small_batches(spark)
-    return pii.redact_documents(docs, pii.train_tagger(starter_examples(spark)))
+    return pii.redact_documents(_in_small_batches(docs), pii.train_tagger(starter_examples(spark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay every row's token ids out in sequences of 1024, as pieces that each have a checksum."""
-    _prefer_small_batches(spark)
-    return packing.pack_documents(docs, load_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = packing.pack_documents(_in_small_batches(docs), load_tokenizer())
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -72,5 +72,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize(stage(spark, docs, sf_dir), spark)
     return docs
