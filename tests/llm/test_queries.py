@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from shelfmark.llm import queries
 from shelfmark.llm.cli import main
+from shelfmark.llm.perplexity_filter import classify_documents, train_on_trusted
 from shelfmark.llm.quality_rules import keep_good_documents
 from shelfmark.llm.toxicity import ToxicityModel, toxicity
 from shelfmark.workspace import materialize
@@ -101,6 +102,16 @@ def test_mostly_junk_has_too_high_a_perplexity(spark, sample):
     assert shares[0] > 0.6 and shares[1] < 0.05
 
 
+def test_trusted_documents_that_the_model_never_saw_are_kept(spark, sample):
+    docs, labels = (queries.read_table(spark, sample, name) for name in ("documents", "labels"))
+    model = train_on_trusted(docs.where("length(text) % 3 > 0"), labels)
+    rejected = """SELECT quality, avg((NOT kept)::int)
+                  FROM result JOIN labels USING (doc_id) JOIN documents USING (doc_id)
+                  WHERE length(text) % 3 = 0 GROUP BY quality"""
+    shares = dict(ask(sample, rejected, classify_documents(docs, model)))
+    assert shares[0] > 0.5 and shares[1] < 0.05
+
+
 def test_sixteen_shards_of_near_equal_bytes(spark, sample):
     totals = "SELECT shard, sum(size)::double, max(slot) + 1 = count(*) FROM result GROUP BY 1"
     shards = ask(sample, totals, queries.document_shards(spark, sample))
@@ -129,7 +140,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, planted, tokenizer_json
     survivors = [ODD_ROWS[n][:2] for n in (0, 2, 8, 10, 12, 13)] + [(22, f"{prose(22)} <EMAIL>")]
     encode = Tokenizer.from_str(tokenizer_json).encode
     expected = [(number, len(encode(text).ids) + 1) for number, text in survivors]
+    settings = spark.conf.getAll
     pieces = corpus_pipeline.run(spark, planted).where("start = 0")
+    assert spark.conf.getAll == settings and pieces.sparkSession is spark
     assert rows(pieces, "doc_id", "doc_tokens") == rows(frame(spark, "a long, b long", expected))
 
 
