@@ -100,15 +100,20 @@ def in_waves(wide: DataFrame, wanted: DataFrame, on: str) -> Iterator[DataFrame]
 
     source = _source_file(wide, on, fallback_sources=2 * count // MAX_BROADCAST_KEYS + 1)
     located = materialize(wide.select(on, source.alias("_source")).distinct().join(wanted, on))
-    waves, room = [[]], MAX_BROADCAST_KEYS
+    waves: list[dict[str, int]] = [{}]
+    room = MAX_BROADCAST_KEYS
     for name, matches in sorted(located.groupBy("_source").count().collect()):  # A row per file.
         if matches > room and waves[-1]:
-            waves, room = [*waves, []], MAX_BROADCAST_KEYS
-        waves[-1].append(name)
+            waves, room = [*waves, {}], MAX_BROADCAST_KEYS
+        waves[-1][name] = matches
         room -= matches
-    for names in waves:
-        share = located.where(F.col("_source").isin(names)).drop("_source")
-        yield _matches(wide.where(source.isin(names)), share, on)
+    for wave in waves:
+        share = located.where(F.col("_source").isin(list(wave))).drop("_source")
+        # A single file with too many matches is read once for each part of them.
+        parts = max(-(-sum(wave.values()) // MAX_BROADCAST_KEYS), 1)
+        for part in range(parts):
+            some = share.where(F.pmod(F.xxhash64(*share.columns), parts) == part)
+            yield _matches(wide.where(source.isin(list(wave))), some, on)
 
 
 def _matches(wide: DataFrame, wanted: DataFrame, on: str) -> DataFrame:

@@ -74,11 +74,11 @@ def read_totals(answers: pa.Table) -> np.ndarray:
 
 def grouped(rows: DataFrame, key: str, groups: int) -> GroupedData:
     """Rows by ``key``, with a task for each group: they are far more work than they weigh."""
-    return _dealt(rows, key, groups).groupBy(key)
+    return rows.repartition(_tasks(groups), key).groupBy(key)
 
 
-def _dealt(rows: DataFrame, key: str, groups: int) -> DataFrame:
-    return rows.repartition(min(max(groups, 1), MAX_TASKS), key)
+def _tasks(groups: int) -> int:
+    return min(max(groups, 1), MAX_TASKS)
 
 
 def _resolve(messages: DataFrame, addressed: int, shards: int) -> Totals:
@@ -110,7 +110,9 @@ def _per_group(
         for number, group in sorted_groups(batches, key):
             yield task(number, pa.concat_batches(list(group)))
 
-    return map_partitions(_dealt(rows, key, groups).sortWithinPartitions(key), run, ddl)
+    # The groups are numbered densely. A hash would leave a third of the tasks idle.
+    dealt = rows.repartitionById(_tasks(groups), F.col(key).cast("int"))
+    return map_partitions(dealt.sortWithinPartitions(key), run, ddl)
 
 
 def _messages(sender: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> dict:

@@ -5,13 +5,16 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
+from shelfmark.llm.attribute_cues import sets_apart
+
 TEXT = "#text"
 
-# Elements that don't interrupt a run of text.
+# Elements that don't interrupt a run of text. They are nodes only if hidden or named as adverts.
 INLINE = frozenset(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt
     ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
 )
+CHILDLESS = frozenset({"img", "source", "wbr"})
 # Elements that hold no text and have no end tag, or whose tags say nothing about the structure.
 EMPTY = frozenset("area base body col embed head hr html input link meta param track".split())
 # Elements whose content is neither markup nor shown as text.
@@ -40,13 +43,16 @@ _MARKUP = re.compile(
 
 @dataclass(slots=True)
 class Node:
-    """A block element, or a run of text with references decoded and white space collapsed."""
+    """An element, or a run of text with references decoded and white space collapsed."""
 
     tag: str
     parent: int
     attributes: str = ""
     text: str = ""
     link_chars: int = 0
+    # What parts the text from its neighbours. Only beside an inline element can that be nothing.
+    before: str = " "
+    after: str = " "
 
 
 def parse(html: str) -> list[Node]:
@@ -62,13 +68,18 @@ def parse(html: str) -> list[Node]:
         tag = tag.lower()
         if tag == "a":
             page.in_link = not closing and "href" in attributes.lower()
+        if tag in INLINE:
+            if closing:
+                page.close_inline(tag)
+            elif tag not in CHILDLESS:
+                page.open_inline(tag, attributes)
         elif tag == "br":
             page.add_text(" ")
         elif tag in RAW:
             if not closing and not attributes.endswith("/"):
                 end = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(html, position)
                 position = end.start() if end else len(html)
-        elif tag not in INLINE:
+        else:
             page.end_text()
             if closing:
                 page.close(tag)
@@ -86,27 +97,47 @@ class _Page:
         self.nodes = [Node("body", -1)]
         self.in_link = False
         self._open, self._open_tags = [0], Counter()
-        self._text, self._link_chars = [], 0
+        self._text, self._link_chars, self._gap = [], 0, " "
 
     def add_text(self, raw: str) -> None:
         self._text.append(text := unescape(raw))
         if self.in_link:
             self._link_chars += len(text)
 
-    def end_text(self) -> None:
+    def end_text(self, gap: str = " ") -> None:
         if self._text:
-            if text := " ".join("".join(self._text).split()):
+            raw = "".join(self._text)
+            if text := " ".join(raw.split()):
+                before = " " if raw[0].isspace() else self._gap
+                after = " " if raw[-1].isspace() else gap
                 link_chars = min(self._link_chars, len(text))
-                self.nodes.append(Node(TEXT, self._open[-1], "", text, link_chars))
+                self.nodes.append(Node(TEXT, self._open[-1], "", text, link_chars, before, after))
+                if self.nodes[self._open[-1]].tag not in INLINE:  # Else the text may yet vanish.
+                    self._gap = after
+            elif raw:
+                self._gap = " "
             self._text, self._link_chars = [], 0
+        self._gap = gap or self._gap
 
     def open(self, tag: str, attributes: str) -> None:
-        ended = IMPLIED_ENDS.get(tag, ("p",))
-        while self.nodes[self._open[-1]].tag in ended:
-            self._pop()
-        self.nodes.append(Node(tag, self._open[-1], attributes))
-        self._open.append(len(self.nodes) - 1)
-        self._open_tags[tag] += 1
+        ended, depth = IMPLIED_ENDS.get(tag, ("p",)), len(self._open) - 1
+        if self.nodes[self._open[depth]].tag in INLINE:
+            depth -= 1
+        while self.nodes[self._open[depth]].tag in ended:
+            self.close(self.nodes[self._open[depth]].tag)
+            depth -= 1
+        self._push(tag, attributes)
+
+    def open_inline(self, tag: str, attributes: str) -> None:
+        """One within a node of its own kind is a node too, so that their end tags pair up."""
+        if self._open_tags[tag] or attributes and sets_apart(attributes):
+            self.end_text(gap="")
+            self._push(tag, attributes)
+
+    def close_inline(self, tag: str) -> None:
+        if self._open_tags[tag]:
+            self.end_text(gap="")
+            self.close(tag)
 
     def close(self, tag: str) -> None:
         """End the innermost such element and all within it. A stray end tag is ignored."""
@@ -114,6 +145,11 @@ class _Page:
             while self._pop() != tag:
                 pass
 
+    def _push(self, tag: str, attributes: str) -> None:
+        self.nodes.append(Node(tag, self._open[-1], attributes))
+        self._open.append(len(self.nodes) - 1)
+        self._open_tags[tag] += 1
+
     def _pop(self) -> str:
         tag = self.nodes[self._open.pop()].tag
         self._open_tags[tag] -= 1

@@ -5,6 +5,8 @@ any. Taken one by one, those verdicts can contradict each other, so the decoder
 of nodes in which a node is kept only with its parent, and an element only with some text below it.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.arrays import owners
 from shelfmark.llm.batches import text_function, text_or_empty
 from shelfmark.llm.boosting import BoostedTrees, fit_trees
+from shelfmark.llm.dom import Node
 from shelfmark.llm.node_features import Forest, node_features
 
 
@@ -41,7 +44,9 @@ def main_text(html: Column | str, trees: BoostedTrees) -> Column:
 
     References are decoded, and white space within a block becomes one space. A null or empty page,
     or one without main text, gives an empty string. Broken markup is repaired as browsers do, and
-    nothing limits the length of a page or how deep it nests.
+    nothing limits the length of a page or how deep it nests. Children that tie for an element's
+    best are all kept. Repeated rows give equal texts, an empty table stays empty, and other columns
+    don't matter.
     """
     return text_function(lambda pages: extract(pages, trees), "string", html)
 
@@ -51,7 +56,16 @@ def extract(pages: pa.Array, trees: BoostedTrees) -> list[str]:
     forest = Forest.of(pages.to_pylist())
     kept = np.flatnonzero(decode(forest, trees.log_odds(node_features(forest))))
     by_page = np.split(kept, np.searchsorted(kept, forest.offsets[1:-1]))
-    return [" ".join(filter(None, (forest.nodes[n].text for n in nodes))) for nodes in by_page]
+    return [_joined(forest.nodes[n] for n in nodes) for nodes in by_page]
+
+
+def _joined(nodes: Iterable[Node]) -> str:
+    pieces, gap = [], ""
+    for node in nodes:
+        if node.text:
+            pieces += gap or node.before, node.text
+            gap = node.after
+    return "".join(pieces[1:])
 
 
 def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:

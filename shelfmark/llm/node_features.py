@@ -1,6 +1,5 @@
 """What a classifier is told about each node of a batch of pages."""
 
-import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import chain
@@ -8,6 +7,7 @@ from itertools import chain
 import numpy as np
 
 from shelfmark.llm.arrays import offsets_of, owners
+from shelfmark.llm.attribute_cues import attribute_cues
 from shelfmark.llm.dom import TEXT, Node, parse
 
 # Tags by what they usually hold.
@@ -20,18 +20,8 @@ TAG_ROLES = {
     "main": "article main",
     "furniture": "nav aside header footer form menu dialog button select label",
 }
-# Words in class names, ids and roles that speak for and against main content.
-CONTENT_TOKENS = "article articlebody body content entry main post story text prose"
-CLUTTER_TOKENS = """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright discussion disqus foot
-    footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo recommended related replies reply responses search share side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget"""
 
 _ROLE_OF = {tag: n for n, tags in enumerate(TAG_ROLES.values()) for tag in tags.split()}
-_CONTENT, _CLUTTER = frozenset(CONTENT_TOKENS.split()), frozenset(CLUTTER_TOKENS.split())
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
-_TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass(frozen=True)
@@ -89,8 +79,15 @@ def node_features(forest: Forest) -> np.ndarray:
     place = np.arange(len(nodes))
     roles = np.array([_ROLE_OF.get(node.tag, -1) for node in nodes])
     role = {name: roles == n for n, name in enumerate(TAG_ROLES)}
-    cues_of = {text: _attribute_cues(text) for text in {node.attributes for node in nodes}}
-    content, clutter, hidden = np.array([cues_of[node.attributes] for node in nodes]).T
+    cues_of = {text: attribute_cues(text) for text in {node.attributes for node in nodes}}
+    content, clutter, topic, advert, hidden = np.array([cues_of[n.attributes] for n in nodes]).T
+
+    # An id like "side-effects" is no sign of clutter on a part of a story. There the trees decide.
+    is_article, is_section = np.array([(n.tag == "article", n.tag == "section") for n in nodes]).T
+    has_title, has_heading = (forest.child_sums(role[name]) > 0 for name in ("title", "heading"))
+    in_story = forest.along_paths(is_article | has_title, np.logical_or)[parent] | is_article
+    is_part = is_article | is_section | has_heading | role["heading"] | role["prose"] | role["item"]
+    clutter, topic = clutter | topic & ~(in_story & is_part), topic & in_story & is_part
 
     own = np.array([(len(node.text), node.link_chars, 1) for node in nodes])
     landmark = role["main"] | content & ~clutter
@@ -108,10 +105,12 @@ def node_features(forest: Forest) -> np.ndarray:
     free_chars, free_landmarks = forest.subtree_sums(np.c_[free_text, landmark & is_free]).T
     free_share = free_chars / (free_chars[root] + 1)
 
-    # A run of text is described by the element that holds it, and by that one's siblings.
+    # A run of text is described by the element that holds it, and by that one's siblings. The
+    # blocks in a story's sections count as the story's own.
     children = forest.child_sums(np.ones(len(nodes)))
-    block = np.where(role["text"] & (children[parent] == 1), parent, place)
-    above = parent[block]
+    block = np.where(role["text"] & ((children == 1) | role["prose"])[parent], parent, place)
+    is_chapter = in_story & (is_section | has_heading | topic) & ~has_title & ~is_article & is_free
+    above = np.where(is_chapter, parent, place)[parent[block]]
     # Two guesses at the article: the element whose own blocks have the most text, and the one with
     # the most text among those that have a title of their own.
     guesses = forest.page_maxima(
@@ -127,6 +126,7 @@ def node_features(forest: Forest) -> np.ndarray:
             *(role[name][block] for name in TAG_ROLES if name != "text"),
             *(content[block], clutter[block], titles, free_landmarks, free_landmarks[root]),
             *(depth, in_main, in_landmark, in_clutter, in_hidden),
+            forest.along_paths(np.c_[is_chapter, topic, topic * link_share, advert], np.maximum),
             *(children[above], (forest.child_sums(role["prose"]) / children.clip(1))[above]),
             *(chars[block] / (chars[above] + 1), link_share[above], free_share[above]),
             *(titles[above], titles[parent[above]], (place - root) / size[root]),
@@ -135,13 +135,3 @@ def node_features(forest: Forest) -> np.ndarray:
             forest.subtree_sums(guesses * free_share[:, None])[root],
         ]
     ).astype(np.float32)
-
-
-def _attribute_cues(attributes: str) -> tuple[bool, bool, bool]:
-    """Whether the attributes speak of content, speak of clutter, and hide the element."""
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    tokens = set(map(str.lower, _TOKEN.findall(names)))
-    style = values.get("style", "").replace(" ", "")
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
-    return not tokens.isdisjoint(_CONTENT), not tokens.isdisjoint(_CLUTTER), hidden

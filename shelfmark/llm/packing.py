@@ -135,7 +135,7 @@ def _pack(
     first_keys = _first_keys_of_runs(texts)
     ordered = (
         texts.withColumn("run", _run_of(first_keys))
-        .repartition(len(first_keys) + 1, "run")
+        .repartitionById(len(first_keys) + 1, F.col("run").cast("int"))
         .sortWithinPartitions("run", "doc_id", F.xxhash64("text"))
     )
     return map_partitions(ordered, pack_runs, ddl)

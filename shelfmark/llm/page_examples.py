@@ -25,6 +25,11 @@ PARTS = {
     "comments": ("section", ["comments", "comment-list", "replies", "discussion"]),
 }
 WRAPPERS = ["", "", "wrap", "page", "row", "layout has-sidebar"]
+# Ids that sections take from their headings.
+SECTION_IDS = """results methods search-strategy dark-side immune-responses market-share
+    social-impact related-species informed-consent general-discussion""".split()
+# Attributes of inline elements that are no part of the sentence around them.
+INTRUDERS = ["hidden", 'style="display: none"', 'class="ad"', 'class="sponsored-link"']
 
 
 def starter_pages(spark: SparkSession, rows: int = 1000, seed: int = 0) -> DataFrame:
@@ -60,6 +65,7 @@ class _Writer:
         tag, body = self.chance.choice(["p"] * 8 + ["div", "span"]), ""
         for _ in range(1 if tag == "span" else self.chance.choice([1, 1, 2, 3, 5, 8, 14])):
             body += self.wrapped(self.kept(tag, 300), odds=0.05) + self.some(self.inset, odds=0.15)
+        body += self.some(self.section, self.section, self.section, odds=0.1)
         end = self.some(self.comments, self.footer, self.menu, odds=0.15 * self.is_well_named())
         return self.part("article", title + self.wrapped(body) + end)
 
@@ -85,11 +91,23 @@ class _Writer:
             lambda: f"<ul>{several('li')}</ul>",
             lambda: f"<table><tr>{several('td')}</tr></table>",
             lambda: f"<div hidden><p>{self.words(40)}</p></div>",
+            self.section,
+            self.interrupted,
         ]
         if self.is_well_named():
             kinds += self.advert, self.sidebar, self.form
         return self.chance.choice(kinds)()
 
+    def section(self) -> str:
+        tag, name = map(self.chance.choice, (["section", "section", "div"], SECTION_IDS))
+        heading = self.some(lambda: self.kept("h2", 4), odds=0.8 if tag == "section" else 1)
+        text = "".join(self.kept("p", 300) for _ in range(self.count(3)))
+        return f'<{tag} id="{name}">{heading}{text}</{tag}>'
+
+    def interrupted(self) -> str:
+        intruder = f"<span {self.chance.choice(INTRUDERS)}>{self.words(12)}</span>"
+        return f"<p>{self.kept('span', 100)} {intruder} {self.kept('span', 100)}</p>"
+
     def header(self) -> str:
         tag = self.chance.choice(["h1", "div", "p"])
         return self.part("header", f"<{tag}>{self.words(8)}</{tag}>{self.some(self.menu)}")

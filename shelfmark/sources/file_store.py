@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.distributed.joins import look_up
 from shelfmark.distributed.tasks import map_rows, spread
+from shelfmark.functions.paths import path_below
 from shelfmark.operators.access import access_lists
 from shelfmark.operators.bodies import fold_text_pieces
 from shelfmark.sources.content import Content
@@ -82,14 +83,21 @@ class FileStore(Content):
         """
         files, base = open_root(self.root)
         files.create_dir(f"{base}/{QUARANTINE}")
-        requests = self._located(requests.select("content_hash", "remote_path", "stored_path"))
+        asked = requests.select("content_hash", "remote_path", "stored_path")
+        requests = self._located(asked).where("file IS NOT NULL")
 
         def install(row, source: pa.NativeFile):
-            aside = f"{base}/{QUARANTINE}/{posixpath.basename(row['file'])}-{uuid.uuid4().hex}"
+            stem = f"{base}/{QUARANTINE}/{posixpath.basename(row['file'])}"
+            aside = f"{stem}-{uuid.uuid4().hex}"
             with files.open_output_stream(aside, compression=None) as copy:
                 found = digest(source, copy)
             if found.actual_hash != row["content_hash"]:
-                return _describe(files, aside, row["stored_path"], found)
+                # A share may give the same wrong answer in every sync. One copy of it is enough.
+                if files.get_file_info(rejected := f"{stem}-{found.actual_hash}").is_file:
+                    files.delete_file(aside)
+                else:
+                    files.move(aside, rejected)
+                return _describe(files, rejected, row["stored_path"], found)
             target = inside(base, row["file"])
             if files.get_file_info(target).is_file:
                 files.copy_file(target, f"{aside}-damaged")
@@ -107,12 +115,13 @@ class FileStore(Content):
         remote, remote_base = open_root(share)
 
         def copy_one(row):
-            origin = inside(remote_base, row["remote_path"].removeprefix("/"))
+            origin = inside(remote_base, row["origin"])
             if remote.get_file_info(origin).is_file:
                 with remote.open_input_file(origin) as source:
                     yield from install(row, source)
 
-        return materialize(_facts(spread(requests, "content_hash"), copy_one))
+        on_share = requests.withColumn("origin", path_below("remote_path", "")).dropna()
+        return materialize(_facts(spread(on_share, "content_hash"), copy_one))
 
     def fresh_facts(self) -> DataFrame:
         paths = self.recorded.select("stored_path").union(self.catalogue.select("stored_path"))

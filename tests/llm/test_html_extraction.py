@@ -102,6 +102,38 @@ def test_the_same_story_is_found_in_any_layout(trees, layout):
     assert extract(pa.array([LAYOUTS[layout]]), trees) == [MAIN_TEXT]
 
 
+@pytest.mark.parametrize(
+    "name", ["discussion", "side-effects", "related-work", "social-life", "binary-search"]
+)
+@pytest.mark.parametrize(
+    "section",
+    [
+        '<section id="{}"><h2>More</h2><p>{}</p></section>',
+        '<div id="{}"><h2>More</h2><p>{}</p></div>',
+        '<h2 id="{}">More</h2><p>{}</p>',
+    ],
+)
+def test_a_section_stays_whatever_its_topic_but_a_box_of_that_name_goes(trees, section, name):
+    story = STORY.format(inset="") + section.format(name, OTHER)
+    page = f'<nav>{LINKS}</nav><article>{story}</article><div id="{name}"><p>{FIRST}</p></div>'
+    assert extract(pa.array([page]), trees) == [f"{MAIN_TEXT} More {OTHER}"]
+
+
+@pytest.mark.parametrize(
+    "sentence, text",
+    [
+        ('Tea <span class="ad">Buy <span>now</span> today</span> is hot.', "Tea is hot."),
+        ("Tea<span hidden>secret</span>pots are hot.", "Teapots are hot."),
+        ('<b style="display:none">No </b>Tea is <a class="promo" href="/">on sale</a>', "Tea is"),
+        ('Tea is <span class="comment">hot</span><img class="ad">.', "Tea is hot."),
+        ("Tea is hot. <span hidden>never closed", "Tea is hot."),
+    ],
+)
+def test_adverts_and_hidden_words_leave_their_sentence_whole(trees, sentence, text):
+    page = f"<nav>{LINKS}</nav><article>{STORY.format(inset=f'<p>{sentence}')}</article>"
+    assert extract(pa.array([page]), trees) == [MAIN_TEXT.replace(" No. ", f" {text} No. ")]
+
+
 def test_odd_pages(spark, trees):
     long = f"<nav>{LINKS}</nav><article>{f'<p>{FIRST}' * 3000}</article>"
     deep = "<div>" * 5000 + f"<article><p>{FIRST}"

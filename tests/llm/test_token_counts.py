@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from shelfmark.llm import token_counts
+from shelfmark.llm import queries, token_counts
 from shelfmark.llm.pieces import PIECES_FILE, load_pieces
 from shelfmark.llm.token_counts import Chunking, count_tokens
 from tests.helpers import rows
@@ -86,3 +86,10 @@ def test_counts_survive_lost_executors_without_a_broadcast(
 def test_an_overlap_must_fit_in_a_chunk():
     with pytest.raises(ValueError):
         Chunking(chunk_bytes=10, reach=6)
+
+
+def test_the_sample_documents_are_counted_and_held_against_the_limit(spark, sample, at_once):
+    counts = queries.document_token_counts(spark, sample).toArrow()
+    texts = rows(queries.read_table(spark, sample, "documents"), "doc_id", "text")
+    assert rows(counts.drop("n_chunks")) == [(*row, row[2] > 4096) for row in at_once(texts)]
+    assert max(rows(counts, "n_chunks")) > (1,)

@@ -13,7 +13,7 @@ from shelfmark.operators.bodies import body_facts
 from shelfmark.operators.content import verify_files
 from shelfmark.plans.maintenance import rescan
 from shelfmark.plans.poll import Poll
-from shelfmark.plans.repair import store_health, sync_store
+from shelfmark.plans.repair import restore_bodies, store_health, sync_store
 from shelfmark.sources.shares import content_share, mirror_share
 from tests.helpers import block_hash, fill, frame, home, poll_rows, rows
 
@@ -82,12 +82,24 @@ def test_every_kind_of_damage_is_healed_and_no_id_changes(spark, site, root):
 def test_a_wrong_answer_never_replaces_what_is_stored(spark, site, root):
     stored = lay(root, home(b"right"), b"half right")
     mirror = frame(spark, schemas.BODIES, [(home(b"right"), b"all wrong")])
-    report = sync_store(site, poll_of(site, [b"right"]), mirror_share(mirror, "/importer/files"))
-    assert rows(report, "action", "status") == [("fetch", "rejected")]
+    share = mirror_share(mirror, "/importer/files")
+    for _ in range(2):
+        report = restore_bodies(site, poll_of(site, [b"right"]).files, share)
+        assert rows(report, "action", "status") == [("fetch", "rejected")]
     assert stored.read_bytes() == b"half right"
     assert [path.read_bytes() for path in (root / "quarantine").iterdir()] == [b"all wrong"]
 
 
+def test_a_listing_cannot_lead_out_of_the_share_or_the_store(spark, site, root, tmp_path):
+    lay(tmp_path, "share/lab/s/a", b"1")
+    lay(tmp_path, "outside", b"2")
+    listing = [("../../x", 1, "/lab/s/a"), (block_hash(b"2"), 2, "/lab/s/../../../outside")]
+    entries = frame(spark, "content_hash string, entry_seq long, path_display string", listing)
+    report = restore_bodies(site, entries, str(tmp_path / "share"))
+    assert rows(report, "status") == [("unreachable",)] * 2
+    assert not any(path.is_file() for path in root.rglob("*"))
+
+
 def test_a_file_in_an_older_folder_is_scrubbed_read_and_linked_where_it_lies(spark, site, root):
     files = [(1, block_hash(b"p@x.org"), "/old/people"), (2, block_hash(b"q@x.org"), "/old/others")]
     fill(site, {schemas.FILES: [*files, (3, "gone", "/old/../../secret")]})
