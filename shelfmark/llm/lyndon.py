@@ -21,19 +21,19 @@ def lyndon_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The length of the longest Lyndon word at each position, and a rank that equal words share.
 
     ``symbols`` are small non-negative integers that begin and end with ``SEPARATOR``. The values at
-    separators mean nothing.
+    separators mean nothing. The work is done in place, in six 32-bit numbers per symbol.
     """
-    places, sizes = np.arange(len(symbols)), np.bincount(symbols)
-    by_symbol, bottoms = np.argsort(symbols, kind="stable"), (np.cumsum(sizes) - sizes)[symbols]
+    places, sizes = np.arange(len(symbols), dtype=np.int32), np.bincount(symbols)
+    by_symbol = np.argsort(symbols, kind="stable").astype(np.int32)
+    bottoms = (np.cumsum(sizes) - sizes).astype(np.int32)[symbols]
     slots, tops = np.empty_like(places), places.copy()
     slots[by_symbol], tops[bottoms] = places, bottoms + sizes[symbols] - 1
     tops[0] = 0  # Separators stay where they are.
 
     # A group is a range of slots in ``order``. It is named by its lowest slot, and ends at ``top``.
-    order, slot, group, top = by_symbol.tolist(), slots.tolist(), bottoms.tolist(), tops.tolist()
+    order, slot, group, top = map(memoryview, (by_symbol, slots, bottoms, tops))
     # The contexts of the open positions tile the text, as a doubly linked list.
-    numbers = list(range(-1, len(symbols) + 1))
-    before, end = numbers[:-2], numbers[2:]
+    before, end = memoryview(places - 1), memoryview(places + 1)
 
     def close(members: list[int]) -> None:
         copies, previous_end = {}, None
@@ -75,4 +75,4 @@ def lyndon_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 order[vacated], slot[other] = other, vacated
                 order[free], group[parent], top[old] = parent, free, free - 1
         highest = lowest - 1
-    return np.fromiter(end, np.int64, len(end)) - places, np.fromiter(group, np.int64, len(group))
+    return np.asarray(end) - places, np.asarray(group)
