@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.llm import packing, queries, sharding
 from shelfmark.llm.bpe import load_tokenizer
+from shelfmark.llm.conversation_repair import repair_conversations, repaired_turns
+from shelfmark.llm.periodic_runs import RunRule, collapse_runs
+from shelfmark.llm.pieces import load_pieces
+from shelfmark.llm.token_counts import count_tokens
 from shelfmark.session import build_session
 from shelfmark.workspace import scratch_scope
 
@@ -55,6 +59,12 @@ def _parser() -> argparse.ArgumentParser:
     shards = add("shards", _shards, _shards.__doc__)
     shards.add_argument("--by", action="append", required=True, metavar="COLUMN")
     shards.add_argument("--target-bytes", type=int, default=sharding.TARGET_BYTES)
+    add("turns", _turns, _turns.__doc__)
+    collapsed = add("collapsed", _collapsed, _collapsed.__doc__)
+    collapsed.add_argument("--min-words", type=int, default=RunRule.min_words)
+    collapsed.add_argument("--min-repeats", type=int, default=RunRule.min_repeats)
+    counts = add("counts", _counts, _counts.__doc__)
+    counts.add_argument("--tokenizer", help="a .model or .json; by default one in $TOKENIZER_DIR")
     return parser
 
 
@@ -75,3 +85,22 @@ def _shards(spark: SparkSession, arguments: argparse.Namespace) -> None:
     docs = queries.read_table(spark, arguments.folder, "documents")
     assignment = sharding.assign_shards(docs, arguments.by, target_bytes=arguments.target_bytes)
     sharding.write_shards(docs, assignment, arguments.output)
+
+
+def _turns(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """The conversations after their repair, as a table like the given one."""
+    turns = queries.read_table(spark, arguments.folder, "conversations")
+    repaired_turns(repair_conversations(turns)).write.parquet(arguments.output)
+
+
+def _collapsed(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """The documents, with every loop in a text cut down to one period."""
+    docs = queries.read_table(spark, arguments.folder, "documents")
+    rule = RunRule(arguments.min_words, arguments.min_repeats)
+    collapse_runs(docs, rule).write.parquet(arguments.output)
+
+
+def _counts(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Every document's bytes and tokens, under a tokenizer of your choice."""
+    docs = queries.read_table(spark, arguments.folder, "documents")
+    count_tokens(docs, load_pieces(arguments.tokenizer)).write.parquet(arguments.output)

@@ -1,20 +1,38 @@
-"""A SentencePiece BPE model that also tells where in the text each token ends."""
+"""Tokenizers that tell where each token ends, and after which ones two chunks may be spliced."""
 
 import os
 from functools import cached_property
 from pathlib import Path
+from typing import Protocol
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
+from shelfmark.llm.bpe import ByteLevelBpe
+
 PIECES_FILE = "piece_bpe_32k.model"
 
 # What the usual normalisers change, and a character that is in no vocabulary.
 _PROBE = "  A\t\xa0ﬁ é \U0010fffd  "
 
 
+class Spliceable(Protocol):
+    """What counting in chunks needs of a tokenizer. Texts are UTF-8, and get no begin or end."""
+
+    n_ids: int
+
+    def count(self, text: bytes) -> int:
+        """The number of tokens."""
+
+    def encode_with_ends(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The ids, and the offset of the byte after each."""
+
+    def may_splice(self, text: bytes, ends: np.ndarray) -> np.ndarray:
+        """Whether it is proven right to go on with another chunk that has the same token there."""
+
+
 class PieceBpe:
-    """A model that merges pairs, doesn't normalise, and spells unknown characters as bytes."""
+    """A SentencePiece model that merges pairs, doesn't normalise, and falls back on bytes."""
 
     def __init__(self, model: bytes):
         self._model = model
@@ -35,21 +53,60 @@ class PieceBpe:
         """The ids of a UTF-8 text, without a begin or an end."""
         return np.asarray(self._processor.encode_as_numpy(text))
 
+    def count(self, text: bytes) -> int:
+        return len(self.encode(text))
+
     def encode_with_ends(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The ids, and the byte after each one's last character."""
+        """All the bytes that spell one character end where it does."""
         ids = self.encode(text)
         leads = np.flatnonzero(is_lead_byte(np.frombuffer(text, np.uint8)))
         characters = np.cumsum(self._widths[ids], dtype=np.int64)
         added = characters[-1:] - len(leads)  # The model may put a space before every text.
         return ids, np.append(leads, len(text))[characters - added]
 
+    def may_splice(self, text: bytes, ends: np.ndarray) -> np.ndarray:
+        """After any token.
+
+        A row of tokens is the encoding of its text exactly if each adjacent pair is the encoding of
+        its own text, and after the splice every adjacent pair comes from one of the two chunks.
+        """
+        return np.ones(len(ends), bool)
+
+
+class BytePieces(ByteLevelBpe):
+    """A byte-level BPE tokenizer of the ``tokenizers`` library."""
+
+    @property
+    def n_ids(self) -> int:
+        return len(self._token_bytes)
+
+    def count(self, text: bytes) -> int:
+        return len(self._ids(text.decode()))
+
+    def encode_with_ends(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        ids = self._ids(text.decode())
+        return ids, np.cumsum(self._token_bytes[ids], dtype=np.int64)
+
+    def may_splice(self, text: bytes, ends: np.ndarray) -> np.ndarray:
+        """Only before a space or line break that a visible character follows.
+
+        The split into words always cuts there, and never looks back. Elsewhere two chunks may agree
+        on a token only because each has but a part of a contraction or of a special string.
+        """
+        padded = np.frombuffer(text + b"\0\0", np.uint8)
+        return self._opens_word(padded[ends], padded[ends + 1])
+
 
-def load_pieces(path: str | None = None) -> PieceBpe:
-    """Read a model, by default ``PIECES_FILE`` in the folder that ``TOKENIZER_DIR`` names.
+def load_pieces(path: str | None = None) -> Spliceable:
+    """Read a ``.json`` tokenizer or a SentencePiece model.
 
-    It travels with the tasks, so executors don't need the file.
+    The default is ``PIECES_FILE`` in the folder that ``TOKENIZER_DIR`` names. It travels with the
+    tasks, so executors don't need the file.
     """
-    return PieceBpe(Path(path or Path(os.environ["TOKENIZER_DIR"], PIECES_FILE)).read_bytes())
+    file = Path(path or Path(os.environ["TOKENIZER_DIR"], PIECES_FILE))
+    if file.suffix == ".json":
+        return BytePieces(file.read_text(encoding="utf-8"))
+    return PieceBpe(file.read_bytes())
 
 
 def is_lead_byte(byte: int | np.ndarray) -> bool | np.ndarray:

@@ -64,8 +64,9 @@ def assess(text: Column | str, lang: Column | None = None, rules: Sequence[Rule]
 
     A measure that equals a threshold passes. A null or empty text has counts of zero. A ratio to
     zero is undefined and breaks no rule, and so is the count of stop words if ``lang`` is a
-    language without a list. A null ``lang`` is taken to have one. The work is n log n in the text's
-    length.
+    language without a list. A null ``lang`` is taken to have one. A text of any length is judged
+    whole, in n log n steps. Repeated rows get equal verdicts, an empty table stays empty, and other
+    columns don't matter.
     """
 
     def verdict(counts: Column) -> Column:

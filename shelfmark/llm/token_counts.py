@@ -1,19 +1,19 @@
 """Exact token counts, with huge documents spread over the cluster as overlapping chunks.
 
 A chunk's tokens may be wrong near its ends, where it lacks context. So neighbours are spliced at a
-token that both have, with the same id at the same offset. That proves the splice: under BPE, a row
-of tokens is the encoding of its text exactly if each adjacent pair is the encoding of its own text,
-and after such a splice every adjacent pair comes from the encoding of one chunk.
+token that both have, with the same id at the same offset, and after which the tokenizer proves a
+splice to be stable (see :mod:`shelfmark.llm.pieces`).
 
-Where neighbours share no token, as in a long row of one character, that seam's overlap is widened
-and only its two chunks are encoded again. An overlap that outgrows the chunks swallows the seams
-under it. So the count is always exact, and a stretch is encoded in one piece only if it has to be.
+Where neighbours share no such token, as in a long row of one character, that seam's overlap is
+widened and only its two chunks are encoded again. An overlap that outgrows the chunks swallows the
+seams under it. So the count is exact, and a stretch is encoded in one piece only if it has to be.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfmark.distributed.tasks import map_rows
 from shelfmark.llm.batches import text_function, text_or_empty
 from shelfmark.llm.frames import MAX_BROADCAST_ROWS
-from shelfmark.llm.pieces import PieceBpe, is_lead_byte
+from shelfmark.llm.pieces import Spliceable, is_lead_byte
 from shelfmark.workspace import materialize, materialize_counted
 
 # The text that one task encodes in chunks.
@@ -50,7 +50,7 @@ class Chunking:
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer: PieceBpe, chunking: Chunking = Chunking()
+    docs: DataFrame, tokenizer: Spliceable, chunking: Chunking = Chunking()
 ) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``n_chunks`` (how many were spliced) for every row.
 
@@ -62,7 +62,7 @@ def count_tokens(
     """
 
     def count(texts: pa.Array) -> list[int]:
-        return [len(tokenizer.encode(text)) for text in texts.cast(pa.large_binary()).to_pylist()]
+        return list(map(tokenizer.count, texts.cast(pa.large_binary()).to_pylist()))
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     texts = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
@@ -81,7 +81,7 @@ def count_tokens(
 
 
 def _spliced_counts(
-    texts: DataFrame, tokenizer: PieceBpe, chunking: Chunking
+    texts: DataFrame, tokenizer: Spliceable, chunking: Chunking
 ) -> Iterator[DataFrame]:
     """For each width of overlap in turn, the counts of the texts whose seams then all hold."""
     size, reach = chunking.chunk_bytes, chunking.reach
@@ -120,7 +120,7 @@ def _with_spans(seams: DataFrame) -> DataFrame:
     )
 
 
-def _encode(texts: DataFrame, chunks: DataFrame, tokenizer: PieceBpe) -> DataFrame:
+def _encode(texts: DataFrame, chunks: DataFrame, tokenizer: Spliceable) -> DataFrame:
     """Cut chunks where their texts lie, deal them out, and keep the tokens of their overlaps."""
     length = F.least("stop", "n_bytes") - F.col("start")
     n_chunks, n_bytes = chunks.agg(F.count("*"), F.coalesce(F.sum(length), F.lit(0))).first()
@@ -139,17 +139,21 @@ def _encode(texts: DataFrame, chunks: DataFrame, tokenizer: PieceBpe) -> DataFra
     return map_rows(dealt, lambda chunk: [_encode_chunk(chunk, tokenizer)], _ENCODED)
 
 
-def _encode_chunk(chunk: dict, tokenizer: PieceBpe) -> dict:
+def _encode_chunk(chunk: dict, tokenizer: Spliceable) -> dict:
     """A chunk's number of tokens, and those in its overlaps as one number for offset and id.
 
     ``head`` begins with the second token, since the first may hold a space that the model adds.
+    Tokens that are no place for a splice only hold their position, with numbers that never match.
     """
     text = chunk.pop("text")
     skipped = next((n for n, byte in enumerate(text[:4]) if is_lead_byte(byte)), 0)
-    ids, ends = tokenizer.encode_with_ends(text.decode(errors="ignore").encode())
+    text = text.decode(errors="ignore").encode()
+    ids, ends = tokenizer.encode_with_ends(text)
+    stable = tokenizer.may_splice(text, ends)
     ends += chunk["start"] + skipped
     tokens = ends * tokenizer.n_ids + ids
-    head, tail = tokens[ends <= chunk["head_stop"]][1:], tokens[ends > chunk["tail_start"]]
+    head = np.where(stable, tokens, -1)[ends <= chunk["head_stop"]][1:]
+    tail = np.where(stable, tokens, -2)[ends > chunk["tail_start"]]
     return chunk | {"n_tokens": len(ids), "head": head.tolist(), "tail": tail.tolist()}
 
 

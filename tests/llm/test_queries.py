@@ -182,6 +182,21 @@ def test_the_command_line_writes_verdicts_sequences_and_shards(spark, planted, t
     assert len(shards) == n_docs and set(shards) == {(0,), (1,)}
 
 
+def test_the_command_line_writes_repaired_turns_collapsed_texts_and_counts(spark, tmp_path):
+    """The chat turn is made up."""
+
+    def run(*command: str) -> DataFrame:
+        main([*command, str(tmp_path), str(tmp_path / command[0])])
+        return spark.read.parquet(str(tmp_path / command[0]))
+
+    documents(spark, [(1, "so on on on")]).write.parquet(str(tmp_path / "documents.parquet"))
+    chat = frame(spark, "conv_id long, turn int, role string, text string", [(1, 4, "user", "Hi.")])
+    chat.write.parquet(str(tmp_path / "conversations.parquet"))
+    assert rows(run("turns")) == [(1, 0, "user", "Hi."), (1, 1, "assistant", "")]
+    assert rows(run("collapsed", "--min-words", "3", "--min-repeats", "3"), "text") == [("so on",)]
+    assert rows(run("counts"), "n_bytes", "n_tokens") == [(11, 4)]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, planted, name, stage):
     docs = queries.read_table(spark, planted, "documents")

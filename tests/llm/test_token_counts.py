@@ -6,8 +6,10 @@ from random import Random
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from shelfmark.llm import queries, token_counts
+from shelfmark.llm.bpe import TOKENIZER_FILE
 from shelfmark.llm.pieces import PIECES_FILE, load_pieces
 from shelfmark.llm.token_counts import Chunking, count_tokens
 from tests.helpers import rows
@@ -61,6 +63,21 @@ def test_any_cuts_through_awkward_text_give_the_exact_count(spark, tokenizer, at
     assert counted(count_tokens(documents(spark, values), tokenizer, chunking)) == at_once(values)
 
 
+@pytest.mark.parametrize("chunking", [Chunking(11, 3, 8), Chunking(256, 32)])
+def test_a_byte_level_tokenizer_is_never_spliced_within_a_word(spark, tokenizer_json, chunking):
+    chance = Random(chunking.chunk_bytes)
+    bits = [*AWKWARD, "'re", "'ll", " we", "<|endoftext|>", "\n\n", "\xa0", "2024"]
+    values = [(n, "".join(chance.choices(bits, k=n % 60)) + prose(n, n % 90)) for n in range(400)]
+    values += [(None, None), (400, "=" * 700)]
+    tokenizer = load_pieces(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
+    counts = count_tokens(documents(spark, values), tokenizer, chunking).toArrow()
+
+    whole = Tokenizer.from_str(tokenizer_json)
+    expected = [(n, len(whole.encode(text or "", add_special_tokens=False))) for n, text in values]
+    assert rows(counts, "doc_id", "n_tokens") == in_order(expected)
+    assert max(rows(counts, "n_chunks")) > (1,)
+
+
 def test_only_the_chunks_at_a_failed_seam_are_encoded_again(spark, tokenizer, at_once, monkeypatch):
     encode, encoded = token_counts._encode, []
 
