@@ -42,7 +42,10 @@ def is_held_out(folds: int) -> Column:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's log10 probability under a trigram model of nine tenths of them."""
+    """Every document's log10 probability under a trigram model of nine tenths of them.
+
+    A ``score`` falls with the length of its text. To compare texts, take their ``perplexity``.
+    """
     scores = lm_scoring.score_documents(read_table(spark, folder, "documents"), ~is_held_out(10))
     return scores.select(
         "doc_id",
@@ -52,6 +55,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "train_tokens",
         F.col("unigram_score").alias("base_score"),
         "score",
+        F.expr("power(10, -score / n_tokens) AS perplexity"),
     )
 
 

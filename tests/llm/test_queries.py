@@ -36,7 +36,8 @@ def test_history_helps_to_predict_held_out_documents(spark, sample):
     scores = rows(queries.language_model_scores(spark, sample))
     assert all(out == (zlib.crc32(b"%d" % number) % 10 == 0) for number, out, *_ in scores)
     assert {row[4] for row in scores} == {sum(row[2] for row in scores if not row[1])}
-    assert np.mean([score > base for _, out, *_, base, score in scores if out]) > 0.8
+    assert np.mean([score > base for _, out, *_, base, score, _ in scores if out]) > 0.8
+    assert all(row[7] == pytest.approx(10 ** (-row[6] / row[2])) for row in scores)
 
 
 def test_the_documents_that_quote_the_benchmark_are_flagged(spark, sample):
