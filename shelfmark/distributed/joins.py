@@ -1,6 +1,6 @@
 """Joins for keys that may be hot, and for tables too wide to shuffle."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -19,6 +19,8 @@ SAMPLED_PER_HOT_KEY = 100
 MAX_HOT_KEYS = 1000
 # The most keys that are broadcast at once.
 MAX_BROADCAST_KEYS = 2_000_000
+# The most source files that are named in one plan.
+MAX_WAVE_FILES = 10_000
 
 
 def skew_join(
@@ -100,14 +102,7 @@ def in_waves(wide: DataFrame, wanted: DataFrame, on: str) -> Iterator[DataFrame]
 
     source = _source_file(wide, on, fallback_sources=2 * count // MAX_BROADCAST_KEYS + 1)
     located = materialize(wide.select(on, source.alias("_source")).distinct().join(wanted, on))
-    waves: list[dict[str, int]] = [{}]
-    room = MAX_BROADCAST_KEYS
-    for name, matches in sorted(located.groupBy("_source").count().collect()):  # A row per file.
-        if matches > room and waves[-1]:
-            waves, room = [*waves, {}], MAX_BROADCAST_KEYS
-        waves[-1][name] = matches
-        room -= matches
-    for wave in waves:
+    for wave in _waves(located.groupBy("_source").count().orderBy("_source").toLocalIterator()):
         share = located.where(F.col("_source").isin(list(wave))).drop("_source")
         # A single file with too many matches is read once for each part of them.
         parts = max(-(-sum(wave.values()) // MAX_BROADCAST_KEYS), 1)
@@ -116,6 +111,18 @@ def in_waves(wide: DataFrame, wanted: DataFrame, on: str) -> Iterator[DataFrame]
             yield _matches(wide.where(source.isin(list(wave))), some, on)
 
 
+def _waves(files: Iterable[tuple[str, int]]) -> Iterator[dict[str, int]]:
+    """Group files, given with their numbers of matches. Only one group is held at a time."""
+    wave, room = {}, MAX_BROADCAST_KEYS
+    for name, matches in files:
+        if wave and (matches > room or len(wave) == MAX_WAVE_FILES):
+            yield wave
+            wave, room = {}, MAX_BROADCAST_KEYS
+        wave[name] = matches
+        room -= matches
+    yield wave
+
+
 def _matches(wide: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     # The wide columns are made to depend on a stored flag of the other side. Otherwise Spark would
     # move a later filter on them, which may decode or search a whole body, ahead of the join.
