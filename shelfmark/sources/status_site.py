@@ -45,7 +45,7 @@ class StatusSite(Folder):
         A log has an entry per attempt, a dashboard one per version, and a report one. Logs and
         reports also have their ``size_bytes`` and a SHA-256 as ``file_digest``.
         """
-        found = self._pages()
+        found = self.pages()
         for view in VIEWS:
             versions = self.read(view).selectExpr(
                 f"'{view_file(view)}' AS relative_path",
@@ -56,7 +56,8 @@ class StatusSite(Folder):
         site_path = F.concat(F.lit(f"{url}/"), "relative_path").alias("site_path")
         return found.select(site_path, "kind", "entries", "size_bytes", "file_digest")
 
-    def _pages(self) -> DataFrame:
+    def pages(self) -> DataFrame:
+        """The reports and logs of the ``inventory``, by their ``relative_path``."""
         files, base = open_root(self.root)
 
         def describe(row):
