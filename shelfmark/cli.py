@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.config import Config, read_config
-from shelfmark.errors import BadConfig
+from shelfmark.errors import BadConfig, DamagedContent
 from shelfmark.operators.content import verify_files
 from shelfmark.operators.grants import audit_grants
 from shelfmark.operators.metadata import reconcile_with_portal, version_meta_files
@@ -18,7 +18,8 @@ from shelfmark.plans import cycles, maintenance
 from shelfmark.plans.migrate import migrate
 from shelfmark.plans.poll import Poll
 from shelfmark.plans.portal_sync import editing_portal, revoke_withdrawn
-from shelfmark.plans.publish import export_files, publish_site
+from shelfmark.plans.publish import audit_site, export_files, mend_site, publish_site
+from shelfmark.plans.repair import download_queued
 from shelfmark.plans.site import Site
 from shelfmark.plans.views import create_views
 from shelfmark.queries.index import named_queries
@@ -80,10 +81,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--admin", action="append", dest="admins", metavar="EMAIL")
         command.add_argument("--full-refresh", action=argparse.BooleanOptionalAction)
         command.add_argument("--sync-users", action=argparse.BooleanOptionalAction)
-    site_command("publish", _publish).add_argument(
-        "--rebuild", action="store_true", help="also write the files that haven't changed"
+    publish = site_command("publish", _publish).add_mutually_exclusive_group()
+    publish.add_argument("--mend", action="store_true", help="also restore lost and edited files")
+    publish.add_argument("--rebuild", action="store_true", help="write all files anew")
+    site_command("download", _download)
+    site_command("scrub", _scrub).add_argument(
+        "--strict", action="store_true", help="record nothing, and stop at the first mismatch"
     )
-    site_command("scrub", _scrub)
     site_command("compact", _compact)
     site_command("check", _check)
     site_command("repair", _repair)
@@ -170,16 +174,30 @@ def _content_for(config: Config, site: Site, poll: Poll) -> Content:
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Bring the status site's dashboards, reports and logs up to date, outside a cycle."""
-    publish_site(arguments.config.site(spark), arguments.rebuild)
+    site = arguments.config.site(spark)
+    publish_site(site, arguments.rebuild)
+    if arguments.mend and _print_counts(faults := audit_site(site), "fault"):
+        mend_site(site, faults)
     return 0
 
 
+def _download(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Fetch the bodies in the download queue, ahead of the sync that will need them."""
+    report = download_queued(arguments.config.site(spark), arguments.config.origin())
+    return 1 if _print_counts(report, "status").keys() - {"stored"} else 0
+
+
 def _scrub(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Hash all downloaded bodies again, so that the next refresh repairs the damaged ones."""
     site = arguments.config.site(spark)
-    facts = maintenance.rescan(site, arguments.config.feed(site).content())
-    by_status = _print_counts(verify_files(site.state.read(FILES), facts), "status")
-    return 1 if "mismatch" in by_status else 0
+    content = arguments.config.feed(site).content()
+    facts = content.fresh_facts() if arguments.strict else maintenance.rescan(site, content)
+    try:
+        verified = verify_files(site.state.read(FILES), facts, arguments.strict)
+    except DamagedContent as error:
+        print(error)
+        return 1
+    return 1 if "mismatch" in _print_counts(verified, "status") else 0
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> int:

@@ -1,5 +1,6 @@
 """The TOML file that describes an installation. The README has a full example."""
 
+import pkgutil
 import tomllib
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -11,7 +12,9 @@ from shelfmark.plans.feeds import Feed, FolderFeed, TableFeed
 from shelfmark.plans.site import Site
 from shelfmark.plans.tools import StudyTools
 from shelfmark.settings import Settings, SheetLayout
+from shelfmark.sources.file_store import Origin
 from shelfmark.sources.portal_database import PortalDatabase
+from shelfmark.streaming.crawl import HostedFeed
 
 
 @dataclass(frozen=True)
@@ -21,14 +24,17 @@ class Config:
     Attributes:
         root: The site's folder on shared storage.
         share: A folder tree ``org/study/...`` that the cycles list and download themselves.
-        sheet: The sign-up sheet that goes with ``share``, as a CSV file or a folder of them.
-        tables: Instead of ``share``, a table folder in which another process lands listing, bodies
+        client: Instead of ``share``, the ``module:function`` that returns the
+            :class:`~shelfmark.sources.paged_share.PagedShare` of a hosted one.
+        sheet: The sign-up sheet that goes with either, as a CSV file or a folder of them.
+        tables: Instead of either, a table folder in which another process lands listing, bodies
             and sheet.
         portal: The arguments of :class:`~shelfmark.sources.portal_database.PortalDatabase`.
     """
 
     root: str
     share: str | None = None
+    client: str | None = None
     sheet: str | None = None
     tables: str | None = None
     settings: Settings = Settings()
@@ -40,9 +46,19 @@ class Config:
         return Site(spark, self.root, self.settings, self.tools, portal)
 
     def feed(self, site: Site) -> Feed:
-        if self.share:
-            return FolderFeed(site, self.share, self.sheet)
-        return TableFeed(site, self.tables)
+        if self.tables:
+            return TableFeed(site, self.tables)
+        return (HostedFeed if self.client else FolderFeed)(site, self.origin(), self.sheet)
+
+    def origin(self) -> Origin:
+        """The share that bodies are downloaded from.
+
+        Raises:
+            BadConfig: The site has none, since its bodies are landed for it.
+        """
+        if self.tables:
+            raise BadConfig("A site that is fed from tables downloads nothing.")
+        return pkgutil.resolve_name(self.client)() if self.client else self.share
 
 
 def read_config(path: str) -> Config:
@@ -53,11 +69,11 @@ def read_config(path: str) -> Config:
     """
     try:
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        if ("share" in values) == ("tables" in values):
-            raise ValueError("give either 'share' or 'tables'")
+        if len(values.keys() & {"share", "client", "tables"}) != 1:
+            raise ValueError("give either 'share' or 'tables', or else a 'client'")
         settings = values.pop("settings", {})
         settings["sheet"] = SheetLayout(**values.pop("sheet_layout", {}))
-        if "share" in values:
+        if "tables" not in values:
             settings.setdefault("download_dir", f"{values.get('root')}/files")
         tools = StudyTools(**values.pop("tools")) if "tools" in values else None
         return Config(**values, settings=Settings(**settings), tools=tools)

@@ -288,6 +288,7 @@ REJECTED_BODIES = Table("quarantine/bodies", dict(content_hash=TEXT, actual_hash
 LOST_BODIES = Table(
     "quarantine/lost_bodies", dict(content_hash=TEXT, remote_path=TEXT, status=TEXT)
 )
+FAILED_DOWNLOADS = Table("quarantine/failed_downloads", LOST_BODIES.columns)
 REJECTED_SIGN_UPS = Table("quarantine/sign_ups", dict(row_no=LONG, user_name=TEXT, enabled=FLAG))
 
 # What the streams remember: entries of polls that aren't whole yet, and the last record applied

@@ -9,8 +9,9 @@ stored file's place, in one step. Rejected copies and replaced files are kept in
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,19 +19,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.distributed.joins import look_up
-from shelfmark.distributed.tasks import map_rows, spread
+from shelfmark.distributed.tasks import map_partitions, map_rows, spread
 from shelfmark.functions.paths import path_below
 from shelfmark.operators.access import access_lists
 from shelfmark.operators.bodies import fold_text_pieces
 from shelfmark.sources.content import Content
 from shelfmark.sources.folders import inside, modified_micros, mounted_path, open_root
+from shelfmark.sources.paged_share import PagedShare
 from shelfmark.sources.shares import Share
 from shelfmark.sources.text_pieces import PLAIN_LINE, Digest, digest, line_pieces
+from shelfmark.sources.transfers import PASSING_FAULTS
 from shelfmark.workspace import materialize
 
 # The subfolder for copies that haven't proved sound: unfinished, rejected or replaced ones.
 QUARANTINE = "quarantine"
 
+# After this many failed transfers in a row, a task takes the share to be down. Its other requests
+# are left for the next sync, instead of each waiting out its retries.
+OUTAGE_FAILURES = 5
+
+# Where bodies come from: a folder, the client of a hosted share, or a function that gives rows.
+Origin = str | PagedShare | Share
+
 _PIECE = """stored_path string, size_bytes bigint, modified_micros bigint, actual_hash string,
             piece_no bigint, piece binary"""
 
@@ -74,23 +84,28 @@ class FileStore(Content):
         asked = self._located(paths.select("stored_path").distinct())
         return _facts(spread(asked.join(stamps, "stored_path", "left"), "stored_path"), examine_one)
 
-    def fetch(self, requests: DataFrame, share: str | Share) -> DataFrame:
+    def fetch(self, requests: DataFrame, share: Origin) -> DataFrame:
         """Ask the share for each (``content_hash``, ``remote_path``), to put it at ``stored_path``.
 
-        A share is a folder, from which bodies of any size are streamed, or a function that answers
-        with rows. Returns the facts of each answer, which was stored if it has the requested hash.
-        A request without an answer gives no row and changes nothing.
+        From a folder or a client, bodies of any size are streamed. Returns the facts of each
+        answer, which was stored if it has the requested hash. A request without a whole answer
+        gives no row and changes nothing.
         """
         files, base = open_root(self.root)
         files.create_dir(f"{base}/{QUARANTINE}")
         asked = requests.select("content_hash", "remote_path", "stored_path")
         requests = self._located(asked).where("file IS NOT NULL")
 
-        def install(row, source: pa.NativeFile):
+        def install(row, source: BinaryIO):
             stem = f"{base}/{QUARANTINE}/{posixpath.basename(row['file'])}"
             aside = f"{stem}-{uuid.uuid4().hex}"
             with files.open_output_stream(aside, compression=None) as copy:
-                found = digest(source, copy)
+                try:
+                    found = digest(source, copy)
+                except OSError:
+                    copy.close()
+                    files.delete_file(aside)
+                    raise
             if found.actual_hash != row["content_hash"]:
                 # A share may give the same wrong answer in every sync. One copy of it is enough.
                 if files.get_file_info(rejected := f"{stem}-{found.actual_hash}").is_file:
@@ -112,16 +127,28 @@ class FileStore(Content):
             )
             return reduce(DataFrame.union, waves)
 
-        remote, remote_base = open_root(share)
-
-        def copy_one(row):
-            origin = inside(remote_base, row["origin"])
-            if remote.get_file_info(origin).is_file:
-                with remote.open_input_file(origin) as source:
-                    yield from install(row, source)
+        if isinstance(share, PagedShare):
+            open_remote = share.open
+        else:
+            open_remote = partial(_open_below, *open_root(share))
+            requests = requests.withColumn("remote_path", path_below("remote_path", "")).dropna()
+
+        def copy_all(rows: Iterable[dict]) -> Iterator[dict]:
+            failures = 0
+            for row in (row for row in rows if failures < OUTAGE_FAILURES):
+                try:
+                    with open_remote(row["remote_path"]) as source:
+                        pieces = install(row, source)
+                except FileNotFoundError:
+                    failures = 0
+                except PASSING_FAULTS:
+                    failures += 1
+                else:
+                    failures = 0
+                    yield from pieces
 
-        on_share = requests.withColumn("origin", path_below("remote_path", "")).dropna()
-        return materialize(_facts(spread(on_share, "content_hash"), copy_one))
+        copied = map_partitions(spread(requests, "content_hash"), copy_all, _PIECE)
+        return materialize(fold_text_pieces(copied))
 
     def fresh_facts(self) -> DataFrame:
         paths = self.recorded.select("stored_path").union(self.catalogue.select("stored_path"))
@@ -158,6 +185,13 @@ class FileStore(Content):
         return rows.withColumn("file", self.layout("stored_path"))
 
 
+def _open_below(files: fs.FileSystem, base: str, relative_path: str) -> pa.NativeFile:
+    path = inside(base, relative_path)
+    if not files.get_file_info(path).is_file:
+        raise FileNotFoundError(path)
+    return files.open_input_file(path)
+
+
 def _facts(rows: DataFrame, task: Callable[[dict], Iterator[dict]]) -> DataFrame:
     return fold_text_pieces(map_rows(rows, task, _PIECE))
 

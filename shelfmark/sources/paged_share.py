@@ -6,11 +6,14 @@ the source makes its next offset from that. Entries never pass through the drive
 """
 
 import json
+import math
+import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from functools import partial
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,9 +26,11 @@ from pyspark.sql.types import ArrayType, StructType
 import shelfmark
 from shelfmark.schemas import FLAG, LISTING, LONG, TEXT, Table
 from shelfmark.sources.folders import open_root
+from shelfmark.sources.transfers import open_transfer, patiently
 
 # A row per page, after the fields of its batch's offset. The last page that a batch reads of a
-# folder ``is_newest``. A batch without folders has one row without a page.
+# folder ``is_newest``. A batch without folders has one row without a page, and so has a folder
+# whose cursor has ``expired``.
 PAGES = Table(
     "pages",
     dict(
@@ -36,20 +41,30 @@ PAGES = Table(
         top_folder=TEXT,
         next_cursor=TEXT,
         is_newest=FLAG,
+        expired=FLAG,
         entries=ArrayType(LISTING.schema),
     ),
 )
 
 
 class Page(NamedTuple):
-    """Listing entries as dicts, without ``polled_at``. The last page has no ``next_cursor``."""
+    """Listing entries as dicts, without ``polled_at``. The last page has no ``next_cursor``.
+
+    No two different entries of a poll may have the same ``entry_seq``.
+    """
 
     entries: list[dict]
     next_cursor: str | None
 
 
 class PagedShare(ABC):
-    """A client of the share. It is sent to the executors. Polls are named by their microsecond."""
+    """A client of the share. It is sent to the executors. Polls are named by their microsecond.
+
+    A call that raises ``ConnectionError`` or ``TimeoutError`` is made again after each of the
+    ``retry_waits``, in seconds.
+    """
+
+    retry_waits: tuple[float, ...] = (1, 4, 16)
 
     @abstractmethod
     def poll_after(self, poll: int | None) -> int | None:
@@ -60,8 +75,30 @@ class PagedShare(ABC):
         """The top folders of a poll, the same whenever it is asked."""
 
     @abstractmethod
-    def page(self, poll: int, folder: str, cursor: str | None) -> Page:
-        """The page at a cursor, or the folder's first. A page may be asked for again."""
+    def page(self, poll: int, folder: str, cursor: str | None) -> Page | None:
+        """The page at a cursor, or the folder's first. A page may be asked for again.
+
+        ``None`` says that the cursor has expired. The poll is then given up for a new one.
+        """
+
+    def download(self, path: str, offset: int) -> Iterable[bytes]:
+        """The bytes of a listed file from ``offset`` on, in chunks of any size.
+
+        Raises:
+            FileNotFoundError: It is gone, or, as by default, this client only lists.
+        """
+        raise FileNotFoundError(path)
+
+    def open(self, path: str) -> BinaryIO:
+        """``download`` as a file to read, resumed wherever it breaks."""
+        return open_transfer(partial(self.download, path), self.retry_waits)
+
+
+class LiveShare(PagedShare):
+    """A share that lists itself as it is whenever it is asked, instead of replaying past polls."""
+
+    def poll_after(self, poll: int | None) -> int:
+        return max(time.time_ns() // 1000, (poll or 0) + 1)
 
 
 @dataclass(frozen=True)
@@ -75,24 +112,42 @@ class CrawlLimits:
 
 @dataclass(frozen=True)
 class Position:
-    """How far a crawl has come: the ``cursors`` of open folders, and how many are ``unstarted``."""
+    """How far a crawl has come: the ``cursors`` of open folders, and how many are ``unstarted``.
+
+    A poll in which a cursor has ``expired`` is over without being whole.
+    """
 
     step: int = 0
     poll: int | None = None
     previous_poll: int | None = None
     unstarted: int = 0
     cursors: dict[str, str | None] = field(default_factory=dict)
+    expired: bool = False
 
     @property
-    def poll_is_whole(self) -> bool:
+    def poll_is_over(self) -> bool:
         return not (self.cursors or self.unstarted)
 
+    @property
+    def last_whole_poll(self) -> int | None:
+        return self.poll if self.poll_is_over and not self.expired else self.previous_poll
+
+    @classmethod
+    def stored_at(cls, files: fs.FileSystem, path: str) -> "Position":
+        """The position in a file, or the start if there is none."""
+        if not files.get_file_info(path).is_file:
+            return cls()
+        with files.open_input_file(path) as stored:
+            return cls(**json.load(stored))
+
     @classmethod
     def after(cls, pages: DataFrame) -> "Position":
         """Where a batch of ``PAGES`` leaves off. It collects a row for each of its folders."""
         newest = pages.where("is_newest").drop("entries").collect()
         cursors = {row.top_folder: row.next_cursor for row in newest if row.next_cursor is not None}
         step, poll, previous_poll, unstarted, *_ = newest[0]
+        if any(row.expired for row in newest):
+            return cls(step, poll, previous_poll, expired=True)
         return cls(step, poll, previous_poll, unstarted, cursors)
 
     def to_json(self) -> str:
@@ -105,9 +160,13 @@ def stream_share(
     position_file: str,
     allowed: Collection[str] | None = None,
     limits: CrawlLimits = CrawlLimits(),
+    until: float = math.inf,
 ) -> DataFrame:
-    """The ``PAGES`` of all polls, oldest first, in the ``allowed`` top folders or else in all."""
-    reader = _PageReader(share, *open_root(position_file), allowed, limits)
+    """The ``PAGES`` of all polls, oldest first, in the ``allowed`` top folders or else in all.
+
+    The first poll at or after the microsecond ``until`` is the last.
+    """
+    reader = _PageReader(share, *open_root(position_file), allowed, limits, until)
     name = f"share_pages_{uuid.uuid4().hex}"
 
     # The client travels within the class. As an option, its credentials would show in query plans.
@@ -136,32 +195,31 @@ class _PageReader(DataSourceStreamReader):
     position_path: str
     allowed: Collection[str] | None
     limits: CrawlLimits
+    until: float
     offered: Position | None = None
 
     def initialOffset(self) -> dict:
         return asdict(Position())
 
     def latestOffset(self) -> dict:
-        reached = Position()
-        if self.files.get_file_info(self.position_path).is_file:
-            with self.files.open_input_file(self.position_path) as stored:
-                reached = Position(**json.load(stored))
+        reached = Position.stored_at(self.files, self.position_path)
         self.offered = self._next(reached) or self.offered or reached
         return asdict(self.offered)
 
     def _next(self, at: Position) -> Position | None:
-        """``at`` with as many further folders opened as fit, in the next poll if it is whole."""
-        poll, previous = at.poll, at.previous_poll
-        if at.poll_is_whole:
-            poll, previous = self.share.poll_after(at.poll), at.poll
-            if poll is None:
+        """``at`` with as many further folders opened as fit, in the next poll if it is over."""
+        poll, waits = at.poll, self.share.retry_waits
+        if at.poll_is_over:
+            if poll is not None and poll >= self.until:
                 return None
-        named = set(self.share.top_folders(poll))
+            if (poll := patiently(partial(self.share.poll_after, poll), waits)) is None:
+                return None
+        named = set(patiently(partial(self.share.top_folders, poll), waits))
         folders = sorted(named if self.allowed is None else named & set(self.allowed))
-        waiting = folders if at.poll_is_whole else folders[len(folders) - at.unstarted :]
+        waiting = folders if at.poll_is_over else folders[len(folders) - at.unstarted :]
         opened = dict.fromkeys(waiting[: max(self.limits.folders - len(at.cursors), 0)])
         unstarted = len(waiting) - len(opened)
-        return Position(at.step + 1, poll, previous, unstarted, at.cursors | opened)
+        return Position(at.step + 1, poll, at.last_whole_poll, unstarted, at.cursors | opened)
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         cursors = list(end["cursors"].items())
@@ -178,7 +236,11 @@ class _PageReader(DataSourceStreamReader):
 
     def _follow(self, poll: int, folder: str, cursor: str | None) -> Iterator[dict]:
         for left in reversed(range(self.limits.pages)):
-            entries, cursor = self.share.page(poll, folder, cursor)
+            page = patiently(partial(self.share.page, poll, folder, cursor), self.share.retry_waits)
+            if page is None:
+                yield {"top_folder": folder, "is_newest": True, "expired": True}
+                return
+            entries, cursor = page
             yield {
                 "top_folder": folder,
                 "next_cursor": cursor,
