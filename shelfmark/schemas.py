@@ -76,9 +76,12 @@ BODY_FACTS = Table(
     optional=("identifier", "modified_micros"),
 )
 # The Parquet files of bodies that another process has landed, and the facts found in each.
-LANDED_FILES = Table("landed_files", dict(landed_file=LONG))
+LANDED_FILES = Table("landed_files", dict(landed_file=LONG), key=("landed_file",))
 LANDED_FACTS = Table(
-    "landed_facts", dict(landed_file=LONG, **BODY_FACTS.columns), optional=BODY_FACTS.optional
+    "landed_facts",
+    dict(landed_file=LONG, **BODY_FACTS.columns),
+    key=("landed_file",),
+    optional=BODY_FACTS.optional,
 )
 SHEET = Table(
     "user_sheet",

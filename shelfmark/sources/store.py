@@ -148,6 +148,8 @@ class Transaction(Snapshot):
         What stays of those is written in ranges of the key. Changes cluster at the newest ids, so
         they go on meeting few files however large the table grows.
         """
+        if not table.key:
+            raise ValueError(f"The table {table.name} has no key to delete by.")
         key = f"struct({', '.join(table.key)}) AS _key"
         rows, doomed = self.read(table), keys.selectExpr(key).distinct()
         touched = files = set(map(url_path, rows.inputFiles()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.errors import CommitConflict
 from shelfmark.filesystem import Folder
-from shelfmark.schemas import LONG, TEXT, Table
+from shelfmark.schemas import LONG, LOST_BODIES, TEXT, Table
 from shelfmark.sources.folders import mounted_path
 from shelfmark.sources.store import TableStore
 from shelfmark.workspace import in_parallel, materialize, scratch_scope, shared_folder
@@ -108,6 +108,11 @@ def test_deleting_from_a_folder_outside_the_store_leaves_its_files_alone(spark,
     assert spark.read.parquet(outside).count() == 30
 
 
+def test_a_table_without_a_key_refuses_to_delete(spark, store):
+    with pytest.raises(ValueError, match="no key"):
+        store.begin().delete(LOST_BODIES, frame(spark, LOST_BODIES, []))
+
+
 def test_writing_no_rows_makes_no_commit(store):
     for values in ([(1, "a")], []):
         with store.begin() as change:
