@@ -37,18 +37,17 @@ def download_to_table(site: Site, hashes: DataFrame, share: Share) -> DataFrame:
     ``unreachable`` as its ``status``.
 
     Each wave of the share's answers is committed on its own, which is the most that a crash costs.
+    A damaged body goes in the very commit that brings a sound one, and stays if none comes.
     """
     state = site.state.snapshot()
     if state.has(BODIES) and not state.has(BODY_FACTS):
         rescan(site, site.content())
     wanted = _compare_with_store(site, hashes)
-    if state.has(BODIES) and not (damaged := wanted.where("stored_body = 'damaged'")).isEmpty():
-        paths = materialize(damaged.select("stored_path"))
-        with site.state.begin() as change:
-            for table in (BODIES, BODY_FACTS):
-                _rewrite_without(change, table, paths)
+    damaged = wanted.where("stored_body = 'damaged'").select("stored_path")
+    if not state.has(BODIES) or damaged.isEmpty():
+        damaged = None
     waves = share(wanted.where("stored_body != 'sound'").select(*hashes.columns))
-    return _report(wanted, [_pack(site, answers) for answers in waves])
+    return _report(wanted, [_pack(site, answers, damaged) for answers in waves])
 
 
 def _compare_with_store(site: Site, hashes: DataFrame) -> DataFrame:
@@ -74,10 +73,11 @@ def _rewrite_without(change: Transaction, table: Table, paths: DataFrame) -> Non
             change.append(table, rows.join(paths, "stored_path", "left_anti"))
 
 
-def _pack(site: Site, answers: DataFrame) -> DataFrame:
+def _pack(site: Site, answers: DataFrame, damaged: DataFrame | None) -> DataFrame:
     """Write bodies once, sorted into folders by their status, and commit those folders as tables.
 
-    The facts lie beside the bodies as further columns, so they need no pass of their own.
+    The facts lie beside the bodies as further columns, so they need no pass of their own. Sound
+    bodies take the place of those at the ``damaged`` paths.
     """
     homes = answers.withColumn("stored_path", home_path("content_hash", site.settings.download_dir))
     checked = body_facts(homes, "content_hash", "body").selectExpr("*", _STATUS)
@@ -86,11 +86,17 @@ def _pack(site: Site, answers: DataFrame) -> DataFrame:
         folder = change.new_folder(BODIES)
         writer = checked.write.options(**BODY_WRITE_OPTIONS)
         writer.partitionBy("status").parquet(root.resolve(folder))
+        written = site.spark.read.schema(checked.schema).parquet(root.resolve(folder))
+        if damaged is not None:
+            sound = written.where("status = 'stored'")
+            replaced = materialize(damaged.join(sound, "stored_path", "left_semi"))
+            for table in (BODIES, BODY_FACTS):
+                _rewrite_without(change, table, replaced)
         statuses = {BODIES: "stored", BODY_FACTS: "stored", REJECTED_BODIES: "rejected"}
         for table, status in statuses.items():
             if root.exists(part := f"{folder}/status={status}"):
                 change.set_folders(table, [*change.folders(table), part])
-    return site.spark.read.schema(checked.schema).parquet(root.resolve(folder))
+    return written
 
 
 def _report(wanted: DataFrame, answers: list[DataFrame]) -> DataFrame:

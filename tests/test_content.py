@@ -71,6 +71,22 @@ def test_a_damaged_body_is_replaced(spark, site):
     assert rows(site.state.read(BODIES), "body") == [(b"fine",), (b"whole",)]
 
 
+def test_a_damaged_body_stays_until_a_sound_one_has_come(spark, site):
+    wholes = [b"unanswered", b"answered wrongly", b"restored"]
+    stubs = [(home(body), body[:3]) for body in wholes]
+    fill(site, {BODIES: stubs})
+    offered = [(home(b"answered wrongly"), b"wrong"), *body_rows([b"restored"])]
+    with pytest.raises(ConnectionError):
+        download_to_table(site, wanted(spark, *wholes), Mirror(spark, offered, fails_at_wave=0))
+    assert rows(site.state.read(BODIES)) == sorted(stubs)
+
+    report = download_to_table(site, wanted(spark, *wholes), Mirror(spark, offered))
+    assert rows(report, "status") == [("rejected",), ("stored",), ("unreachable",)]
+    stored = site.content()
+    assert rows(stored.bodies) == sorted([*stubs[:2], *body_rows([b"restored"])])
+    assert rows(stored.recorded.drop("modified_micros")) == rows(body_facts(stored.bodies))
+
+
 def test_a_long_download_resumes_after_its_last_commit(spark, site, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
     bodies = [bytes([number]) for number in range(25)]
