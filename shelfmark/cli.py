@@ -16,6 +16,7 @@ from shelfmark.operators.grants import audit_grants
 from shelfmark.operators.metadata import reconcile_with_portal, version_meta_files
 from shelfmark.plans import cycles, maintenance
 from shelfmark.plans.migrate import migrate
+from shelfmark.plans.patrol import WAVE_BYTES, patrol, patrol_position
 from shelfmark.plans.poll import Poll
 from shelfmark.plans.portal_sync import editing_portal, revoke_withdrawn
 from shelfmark.plans.publish import audit_site, export_files, mend_site, publish_site
@@ -88,6 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     site_command("scrub", _scrub).add_argument(
         "--strict", action="store_true", help="record nothing, and stop at the first mismatch"
     )
+    walk = site_command("patrol", _patrol)
+    walk.add_argument("--waves", type=int, help="stop after so many; by default at the last file")
+    walk.add_argument("--wave-bytes", type=int, default=WAVE_BYTES, help="by default 1 TiB")
     site_command("compact", _compact)
     site_command("check", _check)
     site_command("repair", _repair)
@@ -190,16 +194,28 @@ def _download(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _scrub(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Hash all downloaded bodies again, so that the next refresh repairs the damaged ones."""
     site = arguments.config.site(spark)
-    content = arguments.config.feed(site).content()
-    facts = content.fresh_facts() if arguments.strict else maintenance.rescan(site, content)
+    content, files = arguments.config.feed(site).content(), site.state.read(FILES)
     try:
-        verified = verify_files(site.state.read(FILES), facts, arguments.strict)
+        if arguments.strict:
+            verified = content.verify(files, strict=True)
+        else:
+            verified = verify_files(files, maintenance.rescan(site, content))
     except DamagedContent as error:
         print(error)
         return 1
     return 1 if "mismatch" in _print_counts(verified, "status") else 0
 
 
+def _patrol(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Hash the next part of the store, so that the next refresh repairs what is damaged there."""
+    site = arguments.config.site(spark)
+    content = arguments.config.feed(site).content()
+    found = _print_counts(patrol(site, content, arguments.wave_bytes, arguments.waves), "status")
+    position = patrol_position(site)
+    print("The pass is complete." if position is None else f"The pass stands at file {position}.")
+    return 1 if found.keys() - {"ok"} else 0
+
+
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Rewrite the tables that many small appends have scattered, so that they open quickly."""
     print(", ".join(maintenance.compact(arguments.config.site(spark))) or "none")

@@ -30,7 +30,12 @@ def verify_files(files: DataFrame, facts: DataFrame, strict: bool = False) -> Da
     """
     if strict:
         facts = _insist_on_hashes(files, facts)
-    return skew_join(files, facts, "stored_path", "left").selectExpr(
+    return verdicts(skew_join(files, facts, "stored_path", "left"))
+
+
+def verdicts(hashed: DataFrame) -> DataFrame:
+    """The result of ``verify_files``, from files that have their ``actual_hash`` and size."""
+    return hashed.selectExpr(
         "id AS file_id",
         "content_hash",
         "actual_hash",
@@ -41,24 +46,28 @@ def verify_files(files: DataFrame, facts: DataFrame, strict: bool = False) -> Da
     )
 
 
-def _insist_on_hashes(files: DataFrame, facts: DataFrame) -> DataFrame:
-    """The facts of the catalogued bodies, compared in the very tasks that hash them.
+def materialize_sound(hashed: DataFrame) -> DataFrame:
+    """``materialize`` files with their ``actual_hash``, comparing it in the tasks that work it out.
 
-    So a mismatch ends the job while the rest of the store is still unread.
+    So a mismatch ends the job while the rest of the store is still unread, and raises
+    :class:`~shelfmark.errors.DamagedContent`. A missing body is no mismatch.
     """
     complaint = F.concat(F.lit("The body of file "), "id", F.lit(" doesn't have its hash."))
-    holds = F.assert_true(F.col("actual_hash") == F.col("content_hash"), complaint).isNull()
-    found = facts.select("stored_path", "actual_hash", "size_bytes")
+    is_sound = F.coalesce("actual_hash", "content_hash").eqNullSafe(F.col("content_hash"))
+    holds = F.assert_true(is_sound, complaint).isNull()
     try:
-        waves = [
-            materialize(wave.select(*found.columns, holds.alias("holds")))
-            for wave in in_waves(found, files, "stored_path")
-        ]
+        return materialize(hashed.withColumn("holds", holds)).drop("holds")
     except SparkRuntimeException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise
         raise DamagedContent(error.getMessageParameters()["errorMessage"]) from error
-    return reduce(DataFrame.union, waves).drop("holds").distinct()
+
+
+def _insist_on_hashes(files: DataFrame, facts: DataFrame) -> DataFrame:
+    """The facts of the catalogued bodies, which meet their files without being shuffled."""
+    found = facts.select("stored_path", "actual_hash", "size_bytes")
+    waves = map(materialize_sound, in_waves(found, files, "stored_path"))
+    return reduce(DataFrame.union, waves).select(*found.columns).distinct()
 
 
 def fetch_plan(

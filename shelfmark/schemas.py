@@ -292,6 +292,11 @@ LOST_BODIES = Table(
     "quarantine/lost_bodies", dict(content_hash=TEXT, remote_path=TEXT, status=TEXT)
 )
 FAILED_DOWNLOADS = Table("quarantine/failed_downloads", LOST_BODIES.columns)
+DAMAGED_FILES = Table(
+    "quarantine/damaged_files",
+    dict(file_id=LONG, content_hash=TEXT, actual_hash=TEXT, size_bytes=LONG, status=TEXT),
+    optional=("actual_hash", "size_bytes"),
+)
 REJECTED_SIGN_UPS = Table("quarantine/sign_ups", dict(row_no=LONG, user_name=TEXT, enabled=FLAG))
 
 # What the streams remember: entries of polls that aren't whole yet, and the last record applied

@@ -1,6 +1,7 @@
 """The downloaded bodies, as the jobs see them."""
 
 from abc import ABC, abstractmethod
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from shelfmark.distributed.joins import in_waves, pick_wide
 from shelfmark.functions.paths import scattered_path
 from shelfmark.operators.access import access_lists
 from shelfmark.operators.bodies import body_facts, parse_texts
+from shelfmark.operators.content import materialize_sound, verify_files
 from shelfmark.sources.folders import mounted_path, write_files
 from shelfmark.workspace import materialize
 
@@ -39,6 +41,10 @@ class Content(ABC):
     def fresh_facts(self) -> DataFrame:
         """All facts as they are now, from reading every body again."""
 
+    @abstractmethod
+    def verify(self, files: DataFrame, strict: bool = False) -> DataFrame:
+        """:func:`shelfmark.operators.content.verify_files`, hashing only those files' bodies."""
+
 
 class TableContent(Content):
     """Bodies packed in a table, which suits great numbers of small ones. Each must fit in a row.
@@ -75,3 +81,12 @@ class TableContent(Content):
 
     def fresh_facts(self) -> DataFrame:
         return body_facts(self.bodies)
+
+    def verify(self, files: DataFrame, strict: bool = False) -> DataFrame:
+        settle = materialize_sound if strict else materialize
+        found = ["stored_path", "actual_hash", "size_bytes"]
+        waves = (
+            settle(body_facts(wave, "id", "content_hash").select("id", "content_hash", *found))
+            for wave in in_waves(self.bodies, files, "stored_path")
+        )
+        return verify_files(files, reduce(DataFrame.union, waves).select(*found).distinct())

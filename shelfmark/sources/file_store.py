@@ -23,7 +23,9 @@ from shelfmark.distributed.tasks import map_partitions, map_rows, spread
 from shelfmark.functions.paths import path_below
 from shelfmark.operators.access import access_lists
 from shelfmark.operators.bodies import fold_text_pieces
+from shelfmark.operators.content import materialize_sound, verdicts
 from shelfmark.sources.content import Content
+from shelfmark.sources.file_hashes import hash_stored_files
 from shelfmark.sources.folders import inside, modified_micros, mounted_path, open_root
 from shelfmark.sources.paged_share import PagedShare
 from shelfmark.sources.shares import Share
@@ -154,6 +156,10 @@ class FileStore(Content):
         paths = self.recorded.select("stored_path").union(self.catalogue.select("stored_path"))
         return self.examine(paths).where("actual_hash IS NOT NULL")
 
+    def verify(self, files: DataFrame, strict: bool = False) -> DataFrame:
+        insist = materialize_sound if strict else None
+        return verdicts(hash_stored_files(self._located(files), self.root, insist))
+
     def facts_of(self, wanted: DataFrame, *names: str) -> DataFrame:
         return self.recorded.select("stored_path", *names)
 
