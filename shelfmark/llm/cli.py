@@ -63,8 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     collapsed = add("collapsed", _collapsed, _collapsed.__doc__)
     collapsed.add_argument("--min-words", type=int, default=RunRule.min_words)
     collapsed.add_argument("--min-repeats", type=int, default=RunRule.min_repeats)
+    collapsed.add_argument("--keep-layout", action="store_true", help="keep other white space")
     counts = add("counts", _counts, _counts.__doc__)
-    counts.add_argument("--tokenizer", help="a .model or .json; by default one in $TOKENIZER_DIR")
+    counts.add_argument("--tokenizer", help="a .model, .json or .tiktoken file")
     return parser
 
 
@@ -97,7 +98,7 @@ def _collapsed(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """The documents, with every loop in a text cut down to one period."""
     docs = queries.read_table(spark, arguments.folder, "documents")
     rule = RunRule(arguments.min_words, arguments.min_repeats)
-    collapse_runs(docs, rule).write.parquet(arguments.output)
+    collapse_runs(docs, rule, arguments.keep_layout).write.parquet(arguments.output)
 
 
 def _counts(spark: SparkSession, arguments: argparse.Namespace) -> None:

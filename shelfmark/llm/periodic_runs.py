@@ -9,8 +9,9 @@ common extensions to either side of the chain's first link give its exact ends.
 Words are compared as they are, never by hash, and periods may have any length.
 """
 
+import re
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, compress, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from shelfmark.llm.tokens import Tokens, split
 # Symbols are grouped about this many at a time, from one separator to another.
 SLICE_SYMBOLS = 8192
 
+# A word with the white space before it, or the white space that ends a text.
+_SPACED_WORD = re.compile(r"\s*\S*", re.ASCII)
+
 _RUN_FIELDS = ["start", "length", "period"]
 _FOUND = "struct<runs: array<struct<start: long, length: long, period: long>>, collapsed: string>"
 
@@ -82,20 +86,46 @@ def run_report(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     )
 
 
-def collapse_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
-    """All rows and columns, with each ``text`` that has a run collapsed. Others don't change."""
+def collapse_runs(
+    docs: DataFrame, rule: RunRule = RunRule(), keep_layout: bool = False
+) -> DataFrame:
+    """All rows and columns, with each ``text`` that has a run collapsed. Others don't change.
+
+    With ``keep_layout`` the same words go, each with the white space before it, and the rest of the
+    text keeps its line breaks and indentation. Either way a null text stays null.
+    """
+    if keep_layout:
+        cut = text_function(lambda texts: _cut_out(texts, rule), "string", "text")
+        return docs.withColumn("text", F.coalesce(cut, "text"))
     name = unused_name(docs, "found")
     found = F.col(name)
     text = F.when(F.size(found["runs"]) > 0, found["collapsed"]).otherwise(F.col("text"))
     return docs.withColumn(name, find_runs("text", rule)).withColumn("text", text).drop(name)
 
 
-def _analyse(texts: pa.Array, rule: RunRule) -> pa.StructArray:
-    words = split(texts)
+def _search(words: Tokens, rule: RunRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start among all the words, the period and the length of each run, in that order."""
     symbols, word_numbers = _symbols(words, rule)
     runs = np.array(sorted(_runs(symbols, rule)), np.int64).reshape(-1, 3)
-    starts, periods, lengths = word_numbers[runs[:, 0]], runs[:, 1], runs[:, 2]
+    return word_numbers[runs[:, 0]], runs[:, 1], runs[:, 2]
+
+
+def _cut_out(texts: pa.Array, rule: RunRule) -> list[str | None]:
+    """Each text without its repeats; ``None`` if it has none, so that it needn't be sent back."""
+    words = split(texts)
+    starts, periods, lengths = _search(words, rule)
+    kept = _outside(words, starts + periods, starts + lengths)
+    results = [None] * len(texts)
+    for number in np.flatnonzero(np.diff(np.searchsorted(starts, words.offsets))):
+        own = kept[words.offsets[number] : words.offsets[number + 1]]
+        spaced = _SPACED_WORD.findall(texts[number].as_py())
+        results[number] = "".join(compress(spaced, chain(own, repeat(True))))
+    return results
+
 
+def _analyse(texts: pa.Array, rule: RunRule) -> pa.StructArray:
+    words = split(texts)
+    starts, periods, lengths = _search(words, rule)
     first_runs = np.searchsorted(starts, words.offsets)
     fields = [starts - words.offsets[owners(first_runs)], lengths, periods]
     listed = pa.ListArray.from_arrays(first_runs, pa.StructArray.from_arrays(fields, _RUN_FIELDS))
@@ -160,10 +190,15 @@ def _common_extension(one: np.ndarray, other: np.ndarray) -> int:
         reach *= 4
 
 
-def _without(words: Tokens, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-    """Each text's words that lie in none of the ranges, joined by a space."""
+def _outside(words: Tokens, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Whether each word lies in none of the ranges."""
     size = len(words.codes) + 1
     depth = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(stops, minlength=size))
-    kept = depth[:-1] == 0
+    return depth[:-1] == 0
+
+
+def _without(words: Tokens, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """Each text's words that lie in none of the ranges, joined by a space."""
+    kept = _outside(words, starts, stops)
     spellings = words.vocabulary.cast(pa.string()).take(words.codes[kept])
     return pc.binary_join(pa.ListArray.from_arrays(offsets_of(kept)[words.offsets], spellings), " ")

@@ -1,14 +1,17 @@
 """Tokenizers that tell where each token ends, and after which ones two chunks may be spliced."""
 
 import os
+from base64 import b64decode
 from functools import cached_property
 from pathlib import Path
 from typing import Protocol
 
 import numpy as np
+import regex
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 
-from shelfmark.llm.bpe import ByteLevelBpe
+from shelfmark.llm.bpe import MAX_FAST_CHARS, SPACE_LEADS, SPLIT_PATTERN, ByteLevelBpe
 
 PIECES_FILE = "piece_bpe_32k.model"
 
@@ -97,8 +100,55 @@ class BytePieces(ByteLevelBpe):
         return self._opens_word(padded[ends], padded[ends + 1])
 
 
+class RankPieces:
+    """A byte-level BPE vocabulary from a ``tiktoken`` rank file, which has no special tokens.
+
+    Such a file doesn't say how texts are split, so it must be one made for ``SPLIT_PATTERN``.
+    """
+
+    def __init__(self, ranks: bytes):
+        pairs = (line.split() for line in ranks.splitlines() if line)
+        self._ranks = {b64decode(token): int(rank) for token, rank in pairs}
+        if any(bytes([byte]) not in self._ranks for byte in range(256)):
+            raise ValueError("A rank file must have a token for every byte.")
+        self.n_ids = max(self._ranks.values()) + 1
+        self._widths = np.zeros(self.n_ids, np.int32)
+        self._widths[list(self._ranks.values())] = list(map(len, self._ranks))
+        self._encodings = {}  # Each task loads them when it first needs them.
+
+    def __getstate__(self) -> dict:
+        return vars(self) | {"_encodings": {}}
+
+    def count(self, text: bytes) -> int:
+        return len(self._ids(text.decode()))
+
+    def encode_with_ends(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        ids = self._ids(text.decode())
+        return ids, np.cumsum(self._widths[ids], dtype=np.int64)
+
+    def may_splice(self, text: bytes, ends: np.ndarray) -> np.ndarray:
+        """As for :class:`BytePieces`, which splits texts in the same way."""
+        padded = np.frombuffer(text + b"\0\0", np.uint8)
+        return np.isin(padded[ends], list(b" \n")) & ~np.isin(padded[ends + 1], list(SPACE_LEADS))
+
+    def _ids(self, text: str) -> np.ndarray:
+        if len(text) <= MAX_FAST_CHARS:
+            return self._encoding(SPLIT_PATTERN).encode_to_numpy(text)
+        unsplit = self._encoding("(?s).+")
+        words = regex.finditer(SPLIT_PATTERN, text)
+        ids = (number for word in words for number in unsplit.encode_ordinary(word[0]))
+        return np.fromiter(ids, np.uint32)
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        if pattern not in self._encodings:
+            self._encodings[pattern] = tiktoken.Encoding(
+                "ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+            )
+        return self._encodings[pattern]
+
+
 def load_pieces(path: str | None = None) -> Spliceable:
-    """Read a ``.json`` tokenizer or a SentencePiece model.
+    """Read a ``.json`` tokenizer, a ``.tiktoken`` rank file or a SentencePiece model.
 
     The default is ``PIECES_FILE`` in the folder that ``TOKENIZER_DIR`` names. It travels with the
     tasks, so executors don't need the file.
@@ -106,7 +156,7 @@ def load_pieces(path: str | None = None) -> Spliceable:
     file = Path(path or Path(os.environ["TOKENIZER_DIR"], PIECES_FILE))
     if file.suffix == ".json":
         return BytePieces(file.read_text(encoding="utf-8"))
-    return PieceBpe(file.read_bytes())
+    return (RankPieces if file.suffix == ".tiktoken" else PieceBpe)(file.read_bytes())
 
 
 def is_lead_byte(byte: int | np.ndarray) -> bool | np.ndarray:

@@ -86,6 +86,26 @@ def test_collapsing_changes_only_the_texts_that_loop(spark):
     assert rows(collapse_runs(table("so\n" + "on and " * 9 + "on"))) == rows(table("so on and"))
 
 
+def test_collapsing_can_keep_the_layout_around_a_loop(spark):
+    def table(*texts: str):
+        return documents(spark, [*ODD_ROWS, *enumerate(texts, start=20)])
+
+    loops = table(" Tïtle\n\n\tso " + "on  and " * 9 + "on\r\nend\xa0x \n", "la\n" * 100_000)
+    expected = table(" Tïtle\n\n\tso on  and\r\nend\xa0x \n", "la\n")
+    assert rows(collapse_runs(loops, keep_layout=True)) == rows(expected)
+    assert rows(collapse_runs(documents(spark, []), keep_layout=True)) == []
+
+
+def test_the_same_words_go_whether_or_not_the_layout_is_kept(spark):
+    chance = Random(0)
+    texts = [nested(chance, n % 4) for n in range(200)]
+    gaps = [" ", "\n", "\t ", "\x0b\x0c"]
+    spaced = ["".join(word + chance.choice(gaps) for word in text) for text in texts]
+    result = collapse_runs(documents(spark, enumerate(spaced)), keep_layout=True)
+    expected = [plain.collapsed(text, plain.runs_of(text, 6, 4)) for text in texts]
+    assert [" ".join(text.split()) for _, text in rows(result, "doc_id", "text")] == expected
+
+
 def test_empty_tables_and_impossible_rules(spark):
     assert rows(run_report(documents(spark, []))) == rows(collapse_runs(documents(spark, []))) == []
     with pytest.raises(ValueError):

@@ -1,16 +1,18 @@
 """Spliced counts against encoding each text at once. All texts are made up."""
 
 import os
+from base64 import b64decode
 from pathlib import Path
 from random import Random
 
 import pytest
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shelfmark.llm import queries, token_counts
-from shelfmark.llm.bpe import TOKENIZER_FILE
-from shelfmark.llm.pieces import PIECES_FILE, load_pieces
+from shelfmark.llm.bpe import MAX_FAST_CHARS, SPLIT_PATTERN, TOKENIZER_FILE
+from shelfmark.llm.pieces import PIECES_FILE, RankPieces, load_pieces
 from shelfmark.llm.token_counts import Chunking, count_tokens
 from tests.helpers import rows
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
@@ -78,6 +80,31 @@ def test_a_byte_level_tokenizer_is_never_spliced_within_a_word(spark, tokenizer_
     assert max(rows(counts, "n_chunks")) > (1,)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_rank_files_give_the_counts_of_their_library(spark, name):
+    file = Path(os.environ["TOKENIZER_DIR"], name)
+    pairs = map(bytes.split, file.read_bytes().splitlines())
+    ranks = {b64decode(token): int(rank) for token, rank in pairs}
+    whole = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    tokenizer, chance = load_pieces(str(file)), Random(name)
+    bits = [*AWKWARD, "'re", "'ll", " we", "<|endoftext|>", "\n\n", *"\xa0\x1c\x85\u2003", "2024"]
+
+    huge = "".join(chance.choices(bits, k=MAX_FAST_CHARS + 1))
+    assert tokenizer.encode_with_ends(huge.encode())[0].tolist() == whole.encode_ordinary(huge)
+
+    values = [(n, "".join(chance.choices(bits, k=n % 60)) + prose(n, n % 90)) for n in range(400)]
+    values += [(None, None), (400, ""), (400, "=" * 700)]
+    counts = count_tokens(documents(spark, values), tokenizer, Chunking(61, 9, 64)).toArrow()
+    expected = [(n, len(whole.encode_ordinary(text or ""))) for n, text in values]
+    assert rows(counts, "doc_id", "n_tokens") == in_order(expected)
+    assert max(rows(counts, "n_chunks")) > (3,)
+
+
+def test_a_rank_file_must_cover_every_byte():
+    with pytest.raises(ValueError):
+        RankPieces(b"YQ== 0\n")
+
+
 def test_only_the_chunks_at_a_failed_seam_are_encoded_again(spark, tokenizer, at_once, monkeypatch):
     encode, encoded = token_counts._encode, []
 
