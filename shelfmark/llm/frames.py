@@ -1,8 +1,9 @@
 """DataFrame steps that several corpus operators share."""
 
 import uuid
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.distributed.joins import skew_join
@@ -69,11 +70,14 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def with_setting(rows: DataFrame, name: str, value: str) -> DataFrame:
-    """``rows`` in a session of their own that differs in one setting. No other job sees that."""
+    """``rows`` in a twin of their session that differs in one setting. No other job sees that."""
     parent, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
-    child = parent.newSession()
-    for key, held in (parent.conf.getAll | {name: value}).items() - child.conf.getAll.items():
-        child.conf.set(key, held)
+    child = _twin(parent, name, value)
+    wanted, held = parent.conf.getAll | {name: value}, child.conf.getAll
+    for key in held.keys() - wanted.keys():
+        child.conf.unset(key)
+    for key, setting in wanted.items() - held.items():
+        child.conf.set(key, setting)
     rows.createGlobalTempView(view)
     try:
         return child.table(f"{parent.conf.get('spark.sql.globalTempDatabase')}.{view}")
@@ -81,6 +85,12 @@ def with_setting(rows: DataFrame, name: str, value: str) -> DataFrame:
         parent.catalog.dropGlobalTempView(view)
 
 
+@lru_cache(maxsize=8)
+def _twin(parent: SparkSession, name: str, value: str) -> SparkSession:
+    """One session for each setting. A new one for every step would cost more than a small step."""
+    return parent.newSession()
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
     """The ``text`` and ``label`` of at most ``limit`` labelled ids, chosen by a hash of the id.
 

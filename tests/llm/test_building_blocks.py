@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfmark.llm import arrays, batches
+from shelfmark.llm.frames import with_setting
 from shelfmark.llm.tokens import split
 
 examples = settings(deadline=None, derandomize=True, database=None)
@@ -43,3 +44,15 @@ def test_a_sorted_group_may_span_batches():
     table = pa.table({"key": [1, 1, 1, 2, 5, 5]})
     groups = batches.sorted_groups(iter(table.to_batches(2)), "key")
     assert [(key, sum(map(len, rows))) for key, rows in groups] == [(1, 3), (2, 1), (5, 2)]
+
+
+def test_steps_share_a_twin_session_that_follows_the_callers_settings(spark, configure):
+    def twin():
+        return with_setting(spark.range(1), "test.own", "1").sparkSession
+
+    configure({"test.shared": "a"})
+    first = twin()
+    assert (first.conf.get("test.own"), first.conf.get("test.shared")) == ("1", "a")
+    spark.conf.unset("test.shared")
+    assert twin() is first
+    assert first.conf.get("test.shared", None) is spark.conf.get("test.own", None) is None
