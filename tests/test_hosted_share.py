@@ -189,3 +189,5 @@ def test_a_site_that_names_a_client_runs_from_the_command_line(site, tmp_path):
 
     Path(site.root, "files", block_hash(b"first")).write_bytes(b"f1rst")
     assert main(["scrub", "--strict", str(config)]) == 1
+    assert main(["patrol", str(config)]) == 1
+    assert rows(site.state.read(schemas.DAMAGED_FILES), "content_hash") == [(block_hash(b"first"),)]
