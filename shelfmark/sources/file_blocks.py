@@ -1,23 +1,28 @@
 """A data source that reads files of any size as numbered blocks, a partition per range of bytes.
 
 Spark's ``binaryFile`` source gives a file as one row, so one task reads it and it can't pass 2 GB.
-Like any file source, this one lists its folder while the query is planned. For trees with too many
-files for that, see :func:`shelfmark.sources.folders.scan_folder`.
+Spark's file sources also keep the list of all files in one process. Here the executors list the
+tree and write a *plan*, with a folder for each partition that names its ranges. Planning the query
+sees only those folders.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 import shelfmark
+from shelfmark.distributed.ordering import running_total
 from shelfmark.functions.hashing import BLOCK_BYTES
-from shelfmark.sources.folders import open_task_url, task_url
+from shelfmark.sources.folders import list_files, open_task_url, task_url
+from shelfmark.workspace import scratch_folder
 
 PARTITION_BYTES = 32 * BLOCK_BYTES
 # What a block weighs besides its bytes, so that a partition of tiny files is bounded too.
@@ -37,14 +42,39 @@ def read_blocks(
     An empty file has one empty block. This is the input of
     :func:`shelfmark.operators.bodies.numbered_block_digests`.
     """
+    plan = scratch_folder(spark, "block-plan")
+    ranges = _packed_ranges(list_files(spark, root), block_bytes, partition_bytes)
+    ordered = ranges.repartition("part").sortWithinPartitions("part", "relative_path", "first")
+    ordered.write.partitionBy("part").parquet(plan)
+
     cloudpickle.register_pickle_by_value(shelfmark)
     spark.dataSource.register(FileBlocks)
-    reader = spark.read.options(block_bytes=block_bytes, partition_bytes=partition_bytes)
+    reader = spark.read.options(plan=task_url(plan), block_bytes=block_bytes)
     return reader.load(task_url(root), FileBlocks.name())
 
 
+def _packed_ranges(listed: DataFrame, block_bytes: int, partition_bytes: int) -> DataFrame:
+    """Each file's blocks from ``first`` up to ``stop``, with the ``part`` that is to read them."""
+    blocks_each = max(partition_bytes // block_bytes, 1)
+    last = f"greatest(size_bytes - 1, 0) DIV {block_bytes}"
+    ranges = listed.selectExpr(
+        "0 AS tree",
+        "relative_path",
+        "size_bytes",
+        f"explode(sequence(bigint(0), {last}, {blocks_each})) AS first",
+    )
+    weight = f"least(size_bytes - first * {block_bytes} + {OPEN_COST_BYTES}, {partition_bytes})"
+    totals = running_total(ranges, ["tree"], ["relative_path", "first"], F.expr(weight), "so_far")
+    return totals.selectExpr(
+        "relative_path",
+        "first",
+        f"least(first + {blocks_each}, {last} + 1) AS stop",
+        f"(so_far - {weight}) DIV {partition_bytes} AS part",
+    )
+
+
 class FileBlocks(DataSource):
-    """The format ``file_blocks``, with the options of ``read_blocks``."""
+    """The format ``file_blocks``, which follows a ``plan`` that ``read_blocks`` has written."""
 
     @classmethod
     def name(cls) -> str:
@@ -56,42 +86,35 @@ class FileBlocks(DataSource):
     def reader(self, schema: StructType) -> DataSourceReader:
         return _BlockReader(
             *open_task_url(self.options["path"]),
+            *open_task_url(self.options["plan"]),
             int(self.options.get("block_bytes", BLOCK_BYTES)),
-            int(self.options.get("partition_bytes", PARTITION_BYTES)),
         )
 
 
 @dataclass
 class _BlockReader(DataSourceReader):
-    """A partition is a list of (path, block numbers): part of a large file, or many small ones."""
+    """A partition is a folder of the plan. It names part of a large file, or many small ones."""
 
     files: fs.FileSystem
     base: str
+    plan_files: fs.FileSystem
+    plan: str
     block_bytes: int
-    partition_bytes: int
 
     def partitions(self) -> list[InputPartition]:
-        listed = self.files.get_file_info(fs.FileSelector(self.base, recursive=True))
-        blocks_each = max(self.partition_bytes // self.block_bytes, 1)
-        shares, room = [[]], self.partition_bytes
-        for path, size in sorted((info.path, info.size) for info in listed if info.is_file):
-            blocks = range(max(-(-size // self.block_bytes), 1))
-            for first in blocks[::blocks_each]:
-                left = size - first * self.block_bytes
-                weight = min(left, blocks_each * self.block_bytes) + OPEN_COST_BYTES
-                if weight > room and shares[-1]:
-                    shares.append([])
-                    room = self.partition_bytes
-                shares[-1].append((path, blocks[first : first + blocks_each]))
-                room -= weight
-        return list(map(InputPartition, shares))
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        listed = self.plan_files.get_file_info(fs.FileSelector(self.plan))
+        parts = [info.path for info in listed if info.base_name.startswith("part=")]
+        parts.sort(key=lambda path: int(path.rpartition("=")[2]))
+        return list(map(InputPartition, parts))
+
+    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # What Spark passes when there are no partitions.
+            return
         ready, size = [], 0
-        for path, numbers in partition.value:
-            name = path.removeprefix(self.base).lstrip("/")
-            with self.files.open_input_file(path) as source:
-                for number in numbers:
+        for row in pq.read_table(partition.value, filesystem=self.plan_files).to_pylist():
+            name = row["relative_path"]
+            with self.files.open_input_file(f"{self.base}/{name}") as source:
+                for number in range(row["first"], row["stop"]):
                     start = number * self.block_bytes
                     block = source.read_at(min(self.block_bytes, source.size() - start), start)
                     ready.append({"stored_path": name, "block_no": number, "block": block})

@@ -1,10 +1,13 @@
 """Reading files as numbered blocks."""
 
+import pickle
 from random import Random
 
+from pyspark.sql import DataFrameReader
+
 from shelfmark.operators.bodies import block_digests, numbered_block_digests
 from shelfmark.schemas import BODIES
-from shelfmark.sources.file_blocks import OPEN_COST_BYTES, read_blocks
+from shelfmark.sources.file_blocks import OPEN_COST_BYTES, FileBlocks, read_blocks
 from tests.helpers import frame, rows
 from tests.test_cycles import put
 
@@ -26,3 +29,17 @@ def test_large_files_are_split_small_ones_packed_and_digests_are_those_of_rows(s
 
 def test_an_empty_folder_has_no_blocks(spark, tmp_path):
     assert rows(read_blocks(spark, str(tmp_path))) == []
+
+
+def test_planning_holds_no_list_of_files(spark, tmp_path, monkeypatch):
+    put(tmp_path, {f"{n % 3}/file-{n}": b"x" for n in range(600)})
+    given, set_options = {"path": str(tmp_path)}, DataFrameReader.options
+
+    def remember(reader, **options):
+        given.update(options)
+        return set_options(reader, **options)
+
+    monkeypatch.setattr(DataFrameReader, "options", remember)
+    blocks = read_blocks(spark, str(tmp_path))
+    assert blocks.count() == 600
+    assert len(pickle.dumps(FileBlocks(given).reader(blocks.schema).partitions())) < 1000
