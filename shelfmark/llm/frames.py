@@ -91,8 +91,8 @@ def _twin(parent: SparkSession, name: str, value: str) -> SparkSession:
     return parent.newSession()
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """The ``text`` and ``label`` of at most ``limit`` labelled ids, chosen by a hash of the id.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int | None) -> DataFrame:
+    """The ``text`` and ``label`` of all labelled ids, or of ``limit`` chosen by a hash of the id.
 
     Null labels don't count. An id with several labels takes the highest, and so do equal texts,
     which come once.
@@ -102,8 +102,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
     )
+    if limit is not None:
+        chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     examples = ids_and_texts(docs).join(broadcast_if_small(materialize(chosen)), "doc_id")
     return examples.groupBy("text").agg(F.max("label").alias("label"))

@@ -36,6 +36,8 @@ HOT_NGRAMS = 1 << 19
 # A table of 2 ** 27 bits tells the tasks which others may be in the model at all. A huge model sets
 # more of its bits, which costs shuffle but changes no score.
 PRESENCE_BITS = 27
+# A hash join can't spill, so the model is cut into parts of about this many n-grams at most.
+PART_NGRAMS = 1_000_000
 # The discounts for counts of 1, 2 and more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -61,7 +63,7 @@ def train(texts: DataFrame, order: int = 3) -> KneserNeyModel:
 
 def _estimate(texts: DataFrame, order: int) -> tuple[float, DataFrame]:
     """The probability of an unknown word, and the weighted n-grams."""
-    counted = settle(_adjusted_counts(texts, order))
+    counted = _adjusted_counts(texts, order)
     discounted = counted.withColumn("discount", _discount(counted, order))
     root = discounted.where("n = 1").agg(F.count("*"), F.sum("adjusted"), F.sum("discount")).first()
     vocabulary, total, withheld = root
@@ -93,11 +95,14 @@ def _estimate(texts: DataFrame, order: int) -> tuple[float, DataFrame]:
         )
         levels.append(level)
 
-    weighted = (
-        reduce(DataFrame.union, levels)
-        .join(histories.selectExpr("history AS key", "backoff"), "key", "left")
-        .selectExpr("key", "count", "log10(p / backed_off * coalesce(backoff, 1)) AS weight")
-    )
+    # Most n-grams are of the highest order. They are no one's history, so they skip the join.
+    *lower, highest = levels
+    every = highest.withColumn("backoff", F.lit(1.0))
+    if lower:
+        backoffs = histories.selectExpr("history AS key", "backoff")
+        every = every.unionByName(reduce(DataFrame.union, lower).join(backoffs, "key", "left"))
+    weight = "log10(p / backed_off * coalesce(backoff, 1)) AS weight"
+    weighted = every.selectExpr("key", "count", weight)
     return unknown, weighted
 
 
@@ -110,9 +115,13 @@ def log_probabilities(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
     lookups = _Lookups(hot["key"].to_numpy(), hot["weight"].to_numpy(), _presence(model.ngrams))
     ask = partial(_ask, lookups, model.order)
     asked = map_texts(texts, ask, "id long, key long, tokens int, hot_weight double")
+    weights = model.ngrams.select("key", "weight")
+    parts = -(-weights.count() // PART_NGRAMS)
+    if parts > int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        asked, weights = asked.repartition(parts, "key"), weights.repartition(parts, "key")
     weight = F.expr("if(tokens IS NULL, weight, hot_weight)")
     return (
-        asked.join(model.ngrams.select("key", "weight").hint("shuffle_hash"), "key", "left")
+        asked.join(weights.hint("shuffle_hash"), "key", "left")
         .groupBy("id")
         .agg(F.sum("tokens").alias("n_tokens"), F.sum(weight).alias("gain"))
         .select(
@@ -156,9 +165,10 @@ def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
     continuations = counts.where("n > 1").groupBy(F.col("suffix").alias("key")).agg(
         F.count("*").alias("predecessors")
     )
-    adjusted = F.expr(f"if(n = {order} OR opens, count, predecessors)")
-    joined = counts.join(continuations, "key", "left")
-    return joined.withColumn("adjusted", adjusted).drop("predecessors", "opens")
+    lower = counts.where(F.col("n") < order).join(continuations, "key", "left")
+    kept = "n", "key", "history", "suffix", "count"
+    adjusted = settle(lower.selectExpr(*kept, "if(opens, count, predecessors) AS adjusted"))
+    return adjusted.union(counts.where(F.col("n") == order).select(*kept, "count"))
 
 
 def _count(order: int, docs: pa.RecordBatch) -> dict:

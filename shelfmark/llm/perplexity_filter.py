@@ -16,12 +16,14 @@ RANK_STEPS = 1000
 
 
 def train_on_trusted(
-    docs: DataFrame, labels: DataFrame, max_trusted: int = 2000, order: int = 3
+    docs: DataFrame, labels: DataFrame, max_trusted: int | None = None, order: int = 3
 ) -> kneser_ney.KneserNeyModel:
-    """A model of at most ``max_trusted`` documents whose ``quality`` in ``labels`` is 1."""
+    """A model of all documents whose ``quality`` in ``labels`` is 1. Equal texts count once.
+
+    For a quick trial, ``max_trusted`` picks that many of them by a hash of their id.
+    """
     trusted = labelled_sample(docs, labels.where("quality = 1"), "quality", max_trusted)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return kneser_ney.train(trusted.select("text").repartition(cores, F.xxhash64("text")), order)
+    return kneser_ney.train(trusted.select("text"), order)
 
 
 def classify_documents(

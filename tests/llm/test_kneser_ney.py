@@ -1,5 +1,6 @@
 """The joined, telescoping form of the model against the textbook recursion, and the classifier."""
 
+import re
 from collections import Counter, defaultdict
 from math import ceil, log10
 
@@ -7,7 +8,7 @@ import pytest
 
 from shelfmark.llm import kneser_ney
 from shelfmark.llm.perplexity_filter import classify_documents, train_on_trusted
-from tests.helpers import frame, rows
+from tests.helpers import final_plan, frame, rows
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, words_of
 
 START, END = "<start of text>", "<end of text>"
@@ -108,6 +109,20 @@ def test_only_a_bounded_sample_of_trusted_documents_is_learned(spark):
         assert train_on_trusted(docs, labels, limit, order=1).ngrams.count() == words + 1
 
 
+def test_every_trusted_document_is_learned_by_default(spark):
+    docs = documents(spark, [(n, f"word{n}") for n in range(2600)])
+    labels = frame(spark, LABELS, [(n, int(n < 2500)) for n in range(2600)])
+    assert train_on_trusted(docs, labels, order=1).ngrams.count() == 2500 + 1
+
+
+def test_a_large_model_is_joined_in_parts_of_bounded_size(spark, model, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "PART_NGRAMS", ceil(model.ngrams.count() / 20))
+    texts = frame(spark, "id long, text string", [(0, prose(3))])
+    scores = kneser_ney.log_probabilities(texts, model)
+    assert re.search(r"hashpartitioning\(key#\w+, 20\)", final_plan(scores))
+    assert rows(scores) == [pytest.approx((0, *TextbookModel(TRUSTED, 3).score(prose(3))))]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "a b")])
     untrained = train_on_trusted(docs, frame(spark, LABELS, []))
