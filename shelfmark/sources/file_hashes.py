@@ -11,7 +11,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from shelfmark.distributed.digests import joined_digest
-from shelfmark.distributed.tasks import map_partitions, map_rows, spread
+from shelfmark.distributed.tasks import map_partitions, map_rows, spread, spread_in_order
 from shelfmark.functions.hashing import BLOCK_BYTES
 from shelfmark.sources.folders import inside, open_root
 from shelfmark.workspace import materialize, materialize_counted
@@ -51,7 +51,10 @@ def hash_stored_files(
         path = inside(base, row["file"])
         yield row | {"digests": _block_digests(files, path, row["start"], row["stop"])}
 
-    named = spread(asked.select("id", "content_hash", "file"), "id")
+    # Files are read fastest as they lie. A run that stops at the first mismatch deals them out
+    # instead, and so soon meets damage that is confined to one folder.
+    named = asked.select("id", "content_hash", "file")
+    named = spread(named, "id") if stops_early else spread_in_order(named, "file", "id")
     hashed = settle(map_partitions(named, hash_small, _HASHED))
     is_large = "size_bytes IS NOT NULL AND actual_hash IS NULL"
     large, n_large = materialize_counted(hashed.where(is_large).drop("actual_hash"))

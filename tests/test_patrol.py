@@ -136,3 +136,11 @@ def test_an_empty_site_is_patrolled_from_the_command_line(site, tmp_path, capsys
     assert not site.state.snapshot().has(BODY_FACTS)
     with pytest.raises(ValueError):
         patrol(site, site.content(), max_waves=0)
+
+
+def test_files_are_hashed_in_order_of_their_paths(spark, root):
+    files = frame(spark, FILES, file_rows([b"%d" % n for n in range(200)]))
+    asked = files.selectExpr("*", "substr(stored_path, 2) AS file")
+    hashed = file_hashes.hash_stored_files(asked, str(root))
+    read = rows(hashed.select("_metadata.file_name", "_metadata.row_index", "file"))
+    assert [file for *_, file in read] == [file for (file,) in rows(asked, "file")]
