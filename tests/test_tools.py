@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from shelfmark import schemas
+from shelfmark.distributed.tasks import map_rows
 from shelfmark.plans.rehearsal import rehearse
 from shelfmark.plans.tools import StudyTools
 from shelfmark.sources.content import TableContent
@@ -92,3 +93,17 @@ def test_a_rehearsal_runs_all_three_tools_and_changes_nothing(spark, site, tools
         (2, "removal", True, "cancer_study_identifier: x\n"),
     ]
     assert site.state.snapshot().number == 1
+
+
+def test_a_version_is_staged_by_few_tasks(spark, tools, monkeypatch):
+    dealt = []
+
+    def remember(links, task, schema):
+        dealt.append(links.selectExpr("study_version_id", "spark_partition_id()").collect())
+        return map_rows(links, task, schema)
+
+    monkeypatch.setattr("shelfmark.plans.tools.map_rows", remember)
+    links = [(version, f"d/{n}", "/p/1") for version in range(40) for n in range(10)]
+    bodies = frame(spark, schemas.BODIES, [("/p/1", b"one")])
+    tools.stage(frame(spark, LINKS, links), TableContent(bodies))
+    assert len(set(dealt[0])) < 40 + len({task for _, task in dealt[0]})
