@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfmark.distributed import digests, groups, joins, ordering, wildcards
 from shelfmark.distributed.components import connected_components
 from shelfmark.operators import fingerprints
+from shelfmark.workspace import materialize
 from tests.helpers import files_read, final_plan, frame, rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -149,6 +150,12 @@ def test_filtered_joins_are_exact_however_many_keys(spark, monkeypatch, limit):
     assert joins.prefilter(wide, wanted, "key").count() == (250 if limit > 300 else 5000)
 
 
+def test_keys_that_are_much_of_a_table_are_not_broadcast(spark):
+    table = materialize(spark.range(450_000).selectExpr("id", "md5(string(id)) AS key"))
+    assert joins.prefilter(table, table.where("id % 3 = 0"), "key") is table
+    assert joins.prefilter(table, table.where("id % 1000 = 0"), "key").count() == 450
+
+
 def test_waves_read_each_file_once_and_shuffle_none(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 100)
     table = spark.range(0, 3000, 1, 6).selectExpr("string(id) AS key", "repeat('x', 50) AS payload")
