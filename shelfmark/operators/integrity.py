@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.distributed.groups import count_keys
 from shelfmark.distributed.joins import prefilter
 from shelfmark.schemas import (
     ACCESS_LOG,
@@ -86,14 +87,14 @@ def unique_violations(tables: Rows) -> DataFrame:
 
 
 def _repeated_values(key: Rule, rows: DataFrame) -> DataFrame:
-    repeated = _count_by(rows, key.columns).where("row_count > 1")
+    repeated = count_keys(rows, key.columns).where("count > 1")
     first, second = _value(key.columns)
     return repeated.selectExpr(
         f"'{key.table.name}' AS table_name",
         f"'{key.key_columns}' AS key_columns",
         f"{first} AS value_1",
         f"{second} AS value_2",
-        "row_count",
+        "count AS row_count",
     )
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.distributed import digests, groups, joins, ordering, wildcards
 from shelfmark.distributed.components import connected_components
-from shelfmark.operators import fingerprints
+from shelfmark.operators import fingerprints, integrity
+from shelfmark.schemas import GRANTS
 from shelfmark.workspace import materialize
 from tests.helpers import files_read, final_plan, frame, rows
 
@@ -207,3 +208,13 @@ def test_components_of_long_chains_and_a_hub(spark):
     expected = [(node, min(part)) for part in parts for node in part if node != min(part)]
     found = connected_components(frame(spark, "a long, b long", edges), "a", "b")
     assert rows(found) == sorted(expected)
+
+
+def test_repeated_keys_are_counted_in_as_many_tasks_as_the_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(groups, "TASK_KEYS", 100)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 150)
+    pairs = [(f"user{n}", "a") for n in range(1000)] + [("user7", "a")] + [(None, "hot")] * 299
+    found = integrity.unique_violations({GRANTS: materialize(frame(spark, GRANTS, pairs))})
+    expected = {("user7", "a", 2), (None, "hot", 299)}
+    assert Counter(rows(found, "value_1", "value_2", "row_count")) == Counter(expected)
+    assert re.search(r"hashpartitioning\(email#\w+, authority#\w+, 13\)", final_plan(found))
