@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import offsets_of, pack, unpack
 from shelfmark.llm.batches import Batches, arrow_schema, map_partitions, sorted_groups
-from shelfmark.llm.frames import settle
+from shelfmark.workspace import settle
 
 # Shards and relays are made so many that one gets about this number of entries at most.
 ENTRIES_PER_SHARD = 2_000_000

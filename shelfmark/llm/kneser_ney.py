@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.distributed.joins import skew_join
 from shelfmark.llm.batches import map_texts
-from shelfmark.llm.frames import settle
 from shelfmark.llm.tokens import WordStream
-from shelfmark.workspace import scratch_scope
+from shelfmark.workspace import scratch_scope, settle
 
 # N-grams that recur in the training text would be the join's hot keys, so the tasks look them up
 # themselves, the most frequent first and up to this many. The rest of any model is joined.

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm import kneser_ney
-from shelfmark.llm.frames import broadcast_if_small, ids_and_texts, labelled_sample, settle
-from shelfmark.workspace import materialize
+from shelfmark.llm.frames import broadcast_if_small, ids_and_texts, labelled_sample
+from shelfmark.workspace import materialize, settle
 
 # Perplexities are ranked by their log10 in thousandths, so an exact quantile takes little memory.
 RANK_STEPS = 1000

@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfmark.llm import arrays, batches
-from shelfmark.llm.frames import with_setting
 from shelfmark.llm.tokens import split
+from shelfmark.workspace import with_setting
 
 examples = settings(deadline=None, derandomize=True, database=None)
 

@@ -1,14 +1,17 @@
 """How many bytes the catalogue's hashes take when they are written or shuffled."""
 
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from shelfmark.filesystem import local_path
 from shelfmark.functions import hashing
-from shelfmark.schemas import FILES
+from shelfmark.plans.poll import Poll
+from shelfmark.plans.repair import restore_bodies
+from shelfmark.schemas import FILES, LISTING
 from shelfmark.workspace import materialize
-from tests.helpers import block_hash, frame, rows
+from tests.helpers import block_hash, frame, poll_rows, rows
 
 
 def test_written_hashes_take_little_more_than_their_raw_bytes(spark, site):
@@ -28,3 +31,16 @@ def test_packing_halves_a_hash_and_loses_no_other_text(spark):
     back = packed.select("text", hashing.unpacked_hash(F.col("key")))
     assert dict(back.collect()) == dict(zip(texts, texts))
     assert rows(packed.where(F.col("text") == real).selectExpr("length(key)")) == [(33,)]
+
+
+def test_a_download_leaves_no_shuffled_hashes_behind(spark, site, tmp_path, many_partitions):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    site.settings = replace(site.settings, store_root=str(tmp_path / "store"))
+    listing = poll_rows(1, {f"/lab/s/{n}": b"%d" % n for n in range(2000)})
+    poll = Poll(frame(spark, LISTING, listing), site.settings)
+    earlier = shuffle_files()
+    restore_bodies(site, poll.files, str(tmp_path))
+    assert sum(file.stat().st_size for file in shuffle_files() - earlier) < 2000 * 32
