@@ -3,6 +3,8 @@
 import json
 from dataclasses import replace
 from pathlib import Path
+from threading import Event
+from unittest.mock import Mock
 
 import pytest
 
@@ -199,3 +201,21 @@ def test_a_query_from_the_command_line(spark, table_folders, tmp_path):
     page = spark.read.parquet(output)
     assert rows(page) == rows(top_level_page(spark, folder))
     assert with_headings(page).columns[1:3] == ["Study", "Current Version Loaded"]
+
+
+def test_reports_are_written_during_the_sync_and_dashboards_after_both(site, monkeypatch):
+    def publish_reports(_site) -> None:
+        steps.append("reports")
+        reported.set()
+
+    def sync(*_arguments, **_options) -> None:
+        reported.wait(10)
+        steps.append("sync")
+
+    steps, reported = [], Event()
+    monkeypatch.setattr(cycles, "publish_reports", publish_reports)
+    monkeypatch.setattr(cycles, "sync_catalog", sync)
+    monkeypatch.setattr(cycles, "publish_dashboards", lambda _site: steps.append("dashboards"))
+    monkeypatch.setattr(cycles, "sync_portal", Mock())
+    cycles.refresh(site, Mock()).raise_if_abandoned()
+    assert steps == ["reports", "sync", "dashboards"]
