@@ -152,10 +152,11 @@ def new_row_violations(added: Rows, earlier: Rows) -> DataFrame:
 
 
 def _broken_keys(added: Rows, earlier: Rows) -> DataFrame:
-    """Check all unique and foreign keys in one aggregate.
+    """Check all unique and foreign keys together.
 
     A new row *claims* values: that it alone holds its keys, and that a parent holds each id it
-    points to. Earlier rows only enter the shuffle if they may hold a claimed value.
+    points to. Earlier rows only enter the shuffle if they may hold a claimed value. In large tables
+    values are first counted by a ``number``, so only those of faulty numbers are shuffled as text.
     """
     rules = [rule for rule in ENFORCED_KEYS + FOREIGN_KEYS if rule.table in added]
     rules += _ORG_RULES if MIGRATED_ORGS in added else ()
@@ -165,26 +166,35 @@ def _broken_keys(added: Rows, earlier: Rows) -> DataFrame:
     if about_earlier:
         claimed = mentions.where("claims").where(rule_no.isin(about_earlier))
         old = _mentions(rules, earlier, are_new=False)
-        mentions = mentions.unionByName(prefilter(old, claimed, value))
+        mentions = mentions.unionByName(prefilter(old, claimed, "number"))
+    mentions = mentions.where("value_1 IS NOT NULL")
 
     description = {
         "rule": F.lit([rule.kind for rule in rules])[rule_no],
         "table_name": F.lit([rule.table.name for rule in rules])[rule_no],
         "key_columns": F.lit([rule.key_columns for rule in rules])[rule_no],
     }
-    return (
-        mentions.groupBy(*value)
-        .agg(F.expr("count_if(holds) AS holders"), F.expr("count_if(claims) AS claimants"))
-        .where("claimants > 0 AND holders != 1 AND value_1 IS NOT NULL")
-        .withColumns(description)
-        .where("rule = 'unique' OR holders = 0")
-        .withColumn("row_count", F.greatest("holders", "claimants"))
-        .drop("rule_no", "holders", "claimants")
-    )
+
+    def faults(rows: DataFrame, *keys: str) -> DataFrame:
+        return (
+            rows.groupBy(*keys)
+            .agg(F.expr("count_if(holds) AS holders"), F.expr("count_if(claims) AS claimants"))
+            .where("claimants > 0 AND holders != 1")
+            .withColumns(description)
+            .where("rule = 'unique' OR holders = 0")
+            .withColumn("row_count", F.greatest("holders", "claimants"))
+            .drop("rule_no", "holders", "claimants")
+        )
+
+    return faults(prefilter(mentions, faults(mentions, "rule_no", "number"), "number"), *value)
 
 
 def _mentions(rules: Sequence[Rule], tables: Rows, are_new: bool) -> DataFrame:
-    """One row for each value that a row ``holds`` or ``claims`` under a rule, in a single scan."""
+    """One row for each value that a row ``holds`` or ``claims`` under a rule, in a single scan.
+
+    Its ``number`` is a hash, which can't hide a repeat. Under a foreign key it is the id itself,
+    since a hash could be taken for that of another parent.
+    """
     parts = []
     for table, rows in tables.items():
         mentions = []
@@ -199,7 +209,10 @@ def _mentions(rules: Sequence[Rule], tables: Rows, are_new: bool) -> DataFrame:
             cells = ", ".join(str(cell) for mention in mentions for cell in mention)
             stacked = rows.selectExpr(f"stack({len(mentions)}, {cells})")
             parts.append(stacked.toDF("rule_no", "value_1", "value_2", "holds", "claims"))
-    return _union(parts)
+    is_reference = F.col("rule_no").isin([n for n, rule in enumerate(rules) if rule.parent])
+    as_id = F.when(is_reference, F.col("value_1").try_cast("long"))
+    hashed = F.xxhash64("rule_no", "value_1", "value_2")
+    return _union(parts).withColumn("number", F.coalesce(as_id, hashed))
 
 
 def column_profile(tables: Rows) -> DataFrame:

@@ -184,6 +184,24 @@ def test_only_faults_of_new_rows_count(spark):
     assert rows(null_violations(earlier | added)) == [("catalog_files", "stored_path", 1)]
 
 
+def test_sound_keys_of_large_tables_are_not_shuffled_as_text(spark, many_partitions):
+    def check(files: list[tuple], access: list[tuple]):
+        added = {FILES: frame(spark, FILES, files), ACCESS_LOG: frame(spark, ACCESS_LOG, access)}
+        return new_row_violations(added, earlier)
+
+    old = {FILES: [(1, "h", "p"), (2, "same", "q"), (3, "same", "r")]}
+    old[STUDIES] = [(8, 1, "lab", "s", True)]
+    earlier = {table: frame(spark, table, old.get(table, [])) for table in CATALOG_TABLES}
+    sound = check([(4, "new", "s")], [(1, 8, 4), (2, 8, 3)])
+    assert "hashpartitioning" not in sound._jdf.queryExecution().executedPlan().toString()
+    assert rows(sound) == []
+    assert rows(check([(4, "h", "s")], [(1, 1, 4), (2, 8, 8)])) == [
+        ("foreign_key", "study_access", "file_id", "8", "", 1),
+        ("foreign_key", "study_access", "study_id", "1", "", 1),
+        ("unique", "catalog_files", "content_hash", "h", "", 2),
+    ]
+
+
 def test_a_full_check_also_finds_old_faults(site):
     files = [(1, "twice", "p"), (2, "twice", "q"), (2, "h", "r")]
     fill(site, {FILES: files, ACCESS_LOG: [(1, 8, 2), (2, 8, 1)]})
