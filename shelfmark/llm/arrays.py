@@ -25,6 +25,12 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def distinct_among(sequences: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sorted, distinct values of all sequences, and where each one's values are among them."""
+    distinct, places = np.unique(np.concatenate(sequences), return_inverse=True)
+    return distinct, np.split(places, offsets_of(list(map(len, sequences)))[1:-1])
+
+
 def lockstep(starts: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
     """The positions of all first elements, then of all second ones, and so on.
 
@@ -52,10 +58,16 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def pack(values: np.ndarray) -> bytes:
     """Compress non-negative integers. Bytes of equal rank lie together, so small ones are cheap."""
-    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    values, planes = values.astype("<u8"), np.zeros((8, len(values)), np.uint8)
+    for rank in range(-(-int(values.max(initial=0)).bit_length() // 8)):
+        planes[rank] = values.view(np.uint8)[rank::8]
+    return zstandard.compress(planes.ravel(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The unsigned integers that :func:`pack` was given."""
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    for rank in np.flatnonzero(planes.max(axis=1, initial=0)):
+        values[:, rank] = planes[rank]
+    return values.view("<u8").ravel()

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfmark.llm.arrays import offsets_of, pack, unpack
+from shelfmark.llm.arrays import distinct_among, pack, unpack
 from shelfmark.llm.batches import Batches, arrow_schema, map_partitions, sorted_groups
 from shelfmark.workspace import settle
 
@@ -52,6 +52,7 @@ def exchange_counts(blocks: DataFrame, local_counts: LocalCounts, entries: int)
 
     ``local_counts`` gives the sorted, distinct 64-bit hashes of a row of ``blocks`` and their
     counts, which may be zero. ``entries`` is an upper bound on the number of all those hashes.
+    Several tallies of the same hashes may come as the rows of a matrix, for :func:`read_tallies`.
     """
     cores = blocks.sparkSession.sparkContext.defaultParallelism
     shards = max(min(cores, FAN_OUT), -(-entries // ENTRIES_PER_SHARD))
@@ -68,8 +69,14 @@ def exchange_counts(blocks: DataFrame, local_counts: LocalCounts, entries: int)
 
 def read_totals(answers: pa.Table) -> np.ndarray:
     """The totals that one block was sent, in the order of its keys."""
-    parts = answers.sort_by("shard")["totals"].to_pylist()
-    return np.concatenate([np.empty(0, np.uint64), *map(unpack, parts)]).astype(np.int64)
+    return read_tallies(answers, 1)[0]
+
+
+def read_tallies(answers: pa.Table, tallies: int) -> np.ndarray:
+    """The same for a block that sent several tallies: a row of totals for each."""
+    packed = answers.sort_by("shard")["totals"].to_pylist()
+    parts = (unpack(each).reshape(tallies, -1) for each in packed)
+    return np.hstack([np.empty((tallies, 0), np.uint64), *parts]).view(np.int64)
 
 
 def grouped(rows: DataFrame, key: str, groups: int) -> GroupedData:
@@ -84,7 +91,7 @@ def _tasks(groups: int) -> int:
 def _resolve(messages: DataFrame, addressed: int, shards: int) -> Totals:
     """Answer messages to ``addressed`` ranges of keys; through relays, if shards are narrower."""
     if addressed == shards:
-        answers = settle(_per_group(messages, "shard", shards, _answer, _ANSWERS))
+        answers = settle(per_group(messages, "shard", shards, _answer, _ANSWERS))
         return Totals(answers, answers)
 
     relays, narrower = -(-shards // addressed), min(addressed * FAN_OUT, shards)
@@ -96,14 +103,15 @@ def _resolve(messages: DataFrame, addressed: int, shards: int) -> Totals:
         return _messages(number, keys, counts, narrower)
 
     def hand_back(received: pa.Table, answered: pa.Table) -> pa.Table:
-        return pa.table(_answers(received, read_totals(answered), _merge(received)[2]), schema)
+        _, counts, places = _merge(received)
+        return pa.table(_answers(received, read_tallies(answered, len(counts)), places), schema)
 
-    above = _resolve(_per_group(held, "relay", shards, pass_on, _MESSAGES), narrower, shards)
+    above = _resolve(per_group(held, "relay", shards, pass_on, _MESSAGES), narrower, shards)
     both = grouped(held, "relay", shards).cogroup(grouped(above.answers, "block", shards))
     return above._replace(answers=settle(both.applyInArrow(hand_back, _ANSWERS)))
 
 
-def _per_group(
+def per_group(
     rows: DataFrame, key: str, groups: int, task: Callable[[int, pa.RecordBatch], dict], ddl: str
 ) -> DataFrame:
     def run(batches: Batches) -> Iterator[dict]:
@@ -123,17 +131,20 @@ def _messages(sender: int, keys: np.ndarray, counts: np.ndarray, shards: int) ->
         "block": np.full(len(parts), sender),
         "shard": owner.astype(np.int64),
         "keys": [pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
-        "counts": [pack(counts[part]) for part in parts],
+        "counts": [pack(counts[..., part].ravel()) for part in parts],
     }
 
 
 def _merge(messages: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The distinct keys, their summed counts, and where each message's keys are among them."""
+    """The distinct keys, a row of sums for each tally, and where each message's keys are."""
     keys = [np.cumsum(unpack(steps.as_py())) for steps in messages["keys"]]
-    counts = np.concatenate([unpack(packed.as_py()) for packed in messages["counts"]])
-    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
-    bounds = offsets_of([len(part) for part in keys])[1:-1]
-    return distinct, np.bincount(places, counts), np.split(places, bounds)
+    distinct, places = distinct_among(keys)
+    tallies = len(unpack(messages["counts"][0].as_py())) // len(keys[0])
+    sums = np.zeros((tallies, len(distinct)), np.uint64)
+    for packed, own in zip(messages["counts"], places):
+        for row, counts in zip(sums, unpack(packed.as_py()).reshape(tallies, -1)):
+            row[own] += counts
+    return distinct, sums, places
 
 
 def _answer(_shard: int, messages: pa.RecordBatch) -> dict:
@@ -144,6 +155,6 @@ def _answers(messages: pa.RecordBatch | pa.Table, totals: np.ndarray, places: li
     return {
         "block": messages["block"],
         "shard": messages["shard"],
-        "totals": [pack(totals[own]) for own in places],
-        "counted_keys": np.full(len(messages), np.count_nonzero(totals)),
+        "totals": [pack(totals.take(own, axis=1).ravel()) for own in places],
+        "counted_keys": np.full(len(messages), np.count_nonzero(totals.any(axis=0))),
     }

@@ -4,30 +4,40 @@ The smoothing is that of Chen and Goodman, "An Empirical Study of Smoothing Tech
 Modeling" (1998), with the unigrams interpolated with a uniform distribution over the vocabulary and
 one unknown word.
 
-The model is stored so that scoring is a sum. With p(g) the probability of an n-gram's last word,
+The model is applied so that scoring is a sum. With p(g) the probability of an n-gram's last word,
 and b(h) the share that a history leaves to the shorter one, the n-gram hw gets the weight
 
     log p(hw) - log b(h) - log p(hw without its first word) + log b(hw).
 
 The weights of all the n-grams that a text has in the model telescope to its log probability, less
 that of as many unknown words. So an inner join does it, and n-grams that the model lacks are free.
+
+Keys and weights would take several times the bytes of the training text, so only packed counts are
+stored, and a task works out the weights of a part when it needs them. An n-gram's last two words
+decide its part, so it lies with its suffixes. What is spread over many parts, the followers of a
+history and the predecessors of a word, is summed by an exchange between the parts.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial, reduce
-from math import log10
+from math import ceil, log10
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.distributed.joins import skew_join
-from shelfmark.llm.batches import map_texts
-from shelfmark.llm.tokens import WordStream
-from shelfmark.workspace import scratch_scope, settle
+from shelfmark.llm.arrays import distinct_among, offsets_of, pack, unpack
+from shelfmark.llm.batches import Batches, map_partitions, map_texts, sorted_groups
+from shelfmark.llm.block_counts import FAN_OUT, exchange_counts, per_group, read_tallies
+from shelfmark.llm.ngram_tries import Trie
+from shelfmark.llm.tokens import END_HASH, WordStream, longer_keys
+from shelfmark.workspace import dropping_shuffles, scratch_scope, settle
 
 # N-grams that recur in the training text would be the join's hot keys, so the tasks look them up
 # themselves, the most frequent first and up to this many. The rest of any model is joined.
@@ -35,17 +45,80 @@ HOT_NGRAMS = 1 << 19
 # A table of 2 ** 27 bits tells the tasks which others may be in the model at all. A huge model sets
 # more of its bits, which costs shuffle but changes no score.
 PRESENCE_BITS = 27
-# A hash join can't spill, so the model is cut into parts of about this many n-grams at most.
+# A task holds a part in memory, so the model is cut into parts of about this many n-grams an order.
 PART_NGRAMS = 1_000_000
+# What a word and its space are taken to weigh when the number of parts is chosen.
+WORD_BYTES = 6
+# The parts of a large model are counted and joined in this many waves. Each reads the texts again,
+# and its shuffle files are dropped before the next, so more waves trade time for disk.
+WAVES = 7
 # The discounts for counts of 1, 2 and more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 @dataclass(frozen=True)
-class KneserNeyModel:
+class _Layout:
+    """How the n-grams are dealt to parts, and the parts to waves."""
+
     order: int
-    unknown_weight: float  # The log10 probability of an unknown word without history.
-    ngrams: DataFrame  # key, count, weight
+    waves: int
+    wave_parts: int
+
+    @property
+    def parts(self) -> int:
+        return self.waves * self.wave_parts
+
+    def parts_of(self, wave: int) -> range:
+        return range(wave * self.wave_parts, (wave + 1) * self.wave_parts)
+
+    def in_wave(self, keys: np.ndarray, wave: int) -> np.ndarray:
+        """The positions after a stream's opening whose unigram or bigram belongs to the wave."""
+        low, high = (-((-n << 32) // self.waves) << 32 for n in (wave, wave + 1))
+        return np.flatnonzero((keys[1:] >= low) & (keys[1:] <= high - 1)) + 1
+
+    def by_part(self, pieces: DataFrame) -> Iterator[DataFrame]:
+        """The pieces of each wave, with a task for each part."""
+        for wave in range(self.waves):
+            own = pieces.where(F.col("wave") == wave)
+            yield own.repartitionById(self.wave_parts, F.col("key").cast("int"))
+
+    def owner(self, keys: np.ndarray) -> np.ndarray:
+        """The part of each unigram or bigram."""
+        return ((keys >> 32) * self.parts >> 32).view(np.int64)
+
+    def shortened(self, keys: np.ndarray) -> np.ndarray:
+        """Keys within a part. With the part's number, they still have 64 bits."""
+        return keys & (1 << 65 - self.parts.bit_length()) - 1
+
+
+@dataclass(frozen=True)
+class _Smoothing:
+    discounts: np.ndarray  # By n - 1, and by adjusted count up to 3.
+    total: int  # Of the unigrams' adjusted counts.
+    unknown: float  # The probability of an unknown word without history.
+
+
+@dataclass(frozen=True)
+class KneserNeyModel:
+    layout: _Layout
+    smoothing: _Smoothing
+    size: int  # The number of n-grams.
+    # A part's number is its key. Piece 0 is its trie, and piece n the totals of n-word histories.
+    pieces: DataFrame
+
+    @property
+    def order(self) -> int:
+        return self.layout.order
+
+    @property
+    def unknown_weight(self) -> float:
+        """The log10 probability of an unknown word without history."""
+        return log10(self.smoothing.unknown)
+
+    @property
+    def ngrams(self) -> DataFrame:
+        """Every n-gram's ``key``, ``count`` and ``weight``, worked out whenever they are read."""
+        return reduce(DataFrame.union, _listed(self, np.flatnonzero))
 
 
 def train(texts: DataFrame, order: int = 3) -> KneserNeyModel:
@@ -54,80 +127,62 @@ def train(texts: DataFrame, order: int = 3) -> KneserNeyModel:
     Tokens are the words between ASCII white space and one end token. With no rows, all tokens are
     the unknown word, whose probability is 1.
     """
-    lasting = copy_context()
-    with scratch_scope(texts.sparkSession):  # The tables on the way are several times the model.
-        unknown, ngrams = _estimate(texts, order)
-        return KneserNeyModel(order, log10(unknown), lasting.run(settle, ngrams))
-
-
-def _estimate(texts: DataFrame, order: int) -> tuple[float, DataFrame]:
-    """The probability of an unknown word, and the weighted n-grams."""
-    counted = _adjusted_counts(texts, order)
-    discounted = counted.withColumn("discount", _discount(counted, order))
-    root = discounted.where("n = 1").agg(F.count("*"), F.sum("adjusted"), F.sum("discount")).first()
-    vocabulary, total, withheld = root
-    unknown = withheld / total / (vocabulary + 1) if vocabulary else 1.0
-
-    level = discounted.where("n = 1").select(
-        "key",
-        "count",
-        (F.expr("adjusted - discount") / (total or 1) + unknown).alias("p"),
-        F.lit(unknown).alias("backed_off"),
-    )
-    levels = [level]
-    histories = settle(
-        discounted.where("n > 1")
-        .groupBy("n", "history")
-        .agg(F.expr("sum(adjusted) AS total"), F.expr("sum(discount) / sum(adjusted) AS backoff"))
-    )
-    for n in range(2, order + 1):
-        ngrams, theirs = (rows.where(F.col("n") == n).drop("n") for rows in (discounted, histories))
-        with_history = settle(skew_join(ngrams, theirs, "history").drop("history"))
-        shorter = level.selectExpr("key AS suffix", "p AS shorter")
-        level = settle(
-            skew_join(with_history, shorter, "suffix").selectExpr(
-                "key",
-                "count",
-                "(adjusted - discount) / total + backoff * shorter AS p",
-                "backoff * shorter AS backed_off",
+    spark, lasting = texts.sparkSession, copy_context()
+    with scratch_scope(spark):
+        texts = settle(texts.select("text"))
+        tokens = texts.agg(F.sum(F.octet_length("text") / WORD_BYTES + 1)).first()[0] or 1
+        needed, cores = ceil(tokens / PART_NGRAMS), spark.sparkContext.defaultParallelism
+        waves = min(needed, WAVES)
+        layout = _Layout(order, waves, max(ceil(needed / waves), min(cores, FAN_OUT)))
+        counted = [lasting.run(settle, _counted(texts, layout, wave)) for wave in range(waves)]
+    marked = (part.withColumn("wave", F.lit(wave)) for wave, part in enumerate(counted))
+    tries = reduce(DataFrame.union, marked)
+
+    pieces = tries.selectExpr("wave", "block AS key", "0 AS piece", "trie")
+    sizes = tries.selectExpr(*(f"coalesce(sum(sizes[{n}]), 0)" for n in range(order))).first()
+    for n in range(1, order):
+        # Histories of several words weigh more than the tries, so a large model sends half at once.
+        bits = int(n > 1 and waves > 1)
+        for prefix in range(1 << bits):
+            tallies, entries = partial(_tallies, n, prefix, bits), sizes[n - 1] + sizes[n] >> bits
+            totals = exchange_counts(tries, tallies, entries).answers.selectExpr(
+                f"int(block div {layout.wave_parts}) AS wave",
+                "block AS key",
+                f"{n} AS piece",
+                f"{prefix << 32} + shard AS shard",
+                "totals",
             )
-        )
-        levels.append(level)
-
-    # Most n-grams are of the highest order. They are no one's history, so they skip the join.
-    *lower, highest = levels
-    every = highest.withColumn("backoff", F.lit(1.0))
-    if lower:
-        backoffs = histories.selectExpr("history AS key", "backoff")
-        every = every.unionByName(reduce(DataFrame.union, lower).join(backoffs, "key", "left"))
-    weight = "log10(p / backed_off * coalesce(backoff, 1)) AS weight"
-    weighted = every.selectExpr("key", "count", weight)
-    return unknown, weighted
+            pieces = pieces.unionByName(totals, allowMissingColumns=True)
+    return KneserNeyModel(layout, *_estimate(pieces, layout), pieces)
 
 
 def log_probabilities(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
     """For each ``id`` among rows of a long ``id`` and a ``text``: ``n_tokens`` and ``log10_prob``.
 
-    Rows with the same id are summed. Neither column may be null.
+    Rows with the same id are summed. Neither column may be null. ``texts`` is read once for each
+    wave of the model, and has to give the same rows each time.
     """
-    hot = _hottest(model.ngrams).select("key", "weight").toArrow().sort_by("key")
-    lookups = _Lookups(hot["key"].to_numpy(), hot["weight"].to_numpy(), _presence(model.ngrams))
-    ask = partial(_ask, lookups, model.order)
-    asked = map_texts(texts, ask, "id long, key long, tokens int, hot_weight double")
-    weights = model.ngrams.select("key", "weight")
-    parts = -(-weights.count() // PART_NGRAMS)
-    if parts > int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        asked, weights = asked.repartition(parts, "key"), weights.repartition(parts, "key")
-    weight = F.expr("if(tokens IS NULL, weight, hot_weight)")
-    return (
-        asked.join(weights.hint("shuffle_hash"), "key", "left")
-        .groupBy("id")
-        .agg(F.sum("tokens").alias("n_tokens"), F.sum(weight).alias("gain"))
-        .select(
-            "id",
-            "n_tokens",
-            (F.col("gain") + F.col("n_tokens") * model.unknown_weight).alias("log10_prob"),
+    layout, lookups = model.layout, _lookups(model)
+    usual = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(ceil(model.size / layout.waves / PART_NGRAMS), min(usual, 2 * layout.wave_parts))
+
+    def gains(wave: int) -> DataFrame:
+        ddl = "key long, ids binary, sizes binary, keys binary, askers binary, hot_weights binary"
+        asked = map_texts(texts, partial(_ask, lookups, layout, wave), ddl)
+        both = model.pieces.where(F.col("wave") == wave).unionByName(
+            asked.withColumn("piece", F.lit(layout.order)), allowMissingColumns=True
         )
+        answer, ddl = partial(_answer, layout, model.smoothing), "id long, tokens long, gain double"
+        return summed(_map_parts(both.repartition(tasks, "key"), layout.order, answer, ddl))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(F.sum("tokens").alias("tokens"), F.sum("gain").alias("gain"))
+
+    earlier = [settle(gains(wave)) for wave in range(1, layout.waves)]
+    return summed(reduce(DataFrame.union, earlier, gains(0))).select(
+        "id",
+        F.col("tokens").alias("n_tokens"),
+        (F.col("gain") + F.col("tokens") * model.unknown_weight).alias("log10_prob"),
     )
 
 
@@ -141,68 +196,213 @@ def discounts(counts_of_counts: dict[int, int]) -> tuple[float, ...]:
     return estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS
 
 
-def _discount(counted: DataFrame, order: int) -> Column:
-    rare = counted.where("adjusted <= 4").groupBy("n", "adjusted").count().collect()
-    table = [
-        F.lit(list(discounts({row.adjusted: row["count"] for row in rare if row.n == n + 1})))
-        for n in range(order)
-    ]
-    return F.array(*table)[F.expr("n - 1")][F.expr("int(least(adjusted, 3)) - 1")]
+def _counted(texts: DataFrame, layout: _Layout, wave: int) -> DataFrame:
+    """A ``block`` for each part of the wave that has n-grams: its ``trie``, and ``sizes`` by n."""
+    parts, room = layout.parts_of(wave), (layout.order + 1) * PART_NGRAMS
+
+    def count(docs: pa.RecordBatch) -> dict:
+        stream = WordStream.hashed(docs["text"])
+        tokens, pairs = stream.hashes, _pairs(stream, layout)
+        singles, ends = layout.in_wave(tokens, wave), layout.in_wave(pairs, wave)
+        dealt = (_dealt(layout.owner(keys), parts) for keys in (tokens[singles], pairs[ends]))
+        tries = {
+            part: Trie.of(tokens, singles[own_singles], ends[own_ends], layout.order).packed()
+            for part, own_singles, own_ends in zip(parts, *dealt)
+            if len(own_singles) or len(own_ends)
+        }
+        return {"block": list(tries), "trie": list(tries.values())}
+
+    def merge(part: int, messages: pa.RecordBatch) -> dict:
+        held, waiting = [], 0
+        for packed in messages["trie"]:
+            if waiting > room:  # The same n-grams may arrive from any number of batches.
+                held, waiting = [Trie.merge(held)], 0
+            held.append(Trie.unpacked(packed.as_py()))
+            waiting += len(held[-1])
+        trie = Trie.merge(held)
+        return {"block": [part], "trie": [trie.packed()], "sizes": [list(map(len, trie.counts))]}
+
+    ddl = "block long, trie array<binary>"
+    messages = map_texts(texts, count, ddl)
+    return per_group(messages, "block", len(parts), merge, f"{ddl}, sizes array<long>")
+
 
+def _pairs(stream: WordStream, layout: _Layout) -> np.ndarray:
+    """The key of the bigram at each position of a hashed stream. A model of words has none."""
+    tokens = stream.hashes if layout.order > 1 else stream.hashes[:0]
+    return longer_keys(np.roll(tokens, 1), tokens)
 
-def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
-    """Each n-gram's ``count``, and as ``adjusted`` the number of different words seen before it.
+
+def _dealt(owner: np.ndarray, parts: range) -> list[np.ndarray]:
+    """For each of the parts, the places where ``owner`` names it, in ascending order."""
+    numbers = (owner - parts.start).astype(np.min_scalar_type(len(parts)))
+    bounds = offsets_of(np.bincount(numbers, minlength=len(parts)))[1:-1]
+    return np.split(np.argsort(numbers, kind="stable"), bounds)
+
+
+def _adjusted(trie: Trie, n: int) -> np.ndarray:
+    """For each n-gram, the number of different words that the trie has before it.
 
     N-grams of the highest order, and those that open a document, keep their count.
     """
-    ddl = "n int, key long, history long, suffix long, opens boolean, count long"
-    counts = settle(
-        map_texts(texts, partial(_count, order), ddl)
-        .groupBy("n", "key", "history", "suffix", "opens")
-        .agg(F.sum("count").alias("count"))
-    )
-    continuations = counts.where("n > 1").groupBy(F.col("suffix").alias("key")).agg(
-        F.count("*").alias("predecessors")
-    )
-    lower = counts.where(F.col("n") < order).join(continuations, "key", "left")
-    kept = "n", "key", "history", "suffix", "count"
-    adjusted = settle(lower.selectExpr(*kept, "if(opens, count, predecessors) AS adjusted"))
-    return adjusted.union(counts.where(F.col("n") == order).select(*kept, "count"))
+    counts = trie.counts[n - 1]
+    if n == len(trie.counts):
+        return counts
+    predecessors = np.bincount(trie.links[n - 1][0], minlength=len(counts))
+    opens = n > 1 and (trie.hashes == END_HASH)[trie.links[n - 2][1]]
+    return np.where(opens, counts, predecessors)
+
 
+def _histories(trie: Trie, n: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The keys of the n-grams and of the histories of those one longer, and where both are."""
+    if n == 1:
+        return trie.hashes, [np.arange(len(trie.hashes)), trie.links[0][1]]
+    return distinct_among([trie.keys(n), trie.history_keys(n + 1)])
 
-def _count(order: int, docs: pa.RecordBatch) -> dict:
-    def of_each_order() -> Iterator[tuple]:
-        stream = WordStream.of(docs["text"])
-        reach, shorter = stream.reach(), np.zeros(len(stream.words), np.int64)
-        for n, keys in enumerate(stream.ngram_keys(order), start=1):
-            keys, positions = keys.view(np.int64), np.flatnonzero(reach >= n)
-            distinct, first, _, count = np.unique_all(keys[positions])
-            at = positions[first]
-            yield np.full(len(at), n), distinct, shorter[at - 1], shorter[at], reach[at] == n, count
-            shorter = keys
 
-    names = "n", "key", "history", "suffix", "opens", "count"
-    return dict(zip(names, map(np.concatenate, zip(*of_each_order()))))
+def _tallies(n: int, prefix: int, bits: int, block: dict) -> tuple[np.ndarray, np.ndarray]:
+    """A part's n-word histories whose keys' first ``bits`` are ``prefix``, and their tallies.
+
+    Those are how many followers have an adjusted count of 1, of 2 and of more, and the sum of the
+    latter. For single words, the number of their predecessors follows.
+    """
+    trie = Trie.unpacked(block["trie"])
+    (keys, (_, history)), adjusted = _histories(trie, n), _adjusted(trie, n + 1)
+    tally, often = partial(np.bincount, minlength=len(keys)), adjusted > 2
+    tallies = [tally(history[chosen]) for chosen in (adjusted == 1, adjusted == 2, often)]
+    tallies.append(tally(history[often], adjusted[often]).astype(np.int64))
+    if n == 1:
+        tallies.append(_adjusted(trie, 1))
+    wanted = keys >> 64 - bits == prefix
+    return keys[wanted] << bits, np.stack([each[wanted] for each in tallies])
 
 
 @dataclass(frozen=True)
-class _Lookups:
-    """What every task knows of the model. Its size doesn't depend on the model's."""
+class _Part:
+    trie: Trie
+    # The tallies summed over all parts, for each n below the order of which this one has n-grams.
+    totals: list[np.ndarray]
+
+    def adjusted(self, n: int) -> np.ndarray:
+        return self.totals[0][-1] if n == 1 and self.totals else _adjusted(self.trie, n)
+
+    def weighted(self, smoothing: _Smoothing) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys, counts and weights of the part's n-grams."""
+
+        def discounted(n: int) -> np.ndarray:
+            adjusted = self.adjusted(n)
+            return adjusted - smoothing.discounts[n - 1][np.minimum(adjusted, 3)]
+
+        p = discounted(1) / smoothing.total + smoothing.unknown
+        factors = [p / smoothing.unknown]
+        for n, (totals, (suffixes, _)) in enumerate(zip(self.totals, self.trie.links), start=1):
+            _, (own, history) = _histories(self.trie, n)
+            total = totals[0] + 2 * totals[1] + totals[3]
+            withheld = sum(map(np.multiply, smoothing.discounts[n][1:], totals[:3]))
+            backoff = np.divide(withheld, total, out=np.ones(len(total)), where=total > 0)
+            factors[-1] *= backoff[own]
+            backed_off = backoff[history] * p[suffixes]
+            p = discounted(n + 1) / total[history] + backed_off
+            factors.append(p / backed_off)
+        keys = np.concatenate([self.trie.keys(n + 1) for n in range(len(factors))])
+        counts = np.concatenate(self.trie.counts)
+        owned = counts > 0
+        return keys[owned], counts[owned], np.log10(np.concatenate(factors)[owned])
+
+
+def _map_parts(
+    dealt: DataFrame, order: int, task: Callable[[_Part | None, Batches], Iterable[dict]], ddl: str
+) -> DataFrame:
+    """Run ``task`` on each key's part, if it has one, and on a stream of its piece ``order``."""
+
+    def run(batches: Batches) -> Iterator[dict]:
+        for _, pieces in sorted_groups(batches, "key"):
+            part, further = None, iter(())
+            for n, rows in sorted_groups(pieces, "piece"):
+                if n == order:
+                    further = rows
+                    break
+                piece = pa.Table.from_batches(rows)
+                if n == 0:
+                    part = _Part(Trie.unpacked(piece["trie"][0].as_py()), [])
+                else:
+                    part.totals.append(read_tallies(piece, 5 if n == 1 else 4))
+            yield from task(part, further)
+
+    return map_partitions(dealt.sortWithinPartitions("key", "piece"), run, ddl)
+
+
+def _estimate(pieces: DataFrame, layout: _Layout) -> tuple[_Smoothing, int]:
+    """What the weights of all parts depend on, and the number of n-grams."""
+
+    def census(part: _Part, _: Batches) -> Iterator[dict]:
+        for n, counts in enumerate(part.trie.counts, start=1):
+            adjusted, holders = np.unique_counts(part.adjusted(n)[counts > 0])
+            yield {"n": np.full(len(adjusted), n), "adjusted": adjusted, "holders": holders}
+
+    by_order, total = [Counter() for _ in range(layout.order)], 0
+    for dealt in layout.by_part(pieces):
+        classes = (
+            _map_parts(dealt, layout.order, census, "n long, adjusted long, holders long")
+            .groupBy("n", F.expr("least(adjusted, 5)"))
+            .agg(F.sum("holders"), F.expr("sum(holders * adjusted)"))
+        )
+        for n, capped, holders, adjusted in dropping_shuffles(classes).collect():
+            by_order[n - 1][capped] += holders
+            total += adjusted if n == 1 else 0
+    table = np.array([(0, *discounts(holders)) for holders in by_order])
+    vocabulary = by_order[0].total()
+    withheld = sum(table[0, min(capped, 3)] * holders for capped, holders in by_order[0].items())
+    unknown = float(withheld / total / (vocabulary + 1)) if vocabulary else 1.0
+    return _Smoothing(table, total, unknown), sum(map(Counter.total, by_order))
+
+
+def _listed(model: KneserNeyModel, choose: Callable[[np.ndarray], np.ndarray]) -> list[DataFrame]:
+    """By wave, a row for each n-gram that ``choose`` picks, given the counts of a part."""
+    smoothing = model.smoothing
+
+    def rows(part: _Part, _: Batches) -> Iterator[dict]:
+        keys, counts, weights = part.weighted(smoothing)
+        at = choose(counts)
+        yield {"key": keys[at].view(np.int64), "count": counts[at], "weight": weights[at]}
+
+    waves, ddl = model.layout.by_part(model.pieces), "key long, count long, weight double"
+    return [_map_parts(dealt, model.order, rows, ddl) for dealt in waves]
+
+
+class _Weights(NamedTuple):
+    keys: np.ndarray  # In ascending order.
+    weights: np.ndarray
 
-    hot_keys: np.ndarray
-    hot_weights: np.ndarray
-    presence: np.ndarray
+    @classmethod
+    def of(cls, keys: np.ndarray, weights: np.ndarray) -> "_Weights":
+        order = np.argsort(keys)
+        return cls(keys[order], weights[order])
 
-    def may_have(self, keys: np.ndarray) -> np.ndarray:
-        bit = keys >> 64 - PRESENCE_BITS
-        return (self.presence[bit >> 6] >> (bit & 63) & 1).astype(bool)
+    def get(self, keys: np.ndarray, default: float) -> np.ndarray:
+        """Sorted keys are found fastest, as their search stays within the caches."""
+        if not len(self.keys):
+            return np.full(len(keys), default)
+        places = np.searchsorted(self.keys[:-1], keys)
+        return np.where(self.keys[places] == keys, self.weights[places], default)
 
-    def weights(self, keys: np.ndarray) -> np.ndarray:
-        """The weights of hot n-grams, and NaN for all others."""
-        if not len(self.hot_keys):
-            return np.full(len(keys), np.nan)
-        places = np.minimum(np.searchsorted(self.hot_keys, keys), len(self.hot_keys) - 1)
-        return np.where(self.hot_keys[places] == keys, self.hot_weights[places], np.nan)
+
+def _lookups(model: KneserNeyModel) -> Broadcast:
+    """What every task knows of the model: the table of presence, then hot keys and their weights.
+
+    Its size doesn't depend on the model's, and one copy on each executor serves all waves.
+    """
+    spark, share = model.pieces.sparkSession, ceil(2 * HOT_NGRAMS / model.layout.parts)
+
+    def most_frequent(counts: np.ndarray) -> np.ndarray:
+        recurring = np.flatnonzero(counts > 1)
+        return recurring[np.argsort(-counts[recurring])[:share]]
+
+    with scratch_scope(spark):
+        offered = reduce(DataFrame.union, map(settle, _listed(model, most_frequent)))
+        hot = _hottest(offered).select("key", "weight").toArrow()
+    keys, weights = hot["key"].to_numpy().view(np.uint64), hot["weight"].to_numpy()
+    return spark.sparkContext.broadcast((_presence(model), *_Weights.of(keys, weights)))
 
 
 def _hottest(ngrams: DataFrame) -> DataFrame:
@@ -215,41 +415,102 @@ def _hottest(ngrams: DataFrame) -> DataFrame:
     return recurring
 
 
-def _presence(ngrams: DataFrame) -> np.ndarray:
-    bit = f"shiftrightunsigned(key, {64 - PRESENCE_BITS})"
-    words = ngrams.groupBy(F.expr(f"{bit} div 64 AS word"))
-    filled = words.agg(F.expr(f"bit_or(shiftleft(1L, int({bit} % 64))) AS bits")).toArrow()
-    presence = np.zeros(1 << PRESENCE_BITS - 6, np.int64)
-    presence[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return presence.view(np.uint64)
+def _presence(model: KneserNeyModel) -> np.ndarray:
+    """A row of bytes for each part, in which each of its n-grams sets a bit."""
+    order, width = model.order, ceil(2**PRESENCE_BITS / 8 / model.layout.parts)
+
+    def mark(batches: Batches) -> Iterator[dict]:
+        for batch in batches:
+            for part, packed in zip(batch["key"].to_pylist(), batch["trie"]):
+                trie, bits = Trie.unpacked(packed.as_py()), np.zeros(8 * width, bool)
+                for n in range(order):
+                    bits[_presence_bit(trie.keys(n + 1)[trie.counts[n] > 0], width)] = True
+                yield {"key": [part], "bits": [np.packbits(bits, bitorder="little").tobytes()]}
+
+    presence = np.zeros((model.layout.parts, width), np.uint8)
+    tries = model.pieces.where("piece = 0").select("key", "trie")
+    for part, bits in map_partitions(tries, mark, "key long, bits binary").collect():
+        presence[part] = np.frombuffer(bits, np.uint8)
+    return presence
 
 
-def _ask(lookups: _Lookups, order: int, docs: pa.RecordBatch) -> dict:
-    """A row for each text with what is known here, then one for each n-gram that needs the join."""
-    stream, ids = WordStream.of(docs["text"]), docs["id"].to_numpy()
-    reach, documents = stream.reach(), stream.documents()
-    # A text's own row passes through the join too. Its id as the key sends it anywhere.
-    asker, asked, hot_weight = [ids], [ids], np.zeros(len(ids))
-    possible = np.ones(len(reach), bool)
-    for n, keys in enumerate(stream.ngram_keys(order), start=1):
+def _presence_bit(keys: np.ndarray, width: int) -> np.ndarray:
+    return ((keys & 0xFFFFFFFF) * (8 * width) >> 32).view(np.int64)
+
+
+def _may_have(presence: np.ndarray, parts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bit = _presence_bit(keys, width := presence.shape[1])
+    held = presence.ravel()[parts * width + (bit >> 3)]
+    return (held >> (bit.astype(np.uint8) & 7) & 1).view(bool)
+
+
+def _candidates(
+    presence: np.ndarray, layout: _Layout, wave: int, stream: WordStream
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each n, the positions, parts and keys of the wave's n-grams that the model may have."""
+    tokens, pairs = stream.hashes, _pairs(stream, layout)
+
+    def named(n: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys = reduce(longer_keys, (tokens[at - back] for back in reversed(range(n))))
+        return layout.owner(keys if n <= 2 else pairs[at]), keys
+
+    for n in range(1, layout.order + 1):
         # A model that has an n-gram also has it without its first word, and without its last.
-        possible &= np.roll(possible, 1) & ((reach >= n) | (n == 1))
-        possible[possible] = lookups.may_have(keys[possible])
-        positions = np.flatnonzero(possible[1:]) + 1
-        keys, document = keys[positions].view(np.int64), documents[positions]
-        weights = lookups.weights(keys)
-        cold = np.isnan(weights)
-        hot_weight += np.bincount(document[~cold], weights[~cold], len(ids))
-        asker.append(ids[document[cold]])
-        asked.append(keys[cold])
-
-    def then_nulls(values: np.ndarray) -> pa.Array:
-        known = pa.array(values)
-        return pa.concat_arrays([known, pa.nulls(sum(map(len, asked[1:])), known.type)])
-
-    return {
-        "id": np.concatenate(asker),
-        "key": np.concatenate(asked),
-        "tokens": then_nulls(stream.lengths.astype(np.int32)),
-        "hot_weight": then_nulls(hot_weight),
-    }
+        if n <= 2:
+            at = layout.in_wave(tokens if n == 1 else pairs, wave)
+        if n == 2:
+            at = at[_may_have(presence, *named(1, at))]
+        if n >= 2:
+            at = at[_may_have(presence, *named(n - 1, at - 1))]
+        parts, keys = named(n, at)
+        found = np.flatnonzero(_may_have(presence, parts, keys))
+        at = at[found]
+        yield at, parts[found], keys[found]
+
+
+def _ask(lookups: Broadcast, layout: _Layout, wave: int, docs: pa.RecordBatch) -> dict:
+    """A message to each part of the wave, with the distinct ``keys`` that need the join.
+
+    Each key has as many ``askers`` as ``sizes`` says, which are places among the ``ids``. One more
+    message passes through the join with what is known here: the texts' ``hot_weights``, and as
+    ``sizes`` their tokens, which only the first wave counts.
+    """
+    stream, ids = WordStream.hashed(docs["text"]), docs["id"].to_numpy().astype("<i8")
+    parts, (presence, *hottest) = layout.parts_of(wave), lookups.value
+    positions, owner, keys = map(np.concatenate, zip(*_candidates(presence, layout, wave, stream)))
+    asker, by_key = stream.documents()[positions], np.argsort(keys)
+    weights = _Weights(*hottest).get(keys[by_key], np.nan)
+    hot = ~np.isnan(weights)
+    known = np.bincount(asker[by_key[hot]], weights[hot], len(ids)).astype("<f8").tobytes()
+    tokens, cold = pack(stream.lengths * (wave == 0)), by_key[~hot]
+
+    messages = [(parts[ids[0] % len(parts)], ids.tobytes(), tokens, None, None, known)]
+    for part, places in zip(parts, _dealt(owner[cold], parts)):
+        if len(at := cold[places]):
+            at = at[np.argsort(layout.shortened(keys[at]), kind="stable")]
+            short = layout.shortened(keys[at])
+            firsts = np.flatnonzero(np.append(True, np.diff(short) > 0))
+            steps = np.diff(short[firsts], prepend=np.uint64(0))
+            asks = np.bincount(asker[at], minlength=len(ids)) > 0
+            packed = np.diff(firsts, append=len(at)), steps, np.cumsum(asks)[asker[at]] - 1
+            messages.append((part, ids[asks].tobytes(), *map(pack, packed), None))
+    return dict(zip(("key", "ids", "sizes", "keys", "askers", "hot_weights"), zip(*messages)))
+
+
+def _answer(
+    layout: _Layout, smoothing: _Smoothing, part: _Part | None, asked: Batches
+) -> Iterator[dict]:
+    """For each text in each message, the sum of the weights that it asks for."""
+    keys, _, weights = part.weighted(smoothing) if part else np.empty((3, 0), np.uint64)
+    table = _Weights.of(layout.shortened(keys), weights)
+
+    def reply(message: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, sizes = np.frombuffer(message["ids"], "<i8"), unpack(message["sizes"]).view(np.int64)
+        if message["keys"] is None:
+            return ids, sizes, np.frombuffer(message["hot_weights"], "<f8")
+        found = np.repeat(table.get(np.cumsum(unpack(message["keys"])), 0.0), sizes)
+        return ids, np.zeros_like(ids), np.bincount(unpack(message["askers"]).view(np.int64), found)
+
+    for batch in asked:
+        replies = [reply(*batch.slice(row, 1).to_pylist()) for row in range(len(batch))]
+        yield dict(zip(("id", "tokens", "gain"), map(np.concatenate, zip(*replies))))

@@ -12,10 +12,13 @@ from shelfmark.llm.arrays import bytes_of, cut_bytes, offsets_of, ranges
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 # The token that ends a document. It also stands before the first word of the next one.
-END = 0
+END, END_HASH = 0, xxh3_64_intdigest(b"")
 
 _GAP, _MARK, _WORD = range(3)
 
+_IN_WORD = bytes(n not in WHITE_SPACE for n in range(256))
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -69,6 +72,21 @@ class WordStream:
             np.diff(tokens.offsets) + 1,
         )
 
+    @classmethod
+    def hashed(cls, texts: pa.Array) -> "WordStream":
+        """The same tokens, numbered by position, which spares building a vocabulary.
+
+        The hashes of words are not those that :meth:`of` gives.
+        """
+        data, text_starts = bytes_of(texts)
+        # A space before each text keeps them apart. The padding lets a word be read as 16 bytes.
+        spaced = np.insert(data, text_starts, ord(" ")).tobytes() + b" " * 16
+        edges = np.flatnonzero(np.diff(np.frombuffer(spaced.translate(_IN_WORD), bool))) + 1
+        starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+        offsets = np.searchsorted(starts, text_starts + np.arange(len(text_starts)))
+        hashes = np.insert(_word_hashes(spaced, starts, lengths), offsets, END_HASH)
+        return cls(np.arange(len(hashes)), hashes, np.diff(offsets) + 1)
+
     def documents(self) -> np.ndarray:
         """The document at each position; -1 for the opening ``END``."""
         return np.repeat(np.arange(-1, len(self.lengths), dtype=np.int32), [1, *self.lengths])
@@ -85,10 +103,29 @@ class WordStream:
         keys = last = self.hashes[self.words]
         yield keys
         for _ in range(1, order):
-            keys = _scramble(np.roll(keys, 1)) + last
+            keys = longer_keys(np.roll(keys, 1), last)
             yield keys
 
 
+def longer_keys(histories: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of n-grams from those of their histories, which are overwritten, and last words."""
+    return _scramble(histories) + words
+
+
+def _word_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Words of up to 16 bytes are mixed as two integers, and longer ones are hashed one by one."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    hashes = eights[starts] & _FIRST_BYTES.take(lengths, mode="clip")
+    hashes += lengths.view(np.uint64) * 0x9E3779B97F4A7C15
+    hashes, more = _scramble(hashes), np.flatnonzero(lengths > 8)
+    rest = eights[starts[more] + 8] & _FIRST_BYTES.take(lengths[more] - 8, mode="clip")
+    hashes[more] = _scramble(hashes[more] ^ rest)
+    long = more[lengths[more] > 16]
+    spans = zip(starts[long].tolist(), lengths[long].tolist())
+    hashes[long] = [xxh3_64_intdigest(data[start : start + length]) for start, length in spans]
+    return hashes
+
+
 def _scramble(keys: np.ndarray) -> np.ndarray:
     """The finaliser of SplitMix64, in place."""
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):

@@ -1,12 +1,15 @@
 """The joined, telescoping form of the model against the textbook recursion, and the classifier."""
 
+import random
 import re
 from collections import Counter, defaultdict
 from math import ceil, log10
+from pathlib import Path
 
 import pytest
 
-from shelfmark.llm import kneser_ney
+from shelfmark.filesystem import local_path
+from shelfmark.llm import block_counts, kneser_ney
 from shelfmark.llm.perplexity_filter import classify_documents, train_on_trusted
 from tests.helpers import final_plan, frame, rows
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, words_of
@@ -123,6 +126,52 @@ def test_a_large_model_is_joined_in_parts_of_bounded_size(spark, model, monkeypa
     assert rows(scores) == [pytest.approx((0, *TextbookModel(TRUSTED, 3).score(prose(3))))]
 
 
+def test_a_stored_model_takes_a_few_bytes_for_each_ngram(spark):
+    words = [f"word{n}" for n in range(2000)]
+    texts = [" ".join(random.Random(n).choices(words, k=1000)) for n in range(200)]
+    ngrams = kneser_ney.train(frame(spark, "text string", zip(texts))).ngrams
+    stored = sum(Path(local_path(url)).stat().st_size for url in ngrams.inputFiles())
+    assert ngrams.count() == (expected := len(TextbookModel(texts, 3).counts))
+    assert 0 < stored < 6 * expected
+
+
+@pytest.mark.parametrize("order, fan_out", [(1, 256), (2, 256), (3, 3), (4, 256)])
+def test_scores_do_not_depend_on_parts_waves_or_relays(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(kneser_ney, "PART_NGRAMS", 100)
+    monkeypatch.setattr(kneser_ney, "WAVES", 2)
+    monkeypatch.setattr(block_counts, "FAN_OUT", fan_out)
+    monkeypatch.setattr(block_counts, "ENTRIES_PER_SHARD", 400)
+    trusted = [*TRUSTED[:12], TRUSTED[0], "", "alone"]
+    model = kneser_ney.train(frame(spark, "text string", zip(trusted)).repartition(3), order)
+    textbook = TextbookModel(trusted, order)
+    assert (model.layout.waves, model.size) == (2, len(textbook.counts))
+    texts = [text or "" for _, text, _ in ODD_ROWS] + [prose(n) for n in range(8, 16)]
+    numbered = frame(spark, "id long, text string", enumerate(texts))
+    scores = [(n, *textbook.score(text)) for n, text in enumerate(texts)]
+    expected = [pytest.approx(score, rel=1e-10) for score in scores]
+    assert rows(kneser_ney.log_probabilities(numbered, model)) == expected
+
+
+def test_a_word_in_every_other_place_does_not_crowd_one_part(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "PART_NGRAMS", 500)
+    monkeypatch.setattr(kneser_ney, "WAVES", 1)
+    texts = [" ".join(f"the word{n}x{m}" for m in range(100)) for n in range(30)]
+    model = kneser_ney.train(frame(spark, "text string", zip(texts)))
+    parts = model.ngrams.selectExpr("spark_partition_id() AS part").groupBy("part").count()
+    assert max(size for _, size in rows(parts)) < 3 * 500
+
+
+@pytest.mark.parametrize("trusted", [[""], ["a"], ["a b c"] * 8])
+def test_tiny_models_leave_parts_empty(spark, monkeypatch, trusted):
+    monkeypatch.setattr(kneser_ney, "PART_NGRAMS", 1)
+    monkeypatch.setattr(kneser_ney, "WAVES", 1)
+    model = kneser_ney.train(frame(spark, "text string", zip(trusted)).repartition(8))
+    texts, textbook = ["", "a", "a b c", "c b a d"], TextbookModel(trusted, 3)
+    numbered = frame(spark, "id long, text string", enumerate(texts))
+    expected = [pytest.approx((n, *textbook.score(text))) for n, text in enumerate(texts)]
+    assert rows(kneser_ney.log_probabilities(numbered, model)) == expected
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "a b")])
     untrained = train_on_trusted(docs, frame(spark, LABELS, []))
